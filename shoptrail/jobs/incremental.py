@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.execution import run_together, task_count
+from shoptrail.execution import run_together, spread, task_count
 from shoptrail.operators import covisitation
 from shoptrail.operators.events import (
     filter_types,
@@ -25,6 +25,7 @@ from shoptrail.operators.funnels import conversion_rates
 from shoptrail.operators.ordering import union_all
 from shoptrail.operators.popularity import item_totals
 from shoptrail.schemas import BUY_TYPES, EVENT_TYPES
+from shoptrail.sources.parquet import read_event_log, read_sessions
 from shoptrail.sources.versioned import BatchTable, LoadLedger, Snapshots
 
 HISTORY_LOAD = "history"
@@ -169,17 +170,21 @@ class BuyingMatrices:
         return {name: stored.matrix.read(self._spark, version) for name, stored in self._matrices.items()}
 
 
-def update_item_stats(history: DataFrame, event_log: DataFrame, load_id: str, output: str) -> DataFrame:
-    """Merge one load into ``stats_items``, starting the table from the history on the first run."""
-    stats = ItemStats(history.sparkSession, output)
-    stats.add_history(history)
-    stats.add_load(event_log, load_id)
+def update_item_stats(
+    spark: SparkSession, history: str, load: str, load_id: str, output: str
+) -> DataFrame:
+    """Merge a load of the event log into ``stats_items``; a first run starts from the history."""
+    stats = ItemStats(spark, output)
+    stats.add_history(read_sessions(spark, history))
+    stats.add_load(read_event_log(spark, load), load_id)
     return stats.read()
 
 
-def refresh_matrices(history: DataFrame, event_log: DataFrame, load_id: str, output: str) -> DataFrame:
-    """Merge one load into the buying matrices, building them from the history on the first run."""
-    matrices = BuyingMatrices(history.sparkSession, output)
-    matrices.add_history(history)
-    matrices.add_load(event_log, load_id)
+def refresh_matrices(
+    spark: SparkSession, history: str, load: str, load_id: str, output: str
+) -> DataFrame:
+    """Merge a load of the event log into the buying matrices; a first run builds them."""
+    matrices = BuyingMatrices(spark, output)
+    matrices.add_history(spread(read_sessions(spark, history)))
+    matrices.add_load(read_event_log(spark, load), load_id)
     return covisitation.stack_matrices(matrices.read())

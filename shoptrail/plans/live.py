@@ -34,7 +34,7 @@ def _stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_event_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log that validating, logging and publishing all requests leaves."""
-    return ingest.read_event_log(spark, _run(spark, data_dir, ingest.start_ingest, _REQUESTS))
+    return ingest.read_ingested(spark, _run(spark, data_dir, ingest.start_ingest, _REQUESTS))
 
 
 def decode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,7 @@ from shoptrail.jobs.incremental import ItemStats
 from shoptrail.operators import events, monitoring, traffic, visits
 from shoptrail.operators.ordering import union_all
 from shoptrail.plans.inputs import log_loads, spread_table
-from shoptrail.sources.database import Database
-from shoptrail.sources.parquet import read_table
+from shoptrail.sources.parquet import read_table, table_path
 
 
 def _event_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +34,8 @@ def session_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nest_collected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log as stored nested sessions for retraining, without bots and single events."""
-    return logs.nest_event_log(_event_log(spark, data_dir), scratch_dir(spark, "nested-log"))
+    event_log = table_path(data_dir, "collected_events")
+    return logs.nest_event_log(spark, event_log, scratch_dir(spark, "nested-log"))
 
 
 def collected_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +48,9 @@ def active_sessions_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.active_sessions_over_time(_event_log(spark, data_dir))
 
 
-def hourly_stats_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+def hourly_stats_to_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Hourly traffic, published to a database (by default the session's) and read back."""
-    return logs.publish_hourly_stats(_event_log(spark, data_dir), database or Database.from_session(spark))
+    return logs.publish_hourly_stats(spark, table_path(data_dir, "collected_events"), url)
 
 
 def approximate_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +73,8 @@ def archive_logs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_dir(spark, "archive")
 
     def archive(name: str) -> DataFrame:
-        stored = logs.archive_log(read_table(spark, data_dir, name), f"{folder}/{name}")
-        return logs.archive_contents(stored).select(F.lit(name).alias("log_name"), "*")
+        days = logs.archive_log(spark, table_path(data_dir, name), f"{folder}/{name}")
+        return days.select(F.lit(name).alias("log_name"), "*")
 
     names = ("collected_events", "predictions_log")
     return union_all(run_together(spark, *(partial(archive, name) for name in names)))

@@ -29,13 +29,13 @@ class Database:
     max_connections: int = 8
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "Database":
-        """The database that ``spark.shoptrail.jdbc.url`` names.
+    def resolve(cls, spark: SparkSession, url: str | None = None) -> "Database":
+        """The database at ``url``, or else the one that ``spark.shoptrail.jdbc.url`` names.
 
-        A local session may leave it out and gets a new in-memory Derby database, which only its own
+        A local session may name none and gets a new in-memory Derby database, which only its own
         process can see.
         """
-        url = spark.conf.get(URL_SETTING, None)
+        url = url or spark.conf.get(URL_SETTING, None)
         if url is None and not is_local(spark):
             raise ValueError(f"Set {URL_SETTING} to a database that all executors can reach")
         return cls(url or f"jdbc:derby:memory:shoptrail_{uuid.uuid4().hex};create=true")

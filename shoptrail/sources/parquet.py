@@ -22,6 +22,11 @@ def read_sessions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.SESSIONS).parquet(path)
 
 
+def read_event_log(spark: SparkSession, path: str) -> DataFrame:
+    """The server's log of accepted events, or a load of it."""
+    return spark.read.schema(schemas.EVENT_LOG).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

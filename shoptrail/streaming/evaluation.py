@@ -87,7 +87,7 @@ def _look_up(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
     if newest != remembered:
         state.update((newest,))
     if remembered:
-        yield pd.DataFrame([(*key, *entry) for entry in remembered])
+        yield pd.DataFrame([(*key, *entry) for entry in remembered], columns=chunk.columns)
 
 
 def _start_matching(

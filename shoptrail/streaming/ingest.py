@@ -22,7 +22,7 @@ def start_ingest(requests: DataFrame, home: StreamHome) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             accepted = batch.where(F.col("reason").isNull()).select(
-                "request_id",
+                F.col("request_id").alias("id"),
                 "session_id",
                 "aid",
                 "event_type",
@@ -42,9 +42,9 @@ def start_ingest(requests: DataFrame, home: StreamHome) -> StreamingQuery:
     return home.start("Ingest-Query", validate_requests(requests), handle)
 
 
-def read_event_log(spark: SparkSession, home: StreamHome) -> DataFrame:
-    """The events accepted so far."""
-    return home.table(EVENT_LOG).read(spark)
+def read_ingested(spark: SparkSession, home: StreamHome) -> DataFrame:
+    """The events accepted so far. In the stored log, which batch jobs read, the key is ``id``."""
+    return home.table(EVENT_LOG).read(spark).withColumnRenamed("id", "request_id")
 
 
 def start_decoding(messages: DataFrame, home: StreamHome) -> StreamingQuery:

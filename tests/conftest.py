@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from shoptrail import schemas
 from shoptrail.sources.parquet import table_path
 from tests.awkward_shop import AwkwardShop
-from tests.support import arrow_table
+from tests.support import arrow_table, sessions_frame
 
 MODEL_TABLES = ("item_vectors", "encoder_weights")
 
@@ -74,3 +74,16 @@ def empty_shop(spark, tmp_path_factory) -> str:
 @pytest.fixture(params=["sample_shop", "awkward_shop", "empty_shop"])
 def shop(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def five_sessions(spark):
+    """Session 1 repeats an item, 4 has no click and a gap of exactly a day, and 5 is empty."""
+    sessions = {
+        1: [(10, 0, "clicks"), (11, 1000, "clicks"), (10, 2000, "carts"), (10, 3000, "orders")],
+        2: [(10, 4000, "clicks"), (12, 5000, "carts"), (11, 6000, "carts")],
+        3: [(13, 7000, "clicks")],
+        4: [(11, 8000, "orders"), (12, 86_408_000, "orders")],
+        5: [],
+    }
+    return sessions_frame(spark, sessions)
