@@ -79,7 +79,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (start, topics) in STREAMING_JOBS.items():
         command = commands.add_parser(name, help=_summary(start), description=inspect.getdoc(start))
         for topic in topics:
-            command.add_argument(f"--{topic}", required=True, help="kafka://servers/name or a folder")
+            command.add_argument(
+                f"--{topic}", required=True, help="kafka://servers/name or a folder"
+            )
         command.add_argument("--home", required=True, help="shared folder for results and state")
         command.add_argument("--interval", help="such as '1 minute'; by default, catch up and end")
         command.add_argument("--kafka-servers", help="publish to Kafka rather than into the home")
@@ -92,7 +94,9 @@ def build_parser() -> argparse.ArgumentParser:
 def _run_stream(spark: SparkSession, command: str, options: dict) -> None:
     start, topics = STREAMING_JOBS[command]
     streams = {topic: open_topic(options[topic]).stream(spark) for topic in topics}
-    arguments = [as_requests(rows) if topic == "requests" else rows for topic, rows in streams.items()]
+    arguments = [
+        as_requests(rows) if topic == "requests" else rows for topic, rows in streams.items()
+    ]
     arguments.append(StreamHome(options["home"], options["interval"], options["kafka_servers"]))
     if start is serving.start_serving:
         folders = (options[folder] for folder in _RECOMMENDER_FOLDERS)

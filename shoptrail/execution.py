@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,6 +76,21 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def map_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call a function on both tables' rows of each ``tile``, an INT column that counts from 0.
+
+    Tiles are few and costly, so they are dealt to the tasks in turn rather than by hash.
+    """
+    tasks = task_count(left.sparkSession)
+    left, right = (rows.repartitionById(tasks, "tile").groupBy("tile") for rows in (left, right))
+    return left.cogroup(right).applyInArrow(lambda first, second: function(first, second), schema)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 

@@ -5,6 +5,8 @@ string field. Here a text must be exactly one standard JSON object, and text fie
 VARIANT so that their true type can be checked.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,18 +17,26 @@ _OPTIONS = {
 }
 
 
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that each is computed once per row.
+
+    Spark copies an ordinary column's expression into every filter that uses it. It does not look
+    inside a generator, so the columns are added by one that yields a single row.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def with_document(rows: DataFrame, text: str, fields: str) -> DataFrame:
     """Add ``doc``: the text as a struct of ``fields``, or null unless it is an object that fits.
 
     The text is wrapped in an outer object whose last member is reached only if nothing trails it.
-    The parse is run as a generator, which keeps later filters from repeating it.
     """
     wrapped = F.concat(F.lit('{"doc":'), F.col(text), F.lit(',"closed":true}'))
-    parsed = F.from_json(wrapped, f"doc STRUCT<{fields}>, closed BOOLEAN, malformed STRING", _OPTIONS)
-    sound = F.col("doc.closed") & F.col("doc.malformed").isNull()
-    return rows.withColumn("doc", F.explode(F.array(parsed))).withColumn(
-        "doc", F.when(sound, F.col("doc.doc"))
-    )
+    schema = f"doc STRUCT<{fields}>, closed BOOLEAN, malformed STRING"
+    parsed = with_columns_once(rows, {"doc": F.from_json(wrapped, schema, _OPTIONS)})
+    is_sound = F.col("doc.closed") & F.col("doc.malformed").isNull()
+    return parsed.withColumn("doc", F.when(is_sound, F.col("doc.doc")))
 
 
 def is_absent(value: Column) -> Column:
@@ -34,6 +44,11 @@ def is_absent(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
+def is_text(value: Column) -> Column:
+    """Whether a VARIANT field is a JSON string."""
+    return F.schema_of_variant(value) == "STRING"
+
+
 def as_integer(value: Column) -> Column:
     """A VARIANT field's value if it is an unquoted whole number within 64 bits, else null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
@@ -41,4 +56,4 @@ def as_integer(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """A VARIANT field's value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(is_text(value), value.try_cast("string"))

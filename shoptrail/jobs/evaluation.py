@@ -22,9 +22,13 @@ def evaluation_cases(session_lines: DataFrame, prediction_lines: DataFrame) -> D
     return session_truth(sessions).join(predictions, "session")
 
 
-def evaluate_predictions(spark: SparkSession, sessions: str, predictions: str, output: str) -> DataFrame:
+def evaluate_predictions(
+    spark: SparkSession, sessions: str, predictions: str, output: str
+) -> DataFrame:
     """Append this run's mean metrics to the table ``evaluation_results``, and return them."""
-    means = mean_metrics(evaluation_cases(read_lines(spark, sessions), read_lines(spark, predictions)))
+    means = mean_metrics(
+        evaluation_cases(read_lines(spark, sessions), read_lines(spark, predictions))
+    )
     run_id, path = uuid.uuid4().hex, f"{output}/evaluation_results"
     rows = means.withColumns({"run_id": F.lit(run_id), "evaluated_at": F.current_timestamp()})
     rows.write.parquet(path, mode="append")

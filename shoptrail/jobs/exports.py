@@ -27,7 +27,7 @@ def _fingerprint(sessions: DataFrame) -> str:
 
 
 def convert_sessions(spark: SparkSession, export: str, output: str) -> DataFrame:
-    """Write the good lines as nested Parquet to ``sessions``, and other non-blank ones to ``bad_lines``."""
+    """Write good lines to ``sessions`` as nested Parquet, and non-blank others to ``bad_lines``."""
     with cached(check_session_lines(read_lines(spark, export).drop("line_no"))) as lines:
         good = lines.where("is_good").select("session", "events")
         bad = lines.where(~F.col("is_good") & F.col("line").rlike(r"\S")).select("line")
@@ -76,7 +76,9 @@ def batch_analysis(spark: SparkSession, export: str, output: str) -> DataFrame:
         partial(append, hourly_stats(with_event_time(events)), "stats_hourly", "window_start"),
         partial(append, popular_items(events), "popular_items", "event_type", "rank"),
         partial(append, funnels.visit_funnel(activity), "funnel_stats"),
-        partial(replace_table, _stamped(funnels.session_segments(activity)), f"{output}/stats_sessions"),
+        partial(
+            replace_table, _stamped(funnels.session_segments(activity)), f"{output}/stats_sessions"
+        ),
     )
     return hourly
 
@@ -88,7 +90,9 @@ def funnel_analysis(spark: SparkSession, export: str, output: str) -> DataFrame:
     """
     sessions = materialize(read_session_export(spark, export), "parsed-export")
     activity = funnels.pooled_activity(sessions)
-    by_session, by_item = funnels.session_funnel(activity), funnels.item_funnel(flatten_events(sessions))
+    by_session, by_item = funnels.session_funnel(activity), funnels.item_funnel(
+        flatten_events(sessions)
+    )
     if sessions.where(F.size("events") > 0).isEmpty():
         return side_by_side(by_session, by_item).limit(0)
 
@@ -97,6 +101,8 @@ def funnel_analysis(spark: SparkSession, export: str, output: str) -> DataFrame:
         "advanced_funnel_stats": by_item,
         "stats_sessions": funnels.session_segments(activity),
     }
-    writes = (partial(replace_table, _stamped(rows), f"{output}/{name}") for name, rows in tables.items())
+    writes = (
+        partial(replace_table, _stamped(rows), f"{output}/{name}") for name, rows in tables.items()
+    )
     by_session, by_item, _ = run_together(spark, *writes)
     return side_by_side(by_session, by_item).drop("computed_at")

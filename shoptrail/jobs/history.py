@@ -21,7 +21,9 @@ def profile_datasets(spark: SparkSession, history: str, recent: str, output: str
     events = {name: flatten_events(rows) for name, rows in sessions.items()}
 
     def store(profile, datasets: dict[str, DataFrame]) -> DataFrame:
-        return replace_table(profiles.per_dataset(profile, datasets), f"{output}/{profile.__name__}")
+        return replace_table(
+            profiles.per_dataset(profile, datasets), f"{output}/{profile.__name__}"
+        )
 
     totals, *_ = run_together(
         spark,
@@ -35,7 +37,7 @@ def profile_datasets(spark: SparkSession, history: str, recent: str, output: str
 
 
 def build_matrices(spark: SparkSession, history: str, output: str) -> DataFrame:
-    """Store both kinds of item pairs and the three matrices built from them; return the matrices."""
+    """Store both kinds of item pairs and the three matrices built from them."""
     sessions = spread(read_sessions(spark, history))
     visited, bought, bounds = run_together(
         spark,
@@ -60,7 +62,7 @@ def split_history(
 
 
 def audit_stored_split(spark: SparkSession, split_folder: str) -> DataFrame:
-    """Check a stored split for mismatched ids, leakage, empty sessions, unseen items and disorder."""
+    """Check a stored split for mismatched ids, leakage, empty sessions, unseen items and order."""
     return split.audit_split(split.Split.load(spark, split_folder))
 
 
@@ -79,7 +81,10 @@ def learn_vectors(spark: SparkSession, history: str, output: str) -> DataFrame:
 
 
 def train_model(
-    spark: SparkSession, split_folder: str, output: str, epochs: int = training.TrainingSettings.epochs
+    spark: SparkSession,
+    split_folder: str,
+    output: str,
+    epochs: int = training.TrainingSettings.epochs,
 ) -> DataFrame:
     """Train the sequence model on a stored split, store it, and score it on the validation side.
 
@@ -91,5 +96,8 @@ def train_model(
     model = training.store_model(spark, model, output)
     lists = recommend_sequence(item_histories(spread(data.valid_inputs)), model)
     return evaluate_objectives(lists, data.valid_labels, [LIST_SIZE]).withColumns(
-        {"n_items": F.lit(model.n_items).cast("long"), "epoch_losses": F.lit(losses).cast("array<double>")}
+        {
+            "n_items": F.lit(model.n_items).cast("long"),
+            "epoch_losses": F.lit(losses).cast("array<double>"),
+        }
     )

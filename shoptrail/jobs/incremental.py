@@ -50,7 +50,7 @@ class ItemStats:
         self._merge(logged_events(event_log), load_id)
 
     def read(self) -> DataFrame:
-        """The table as of the last finished load. ``last_updated`` tells when a row last changed."""
+        """The table as of the last finished load, each row with the time it last changed."""
         return self._table.read(self._spark, self._ledger.current_version())
 
     def _merge(self, events: DataFrame, load_id: str) -> None:
@@ -63,7 +63,10 @@ class ItemStats:
             totals = (
                 totals.union(stored.select(totals.columns))
                 .groupBy("aid")
-                .agg(*(F.sum(name).alias(name) for name in _TOTALS), F.max("last_updated").alias("last_updated"))
+                .agg(
+                    *(F.sum(name).alias(name) for name in _TOTALS),
+                    F.max("last_updated").alias("last_updated"),
+                )
             )
         self._table.write(totals.withColumns(conversion_rates(*_TOTALS)), version)
         self._ledger.record(load_id, version)
@@ -121,13 +124,19 @@ class _RefreshedMatrix:
         new_tails = self.tails.write(new_tails, version)
 
         signed = [
-            nest_sessions(tails.repartition(task_count(spark), "session")).withColumn("sign", F.lit(sign))
+            nest_sessions(tails.repartition(task_count(spark), "session")).withColumn(
+                "sign", F.lit(sign)
+            )
             for tails, sign in ((new_tails, 1), (old_tails, -1))
         ]
-        pairs = self.weighted_pairs(union_all(signed)).withColumn("weight", F.col("weight") * F.col("sign"))
+        pairs = self.weighted_pairs(union_all(signed)).withColumn(
+            "weight", F.col("weight") * F.col("sign")
+        )
         affected = self.changes.write(_edge_sums(pairs), version).select("aid1").distinct()
 
-        weights = _edge_sums(self.changes.read(spark, up_to=version).join(affected, "aid1", "left_semi"))
+        weights = _edge_sums(
+            self.changes.read(spark, up_to=version).join(affected, "aid1", "left_semi")
+        )
         unaffected = self.matrix.read(spark, version - 1).join(affected, "aid1", "left_anti")
         ranked = covisitation.top_neighbours(weights, covisitation.BUY_NEIGHBOURS)
         self.matrix.write(unaffected.unionByName(ranked), version)
@@ -136,8 +145,8 @@ class _RefreshedMatrix:
 class BuyingMatrices:
     """The carts-orders and buy2buy matrices, always equal to a full rebuild over all events so far.
 
-    Pairs are formed only for the sessions in a load. Sessions of the history are separate from those
-    of the log, even where their ids are equal.
+    Pairs are formed only for the sessions in a load. Sessions of the history are separate from
+    those of the log, even where their ids are equal.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -151,7 +160,10 @@ class BuyingMatrices:
     def add_history(self, sessions: DataFrame) -> None:
         """Store the matrices of the nested history. This comes before any load."""
         if self._ledger.next_version(HISTORY_LOAD) is not None:
-            run_together(self._spark, *(partial(matrix.build, sessions) for matrix in self._matrices.values()))
+            run_together(
+                self._spark,
+                *(partial(matrix.build, sessions) for matrix in self._matrices.values()),
+            )
             self._ledger.record(HISTORY_LOAD, 0)
 
     def add_load(self, event_log: DataFrame, load_id: str) -> None:
@@ -161,13 +173,19 @@ class BuyingMatrices:
             raise ValueError("The history must be added before the first load")
         if version is not None:
             events = logged_events(event_log)
-            run_together(self._spark, *(partial(matrix.refresh, events, version) for matrix in self._matrices.values()))
+            run_together(
+                self._spark,
+                *(partial(matrix.refresh, events, version) for matrix in self._matrices.values()),
+            )
             self._ledger.record(load_id, version)
 
     def read(self) -> dict[str, DataFrame]:
         """Both matrices, by name, as of the last finished load."""
         version = self._ledger.current_version()
-        return {name: stored.matrix.read(self._spark, version) for name, stored in self._matrices.items()}
+        return {
+            name: stored.matrix.read(self._spark, version)
+            for name, stored in self._matrices.items()
+        }
 
 
 def update_item_stats(

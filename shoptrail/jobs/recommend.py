@@ -15,7 +15,7 @@ from shoptrail.sources.parquet import read_sessions, replace_table
 def load_recommender(
     spark: SparkSession, matrices: str, popular: str, model: str, k: int = LIST_SIZE
 ) -> HybridRecommender:
-    """The hybrid recommender, from the output folders of the matrix, popularity and training jobs."""
+    """The hybrid recommender, from the outputs of the matrix, popularity and training jobs."""
     parts = run_together(
         spark,
         lambda: Matrices.load(spark, matrices),

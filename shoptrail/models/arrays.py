@@ -50,7 +50,7 @@ def locate(sorted_ids: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndar
 def right_aligned(
     values: np.ndarray, starts: np.ndarray, ends: np.ndarray, longest: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The last ``longest`` values of each range as rows padded on the left, and what is occupied."""
+    """The last ``longest`` values of each range as left-padded rows, and the occupied places."""
     index = ends[:, None] + np.arange(-min(longest, (ends - starts).max()), 0)
     occupied = index >= starts[:, None]
     return values[np.where(occupied, index, 0)], occupied

@@ -37,9 +37,13 @@ def cluster_sessions(sessions: DataFrame, restarts: int = 5, seed: int = 0) -> D
     if n_sessions == 0:
         return figures.withColumn("segment", F.lit(None).cast("string"))
 
-    scaled = ((log - mean) / (deviation or 1.0) for log, mean, deviation in zip(logs, means, deviations))
+    scaled = (
+        (log - mean) / (deviation or 1.0) for log, mean, deviation in zip(logs, means, deviations)
+    )
     points = figures.withColumn("features", array_to_vector(F.array(*scaled)))
-    runs = (KMeans(k=len(SEGMENTS), seed=seed + run, maxIter=40, tol=0.01) for run in range(restarts))
+    runs = (
+        KMeans(k=len(SEGMENTS), seed=seed + run, maxIter=40, tol=0.01) for run in range(restarts)
+    )
     fitted = run_together(sessions.sparkSession, *(partial(run.fit, points) for run in runs))
     assigned = min(fitted, key=lambda model: model.summary.trainingCost).transform(points)
 
@@ -48,7 +52,9 @@ def cluster_sessions(sessions: DataFrame, restarts: int = 5, seed: int = 0) -> D
         F.avg("n_clicks").alias("mean_clicks"),
     )
     names = _segment_names(clusters.collect())
-    segment = F.coalesce(*(F.when(F.col("prediction") == number, name) for number, name in names.items()))
+    segment = F.coalesce(
+        *(F.when(F.col("prediction") == number, name) for number, name in names.items())
+    )
     return assigned.select("session", *FEATURES, segment.alias("segment"))
 
 

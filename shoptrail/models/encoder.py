@@ -46,7 +46,7 @@ class Encoder:
         return self._norm(x[:, -1] if last_only else x, "final_norm")
 
     def backward(self, d_output: np.ndarray) -> tuple[np.ndarray, Weights]:
-        """After a forward pass over all positions: the gradients of its input and of the weights."""
+        """After a forward pass over all positions: the gradients of its input and weights."""
         grads, scale = {}, self.width**0.5
         dx = self._norm_back(d_output, "final_norm", grads)
         for layer in reversed(self.layers):

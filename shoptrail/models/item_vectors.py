@@ -20,7 +20,7 @@ INERTIA = 0.5
 
 
 def _unit(vector: Column) -> Column:
-    """A vector scaled to length 1. Both ``transform`` calls bind a value, so it is computed once."""
+    """A vector scaled to length 1. The one-element arrays keep values from being recomputed."""
 
     def scaled(values: Column) -> Column:
         norm = F.sqrt(total(F.transform(values, lambda value: value * value)))
@@ -30,7 +30,7 @@ def _unit(vector: Column) -> Column:
 
 
 def neighbour_counts(histories: DataFrame, reach: int) -> DataFrame:
-    """``a, b, count``: how often two different items, ``a < b``, are at most ``reach`` events apart."""
+    """``a, b, count``: how often two items, ``a < b``, are at most ``reach`` events apart."""
     aids = F.col("aids")
     steps = (
         F.arrays_zip(aids.alias("x"), F.slice(aids, distance + 1, F.size(aids)).alias("y"))
@@ -59,7 +59,8 @@ def learn_item_vectors(
     """
     counts = histories.select(F.explode_outer("aids").alias("aid")).dropna().groupBy("aid").count()
     noise = F.transform(
-        F.sequence(F.lit(1), F.lit(width)), lambda axis: F.xxhash64(F.lit(seed), "aid", axis) / 2.0**63
+        F.sequence(F.lit(1), F.lit(width)),
+        lambda axis: F.xxhash64(F.lit(seed), "aid", axis) / 2.0**63,
     )
     start = counts.select("aid", F.col("count").alias("n_events"), _unit(noise).alias("embedding"))
     vectors, pairs = run_together(
@@ -77,7 +78,9 @@ def learn_item_vectors(
             .groupBy(F.col("target").alias("aid"))
             .agg(pulls.alias("pulled"))
         )
-        moved = F.zip_with(_unit(F.col("pulled")), "embedding", lambda new, old: new + INERTIA * old)
+        moved = F.zip_with(
+            _unit(F.col("pulled")), "embedding", lambda new, old: new + INERTIA * old
+        )
         vectors = vectors.join(pulled, "aid", "left").select(
             "aid", "n_events", F.coalesce(_unit(moved), "embedding").alias("embedding")
         )

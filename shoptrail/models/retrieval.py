@@ -82,7 +82,9 @@ def approximate_best_items(
     A session whose cells hold fewer than ``k`` unseen items is ranked against the whole catalogue.
     """
     spark = histories.sparkSession
-    queries = model.encode(histories.select("session", "aids", F.array_distinct("aids").alias("seen")))
+    queries = model.encode(
+        histories.select("session", "aids", F.array_distinct("aids").alias("seen"))
+    )
     vectors, centroids = run_together(
         spark, lambda: materialize(queries, "session-vectors"), lambda: fit_centroids(model)
     )

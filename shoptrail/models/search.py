@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.execution import ship_by_value, task_count
+from shoptrail.execution import map_tiles, ship_by_value, task_count
 from shoptrail.models.arrays import locate, matrix, ragged, spans
 from shoptrail.operators.ordering import top_k
 
@@ -113,7 +113,9 @@ def best_items_in_cells(
             scores = vectors[sessions] @ embeddings[items].T
             if cell in seen_in:
                 barred = seen_in[cell][np.isin(seen_by[seen_in[cell]], sessions)]
-                cells = sessions.searchsorted(seen_by[barred]), items.searchsorted(seen_items[barred])
+                cells = sessions.searchsorted(seen_by[barred]), items.searchsorted(
+                    seen_items[barred]
+                )
                 scores[cells] = -np.inf
             best[sessions] = np.partition(np.hstack([best[sessions], scores]), -k, axis=1)[:, -k:]
             rows, columns = np.nonzero((scores >= best[sessions, :1]) & np.isfinite(scores))
@@ -134,11 +136,15 @@ def _search_tile(queries: pa.Table, items: pa.Table, k: int, width: int) -> pa.T
         k,
     )
     if "cell" in items.column_names:
-        matches = best_items_in_cells(*arguments, items["cell"].to_numpy(), ragged(queries["cells"]))
+        matches = best_items_in_cells(
+            *arguments, items["cell"].to_numpy(), ragged(queries["cells"])
+        )
     else:
         matches = best_items(*arguments)
     rows, columns, scores = matches
-    return pa.table({"session": queries["session"].take(rows), "aid": aids[columns], "score": scores})
+    return pa.table(
+        {"session": queries["session"].take(rows), "aid": aids[columns], "score": scores}
+    )
 
 
 def search_shards(
@@ -155,18 +161,21 @@ def search_shards(
     largest = items.groupBy("shard").count().agg(F.max("count")).first()[0] or 1
     parts = math.ceil(largest / tile_items)
     blocks = max(math.ceil(tasks / parts), math.ceil(n_sessions / TILE_SESSIONS))
-    tile = ["shard", "block", "part"]
-
-    def tiled(rows: DataFrame, key: str, salt: str, salts: int, copy: str, copies: int):
-        salted = rows.withColumn(salt, F.pmod(F.xxhash64(key), F.lit(salts)).cast("int"))
-        copied = salted.withColumn(copy, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        return copied.repartition(tasks, *tile).groupBy(*tile)
-
-    search = partial(_search_tile, k=k, width=width)
-    matches = (
-        tiled(queries, "session", "block", blocks, "part", parts)
-        .cogroup(tiled(items, "aid", "part", parts, "block", blocks))
-        .applyInArrow(lambda left, right: search(left, right), "session BIGINT, aid BIGINT, score DOUBLE")
+
+    def tiled(rows: DataFrame, key: str, salted: str, copied: str) -> DataFrame:
+        counts = {"block": blocks, "part": parts}
+        number = (F.col("shard") * parts + F.col("part")) * blocks + F.col("block")
+        return (
+            rows.withColumn(salted, F.pmod(F.xxhash64(key), F.lit(counts[salted])))
+            .withColumn(copied, F.explode(F.sequence(F.lit(0), F.lit(counts[copied] - 1))))
+            .withColumn("tile", number.cast("int"))
+        )
+
+    matches = map_tiles(
+        tiled(queries, "session", salted="block", copied="part"),
+        tiled(items, "aid", salted="part", copied="block"),
+        partial(_search_tile, k=k, width=width),
+        "session BIGINT, aid BIGINT, score DOUBLE",
     )
     best = top_k(matches, ["session"], [F.desc("score"), F.asc("aid")], k)
     return best.select("session", "rank", "aid", "score")

@@ -1,8 +1,8 @@
 """Batch inference with the self-attention recommender.
 
-A catalogue of checked, modest size is broadcast, and sessions are then encoded and ranked in one map
-step with no shuffle. A larger one stays a table: embeddings reach the sessions through a join, and
-ranking runs in tiles. Both ways give the same results.
+A catalogue of checked, modest size is broadcast, and sessions are then encoded and ranked in one
+map step with no shuffle. A larger one stays a table: embeddings reach the sessions through a join,
+and ranking runs in tiles. Both ways give the same results.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,15 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 
 from shoptrail.execution import materialize, ship_by_value, task_count
 from shoptrail.functions.lists import collect_in_order, or_empty
-from shoptrail.models.arrays import list_column, locate, matrix, ragged, right_aligned, spans, vector_column
+from shoptrail.models.arrays import (
+    list_column,
+    locate,
+    matrix,
+    ragged,
+    right_aligned,
+    spans,
+    vector_column,
+)
 from shoptrail.models.encoder import Encoder, Weights
 from shoptrail.models.search import TILE_ITEMS, Exclusions, best_items, search_shards
 from shoptrail.operators.ordering import top_k
@@ -41,7 +49,7 @@ def _last_known(histories: DataFrame, items: DataFrame, value: str, n: int) -> D
 
 
 def prepare_sequences(histories: DataFrame, items: DataFrame, n: int = MAX_LENGTH) -> DataFrame:
-    """The model's input as tensors: the last ``n`` known ids plus 1, left-padded with 0, and a mask."""
+    """The model's input tensors: the last ``n`` known ids plus 1, left-padded, and their mask."""
     context = or_empty("context")
     padding = F.array_repeat(F.lit(0), n - F.size(context))
     contexts = _last_known(histories, items.select("aid"), "aid", n)
@@ -82,7 +90,9 @@ def _encode_ids(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield others.append_column("vector", vector_column(vectors))
 
 
-def _encode_contexts(weights: Weights, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_contexts(
+    weights: Weights, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         embeddings = matrix(batch["context"], weights["position"].shape[1])
         offsets = ragged(batch["context"])[1]
@@ -109,7 +119,9 @@ def _rank_prefixes(
             vectors = _encode_ranges(weights, embeddings, rows, seen.starts, seen.ends)
             prefixes, items, _ = best_items(vectors, embeddings, seen, k)
             ranked = list_column(aids[items], np.bincount(known[prefixes], minlength=len(owner)))
-            yield others.take(owner).append_column("length", pa.array(length)).append_column("ranked", ranked)
+            yield others.take(owner).append_column("length", pa.array(length)).append_column(
+                "ranked", ranked
+            )
 
 
 def _without(rows: DataFrame, *columns: str) -> StructType:
@@ -118,7 +130,7 @@ def _without(rows: DataFrame, *columns: str) -> StructType:
 
 @dataclass(frozen=True)
 class SequenceModel:
-    """Item embeddings (``aid, embedding``), used for input and output alike, and encoder weights."""
+    """Encoder weights, and a table ``aid, embedding`` that serves both input and output."""
 
     items: DataFrame
     weights: Weights
@@ -161,7 +173,7 @@ class SequenceModel:
         return self.items.sparkSession.sparkContext.broadcast(model)
 
     def encode(self, histories: DataFrame) -> DataFrame:
-        """Replace ``aids`` with the history's ``vector``. Histories with no known item are dropped."""
+        """Replace ``aids`` with the history's ``vector``; drop histories with no known item."""
         vector = ("vector", ArrayType(DoubleType()))
         if self._broadcast is not None:
             encode = partial(_encode_ids, self._broadcast)

@@ -1,9 +1,10 @@
 """Data-parallel training of the self-attention recommender.
 
 Histories are cut into windows and dealt into shards of bounded size. In an epoch every shard starts
-from the shared model and makes one pass over its windows, and Spark averages the results (local SGD;
-McMahan et al., "Communication-Efficient Learning of Deep Networks from Decentralized Data", 2017).
-The embeddings stay a table throughout: a shard gets, through a join, only the rows of its own items.
+from the shared model and makes one pass over its windows, and Spark averages the results (local
+SGD; McMahan et al., "Communication-Efficient Learning of Deep Networks from Decentralized Data",
+2017). The embeddings stay a table throughout: a shard gets, through a join, only the rows of its
+own items.
 """
 
 import math
@@ -16,13 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.execution import materialize, run_together, ship_by_value, task_count
-from shoptrail.models.arrays import matrix, ragged, right_aligned
+from shoptrail.execution import map_tiles, materialize, run_together, ship_by_value, task_count
+from shoptrail.models.arrays import matrix, ragged, right_aligned, vector_column
 from shoptrail.models.encoder import LAYER_MAPS, LAYER_NORMS, Encoder, Weights, softmax
 from shoptrail.models.item_vectors import WIDTH, learn_item_vectors
 from shoptrail.models.sequence import MAX_LENGTH, SequenceModel
 from shoptrail.sources.parquet import replace_table, table_path
 
+_DAMPING = 1e-3
+_REMEMBERED_STEPS = 100
+
 _LOSS = "loss"
 _UPDATES = "tensor STRING, aid BIGINT, share BIGINT, values ARRAY<FLOAT>"
 
@@ -59,11 +63,14 @@ def initial_weights(settings: TrainingSettings) -> Weights:
 
 
 def training_windows(histories: DataFrame, max_length: int) -> DataFrame:
-    """``session, start, aids``: windows in which every event but a history's first is a target once."""
+    """``session, start, aids``: windows that make every event but the first a target once."""
     starts = F.sequence(F.lit(1), F.size("aids") - 1, F.lit(max_length))
     return (
         histories.where(F.size("aids") > 1)
-        .select("session", F.transform(starts, lambda at: F.slice("aids", at, max_length + 1)).alias("windows"))
+        .select(
+            "session",
+            F.transform(starts, lambda at: F.slice("aids", at, max_length + 1)).alias("windows"),
+        )
         .select("session", F.posexplode_outer("windows").alias("start", "aids"))
     )
 
@@ -92,51 +99,76 @@ def next_item_loss(
     d_outputs[asked] = d_right * right + d_wrong @ wrong
     d_inputs, grads = encoder.backward(d_outputs)
     rows = np.concatenate([inputs[asked], targets, negatives])
-    return float(loss), grads, rows, np.vstack([d_inputs[asked], d_right * vectors, d_wrong.T @ vectors])
+    return float(loss), grads, rows, np.vstack(
+        [d_inputs[asked], d_right * vectors, d_wrong.T @ vectors]
+    )
+
+
+class _Optimiser:
+    """Updates a model in place: RMSProp for the encoder, row-wise Adagrad for the embeddings."""
+
+    def __init__(self, weights: Weights, embeddings: np.ndarray, settings: TrainingSettings):
+        self.weights, self.embeddings, self.settings = weights, embeddings, settings
+        self.mean_squares = {name: np.zeros_like(tensor) for name, tensor in weights.items()}
+        self.row_squares = np.full((len(embeddings), 1), _DAMPING**2, embeddings.dtype)
+        self.steps = 0
+
+    def step(self, grads: Weights, rows: np.ndarray, row_grads: np.ndarray) -> None:
+        self.steps += 1
+        for name, grad in grads.items():
+            squares = self.mean_squares[name]
+            squares += (grad * grad - squares) / min(self.steps, _REMEMBERED_STEPS)
+            self.weights[name] -= self.settings.encoder_rate * grad / (np.sqrt(squares) + _DAMPING)
+
+        order = np.argsort(rows)
+        rows, starts = np.unique(rows[order], return_index=True)
+        summed = np.add.reduceat(row_grads[order], starts)
+        self.row_squares[rows] += (summed * summed).mean(axis=1, keepdims=True)
+        rates = self.settings.embedding_rate / np.sqrt(self.row_squares[rows])
+        self.embeddings[rows] -= rates * summed
+
+
+def _batches(targets: np.ndarray, batch_targets: int) -> list[np.ndarray]:
+    """Window numbers in batches with about equally many targets, sorted to spare padding."""
+    by_length = np.argsort(targets, kind="stable")
+    batch_no = np.cumsum(targets[by_length]) // batch_targets
+    return np.split(by_length, np.flatnonzero(np.diff(batch_no)) + 1)
 
 
 def _train_shard(
     weights: Weights, settings: TrainingSettings, epoch: int, windows: pa.Table, items: pa.Table
 ) -> pa.Table:
-    """One pass over a shard: RMSProp for the encoder, and row-wise Adagrad for the embeddings."""
-    random = np.random.default_rng([settings.seed, epoch, windows["shard"][0].as_py()])
+    """One pass over a shard. Input is sorted first, so a task that is run again learns the same."""
+    random = np.random.default_rng([settings.seed, epoch, windows["tile"][0].as_py()])
     items = items.sort_by("aid")
+    windows = windows.sort_by([("session", "ascending"), ("start", "ascending")])
+    history, offsets = ragged(windows["aids"])
+    rows, targets = np.searchsorted(items["aid"].to_numpy(), history), np.diff(offsets) - 1
+
     embeddings = matrix(items["embedding"], settings.width).astype(np.float32)
-    history, offsets = ragged(windows.sort_by([("session", "ascending"), ("start", "ascending")])["aids"])
-    rows = np.searchsorted(items["aid"].to_numpy(), history)
     encoder = Encoder({name: tensor.astype(np.float32) for name, tensor in weights.items()})
-    mean_squares = {name: np.zeros_like(tensor) for name, tensor in encoder.weights.items()}
-    row_squares = np.full((len(embeddings), 1), 1e-6, np.float32)
-
-    by_length = np.argsort(np.diff(offsets), kind="stable")
-    targets_so_far = np.cumsum(np.diff(offsets)[by_length] - 1)
-    batches = np.split(by_length, np.flatnonzero(np.diff(targets_so_far // settings.batch_targets)) + 1)
-    total_loss = 0.0
-    for step, number in enumerate(random.permutation(len(batches)), start=1):
-        starts, ends = offsets[batches[number]], offsets[batches[number] + 1]
-        padded = right_aligned(rows, starts, ends, settings.max_length + 1)
+    optimiser, total_loss = _Optimiser(encoder.weights, embeddings, settings), 0.0
+    batches = _batches(targets, settings.batch_targets)
+    random.shuffle(batches)
+    for batch in batches:
+        padded = right_aligned(rows, offsets[batch], offsets[batch + 1], settings.max_length + 1)
         negatives = random.integers(len(embeddings), size=settings.negatives)
-        loss, grads, touched, row_grads = next_item_loss(encoder, embeddings, *padded, negatives)
+        loss, *gradients = next_item_loss(encoder, embeddings, *padded, negatives)
+        optimiser.step(*gradients)
         total_loss += loss
-        for name, grad in grads.items():
-            mean_squares[name] += (grad * grad - mean_squares[name]) / min(step, 100)
-            encoder.weights[name] -= settings.encoder_rate * grad / (np.sqrt(mean_squares[name]) + 1e-3)
-        touched, slots = np.unique(touched, return_inverse=True)
-        summed = np.zeros((len(touched), settings.width), np.float32)
-        np.add.at(summed, slots, row_grads)
-        row_squares[touched] += (summed * summed).mean(axis=1, keepdims=True)
-        embeddings[touched] -= settings.embedding_rate * summed / np.sqrt(row_squares[touched])
-
-    n_targets = int(targets_so_far[-1])
-    tensors = {**encoder.weights, _LOSS: np.float32([total_loss / n_targets])}
-    return pa.table(
-        {
-            "tensor": [*tensors, *[None] * len(items)],
-            "aid": [*[None] * len(tensors), *items["aid"].to_pylist()],
-            "share": np.concatenate([[n_targets] * len(tensors), np.bincount(rows)]),
-            "values": [*(tensor.ravel() for tensor in tensors.values()), *embeddings],
-        }
-    )
+
+    tensors = {**encoder.weights, _LOSS: np.float32([total_loss / targets.sum()])}
+    encoder_rows = [
+        {"tensor": name, "aid": None, "share": targets.sum(), "values": tensor.ravel()}
+        for name, tensor in tensors.items()
+    ]
+    item_rows = {
+        "aid": items["aid"],
+        "share": np.bincount(rows),
+        "values": vector_column(embeddings),
+    }
+    updates = [pa.Table.from_pylist(encoder_rows), pa.table(item_rows)]
+    return pa.concat_tables(updates, promote_options="default")
 
 
 def _average_items(updates: DataFrame, width: int) -> DataFrame:
@@ -163,7 +195,7 @@ def _average_tensors(updates: DataFrame) -> dict[str, np.ndarray]:
 def train_sequence_model(
     histories: DataFrame, settings: TrainingSettings = TrainingSettings()
 ) -> tuple[SequenceModel, list[float]]:
-    """Train on all of every history with two or more events; return the model and each epoch's loss.
+    """Train on whole histories; return the model and each epoch's mean loss.
 
     Embeddings start from co-visit vectors. That gives all shards a common frame to average in, and
     saves the many epochs that rare items would otherwise need to find their place.
@@ -180,12 +212,13 @@ def train_sequence_model(
     # Small data still uses every core, as long as a shard keeps enough batches to learn from.
     busy_shards = min(tasks, math.ceil(n_targets / (100 * settings.batch_targets)))
     shards = max(busy_shards, math.ceil(n_targets / settings.shard_targets))
-    windows = windows.withColumn("shard", F.pmod(F.xxhash64("session", "start"), F.lit(shards)))
-    wanted = materialize(windows.select("shard", F.explode("aids").alias("aid")).distinct(), "shard-items")
+    shard = F.pmod(F.xxhash64("session", "start"), F.lit(shards))
+    windows = windows.withColumn("tile", shard.cast("int"))
+    wanted = windows.select("tile", F.explode("aids").alias("aid")).distinct()
+    wanted = materialize(wanted, "shard-items")
     for epoch in range(settings.epochs):
         train = partial(_train_shard, weights, settings, epoch)
-        sides = [rows.repartition(tasks, "shard").groupBy("shard") for rows in (windows, wanted.join(items, "aid"))]
-        updates = sides[0].cogroup(sides[1]).applyInArrow(lambda left, right: train(left, right), _UPDATES)
+        updates = map_tiles(windows, wanted.join(items, "aid"), train, _UPDATES)
         updates = materialize(updates, "shard-models")
         items, means = run_together(
             spark,
@@ -200,7 +233,12 @@ def train_sequence_model(
 def store_model(spark: SparkSession, model: SequenceModel, folder: str) -> SequenceModel:
     """Write a model as the two tables that :meth:`SequenceModel.load` reads, and load it."""
     tensors = [
-        {"tensor": name, "n_rows": len(tensor), "n_cols": tensor.shape[1], "weights": tensor.ravel()}
+        {
+            "tensor": name,
+            "n_rows": len(tensor),
+            "n_cols": tensor.shape[1],
+            "weights": tensor.ravel(),
+        }
         for name, tensor in model.weights.items()
     ]
     encoder = spark.createDataFrame(pa.Table.from_pylist(tensors), schemas.ENCODER_WEIGHTS)

@@ -64,7 +64,9 @@ def connected_components(links: DataFrame, finish_links: int = FINISH_LINKS) ->
     """
     passes = []
     while not passes or links.count() > finish_links:
-        around = _both_ends(links).select("node", F.explode(F.array("node", "neighbour")).alias("near"))
+        around = _both_ends(links).select(
+            "node", F.explode(F.array("node", "neighbour")).alias("near")
+        )
         name = F.min_by("near", F.xxhash64(F.lit(len(passes)), "near"))
         names = materialize(around.groupBy("node").agg(name.alias("label")), "contraction")
         passes.append(names)

@@ -2,10 +2,10 @@
 
 No basket is shortened, yet a huge one never has all its pairs listed. Items are ordered by how many
 baskets hold them. A basket lists a pair directly only if it is small, or smaller than the number of
-baskets holding the pair's commoner item. Its other items are *deferred*: a pair of those counts only
-if a second basket holds it too, so it is found from that basket and then looked up here. The work
-for a (basket, item) is thus bounded by the smaller of the two's sizes, as in Chiba and Nishizeki,
-"Arboricity and Subgraph Listing Algorithms" (1985).
+baskets holding the pair's commoner item. Its other items are *deferred*: a pair of those counts
+only if a second basket holds it too, so it is found from that basket and then looked up here. The
+work for a (basket, item) is thus bounded by the smaller of the two's sizes, as in Chiba and
+Nishizeki, "Arboricity and Subgraph Listing Algorithms" (1985).
 """
 
 import math

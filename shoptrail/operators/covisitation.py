@@ -1,7 +1,7 @@
 """Item-to-item matrices from the items that sessions visit together.
 
-Pairs are formed only within a session's latest 30 events, inside the session's own row. So a session
-gives at most 870 pairs however long it is, and the first shuffle carries partial edge sums.
+Pairs are formed only within a session's latest 30 events, inside the session's own row. So a
+session gives at most 870 pairs however long it is, and the first shuffle carries partial edge sums.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.execution import run_together
-from shoptrail.functions.arithmetic import WIDE_INTEGER
+from shoptrail.execution import materialize, run_together
+from shoptrail.functions import wide
 from shoptrail.functions.clock import DAY_MS
 from shoptrail.functions.lists import complete_events, in_time_order, of_types
 from shoptrail.operators.events import TAIL_EVENTS, time_bounds
@@ -80,9 +80,9 @@ def buy_pairs(
     return pairs.drop("ts1", "type2").distinct()
 
 
-def top_neighbours(edges: DataFrame, k: int, by: str = "weight") -> DataFrame:
+def top_neighbours(edges: DataFrame, k: int, by: Sequence[str] = ("weight",)) -> DataFrame:
     """The ``k`` heaviest edges of each ``aid1``; the greater ``aid2`` wins a tie."""
-    return top_k(edges, ["aid1"], [F.desc(by), F.desc("aid2")], k).drop("rank")
+    return top_k(edges, ["aid1"], [F.desc(name) for name in (*by, "aid2")], k).drop("rank")
 
 
 def type_weight() -> Column:
@@ -102,26 +102,42 @@ def buy2buy_matrix(pairs: DataFrame, k: int = BUY_NEIGHBOURS) -> DataFrame:
     return top_neighbours(pairs.groupBy("aid1", "aid2").agg(F.count("*").alias("weight")), k)
 
 
+@dataclass(frozen=True)
+class _Recency:
+    """Pair weights that rise from 1 at the start of the history to 4 at its end.
+
+    Floating-point sums would let row order decide ties. So weights are summed as wide whole
+    numbers, in units of one over the history's length.
+    """
+
+    first_ts: int
+    last_ts: int
+
+    @property
+    def span(self) -> int:
+        return max(self.last_ts - self.first_ts, 1)
+
+    def sums(self) -> list[Column]:
+        units = (F.col("ts1") - self.first_ts) * RECENCY_BONUS + self.span
+        high, low = wide.total(*wide.split(units))
+        return [high.alias("high"), low.alias("low")]
+
+    def matrix(self, edges: DataFrame) -> DataFrame:
+        weight = wide.to_double(F.col("high"), F.col("low")) / self.span
+        exact = F.struct("high", "low", F.lit(self.span).cast("long").alias("divisor"))
+        return edges.select("aid1", "aid2", weight.alias("weight"), exact.alias("exact"))
+
+
 def clicks_matrix(
     pairs: DataFrame, first_ts: int, last_ts: int, k: int = CLICK_NEIGHBOURS
 ) -> DataFrame:
-    """The items most visited with each item; a pair weighs from 1 (oldest) to 4 (newest).
+    """The items most visited with each item, weighted toward recent visits.
 
-    Floating-point sums would let row order decide ties. Weights are therefore summed as whole
-    numbers over the history's length, and kept as ``numerator`` and ``denominator`` beside the
-    rounded ``weight`` so that recommenders can rank exactly too.
+    Beside the rounded ``weight`` stands ``exact``, from which recommenders rank without rounding.
     """
-    span = max(last_ts - first_ts, 1)
-    age = F.col("ts1") - first_ts
-    worth = (age * RECENCY_BONUS + span).cast(WIDE_INTEGER)
-    edges = pairs.groupBy("aid1", "aid2").agg(F.sum(worth).alias("numerator"))
-    return top_neighbours(edges, k, by="numerator").select(
-        "aid1",
-        "aid2",
-        (F.col("numerator").cast("double") / span).alias("weight"),
-        "numerator",
-        F.lit(span).cast("long").alias("denominator"),
-    )
+    recency = _Recency(first_ts, last_ts)
+    edges = pairs.groupBy("aid1", "aid2").agg(*recency.sums())
+    return recency.matrix(top_neighbours(edges, k, by=["high", "low"]))
 
 
 def stack_matrices(matrices: dict[str, DataFrame]) -> DataFrame:
@@ -140,11 +156,36 @@ class Matrices:
     buy2buy: DataFrame
 
     @classmethod
-    def from_pairs(cls, visited: DataFrame, bought: DataFrame, bounds: tuple[int, int]) -> "Matrices":
-        """Build from both kinds of pairs and the time bounds of all events."""
-        return cls(
-            clicks_matrix(visited, *bounds), carts_orders_matrix(visited), buy2buy_matrix(bought)
+    def from_pairs(
+        cls, visited: DataFrame, bought: DataFrame, bounds: tuple[int, int]
+    ) -> "Matrices":
+        """Build from both kinds of pairs and the time bounds of all events.
+
+        The visited pairs, by far the largest input, are read and shuffled once for both of their
+        matrices, and all three matrices are ranked together.
+        """
+        recency = _Recency(*bounds)
+        sums = visited.groupBy("aid1", "aid2").agg(*recency.sums(), F.sum(type_weight()).alias("n"))
+        both = "stack(2, 'clicks', high, low, 'carts_orders', 0L, n) AS (matrix, high, low)"
+        baskets = bought.groupBy("aid1", "aid2").agg(F.count("*").alias("low"))
+        edges = union_all(
+            [
+                sums.selectExpr("aid1", "aid2", both).dropna(),
+                baskets.withColumn("matrix", F.lit("buy2buy")),
+            ]
+        )
+        heaviest = [F.desc(name) for name in ("high", "low", "aid2")]
+        k = max(CLICK_NEIGHBOURS, BUY_NEIGHBOURS)
+        ranked = materialize(top_k(edges, ["aid1", "matrix"], heaviest, k), "matrices")
+
+        def part(name: str, neighbours: int) -> DataFrame:
+            return ranked.where((F.col("matrix") == name) & (F.col("rank") <= neighbours))
+
+        buying = (
+            part(name, BUY_NEIGHBOURS).select("aid1", "aid2", F.col("low").alias("weight"))
+            for name in ("carts_orders", "buy2buy")
         )
+        return cls(recency.matrix(part("clicks", CLICK_NEIGHBOURS)), *buying)
 
     @classmethod
     def from_sessions(cls, sessions: DataFrame) -> "Matrices":

@@ -82,7 +82,7 @@ def mean_metrics(
 
 
 def objective_cases(labelled: DataFrame, *kept: str) -> DataFrame:
-    """From rows with ``labels`` and three predicted lists, a case per objective that has a truth."""
+    """From rows with ``labels`` and three predicted lists, a case per objective with a truth."""
     labels = F.col("labels")
     truths = {
         CLICKS: F.array_compact(F.array(labels[CLICKS])),
@@ -113,7 +113,9 @@ def evaluate_objectives(
     return (
         union_all([score_lists(cases, cutoffs), blank_rows])
         .groupBy("objective", "k")
-        .agg(F.count("recall").alias("sessions"), *(F.avg(name).alias(name) for name in LIST_METRICS))
+        .agg(
+            F.count("recall").alias("sessions"), *(F.avg(name).alias(name) for name in LIST_METRICS)
+        )
     )
 
 
@@ -124,7 +126,9 @@ def compare_models(
 
     Each model gives one row per session, with its ``session_length`` and three lists.
     """
-    lists = union_all([rows.withColumn("model", F.lit(name)) for name, rows in recommendations.items()])
+    lists = union_all(
+        [rows.withColumn("model", F.lit(name)) for name, rows in recommendations.items()]
+    )
     labelled = lists.join(labels, "session").withColumn(
         "history_band", length_band(F.col("session_length"))
     )

@@ -57,7 +57,7 @@ def nest_sessions(events: DataFrame, min_events: int = 2) -> DataFrame:
 def session_tail(
     events: DataFrame, n: int = TAIL_EVENTS, session: str = "session", seq: str = "seq"
 ) -> DataFrame:
-    """The latest ``n`` flat events of each session with their ``recency``; null times are oldest."""
+    """Each session's latest ``n`` flat events with their ``recency``; null times are oldest."""
     return top_k(events, [session], [F.desc_nulls_last("ts"), F.desc(seq)], n, rank="recency")
 
 

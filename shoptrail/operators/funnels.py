@@ -73,7 +73,7 @@ def session_segments(activity: DataFrame) -> DataFrame:
 
 
 def conversion_rates(clicks: str, carts: str, orders: str) -> dict[str, Column]:
-    """The three funnel rates from three count columns. Stages aren't nested, so rates may pass 1."""
+    """The funnel rates of three count columns. Stages aren't nested, so rates may exceed 1."""
     return {
         "click_to_cart_rate": rate(carts, clicks),
         "cart_to_order_rate": rate(orders, carts),
@@ -85,7 +85,9 @@ def _funnel(activity: DataFrame, total: Column, first_stage: str) -> DataFrame:
     stages = [f"sessions_with_{kind}" for kind in EVENT_TYPES]
     reached = (F.count_if(F.col(name) > 0) for name in (first_stage, "n_carts", "n_orders"))
     counts = (count.alias(stage) for count, stage in zip(reached, stages))
-    return activity.agg(total.alias("total_sessions"), *counts).withColumns(conversion_rates(*stages))
+    return activity.agg(total.alias("total_sessions"), *counts).withColumns(
+        conversion_rates(*stages)
+    )
 
 
 def session_funnel(activity: DataFrame) -> DataFrame:

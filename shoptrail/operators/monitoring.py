@@ -154,7 +154,10 @@ def coverage_and_popularity_bias(prediction_log: DataFrame, event_log: DataFrame
     )
     per_item = materialize(per_item, "item-popularity")
     popularity = F.col("popularity")
-    chosen = [F.try_divide(F.sum(popularity * F.col(f"n_{kind}")), F.sum(f"n_{kind}")) for kind in EVENT_TYPES]
+    chosen = [
+        F.try_divide(F.sum(popularity * F.col(f"n_{kind}")), F.sum(f"n_{kind}"))
+        for kind in EVENT_TYPES
+    ]
     catalogue = per_item.agg(F.count("*")).scalar()
     actual = per_item.agg(F.map_from_arrays(F.lit(list(EVENT_TYPES)), F.array(*chosen))).scalar()
 
@@ -199,7 +202,9 @@ def list_diversity(prediction_log: DataFrame, item_vectors: DataFrame) -> DataFr
 
     size = F.count("*")
     sums = [F.sum(F.col("embedding")[axis] / F.col("norm")) for axis in range(width)]
-    squared_length = total(F.transform(F.array(*sums).cast("array<double>"), lambda part: part * part))
+    squared_length = total(
+        F.transform(F.array(*sums).cast("array<double>"), lambda part: part * part)
+    )
     return (
         _predicted_lists(prediction_log)
         .withColumn("aid", F.explode(F.array_distinct("aids")))
@@ -237,9 +242,15 @@ def funnel_stages(batch_funnel: DataFrame, live_windows: DataFrame) -> DataFrame
         "batch": batch_funnel.where(F.col("total_sessions") > 0),
         "live": live_windows.orderBy(F.desc("window_start")).limit(1),
     }
-    funnels = union_all([rows.select(F.lit(name).alias("source"), *counts) for name, rows in sources.items()])
+    funnels = union_all(
+        [rows.select(F.lit(name).alias("source"), *counts) for name, rows in sources.items()]
+    )
     stages = (
-        F.struct(F.lit(number).alias("stage_no"), F.lit(stage).alias("stage"), F.col(count).alias("count"))
+        F.struct(
+            F.lit(number).alias("stage_no"),
+            F.lit(stage).alias("stage"),
+            F.col(count).alias("count"),
+        )
         for number, (stage, count) in enumerate(FUNNEL_STAGES.items(), start=1)
     )
     has_batch = F.bool_or(F.col("source") == "batch").over(Window.partitionBy())

@@ -64,7 +64,9 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], value: str) -
             F.sum("subtotal").over(every).alias("grand_total"),
         )
     )
-    so_far = Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = (
+        Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    )
     return (
         ranged.join(F.broadcast(offsets), "range_no")
         .withColumns(
@@ -101,10 +103,13 @@ def with_time_slices(
         .orderBy(F.desc("size"), key, "slice")
         .limit(MAX_CROWDED_PERIODS)
         .drop("size")
+        .toArrow()
     )
+    if crowded.num_rows == 0:
+        return rows
     finer = micros - (micros - F.col("crowd_start")) % F.col("crowd_step")
     return (
-        rows.join(F.broadcast(crowded), [key, "slice"], "left")
+        rows.join(F.broadcast(rows.sparkSession.createDataFrame(crowded)), [key, "slice"], "left")
         .withColumn("slice", F.coalesce(finer, "slice"))
         .drop("crowd_start", "crowd_step")
     )

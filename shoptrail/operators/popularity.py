@@ -21,13 +21,19 @@ def _item_counts(events: DataFrame, *by: str) -> DataFrame:
 
 def counts_by_type(prefix: str, type_column: str = "type") -> list[Column]:
     """Aggregates that count the clicks, carts and orders of a group as ``<prefix>_<type>``."""
-    return [F.count_if(F.col(type_column) == kind).alias(f"{prefix}_{kind}") for kind in EVENT_TYPES]
+    return [
+        F.count_if(F.col(type_column) == kind).alias(f"{prefix}_{kind}") for kind in EVENT_TYPES
+    ]
 
 
 def popular_items(events: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent items of every event type that occurs, ranked from 1."""
     return top_k(_item_counts(events, "type"), ["type"], _most_frequent_first(), k).select(
-        F.lit(ALL_TIME).alias("time_scope"), F.col("type").alias("event_type"), "aid", "count", "rank"
+        F.lit(ALL_TIME).alias("time_scope"),
+        F.col("type").alias("event_type"),
+        "aid",
+        "count",
+        "rank",
     )
 
 

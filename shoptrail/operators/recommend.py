@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.execution import task_count
-from shoptrail.functions.lists import collect_in_order, id_list, or_empty
+from shoptrail.functions import wide
+from shoptrail.functions.lists import id_list, or_empty
 from shoptrail.models.sequence import SequenceModel
 from shoptrail.operators.covisitation import Matrices
-from shoptrail.operators.ordering import top_k, union_all
+from shoptrail.operators.ordering import union_all
 from shoptrail.schemas import CARTS, CLICKS, EVENT_TYPES, ORDERS, PREDICTED_LISTS
 
 LIST_SIZE = 20
@@ -34,6 +35,9 @@ SEQUENCE_MODEL = "sasrec_deep_learning"
 # How many of the sequence model's best items each objective's list skips.
 SEQUENCE_OFFSETS = {CLICKS: 0, CARTS: 2, ORDERS: 5}
 
+# A history's candidates are split into one part for every so many of its events.
+EVENTS_PER_PART = 500
+
 PopularLists = Mapping[str, Sequence[int]]
 
 _BUYS = "buys"
@@ -44,61 +48,100 @@ def _with_length(histories: DataFrame) -> DataFrame:
 
 
 def _click_edges(clicks: DataFrame) -> DataFrame:
-    return clicks.select("aid1", "aid2", F.col("numerator").alias(CLICKS))
+    return clicks.select(
+        "aid1", "aid2", *wide.named(CLICKS, F.col("exact.high"), F.col("exact.low"))
+    )
 
 
 def _buy_edges(carts_orders: DataFrame, buy2buy: DataFrame) -> DataFrame:
     doubled = buy2buy.withColumn("weight", F.col("weight") * BUY2BUY_FACTOR)
-    return carts_orders.unionByName(doubled).withColumnRenamed("weight", _BUYS)
+    weight = wide.named(_BUYS, *wide.split(F.col("weight")))
+    return carts_orders.unionByName(doubled).select("aid1", "aid2", *weight)
 
 
-def _candidate_scores(histories: DataFrame, edges: DataFrame) -> DataFrame:
-    """Sum each score column of the edges over a history's items, for the items it doesn't hold.
+def _votes(histories: DataFrame, edges: DataFrame) -> DataFrame:
+    """``session, part, aid`` and weights: what each distinct history item adds to each neighbour.
 
-    Repeats are counted before the join, and no shuffle is by session alone, so a very long history
-    is spread over many tasks. History items join the same aggregation as markers, which saves an
-    anti join over all candidates.
+    The history's own items are included as rows with ``times`` set. Letting them go through the
+    same aggregation saves an anti join over all candidates.
     """
-    scores = [name for name in edges.columns if name not in ("aid1", "aid2")]
+    weights = [name for name in edges.columns if name not in ("aid1", "aid2")]
+    edges = edges.groupBy("aid1", "aid2").agg(*(F.sum(name).alias(name) for name in weights))
     seen = (
-        histories.select("session", F.explode_outer("aids").alias("aid"))
-        .where(F.col("aid").isNotNull())
+        histories.select("session", "aids", F.ceil(F.size("aids") / EVENTS_PER_PART).alias("parts"))
+        .select("session", "parts", F.explode_outer("aids").alias("aid"))
+        .dropna(subset="aid")
         .repartition(task_count(histories.sparkSession), "session", "aid")
-        .groupBy("session", "aid")
+        .groupBy("session", "parts", "aid")
         .agg(F.count("*").alias("times"))
     )
     votes = seen.join(edges, F.col("aid") == F.col("aid1")).select(
         "session",
+        "parts",
         F.col("aid2").alias("aid"),
-        *((F.col(name) * F.col("times")).alias(name) for name in scores),
+        *((F.col(name) * F.col("times")).alias(name) for name in weights),
     )
+    return union_all([votes, seen]).withColumn("part", F.pmod(F.xxhash64("aid"), "parts"))
+
+
+def _best_candidates(
+    histories: DataFrame, edges: DataFrame, rankings: Sequence[str], k: int
+) -> DataFrame:
+    """Per session, a list for each ranking of the best ``k`` unseen items with their scores.
+
+    Candidates are salted into parts by the history's length. An ordinary session is one part,
+    summed and ranked after one shuffle; a huge one is spread out, and only each part's best are
+    merged.
+    """
+
+    def best(entries: Column) -> Column:
+        return F.slice(F.sort_array(entries, asc=False), 1, k)
+
+    def entry(ranking: str) -> Column:
+        high, low = wide.total(*wide.columns(ranking))
+        lower_id_first = F.bitwise_not("aid")
+        return F.when(
+            low.isNotNull(), F.struct(*wide.named("score", high, low), lower_id_first, "aid")
+        )
+
     return (
-        union_all([votes, seen])
-        .groupBy("session", "aid")
-        .agg(*(F.sum(name).alias(name) for name in (*scores, "times")))
-        .where(F.col("times").isNull())
-        .drop("times")
+        _votes(histories, edges)
+        .repartition(task_count(histories.sparkSession), "session", "part")
+        .groupBy("session", "part", "aid")
+        .agg(F.count("times").alias("seen"), *(entry(name).alias(name) for name in rankings))
+        .where(F.col("seen") == 0)
+        .groupBy("session", "part")
+        .agg(*(best(F.collect_list(name)).alias(name) for name in rankings))
+        .groupBy("session")
+        .agg(*(best(F.flatten(F.collect_list(name))).alias(name) for name in rankings))
     )
 
 
-def _best(candidates: DataFrame, score: str, k: int, *by: str) -> DataFrame:
-    return top_k(candidates, ["session", *by], [F.desc(score), F.asc("aid")], k)
+def _ranked_rows(best: DataFrame, ranking: str, score: Column) -> DataFrame:
+    entries = best.select("session", F.posexplode(ranking).alias("index", "entry")).select(
+        "*", "entry.*"
+    )
+    return entries.select(
+        "session", (F.col("index") + 1).alias("rank"), "aid", score.alias("score")
+    )
 
 
 def recommend_clicks(histories: DataFrame, clicks: DataFrame, k: int = LIST_SIZE) -> DataFrame:
     """``session, rank, aid, score``: the unseen items with the most weight in the clicks matrix."""
-    denominator = clicks.agg(F.max("denominator")).scalar()
-    score = F.col(CLICKS).cast("double") / denominator
-    best = _best(_candidate_scores(histories, _click_edges(clicks)), CLICKS, k)
-    return best.select("session", "rank", "aid", score.alias("score"))
+    score = (
+        wide.to_double(*wide.columns("score")) / clicks.select("exact.divisor").limit(1).scalar()
+    )
+    return _ranked_rows(
+        _best_candidates(histories, _click_edges(clicks), [CLICKS], k), CLICKS, score
+    )
 
 
 def recommend_buys(
     histories: DataFrame, carts_orders: DataFrame, buy2buy: DataFrame, k: int = LIST_SIZE
 ) -> DataFrame:
-    """``session, rank, aid, score``: the unseen items with the most weight in the buying matrices."""
-    best = _best(_candidate_scores(histories, _buy_edges(carts_orders, buy2buy)), _BUYS, k)
-    return best.select("session", "rank", "aid", F.col(_BUYS).alias("score"))
+    """``session, rank, aid, score``: the unseen items with the most weight in the buy matrices."""
+    best = _best_candidates(histories, _buy_edges(carts_orders, buy2buy), [_BUYS], k)
+    return _ranked_rows(best, _BUYS, wide.to_long(*wide.columns("score")))
 
 
 def _covisitation_lists(histories: DataFrame, matrices: Matrices, k: int) -> DataFrame:
@@ -106,24 +149,11 @@ def _covisitation_lists(histories: DataFrame, matrices: Matrices, k: int) -> Dat
     edges = union_all(
         [_click_edges(matrices.clicks), _buy_edges(matrices.carts_orders, matrices.buy2buy)]
     )
-    candidates = (
-        _candidate_scores(histories, edges)
-        .unpivot(["session", "aid"], [CLICKS, _BUYS], "ranking", "score")
-        .dropna(subset="score")
-    )
-    in_rank_order = {
-        name: F.array_compact(collect_in_order(F.when(F.col("ranking") == name, F.col("aid")), "rank"))
-        for name in (CLICKS, _BUYS)
-    }
-    lists = (
-        _best(candidates, "score", k, "ranking")
-        .groupBy("session")
-        .agg(*(aids.alias(name) for name, aids in in_rank_order.items()))
-    )
+    lists = (or_empty(F.col(name)["aid"]) for name in (CLICKS, _BUYS, _BUYS))
     return (
         _with_length(histories)
-        .join(lists, "session", "left")
-        .withColumns(dict(zip(PREDICTED_LISTS, map(or_empty, (CLICKS, _BUYS, _BUYS)))))
+        .join(_best_candidates(histories, edges, [CLICKS, _BUYS], k), "session", "left")
+        .withColumns(dict(zip(PREDICTED_LISTS, lists)))
         .drop(CLICKS, _BUYS)
     )
 
@@ -198,7 +228,9 @@ class HybridRecommender:
         short = self.recommend_short(histories.where(~is_long))
         long = recommend_sequence(histories.where(is_long), self.model, self.k)
         model_used = model_for(F.col("session_length")).alias("model_used")
-        return short.unionByName(long).select("session", "session_length", model_used, *PREDICTED_LISTS)
+        return short.unionByName(long).select(
+            "session", "session_length", model_used, *PREDICTED_LISTS
+        )
 
     def recommend_short(self, histories: DataFrame) -> DataFrame:
         """Lists for histories too short for the sequence model. Only cold starts are filled up."""

@@ -83,7 +83,9 @@ def cut_sessions(sessions: DataFrame, seed: int = SEED) -> DataFrame:
     size, cut = F.size("events"), F.col("cut")
     has_click, has_carts, has_orders = _label_flags()
     return (
-        sessions.withColumn("cut", 1 + F.conv(digest.substr(1, 8), 16, 10).cast("long") % (size - 1))
+        sessions.withColumn(
+            "cut", 1 + F.conv(digest.substr(1, 8), 16, 10).cast("long") % (size - 1)
+        )
         .select(
             "session",
             F.slice("events", 1, cut).alias("events"),
@@ -177,7 +179,10 @@ def label_coverage(labels: DataFrame) -> DataFrame:
         F.count("*").alias("sessions"),
         *(F.count_if(flag).alias(f"with_{name}") for name, flag in flags.items()),
         F.count_if(~(has_click | has_carts | has_orders)).alias("with_none"),
-        *(percent(F.count_if(flag), F.count("*")).alias(f"pct_{name}") for name, flag in flags.items()),
+        *(
+            percent(F.count_if(flag), F.count("*")).alias(f"pct_{name}")
+            for name, flag in flags.items()
+        ),
     )
 
 

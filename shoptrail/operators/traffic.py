@@ -106,7 +106,7 @@ def traffic_spikes(event_log: DataFrame, baseline_minutes: int = 60, sigmas: int
 def session_duration_outliers(
     event_log: DataFrame, longest_ms: int = DAY_MS, shortest_ms: int = SECOND_MS
 ) -> DataFrame:
-    """Sessions that last implausibly long, or that have several events in implausibly little time."""
+    """Sessions that last implausibly long, or have several events in implausibly little time."""
     start, end, size = F.col("started_at"), F.col("ended_at"), F.col("session_length")
     anomaly_type = F.when(end > shifted(start, longest_ms), "LONG_SESSION").when(
         (size > 1) & (end < shifted(start, shortest_ms)), "SHORT_SESSION"

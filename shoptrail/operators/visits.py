@@ -27,10 +27,10 @@ def _with_visit_start(slices: DataFrame, ttl_ms: int) -> DataFrame:
     """Add ``started_at`` and ``previous_at`` to slices that have ``first_at`` and ``last_at``."""
     in_order = Window.partitionBy("session_id").orderBy("slice")
     before = F.lag("last_at").over(in_order)
+    previous_at = F.when(F.col("first_at") <= shifted(before, ttl_ms), before)
     start = F.when(F.col("previous_at").isNull(), F.col("first_at"))
-    return slices.withColumn(
-        "previous_at", F.when(F.col("first_at") <= shifted(before, ttl_ms), before)
-    ).withColumn("started_at", F.max(start).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    started_at = F.max(start).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return slices.withColumn("previous_at", previous_at).withColumn("started_at", started_at)
 
 
 def _log_slices(event_log: DataFrame, ttl_ms: int) -> tuple[DataFrame, DataFrame]:
@@ -95,7 +95,9 @@ def active_sessions_over_time(event_log: DataFrame, ttl_ms: int = SESSION_TTL_MS
     visits = _log_slices(event_log, ttl_ms)[1].groupBy(*VISIT).agg(F.max("last_at").alias("end"))
     changes = minutes_by_day(visits, F.col("started_at"), shifted(F.col("end"), ttl_ms)).select(
         "day",
-        F.stack(F.lit(2), "first", F.lit(1), F.col("last") + 1, F.lit(-1)).alias("minute", "change"),
+        F.stack(F.lit(2), "first", F.lit(1), F.col("last") + 1, F.lit(-1)).alias(
+            "minute", "change"
+        ),
     )
     bounds = event_log.agg(F.min("created_at").alias("start"), F.max("created_at").alias("end"))
     grid = minutes_by_day(bounds, F.col("start"), F.col("end")).select(
@@ -124,7 +126,7 @@ def number_events(
     ttl_ms: int = SESSION_TTL_MS,
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
-    """Place events, ordered by ``arrived_at`` and ``msg_id``, in the visits of their ``session_id``.
+    """Place events in the visits of their ``session_id``, by ``arrived_at`` and ``msg_id``.
 
     Each event gets:
 

@@ -26,8 +26,8 @@ def _each(value: str, result: str) -> str:
 
 
 def _list_or_absent(value: str, entry_fits: str) -> str:
-    return f"""({_absent(value)}
-        OR (json_type({value}) = 'ARRAY' AND NOT list_contains({_each(value, entry_fits)}, false)))"""
+    all_fit = f"NOT list_contains({_each(value, entry_fits)}, false)"
+    return f"({_absent(value)} OR (json_type({value}) = 'ARRAY' AND {all_fit}))"
 
 
 def entries_of(sessions: str) -> str:

@@ -21,7 +21,9 @@ _PREDICTIONS = "prediction_messages"
 _REQUESTS = "event_requests"
 
 
-def _run(spark: SparkSession, data_dir: str, start: Callable[..., Running], *topics: str) -> StreamHome:
+def _run(
+    spark: SparkSession, data_dir: str, start: Callable[..., Running], *topics: str
+) -> StreamHome:
     """Replay stored topics through a streaming job with a new home, and return that home."""
     home = StreamHome(scratch_dir(spark, "stream"))
     replay(spark, [stored_log(data_dir, name) for name in topics], partial(start, home=home))
@@ -44,7 +46,9 @@ def decode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_funnel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-minute table of events, sessions by funnel stage and items."""
-    return windows.read_live_funnel(spark, _run(spark, data_dir, windows.start_live_funnel, _EVENTS))
+    return windows.read_live_funnel(
+        spark, _run(spark, data_dir, windows.start_live_funnel, _EVENTS)
+    )
 
 
 def trending_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,19 +60,25 @@ def trending_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def bot_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for sessions with more than 50 events in one minute."""
     home = _run(spark, data_dir, alerts.start_bot_alerts, _EVENTS)
-    return alerts.read_alerts(spark, home).select("session_id", "anomaly_type", "details", "detected_at")
+    return alerts.read_alerts(spark, home).select(
+        "session_id", "anomaly_type", "details", "detected_at"
+    )
 
 
 def large_cart_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for visits that put more than 50 different items into the cart."""
     home = _run(spark, data_dir, alerts.start_large_cart_alerts, _EVENTS)
-    return alerts.read_alerts(spark, home).select("msg_id", "session_id", "anomaly_type", "detected_at")
+    return alerts.read_alerts(spark, home).select(
+        "msg_id", "session_id", "anomaly_type", "detected_at"
+    )
 
 
 def click_fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for sessions that click the same item five times in a row."""
     home = _run(spark, data_dir, alerts.start_click_fraud_alerts, _EVENTS)
-    return alerts.read_alerts(spark, home).select("msg_id", "session_id", "aid", "anomaly_type", "detected_at")
+    return alerts.read_alerts(spark, home).select(
+        "msg_id", "session_id", "aid", "anomaly_type", "detected_at"
+    )
 
 
 def live_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +111,7 @@ def online_evaluation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def online_click_evaluation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event checked against the click list of its session's latest per-objective prediction."""
+    """Every event checked against the click list of its session's latest prediction."""
     home = _run(spark, data_dir, evaluation.start_click_evaluation, _EVENTS, _PREDICTIONS)
     return evaluation.read_click_evaluation(spark, home)
 

@@ -72,7 +72,8 @@ QUALIFY row_number() OVER (PARTITION BY session_id, visit_no ORDER BY arrived_at
 CLICK_FRAUD_ALERTS = f"""
 SELECT msg_id, session_id, aid, 'CLICK_FRAUD' AS anomaly_type, arrived_at AS detected_at
 FROM (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY arrived_at, msg_id)
-          - row_number() OVER (PARTITION BY session_id, aid, type ORDER BY arrived_at, msg_id) AS run
+              - row_number() OVER (PARTITION BY session_id, aid, type ORDER BY arrived_at, msg_id)
+                AS run
       FROM ({_IN_VISITS}))
 WHERE type = 'clicks'
 QUALIFY 5 = row_number() OVER (

@@ -48,7 +48,9 @@ def active_sessions_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.active_sessions_over_time(_event_log(spark, data_dir))
 
 
-def hourly_stats_to_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def hourly_stats_to_database(
+    spark: SparkSession, data_dir: str, url: str | None = None
+) -> DataFrame:
     """Hourly traffic, published to a database (by default the session's) and read back."""
     return logs.publish_hourly_stats(spark, table_path(data_dir, "collected_events"), url)
 
@@ -109,7 +111,9 @@ def hit_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures."""
-    return monitoring.dashboard_overview(_event_log(spark, data_dir), _prediction_log(spark, data_dir))
+    return monitoring.dashboard_overview(
+        _event_log(spark, data_dir), _prediction_log(spark, data_dir)
+    )
 
 
 def model_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +138,9 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_and_popularity_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the catalogue each model recommends, and how far it leans to popular items."""
-    return monitoring.coverage_and_popularity_bias(_prediction_log(spark, data_dir), _event_log(spark, data_dir))
+    return monitoring.coverage_and_popularity_bias(
+        _prediction_log(spark, data_dir), _event_log(spark, data_dir)
+    )
 
 
 def list_diversity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ FROM collected_events QUALIFY recency <= 30
 """
 
 NESTED_EVENT_LOG = """
-SELECT session_id AS session, list(struct_pack(aid, ts, type := event_type) ORDER BY ts, id) AS events
+SELECT session_id AS session,
+       list(struct_pack(aid, ts, type := event_type) ORDER BY ts, id) AS events
 FROM (SELECT * REPLACE (coalesce(nullif(ts, 0), epoch_us(created_at) // 1000) AS ts)
       FROM collected_events)
 WHERE session_id NOT IN (SELECT session_id FROM collected_events

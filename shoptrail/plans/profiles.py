@@ -34,7 +34,9 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of event types in the history, the recent sessions and the event log."""
-    datasets = {name: events.flatten_events(rows) for name, rows in _both_datasets(spark, data_dir).items()}
+    datasets = {
+        name: events.flatten_events(rows) for name, rows in _both_datasets(spark, data_dir).items()
+    }
     datasets["collected"] = events.logged_events(read_table(spark, data_dir, "collected_events"))
     return profiles.per_dataset(profiles.event_type_counts, datasets)
 

@@ -20,9 +20,8 @@ def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_histories(spread_table(spark, data_dir, "recent_sessions"))
 
 
-def _matrices(spark: SparkSession, data_dir: str, folder: str) -> covisitation.Matrices:
-    history = spread_table(spark, data_dir, "history_sessions")
-    return covisitation.Matrices.from_sessions(history).store(folder)
+def _matrices(spark: SparkSession, data_dir: str) -> covisitation.Matrices:
+    return covisitation.Matrices.from_sessions(spread_table(spark, data_dir, "history_sessions"))
 
 
 def hybrid_recommender(spark: SparkSession, data_dir: str) -> recommend.HybridRecommender:
@@ -30,7 +29,9 @@ def hybrid_recommender(spark: SparkSession, data_dir: str) -> recommend.HybridRe
     folder = scratch_dir(spark, "recommender")
     events = flatten_events(read_table(spark, data_dir, "history_sessions"))
     run_together(
-        spark, lambda: _matrices(spark, data_dir, folder), lambda: store_popular_items(events, folder)
+        spark,
+        lambda: _matrices(spark, data_dir).store(folder),
+        lambda: store_popular_items(events, folder),
     )
     return load_recommender(spark, matrices=folder, popular=folder, model=data_dir)
 
@@ -58,7 +59,7 @@ def recommend_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     popular = popular_items(flatten_events(read_table(spark, data_dir, "history_sessions")), pool)
     matrices, lists = run_together(
         spark,
-        lambda: _matrices(spark, data_dir, scratch_dir(spark, "matrices")),
+        lambda: _matrices(spark, data_dir),
         lambda: popular_lists(popular, pool),
     )
     short = _histories(spark, data_dir).where(F.size("aids") < recommend.COVISITATION_FROM)
@@ -72,14 +73,18 @@ def recommend_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ab_route_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent sessions assigned stably to co-visitation or the sequence model, with their lists."""
-    matrices = _matrices(spark, data_dir, scratch_dir(spark, "matrices"))
-    return recommend.ab_route(_histories(spark, data_dir), matrices, SequenceModel.load(spark, data_dir))
+    matrices = _matrices(spark, data_dir)
+    return recommend.ab_route(
+        _histories(spark, data_dir), matrices, SequenceModel.load(spark, data_dir)
+    )
 
 
 def prepare_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recent session as the padded item sequence and mask that the sequence model takes."""
     items = read_table(spark, data_dir, "item_vectors")
-    return sequence.prepare_sequences(item_histories(read_table(spark, data_dir, "recent_sessions")), items)
+    return sequence.prepare_sequences(
+        item_histories(read_table(spark, data_dir, "recent_sessions")), items
+    )
 
 
 def encode_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +94,14 @@ def encode_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence model's lists for every recent session, from its whole catalogue."""
-    lists = recommend.recommend_sequence(_histories(spark, data_dir), SequenceModel.load(spark, data_dir))
+    lists = recommend.recommend_sequence(
+        _histories(spark, data_dir), SequenceModel.load(spark, data_dir)
+    )
     return lists.drop("session_length")
 
 
 def approximate_sequence_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the sequence model's 20 best items per recent session, from a part of the catalogue."""
-    return retrieval.approximate_best_items(_histories(spark, data_dir), SequenceModel.load(spark, data_dir))
+    """Nearly the sequence model's 20 best items per recent session, found through an index."""
+    return retrieval.approximate_best_items(
+        _histories(spark, data_dir), SequenceModel.load(spark, data_dir)
+    )

@@ -27,17 +27,15 @@ def _split(spark: SparkSession, data_dir: str) -> split.Split:
     return split.Split.from_sessions(spread_table(spark, data_dir, "history_sessions"))
 
 
-def _train_matrices(spark: SparkSession, data: split.Split) -> Matrices:
-    return Matrices.from_sessions(data.train_sessions).store(scratch_dir(spark, "train-matrices"))
-
-
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation_cases(*(spread_table(spark, data_dir, name) for name in _LINE_TABLES))
 
 
 def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation inputs with their labels, after storing all three tables of the split."""
-    return split_history(spark, table_path(data_dir, "history_sessions"), scratch_dir(spark, "split"))
+    return split_history(
+        spark, table_path(data_dir, "history_sessions"), scratch_dir(spark, "split")
+    )
 
 
 def train_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +83,9 @@ def metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_covisitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores, per objective and cut-off, of matrices built from the training sessions alone."""
     data = _split(spark, data_dir)
-    lists = recommend.recommend_covisitation(item_histories(data.valid_inputs), _train_matrices(spark, data))
+    lists = recommend.recommend_covisitation(
+        item_histories(data.valid_inputs), Matrices.from_sessions(data.train_sessions)
+    )
     return evaluation.evaluate_objectives(lists, data.valid_labels)
 
 
@@ -95,8 +95,10 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     histories = item_histories(spread(data.valid_inputs))
     popular, matrices, model = run_together(
         spark,
-        lambda: popular_lists(popular_items(flatten_events(data.train_sessions)), recommend.LIST_SIZE),
-        lambda: _train_matrices(spark, data),
+        lambda: popular_lists(
+            popular_items(flatten_events(data.train_sessions)), recommend.LIST_SIZE
+        ),
+        lambda: Matrices.from_sessions(data.train_sessions),
         lambda: SequenceModel.load(spark, data_dir),
     )
     lists = {

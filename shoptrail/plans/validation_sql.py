@@ -94,7 +94,8 @@ def _scored(cases: str) -> str:
     SELECT *, coalesce(len(found) / nullif(len(list_distinct(truth)), 0), 0) AS recall,
            coalesce(1 / places[1], 0) AS mrr,
            coalesce(list_sum([1 / log2(place + 1) FOR place IN places])
-               / list_sum([1 / log2(place + 2) FOR place IN range(least(len(truth), k))]), 0) AS ndcg,
+               / list_sum([1 / log2(place + 2) FOR place IN range(least(len(truth), k))]), 0)
+               AS ndcg,
            (len(found) > 0)::DOUBLE AS hit_rate, len(found) / k AS precision_at_k
     FROM (SELECT *, list_distinct([predictions[place] FOR place IN places]) AS found
           FROM (SELECT *, list_filter(range(1, k + 1),

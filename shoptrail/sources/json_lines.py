@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.execution import spread
 from shoptrail.functions.lists import or_empty
-from shoptrail.functions.strict_json import as_text, is_absent, with_document
+from shoptrail.functions.strict_json import is_absent, is_text, with_document
 
 _SESSION_FIELDS = "session: BIGINT, events: ARRAY<STRUCT<aid: BIGINT, ts: BIGINT, type: VARIANT>>"
 _PREDICTION_FIELDS = "session: BIGINT, predictions: ARRAY<BIGINT>"
@@ -21,7 +21,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
-    return spread(spark.read.text(path).select(place.alias("line_no"), F.col("value").alias("line")))
+    return spread(
+        spark.read.text(path).select(place.alias("line_no"), F.col("value").alias("line"))
+    )
 
 
 def write_lines(lines: DataFrame, path: str, keep_order: bool = False) -> None:
@@ -30,12 +32,11 @@ def write_lines(lines: DataFrame, path: str, keep_order: bool = False) -> None:
 
 
 def _typed_event(event: Column) -> Column:
-    fields = (event["aid"].alias("aid"), event["ts"].alias("ts"))
-    return F.when(event.isNotNull(), F.struct(*fields, as_text(event["type"]).alias("type")))
+    return event.withField("type", event["type"].cast("string"))
 
 
 def _has_wrong_type(event: Column) -> Column:
-    return ~is_absent(event["type"]) & as_text(event["type"]).isNull()
+    return ~is_absent(event["type"]) & ~is_text(event["type"])
 
 
 def check_session_lines(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import client_ts_or
 from shoptrail.functions.lists import or_empty
-from shoptrail.functions.strict_json import as_integer, as_text, is_absent, with_document
+from shoptrail.functions.strict_json import (
+    as_integer,
+    as_text,
+    is_absent,
+    with_columns_once,
+    with_document,
+)
 
 _EVENT_FIELDS = "session_id: BIGINT, session: VARIANT, aid: BIGINT, ts: BIGINT, type: VARIANT"
 _REQUEST_FIELDS = "session_id: VARIANT, aid: VARIANT, ts: VARIANT, type: VARIANT"
@@ -24,14 +30,10 @@ def decode_events(messages: DataFrame) -> DataFrame:
         "type": as_text(F.col("doc.type")),
     }
     is_valid = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in fields))
-    return (
-        with_document(messages, "value", _EVENT_FIELDS)
-        .withColumns(fields)
-        .select(
-            *messages.columns,
-            is_valid.alias("is_valid"),
-            *(F.when(is_valid, F.col(name)).alias(name) for name in fields),
-        )
+    return with_columns_once(with_document(messages, "value", _EVENT_FIELDS), fields).select(
+        *messages.columns,
+        is_valid.alias("is_valid"),
+        *(F.when(is_valid, F.col(name)).alias(name) for name in fields),
     )
 
 
@@ -62,7 +64,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         .when(client_ts.isNull() & ~is_absent(F.col("doc.ts")), "ts is not an integer")
     )
     parsed = with_document(requests, "body", _REQUEST_FIELDS)
-    return parsed.withColumns(fields).withColumn("reason", reason).drop("doc")
+    return with_columns_once(parsed, fields).withColumn("reason", reason).drop("doc")
 
 
 def accepted_events(validated: DataFrame) -> DataFrame:

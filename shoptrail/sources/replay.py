@@ -54,7 +54,8 @@ def replay(spark: SparkSession, logs: Sequence[StoredLog], start: Callable[...,
     default_rows = DEFAULT_BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
     batch_rows = int(spark.conf.get(BATCH_ROWS_SETTING, str(default_rows)))
     times = reduce(
-        DataFrame.union, (log.read(spark).select(F.col(log.time_column).alias("at")) for log in logs)
+        DataFrame.union,
+        (log.read(spark).select(F.col(log.time_column).alias("at")) for log in logs),
     )
     pieces = math.ceil(times.count() / batch_rows)
     if pieces <= 1:

@@ -1,4 +1,4 @@
-"""Live anomaly detectors. All of them write to the table ``anomaly_logs``, and also run on tables."""
+"""Live anomaly detectors. All write to the table ``anomaly_logs``, and all also run on tables."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -81,7 +81,8 @@ def click_fraud_alerts(
     own_block, reaches = floor_div(position, block), floor_div(position + clicks, block)
     on_item = Window.partitionBy(*VISIT, "aid", "block").orderBy("position")
     long_enough, longer = (
-        F.lag(position, back).over(on_item).eqNullSafe(position - back) for back in (clicks - 1, clicks)
+        F.lag(position, back).over(on_item).eqNullSafe(position - back)
+        for back in (clicks - 1, clicks)
     )
     completing = (
         numbered.where(F.col("type") == CLICKS)
@@ -96,23 +97,40 @@ def detect_anomalies(events: DataFrame) -> DataFrame:
     """The alerts that the three detectors raise over a stored table of events."""
     events = materialize(events, "valid-events")
     numbered = materialize(number_events(events), "numbered-events")
-    return union_all([bot_alerts(events), large_cart_alerts(numbered), click_fraud_alerts(numbered)])
+    return union_all(
+        [bot_alerts(events), large_cart_alerts(numbered), click_fraud_alerts(numbered)]
+    )
 
 
 def _log(home: StreamHome, anomaly_type: str, alerts: DataFrame, batch_id: int) -> None:
     """Store alerts in their detector's own partition, so detectors never write the same folder."""
-    blanks = {name: F.lit(None).cast(kind) for name, kind in _OPTIONAL_COLUMNS.items() if name not in alerts.columns}
+    blanks = {
+        name: F.lit(None).cast(kind)
+        for name, kind in _OPTIONAL_COLUMNS.items()
+        if name not in alerts.columns
+    }
     partition = BatchTable(f"{home.table(ANOMALY_LOGS).path}/anomaly_type={anomaly_type}")
-    partition.write(alerts.withColumns(blanks).select("session_id", "detected_at", *_OPTIONAL_COLUMNS), batch_id)
+    partition.write(
+        alerts.withColumns(blanks).select("session_id", "detected_at", *_OPTIONAL_COLUMNS), batch_id
+    )
 
 
-def start_bot_alerts(messages: DataFrame, home: StreamHome, limit: int = BOT_EVENTS_PER_MINUTE) -> StreamingQuery:
+def start_bot_alerts(
+    messages: DataFrame, home: StreamHome, limit: int = BOT_EVENTS_PER_MINUTE
+) -> StreamingQuery:
     """Raise bot alerts, and revise them as their counts grow."""
     alerts = bot_alerts(valid_events(messages), limit)
-    return home.start(BOT_QUERY, alerts, lambda batch, batch_id: _log(home, BOT_TRAFFIC, batch, batch_id), "update")
+    return home.start(
+        BOT_QUERY,
+        alerts,
+        lambda batch, batch_id: _log(home, BOT_TRAFFIC, batch, batch_id),
+        "update",
+    )
 
 
-def start_large_cart_alerts(messages: DataFrame, home: StreamHome, limit: int = MAX_CART_ITEMS) -> StreamingQuery:
+def start_large_cart_alerts(
+    messages: DataFrame, home: StreamHome, limit: int = MAX_CART_ITEMS
+) -> StreamingQuery:
     """Raise large-cart alerts. An open visit is remembered by ``limit + 2`` events at most."""
 
     def emit(numbered: DataFrame, batch_id: int) -> None:
@@ -122,10 +140,14 @@ def start_large_cart_alerts(messages: DataFrame, home: StreamHome, limit: int =
         cart = _first_cart_items(numbered, limit + 1).drop("item_no")
         return cart.where(~among_last(1)).unionByName(numbered.where(among_last(1)))
 
-    return VisitJob("Large-Cart-Query", emit, remember).start(valid_events(messages).drop("ts"), home)
+    return VisitJob("Large-Cart-Query", emit, remember).start(
+        valid_events(messages).drop("ts"), home
+    )
 
 
-def start_click_fraud_alerts(messages: DataFrame, home: StreamHome, clicks: int = FRAUD_CLICKS) -> StreamingQuery:
+def start_click_fraud_alerts(
+    messages: DataFrame, home: StreamHome, clicks: int = FRAUD_CLICKS
+) -> StreamingQuery:
     """Raise click-fraud alerts. An open visit is remembered by its last ``clicks`` events."""
 
     def emit(numbered: DataFrame, batch_id: int) -> None:
@@ -135,7 +157,9 @@ def start_click_fraud_alerts(messages: DataFrame, home: StreamHome, clicks: int
     return job.start(valid_events(messages).drop("ts"), home)
 
 
-def read_alerts(spark: SparkSession, home: StreamHome, anomaly_type: str | None = None) -> DataFrame:
+def read_alerts(
+    spark: SparkSession, home: StreamHome, anomaly_type: str | None = None
+) -> DataFrame:
     """The latest revision of every alert, or of every alert of one type."""
     alerts = home.table(ANOMALY_LOGS).latest(spark, _ALERT_KEY)
     return alerts if anomaly_type is None else alerts.where(F.col("anomaly_type") == anomaly_type)

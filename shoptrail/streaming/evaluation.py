@@ -1,15 +1,17 @@
 """Online evaluation: was each live event's item on its session's latest predicted list?
 
-Predictions never expire, so they are remembered in Spark's state store, where a micro-batch pays only
-for the sessions that it holds. The state function is merely a lookup: it gets a few rows per session
-and answers with what was predicted before. The events themselves bypass it and meet the predictions
-in an as-of join that splits hot sessions.
+Predictions never expire, so they are remembered in Spark's state store, where a micro-batch pays
+only for the sessions that it holds. The state function is merely a lookup: it gets a few rows per
+session and answers with what was predicted before. The events themselves bypass it and meet the
+predictions in an as-of join that splits hot sessions.
 
 Both topics must be read up to about the same arrival time in each micro-batch, as they are when no
 rate limit is set. The results are those of :func:`match_predictions` on the whole tables.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -31,15 +33,20 @@ CLICK_RESULTS = "online_evaluation"
 LIST_RESULTS_TOPIC = "evaluation-results"
 CLICK_RESULTS_TOPIC = "click-evaluation-results"
 
+# Sessions whose ids differ only in this many low bits share a state entry. That bounds an entry,
+# and where ids are handed out in order it saves most of the calls into Python.
+PAGE_BITS = 8
+
 _LOOKUPS = "session_id BIGINT, arrived BIGINT, msg_id BIGINT, prediction STRING"
-_REMEMBERED = "predictions ARRAY<STRUCT<arrived: BIGINT, msg_id: BIGINT, prediction: STRING>>"
+_LOOKUP_COLUMNS = [column.split()[0] for column in _LOOKUPS.split(",")]
+_REMEMBERED = f"predictions ARRAY<STRUCT<{_LOOKUPS}>>"
 _PREDICTION = "ts BIGINT, items ARRAY<BIGINT>"
 
 ship_by_value(__name__)
 
 
 def match_predictions(events: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Every event that has a strictly earlier prediction, with that list, ``hit`` and ``latency_s``."""
+    """Every event that has a strictly earlier prediction, with its list, hit and latency."""
     return as_of_join(events, predictions, "session_id", "arrived_at", "msg_id").select(
         "msg_id",
         F.col("session_id").alias("session"),
@@ -53,7 +60,7 @@ def match_predictions(events: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def delay_stats(outcomes: DataFrame) -> DataFrame:
-    """One row: events evaluated, hits, and the mean, least and greatest time since the prediction."""
+    """One row: events evaluated, hits, and the mean, least and greatest latency."""
     return outcomes.agg(
         F.count("*").alias("evaluated"),
         F.count_if("hit").alias("hits"),
@@ -73,21 +80,27 @@ def _thin_out(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield chunk[is_event].drop_duplicates("session_id")
 
 
-def _look_up(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Answer with a session's remembered predictions, and remember its newest ones.
+def _look_up(
+    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Answer with what is remembered for the asking sessions, and remember their new predictions.
 
-    Two arrival times are kept, because the next event may have arrived at the very same instant as
-    the last prediction and then needs the one before.
+    Two arrival times are kept per session, because the next event may have arrived at the very same
+    instant as the last prediction and then needs the one before.
     """
     remembered = [tuple(entry) for entry in state.get[0]] if state.exists else []
-    newest = remembered
+    newest, asking = remembered, set()
     for chunk in chunks:
-        made = [entry[1:] for entry in map(tuple, chunk.to_numpy()) if entry[-1] is not None]
-        newest = list({entry[0]: entry for entry in sorted(newest + made)}.values())[-2:]
+        rows = list(zip(*(chunk[name].tolist() for name in _LOOKUP_COLUMNS)))
+        asking.update(row[0] for row in rows)
+        made = sorted(newest + [row for row in rows if row[-1] is not None])
+        last_per_instant = {row[:2]: row for row in made}.values()
+        newest = [row for _, own in groupby(last_per_instant, itemgetter(0)) for row in [*own][-2:]]
     if newest != remembered:
         state.update((newest,))
-    if remembered:
-        yield pd.DataFrame([(*key, *entry) for entry in remembered], columns=chunk.columns)
+    answers = [row for row in remembered if row[0] in asking]
+    if answers:
+        yield pd.DataFrame(answers, columns=_LOOKUP_COLUMNS)
 
 
 def _start_matching(
@@ -102,16 +115,27 @@ def _start_matching(
     earlier = (
         union_all([predictions.select(*keys, packed), events.select(*keys)])
         .mapInPandas(_thin_out, _LOOKUPS)
-        .groupBy("session_id")
-        .applyInPandasWithState(_look_up, _LOOKUPS, _REMEMBERED, "append", GroupStateTimeout.NoTimeout)
-        .withColumns({"arrived_at": F.timestamp_micros("arrived"), "prediction": F.from_json("prediction", _PREDICTION)})
+        .withColumn("page", F.shiftright("session_id", PAGE_BITS))
+        .groupBy("page")
+        .applyInPandasWithState(
+            _look_up, _LOOKUPS, _REMEMBERED, "append", GroupStateTimeout.NoTimeout
+        )
+        .withColumns(
+            {
+                "arrived_at": F.timestamp_micros("arrived"),
+                "prediction": F.from_json("prediction", _PREDICTION),
+            }
+        )
         .select("msg_id", "arrived_at", "session_id", "prediction.*")
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             is_event = F.col("items").isNull()
-            sides = batch.where(is_event).select(events.columns), batch.where(~is_event).select(predictions.columns)
+            sides = (
+                batch.where(is_event).select(events.columns),
+                batch.where(~is_event).select(predictions.columns),
+            )
             emit(match_predictions(*sides), batch_id)
 
     return home.start(name, union_all([events, predictions, earlier]), handle)
@@ -124,12 +148,16 @@ def start_list_evaluation(
 
     def emit(outcomes: DataFrame, batch_id: int) -> None:
         shown = F.slice("predicted_items", 1, REPORTED_ITEMS).alias("predictions")
-        results = outcomes.select("msg_id", "session", "actual_aid", "event_type", shown, "hit", "latency_s")
+        results = outcomes.select(
+            "msg_id", "session", "actual_aid", "event_type", shown, "hit", "latency_s"
+        )
         results = home.table(LIST_RESULTS).write(results, batch_id)
         home.topic(LIST_RESULTS_TOPIC).publish(encode_messages(results, "session"), batch_id)
 
     predictions = decode_predictions(prediction_messages)
-    return _start_matching("List-Evaluation-Query", valid_events(event_messages), predictions, home, emit)
+    return _start_matching(
+        "List-Evaluation-Query", valid_events(event_messages), predictions, home, emit
+    )
 
 
 def start_click_evaluation(
@@ -143,7 +171,9 @@ def start_click_evaluation(
         home.topic(CLICK_RESULTS_TOPIC).publish(messages, batch_id)
 
     predictions = decode_predictions(prediction_messages, CLICKS)
-    return _start_matching("Click-Evaluation-Query", valid_events(event_messages), predictions, home, emit)
+    return _start_matching(
+        "Click-Evaluation-Query", valid_events(event_messages), predictions, home, emit
+    )
 
 
 def read_list_evaluation(spark: SparkSession, home: StreamHome) -> DataFrame:

@@ -30,7 +30,8 @@ logger = logging.getLogger(__name__)
 class ProgressLog(StreamingQueryListener):
     """Appends a row to a table for every micro-batch of the named queries.
 
-    Rows that cannot be written are kept and tried again at the next event. The queries never notice.
+    Rows that cannot be written are kept and tried again at the next event. The queries never
+    notice.
     """
 
     def __init__(self, spark: SparkSession, path: str, query_names: Sequence[str]):
@@ -77,7 +78,9 @@ class ProgressLog(StreamingQueryListener):
         if not self._unwritten:
             return
         try:
-            rows = self._spark.createDataFrame(pa.Table.from_pylist(self._unwritten), PROGRESS_SCHEMA)
+            rows = self._spark.createDataFrame(
+                pa.Table.from_pylist(self._unwritten), PROGRESS_SCHEMA
+            )
             rows = rows.withColumn("started_at", F.to_timestamp("started_at"))
             rows.coalesce(1).write.parquet(self._path, mode="append")
             self._unwritten.clear()
@@ -103,7 +106,7 @@ class LiveMonitoring:
             raise
 
     def awaitTermination(self) -> None:
-        """Wait until both queries have ended. If one fails, stop the other and raise the failure."""
+        """Wait until both queries have ended. If one fails, stop the other and raise."""
         try:
             while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
                 continue
@@ -126,7 +129,10 @@ def read_progress(spark: SparkSession, home: StreamHome) -> DataFrame:
 
 def monitoring_summary(spark: SparkSession, home: StreamHome) -> DataFrame:
     """Per query: the rows it has read, the rows of its result, and its batches and their time."""
-    results = {FUNNEL_QUERY: read_live_funnel(spark, home), BOT_QUERY: read_alerts(spark, home, BOT_TRAFFIC)}
+    results = {
+        FUNNEL_QUERY: read_live_funnel(spark, home),
+        BOT_QUERY: read_alerts(spark, home, BOT_TRAFFIC),
+    }
     sizes = [
         rows.agg(F.lit(name).alias("query_name"), F.count("*").alias("result_rows"))
         for name, rows in results.items()

@@ -1,4 +1,4 @@
-"""The request path as a stream: recommend after every event, and check the previous lists for hits."""
+"""The request path as a stream: recommend after every event, and check earlier lists for hits."""
 
 from functools import partial
 
@@ -39,7 +39,7 @@ def number_steps(events: DataFrame, carried: DataFrame | None, model: SequenceMo
 
 
 def _short_histories(numbered: DataFrame) -> DataFrame:
-    """For each new event early in its visit, the items so far, under the event's id as ``session``."""
+    """The items so far for each new event early in its visit, with its id as ``session``."""
     so_far = Window.partitionBy(*VISIT).orderBy("position")
     return (
         numbered.where(F.col("position") < SEQUENCE_FROM)
@@ -72,7 +72,9 @@ def _stretches(numbered: DataFrame, context: int, stretch_events: int) -> DataFr
     members = union_all(
         [
             steps.withColumn("stretch", F.explode(F.sequence(own, in_context))),
-            firsts.where(in_context < last).withColumn("stretch", F.explode(F.sequence(in_context + 1, last))),
+            firsts.where(in_context < last).withColumn(
+                "stretch", F.explode(F.sequence(in_context + 1, last))
+            ),
         ]
     )
     asked_steps = F.collect_list(F.when(F.col("asked") & (F.col("stretch") == own), step))
@@ -85,7 +87,9 @@ def _stretches(numbered: DataFrame, context: int, stretch_events: int) -> DataFr
             asked_steps.alias("lengths"),
         )
         .where(F.size("lengths") > 0)
-        .withColumn("lengths", F.transform("lengths", lambda asked: (asked - F.col("skipped")).cast("int")))
+        .withColumn(
+            "lengths", F.transform("lengths", lambda asked: (asked - F.col("skipped")).cast("int"))
+        )
     )
 
 
@@ -101,10 +105,14 @@ def recommend_per_event(
     short = recommender.recommend_short(_short_histories(numbered)).select(
         F.col("session").alias("msg_id"), *PREDICTED_LISTS
     )
-    rankings = model.rank_prefixes(_stretches(numbered, model.max_length, stretch_events), sequence_pool_size(k))
+    rankings = model.rank_prefixes(
+        _stretches(numbered, model.max_length, stretch_events), sequence_pool_size(k)
+    )
     rankings = rankings.select(*VISIT, (F.col("length") + F.col("skipped")).alias("step"), "ranked")
     long = new.where(F.col("position") >= SEQUENCE_FROM).join(rankings, [*VISIT, "step"], "left")
-    answered = new.join(short, "msg_id").unionByName(objective_slices(long.withColumn("ranked", or_empty("ranked")), k))
+    answered = new.join(short, "msg_id").unionByName(
+        objective_slices(long.withColumn("ranked", or_empty("ranked")), k)
+    )
     return answered.select(
         F.col("msg_id").alias("request_id"),
         *VISIT,
@@ -134,7 +142,9 @@ def hit_checks(numbered: DataFrame, offered: DataFrame) -> DataFrame:
     )
 
 
-def start_serving(requests: DataFrame, home: StreamHome, recommender: HybridRecommender) -> StreamingQuery:
+def start_serving(
+    requests: DataFrame, home: StreamHome, recommender: HybridRecommender
+) -> StreamingQuery:
     """Answer every acceptable request, logging each prediction and each hit check.
 
     The last lists of open visits are carried as they were made, so hits stay true when the job is
@@ -149,11 +159,15 @@ def start_serving(requests: DataFrame, home: StreamHome, recommender: HybridReco
         standing = standing_offers.before(spark, batch_id)
         if standing is not None:
             offered = offered.unionByName(standing)
-        awaited = numbered.where(F.col("is_open") & among_last(1)).select(*VISIT, (F.col("position") + 1).alias("position"))
+        awaited = numbered.where(F.col("is_open") & among_last(1)).select(
+            *VISIT, (F.col("position") + 1).alias("position")
+        )
         run_together(
             spark,
             lambda: home.table(ONLINE_HITS).write(hit_checks(numbered, offered), batch_id),
-            lambda: standing_offers.write(offered.join(awaited, awaited.columns, "left_semi"), batch_id),
+            lambda: standing_offers.write(
+                offered.join(awaited, awaited.columns, "left_semi"), batch_id
+            ),
         )
 
     def remember(numbered: DataFrame) -> DataFrame:
@@ -168,7 +182,7 @@ def start_serving(requests: DataFrame, home: StreamHome, recommender: HybridReco
 
 
 def read_served(spark: SparkSession, home: StreamHome) -> DataFrame:
-    """Every prediction so far, with ``is_hit`` where its request was checked against earlier lists."""
+    """Every prediction so far, with ``is_hit`` where its request was checked for a hit."""
     hits = home.table(ONLINE_HITS).read(spark).select("request_id", "is_hit")
     predictions = home.table(PREDICTION_LOG).read(spark).drop("started_at", "created_at")
     return predictions.join(hits, "request_id", "left")

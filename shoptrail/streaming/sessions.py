@@ -1,7 +1,7 @@
 """Streams that follow each session's current visit.
 
-A state function keyed by session would send all of a crawler's events through one Python call in one
-task. Instead every micro-batch is numbered by :func:`shoptrail.operators.visits.number_events`,
+A state function keyed by session would send all of a crawler's events through one Python call in
+one task. Instead every micro-batch is numbered by :func:`shoptrail.operators.visits.number_events`,
 which splits hot sessions, and the state is a table: the few numbered events of each open visit that
 the job will need again. A session's events must come in ``arrived_at, msg_id`` order from one
 micro-batch to the next, as they do from a topic keyed by session; order within one is free.
@@ -67,7 +67,7 @@ class VisitJob:
 
 
 def session_state(numbered: DataFrame, recent: int = MAX_LENGTH) -> DataFrame:
-    """The latest visit of each session that has new events: length, start, expiry and last items."""
+    """The latest visit of each session with new events: length, start, expiry and last items."""
     return (
         numbered.where(F.col("is_latest_visit") & among_last(recent))
         .groupBy("session_id")
@@ -83,11 +83,15 @@ def session_state(numbered: DataFrame, recent: int = MAX_LENGTH) -> DataFrame:
     )
 
 
-def start_session_state(messages: DataFrame, home: StreamHome, recent: int = MAX_LENGTH) -> StreamingQuery:
+def start_session_state(
+    messages: DataFrame, home: StreamHome, recent: int = MAX_LENGTH
+) -> StreamingQuery:
     """Keep the table of live sessions current."""
     job = VisitJob(
         "Session-State-Query",
-        lambda numbered, batch_id: home.table(LIVE_SESSIONS).write(session_state(numbered, recent), batch_id),
+        lambda numbered, batch_id: home.table(LIVE_SESSIONS).write(
+            session_state(numbered, recent), batch_id
+        ),
         lambda numbered: numbered.where(among_last(recent)),
     )
     return job.start(valid_events(messages).drop("ts", "type"), home)
@@ -127,7 +131,12 @@ def start_enrichment(messages: DataFrame, home: StreamHome) -> StreamingQuery:
         enriched = home.table(ENRICHED_EVENTS).write(enriched_events(numbered), batch_id)
         home.topic(ENRICHED_TOPIC).publish(encode_messages(enriched, "session_id"), batch_id)
 
-    job = VisitJob("Enrichment-Query", emit, lambda numbered: numbered.where(among_last(1)), number_with_type_counts)
+    job = VisitJob(
+        "Enrichment-Query",
+        emit,
+        lambda numbered: numbered.where(among_last(1)),
+        number_with_type_counts,
+    )
     return job.start(valid_events(messages), home)
 
 

@@ -56,13 +56,20 @@ def window_funnel(events: DataFrame, width_ms: int = MINUTE_MS, exact: bool = Fa
     counts = {
         "total_events": F.count("*"),
         "total_sessions": distinct(session),
-        **{f"sessions_with_{kind}": distinct(F.when(F.col("type") == kind, session)) for kind in EVENT_TYPES},
+        **{
+            f"sessions_with_{kind}": distinct(F.when(F.col("type") == kind, session))
+            for kind in EVENT_TYPES
+        },
         "unique_items": distinct(F.col("aid")),
     }
     return (
         by_window(events, width_ms)
         .agg(*(count.alias(name) for name, count in counts.items()))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *counts)
+        .select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            *counts,
+        )
     )
 
 
@@ -82,9 +89,9 @@ def start_trending_items(
 ) -> StreamingQuery:
     """Keep each window's ``k`` most frequent items current.
 
-    Spark's state holds the counts and hands over those that changed. Counts only grow, so a window's
-    new leaders are among its old leaders and the changed items; only the leaders of open windows are
-    carried from one micro-batch to the next.
+    Spark's state holds the counts and hands over those that changed. Counts only grow, so a
+    window's new leaders are among its old leaders and the changed items; only the leaders of open
+    windows are carried from one micro-batch to the next.
     """
     leaders = home.state(TRENDING_ITEMS)
     window_start = F.col("window_start")

@@ -1,7 +1,7 @@
 """A small shop, made up for the tests, that is dense in what real logs hold only now and then.
 
-It has ties, gaps exactly at every limit, nulls everywhere they may be, ids beyond 2**53, deliberately
-corrupted JSON, and a crawler that sends a third of all events.
+It has ties, gaps exactly at every limit, nulls everywhere they may be, ids beyond 2**53,
+deliberately corrupted JSON, and a crawler that sends a third of all events.
 """
 
 import json
@@ -33,11 +33,16 @@ class AwkwardShop:
             "recent_sessions": self._sessions(90),
             "session_lines": self._lines("events", self._event_objects),
             "prediction_lines": self._lines("predictions", self._list),
-            "event_requests": self._numbered((self._event_text(event), at(event[0])) for event in traffic),
-            "event_messages": self._numbered((None, self._event_text(event), at(event[0])) for event in traffic),
+            "event_requests": self._numbered(
+                (self._event_text(event), at(event[0])) for event in traffic
+            ),
+            "event_messages": self._numbered(
+                (None, self._event_text(event), at(event[0])) for event in traffic
+            ),
             "prediction_messages": self._prediction_messages(traffic),
             "collected_events": self._numbered(
-                (session, aid, kind, self._client_ts(ms), at(ms)) for ms, session, aid, kind in traffic
+                (session, aid, kind, self._client_ts(ms), at(ms))
+                for ms, session, aid, kind in traffic
             ),
             "predictions_log": self._numbered(self._logged(event) for event in traffic[::2]),
             "item_vectors": self._item_vectors(),
@@ -65,7 +70,9 @@ class AwkwardShop:
     def _events(self) -> list | None:
         ts, events = START_MS + self.random.randrange(-30, 0) * DAY_MS, []
         for _ in range(self._pick(0, 1, 1, 2, 2, 3, 3, 4, 5, 9, 10, 11, 12, self._pick(31, 70))):
-            long_pause = self._pick(HOUR_MS, HOUR_MS, DAY_MS - 1, DAY_MS, self._pick(0, 14 * DAY_MS))
+            long_pause = self._pick(
+                HOUR_MS, HOUR_MS, DAY_MS - 1, DAY_MS, self._pick(0, 14 * DAY_MS)
+            )
             ts = min(START_MS, ts + self._pick(0, 0, 0, 1, 1000, 1000, -1000, long_pause))
             fields = self._item(), ts, self._pick(*TYPES)
             events.append(self._or_null(tuple(map(self._or_null, fields))))
@@ -77,7 +84,8 @@ class AwkwardShop:
     def _event_objects(self) -> list | None:
         events = self._events()
         return events and [
-            event and self._spoiled(dict(zip(("aid", "ts", "type"), event)), 0.01) for event in events
+            event and self._spoiled(dict(zip(("aid", "ts", "type"), event)), 0.01)
+            for event in events
         ]
 
     def _list(self) -> list | None:
@@ -96,12 +104,16 @@ class AwkwardShop:
         extra = self._pick({}, {}, {"note": 'ñ "quoted" {x} 🛒', "nested": {"session": "x"}})
         text = json.dumps(extra | self._spoiled(fields, 0.03), ensure_ascii=self._pick(True, False))
         if self.random.random() < 0.04:
-            return self._pick(text[: self.random.randrange(len(text))], text + "}", self._pick(*NOT_OBJECTS))
+            return self._pick(
+                text[: self.random.randrange(len(text))], text + "}", self._pick(*NOT_OBJECTS)
+            )
         return text
 
     def _lines(self, name: str, content) -> list[tuple]:
         sessions = (self.random.randrange(150) * 2**54 + 1 for _ in range(220))
-        return self._numbered((self._text({"session": session, name: content()}),) for session in sessions)
+        return self._numbered(
+            (self._text({"session": session, name: content()}),) for session in sessions
+        )
 
     def _traffic(self) -> list[tuple]:
         """``(ms, session, aid, type)`` in time order, over a few hours around a midnight."""
@@ -122,19 +134,38 @@ class AwkwardShop:
 
     def _client_ts(self, ms: float) -> int | None:
         now = START_MS + int(ms)
-        wrong = (None, 0, now // 1000, now - 2 * MINUTE_MS, now - 3 * MINUTE_MS, now + 40 * MINUTE_MS)
+        wrong = (
+            None,
+            0,
+            now // 1000,
+            now - 2 * MINUTE_MS,
+            now - 3 * MINUTE_MS,
+            now + 40 * MINUTE_MS,
+        )
         return self._pick(*[now] * 30, now + 5000, now - 6 * MINUTE_MS, *wrong)
 
     def _event_text(self, event: tuple) -> str | None:
         ms, session, aid, kind = event
-        others = [{"session": session}, {"session_id": None, "session": session}, {"session_id": session, "session": "x"}]
+        others = [
+            {"session": session},
+            {"session_id": None, "session": session},
+            {"session_id": session, "session": "x"},
+        ]
         ids = self._pick(*[{"session_id": session}] * 20, *others)
-        return self._or_null(self._text({**ids, "aid": aid, "type": kind, "ts": self._client_ts(ms)}), 0.01)
+        return self._or_null(
+            self._text({**ids, "aid": aid, "type": kind, "ts": self._client_ts(ms)}), 0.01
+        )
 
     def _prediction_messages(self, traffic: list[tuple]) -> list[tuple]:
         def message(ms, session):
-            by_objective = {name: self._list() for name in self._pick(["clicks", "carts"], ["orders"])}
-            fields = {"session": session, "ts": self._client_ts(ms), "predictions": self._pick(self._list(), by_objective)}
+            by_objective = {
+                name: self._list() for name in self._pick(["clicks", "carts"], ["orders"])
+            }
+            fields = {
+                "session": session,
+                "ts": self._client_ts(ms),
+                "predictions": self._pick(self._list(), by_objective),
+            }
             return None, self._or_null(self._text(fields)), at(ms + self._pick(0, 0, 1000))
 
         rows = self._numbered(message(*event[:2]) for event in traffic[::2])
@@ -142,10 +173,16 @@ class AwkwardShop:
 
     def _logged(self, event: tuple) -> tuple:
         model = self._pick("cold_start", "covisitation", "Covisitation", None)
-        latency = self._pick(None, 4999.5, 5000.0, *(self.random.expovariate(0.02) for _ in range(5)))
+        latency = self._pick(
+            None, 4999.5, 5000.0, *(self.random.expovariate(0.02) for _ in range(5))
+        )
         lists = self._list(), self._list(), self._list()
-        return event[1], model, self._or_null(3), *lists, latency, at(event[0] + self._pick(0, 0, 1))
+        return event[1], model, self._or_null(3), *lists, latency, at(
+            event[0] + self._pick(0, 0, 1)
+        )
 
     def _item_vectors(self) -> list[tuple]:
-        vectors = {aid: [self.random.gauss(0, 0.2) for _ in range(32)] for aid in ITEMS if aid % 7 != 6}
+        vectors = {
+            aid: [self.random.gauss(0, 0.2) for _ in range(32)] for aid in ITEMS if aid % 7 != 6
+        }
         return list((vectors | {3: [0.0] * 32, 80: vectors[40], 81: vectors[40]}).items())

@@ -40,15 +40,22 @@ class BruteForce:
 
     def __init__(self, data_dir: str):
         tensors = records("FROM encoder_weights", data_dir)
-        self.weights = {name: np.reshape(values, shape).squeeze() for name, *shape, values in tensors}
+        self.weights = {
+            name: np.reshape(values, shape).squeeze() for name, *shape, values in tensors
+        }
         self.embeddings = dict(records("FROM item_vectors ORDER BY aid", data_dir))
         self.aids = np.array(list(self.embeddings))
         self.matrix = np.array(list(self.embeddings.values()))
 
         self.click_edges, self.buy_edges = defaultdict(Counter), defaultdict(Counter)
-        for aid1, aid2, _, weight in records(item_graph_sql.clicks_matrix_of(HISTORY_EVENTS), data_dir):
+        for aid1, aid2, _, weight in records(
+            item_graph_sql.clicks_matrix_of(HISTORY_EVENTS), data_dir
+        ):
             self.click_edges[aid1][aid2] += int(weight)
-        for factor, sql in ((1, item_graph_sql.CARTS_ORDERS_MATRIX), (2, item_graph_sql.BUY2BUY_MATRIX)):
+        for factor, sql in (
+            (1, item_graph_sql.CARTS_ORDERS_MATRIX),
+            (2, item_graph_sql.BUY2BUY_MATRIX),
+        ):
             for aid1, aid2, weight in records(sql, data_dir):
                 self.buy_edges[aid1][aid2] += factor * weight
 
@@ -86,14 +93,18 @@ class BruteForce:
         if vector is None:
             return [[], [], []]
         order = np.argsort(-(self.matrix * vector).sum(axis=1), kind="stable")
-        ranked = [aid for aid in self.aids[order[: 25 + len(history)]].tolist() if aid not in history]
+        ranked = [
+            aid for aid in self.aids[order[: 25 + len(history)]].tolist() if aid not in history
+        ]
         return [ranked[:20], ranked[2:22], ranked[5:25]]
 
     def covisitation_lists(self, history: list[int]) -> list[list[int]]:
         lists = []
         for edges in (self.click_edges, self.buy_edges, self.buy_edges):
             scores = sum((edges[aid] for aid in history), Counter())
-            lists.append(sorted(set(scores) - set(history), key=lambda aid: (-scores[aid], aid))[:20])
+            lists.append(
+                sorted(set(scores) - set(history), key=lambda aid: (-scores[aid], aid))[:20]
+            )
         return lists
 
     def hybrid(self, history: list[int]) -> tuple:

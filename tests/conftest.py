@@ -68,7 +68,9 @@ def awkward_shop(spark, tmp_path_factory) -> str:
 def empty_shop(spark, tmp_path_factory) -> str:
     """A shop that has a model but no traffic yet."""
     tables = AwkwardShop(seed=1).tables()
-    return _write_shop(tmp_path_factory.mktemp("empty"), {name: tables[name] for name in MODEL_TABLES})
+    return _write_shop(
+        tmp_path_factory.mktemp("empty"), {name: tables[name] for name in MODEL_TABLES}
+    )
 
 
 @pytest.fixture(params=["sample_shop", "awkward_shop", "empty_shop"])

@@ -39,7 +39,7 @@ def sessions_frame(spark, events_by_session: dict) -> DataFrame:
 
 
 def event_message(msg_id, arrived_ms, session, aid=1, kind="clicks", ts_ms=None) -> tuple:
-    """A row of the event topic. Times count from ``START_MS``; the client's clock is right by default."""
+    """A row of the event topic, with times counted from ``START_MS``."""
     ts = START_MS + int(arrived_ms if ts_ms is None else ts_ms)
     value = json.dumps({"session_id": session, "aid": aid, "type": kind, "ts": ts})
     return msg_id, str(session), value, at(arrived_ms)

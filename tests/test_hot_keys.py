@@ -21,12 +21,18 @@ TIMED = "key BIGINT, time TIMESTAMP, id BIGINT"
 
 
 def carts(spark, contents):
-    return sessions_frame(spark, {number: [(aid, 0, "carts") for aid in aids] for number, aids in enumerate(contents)})
+    return sessions_frame(
+        spark, {number: [(aid, 0, "carts") for aid in aids] for number, aids in enumerate(contents)}
+    )
 
 
 def test_a_burst_is_cut_into_small_slices_in_time_order(spark):
     rows = [(1, at(ms), ms) for ms in range(3000)] + [(2, at(ms), ms) for ms in range(0, 3000, 50)]
-    sliced = rows_of(ordering.with_time_slices(frame(spark, rows, TIMED), "key", "time", HOUR_MS, 100).select("key", "id", "slice"))
+    sliced = rows_of(
+        ordering.with_time_slices(frame(spark, rows, TIMED), "key", "time", HOUR_MS, 100).select(
+            "key", "id", "slice"
+        )
+    )
     sizes = Counter((key, start) for key, _, start in sliced)
     assert max(sizes.values()) <= 100
     assert [size for (key, _), size in sizes.items() if key == 2] == [60]
@@ -37,14 +43,19 @@ def test_a_burst_is_cut_into_small_slices_in_time_order(spark):
 def test_as_of_join_equals_trying_every_pair(spark, slice_rows):
     dice = random.Random(slice_rows)
     left, right = (
-        [(dice.choice([1, 1, 1, 2, side]), at(dice.randrange(40) * 600_000), number) for number in range(size)]
+        [
+            (dice.choice([1, 1, 1, 2, side]), at(dice.randrange(40) * 600_000), number)
+            for number in range(size)
+        ]
         for side, size in ((3, 300), (4, 40))
     )
     expected = []
     for key, time, number in left:
         earlier = [row[1:] for row in right if row[0] == key and row[1] < time]
         expected += [(key, time, number, max(earlier))] if earlier else []
-    joined = ordering.as_of_join(frame(spark, left, TIMED), frame(spark, right, TIMED), "key", "time", "id", slice_rows)
+    joined = ordering.as_of_join(
+        frame(spark, left, TIMED), frame(spark, right, TIMED), "key", "time", "id", slice_rows
+    )
     assert_same_rows(joined, expected)
 
 
@@ -54,19 +65,26 @@ def test_numbering_is_the_same_however_finely_sessions_are_sliced(spark, awkward
     counters = {f"n_{kind}": F.col("type") == kind for kind in ("clicks", "carts")}
     numbered = number_events(events, counters=counters, slice_rows=slice_rows)
     assert_same_rows(enriched_events(numbered), run_sql(live_sql.ENRICHED_EVENTS, awkward_shop))
-    assert_same_rows(click_fraud_alerts(numbered, block=slice_rows), run_sql(live_sql.CLICK_FRAUD_ALERTS, awkward_shop))
+    assert_same_rows(
+        click_fraud_alerts(numbered, block=slice_rows),
+        run_sql(live_sql.CLICK_FRAUD_ALERTS, awkward_shop),
+    )
 
 
 def test_running_totals_split_a_tie_that_holds_most_rows(spark):
     values = [9, 4, 4, *[1] * 2000]
     rows = frame(spark, enumerate(values), "id BIGINT, value BIGINT")
     totals = ordering.running_totals(rows, [F.desc("value"), "id"], "value")
-    expected = [(rank, total, len(values), sum(values)) for rank, total in enumerate(accumulate(values), 1)]
+    expected = [
+        (rank, total, len(values), sum(values)) for rank, total in enumerate(accumulate(values), 1)
+    ]
     assert rows_of(totals.select("rank", "running_total", "n_rows", "grand_total")) == expected
 
 
 @pytest.mark.parametrize("small_basket", [0, 4])
-def test_basket_results_do_not_depend_on_which_baskets_count_as_small(spark, awkward_shop, small_basket):
+def test_basket_results_do_not_depend_on_which_baskets_count_as_small(
+    spark, awkward_shop, small_basket
+):
     sessions = read_table(spark, awkward_shop, "history_sessions")
     rules = baskets.association_rules(sessions, small_basket)
     assert_same_rows(rules, run_sql(item_graph_sql.ASSOCIATION_RULES, awkward_shop))
@@ -86,7 +104,9 @@ def test_huge_baskets_are_counted_in_full_without_listing_their_pairs(spark):
 def test_the_minimum_count_of_an_item_set_grows_with_the_baskets(spark):
     dice = random.Random(0)
     contents = [sorted(dice.sample(range(9), dice.randint(1, 8))) for _ in range(101)]
-    counts = Counter(aids for basket in contents for size in (2, 3, 4) for aids in combinations(basket, size))
+    counts = Counter(
+        aids for basket in contents for size in (2, 3, 4) for aids in combinations(basket, size)
+    )
     expected = [(list(aids), len(aids), n, n / 101) for aids, n in counts.items() if n >= 15]
     assert_same_rows(baskets.frequent_item_sets(carts(spark, contents), one_in=7), expected)
 

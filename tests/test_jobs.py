@@ -20,7 +20,9 @@ from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def write_export(path: Path, *lines) -> str:
-    path.write_text("\n".join(line if isinstance(line, str) else json.dumps(line) for line in lines))
+    path.write_text(
+        "\n".join(line if isinstance(line, str) else json.dumps(line) for line in lines)
+    )
     return str(path)
 
 
@@ -53,13 +55,23 @@ def stopped_before_commit(monkeypatch):
     return run
 
 
-@pytest.mark.parametrize("job", [exports.convert_sessions, exports.batch_analysis, exports.funnel_analysis, exports.seed_popular_items])
+@pytest.mark.parametrize(
+    "job",
+    [
+        exports.convert_sessions,
+        exports.batch_analysis,
+        exports.funnel_analysis,
+        exports.seed_popular_items,
+    ],
+)
 def test_a_missing_export_is_an_error(spark, tmp_path, output, job):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         job(spark, str(tmp_path / "nowhere"), output)
 
 
-def test_conversion_quarantines_bad_lines_and_replaces_earlier_output(spark, tmp_path, output, stored):
+def test_conversion_quarantines_bad_lines_and_replaces_earlier_output(
+    spark, tmp_path, output, stored
+):
     # Made-up lines, deliberately corrupted.
     bad = ['{"session": "2"}', '{"session": 3, "events": [{"type": 4}]}', '{"session": 5} x', "[1]"]
     exports.convert_sessions(spark, write_export(tmp_path / "old", session_line(9, 9), "x"), output)
@@ -70,9 +82,13 @@ def test_conversion_quarantines_bad_lines_and_replaces_earlier_output(spark, tmp
     assert list(Path(output, "sessions").glob("*.zstd.parquet"))
 
 
-def test_the_batch_report_stores_four_tables_and_a_rerun_doubles_nothing(spark, awkward_shop, output, stored):
+def test_the_batch_report_stores_four_tables_and_a_rerun_doubles_nothing(
+    spark, awkward_shop, output, stored
+):
     for keep_order in (False, True):
-        exports.batch_analysis(spark, line_files(spark, awkward_shop, "session_lines", keep_order), output)
+        exports.batch_analysis(
+            spark, line_files(spark, awkward_shop, "session_lines", keep_order), output
+        )
     tables = {
         "popular_items": exports_sql.POPULAR_ITEMS,
         "stats_sessions": exports_sql.SESSION_SEGMENTS,
@@ -83,16 +99,24 @@ def test_the_batch_report_stores_four_tables_and_a_rerun_doubles_nothing(spark,
         assert_same_rows(stored(table), run_sql(sql, awkward_shop))
 
 
-def test_a_new_export_is_appended_and_its_ranking_becomes_the_current_one(spark, tmp_path, output, stored):
+def test_a_new_export_is_appended_and_its_ranking_becomes_the_current_one(
+    spark, tmp_path, output, stored
+):
     for aid in (1, 2):
-        hourly = exports.batch_analysis(spark, write_export(tmp_path / "export", session_line(7, aid)), output)
-    assert [rows.count() for rows in (hourly, stored("stats_sessions"), stored("funnel_stats"))] == [1, 1, 2]
+        hourly = exports.batch_analysis(
+            spark, write_export(tmp_path / "export", session_line(7, aid)), output
+        )
+    assert [
+        rows.count() for rows in (hourly, stored("stats_sessions"), stored("funnel_stats"))
+    ] == [1, 1, 2]
     assert rows_of(exports.read_popular_items(spark, output).select("aid")) == [(2,)]
 
 
 def test_an_export_without_sessions_leaves_the_funnel_tables_alone(spark, tmp_path, output, stored):
     exports.funnel_analysis(spark, write_export(tmp_path / "full", session_line(1, 5, 6)), output)
-    assert exports.funnel_analysis(spark, write_export(tmp_path / "bare", session_line(2)), output).isEmpty()
+    assert exports.funnel_analysis(
+        spark, write_export(tmp_path / "bare", session_line(2)), output
+    ).isEmpty()
     assert rows_of(stored("funnel_stats")) == [(1, 1, 0, 0, 0.0, 0.0, 0.0)]
     assert rows_of(stored("advanced_funnel_stats")) == [(2, 0, 0)]
     assert rows_of(stored("stats_sessions")) == [("browse_only", 1, 2.0, 0.0, 100.0)]
@@ -100,14 +124,23 @@ def test_an_export_without_sessions_leaves_the_funnel_tables_alone(spark, tmp_pa
 
 def test_seeding_leaves_no_earlier_rows(spark, tmp_path, output, stored):
     for aids in ((1, 2, 3), (4,)):
-        exports.seed_popular_items(spark, write_export(tmp_path / "export", session_line(1, *aids)), output)
+        exports.seed_popular_items(
+            spark, write_export(tmp_path / "export", session_line(1, *aids)), output
+        )
     assert rows_of(stored("popular_items")) == [("all_time", "clicks", 4, 1, 1)]
 
 
-def test_the_profile_job_stores_every_profile_for_both_datasets(spark, awkward_shop, output, stored):
+def test_the_profile_job_stores_every_profile_for_both_datasets(
+    spark, awkward_shop, output, stored
+):
     paths = (table_path(awkward_shop, f"{name}_sessions") for name in ("history", "recent"))
     history.profile_datasets(spark, *paths, output)
-    for table in ("session_length_stats", "event_type_counts", "item_long_tail", "hour_of_day_counts"):
+    for table in (
+        "session_length_stats",
+        "event_type_counts",
+        "item_long_tail",
+        "hour_of_day_counts",
+    ):
         assert rows_of(stored(table).select("dataset").distinct()) == [("history",), ("recent",)]
 
 
@@ -119,7 +152,9 @@ def test_a_second_matrix_build_replaces_the_pairs_and_matrices(spark, awkward_sh
     assert_same_rows(stored("buy_pairs"), run_sql(item_graph_sql.BUY_PAIRS, awkward_shop))
 
 
-def test_the_split_follows_its_seed_and_replaces_an_earlier_one(spark, awkward_shop, output, stored):
+def test_the_split_follows_its_seed_and_replaces_an_earlier_one(
+    spark, awkward_shop, output, stored
+):
     sessions = table_path(awkward_shop, "history_sessions")
     other = rows_of(history.split_history(spark, sessions, output, seed=1))
     assert rows_of(history.split_history(spark, sessions, output)) != other
@@ -128,25 +163,35 @@ def test_the_split_follows_its_seed_and_replaces_an_earlier_one(spark, awkward_s
     assert len({file.parent for file in Path(output).glob("*/*.zstd.parquet")}) == 3
 
 
-def test_every_evaluation_run_is_kept_but_every_day_is_recorded_once(spark, tmp_path, output, stored):
+def test_every_evaluation_run_is_kept_but_every_day_is_recorded_once(
+    spark, tmp_path, output, stored
+):
     truth = write_export(tmp_path / "truth", session_line(1, 9), session_line(1, 5, 6))
     for predicted, recall in (([5], 0.5), ([6, 5], 1.0)):
         lists = write_export(tmp_path / "lists", {"session": 1, "predictions": predicted})
-        assert ("recall@5", recall, 1) in rows_of(evaluation.evaluate_predictions(spark, truth, lists, output))
+        assert ("recall@5", recall, 1) in rows_of(
+            evaluation.evaluate_predictions(spark, truth, lists, output)
+        )
         evaluation.track_metrics(spark, truth, lists, output)
     assert (stored("evaluation_results").count(), stored("metric_history").count()) == (36, 18)
 
 
 def test_overlapping_loads_give_the_same_archive_as_one(spark, awkward_shop, tmp_path, output):
     log = read_table(spark, awkward_shop, "collected_events")
-    for number, load in enumerate([log.limit(0), log.where("id % 3 = 0"), log.where("id % 2 = 0"), log, log]):
+    for number, load in enumerate(
+        [log.limit(0), log.where("id % 3 = 0"), log.where("id % 2 = 0"), log, log]
+    ):
         load.write.parquet(str(tmp_path / f"load{number}"))
         logs.archive_log(spark, str(tmp_path / f"load{number}"), output)
     assert rows_of(spark.read.parquet(output).drop("log_day")) == rows_of(log)
-    assert sorted(day.name for day in Path(output).glob("log_day=*")) == [f"log_day=2025-04-{day}" for day in (20, 21, 22)]
+    assert sorted(day.name for day in Path(output).glob("log_day=*")) == [
+        f"log_day=2025-04-{day}" for day in (20, 21, 22)
+    ]
 
 
-def test_item_stats_take_each_load_once_and_stamp_only_what_changed(spark, awkward_shop, output, stopped_before_commit):
+def test_item_stats_take_each_load_once_and_stamp_only_what_changed(
+    spark, awkward_shop, output, stopped_before_commit
+):
     stats = ItemStats(spark, output)
     stats.add_history(read_table(spark, awkward_shop, "history_sessions"))
     loads = log_loads(spark, awkward_shop, loads=3)
@@ -159,12 +204,18 @@ def test_item_stats_take_each_load_once_and_stamp_only_what_changed(spark, awkwa
 
     expected = run_sql(logs_sql.ITEM_STATS, awkward_shop)
     assert_same_rows(stats.read().select(expected.column_names), expected)
-    newest = stats.read().where(F.col("last_updated") == stats.read().agg(F.max("last_updated")).scalar())
-    in_last_load = load.where("event_type IN ('clicks', 'carts', 'orders')").select("aid").distinct()
+    newest = stats.read().where(
+        F.col("last_updated") == stats.read().agg(F.max("last_updated")).scalar()
+    )
+    in_last_load = (
+        load.where("event_type IN ('clicks', 'carts', 'orders')").select("aid").distinct()
+    )
     assert rows_of(newest.select("aid")) == rows_of(in_last_load)
 
 
-def test_refreshed_matrices_equal_a_rebuild_wherever_loads_are_cut(spark, awkward_shop, output, stopped_before_commit):
+def test_refreshed_matrices_equal_a_rebuild_wherever_loads_are_cut(
+    spark, awkward_shop, output, stopped_before_commit
+):
     matrices = BuyingMatrices(spark, output)
     loads = log_loads(spark, awkward_shop, loads=3)
     with pytest.raises(ValueError, match="history"):
@@ -178,18 +229,24 @@ def test_refreshed_matrices_equal_a_rebuild_wherever_loads_are_cut(spark, awkwar
     assert_same_rows(stack_matrices(matrices.read()), rebuilt)
 
 
-def test_the_command_line_leads_from_an_export_to_recommendations(spark, awkward_shop, tmp_path, output, stored):
+def test_the_command_line_leads_from_an_export_to_recommendations(
+    spark, awkward_shop, tmp_path, output, stored
+):
     export = str(tmp_path / "export")
     read_table(spark, awkward_shop, "history_sessions").write.json(export)
     recent = table_path(awkward_shop, "recent_sessions")
+    models = f"--matrices {output} --popular {output} --model {awkward_shop}"
     for command in (
         f"convert-sessions --export {export}",
         f"seed-popular-items --export {export} --k 40",
         f"build-matrices --history {output}/sessions",
-        f"recommend --sessions {recent} --matrices {output} --popular {output} --model {awkward_shop}",
+        f"recommend --sessions {recent} {models}",
     ):
         cli.main([*command.split(), "--output", output])
-    expected = [(session, *BruteForce(awkward_shop).hybrid(aids)) for session, aids in histories(awkward_shop).items()]
+    expected = [
+        (session, *BruteForce(awkward_shop).hybrid(aids))
+        for session, aids in histories(awkward_shop).items()
+    ]
     assert_same_rows(stored("recommendations"), expected)
 
 

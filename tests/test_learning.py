@@ -24,7 +24,9 @@ HISTORIES = "session BIGINT, aids ARRAY<BIGINT>"
 
 
 def scatter(points: np.ndarray, labels: np.ndarray) -> float:
-    return sum(points[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels))
+    return sum(
+        points[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels)
+    )
 
 
 def converged_k_means(points: np.ndarray, seed: int) -> np.ndarray:
@@ -53,14 +55,19 @@ def test_clusters_are_tight_and_named_by_behaviour(spark, shop):
 
 @pytest.mark.parametrize("kinds", [1, 2, 3])
 def test_there_are_as_many_segments_as_kinds_of_session_up_to_three(spark, kinds):
-    sessions = {session: [(1, 0, "clicks")] * (session + 1 if session < kinds else 1) for session in range(200)}
+    sessions = {
+        session: [(1, 0, "clicks")] * (session + 1 if session < kinds else 1)
+        for session in range(200)
+    }
     segments = {row.segment for row in cluster_sessions(sessions_frame(spark, sessions)).collect()}
     assert segments == set(["quick_buyer", "heavy_browser", "window_shopper"][:kinds])
 
 
 def test_consecutive_items_of_later_sessions_lie_close(spark, sample_shop):
     aids, counts, vectors = zip(*rows_of(learning.learn_item_vectors(spark, sample_shop)))
-    events = Counter(aid for history in histories(sample_shop, "history_sessions").values() for aid in history)
+    events = Counter(
+        aid for history in histories(sample_shop, "history_sessions").values() for aid in history
+    )
     assert dict(zip(aids, counts)) == {aid: n for aid, n in events.items() if n >= 5}
     vectors, row_of = np.array(vectors), {aid: row for row, aid in enumerate(aids)}
     assert vectors.shape[1] == 32 and np.allclose(np.linalg.norm(vectors, axis=1), 1)
@@ -73,20 +80,26 @@ def test_consecutive_items_of_later_sessions_lie_close(spark, sample_shop):
 
 
 def test_an_item_without_neighbours_still_gets_a_unit_vector(spark):
-    [(aid, n_events, vector)] = rows_of(learn_item_vectors(frame(spark, [(1, [9] * 5), (2, [])], HISTORIES)))
+    [(aid, n_events, vector)] = rows_of(
+        learn_item_vectors(frame(spark, [(1, [9] * 5), (2, [])], HISTORIES))
+    )
     assert (aid, n_events, np.linalg.norm(vector)) == (9, 5, pytest.approx(1))
 
 
 def test_learning_from_nothing_gives_nothing(spark, empty_shop):
     assert learning.session_clusters(spark, empty_shop).isEmpty()
     assert learning.learn_item_vectors(spark, empty_shop).isEmpty()
-    assert {row.sessions for row in learning.train_sequence_model(spark, empty_shop).collect()} == {0}
+    assert {row.sessions for row in learning.train_sequence_model(spark, empty_shop).collect()} == {
+        0
+    }
 
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     weights = training.initial_weights(training.TrainingSettings(width=4, max_length=5))
-    weights = {name: tensor + random.normal(0, 0.3, tensor.shape) for name, tensor in weights.items()}
+    weights = {
+        name: tensor + random.normal(0, 0.3, tensor.shape) for name, tensor in weights.items()
+    }
     embeddings = random.normal(size=(9, 4))
     items = np.array([[0, 0, 1, 2], [3, 4, 3, 5]])
     batch = items, items > 0, np.array([2, 6, 7, 7])
@@ -101,7 +114,8 @@ def test_gradients_match_finite_differences():
                 tensor[index] = value + step
                 losses.append(training.next_item_loss(Encoder(weights), embeddings, *batch)[0])
             tensor[index] = value
-            assert grads[name][index] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6), name
+            slope = (losses[0] - losses[1]) / 2e-6
+            assert grads[name][index] == pytest.approx(slope, abs=1e-6), name
 
 
 def test_training_windows_hold_every_step_of_a_history_once(spark):
@@ -129,7 +143,10 @@ def test_the_trained_model_beats_popularity_on_held_out_clicks(spark, sample_sho
     lists = recommend_popular(item_histories(data.valid_inputs), popular)
     baseline, trained = (
         scores.where("objective = 'clicks' AND k = 20").first()
-        for scores in (evaluate_objectives(lists, data.valid_labels), learning.train_sequence_model(spark, sample_shop))
+        for scores in (
+            evaluate_objectives(lists, data.valid_labels),
+            learning.train_sequence_model(spark, sample_shop),
+        )
     )
     assert trained.sessions == baseline.sessions
     assert trained.recall > 1.5 * baseline.recall
@@ -137,4 +154,6 @@ def test_the_trained_model_beats_popularity_on_held_out_clicks(spark, sample_sho
 
 def test_training_copes_with_awkward_sessions(spark, awkward_shop):
     report = learning.train_sequence_model(spark, awkward_shop).first()
-    assert np.isfinite(report.epoch_losses).all() and report.epoch_losses[-1] < report.epoch_losses[0]
+    assert (
+        np.isfinite(report.epoch_losses).all() and report.epoch_losses[-1] < report.epoch_losses[0]
+    )

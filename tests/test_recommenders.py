@@ -10,9 +10,9 @@ from shoptrail.models.sequence import SequenceModel
 from shoptrail.operators import covisitation, recommend
 from shoptrail.plans import recommendations, validation
 from shoptrail.plans.inputs_sql import entries_of
+from shoptrail.plans.recommendations_sql import buy_candidates, click_candidates
 from shoptrail.plans.validation_sql import LABELLED_INPUTS, TRAIN_SESSIONS
 from tests.brute_force import OBJECTIVES, BruteForce, histories, history_of, records, scores_at_20
-from shoptrail.plans.recommendations_sql import buy_candidates, click_candidates
 from tests.support import assert_same_rows, frame, rows_of, sessions_frame
 
 HISTORIES = "session BIGINT, aids ARRAY<BIGINT>"
@@ -62,7 +62,9 @@ def test_cold_start_fills_only_from_twice_as_many_popular_items(spark, matrices)
 
 
 def test_hybrid_matches_one_session_at_a_time(spark, shop):
-    expected = [(session, *BruteForce(shop).hybrid(aids)) for session, aids in histories(shop).items()]
+    expected = [
+        (session, *BruteForce(shop).hybrid(aids)) for session, aids in histories(shop).items()
+    ]
     assert_same_rows(recommendations.recommend_hybrid(spark, shop), expected)
 
 
@@ -73,7 +75,9 @@ def test_ab_arms_are_even_and_get_their_own_models_lists(spark, shop):
     assert [row[0] for row in rows] == sorted(session for session, aids in recent.items() if aids)
     for session, session_length, arm, *lists in rows:
         assert (session_length, lists) == (len(recent[session]), models[arm](recent[session]))
-    assert abs(sum(row[2] == "sequence" for row in rows) - len(rows) / 2) <= 2 * math.sqrt(len(rows))
+    assert (
+        abs(sum(row[2] == "sequence" for row in rows) - len(rows) / 2) <= 2 * math.sqrt(len(rows))
+    )
 
 
 def test_an_arm_depends_on_the_session_id_alone(spark, awkward_shop, matrices):
@@ -82,7 +86,9 @@ def test_an_arm_depends_on_the_session_id_alone(spark, awkward_shop, matrices):
         return set(rows_of(routed.select("session", "arm")))
 
     model = SequenceModel.load(spark, awkward_shop)
-    assert arms((session, [10, 11]) for session in range(0, 60, 3)) < arms((session, [1]) for session in range(60))
+    assert arms((session, [10, 11]) for session in range(0, 60, 3)) < arms(
+        (session, [1]) for session in range(60)
+    )
 
 
 def test_model_comparison_matches_one_session_at_a_time(spark, shop):
@@ -92,7 +98,9 @@ def test_model_comparison_matches_one_session_at_a_time(spark, shop):
         for sql in (click_candidates(inputs, train), buy_candidates(inputs, train))
     )
     counts = f"SELECT type, aid, count(*) AS n FROM ({train}) GROUP BY ALL"
-    popular = dict(records(f"SELECT type, list(aid ORDER BY -n, aid) FROM ({counts}) GROUP BY ALL", shop))
+    popular = dict(
+        records(f"SELECT type, list(aid ORDER BY -n, aid) FROM ({counts}) GROUP BY ALL", shop)
+    )
 
     scores = defaultdict(list)
     for session, events, click, *bought in records(LABELLED_INPUTS, shop):

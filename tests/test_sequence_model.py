@@ -27,7 +27,10 @@ def expected_vectors(shop):
 
 
 def expected_lists(shop):
-    return [(session, *BruteForce(shop).sequence_lists(aids)) for session, aids in histories(shop).items()]
+    return [
+        (session, *BruteForce(shop).sequence_lists(aids))
+        for session, aids in histories(shop).items()
+    ]
 
 
 def test_vectors_match_position_by_position_arithmetic(spark, shop):
@@ -51,7 +54,9 @@ def test_a_catalogue_too_large_to_broadcast_gives_the_same_results(spark, shop,
 def test_lists_get_short_when_the_catalogue_runs_out(spark, awkward_shop, limits):
     catalogue = BruteForce(awkward_shop).aids.tolist()
     rows = [(1, catalogue), (2, catalogue[3:]), (3, []), (4, [10**6])]
-    ranked = SequenceModel.load(spark, awkward_shop, **limits).rank(frame(spark, rows, HISTORIES), 20)
+    ranked = SequenceModel.load(spark, awkward_shop, **limits).rank(
+        frame(spark, rows, HISTORIES), 20
+    )
     assert [sorted(aids) for _, aids in rows_of(ranked)] == [[], catalogue[:3], [], []]
 
 
@@ -90,7 +95,9 @@ def test_sessions_whose_cells_run_dry_still_get_full_lists(spark, awkward_shop):
 
 def test_approximate_retrieval_adapts_to_embeddings_without_clusters(spark, awkward_shop):
     random = np.random.default_rng(0)
-    items = frame(spark, enumerate(random.normal(0, 0.2, (3000, 32)).tolist()), schemas.ITEM_VECTORS)
+    items = frame(
+        spark, enumerate(random.normal(0, 0.2, (3000, 32)).tolist()), schemas.ITEM_VECTORS
+    )
     model = SequenceModel(items, SequenceModel.load(spark, awkward_shop).weights)
     recent = frame(spark, enumerate(random.integers(3000, size=(2500, 4)).tolist()), HISTORIES)
     exact = {(session, aid) for session, aids in rows_of(model.rank(recent, 20)) for aid in aids}
@@ -111,9 +118,13 @@ def test_search_equals_sorting_even_when_most_scores_tie(seed, n_items, k):
         for session, scores in enumerate(vectors @ embeddings.T):
             barred = seen[bounds[session] : bounds[session + 1]]
             order = [item for item in np.argsort(-scores, kind="stable") if item not in barred]
-            yield from [(session, item, scores[item]) for item in order if allowed(session, item)][:k]
+            yield from [
+                (session, item, scores[item]) for item in order if allowed(session, item)
+            ][:k]
 
     arguments = vectors, embeddings, Exclusions(seen, bounds[:-1], bounds[1:]), k
     assert list(zip(*best_items(*arguments))) == list(by_sorting(lambda session, item: True))
     in_cells = best_items_in_cells(*arguments, cells, (np.concatenate(probed), np.arange(0, 11, 2)))
-    assert list(zip(*in_cells)) == list(by_sorting(lambda session, item: cells[item] in probed[session]))
+    assert list(zip(*in_cells)) == list(
+        by_sorting(lambda session, item: cells[item] in probed[session])
+    )

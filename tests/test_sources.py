@@ -63,9 +63,13 @@ def test_events_survive_publishing_and_a_repeated_batch_replaces_itself(spark, t
 
 
 def test_kafka_records_become_messages_with_unique_rising_ids(spark):
-    records = [(b"7", "é".encode(), partition, offset, at(0)) for offset in (0, 1) for partition in (0, 1)]
+    records = [
+        (b"7", "é".encode(), partition, offset, at(0)) for offset in (0, 1) for partition in (0, 1)
+    ]
     schema = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
-    assert rows_of(kafka_messages(frame(spark, records, schema))) == [(msg_id, "7", "é", at(0)) for msg_id in (0, 1, 65536, 65537)]
+    assert rows_of(kafka_messages(frame(spark, records, schema))) == [
+        (msg_id, "7", "é", at(0)) for msg_id in (0, 1, 65536, 65537)
+    ]
 
 
 def test_topic_addresses():
@@ -81,7 +85,10 @@ def test_the_last_line_wins_across_files_and_splits(spark, tmp_path, configured)
         lines = (json.dumps({"session": number % 2, "predictions": [number]}) for number in numbers)
         (tmp_path / name).write_text("\n".join(lines))
     parsed = json_lines.parse_predictions(json_lines.read_lines(spark, str(tmp_path)))
-    assert rows_of(json_lines.last_line_per_session(parsed, "predictions")) == [(0, [98]), (1, [99])]
+    assert rows_of(json_lines.last_line_per_session(parsed, "predictions")) == [
+        (0, [98]),
+        (1, [99]),
+    ]
 
 
 def test_a_batch_table_reads_as_a_log_or_as_upserts(spark, tmp_path):
@@ -95,8 +102,13 @@ def test_a_batch_table_reads_as_a_log_or_as_upserts(spark, tmp_path):
 
 def test_a_database_returns_every_value_unchanged_even_when_clocks_are_set_back(spark):
     night = datetime(2025, 11, 2, 4, 30, 0, 1, tzinfo=UTC)
-    rows = [(night + timedelta(hours=hour), 2**62 + hour, "点击", [hour, None], 0.1, True) for hour in range(4)]
-    schema = "seen_at TIMESTAMP, id BIGINT, label STRING, aids ARRAY<BIGINT>, rate DOUBLE, hit BOOLEAN"
+    rows = [
+        (night + timedelta(hours=hour), 2**62 + hour, "点击", [hour, None], 0.1, True)
+        for hour in range(4)
+    ]
+    schema = (
+        "seen_at TIMESTAMP, id BIGINT, label STRING, aids ARRAY<BIGINT>, rate DOUBLE, hit BOOLEAN"
+    )
     table = frame(spark, [*rows, (None,) * 6], schema)
     database = Database.resolve(spark)
     for _ in range(2):

@@ -20,7 +20,15 @@ from shoptrail.sources.topics import FolderTopic, as_requests
 from shoptrail.streaming import alerts, evaluation, ingest, monitoring, serving, sessions, windows
 from shoptrail.streaming.runtime import StreamHome
 from tests.brute_force import BruteForce, records
-from tests.support import START_MS, arrow_table, assert_same_rows, at, event_message, rows_of, run_sql
+from tests.support import (
+    START_MS,
+    arrow_table,
+    assert_same_rows,
+    at,
+    event_message,
+    rows_of,
+    run_sql,
+)
 
 FINAL_RESULTS = {
     live.ingest_event_requests: live_sql.ACCEPTED_REQUESTS,
@@ -48,8 +56,12 @@ class Feed:
         self.batches += 1
         for folder, messages in zip(self.folders, messages_by_topic):
             folder.mkdir(exist_ok=True)
-            pq.write_table(arrow_table(messages, schemas.MESSAGES), folder / f"{self.batches}.parquet")
-        job = self.start(*(FolderTopic(str(folder)).stream(self.spark) for folder in self.folders), self.home)
+            pq.write_table(
+                arrow_table(messages, schemas.MESSAGES), folder / f"{self.batches}.parquet"
+            )
+        job = self.start(
+            *(FolderTopic(str(folder)).stream(self.spark) for folder in self.folders), self.home
+        )
         job.awaitTermination()
         return job
 
@@ -153,7 +165,12 @@ def test_a_minute_is_revised_until_two_minutes_after_its_end_and_then_forgotten(
     job = feed(windows.start_live_funnel)
     job.send([event_message(1, 0, 7), event_message(2, 1, 8, ts_ms=40 * MINUTE_MS)])
     job.send([event_message(3, 2 * MINUTE_MS, 9, ts_ms=3 * MINUTE_MS - 1)])
-    job.send([event_message(4, 3 * MINUTE_MS - 1, 8, ts_ms=5), event_message(5, 3 * MINUTE_MS, 9, ts_ms=5)])
+    job.send(
+        [
+            event_message(4, 3 * MINUTE_MS - 1, 8, ts_ms=5),
+            event_message(5, 3 * MINUTE_MS, 9, ts_ms=5),
+        ]
+    )
     query = job.send([event_message(6, 10 * MINUTE_MS, 7)])
 
     minutes = windows.read_live_funnel(spark, job.home).select("window_start", "total_events")
@@ -199,7 +216,9 @@ def test_sessions_live_for_exactly_the_time_to_live_and_then_leave_the_state(spa
     job.send([event_message(1, 0, 7, aid=1), event_message(2, 0, 8, aid=1)])
     job.send([event_message(3, SESSION_TTL_MS, 9)])
     assert job.remembered("Session-State-Query") == [7, 8, 9]
-    job.send([event_message(4, SESSION_TTL_MS, 7, aid=2), event_message(5, SESSION_TTL_MS + 1, 8, aid=2)])
+    job.send(
+        [event_message(4, SESSION_TTL_MS, 7, aid=2), event_message(5, SESSION_TTL_MS + 1, 8, aid=2)]
+    )
     job.send([event_message(6, 3 * SESSION_TTL_MS, 9)])
     assert job.remembered("Session-State-Query") == [9]
     state = sessions.read_session_state(spark, job.home).select("session_id", "recent_aids")
@@ -213,7 +232,9 @@ def test_enriched_events_are_published_by_session_across_a_batch_of_bad_messages
     job.send([event_message(3, 1500, 7, kind="carts")])
     (_, first), (key, second) = job.published(sessions.ENRICHED_TOPIC)
     assert (key, first["since_previous_s"], second["since_previous_s"]) == ("7", None, 1.5)
-    assert (second["session_length"], second["click_to_cart_rate"], second["day_of_week"]) == (2, 1, 1)
+    assert (
+        (second["session_length"], second["click_to_cart_rate"], second["day_of_week"]) == (2, 1, 1)
+    )
 
 
 def test_ingest_publishes_what_it_accepts_and_explains_what_it_rejects(spark, feed):
@@ -229,13 +250,19 @@ def test_ingest_publishes_what_it_accepts_and_explains_what_it_rejects(spark, fe
     job = feed(lambda messages, home: ingest.start_ingest(as_requests(messages), home))
     job.send([(number, None, body, at(0.9)) for number, body in enumerate(bodies)])
 
-    assert job.published(ingest.EVENT_TOPIC) == [("7", {"session_id": 7, "aid": 0, "type": "", "ts": START_MS})]
+    assert job.published(ingest.EVENT_TOPIC) == [
+        ("7", {"session_id": 7, "aid": 0, "type": "", "ts": START_MS})
+    ]
     rejected = rows_of(job.home.table(ingest.REJECTED_REQUESTS).read(spark))
     assert [row[1] for row in rejected] == bodies[1:]
     assert [row[3].split()[0] for row in rejected] == ["body", "session_id", "aid", "type", "ts"]
 
-    ingest.start_decoding(job.home.topic(ingest.EVENT_TOPIC).stream(spark), job.home).awaitTermination()
-    assert rows_of(ingest.read_decoded(spark, job.home).drop("msg_id")) == [(True, 7, 0, START_MS, "")]
+    ingest.start_decoding(
+        job.home.topic(ingest.EVENT_TOPIC).stream(spark), job.home
+    ).awaitTermination()
+    assert rows_of(ingest.read_decoded(spark, job.home).drop("msg_id")) == [
+        (True, 7, 0, START_MS, "")
+    ]
 
 
 def test_an_event_never_takes_a_prediction_of_the_same_instant_from_an_earlier_batch(feed):
@@ -260,13 +287,18 @@ def test_monitoring_counts_every_message_once(spark, awkward_shop, configured, b
         run_sql(sql, awkward_shop).num_rows
         for sql in ("FROM event_messages", live_sql.BOT_ALERTS, live_sql.EXACT_MINUTE_FUNNEL)
     )
-    expected = [("Anomaly-Detection-Query", messages, bots), ("Global-Stats-Query", messages, minutes)]
+    expected = [
+        ("Anomaly-Detection-Query", messages, bots),
+        ("Global-Stats-Query", messages, minutes),
+    ]
     assert [row[:3] for row in summary] == expected
     assert all(batches >= 1 and duration >= 0 for *_, batches, duration in summary)
 
 
 def test_monitoring_an_empty_topic(spark, empty_shop):
-    assert [row[1:3] for row in rows_of(live.live_monitoring_job(spark, empty_shop))] == [(0, 0)] * 2
+    assert (
+        [row[1:3] for row in rows_of(live.live_monitoring_job(spark, empty_shop))] == [(0, 0)] * 2
+    )
 
 
 def test_queries_go_on_when_progress_cannot_be_written(spark, feed, tmp_path, caplog):

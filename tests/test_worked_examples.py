@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, day_of_week, event_time, hour_of_day
+from shoptrail.functions.clock import (
+    DAY_MS,
+    HOUR_MS,
+    MINUTE_MS,
+    day_of_week,
+    event_time,
+    hour_of_day,
+)
 from shoptrail.operators import events, funnels, monitoring, profiles, split, traffic, visits
 from shoptrail.operators.evaluation import score_lists
 from shoptrail.operators.ground_truth import event_ground_truth
@@ -14,7 +21,10 @@ from tests.support import assert_same_rows, at, frame, rows_of, run_sql, session
 
 
 def event_log(spark, *sessions_and_times):
-    rows = [(number, session, 1, "clicks", None, at(ms)) for number, (session, ms) in enumerate(sessions_and_times)]
+    rows = [
+        (number, session, 1, "clicks", None, at(ms))
+        for number, (session, ms) in enumerate(sessions_and_times)
+    ]
     return frame(spark, rows, schemas.EVENT_LOG)
 
 
@@ -39,13 +49,17 @@ def test_dataset_totals_count_empty_sessions(five_sessions):
 
 def test_a_quantile_between_two_lengths_takes_the_upper_one(spark):
     sessions = sessions_frame(spark, {n: [None] * n for n in (1, 2, 3, 10)})
-    assert_same_rows(profiles.session_length_stats(sessions), [(4, 4, (50 / 3) ** 0.5, 1, 3, 3, 10, 10, 10)])
+    assert_same_rows(
+        profiles.session_length_stats(sessions), [(4, 4, (50 / 3) ** 0.5, 1, 3, 3, 10, 10, 10)]
+    )
 
 
 def test_calendar_fields_before_the_epoch_in_other_zones_and_for_absurd_clocks(spark):
     ts = F.col("ts")
     times = frame(spark, [(-1,), (4 * DAY_MS + 20 * HOUR_MS,), (2**63 - 1,)], "ts BIGINT")
-    fields = times.select(hour_of_day(ts), hour_of_day(ts, "GMT+7"), day_of_week(ts), event_time(ts).isNull())
+    fields = times.select(
+        hour_of_day(ts), hour_of_day(ts, "GMT+7"), day_of_week(ts), event_time(ts).isNull()
+    )
     assert_same_rows(fields, [(23, 6, 3, False), (20, 3, 1, False), (7, None, 7, True)])
 
 
@@ -59,10 +73,20 @@ def test_labels_keep_item_zero(spark):
 @pytest.mark.parametrize(
     ("predictions", "truth", "types", "expected"),
     [
-        ([1, 2, 3, 4, 5], [2, 5, 9], ["clicks", "orders", "carts"], (2 / 3, 0.5, 0.477624, 1, 0.4, 0.7)),
+        (
+            [1, 2, 3, 4, 5],
+            [2, 5, 9],
+            ["clicks", "orders", "carts"],
+            (2 / 3, 0.5, 0.477624, 1, 0.4, 0.7),
+        ),
         ([2, 2], [2], [None], (1, 1, 1.630930, 1, 0.2, 1)),
         ([2], [2, 2], ["carts"], (1, 1, 0.613147, 1, 0.2, 1)),
-        ([None, 1, 0, 0, 0, 2], [1, 2], ["odd", "carts", "orders"], (0.5, 0.5, 0.386853, 1, 0.2, 0.25)),
+        (
+            [None, 1, 0, 0, 0, 2],
+            [1, 2],
+            ["odd", "carts", "orders"],
+            (0.5, 0.5, 0.386853, 1, 0.2, 0.25),
+        ),
         ([], [1], ["clicks"], (0,) * 6),
         ([1], [], [], (0,) * 6),
     ],
@@ -90,29 +114,49 @@ def test_the_edges_of_the_split(spark, strict, inputs, unknown_items):
 
 def test_the_audit_reports_every_kind_of_damage(spark):
     train = sessions_frame(spark, {1: [(1, 0, "clicks")], 2: [], 3: None})
-    inputs = sessions_frame(spark, {1: [(1, 5, "clicks"), (8, 4, "clicks"), (8, 4, "carts")], 4: []})
+    inputs = sessions_frame(
+        spark, {1: [(1, 5, "clicks"), (8, 4, "clicks"), (8, 4, "carts")], 4: []}
+    )
     labels = frame(spark, [(1, None), (5, None), (6, (None, [], []))], schemas.LABELS)
-    failed = {name: count for name, count, passed in rows_of(split.audit_split(split.Split(train, inputs, labels))) if not passed}
-    assert failed == {"ids_match": 3, "no_overlap": 1, "train_not_empty": 2, "inputs_not_empty": 1, "items_known": 1, "inputs_sorted": 1}
+    failed = {
+        name: count
+        for name, count, passed in rows_of(split.audit_split(split.Split(train, inputs, labels)))
+        if not passed
+    }
+    assert failed == {
+        "ids_match": 3,
+        "no_overlap": 1,
+        "train_not_empty": 2,
+        "inputs_not_empty": 1,
+        "items_known": 1,
+        "inputs_sorted": 1,
+    }
     assert split.label_coverage(labels).first().with_none == 3
 
 
 def test_a_session_is_active_until_exactly_thirty_minutes_after_its_last_event(spark):
     log = event_log(spark, (1, -10 * MINUTE_MS), (2, 1), (3, 31 * MINUTE_MS + 1))
-    assert [n for _, n in rows_of(visits.active_sessions_over_time(log))] == [1] * 11 + [2] * 20 + [1] * 10 + [0]
+    assert (
+        [n for _, n in rows_of(visits.active_sessions_over_time(log))]
+        == [1] * 11 + [2] * 20 + [1] * 10 + [0]
+    )
     assert rows_of(visits.active_sessions(log, F.lit(at(20 * MINUTE_MS)))) == [(2,)]
 
 
 @pytest.mark.parametrize(("traffic_then", "spikes"), [(1, []), (2, [(2, 0.1, 0.3)])])
 def test_a_minute_exactly_on_the_threshold_is_no_spike(spark, traffic_then, spikes):
-    log = event_log(spark, *((1, minute * MINUTE_MS) for minute in [*range(6), *[60] * traffic_then]))
+    log = event_log(
+        spark, *((1, minute * MINUTE_MS) for minute in [*range(6), *[60] * traffic_then])
+    )
     assert_same_rows(traffic.traffic_spikes(log).drop("minute_start"), spikes)
 
 
 def test_the_newest_live_window_is_shown_when_the_batch_funnel_is_empty(spark, five_sessions):
     batch = funnels.session_funnel(funnels.pooled_activity(five_sessions.where("session = 5")))
     counts = ", ".join(f"{name} BIGINT" for name in monitoring.FUNNEL_STAGES.values())
-    live = frame(spark, [(at(1), 4, 3, 2, 1), (at(0), 9, 9, 9, 9)], f"window_start TIMESTAMP, {counts}")
+    live = frame(
+        spark, [(at(1), 4, 3, 2, 1), (at(0), 9, 9, 9, 9)], f"window_start TIMESTAMP, {counts}"
+    )
     stages = monitoring.funnel_stages(batch, live).drop("stage")
     assert rows_of(stages) == [("live", number, 5 - number, True) for number in (1, 2, 3, 4)]
 
@@ -131,7 +175,11 @@ def test_latency_percentiles_are_within_a_thousandth_in_rank(spark, shop):
         values = latencies.pop(model)
         assert (n, greatest) == (len(values), values[-1])
         for share, estimate in zip((0.5, 0.95, 0.99), estimates):
-            near = [value for place, value in enumerate(values, 1) if abs(place - share * n) <= n / 1000 + 1]
+            near = [
+                value
+                for place, value in enumerate(values, 1)
+                if abs(place - share * n) <= n / 1000 + 1
+            ]
             assert estimate in near
     assert not latencies
 
