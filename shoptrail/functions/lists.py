@@ -36,6 +36,12 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
+def chunks(values: Column, size: int, overlap: int = 0) -> Column:
+    """A list cut every ``size`` entries, each piece reaching ``overlap`` entries into the next."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values) - overlap, F.lit(1)), F.lit(size))
+    return F.transform(starts, lambda start: F.slice(values, start, size + overlap))
+
+
 def is_complete(event: Column) -> Column:
     """Whether a list entry has an item, a time and a type."""
     return event["aid"].isNotNull() & event["ts"].isNotNull() & event["type"].isNotNull()

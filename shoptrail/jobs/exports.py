@@ -13,7 +13,7 @@ from shoptrail.operators.monitoring import side_by_side
 from shoptrail.operators.popularity import popular_items
 from shoptrail.operators.traffic import hourly_stats
 from shoptrail.sources.json_lines import check_session_lines, read_lines, read_session_export
-from shoptrail.sources.parquet import append_missing, replace_table
+from shoptrail.sources.parquet import append_missing, replace_table, replace_tables
 
 
 def _stamped(rows: DataFrame) -> DataFrame:
@@ -31,12 +31,7 @@ def convert_sessions(spark: SparkSession, export: str, output: str) -> DataFrame
     with cached(check_session_lines(read_lines(spark, export).drop("line_no"))) as lines:
         good = lines.where("is_good").select("session", "events")
         bad = lines.where(~F.col("is_good") & F.col("line").rlike(r"\S")).select("line")
-        sessions, _ = run_together(
-            spark,
-            partial(replace_table, good, f"{output}/sessions"),
-            partial(replace_table, bad, f"{output}/bad_lines"),
-        )
-    return sessions
+        return replace_tables({"sessions": good, "bad_lines": bad}, output)["sessions"]
 
 
 def store_popular_items(events: DataFrame, output: str, k: int = 100) -> DataFrame:
@@ -90,9 +85,8 @@ def funnel_analysis(spark: SparkSession, export: str, output: str) -> DataFrame:
     """
     sessions = materialize(read_session_export(spark, export), "parsed-export")
     activity = funnels.pooled_activity(sessions)
-    by_session, by_item = funnels.session_funnel(activity), funnels.item_funnel(
-        flatten_events(sessions)
-    )
+    by_session = funnels.session_funnel(activity)
+    by_item = funnels.item_funnel(flatten_events(sessions, ["aid", "type"]))
     if sessions.where(F.size("events") > 0).isEmpty():
         return side_by_side(by_session, by_item).limit(0)
 
@@ -101,8 +95,5 @@ def funnel_analysis(spark: SparkSession, export: str, output: str) -> DataFrame:
         "advanced_funnel_stats": by_item,
         "stats_sessions": funnels.session_segments(activity),
     }
-    writes = (
-        partial(replace_table, _stamped(rows), f"{output}/{name}") for name, rows in tables.items()
-    )
-    by_session, by_item, _ = run_together(spark, *writes)
-    return side_by_side(by_session, by_item).drop("computed_at")
+    stored = replace_tables({name: _stamped(rows) for name, rows in tables.items()}, output)
+    return side_by_side(stored["funnel_stats"], stored["advanced_funnel_stats"]).drop("computed_at")

@@ -1,52 +1,47 @@
 """Jobs that start from nested sessions in Parquet. Each replaces the outputs of an earlier run."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.execution import run_together, spread
+from shoptrail.execution import spread
 from shoptrail.models import clusters, item_vectors, training
 from shoptrail.operators import covisitation, profiles, split
 from shoptrail.operators.evaluation import evaluate_objectives
 from shoptrail.operators.events import flatten_events, item_histories, time_bounds
 from shoptrail.operators.popularity import item_long_tail
 from shoptrail.operators.recommend import LIST_SIZE, recommend_sequence
-from shoptrail.sources.parquet import read_sessions, replace_table
+from shoptrail.sources.parquet import read_sessions, replace_table, replace_tables
 
 
 def profile_datasets(spark: SparkSession, history: str, recent: str, output: str) -> DataFrame:
     """Store five profiles of both datasets, side by side, and return the table of their totals."""
     sessions = {"history": read_sessions(spark, history), "recent": read_sessions(spark, recent)}
-    events = {name: flatten_events(rows) for name, rows in sessions.items()}
-
-    def store(profile, datasets: dict[str, DataFrame]) -> DataFrame:
-        return replace_table(
-            profiles.per_dataset(profile, datasets), f"{output}/{profile.__name__}"
-        )
-
-    totals, *_ = run_together(
-        spark,
-        partial(store, profiles.dataset_stats, sessions),
-        partial(store, profiles.session_length_stats, sessions),
-        partial(store, profiles.event_type_counts, events),
-        partial(store, profiles.hour_of_day_counts, events),
-        partial(store, item_long_tail, events),
-    )
-    return totals
+
+    def events(*fields: str) -> dict[str, DataFrame]:
+        return {name: flatten_events(rows, fields) for name, rows in sessions.items()}
+
+    tables = {
+        "dataset_stats": profiles.per_dataset(profiles.dataset_stats, sessions),
+        "session_length_stats": profiles.per_dataset(profiles.session_length_stats, sessions),
+        "event_type_counts": profiles.per_dataset(profiles.event_type_counts, events("type")),
+        "hour_of_day_counts": profiles.per_dataset(
+            profiles.hour_of_day_counts, events("ts", "type")
+        ),
+        "item_long_tail": profiles.per_dataset(item_long_tail, events("aid")),
+    }
+    return replace_tables(tables, output)["dataset_stats"]
 
 
 def build_matrices(spark: SparkSession, history: str, output: str) -> DataFrame:
     """Store both kinds of item pairs and the three matrices built from them."""
-    sessions = spread(read_sessions(spark, history))
-    visited, bought, bounds = run_together(
-        spark,
-        partial(replace_table, covisitation.covisit_pairs(sessions), f"{output}/covisit_pairs"),
-        partial(replace_table, covisitation.buy_pairs(sessions), f"{output}/buy_pairs"),
-        partial(time_bounds, sessions),
-    )
-    matrices = covisitation.Matrices.from_pairs(visited, bought, bounds).store(output)
-    return covisitation.stack_matrices(dict(matrices.items()))
+    sessions = read_sessions(spark, history)
+    pairs = {
+        "covisit_pairs": covisitation.covisit_pairs(spread(sessions)),
+        "buy_pairs": covisitation.buy_pairs(sessions),
+    }
+    visited, bought = replace_tables(pairs, output).values()
+    matrices = covisitation.Matrices.from_pairs(visited, bought, time_bounds(sessions))
+    return covisitation.stack_matrices(vars(matrices.store(output)))
 
 
 def split_history(
@@ -57,7 +52,7 @@ def split_history(
     seed: int = split.SEED,
 ) -> DataFrame:
     """Store training sessions, validation inputs and labels; return the labelled inputs."""
-    sessions = spread(read_sessions(spark, history))
+    sessions = read_sessions(spark, history)
     return split.Split.from_sessions(sessions, test_days, seed).store(output).labelled_inputs()
 
 

@@ -43,7 +43,7 @@ class ItemStats:
 
     def add_history(self, sessions: DataFrame) -> None:
         """Count the events of the nested history."""
-        self._merge(flatten_events(sessions), HISTORY_LOAD)
+        self._merge(flatten_events(sessions, ["aid", "type"]), HISTORY_LOAD)
 
     def add_load(self, event_log: DataFrame, load_id: str) -> None:
         """Update the items of one load of the event log, and insert those that are new."""

@@ -1,10 +1,14 @@
 """Conversions between Arrow list columns and NumPy arrays, for use inside tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 from shoptrail.execution import ship_by_value
 
+Batches = Iterator[pa.RecordBatch]
+
 ship_by_value(__name__)
 
 

@@ -6,11 +6,11 @@ Accurate Network Embeddings via Very Sparse Random Projection", 2019). A step is
 aggregation, so neither the vocabulary nor the vectors ever have to fit on one machine.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.execution import materialize, run_together
-from shoptrail.functions.lists import total
+from shoptrail.functions.vectors import unit, vector_sum
 
 WIDTH = 32
 MIN_EVENTS = 5
@@ -19,16 +19,6 @@ MIN_EVENTS = 5
 INERTIA = 0.5
 
 
-def _unit(vector: Column) -> Column:
-    """A vector scaled to length 1. The one-element arrays keep values from being recomputed."""
-
-    def scaled(values: Column) -> Column:
-        norm = F.sqrt(total(F.transform(values, lambda value: value * value)))
-        return F.transform(F.array(norm), lambda n: F.transform(values, lambda value: value / n))[0]
-
-    return F.transform(F.array(vector), scaled)[0]
-
-
 def neighbour_counts(histories: DataFrame, reach: int) -> DataFrame:
     """``a, b, count``: how often two items, ``a < b``, are at most ``reach`` events apart."""
     aids = F.col("aids")
@@ -62,7 +52,7 @@ def learn_item_vectors(
         F.sequence(F.lit(1), F.lit(width)),
         lambda axis: F.xxhash64(F.lit(seed), "aid", axis) / 2.0**63,
     )
-    start = counts.select("aid", F.col("count").alias("n_events"), _unit(noise).alias("embedding"))
+    start = counts.select("aid", F.col("count").alias("n_events"), unit(noise).alias("embedding"))
     vectors, pairs = run_together(
         histories.sparkSession,
         lambda: materialize(start, "item-vectors"),
@@ -70,19 +60,18 @@ def learn_item_vectors(
     )
     edges = pairs.select("count", F.stack(F.lit(2), "a", "b", "b", "a").alias("aid", "target"))
 
-    pulls = F.array(*(F.expr(f"sum(embedding[{axis}] * pull)") for axis in range(width)))
     for _ in range(steps):
         pulled = (
             edges.join(vectors, "aid")
             .withColumn("pull", F.col("count") / F.sqrt("n_events"))
             .groupBy(F.col("target").alias("aid"))
-            .agg(pulls.alias("pulled"))
+            .agg(vector_sum("embedding", width, "pull").alias("pulled"))
         )
         moved = F.zip_with(
-            _unit(F.col("pulled")), "embedding", lambda new, old: new + INERTIA * old
+            unit(F.col("pulled")), "embedding", lambda new, old: new + INERTIA * old
         )
         vectors = vectors.join(pulled, "aid", "left").select(
-            "aid", "n_events", F.coalesce(_unit(moved), "embedding").alias("embedding")
+            "aid", "n_events", F.coalesce(unit(moved), "embedding").alias("embedding")
         )
         vectors = materialize(vectors, "item-vectors")
     return vectors.where(F.col("n_events") >= min_events)

@@ -9,13 +9,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.execution import materialize, run_together, ship_by_value, spread
+from shoptrail.execution import materialize, run_together, ship_by_value
+from shoptrail.functions.vectors import vector_sum
 from shoptrail.models.arrays import matrix, vector_column
 from shoptrail.models.search import search_shards
 from shoptrail.models.sequence import SequenceModel
@@ -29,16 +27,6 @@ _VECTORS_AT_ONCE = 256
 ship_by_value(__name__)
 
 
-def fit_centroids(model: SequenceModel, iterations: int = 5, seed: int = 0) -> np.ndarray:
-    """Unit vectors that divide the catalogue into about twice the root of its size in cells."""
-    cells = min(MAX_CELLS, max(2, 2 * math.isqrt(model.n_items)))
-    points = spread(model.items).select(array_to_vector("embedding").alias("embedding"))
-    directions = Normalizer(inputCol="embedding", outputCol="features").transform(points)
-    clustering = KMeans(k=cells, initMode="random", maxIter=iterations, seed=seed).fit(directions)
-    centroids = np.array(clustering.clusterCenters())
-    return centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
-
-
 def nearest_cells(vector: str, centroids: np.ndarray, n: int) -> Column:
     """The ``n`` cells whose centroids have the greatest dot product with a vector column."""
 
@@ -52,6 +40,25 @@ def nearest_cells(vector: str, centroids: np.ndarray, n: int) -> Column:
     return nearest(vector)
 
 
+def fit_centroids(model: SequenceModel, iterations: int = 4) -> np.ndarray:
+    """Unit vectors that divide the catalogue into about twice the root of its size in cells.
+
+    This is spherical k-means from random items. Only one vector per cell is ever collected.
+    """
+
+    def directions(rows: DataFrame) -> np.ndarray:
+        vectors = matrix(rows.toArrow()["embedding"], model.output_width)
+        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+    cells = min(MAX_CELLS, 2 * math.isqrt(model.n_items))
+    centroids = directions(model.outputs.orderBy(F.xxhash64("aid")).limit(cells))
+    total = vector_sum("embedding", model.output_width).alias("embedding")
+    for _ in range(iterations):
+        members = model.outputs.withColumn("cell", nearest_cells("embedding", centroids, 1)[0])
+        centroids = directions(members.groupBy("cell").agg(total))
+    return centroids
+
+
 def _probes_needed(
     vectors: DataFrame,
     items: DataFrame,
@@ -89,12 +96,14 @@ def approximate_best_items(
         spark, lambda: materialize(queries, "session-vectors"), lambda: fit_centroids(model)
     )
     shards = math.ceil(model.n_items / model.tile_items)
-    items = model.items.withColumn("cell", nearest_cells("embedding", centroids, 1)[0])
+    items = model.outputs.withColumn("cell", nearest_cells("embedding", centroids, 1)[0])
     items = materialize(items.withColumn("shard", F.col("cell") % shards), "item-cells")
     probes = _probes_needed(vectors, items, model, centroids, k, target_recall)
 
     def search(sessions: DataFrame, candidates: DataFrame, n_sessions: int) -> DataFrame:
-        return search_shards(sessions, candidates, n_sessions, k, model.width, model.tile_items)
+        return search_shards(
+            sessions, candidates, n_sessions, k, model.output_width, model.tile_items
+        )
 
     probing = vectors.withColumn("cells", nearest_cells("vector", centroids, probes)).withColumn(
         "shard", F.explode(F.array_distinct(F.transform("cells", lambda cell: cell % shards)))
@@ -105,5 +114,7 @@ def approximate_best_items(
     n_short = short.count()
     if n_short == 0:
         return found
-    exact = search(*(rows.withColumn("shard", F.lit(0)) for rows in (short, model.items)), n_short)
+    exact = search(
+        *(rows.withColumn("shard", F.lit(0)) for rows in (short, model.outputs)), n_short
+    )
     return found.join(served, "session", "left_semi").unionByName(exact)

@@ -5,7 +5,6 @@ map step with no shuffle. A larger one stays a table: embeddings reach the sessi
 and ranking runs in tiles. Both ways give the same results.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -19,6 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 from shoptrail.execution import materialize, ship_by_value, task_count
 from shoptrail.functions.lists import collect_in_order, or_empty
 from shoptrail.models.arrays import (
+    Batches,
     list_column,
     locate,
     matrix,
@@ -30,7 +30,7 @@ from shoptrail.models.arrays import (
 from shoptrail.models.encoder import Encoder, Weights
 from shoptrail.models.search import TILE_ITEMS, Exclusions, best_items, search_shards
 from shoptrail.operators.ordering import top_k
-from shoptrail.sources.parquet import read_table
+from shoptrail.sources.parquet import read_table, table_path
 
 MAX_LENGTH = 50
 BROADCAST_BYTES = 128 * 2**20
@@ -64,63 +64,81 @@ def prepare_sequences(histories: DataFrame, items: DataFrame, n: int = MAX_LENGT
     )
 
 
+@dataclass(frozen=True)
+class _InMemoryModel:
+    """What a task needs: the weights, and input and output embeddings in the order of ``aids``."""
+
+    weights: Weights
+    aids: np.ndarray
+    inputs: np.ndarray
+    outputs: np.ndarray
+
+    def encode(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return _encode_ranges(self.weights, self.outputs.shape[1], self.inputs, rows, starts, ends)
+
+    def rank(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, k: int) -> pa.Array:
+        known = np.flatnonzero(ends > starts)
+        seen = Exclusions(rows, starts[known], ends[known])
+        vectors = self.encode(rows, seen.starts, seen.ends)
+        owners, items, _ = best_items(vectors, self.outputs, seen, k)
+        return list_column(self.aids[items], np.bincount(known[owners], minlength=len(starts)))
+
+
 def _encode_ranges(
-    weights: Weights, embeddings: np.ndarray, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    weights: Weights,
+    output_width: int,
+    embeddings: np.ndarray,
+    rows: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
 ) -> np.ndarray:
     """A vector for each non-empty range of embedding rows. Batching by length spares padding."""
     encoder = Encoder(weights)
-    vectors = np.empty((len(starts), encoder.width))
+    vectors = np.ones((len(starts), output_width))
     by_length = np.argsort(ends - starts, kind="stable")
     for first in range(0, len(by_length), _SEQUENCES_AT_ONCE):
         batch = by_length[first : first + _SEQUENCES_AT_ONCE]
         items, occupied = right_aligned(rows, starts[batch], ends[batch], encoder.max_length)
-        vectors[batch] = encoder.forward(embeddings[items], occupied, last_only=True)
+        encoded = encoder.forward(embeddings[items], occupied, last_only=True)
+        vectors[batch, : encoder.width] = encoded
     return vectors
 
 
-def _encode_ids(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    weights, aids, embeddings = model.value
+def _encode_ids(shared: Broadcast, batches: Batches) -> Batches:
+    model = shared.value
     for batch in batches:
         history, offsets = ragged(batch["aids"])
-        rows, before = locate(aids, history)
+        rows, before = locate(model.aids, history)
         starts, ends = before[offsets[:-1]], before[offsets[1:]]
         known = ends > starts
-        vectors = _encode_ranges(weights, embeddings, rows, starts[known], ends[known])
-        others = batch.drop_columns("aids").filter(known)
-        yield others.append_column("vector", vector_column(vectors))
+        vectors = vector_column(model.encode(rows, starts[known], ends[known]))
+        yield batch.drop_columns("aids").filter(known).append_column("vector", vectors)
 
 
-def _encode_contexts(
-    weights: Weights, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _encode_contexts(weights: Weights, output_width: int, batches: Batches) -> Batches:
     for batch in batches:
         embeddings = matrix(batch["context"], weights["position"].shape[1])
         offsets = ragged(batch["context"])[1]
         rows = np.arange(len(embeddings))
-        vectors = _encode_ranges(weights, embeddings, rows, offsets[:-1], offsets[1:])
+        vectors = _encode_ranges(weights, output_width, embeddings, rows, offsets[:-1], offsets[1:])
         yield batch.drop_columns("context").append_column("vector", vector_column(vectors))
 
 
-def _rank_prefixes(
-    model: Broadcast, k: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    weights, aids, embeddings = model.value
+def _rank_prefixes(shared: Broadcast, k: int, batches: Batches) -> Batches:
+    model = shared.value
     for batch in batches:
         history, offsets = ragged(batch["aids"])
+        rows, before = locate(model.aids, history)
         lengths, bounds = ragged(batch["lengths"])
         owners = spans(bounds[:-1], bounds[1:])[0]
-        rows, before = locate(aids, history)
-        others = batch.drop_columns(["aids", "lengths"])
+        starts, ends = before[offsets[owners]], before[offsets[owners] + lengths]
         for first in range(0, len(owners), _PREFIXES_AT_ONCE):
-            owner, length = (part[first : first + _PREFIXES_AT_ONCE] for part in (owners, lengths))
-            starts, ends = before[offsets[owner]], before[offsets[owner] + length]
-            known = np.flatnonzero(ends > starts)
-            seen = Exclusions(rows, starts[known], ends[known])
-            vectors = _encode_ranges(weights, embeddings, rows, seen.starts, seen.ends)
-            prefixes, items, _ = best_items(vectors, embeddings, seen, k)
-            ranked = list_column(aids[items], np.bincount(known[prefixes], minlength=len(owner)))
-            yield others.take(owner).append_column("length", pa.array(length)).append_column(
-                "ranked", ranked
+            run = slice(first, first + _PREFIXES_AT_ONCE)
+            yield (
+                batch.drop_columns(["aids", "lengths"])
+                .take(owners[run])
+                .append_column("length", pa.array(lengths[run]))
+                .append_column("ranked", model.rank(rows, starts[run], ends[run], k))
             )
 
 
@@ -130,7 +148,12 @@ def _without(rows: DataFrame, *columns: str) -> StructType:
 
 @dataclass(frozen=True)
 class SequenceModel:
-    """Encoder weights, and a table ``aid, embedding`` that serves both input and output."""
+    """Encoder weights, and a table of ``aid, embedding``.
+
+    Items are scored with the same embeddings, unless the table has an ``output_embedding``. If that
+    is one value wider than the encoder, its last value is the item's bias, and session vectors end
+    in a constant 1 to meet it.
+    """
 
     items: DataFrame
     weights: Weights
@@ -147,7 +170,7 @@ class SequenceModel:
             row.tensor: np.array(row.weights).reshape(row.n_rows, row.n_cols)
             for row in read_table(spark, folder, "encoder_weights").collect()
         }
-        return cls(read_table(spark, folder, "item_vectors"), weights, **limits)
+        return cls(spark.read.parquet(table_path(folder, "item_vectors")), weights, **limits)
 
     @property
     def max_length(self) -> int:
@@ -159,17 +182,42 @@ class SequenceModel:
         """The number of values in an embedding."""
         return self.weights["position"].shape[1]
 
-    @cached_property
+    @property
+    def outputs(self) -> DataFrame:
+        """``aid, embedding``: the vectors that items are scored with."""
+        return self.items.select("aid", F.col(self._output_column).alias("embedding"))
+
+    @property
     def n_items(self) -> int:
         """The size of the catalogue."""
-        return self.items.count()
+        return self._output_shape[0]
+
+    @property
+    def output_width(self) -> int:
+        """The number of values in a session vector."""
+        return self._output_shape[1] or self.width
+
+    @property
+    def _output_column(self) -> str:
+        return "output_embedding" if "output_embedding" in self.items.columns else "embedding"
+
+    @cached_property
+    def _output_shape(self) -> tuple[int, int | None]:
+        return tuple(self.outputs.agg(F.count("*"), F.max(F.size("embedding"))).first())
 
     @cached_property
     def _broadcast(self) -> Broadcast | None:
-        if self.n_items * (self.width + 1) * 8 > self.broadcast_bytes:
+        widths = {"embedding": self.width, self._output_column: self.output_width}
+        if self.n_items * (sum(widths.values()) + 1) * 8 > self.broadcast_bytes:
             return None
-        items = self.items.toArrow().sort_by("aid")
-        model = self.weights, items["aid"].to_numpy(), matrix(items["embedding"], self.width)
+        items = self.items.select("aid", *widths).toArrow().sort_by("aid")
+        vectors = {name: matrix(items[name], width) for name, width in widths.items()}
+        model = _InMemoryModel(
+            self.weights,
+            items["aid"].to_numpy(),
+            vectors["embedding"],
+            vectors[self._output_column],
+        )
         return self.items.sparkSession.sparkContext.broadcast(model)
 
     def encode(self, histories: DataFrame) -> DataFrame:
@@ -181,7 +229,8 @@ class SequenceModel:
         contexts = _last_known(histories, self.items, "embedding", self.max_length)
         contexts = histories.drop("aids").join(contexts, "session")
         return contexts.repartition(task_count(histories.sparkSession), "session").mapInArrow(
-            partial(_encode_contexts, self.weights), _without(contexts, "context").add(*vector)
+            partial(_encode_contexts, self.weights, self.output_width),
+            _without(contexts, "context").add(*vector),
         )
 
     def rank(self, histories: DataFrame, k: int) -> DataFrame:
@@ -205,9 +254,9 @@ class SequenceModel:
         prefixes = materialize(prefixes.drop("lengths"), "prefixes")
         seen = F.array_distinct("aids").alias("seen")
         queries = self.encode(prefixes.select(F.col("prefix").alias("session"), "aids", seen))
-        sides = (rows.withColumn("shard", F.lit(0)) for rows in (queries, self.items))
+        sides = (rows.withColumn("shard", F.lit(0)) for rows in (queries, self.outputs))
         lists = (
-            search_shards(*sides, prefixes.count(), k, self.width, self.tile_items)
+            search_shards(*sides, prefixes.count(), k, self.output_width, self.tile_items)
             .groupBy(F.col("session").alias("prefix"))
             .agg(collect_in_order("aid", "rank").alias("ranked"))
         )

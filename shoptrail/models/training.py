@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.execution import map_tiles, materialize, run_together, ship_by_value, task_count
+from shoptrail.functions.lists import chunks
+from shoptrail.functions.vectors import vector_sum
 from shoptrail.models.arrays import matrix, ragged, right_aligned, vector_column
 from shoptrail.models.encoder import LAYER_MAPS, LAYER_NORMS, Encoder, Weights, softmax
 from shoptrail.models.item_vectors import WIDTH, learn_item_vectors
@@ -63,16 +65,9 @@ def initial_weights(settings: TrainingSettings) -> Weights:
 
 
 def training_windows(histories: DataFrame, max_length: int) -> DataFrame:
-    """``session, start, aids``: windows that make every event but the first a target once."""
-    starts = F.sequence(F.lit(1), F.size("aids") - 1, F.lit(max_length))
-    return (
-        histories.where(F.size("aids") > 1)
-        .select(
-            "session",
-            F.transform(starts, lambda at: F.slice("aids", at, max_length + 1)).alias("windows"),
-        )
-        .select("session", F.posexplode_outer("windows").alias("start", "aids"))
-    )
+    """``session, window_no, aids``: windows that make each event but the first a target once."""
+    windows = F.posexplode(chunks(F.col("aids"), max_length, overlap=1)).alias("window_no", "aids")
+    return histories.select("session", windows).where(F.size("aids") > 1)
 
 
 def next_item_loss(
@@ -141,7 +136,7 @@ def _train_shard(
     """One pass over a shard. Input is sorted first, so a task that is run again learns the same."""
     random = np.random.default_rng([settings.seed, epoch, windows["tile"][0].as_py()])
     items = items.sort_by("aid")
-    windows = windows.sort_by([("session", "ascending"), ("start", "ascending")])
+    windows = windows.sort_by([("session", "ascending"), ("window_no", "ascending")])
     history, offsets = ragged(windows["aids"])
     rows, targets = np.searchsorted(items["aid"].to_numpy(), history), np.diff(offsets) - 1
 
@@ -173,9 +168,13 @@ def _train_shard(
 
 def _average_items(updates: DataFrame, width: int) -> DataFrame:
     """Each item's embedding, averaged over its shards by how often each of them saw it."""
-    means = (F.expr(f"sum(values[{axis}] * share) / sum(share)") for axis in range(width))
-    embedding = F.array(*means).cast("array<float>").alias("embedding")
-    return updates.dropna(subset="aid").groupBy("aid").agg(embedding)
+    sums = (
+        updates.dropna(subset="aid")
+        .groupBy("aid")
+        .agg(vector_sum("values", width, "share").alias("total"), F.sum("share").alias("shares"))
+    )
+    mean = F.transform("total", lambda value: (value / F.col("shares")).cast("float"))
+    return sums.select("aid", mean.alias("embedding"))
 
 
 def _average_tensors(updates: DataFrame) -> dict[str, np.ndarray]:
@@ -212,7 +211,7 @@ def train_sequence_model(
     # Small data still uses every core, as long as a shard keeps enough batches to learn from.
     busy_shards = min(tasks, math.ceil(n_targets / (100 * settings.batch_targets)))
     shards = max(busy_shards, math.ceil(n_targets / settings.shard_targets))
-    shard = F.pmod(F.xxhash64("session", "start"), F.lit(shards))
+    shard = F.pmod(F.xxhash64("session", "window_no"), F.lit(shards))
     windows = windows.withColumn("tile", shard.cast("int"))
     wanted = windows.select("tile", F.explode("aids").alias("aid")).distinct()
     wanted = materialize(wanted, "shard-items")

@@ -5,20 +5,19 @@ session gives at most 870 pairs however long it is, and the first shuffle carrie
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.execution import materialize, run_together
+from shoptrail.execution import materialize
 from shoptrail.functions import wide
 from shoptrail.functions.clock import DAY_MS
 from shoptrail.functions.lists import complete_events, in_time_order, of_types
 from shoptrail.operators.events import TAIL_EVENTS, time_bounds
 from shoptrail.operators.ordering import top_k, union_all
 from shoptrail.schemas import BUY_TYPES, CARTS, CLICKS, ORDERS
-from shoptrail.sources.parquet import replace_table
+from shoptrail.sources.parquet import replace_tables
 
 VISIT_WINDOW_MS = DAY_MS
 BUY_WINDOW_MS = 14 * DAY_MS
@@ -195,13 +194,8 @@ class Matrices:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Matrices":
         """The matrices that :meth:`store` wrote."""
-        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in cls.__dataclass_fields__))
+        return cls(*(spark.read.parquet(f"{folder}/{field.name}") for field in fields(cls)))
 
     def store(self, folder: str) -> "Matrices":
         """Write each matrix as its own dataset in place of an earlier one, and read them back."""
-        writes = (partial(replace_table, rows, f"{folder}/{name}") for name, rows in self.items())
-        return Matrices(*run_together(self.clicks.sparkSession, *writes))
-
-    def items(self) -> list[tuple[str, DataFrame]]:
-        """The matrices with their names."""
-        return list(vars(self).items())
+        return Matrices(**replace_tables(vars(self), folder))

@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import client_ts_or, event_time
 from shoptrail.functions.lists import collect_in_order, complete_events, in_time_order
 from shoptrail.operators.ordering import top_k
-from shoptrail.schemas import BUY_TYPES
+from shoptrail.schemas import BUY_TYPES, EVENT_FIELDS
 
 TAIL_EVENTS = 30
 
 
-def flatten_events(sessions: DataFrame) -> DataFrame:
-    """One row per list entry, unchanged. Sessions without entries disappear."""
-    entries = sessions.select("session", F.posexplode("events").alias("seq", "event"))
+def flatten_events(sessions: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """One row per list entry, unchanged. Sessions without entries disappear.
+
+    Spark reads every field of a list that it explodes, so name the ``fields`` that are needed.
+    """
+    wanted = F.arrays_zip(*(F.col("events")[name].alias(name) for name in fields))
+    entries = sessions.select("session", F.posexplode(wanted).alias("seq", "event"))
     return entries.select("session", F.col("seq").cast("long"), "event.*")
 
 

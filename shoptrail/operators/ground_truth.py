@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.lists import complete_events, in_time_order, of_types
-from shoptrail.schemas import CARTS, CLICKS, ORDERS
+from shoptrail.execution import task_count
+from shoptrail.functions.lists import chunks, complete_events, in_time_order, of_types
+from shoptrail.schemas import BUY_TYPES, CARTS, CLICKS, ORDERS
+
+# Longer sessions are labelled in pieces of this many events, spread over the cluster.
+PIECE_EVENTS = 2_000
 
 
 def _next_clicks(clicks: Column) -> Column:
@@ -24,12 +28,8 @@ def _last_occurrences(by_item: Column) -> Column:
     )
 
 
-def event_ground_truth(sessions: DataFrame) -> DataFrame:
-    """For each event but a session's last: the next click and all items carted or ordered later.
-
-    Nothing is shuffled or joined. A session is first reduced to where each bought item occurs last,
-    so an event's labels cost its session's distinct buys rather than the session's length.
-    """
+def _outlook(sessions: DataFrame) -> DataFrame:
+    """Per session: ``steps``, its events with their next clicks, and where each buy last occurs."""
     numbered = F.transform(
         in_time_order(complete_events("events")),
         lambda event, index: F.struct(
@@ -39,25 +39,42 @@ def event_ground_truth(sessions: DataFrame) -> DataFrame:
             event["type"].alias("type"),
         ),
     )
-
-    def later(kind: str) -> Column:
-        return F.filter(kind, lambda last: last["event_no"] > F.col("event.event_no"))["aid"]
-
     return (
         sessions.select("session", numbered.alias("events"))
         .select(
             "session",
             F.slice("events", 1, F.greatest(F.size("events") - 1, F.lit(0))).alias("event"),
             of_types("events", [CLICKS]).alias(CLICKS),
-            *(F.sort_array(of_types("events", [kind])).alias(kind) for kind in (CARTS, ORDERS)),
+            *(F.sort_array(of_types("events", [kind])).alias(kind) for kind in BUY_TYPES),
         )
         .select(
             "session",
-            "event",
-            _next_clicks(F.col(CLICKS)).alias("next_click"),
-            *(_last_occurrences(F.col(kind)).alias(kind) for kind in (CARTS, ORDERS)),
+            F.arrays_zip("event", _next_clicks(F.col(CLICKS)).alias("next_click")).alias("steps"),
+            *(_last_occurrences(F.col(kind)).alias(kind) for kind in BUY_TYPES),
         )
-        .select("session", CARTS, ORDERS, F.inline(F.arrays_zip("event", "next_click")))
+    )
+
+
+def event_ground_truth(sessions: DataFrame, piece_events: int = PIECE_EVENTS) -> DataFrame:
+    """For each event but a session's last: the next click and all items carted or ordered later.
+
+    A session is first reduced to where each bought item occurs last, so an event's labels cost its
+    session's distinct buys rather than the session's length. Ordinary sessions are not shuffled.
+    """
+
+    def later(kind: str) -> Column:
+        return F.filter(kind, lambda last: last["event_no"] > F.col("event.event_no"))["aid"]
+
+    is_long = F.size("events") > piece_events
+    pieces = (
+        _outlook(sessions.where(is_long))
+        .withColumn("steps", F.explode(chunks(F.col("steps"), piece_events)))
+        .repartition(task_count(sessions.sparkSession))
+    )
+    return (
+        pieces.unionByName(_outlook(sessions.where(~is_long)))
+        .select("session", *BUY_TYPES, F.inline_outer("steps"))
+        .dropna(subset="event")
         .select(
             "session",
             F.col("event.event_no").cast("long").alias("event_no"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shoptrail.execution import materialize
 from shoptrail.functions.arithmetic import percent, percent_of_total
 from shoptrail.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, period_start, shifted
-from shoptrail.functions.lists import or_empty, total
+from shoptrail.functions.lists import or_empty
+from shoptrail.functions.vectors import squared_length, vector_sum
 from shoptrail.operators.ordering import as_of_join, first_rows, union_all
 from shoptrail.operators.popularity import counts_by_type
 from shoptrail.operators.visits import SESSION_TTL_MS, active_sessions
@@ -197,20 +198,17 @@ def list_diversity(prediction_log: DataFrame, item_vectors: DataFrame) -> DataFr
     less n. So each list needs one vector sum and no pairs.
     """
     width = item_vectors.agg(F.max(F.size("embedding"))).first()[0] or 0
-    norm = F.sqrt(total(F.transform("embedding", lambda value: value.cast("double") * value)))
-    directions = materialize(item_vectors.withColumn("norm", norm), "item-norms")
+    scale = F.try_divide(F.lit(1.0), F.sqrt(squared_length(F.col("embedding"))))
+    directions = materialize(item_vectors.withColumn("scale", scale), "item-scales")
 
     size = F.count("*")
-    sums = [F.sum(F.col("embedding")[axis] / F.col("norm")) for axis in range(width)]
-    squared_length = total(
-        F.transform(F.array(*sums).cast("array<double>"), lambda part: part * part)
-    )
+    cosines = squared_length(vector_sum("embedding", width, "scale")) - size
     return (
         _predicted_lists(prediction_log)
         .withColumn("aid", F.explode(F.array_distinct("aids")))
-        .join(directions.where(F.col("norm") > 0), "aid")
+        .join(directions.dropna(subset="scale"), "aid")
         .groupBy("id", "model_used", "objective")
-        .agg((1 - F.try_divide(squared_length - size, size * (size - 1))).alias("diversity"))
+        .agg((1 - F.try_divide(cosines, size * (size - 1))).alias("diversity"))
         .groupBy("model_used", "objective")
         .agg(F.count("diversity").alias("n_lists"), F.avg("diversity").alias("avg_diversity"))
         .where(F.col("n_lists") > 0)

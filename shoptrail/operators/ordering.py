@@ -12,6 +12,9 @@ from shoptrail.functions.clock import HOUR_MS, period_start
 # The number of one key's rows that a time slice is meant to hold.
 SLICE_ROWS = 2_000
 
+# A key's slice summaries meet in one task, so their number must not grow with its rows for ever.
+MAX_SLICES_PER_PERIOD = 1_000
+
 # Only the most crowded periods are cut finer, which bounds the table that describes the cuts. Any
 # other period then holds less than one part in this many of all rows.
 MAX_CROWDED_PERIODS = 20_000
@@ -92,12 +95,13 @@ def with_time_slices(
     micros = F.unix_micros(time)
     rows = rows.withColumn("slice", F.unix_micros(period_start(F.col(time), period_ms)))
     span = F.max(micros) - F.min(micros) + 1
+    slices = F.least(F.ceil(F.count("*") / slice_rows), F.lit(MAX_SLICES_PER_PERIOD))
     crowded = (
         rows.groupBy(key, "slice")
         .agg(
             F.count("*").alias("size"),
             F.min(micros).alias("crowd_start"),
-            F.ceil(span / F.ceil(F.count("*") / slice_rows)).alias("crowd_step"),
+            F.ceil(span / slices).alias("crowd_step"),
         )
         .where(F.col("size") > slice_rows)
         .orderBy(F.desc("size"), key, "slice")

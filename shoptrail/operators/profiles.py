@@ -27,7 +27,8 @@ def per_dataset(
 
 def dataset_stats(sessions: DataFrame) -> DataFrame:
     """One row: sessions, distinct items, events by type, and events per 100 session-item cells."""
-    entries = sessions.select(F.posexplode_outer("events").alias("seq", "event"))
+    needed = F.arrays_zip(*(F.col("events")[name].alias(name) for name in ("aid", "type")))
+    entries = sessions.select(F.posexplode_outer(needed).alias("seq", "event"))
     counts = [
         F.count_if(F.coalesce("seq", F.lit(0)) == 0).alias("sessions"),
         F.count_distinct("event.aid").alias("n_items"),

@@ -1,13 +1,12 @@
 """A reproducible split by time into training sessions, validation inputs and labels."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.execution import materialize, run_together
+from shoptrail.execution import materialize
 from shoptrail.functions.arithmetic import percent
 from shoptrail.functions.clock import DAY_MS
 from shoptrail.functions.lists import (
@@ -21,7 +20,7 @@ from shoptrail.operators.events import flatten_events, nest_sessions, time_bound
 from shoptrail.operators.ordering import union_all
 from shoptrail.operators.profiles import per_dataset
 from shoptrail.schemas import CARTS, CLICKS, ORDERS
-from shoptrail.sources.parquet import read_sessions, replace_table
+from shoptrail.sources.parquet import read_sessions, replace_tables
 
 TEST_DAYS = 7
 SEED = 42
@@ -124,9 +123,7 @@ class Split:
 
     def store(self, folder: str) -> "Split":
         """Write the tables as zstd Parquet in place of earlier ones, and read them back."""
-        tables = vars(self).items()
-        writes = (partial(replace_table, rows, f"{folder}/{name}") for name, rows in tables)
-        return Split(*run_together(self.train_sessions.sparkSession, *writes))
+        return Split(**replace_tables(vars(self), folder))
 
     def labelled_inputs(self) -> DataFrame:
         """Each validation input with its three labels as columns."""
@@ -161,7 +158,9 @@ def audit_split(split: Split) -> DataFrame:
         return counts.unpivot([], list(checks), "check_name", "violations")
 
     ids = _membership("session", train=train, inputs=inputs, labels=split.valid_labels)
-    items = _membership("aid", train=flatten_events(train), inputs=flatten_events(inputs))
+    items = _membership(
+        "aid", train=flatten_events(train, ["aid"]), inputs=flatten_events(inputs, ["aid"])
+    )
     results = [
         violations(ids, ids_match=in_inputs != F.col("labels"), no_overlap=in_train & in_inputs),
         violations(train, train_not_empty=is_empty),

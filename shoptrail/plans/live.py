@@ -132,6 +132,20 @@ def anomaly_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.anomaly_breakdown(alerts.detect_anomalies(_stored_events(spark, data_dir)))
 
 
+def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest 50 alerts of the three detectors, for the dashboard's alert feed."""
+    newest_by = ["detected_at", "anomaly_type", "session_id", "msg_id"]
+    raised = alerts.detect_anomalies(_stored_events(spark, data_dir))
+    return monitoring.latest_rows(raised.select(*newest_by, "details"), newest_by, 50)
+
+
+def backtest_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hit rate that each of today's models would have had on the stored requests."""
+    requests = messages.validate_requests(spread_table(spark, data_dir, _REQUESTS))
+    hits = serving.backtest(messages.accepted_events(requests), hybrid_recommender(spark, data_dir))
+    return monitoring.hit_rate_stats(hits, "model_used", "event_type")
+
+
 def funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's funnel chart, from the session export and the newest live minute."""
     batch = funnels.session_funnel(export_activity(spark, data_dir))

@@ -94,6 +94,14 @@ FROM (SELECT *, row_number() OVER (ORDER BY detected_at DESC, anomaly_type) AS r
 GROUP BY anomaly_type
 """
 
+RECENT_ALERTS = f"""
+SELECT row_number() OVER (
+           ORDER BY detected_at DESC, anomaly_type DESC, session_id DESC, msg_id DESC
+       )::INT AS recency,
+       detected_at, anomaly_type, session_id, msg_id, details
+FROM ({_ALL_ALERTS}) QUALIFY recency <= 50
+"""
+
 LATEST_VISITS = f"""
 SELECT session_id, count(*) AS session_length, min(arrived_at) AS started_at,
        max(arrived_at) + INTERVAL 30 MINUTE AS expires_at,

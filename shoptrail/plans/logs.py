@@ -55,6 +55,12 @@ def hourly_stats_to_database(
     return logs.publish_hourly_stats(spark, table_path(data_dir, "collected_events"), url)
 
 
+def recent_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest 24 hours that had traffic, for the dashboard's traffic chart."""
+    hourly = traffic.hourly_log_stats(_event_log(spark, data_dir))
+    return monitoring.latest_rows(hourly, ["window_start"], 24)
+
+
 def approximate_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct sessions and items per hour, per day and overall."""
     return traffic.approximate_reach_rollup(_event_log(spark, data_dir))

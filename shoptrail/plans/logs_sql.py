@@ -51,6 +51,11 @@ SELECT date_trunc('hour', created_at) AS window_start, window_start + INTERVAL 1
 FROM collected_events GROUP BY window_start
 """
 
+RECENT_HOURLY_TRAFFIC = f"""
+SELECT row_number() OVER (ORDER BY window_start DESC)::INT AS recency, *
+FROM ({HOURLY_LOG_STATS}) QUALIFY recency <= 24
+"""
+
 EXACT_REACH = """
 SELECT grain, min(date_trunc(if(grain = 'hour', 'hour', 'day'), created_at)) AS period_start,
        count(*) AS total_events,

@@ -35,7 +35,8 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of event types in the history, the recent sessions and the event log."""
     datasets = {
-        name: events.flatten_events(rows) for name, rows in _both_datasets(spark, data_dir).items()
+        name: events.flatten_events(rows, ["type"])
+        for name, rows in _both_datasets(spark, data_dir).items()
     }
     datasets["collected"] = events.logged_events(read_table(spark, data_dir, "collected_events"))
     return profiles.per_dataset(profiles.event_type_counts, datasets)
@@ -53,17 +54,18 @@ def session_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_long_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5,000 items with the most events in the history."""
-    return popularity.item_long_tail(events.flatten_events(_history(spark, data_dir)))
+    return popularity.item_long_tail(events.flatten_events(_history(spark, data_dir), ["aid"]))
 
 
 def item_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalogue ranked by events, with cumulative shares."""
-    return popularity.item_pareto(events.flatten_events(_history(spark, data_dir)))
+    return popularity.item_pareto(events.flatten_events(_history(spark, data_dir), ["aid"]))
 
 
 def hour_of_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's events per UTC hour of day and type."""
-    return profiles.hour_of_day_counts(events.flatten_events(_history(spark, data_dir)))
+    timed = events.flatten_events(_history(spark, data_dir), ["ts", "type"])
+    return profiles.hour_of_day_counts(timed)
 
 
 def behaviour_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,10 @@ def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_histories(spread_table(spark, data_dir, "recent_sessions"))
 
 
+def _history_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flatten_events(read_table(spark, data_dir, "history_sessions"), ["aid", "type"])
+
+
 def _matrices(spark: SparkSession, data_dir: str) -> covisitation.Matrices:
     return covisitation.Matrices.from_sessions(spread_table(spark, data_dir, "history_sessions"))
 
@@ -27,7 +31,7 @@ def _matrices(spark: SparkSession, data_dir: str) -> covisitation.Matrices:
 def hybrid_recommender(spark: SparkSession, data_dir: str) -> recommend.HybridRecommender:
     """Store the history's matrices and popular items, and load them with the supplied model."""
     folder = scratch_dir(spark, "recommender")
-    events = flatten_events(read_table(spark, data_dir, "history_sessions"))
+    events = _history_events(spark, data_dir)
     run_together(
         spark,
         lambda: _matrices(spark, data_dir).store(folder),
@@ -56,7 +60,7 @@ def recommend_buys(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists for the recent sessions with under three events: co-visitation, then popular items."""
     pool = recommend.POPULAR_POOL_FACTOR * recommend.LIST_SIZE
-    popular = popular_items(flatten_events(read_table(spark, data_dir, "history_sessions")), pool)
+    popular = popular_items(_history_events(spark, data_dir), pool)
     matrices, lists = run_together(
         spark,
         lambda: _matrices(spark, data_dir),

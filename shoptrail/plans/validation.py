@@ -24,7 +24,7 @@ def stored_split(spark: SparkSession, data_dir: str) -> str:
 
 
 def _split(spark: SparkSession, data_dir: str) -> split.Split:
-    return split.Split.from_sessions(spread_table(spark, data_dir, "history_sessions"))
+    return split.Split.from_sessions(read_table(spark, data_dir, "history_sessions"))
 
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +44,12 @@ def train_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.train_sessions(spread_table(spark, data_dir, "history_sessions"), split_ts)
 
 
+def validation_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uncut sessions of the last seven days, reduced to the items known before then."""
+    history = read_table(spark, data_dir, "history_sessions")
+    return split.validation_sessions(history, split.split_time(history))
+
+
 def audit_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six soundness checks of the stored split."""
     return audit_stored_split(spark, stored_split(spark, data_dir))
@@ -84,7 +90,7 @@ def validate_covisitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores, per objective and cut-off, of matrices built from the training sessions alone."""
     data = _split(spark, data_dir)
     lists = recommend.recommend_covisitation(
-        item_histories(data.valid_inputs), Matrices.from_sessions(data.train_sessions)
+        item_histories(data.valid_inputs), Matrices.from_sessions(spread(data.train_sessions))
     )
     return evaluation.evaluate_objectives(lists, data.valid_labels)
 
@@ -98,7 +104,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: popular_lists(
             popular_items(flatten_events(data.train_sessions)), recommend.LIST_SIZE
         ),
-        lambda: Matrices.from_sessions(data.train_sessions),
+        lambda: Matrices.from_sessions(spread(data.train_sessions)),
         lambda: SequenceModel.load(spark, data_dir),
     )
     lists = {

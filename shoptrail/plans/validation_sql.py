@@ -15,16 +15,23 @@ SELECT session, list(struct_pack(aid, ts, type) ORDER BY ts, seq) AS events
 FROM ({_TIMED}) WHERE ts < split_ts GROUP BY session HAVING count(*) >= 2
 """
 
+_VALIDATION_EVENTS = f"""
+WITH timed AS ({_TIMED})
+SELECT *, row_number() OVER (PARTITION BY session ORDER BY ts, seq) AS event_no,
+       count(*) OVER (PARTITION BY session) AS n
+FROM (FROM timed QUALIFY min(ts) OVER (PARTITION BY session) > split_ts)
+WHERE aid IN (SELECT aid FROM timed WHERE ts < split_ts) QUALIFY n >= 2
+"""
+
+VALIDATION_SESSIONS = f"""
+SELECT session, list(struct_pack(aid, ts, type) ORDER BY event_no) AS events
+FROM ({_VALIDATION_EVENTS}) GROUP BY session
+"""
+
 LABELLED_INPUTS = f"""
-WITH timed AS ({_TIMED}),
-kept AS (
-    SELECT *, row_number() OVER (PARTITION BY session ORDER BY ts, seq) AS event_no,
-           count(*) OVER (PARTITION BY session) AS n
-    FROM (FROM timed QUALIFY min(ts) OVER (PARTITION BY session) > split_ts)
-    WHERE aid IN (SELECT aid FROM timed WHERE ts < split_ts) QUALIFY n >= 2),
-cut AS (
+WITH cut AS (
     SELECT *, event_no > 1 + ('0x' || md5('42:' || session)[:8])::BIGINT % (n - 1) AS later
-    FROM kept)
+    FROM ({_VALIDATION_EVENTS}))
 SELECT session, list(struct_pack(aid, ts, type) ORDER BY event_no) FILTER (NOT later) AS events,
        arg_min(aid, event_no) FILTER (later AND type = 'clicks') AS click_label,
        coalesce(list(DISTINCT aid ORDER BY aid) FILTER (later AND type = 'carts'), [])

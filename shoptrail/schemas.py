@@ -13,6 +13,7 @@ EVENT_TYPES = (CLICKS, CARTS, ORDERS)
 BUY_TYPES = (CARTS, ORDERS)
 PREDICTED_LISTS = tuple(f"predicted_{objective}" for objective in EVENT_TYPES)
 
+EVENT_FIELDS = ("aid", "ts", "type")
 EVENT_LIST = "ARRAY<STRUCT<aid: BIGINT, ts: BIGINT, type: STRING>>"
 SESSIONS = f"session BIGINT, events {EVENT_LIST}"
 LABELS = (

@@ -1,10 +1,12 @@
 """Parquet tables on any file system that Spark can reach."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from shoptrail import schemas
+from shoptrail.execution import run_together
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,6 +41,13 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Store several tables side by side, each under its name in a folder, and read them back."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(replace_table, rows, f"{folder}/{name}") for name, rows in tables.items())
+    return dict(zip(tables, run_together(spark, *writes)))
+
+
 def append_missing(
     rows: DataFrame,
     path: str,

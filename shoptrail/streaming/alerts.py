@@ -1,5 +1,7 @@
 """Live anomaly detectors. All write to the table ``anomaly_logs``, and all also run on tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +26,6 @@ CLICK_FRAUD = "CLICK_FRAUD"
 MAX_CART_ITEMS = 50
 FRAUD_CLICKS = 5
 
-BOT_QUERY = "Anomaly-Detection-Query"
 ANOMALY_LOGS = "anomaly_logs"
 
 _OPTIONAL_COLUMNS = {"msg_id": "long", "aid": "long", "details": "string"}
@@ -116,16 +117,14 @@ def _log(home: StreamHome, anomaly_type: str, alerts: DataFrame, batch_id: int)
 
 
 def start_bot_alerts(
-    messages: DataFrame, home: StreamHome, limit: int = BOT_EVENTS_PER_MINUTE
+    messages: DataFrame,
+    home: StreamHome,
+    limit: int = BOT_EVENTS_PER_MINUTE,
+    title: str | None = None,
 ) -> StreamingQuery:
     """Raise bot alerts, and revise them as their counts grow."""
     alerts = bot_alerts(valid_events(messages), limit)
-    return home.start(
-        BOT_QUERY,
-        alerts,
-        lambda batch, batch_id: _log(home, BOT_TRAFFIC, batch, batch_id),
-        "update",
-    )
+    return home.start("bot-alerts", alerts, partial(_log, home, BOT_TRAFFIC), "update", title)
 
 
 def start_large_cart_alerts(
@@ -140,9 +139,8 @@ def start_large_cart_alerts(
         cart = _first_cart_items(numbered, limit + 1).drop("item_no")
         return cart.where(~among_last(1)).unionByName(numbered.where(among_last(1)))
 
-    return VisitJob("Large-Cart-Query", emit, remember).start(
-        valid_events(messages).drop("ts"), home
-    )
+    job = VisitJob("large-cart", emit, remember)
+    return job.start(valid_events(messages).drop("ts"), home)
 
 
 def start_click_fraud_alerts(
@@ -153,7 +151,7 @@ def start_click_fraud_alerts(
     def emit(numbered: DataFrame, batch_id: int) -> None:
         _log(home, CLICK_FRAUD, click_fraud_alerts(numbered, clicks), batch_id)
 
-    job = VisitJob("Click-Fraud-Query", emit, lambda numbered: numbered.where(among_last(clicks)))
+    job = VisitJob("click-fraud", emit, lambda numbered: numbered.where(among_last(clicks)))
     return job.start(valid_events(messages).drop("ts"), home)
 
 

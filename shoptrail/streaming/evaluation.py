@@ -156,7 +156,7 @@ def start_list_evaluation(
 
     predictions = decode_predictions(prediction_messages)
     return _start_matching(
-        "List-Evaluation-Query", valid_events(event_messages), predictions, home, emit
+        "list-evaluation", valid_events(event_messages), predictions, home, emit
     )
 
 
@@ -172,7 +172,7 @@ def start_click_evaluation(
 
     predictions = decode_predictions(prediction_messages, CLICKS)
     return _start_matching(
-        "Click-Evaluation-Query", valid_events(event_messages), predictions, home, emit
+        "click-evaluation", valid_events(event_messages), predictions, home, emit
     )
 
 

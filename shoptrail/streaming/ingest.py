@@ -39,7 +39,7 @@ def start_ingest(requests: DataFrame, home: StreamHome) -> StreamingQuery:
                 lambda: home.topic(EVENT_TOPIC).publish(messages, batch_id),
             )
 
-    return home.start("Ingest-Query", validate_requests(requests), handle)
+    return home.start("ingest", validate_requests(requests), handle)
 
 
 def read_ingested(spark: SparkSession, home: StreamHome) -> DataFrame:
@@ -60,7 +60,7 @@ def start_decoding(messages: DataFrame, home: StreamHome) -> StreamingQuery:
                 lambda: home.table(BAD_MESSAGES).write(bad, batch_id),
             )
 
-    return home.start("Decode-Query", decode_events(messages), handle)
+    return home.start("decode", decode_events(messages), handle)
 
 
 def read_decoded(spark: SparkSession, home: StreamHome) -> DataFrame:

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from shoptrail.operators.ordering import union_all
-from shoptrail.streaming.alerts import BOT_QUERY, BOT_TRAFFIC, read_alerts, start_bot_alerts
+from shoptrail.operators.ordering import top_k, union_all
+from shoptrail.streaming.alerts import BOT_TRAFFIC, read_alerts, start_bot_alerts
 from shoptrail.streaming.runtime import StreamHome
-from shoptrail.streaming.windows import FUNNEL_QUERY, read_live_funnel, start_live_funnel
+from shoptrail.streaming.windows import read_live_funnel, start_live_funnel
+
+FUNNEL_QUERY = "Global-Stats-Query"
+BOT_QUERY = "Anomaly-Detection-Query"
 
 PROGRESS_TABLE = "spark_metrics"
 PROGRESS_SCHEMA = (
@@ -99,8 +102,8 @@ class LiveMonitoring:
         self._streams.addListener(self._progress)
         self.queries: list[StreamingQuery] = []
         try:
-            for start in (start_live_funnel, start_bot_alerts):
-                self.queries.append(start(messages, home))
+            self.queries.append(start_live_funnel(messages, home, title=FUNNEL_QUERY))
+            self.queries.append(start_bot_alerts(messages, home, title=BOT_QUERY))
         except Exception:
             self.stop()
             raise
@@ -124,7 +127,7 @@ class LiveMonitoring:
 def read_progress(spark: SparkSession, home: StreamHome) -> DataFrame:
     """One row per query and micro-batch, even if a restart ran the micro-batch twice."""
     logged = spark.read.parquet(home.table(PROGRESS_TABLE).path)
-    return logged.dropDuplicates(["query_id", "batch_id"])
+    return top_k(logged, ["query_id", "batch_id"], [F.desc("started_at")], 1).drop("rank")
 
 
 def monitoring_summary(spark: SparkSession, home: StreamHome) -> DataFrame:

@@ -6,9 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.functions.clock import MINUTE_MS
 from shoptrail.sources.topics import FolderTopic, KafkaTopic, Topic
 from shoptrail.sources.versioned import BatchTable, Snapshots
 
+# How long state is kept for late messages after its window or visit has ended.
+LATENESS_MS = 2 * MINUTE_MS
+
 
 @dataclass(frozen=True)
 class StreamHome:
@@ -46,11 +50,15 @@ class StreamHome:
         stream: DataFrame,
         handle_batch: Callable[[DataFrame, int], object],
         output_mode: str = "append",
+        title: str | None = None,
     ) -> StreamingQuery:
-        """Start a named, checkpointed query that gives each micro-batch to ``handle_batch``."""
+        """Start a query that gives each micro-batch to ``handle_batch``.
+
+        ``name`` identifies its checkpoint, and also the running query unless it has a ``title``.
+        """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            stream.writeStream.queryName(name)
+            stream.writeStream.queryName(title or name)
             .outputMode(output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
             .trigger(**trigger)

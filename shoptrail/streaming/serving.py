@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.execution import run_together, task_count
+from shoptrail.execution import materialize, run_together, task_count
 from shoptrail.functions.arithmetic import floor_div
 from shoptrail.functions.lists import collect_in_order, or_empty
 from shoptrail.models.sequence import SequenceModel
@@ -126,7 +126,7 @@ def recommend_per_event(
 def offers(predictions: DataFrame) -> DataFrame:
     """What was ``offered`` to each visit ahead of the event at ``position``."""
     next_position = (F.col("session_length") + 1).alias("position")
-    return predictions.select(*VISIT, next_position, offered_items().alias("offered"))
+    return predictions.select(*VISIT, next_position, "model_used", offered_items().alias("offered"))
 
 
 def hit_checks(numbered: DataFrame, offered: DataFrame) -> DataFrame:
@@ -137,11 +137,22 @@ def hit_checks(numbered: DataFrame, offered: DataFrame) -> DataFrame:
         "session_id",
         "aid",
         F.col("type").alias("event_type"),
+        "model_used",
         F.array_contains("offered", F.col("aid")).alias("is_hit"),
         F.col("arrived_at").alias("created_at"),
     )
 
 
+def backtest(events: DataFrame, recommender: HybridRecommender) -> DataFrame:
+    """The hit checks that serving a stored table of events would have logged.
+
+    This tries new matrices or weights on real traffic before they go live.
+    """
+    events = materialize(events, "backtest-events")
+    numbered = materialize(number_steps(events, None, recommender.model), "numbered-events")
+    return hit_checks(numbered, offers(recommend_per_event(numbered, recommender)))
+
+
 def start_serving(
     requests: DataFrame, home: StreamHome, recommender: HybridRecommender
 ) -> StreamingQuery:
@@ -177,7 +188,7 @@ def start_serving(
         firsts = top_k(numbered.where(is_known), [*VISIT, "aid"], ["position"], 1).drop("rank")
         return numbered.where(is_recent).unionByName(firsts.where(~is_recent))
 
-    job = VisitJob("Serving-Query", emit, remember, partial(number_steps, model=recommender.model))
+    job = VisitJob("serving", emit, remember, partial(number_steps, model=recommender.model))
     return job.start(accepted_events(validate_requests(requests)).drop("ts"), home)
 
 

@@ -3,8 +3,11 @@
 A state function keyed by session would send all of a crawler's events through one Python call in
 one task. Instead every micro-batch is numbered by :func:`shoptrail.operators.visits.number_events`,
 which splits hot sessions, and the state is a table: the few numbered events of each open visit that
-the job will need again. A session's events must come in ``arrived_at, msg_id`` order from one
-micro-batch to the next, as they do from a topic keyed by session; order within one is free.
+the job will need again.
+
+Order within a micro-batch is free. From one to the next, a session's events must come in
+``arrived_at, msg_id`` order, as they do from a topic keyed by session, and no partition of the
+topic may be read more than two minutes behind the others.
 """
 
 from collections.abc import Callable
@@ -16,13 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.execution import cached, run_together
 from shoptrail.functions.arithmetic import rate
-from shoptrail.functions.clock import day_of_week, hour_of_day, seconds_between
+from shoptrail.functions.clock import day_of_week, hour_of_day, seconds_between, shifted
 from shoptrail.functions.lists import collect_in_order
 from shoptrail.models.sequence import MAX_LENGTH
 from shoptrail.operators.visits import number_events
 from shoptrail.schemas import CARTS, CLICKS
 from shoptrail.sources.messages import encode_messages, valid_events
-from shoptrail.streaming.runtime import StreamHome
+from shoptrail.streaming.runtime import LATENESS_MS, StreamHome
 
 LIVE_SESSIONS = "live_sessions"
 ENRICHED_EVENTS = "enriched_events"
@@ -51,12 +54,13 @@ class VisitJob:
     def start(self, events: DataFrame, home: StreamHome) -> StreamingQuery:
         """Run the job on a stream of ``msg_id, arrived_at, session_id`` and any further columns."""
         state = home.state(self.name)
+        kept_until = shifted(F.col("expires_at"), LATENESS_MS)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
             with cached(batch), cached(self.number(batch, state.before(spark, batch_id))) as rows:
                 now = rows.agg(F.unix_micros(F.max("arrived_at"))).first()[0] or 0
-                numbered = rows.withColumn("is_open", F.unix_micros("expires_at") >= now)
+                numbered = rows.withColumn("is_open", F.unix_micros(kept_until) >= now)
                 run_together(
                     spark,
                     lambda: self.emit(numbered, batch_id),
@@ -88,7 +92,7 @@ def start_session_state(
 ) -> StreamingQuery:
     """Keep the table of live sessions current."""
     job = VisitJob(
-        "Session-State-Query",
+        "session-state",
         lambda numbered, batch_id: home.table(LIVE_SESSIONS).write(
             session_state(numbered, recent), batch_id
         ),
@@ -102,6 +106,11 @@ def read_session_state(spark: SparkSession, home: StreamHome) -> DataFrame:
     return home.table(LIVE_SESSIONS).latest(spark, ["session_id"])
 
 
+def count_live_sessions(session_table: DataFrame, as_of: Column) -> DataFrame:
+    """One row: the sessions of :func:`read_session_state` that have not expired by ``as_of``."""
+    return session_table.agg(F.count_if(F.col("expires_at") >= as_of).alias("active_sessions"))
+
+
 def number_with_type_counts(events: DataFrame, carried: DataFrame | None = None) -> DataFrame:
     """Number events with the running click and cart counts that :func:`enriched_events` needs."""
     counters = {f"n_{kind}": F.col("type") == kind for kind in (CLICKS, CARTS)}
@@ -132,7 +141,7 @@ def start_enrichment(messages: DataFrame, home: StreamHome) -> StreamingQuery:
         home.topic(ENRICHED_TOPIC).publish(encode_messages(enriched, "session_id"), batch_id)
 
     job = VisitJob(
-        "Enrichment-Query",
+        "enrichment",
         emit,
         lambda numbered: numbered.where(among_last(1)),
         number_with_type_counts,

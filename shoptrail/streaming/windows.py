@@ -11,12 +11,10 @@ from shoptrail.operators.ordering import top_k
 from shoptrail.operators.traffic import SKETCH_BITS
 from shoptrail.schemas import EVENT_TYPES
 from shoptrail.sources.messages import valid_events
-from shoptrail.streaming.runtime import StreamHome
+from shoptrail.streaming.runtime import LATENESS_MS, StreamHome
 
-LATENESS_MS = 2 * MINUTE_MS
 TRENDING_WINDOW_MS = 5 * MINUTE_MS
 
-FUNNEL_QUERY = "Global-Stats-Query"
 MINUTE_STATS = "stats_minutely"
 TRENDING_ITEMS = "trending_items"
 
@@ -73,10 +71,12 @@ def window_funnel(events: DataFrame, width_ms: int = MINUTE_MS, exact: bool = Fa
     )
 
 
-def start_live_funnel(messages: DataFrame, home: StreamHome) -> StreamingQuery:
+def start_live_funnel(
+    messages: DataFrame, home: StreamHome, title: str | None = None
+) -> StreamingQuery:
     """Keep the per-minute funnel table current, revising minutes as their messages arrive."""
     revisions = window_funnel(valid_events(messages))
-    return home.start(FUNNEL_QUERY, revisions, home.table(MINUTE_STATS).write, "update")
+    return home.start("live-funnel", revisions, home.table(MINUTE_STATS).write, "update", title)
 
 
 def read_live_funnel(spark: SparkSession, home: StreamHome) -> DataFrame:
@@ -113,7 +113,7 @@ def start_trending_items(
             )
 
     counts = by_window(valid_events(messages), width_ms, "aid").count()
-    return home.start("Trending-Items-Query", counts, handle, "update")
+    return home.start("trending-items", counts, handle, "update")
 
 
 def read_trending_items(spark: SparkSession, home: StreamHome) -> DataFrame:

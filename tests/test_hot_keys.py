@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import HOUR_MS
 from shoptrail.operators import affinity, baskets, ordering
+from shoptrail.operators.ground_truth import event_ground_truth
 from shoptrail.operators.visits import number_events
-from shoptrail.plans import item_graph_sql, live_sql
+from shoptrail.plans import item_graph_sql, live_sql, validation_sql
 from shoptrail.sources.messages import valid_events
 from shoptrail.sources.parquet import read_table
 from shoptrail.streaming.alerts import click_fraud_alerts
@@ -71,6 +72,11 @@ def test_numbering_is_the_same_however_finely_sessions_are_sliced(spark, awkward
     )
 
 
+def test_long_sessions_get_the_same_labels_in_pieces(spark, awkward_shop):
+    labels = event_ground_truth(read_table(spark, awkward_shop, "history_sessions"), piece_events=3)
+    assert_same_rows(labels, run_sql(validation_sql.EVENT_GROUND_TRUTH, awkward_shop))
+
+
 def test_running_totals_split_a_tie_that_holds_most_rows(spark):
     values = [9, 4, 4, *[1] * 2000]
     rows = frame(spark, enumerate(values), "id BIGINT, value BIGINT")

@@ -54,6 +54,7 @@ STATED_RESULTS = {
     item_graph.item_affinity_groups: item_graph_sql.AFFINITY_GROUPS,
     validation.train_validation_split: validation_sql.LABELLED_INPUTS,
     validation.train_sessions: validation_sql.TRAIN_SESSIONS,
+    validation.validation_sessions: validation_sql.VALIDATION_SESSIONS,
     validation.audit_split: validation_sql.SPLIT_AUDIT,
     validation.split_profile: validation_sql.SPLIT_PROFILE,
     validation.label_coverage: validation_sql.LABEL_COVERAGE,
@@ -71,6 +72,7 @@ STATED_RESULTS = {
     logs.collected_visits: logs_sql.VISITS,
     logs.active_sessions_over_time: logs_sql.ACTIVE_SESSIONS_PER_MINUTE,
     logs.hourly_stats_to_database: logs_sql.HOURLY_LOG_STATS,
+    logs.recent_hourly_traffic: logs_sql.RECENT_HOURLY_TRAFFIC,
     logs.traffic_spikes: logs_sql.TRAFFIC_SPIKES,
     logs.session_duration_outliers: logs_sql.DURATION_OUTLIERS,
     logs.archive_logs_by_day: logs_sql.LOG_ROWS_PER_DAY,
@@ -95,6 +97,7 @@ STATED_RESULTS = {
     live.online_click_evaluation_stream: live_sql.CLICK_OUTCOMES,
     live.evaluation_delay_stats: live_sql.EVALUATION_DELAY_STATS,
     live.anomaly_breakdown: live_sql.ANOMALY_BREAKDOWN,
+    live.recent_alerts: live_sql.RECENT_ALERTS,
     live.funnel_stages: live_sql.FUNNEL_STAGES,
     live.session_histories: live_sql.SESSION_HISTORIES,
 }

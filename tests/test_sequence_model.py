@@ -60,6 +60,21 @@ def test_lists_get_short_when_the_catalogue_runs_out(spark, awkward_shop, limits
     assert [sorted(aids) for _, aids in rows_of(ranked)] == [[], catalogue[:3], [], []]
 
 
+@pytest.mark.parametrize("limits", [{}, {"broadcast_bytes": 0}], ids=["broadcast", "sharded"])
+def test_a_model_may_score_with_its_own_output_embeddings_and_biases(spark, awkward_shop, limits):
+    brute, history = BruteForce(awkward_shop), [1, 2]
+    outputs = np.random.default_rng(0).normal(size=(len(brute.aids), 33)).astype(np.float32)
+    rows = zip(brute.aids.tolist(), brute.matrix.tolist(), outputs.tolist())
+    items = frame(spark, rows, f"{schemas.ITEM_VECTORS}, output_embedding ARRAY<FLOAT>")
+    model = SequenceModel(items, SequenceModel.load(spark, awkward_shop).weights, **limits)
+
+    scores = outputs[:, :32] @ brute.vector(history) + outputs[:, 32]
+    best = [aid for aid in brute.aids[np.argsort(-scores)].tolist() if aid not in history][:20]
+    recent = frame(spark, [(7, history)], HISTORIES)
+    assert rows_of(model.rank(recent, 20)) == [(7, best)]
+    assert [row[2] for row in rows_of(approximate_best_items(recent, model))] == best
+
+
 def check_retrieval(rows, shop) -> float:
     """Check everything about retrieved items that is exact, and return their mean recall."""
     brute, found, recalls = BruteForce(shop), defaultdict(list), []

@@ -1,12 +1,14 @@
 """The streaming jobs give the same results however their input is batched or interrupted."""
 
 import json
+from collections import defaultdict
 from datetime import timedelta
-from functools import partial
+from functools import cache, partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.functions.clock import MINUTE_MS
@@ -108,6 +110,7 @@ def rough_ride(configured, monkeypatch):
     assert not failures_due
 
 
+@cache
 def expected_answers(shop) -> list[tuple]:
     answers, visits = [], {}
     requests = records(f"{live_sql.ACCEPTED_REQUESTS} ORDER BY created_at, request_id", shop)
@@ -153,6 +156,19 @@ def test_long_visits_get_the_same_answers_in_short_stretches(spark, awkward_shop
     assert_same_rows(answers.drop("started_at", "created_at"), expected)
 
 
+def test_a_backtest_credits_each_hit_to_the_model_that_answered_before(spark, shop):
+    kinds = dict(
+        records(f"SELECT request_id, event_type FROM ({live_sql.ACCEPTED_REQUESTS})", shop)
+    )
+    last_model, checks = {}, defaultdict(list)
+    for request_id, session, _, model, *_, is_hit in expected_answers(shop):
+        if is_hit is not None:
+            checks[last_model[session], kinds[request_id]].append(is_hit)
+        last_model[session] = model
+    expected = [(*key, len(hits), sum(hits), sum(hits) / len(hits)) for key, hits in checks.items()]
+    assert_same_rows(live.backtest_hit_rates(spark, shop), expected)
+
+
 def test_live_funnel_estimates_are_close(spark, shop):
     assert_close_to_exact_funnel(live.live_funnel_stream(spark, shop), shop)
 
@@ -208,21 +224,22 @@ def test_cart_state_stays_bounded_and_raises_one_alert(spark, feed):
     for numbers in (range(5), range(5, 40), range(40, 80)):
         job.send([event_message(number, number, 7, number // 2, "carts") for number in numbers])
     assert rows_of(alerts.read_alerts(spark, job.home).select("msg_id")) == [(6,)]
-    assert job.remembered("Large-Cart-Query", "msg_id") == [0, 2, 4, 6, 79]
+    assert job.remembered("large-cart", "msg_id") == [0, 2, 4, 6, 79]
 
 
 def test_sessions_live_for_exactly_the_time_to_live_and_then_leave_the_state(spark, feed):
     job = feed(sessions.start_session_state)
     job.send([event_message(1, 0, 7, aid=1), event_message(2, 0, 8, aid=1)])
     job.send([event_message(3, SESSION_TTL_MS, 9)])
-    assert job.remembered("Session-State-Query") == [7, 8, 9]
+    assert job.remembered("session-state") == [7, 8, 9]
     job.send(
         [event_message(4, SESSION_TTL_MS, 7, aid=2), event_message(5, SESSION_TTL_MS + 1, 8, aid=2)]
     )
     job.send([event_message(6, 3 * SESSION_TTL_MS, 9)])
-    assert job.remembered("Session-State-Query") == [9]
-    state = sessions.read_session_state(spark, job.home).select("session_id", "recent_aids")
-    assert rows_of(state) == [(7, [1, 2]), (8, [2]), (9, [1])]
+    assert job.remembered("session-state") == [9]
+    state = sessions.read_session_state(spark, job.home)
+    assert rows_of(state.select("session_id", "recent_aids")) == [(7, [1, 2]), (8, [2]), (9, [1])]
+    assert rows_of(sessions.count_live_sessions(state, F.lit(at(3 * SESSION_TTL_MS)))) == [(1,)]
 
 
 def test_enriched_events_are_published_by_session_across_a_batch_of_bad_messages(feed):
