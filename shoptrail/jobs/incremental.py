@@ -25,11 +25,12 @@ from shoptrail.operators.funnels import conversion_rates
 from shoptrail.operators.ordering import union_all
 from shoptrail.operators.popularity import item_totals
 from shoptrail.schemas import BUY_TYPES, EVENT_TYPES
-from shoptrail.sources.parquet import read_event_log, read_sessions
+from shoptrail.sources.parquet import read_event_log, read_sessions, replace_tables
 from shoptrail.sources.versioned import BatchTable, LoadLedger, Snapshots
 
 HISTORY_LOAD = "history"
 
+_SALTS = 8
 _TOTALS = [f"total_{kind}" for kind in EVENT_TYPES]
 
 
@@ -80,6 +81,12 @@ def _buy2buy_pairs(sessions: DataFrame) -> DataFrame:
     return covisitation.buy_pairs(sessions).withColumn("weight", F.lit(1))
 
 
+def _signed(tails: DataFrame, sign: int) -> DataFrame:
+    """Tails as nested sessions whose pairs are to be added (1) or taken away (-1)."""
+    by_session = tails.repartition(task_count(tails.sparkSession), "session")
+    return nest_sessions(by_session).withColumn("sign", F.lit(sign))
+
+
 def _edge_sums(edges: DataFrame) -> DataFrame:
     sums = edges.groupBy("aid1", "aid2").agg(F.sum("weight").alias("weight"))
     return sums.where(F.col("weight") != 0)
@@ -123,22 +130,21 @@ class _RefreshedMatrix:
         new_tails = session_tail(events.unionByName(old_tails)).drop("recency")
         new_tails = self.tails.write(new_tails, version)
 
-        signed = [
-            nest_sessions(tails.repartition(task_count(spark), "session")).withColumn(
-                "sign", F.lit(sign)
-            )
-            for tails, sign in ((new_tails, 1), (old_tails, -1))
-        ]
-        pairs = self.weighted_pairs(union_all(signed)).withColumn(
-            "weight", F.col("weight") * F.col("sign")
-        )
-        affected = self.changes.write(_edge_sums(pairs), version).select("aid1").distinct()
-
-        weights = _edge_sums(
-            self.changes.read(spark, up_to=version).join(affected, "aid1", "left_semi")
+        signed = union_all([_signed(new_tails, 1), _signed(old_tails, -1)])
+        pairs = self.weighted_pairs(signed).withColumn("weight", F.col("weight") * F.col("sign"))
+        self._rank_again(self.changes.write(_edge_sums(pairs), version), version)
+
+    def _rank_again(self, changed: DataFrame, version: int) -> None:
+        """A best-seller has edges to much of the catalogue, so the join on items is salted."""
+        spark, affected = changed.sparkSession, changed.select("aid1").distinct()
+        wanted = affected.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        edges = (
+            self.changes.read(spark, up_to=version)
+            .withColumn("salt", F.pmod(F.hash("aid2"), F.lit(_SALTS)))
+            .join(wanted, ["aid1", "salt"], "left_semi")
         )
+        ranked = covisitation.top_neighbours(_edge_sums(edges), covisitation.BUY_NEIGHBOURS)
         unaffected = self.matrix.read(spark, version - 1).join(affected, "aid1", "left_anti")
-        ranked = covisitation.top_neighbours(weights, covisitation.BUY_NEIGHBOURS)
         self.matrix.write(unaffected.unionByName(ranked), version)
 
 
@@ -160,10 +166,8 @@ class BuyingMatrices:
     def add_history(self, sessions: DataFrame) -> None:
         """Store the matrices of the nested history. This comes before any load."""
         if self._ledger.next_version(HISTORY_LOAD) is not None:
-            run_together(
-                self._spark,
-                *(partial(matrix.build, sessions) for matrix in self._matrices.values()),
-            )
+            builds = (partial(matrix.build, sessions) for matrix in self._matrices.values())
+            run_together(self._spark, *builds)
             self._ledger.record(HISTORY_LOAD, 0)
 
     def add_load(self, event_log: DataFrame, load_id: str) -> None:
@@ -173,10 +177,8 @@ class BuyingMatrices:
             raise ValueError("The history must be added before the first load")
         if version is not None:
             events = logged_events(event_log)
-            run_together(
-                self._spark,
-                *(partial(matrix.refresh, events, version) for matrix in self._matrices.values()),
-            )
+            steps = (partial(matrix.refresh, events, version) for matrix in self._matrices.values())
+            run_together(self._spark, *steps)
             self._ledger.record(load_id, version)
 
     def read(self) -> dict[str, DataFrame]:
@@ -201,8 +203,11 @@ def update_item_stats(
 def refresh_matrices(
     spark: SparkSession, history: str, load: str, load_id: str, output: str
 ) -> DataFrame:
-    """Merge a load of the event log into the buying matrices; a first run builds them."""
-    matrices = BuyingMatrices(spark, output)
+    """Merge a load of the event log into the buying matrices; a first run builds them.
+
+    The result replaces those two datasets in the folder that recommenders load matrices from.
+    """
+    matrices = BuyingMatrices(spark, f"{output}/refresh")
     matrices.add_history(spread(read_sessions(spark, history)))
     matrices.add_load(read_event_log(spark, load), load_id)
-    return covisitation.stack_matrices(matrices.read())
+    return covisitation.stack_matrices(replace_tables(matrices.read(), output))

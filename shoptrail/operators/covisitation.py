@@ -101,6 +101,11 @@ def buy2buy_matrix(pairs: DataFrame, k: int = BUY_NEIGHBOURS) -> DataFrame:
     return top_neighbours(pairs.groupBy("aid1", "aid2").agg(F.count("*").alias("weight")), k)
 
 
+def _exact(high: Column, low: Column, divisor: int) -> Column:
+    over = F.lit(divisor).cast("long").alias("divisor")
+    return F.struct(high.alias("high"), low.alias("low"), over)
+
+
 @dataclass(frozen=True)
 class _Recency:
     """Pair weights that rise from 1 at the start of the history to 4 at its end.
@@ -123,7 +128,7 @@ class _Recency:
 
     def matrix(self, edges: DataFrame) -> DataFrame:
         weight = wide.to_double(F.col("high"), F.col("low")) / self.span
-        exact = F.struct("high", "low", F.lit(self.span).cast("long").alias("divisor"))
+        exact = _exact(F.col("high"), F.col("low"), self.span)
         return edges.select("aid1", "aid2", weight.alias("weight"), exact.alias("exact"))
 
 
@@ -139,6 +144,15 @@ def clicks_matrix(
     return recency.matrix(top_neighbours(edges, k, by=["high", "low"]))
 
 
+def with_exact_weights(clicks: DataFrame) -> DataFrame:
+    """A clicks matrix with ``exact``. One made elsewhere gets its weights to the billionth."""
+    if "exact" in clicks.columns:
+        return clicks
+    divisor = 10**9
+    high, low = wide.split(F.rint(F.col("weight") * divisor).cast("long"))
+    return clicks.withColumn("exact", _exact(high, low, divisor))
+
+
 def stack_matrices(matrices: dict[str, DataFrame]) -> DataFrame:
     """Several matrices as one table of ``matrix, aid1, aid2, weight``."""
     return union_all(
@@ -161,7 +175,8 @@ class Matrices:
         """Build from both kinds of pairs and the time bounds of all events.
 
         The visited pairs, by far the largest input, are read and shuffled once for both of their
-        matrices, and all three matrices are ranked together.
+        matrices, and all three matrices are ranked together. The buying weights fit 64 bits and
+        travel in ``low`` alone.
         """
         recency = _Recency(*bounds)
         sums = visited.groupBy("aid1", "aid2").agg(*recency.sums(), F.sum(type_weight()).alias("n"))

@@ -85,9 +85,8 @@ def _funnel(activity: DataFrame, total: Column, first_stage: str) -> DataFrame:
     stages = [f"sessions_with_{kind}" for kind in EVENT_TYPES]
     reached = (F.count_if(F.col(name) > 0) for name in (first_stage, "n_carts", "n_orders"))
     counts = (count.alias(stage) for count, stage in zip(reached, stages))
-    return activity.agg(total.alias("total_sessions"), *counts).withColumns(
-        conversion_rates(*stages)
-    )
+    funnel = activity.agg(total.alias("total_sessions"), *counts)
+    return funnel.withColumns(conversion_rates(*stages))
 
 
 def session_funnel(activity: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """How traffic is distributed over the catalogue."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,9 @@ def popular_items(events: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def popular_lookup(popular: DataFrame, limit: int = 10, types=EVENT_TYPES) -> DataFrame:
+def popular_lookup(
+    popular: DataFrame, limit: int = 10, types: Sequence[str] = EVENT_TYPES
+) -> DataFrame:
     """The first ``limit`` all-time ranks of the given types from a popularity table."""
     wanted = (F.col("time_scope") == ALL_TIME) & F.col("event_type").isin(*types)
     return popular.where(wanted & (F.col("rank") <= limit)).select(
@@ -71,6 +75,5 @@ def item_pareto(events: DataFrame) -> DataFrame:
 
 def item_totals(events: DataFrame) -> DataFrame:
     """Clicks, carts and orders of every item that has any."""
-    return filter_types(events, EVENT_TYPES).dropna(subset="aid").groupBy("aid").agg(
-        *counts_by_type("total")
-    )
+    known = filter_types(events, EVENT_TYPES).dropna(subset="aid")
+    return known.groupBy("aid").agg(*counts_by_type("total"))

@@ -7,15 +7,16 @@ null and never hold made-up ids, so they can be short or empty.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.execution import task_count
+from shoptrail.execution import materialize, task_count
 from shoptrail.functions import wide
 from shoptrail.functions.lists import id_list, or_empty
 from shoptrail.models.sequence import SequenceModel
-from shoptrail.operators.covisitation import Matrices
+from shoptrail.operators.covisitation import Matrices, with_exact_weights
 from shoptrail.operators.ordering import union_all
 from shoptrail.schemas import CARTS, CLICKS, EVENT_TYPES, ORDERS, PREDICTED_LISTS
 
@@ -48,29 +49,41 @@ def _with_length(histories: DataFrame) -> DataFrame:
 
 
 def _click_edges(clicks: DataFrame) -> DataFrame:
-    return clicks.select(
-        "aid1", "aid2", *wide.named(CLICKS, F.col("exact.high"), F.col("exact.low"))
-    )
+    weight = wide.named(CLICKS, F.col("exact.high"), F.col("exact.low"))
+    return with_exact_weights(clicks).select("aid1", "aid2", *weight)
 
 
 def _buy_edges(carts_orders: DataFrame, buy2buy: DataFrame) -> DataFrame:
     doubled = buy2buy.withColumn("weight", F.col("weight") * BUY2BUY_FACTOR)
-    weight = wide.named(_BUYS, *wide.split(F.col("weight")))
+    weight = wide.named(_BUYS, *wide.split(F.col("weight").cast("long")))
     return carts_orders.unionByName(doubled).select("aid1", "aid2", *weight)
 
 
+def _merged(*edge_tables: DataFrame) -> DataFrame:
+    """One row per edge. The matrices share many edges, so this nearly halves the votes."""
+    edges = union_all(edge_tables)
+    return edges.groupBy("aid1", "aid2").agg(*(F.sum(name).alias(name) for name in _weights(edges)))
+
+
+def _weights(edges: DataFrame) -> list[str]:
+    return [name for name in edges.columns if name not in ("aid1", "aid2")]
+
+
+def _all_edges(matrices: Matrices) -> DataFrame:
+    buys = _buy_edges(matrices.carts_orders, matrices.buy2buy)
+    return _merged(_click_edges(matrices.clicks), buys)
+
+
 def _votes(histories: DataFrame, edges: DataFrame) -> DataFrame:
     """``session, part, aid`` and weights: what each distinct history item adds to each neighbour.
 
     The history's own items are included as rows with ``times`` set. Letting them go through the
     same aggregation saves an anti join over all candidates.
     """
-    weights = [name for name in edges.columns if name not in ("aid1", "aid2")]
-    edges = edges.groupBy("aid1", "aid2").agg(*(F.sum(name).alias(name) for name in weights))
     seen = (
         histories.select("session", "aids", F.ceil(F.size("aids") / EVENTS_PER_PART).alias("parts"))
         .select("session", "parts", F.explode_outer("aids").alias("aid"))
-        .dropna(subset="aid")
+        .where(F.col("aid").isNotNull())
         .repartition(task_count(histories.sparkSession), "session", "aid")
         .groupBy("session", "parts", "aid")
         .agg(F.count("*").alias("times"))
@@ -79,7 +92,7 @@ def _votes(histories: DataFrame, edges: DataFrame) -> DataFrame:
         "session",
         "parts",
         F.col("aid2").alias("aid"),
-        *((F.col(name) * F.col("times")).alias(name) for name in weights),
+        *((F.col(name) * F.col("times")).alias(name) for name in _weights(edges)),
     )
     return union_all([votes, seen]).withColumn("part", F.pmod(F.xxhash64("aid"), "parts"))
 
@@ -100,9 +113,8 @@ def _best_candidates(
     def entry(ranking: str) -> Column:
         high, low = wide.total(*wide.columns(ranking))
         lower_id_first = F.bitwise_not("aid")
-        return F.when(
-            low.isNotNull(), F.struct(*wide.named("score", high, low), lower_id_first, "aid")
-        )
+        sortable = F.struct(*wide.named("score", high, low), lower_id_first, "aid")
+        return F.when(low.isNotNull(), sortable)
 
     return (
         _votes(histories, edges)
@@ -118,37 +130,30 @@ def _best_candidates(
 
 
 def _ranked_rows(best: DataFrame, ranking: str, score: Column) -> DataFrame:
-    entries = best.select("session", F.posexplode(ranking).alias("index", "entry")).select(
-        "*", "entry.*"
-    )
-    return entries.select(
-        "session", (F.col("index") + 1).alias("rank"), "aid", score.alias("score")
+    return (
+        best.select("session", F.posexplode(ranking).alias("index", "entry"))
+        .select("session", (F.col("index") + 1).alias("rank"), "entry.*")
+        .select("session", "rank", "aid", score.alias("score"))
     )
 
 
 def recommend_clicks(histories: DataFrame, clicks: DataFrame, k: int = LIST_SIZE) -> DataFrame:
     """``session, rank, aid, score``: the unseen items with the most weight in the clicks matrix."""
-    score = (
-        wide.to_double(*wide.columns("score")) / clicks.select("exact.divisor").limit(1).scalar()
-    )
-    return _ranked_rows(
-        _best_candidates(histories, _click_edges(clicks), [CLICKS], k), CLICKS, score
-    )
+    divisor = with_exact_weights(clicks).agg(F.max("exact.divisor")).scalar()
+    best = _best_candidates(histories, _click_edges(clicks), [CLICKS], k)
+    return _ranked_rows(best, CLICKS, wide.to_double(*wide.columns("score")) / divisor)
 
 
 def recommend_buys(
     histories: DataFrame, carts_orders: DataFrame, buy2buy: DataFrame, k: int = LIST_SIZE
 ) -> DataFrame:
     """``session, rank, aid, score``: the unseen items with the most weight in the buy matrices."""
-    best = _best_candidates(histories, _buy_edges(carts_orders, buy2buy), [_BUYS], k)
+    best = _best_candidates(histories, _merged(_buy_edges(carts_orders, buy2buy)), [_BUYS], k)
     return _ranked_rows(best, _BUYS, wide.to_long(*wide.columns("score")))
 
 
-def _covisitation_lists(histories: DataFrame, matrices: Matrices, k: int) -> DataFrame:
+def _covisitation_lists(histories: DataFrame, edges: DataFrame, k: int) -> DataFrame:
     """Both rankings from one join and one aggregation, added as lists to the histories."""
-    edges = union_all(
-        [_click_edges(matrices.clicks), _buy_edges(matrices.carts_orders, matrices.buy2buy)]
-    )
     lists = (or_empty(F.col(name)["aid"]) for name in (CLICKS, _BUYS, _BUYS))
     return (
         _with_length(histories)
@@ -171,7 +176,7 @@ def recommend_covisitation(
     histories: DataFrame, matrices: Matrices, k: int = LIST_SIZE
 ) -> DataFrame:
     """Lists from the matrices alone. Carts and orders share one ranking."""
-    return _covisitation_lists(histories, matrices, k).drop("aids")
+    return _covisitation_lists(histories, _all_edges(matrices), k).drop("aids")
 
 
 def recommend_popular(histories: DataFrame, popular: PopularLists, k: int = LIST_SIZE) -> DataFrame:
@@ -184,7 +189,7 @@ def recommend_cold_start(
     histories: DataFrame, matrices: Matrices, popular: PopularLists, k: int = LIST_SIZE
 ) -> DataFrame:
     """Lists from the matrices, filled up with popular items."""
-    lists = _covisitation_lists(histories, matrices, k)
+    lists = _covisitation_lists(histories, _all_edges(matrices), k)
     return lists.withColumns(_filled_lists(popular, k)).drop("aids")
 
 
@@ -222,15 +227,19 @@ class HybridRecommender:
     model: SequenceModel
     k: int = LIST_SIZE
 
+    @cached_property
+    def _edges(self) -> DataFrame:
+        """A copy of the matrices, merged once, that a rebuild cannot pull from under a stream."""
+        return materialize(_all_edges(self.matrices), "edges")
+
     def recommend(self, histories: DataFrame) -> DataFrame:
         """Lists for every history, with the ``model_used``."""
         is_long = F.size("aids") >= SEQUENCE_FROM
         short = self.recommend_short(histories.where(~is_long))
         long = recommend_sequence(histories.where(is_long), self.model, self.k)
         model_used = model_for(F.col("session_length")).alias("model_used")
-        return short.unionByName(long).select(
-            "session", "session_length", model_used, *PREDICTED_LISTS
-        )
+        lists = short.unionByName(long)
+        return lists.select("session", "session_length", model_used, *PREDICTED_LISTS)
 
     def recommend_short(self, histories: DataFrame) -> DataFrame:
         """Lists for histories too short for the sequence model. Only cold starts are filled up."""
@@ -239,7 +248,7 @@ class HybridRecommender:
             name: F.when(is_cold, filled).otherwise(F.col(name))
             for name, filled in _filled_lists(self.popular, self.k).items()
         }
-        return _covisitation_lists(histories, self.matrices, self.k).withColumns(lists).drop("aids")
+        return _covisitation_lists(histories, self._edges, self.k).withColumns(lists).drop("aids")
 
 
 def ab_route(

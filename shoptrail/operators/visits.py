@@ -69,6 +69,23 @@ def active_sessions(
     return live.agg(F.count_distinct("session_id").alias("active_sessions"))
 
 
+def _minutes_by_day(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+    """The ``first`` and ``last`` whole minute that each span of time covers on each ``day``."""
+    first = -floor_div(-F.unix_micros(start), MINUTE_MS * MICROS_PER_MS)
+    spans = rows.select(first.alias("first"), period_no(end, MINUTE_MS).alias("last"))
+    days = F.sequence(*(floor_div(F.col(name), _MINUTES_PER_DAY) for name in spans.columns))
+    midnight = F.col("day") * _MINUTES_PER_DAY
+    return (
+        spans.where(F.col("first") <= F.col("last"))
+        .withColumn("day", F.explode(days))
+        .select(
+            "day",
+            F.greatest("first", midnight).alias("first"),
+            F.least("last", midnight + _MINUTES_PER_DAY - 1).alias("last"),
+        )
+    )
+
+
 def active_sessions_over_time(event_log: DataFrame, ttl_ms: int = SESSION_TTL_MS) -> DataFrame:
     """The exact number of unexpired sessions at every whole minute that the log spans.
 
@@ -76,31 +93,11 @@ def active_sessions_over_time(event_log: DataFrame, ttl_ms: int = SESSION_TTL_MS
     counted by adding 1 where a visit starts and taking 1 away where it expires. Visits are cut at
     midnight, which lets each day be summed on its own.
     """
-
-    def minutes_by_day(rows: DataFrame, start: Column, end: Column) -> DataFrame:
-        first = -floor_div(-F.unix_micros(start), MINUTE_MS * MICROS_PER_MS)
-        spans = rows.select(first.alias("first"), period_no(end, MINUTE_MS).alias("last"))
-        days = F.sequence(*(floor_div(F.col(name), _MINUTES_PER_DAY) for name in spans.columns))
-        midnight = F.col("day") * _MINUTES_PER_DAY
-        return (
-            spans.where(F.col("first") <= F.col("last"))
-            .withColumn("day", F.explode(days))
-            .select(
-                "day",
-                F.greatest("first", midnight).alias("first"),
-                F.least("last", midnight + _MINUTES_PER_DAY - 1).alias("last"),
-            )
-        )
-
-    visits = _log_slices(event_log, ttl_ms)[1].groupBy(*VISIT).agg(F.max("last_at").alias("end"))
-    changes = minutes_by_day(visits, F.col("started_at"), shifted(F.col("end"), ttl_ms)).select(
-        "day",
-        F.stack(F.lit(2), "first", F.lit(1), F.col("last") + 1, F.lit(-1)).alias(
-            "minute", "change"
-        ),
-    )
-    bounds = event_log.agg(F.min("created_at").alias("start"), F.max("created_at").alias("end"))
-    grid = minutes_by_day(bounds, F.col("start"), F.col("end")).select(
+    _, slices = _log_slices(event_log, ttl_ms)
+    visits = slices.groupBy(*VISIT).agg(shifted(F.max("last_at"), ttl_ms).alias("expires_at"))
+    alive = _minutes_by_day(visits, F.col("started_at"), F.col("expires_at"))
+    changes = alive.selectExpr("day", "stack(2, first, 1, last + 1, -1) AS (minute, change)")
+    grid = _minutes_by_day(event_log, F.min("created_at"), F.max("created_at")).select(
         "day",
         F.explode(F.sequence("first", "last")).alias("minute"),
         F.lit(0).alias("change"),
@@ -140,12 +137,13 @@ def number_events(
     """
     conditions = {"position": F.lit(True), **(counters or {})}
     blanks = {name: F.lit(None).cast("long") for name in conditions}
-    rows = with_time_slices(events, "session_id", "arrived_at", ttl_ms, slice_rows).withColumns(
-        {**blanks, "started_at": F.lit(None).cast("timestamp")}
-    )
+    blanks["started_at"] = F.lit(None).cast("timestamp")
+    sliced = with_time_slices(events, "session_id", "arrived_at", ttl_ms, slice_rows)
+    rows = sliced.withColumns(blanks)
     if carried is not None:
         rows = rows.union(carried.withColumn("slice", F.lit(_CARRIED_SLICE)).select(rows.columns))
 
+    # A session's carried rows are one slice, whose summary comes from their old numbers.
     slices = rows.groupBy("session_id", "slice").agg(
         F.min(F.coalesce("started_at", "arrived_at")).alias("first_at"),
         F.max("arrived_at").alias("last_at"),

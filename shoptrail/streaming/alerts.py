@@ -111,9 +111,8 @@ def _log(home: StreamHome, anomaly_type: str, alerts: DataFrame, batch_id: int)
         if name not in alerts.columns
     }
     partition = BatchTable(f"{home.table(ANOMALY_LOGS).path}/anomaly_type={anomaly_type}")
-    partition.write(
-        alerts.withColumns(blanks).select("session_id", "detected_at", *_OPTIONAL_COLUMNS), batch_id
-    )
+    rows = alerts.withColumns(blanks).select("session_id", "detected_at", *_OPTIONAL_COLUMNS)
+    partition.write(rows, batch_id)
 
 
 def start_bot_alerts(

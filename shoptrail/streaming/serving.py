@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.execution import materialize, run_together, task_count
 from shoptrail.functions.arithmetic import floor_div
+from shoptrail.functions.clock import SECOND_MS, seconds_between
 from shoptrail.functions.lists import collect_in_order, or_empty
 from shoptrail.models.sequence import SequenceModel
 from shoptrail.operators.monitoring import offered_items
@@ -49,76 +50,90 @@ def _short_histories(numbered: DataFrame) -> DataFrame:
     )
 
 
-def _stretches(numbered: DataFrame, context: int, stretch_events: int) -> DataFrame:
-    """Condensed histories whose prefixes stand for the visits at each of their new, later events.
+def _known_steps(numbered: DataFrame) -> DataFrame:
+    """One row per known event of the long visits, and whether a ranking is ``asked`` for there.
 
-    The model sees only the last ``context`` known items, and of older ones only which there were.
-    So a stretch is its own events, the ``context`` before them, and the first occurrence of each
-    older item. Its size is bounded by the catalogue, however long the visit. The prefix of length
-    ``n`` stands for the visit at its known event number ``n + skipped``.
+    An unknown item changes nothing for the model, so its event shares the step before it.
     """
-    step = F.col("step")
-    steps = (
-        numbered.where((F.col("last_position") >= SEQUENCE_FROM) & (step > 0))
+    return (
+        numbered.where((F.col("last_position") >= SEQUENCE_FROM) & (F.col("step") > 0))
         .groupBy(*VISIT, "last_step", "step")
         .agg(
             F.max(F.when(F.col("is_known"), F.col("aid"))).alias("aid"),
             F.bool_or(F.col("is_new") & (F.col("position") >= SEQUENCE_FROM)).alias("asked"),
         )
     )
-    firsts = steps.groupBy(*VISIT, "last_step", "aid").agg(F.min(step).alias("step"))
+
+
+def _stretches(steps: DataFrame, context: int, stretch_events: int) -> DataFrame:
+    """Condensed histories whose prefixes stand for a visit at each step that is asked for.
+
+    The model sees only the last ``context`` known items, and of older ones only which there were.
+    So a stretch is its own steps, the ``context`` before them, and the first occurrence of each
+    older item. Its size is bounded by the catalogue, however long the visit. The prefix of length
+    ``n`` stands for the visit at step ``n + skipped``.
+    """
+    step = F.col("step")
     own, last = floor_div(step, stretch_events), floor_div(F.col("last_step"), stretch_events)
-    in_context = F.least(floor_div(step + context, stretch_events), last)
-    members = union_all(
-        [
-            steps.withColumn("stretch", F.explode(F.sequence(own, in_context))),
-            firsts.where(in_context < last).withColumn(
-                "stretch", F.explode(F.sequence(in_context + 1, last))
-            ),
-        ]
+    last_in_context = F.least(floor_div(step + context, stretch_events), last)
+    in_context = steps.withColumn("stretch", F.explode(F.sequence(own, last_in_context)))
+    seen_long_ago = (
+        steps.groupBy(*VISIT, "last_step", "aid")
+        .agg(F.min(step).alias("step"))
+        .where(last_in_context < last)
+        .withColumn("stretch", F.explode(F.sequence(last_in_context + 1, last)))
     )
-    asked_steps = F.collect_list(F.when(F.col("asked") & (F.col("stretch") == own), step))
+    lengths = F.transform("asked", lambda asked: (asked - F.col("skipped")).cast("int"))
     return (
-        members.repartition(task_count(numbered.sparkSession), *VISIT, "stretch")
+        union_all([in_context, seen_long_ago])
+        .repartition(task_count(steps.sparkSession), *VISIT, "stretch")
         .groupBy(*VISIT, "stretch")
         .agg(
             collect_in_order("aid", "step").alias("aids"),
             (F.max(step) - F.count("*")).alias("skipped"),
-            asked_steps.alias("lengths"),
-        )
-        .where(F.size("lengths") > 0)
-        .withColumn(
-            "lengths", F.transform("lengths", lambda asked: (asked - F.col("skipped")).cast("int"))
+            F.collect_list(F.when(F.col("asked") & (F.col("stretch") == own), step)).alias("asked"),
         )
+        .where(F.size("asked") > 0)
+        .select(*VISIT, "skipped", "aids", lengths.alias("lengths"))
     )
 
 
+def _early_answers(numbered: DataFrame, recommender: HybridRecommender) -> DataFrame:
+    lists = recommender.recommend_short(_short_histories(numbered))
+    by_event = lists.select(F.col("session").alias("msg_id"), *PREDICTED_LISTS)
+    return numbered.where(F.col("position") < SEQUENCE_FROM).join(by_event, "msg_id")
+
+
+def _later_answers(
+    numbered: DataFrame, recommender: HybridRecommender, stretch_events: int
+) -> DataFrame:
+    model, k = recommender.model, recommender.k
+    stretches = _stretches(_known_steps(numbered), model.max_length, stretch_events)
+    step = (F.col("length") + F.col("skipped")).alias("step")
+    rankings = model.rank_prefixes(stretches, sequence_pool_size(k)).select(*VISIT, step, "ranked")
+    events = numbered.where(F.col("is_new") & (F.col("position") >= SEQUENCE_FROM))
+    ranked = events.join(rankings, [*VISIT, "step"], "left")
+    return objective_slices(ranked.withColumn("ranked", or_empty("ranked")), k)
+
+
 def recommend_per_event(
     numbered: DataFrame, recommender: HybridRecommender, stretch_events: int = STRETCH_EVENTS
 ) -> DataFrame:
     """The hybrid's answer to every new event, from its visit up to and including that event.
 
-    The events come from :func:`number_steps`, for one micro-batch or for a whole table.
+    The events come from :func:`number_steps`, for one micro-batch or for a whole table. The answers
+    have the columns of a prediction log, and the ``started_at`` of their visit. Their latency is
+    the time that the event waited for this job.
     """
-    model, k = recommender.model, recommender.k
-    new = numbered.where("is_new")
-    short = recommender.recommend_short(_short_histories(numbered)).select(
-        F.col("session").alias("msg_id"), *PREDICTED_LISTS
-    )
-    rankings = model.rank_prefixes(
-        _stretches(numbered, model.max_length, stretch_events), sequence_pool_size(k)
-    )
-    rankings = rankings.select(*VISIT, (F.col("length") + F.col("skipped")).alias("step"), "ranked")
-    long = new.where(F.col("position") >= SEQUENCE_FROM).join(rankings, [*VISIT, "step"], "left")
-    answered = new.join(short, "msg_id").unionByName(
-        objective_slices(long.withColumn("ranked", or_empty("ranked")), k)
-    )
-    return answered.select(
-        F.col("msg_id").alias("request_id"),
+    early = _early_answers(numbered, recommender)
+    waited = seconds_between(F.col("arrived_at"), F.current_timestamp()) * SECOND_MS
+    return early.unionByName(_later_answers(numbered, recommender, stretch_events)).select(
+        F.col("msg_id").alias("id"),
         *VISIT,
         F.col("position").alias("session_length"),
         model_for(F.col("position")).alias("model_used"),
         *PREDICTED_LISTS,
+        waited.alias("latency_ms"),
         F.col("arrived_at").alias("created_at"),
     )
 
@@ -170,15 +185,13 @@ def start_serving(
         standing = standing_offers.before(spark, batch_id)
         if standing is not None:
             offered = offered.unionByName(standing)
-        awaited = numbered.where(F.col("is_open") & among_last(1)).select(
-            *VISIT, (F.col("position") + 1).alias("position")
-        )
+        last_events = numbered.where(F.col("is_open") & among_last(1))
+        awaited = last_events.select(*VISIT, (F.col("position") + 1).alias("position"))
+        still_standing = offered.join(awaited, awaited.columns, "left_semi")
         run_together(
             spark,
             lambda: home.table(ONLINE_HITS).write(hit_checks(numbered, offered), batch_id),
-            lambda: standing_offers.write(
-                offered.join(awaited, awaited.columns, "left_semi"), batch_id
-            ),
+            lambda: standing_offers.write(still_standing, batch_id),
         )
 
     def remember(numbered: DataFrame) -> DataFrame:
@@ -195,5 +208,5 @@ def start_serving(
 def read_served(spark: SparkSession, home: StreamHome) -> DataFrame:
     """Every prediction so far, with ``is_hit`` where its request was checked for a hit."""
     hits = home.table(ONLINE_HITS).read(spark).select("request_id", "is_hit")
-    predictions = home.table(PREDICTION_LOG).read(spark).drop("started_at", "created_at")
-    return predictions.join(hits, "request_id", "left")
+    log = home.table(PREDICTION_LOG).read(spark).withColumnRenamed("id", "request_id")
+    return log.drop("started_at", "latency_ms", "created_at").join(hits, "request_id", "left")

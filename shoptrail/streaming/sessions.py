@@ -54,13 +54,14 @@ class VisitJob:
     def start(self, events: DataFrame, home: StreamHome) -> StreamingQuery:
         """Run the job on a stream of ``msg_id, arrived_at, session_id`` and any further columns."""
         state = home.state(self.name)
-        kept_until = shifted(F.col("expires_at"), LATENESS_MS)
+        kept_until = F.unix_micros(shifted(F.col("expires_at"), LATENESS_MS))
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
             with cached(batch), cached(self.number(batch, state.before(spark, batch_id))) as rows:
                 now = rows.agg(F.unix_micros(F.max("arrived_at"))).first()[0] or 0
-                numbered = rows.withColumn("is_open", F.unix_micros(kept_until) >= now)
+                is_open = F.col("is_latest_visit") & (kept_until >= now)
+                numbered = rows.withColumn("is_open", is_open)
                 run_together(
                     spark,
                     lambda: self.emit(numbered, batch_id),
@@ -91,13 +92,11 @@ def start_session_state(
     messages: DataFrame, home: StreamHome, recent: int = MAX_LENGTH
 ) -> StreamingQuery:
     """Keep the table of live sessions current."""
-    job = VisitJob(
-        "session-state",
-        lambda numbered, batch_id: home.table(LIVE_SESSIONS).write(
-            session_state(numbered, recent), batch_id
-        ),
-        lambda numbered: numbered.where(among_last(recent)),
-    )
+
+    def emit(numbered: DataFrame, batch_id: int) -> None:
+        home.table(LIVE_SESSIONS).write(session_state(numbered, recent), batch_id)
+
+    job = VisitJob("session-state", emit, lambda numbered: numbered.where(among_last(recent)))
     return job.start(valid_events(messages).drop("ts", "type"), home)
 
 

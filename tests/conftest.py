@@ -13,6 +13,14 @@ from tests.support import arrow_table, sessions_frame
 
 MODEL_TABLES = ("item_vectors", "encoder_weights")
 
+# These cut the fixed cost of many tiny jobs and change no plan.
+QUICK_JOBS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,6 +35,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=QUICK_JOBS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

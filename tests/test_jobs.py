@@ -250,6 +250,20 @@ def test_the_command_line_leads_from_an_export_to_recommendations(
     assert_same_rows(stored("recommendations"), expected)
 
 
+def test_the_command_line_refreshes_matrices_where_they_are_loaded_from(
+    awkward_shop, output, stored
+):
+    sessions, log = (
+        table_path(awkward_shop, name) for name in ("history_sessions", "collected_events")
+    )
+    for command in ("refresh-matrices", "update-item-stats"):
+        cli.main(
+            [command, "--history", sessions, "--load", log, "--load-id", "all", "--output", output]
+        )
+    matrices = stack_matrices({name: stored(name) for name in ("carts_orders", "buy2buy")})
+    assert_same_rows(matrices, run_sql(item_graph_sql.REBUILT_BUYING_MATRICES, awkward_shop))
+
+
 def test_the_command_line_runs_a_stream(spark, awkward_shop, tmp_path, output, stored):
     topic = str(tmp_path / "topic")
     read_table(spark, awkward_shop, "event_messages").write.parquet(topic)

@@ -54,6 +54,13 @@ def test_a_repeated_item_votes_again_and_buy2buy_counts_double(spark, matrices):
     assert rows_of(scores) == [(1, 1, 10, 11), (1, 2, 12, 10), (2, 1, 11, 18), (2, 2, 12, 12)]
 
 
+def test_a_clicks_matrix_made_elsewhere_needs_only_its_weights(spark):
+    edges = [(1, 8, 0.3), (1, 9, 0.1), (2, 9, 0.2)]
+    clicks = frame(spark, edges, "aid1 BIGINT, aid2 BIGINT, weight DOUBLE")
+    scores = recommend.recommend_clicks(frame(spark, [(7, [1, 2])], HISTORIES), clicks)
+    assert rows_of(scores) == [(7, 1, 8, 0.3), (7, 2, 9, 0.3)]
+
+
 def test_cold_start_fills_only_from_twice_as_many_popular_items(spark, matrices):
     popular = {"clicks": [13, 98, 99, 5, 6], "carts": [], "orders": [12, 7]}
     recent = frame(spark, [(1, []), (2, [13, 98, 99])], HISTORIES)

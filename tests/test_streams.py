@@ -153,7 +153,7 @@ def test_long_visits_get_the_same_answers_in_short_stretches(spark, awkward_shop
     numbered = serving.number_steps(events, None, recommender.model)
     answers = serving.recommend_per_event(numbered, recommender, stretch_events)
     expected = [answer[:-1] for answer in expected_answers(awkward_shop)]
-    assert_same_rows(answers.drop("started_at", "created_at"), expected)
+    assert_same_rows(answers.drop("started_at", "latency_ms", "created_at"), expected)
 
 
 def test_a_backtest_credits_each_hit_to_the_model_that_answered_before(spark, shop):
@@ -235,6 +235,7 @@ def test_sessions_live_for_exactly_the_time_to_live_and_then_leave_the_state(spa
     job.send(
         [event_message(4, SESSION_TTL_MS, 7, aid=2), event_message(5, SESSION_TTL_MS + 1, 8, aid=2)]
     )
+    assert job.remembered("session-state", "msg_id") == [1, 3, 4, 5]
     job.send([event_message(6, 3 * SESSION_TTL_MS, 9)])
     assert job.remembered("session-state") == [9]
     state = sessions.read_session_state(spark, job.home)
