@@ -1,32 +1,84 @@
 """Three shopper segments, learned by k-means from what sessions do."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.execution import materialize, run_together
 from shoptrail.functions.lists import complete_events
+from shoptrail.functions.vectors import squared_length
 from shoptrail.operators.funnels import session_summary
 
 FEATURES = ("n_clicks", "n_carts", "n_orders", "n_items", "duration_s")
 SEGMENTS = ("quick_buyer", "heavy_browser", "window_shopper")
 
+# Beyond this many sessions, k-means runs on the cells of a grid this many deviations wide.
+GRID_FROM_SESSIONS = 10_000
+GRID_STEP = 0.05
 
-def _segment_names(clusters: list[Row]) -> dict[int, str]:
+
+def _weighted_points(points: DataFrame, on_grid: bool) -> DataFrame:
+    """Sessions merged into weighted points: equal ones, or those of one grid cell at their mean.
+
+    Every session counts, yet on the grid an iteration costs about the same for any number of them.
+    """
+    point = F.col("point")
+    cell = F.transform(point, lambda value: F.floor(value / GRID_STEP)) if on_grid else point
+    mean = F.array(*(F.avg(point[axis]) for axis in range(len(FEATURES))))
+    return (
+        points.groupBy(cell.alias("cell"))
+        .agg(array_to_vector(mean).alias("features"), F.count("*").alias("sessions"))
+        .sortWithinPartitions("cell")
+    )
+
+
+def _centres(weighted: DataFrame, restarts: int, seed: int) -> list[list[float]]:
+    """The centres of the tightest of several k-means runs, since a single one can settle badly."""
+    few = weighted.take(len(SEGMENTS) + 1)
+    if len(few) <= len(SEGMENTS):
+        return [row.features.toArray().tolist() for row in few]
+    k_means = partial(
+        KMeans, k=len(SEGMENTS), weightCol="sessions", initMode="random", maxIter=40, tol=0.01
+    )
+    runs = (partial(k_means(seed=seed + run).fit, weighted) for run in range(restarts))
+    fitted = run_together(weighted.sparkSession, *runs)
+    tightest = min(fitted, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in tightest.clusterCenters()]
+
+
+def _nearest(centres: Sequence[list[float]]) -> Column:
+    offsets = (F.zip_with("point", F.lit(centre), lambda x, y: x - y) for centre in centres)
+    ranked = (
+        F.struct(squared_length(offset), F.lit(number).alias("cluster"))
+        for number, offset in enumerate(offsets)
+    )
+    return F.array_min(F.array(*ranked))["cluster"]
+
+
+def _segment_name(assigned: DataFrame) -> Column:
     """The cluster that orders most per item buys quickly; of the rest, more clicks is heavier."""
+    clusters = (
+        assigned.groupBy("cluster")
+        .agg(
+            (F.sum("n_orders") / F.sum("n_items")).alias("orders_per_item"),
+            F.avg("n_clicks").alias("mean_clicks"),
+        )
+        .collect()
+    )
     buyer = max(clusters, key=lambda cluster: cluster.orders_per_item)
     others = sorted(set(clusters) - {buyer}, key=lambda cluster: -cluster.mean_clicks)
-    return {row.prediction: name for row, name in zip([buyer, *others], SEGMENTS)}
+    named = zip([buyer, *others], SEGMENTS)
+    return F.coalesce(*(F.when(F.col("cluster") == row.cluster, name) for row, name in named))
 
 
-def cluster_sessions(sessions: DataFrame, restarts: int = 5, seed: int = 0) -> DataFrame:
+def cluster_sessions(sessions: DataFrame, restarts: int = 6, seed: int = 0) -> DataFrame:
     """Every session with a complete event, its five behaviour figures and its ``segment``.
 
     The figures are heavy-tailed, so their logarithms are clustered, each scaled to variance 1.
-    A single k-means run can settle badly; several run side by side and the tightest is kept.
     """
     figures = session_summary(sessions.withColumn("events", complete_events("events")))
     figures = materialize(figures.select("session", *FEATURES), "session-figures")
@@ -37,25 +89,11 @@ def cluster_sessions(sessions: DataFrame, restarts: int = 5, seed: int = 0) -> D
     if n_sessions == 0:
         return figures.withColumn("segment", F.lit(None).cast("string"))
 
-    scaled = (
-        (log - mean) / (deviation or 1.0) for log, mean, deviation in zip(logs, means, deviations)
-    )
-    points = figures.withColumn("features", array_to_vector(F.array(*scaled)))
-    runs = (
-        KMeans(k=len(SEGMENTS), seed=seed + run, maxIter=40, tol=0.01) for run in range(restarts)
-    )
-    fitted = run_together(sessions.sparkSession, *(partial(run.fit, points) for run in runs))
-    assigned = min(fitted, key=lambda model: model.summary.trainingCost).transform(points)
-
-    clusters = assigned.groupBy("prediction").agg(
-        (F.sum("n_orders") / F.sum("n_items")).alias("orders_per_item"),
-        F.avg("n_clicks").alias("mean_clicks"),
-    )
-    names = _segment_names(clusters.collect())
-    segment = F.coalesce(
-        *(F.when(F.col("prediction") == number, name) for number, name in names.items())
-    )
-    return assigned.select("session", *FEATURES, segment.alias("segment"))
+    scaled = ((log - mean) / (scale or 1.0) for log, mean, scale in zip(logs, means, deviations))
+    points = figures.withColumn("point", F.array(*scaled))
+    weighted = materialize(_weighted_points(points, n_sessions > GRID_FROM_SESSIONS), "behaviours")
+    assigned = points.withColumn("cluster", _nearest(_centres(weighted, restarts, seed)))
+    return assigned.select("session", *FEATURES, _segment_name(assigned).alias("segment"))
 
 
 def segment_profiles(assignments: DataFrame) -> DataFrame:

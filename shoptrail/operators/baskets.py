@@ -1,20 +1,20 @@
 """Market-basket analysis: the items that sessions cart or order together.
 
-No basket is shortened, yet a huge one never has all its pairs listed. Items are ordered by how many
-baskets hold them. A basket lists a pair directly only if it is small, or smaller than the number of
-baskets holding the pair's commoner item. Its other items are *deferred*: a pair of those counts
-only if a second basket holds it too, so it is found from that basket and then looked up here. The
-work for a (basket, item) is thus bounded by the smaller of the two's sizes, as in Chiba and
-Nishizeki, "Arboricity and Subgraph Listing Algorithms" (1985).
+Equal baskets are merged into one that counts for all its ``copies``. No basket is shortened, yet a
+huge one does not have all its pairs listed. Items are ordered by how many baskets hold them. A
+basket lists a pair directly only if it is small, or smaller than the number of baskets that hold
+the pair's commoner item. Its other items are *deferred*: a pair of those matters only if a second
+basket holds it too, so it is found from that basket and then looked up here. The ordering is that
+of Chiba and Nishizeki, "Arboricity and Subgraph Listing Algorithms" (1985).
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.execution import materialize
-from shoptrail.functions.lists import items_of_types
+from shoptrail.execution import materialize, task_count
+from shoptrail.functions.lists import id_list, items_of_types
 from shoptrail.operators.ordering import union_all
 from shoptrail.schemas import BUY_TYPES
 
@@ -22,30 +22,30 @@ SMALL_BASKET = 128
 MIN_BASKETS = 2
 
 
-def basket_items(sessions: DataFrame) -> DataFrame:
-    """``basket, basket_size, aid``: each session's distinct carted or ordered items."""
-    baskets = sessions.select(
-        F.col("session").alias("basket"), items_of_types("events", BUY_TYPES).alias("aids")
-    )
+def distinct_baskets(sessions: DataFrame) -> DataFrame:
+    """``aids, basket, copies``: each set of carted or ordered items that some session has."""
     return (
-        baskets.withColumn("basket_size", F.size("aids"))
-        .select("basket", "basket_size", F.posexplode_outer("aids").alias("slot", "aid"))
-        .dropna(subset="aid")
+        sessions.select("session", items_of_types("events", BUY_TYPES).alias("aids"))
+        .groupBy("aids")
+        .agg(F.min("session").alias("basket"), F.count_if(F.size("aids") > 0).alias("copies"))
+        .where(F.col("copies") > 0)
     )
 
 
-def _prepare(sessions: DataFrame) -> tuple[DataFrame, int]:
-    """The stored basket items, and the number of non-empty baskets."""
-    items = materialize(basket_items(sessions), "basket-items")
-    return items, items.where(F.col("slot") == 0).count()
+def _stored_baskets(sessions: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct baskets, and the number of sessions that have one."""
+    baskets = materialize(distinct_baskets(sessions), "baskets")
+    return baskets, baskets.agg(F.sum("copies")).first()[0] or 0
 
 
-def _frequent_members(items: DataFrame, min_baskets: int) -> DataFrame:
-    """``basket, basket_size, item`` for frequent items, ``item`` sorting from rare to common."""
-    holders = items.groupBy("aid").agg(F.count("*").alias("holders"))
+def _frequent_members(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """``basket, copies, size, item`` for frequent items, ``item`` sorting from rare to common."""
+    sized = baskets.withColumn("size", F.size("aids"))
+    members = sized.select("basket", "copies", "size", F.explode("aids").alias("aid"))
+    holders = members.groupBy("aid").agg(F.sum("copies").alias("holders"))
     holders = materialize(holders.where(F.col("holders") >= min_baskets), "item-holders")
     item = F.struct("holders", "aid").alias("item")
-    return items.join(holders, "aid").select("basket", "basket_size", item)
+    return members.join(holders, "aid").select("basket", "copies", "size", item)
 
 
 def _pairs_within(commoner: DataFrame, rarer: DataFrame, *group: str) -> DataFrame:
@@ -55,42 +55,75 @@ def _pairs_within(commoner: DataFrame, rarer: DataFrame, *group: str) -> DataFra
     return highs.join(lows, list(group)).where(F.col("low") < F.col("high"))
 
 
-def _pair_occurrences(members: DataFrame, small_basket: int) -> DataFrame:
-    """``basket, high, low``, complete for every pair that at least two baskets hold."""
-    is_direct = F.col("basket_size") <= F.greatest("item.holders", F.lit(small_basket))
-    direct = _pairs_within(members.where(is_direct), members, "basket")
-    deferred = members.where(~is_direct).select("basket", "item")
-    if deferred.isEmpty():
-        return direct
+def _pairs_in_overlaps(deferred: DataFrame, min_baskets: int) -> DataFrame:
+    """``high, low``, covering the pairs that are frequent among the deferring baskets alone.
 
-    others = deferred.withColumnRenamed("basket", "other")
-    shared = deferred.join(others, "item").where(F.col("basket") < F.col("other"))
-    only_deferred = _pairs_within(shared, shared, "basket", "other")
-    highs = deferred.withColumnRenamed("item", "high")
-    candidates = (
-        direct.join(highs, "high", "left_semi")
-        .select("high", "low")
-        .union(only_deferred.select("high", "low"))
-        .distinct()
+    Such a pair lies in the overlap of two baskets, or in one that has enough copies. If a basket's
+    overlaps together have more pairs than it has itself, they are pooled into one. A large overlap
+    is salted, so that its pairs are listed by many tasks.
+    """
+    basket, other, overlap = F.col("basket"), F.col("other"), F.col("overlap")
+    counts_twice = (basket < other) | ((basket == other) & (F.col("copies") >= min_baskets))
+    shared = deferred.join(deferred.select("item", basket.alias("other")), "item").where(
+        counts_twice
     )
-    looked_up = candidates.join(highs, "high").join(
-        deferred.withColumnRenamed("item", "low"), ["basket", "low"], "left_semi"
+
+    is_dense = F.sum(overlap**2).over(Window.partitionBy("basket")) > F.col("size") ** 2
+    pools = (
+        shared.groupBy("basket", "size", "other")
+        .agg(F.count("*").alias("overlap"))
+        .where(overlap > 1)
+        .select(
+            "basket",
+            "other",
+            F.when(is_dense, basket).otherwise(other).alias("pool"),
+            F.ceil(F.when(is_dense, F.col("size")).otherwise(overlap) / SMALL_BASKET).alias(
+                "salts"
+            ),
+        )
     )
+    pooled = shared.join(pools, ["basket", "other"]).select("basket", "pool", "salts", "item")
+    pooled, tile = materialize(pooled.distinct(), "basket-overlaps"), ["basket", "pool", "salt"]
+    sides = (
+        pooled.withColumn("salt", salt).repartition(task_count(pooled.sparkSession), *tile)
+        for salt in (
+            F.pmod(F.xxhash64("item"), "salts") + 1,
+            F.explode(F.sequence(F.lit(1), "salts")),
+        )
+    )
+    return _pairs_within(*sides, *tile).select("high", "low")
+
+
+def _pair_occurrences(baskets: DataFrame, min_baskets: int, small_basket: int) -> DataFrame:
+    """``basket, copies, high, low``, complete for every pair that is frequent."""
+    members = _frequent_members(baskets, min_baskets)
+    is_direct = F.col("size") <= F.greatest("item.holders", F.lit(small_basket))
+    direct = _pairs_within(members.where(is_direct), members, "basket", "copies")
+    deferred = members.where(~is_direct)
+    if deferred.isEmpty():
+        return direct
+
+    highs = deferred.select("basket", "copies", F.col("item").alias("high"))
+    lows = deferred.select("basket", F.col("item").alias("low"))
+    seen_directly = direct.join(highs, "high", "left_semi").select("high", "low")
+    candidates = seen_directly.union(_pairs_in_overlaps(deferred, min_baskets)).distinct()
+    looked_up = candidates.join(highs, "high").join(lows, ["basket", "low"], "left_semi")
     return direct.unionByName(looked_up)
 
 
+def _frequent(held: DataFrame, min_baskets: int, *identity: str) -> DataFrame:
+    counts = held.groupBy(*identity).agg(F.sum("copies").alias("baskets"))
+    return counts.where(F.col("baskets") >= min_baskets)
+
+
 def association_rules(sessions: DataFrame, small_basket: int = SMALL_BASKET) -> DataFrame:
     """Support, confidence and lift, in both directions, of all pairs that two baskets hold."""
-    items, n_baskets = _prepare(sessions)
-    pairs = (
-        _pair_occurrences(_frequent_members(items, MIN_BASKETS), small_basket)
-        .groupBy("high", "low")
-        .agg(F.count("*").alias("baskets"))
-        .where(F.col("baskets") >= MIN_BASKETS)
-    )
+    baskets, n_baskets = _stored_baskets(sessions)
+    held = _pair_occurrences(baskets, MIN_BASKETS, small_basket)
     both_ways = F.stack(F.lit(2), "high", "low", "low", "high").alias("given", "then")
+    rules = _frequent(held, MIN_BASKETS, "high", "low").select("baskets", both_ways)
     confidence = F.col("baskets") / F.col("given.holders")
-    return pairs.select("baskets", both_ways).select(
+    return rules.select(
         F.col("given.aid").alias("aid1"),
         F.col("then.aid").alias("aid2"),
         "baskets",
@@ -105,27 +138,23 @@ def frequent_item_sets(
 ) -> DataFrame:
     """The sets of 2 to ``max_size`` items held by at least one in ``one_in`` baskets, and by two.
 
-    Sets grow one item at a time, from rare items to common ones. A basket proposes a set only by
-    joining two frequent sets that it holds and that differ in their last item.
+    A set is a ``stem`` and a last, commonest ``item``, and grows one item at a time. A basket
+    proposes a set only by joining two frequent sets that it holds and that share their stem.
     """
-    items, n_baskets = _prepare(sessions)
+
+    def grown(pairs: DataFrame) -> DataFrame:
+        stem = F.array_append("stem", F.col("low.aid")).alias("stem")
+        return pairs.select("basket", "copies", stem, F.col("high").alias("item"))
+
+    baskets, n_baskets = _stored_baskets(sessions)
     min_baskets = max(MIN_BASKETS, math.ceil(n_baskets / one_in))
-    held = _pair_occurrences(_frequent_members(items, min_baskets), small_basket).select(
-        "basket", F.array("low.aid").alias("stem"), F.col("high").alias("item")
-    )
-    levels = []
-    for size in range(2, max_size + 1):
-        frequent = held.groupBy("stem", "item").agg(F.count("*").alias("baskets"))
-        frequent = frequent.where(F.col("baskets") >= min_baskets)
-        if size < max_size:
-            frequent = materialize(frequent, "frequent-sets")
-            kept = materialize(held.join(frequent, ["stem", "item"], "left_semi"), "held-sets")
-            held = _pairs_within(kept, kept, "basket", "stem").select(
-                "basket",
-                F.array_append("stem", F.col("low.aid")).alias("stem"),
-                F.col("high").alias("item"),
-            )
-        levels.append(frequent)
+    pairs = _pair_occurrences(baskets, min_baskets, small_basket)
+    held, levels = grown(pairs.withColumn("stem", id_list())), []
+    for _ in range(2, max_size):
+        levels.append(materialize(_frequent(held, min_baskets, "stem", "item"), "frequent-sets"))
+        kept = materialize(held.join(levels[-1], ["stem", "item"], "left_semi"), "held-sets")
+        held = grown(_pairs_within(kept, kept, "basket", "copies", "stem"))
+    levels.append(_frequent(held, min_baskets, "stem", "item"))
 
     aids = F.sort_array(F.array_append("stem", F.col("item.aid")))
     return union_all(levels).select(

@@ -107,6 +107,15 @@ def test_huge_baskets_are_counted_in_full_without_listing_their_pairs(spark):
     assert {row[:2]: row[2] for row in rows_of(rules.where("aid1 < aid2"))} == expected
 
 
+def test_copies_and_near_copies_of_a_large_basket_stay_cheap(spark):
+    # Pairing the baskets first and then the items of each overlap would take 500 million rows.
+    near_copies = [[aid for aid in range(300) if aid != missing] for missing in range(150)]
+    rules = baskets.association_rules(carts(spark, near_copies + [range(1000, 1200)] * 100))
+    expected = {pair: 150 - sum(aid < 150 for aid in pair) for pair in combinations(range(300), 2)}
+    expected |= dict.fromkeys(combinations(range(1000, 1200), 2), 100)
+    assert {row[:2]: row[2] for row in rows_of(rules.where("aid1 < aid2"))} == expected
+
+
 def test_the_minimum_count_of_an_item_set_grows_with_the_baskets(spark):
     dice = random.Random(0)
     contents = [sorted(dice.sample(range(9), dice.randint(1, 8))) for _ in range(101)]

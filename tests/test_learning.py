@@ -6,8 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from shoptrail.models import training
-from shoptrail.models.clusters import cluster_sessions
+from shoptrail.models import clusters, training
 from shoptrail.models.encoder import Encoder
 from shoptrail.models.item_vectors import learn_item_vectors
 from shoptrail.operators.evaluation import evaluate_objectives
@@ -38,7 +37,9 @@ def converged_k_means(points: np.ndarray, seed: int) -> np.ndarray:
 
 
 @pytest.mark.parametrize("shop", ["sample_shop", "awkward_shop"], indirect=True)
-def test_clusters_are_tight_and_named_by_behaviour(spark, shop):
+@pytest.mark.parametrize("grid_from", [0, clusters.GRID_FROM_SESSIONS])
+def test_clusters_are_tight_and_named_by_behaviour(spark, shop, grid_from, monkeypatch):
+    monkeypatch.setattr(clusters, "GRID_FROM_SESSIONS", grid_from)
     assigned = learning.session_clusters(spark, shop)
     assert_same_rows(assigned.drop("segment"), run_sql(learning_sql.SESSION_FIGURES, shop))
 
@@ -53,13 +54,15 @@ def test_clusters_are_tight_and_named_by_behaviour(spark, shop):
     assert means["n_clicks"]["heavy_browser"] >= means["n_clicks"]["window_shopper"]
 
 
-@pytest.mark.parametrize("kinds", [1, 2, 3])
+@pytest.mark.parametrize("kinds", [1, 2, 3, 4])
 def test_there_are_as_many_segments_as_kinds_of_session_up_to_three(spark, kinds):
     sessions = {
         session: [(1, 0, "clicks")] * (session + 1 if session < kinds else 1)
         for session in range(200)
     }
-    segments = {row.segment for row in cluster_sessions(sessions_frame(spark, sessions)).collect()}
+    segments = {
+        row.segment for row in clusters.cluster_sessions(sessions_frame(spark, sessions)).collect()
+    }
     assert segments == set(["quick_buyer", "heavy_browser", "window_shopper"][:kinds])
 
 
