@@ -105,7 +105,7 @@ def _encode_ranges(
 
 
 def _encode_ids(shared: Broadcast, batches: Batches) -> Batches:
-    model = shared.value
+    model = _InMemoryModel(*shared.value)
     for batch in batches:
         history, offsets = ragged(batch["aids"])
         rows, before = locate(model.aids, history)
@@ -125,7 +125,7 @@ def _encode_contexts(weights: Weights, output_width: int, batches: Batches) -> B
 
 
 def _rank_prefixes(shared: Broadcast, k: int, batches: Batches) -> Batches:
-    model = shared.value
+    model = _InMemoryModel(*shared.value)
     for batch in batches:
         history, offsets = ragged(batch["aids"])
         rows, before = locate(model.aids, history)
@@ -212,13 +212,10 @@ class SequenceModel:
             return None
         items = self.items.select("aid", *widths).toArrow().sort_by("aid")
         vectors = {name: matrix(items[name], width) for name, width in widths.items()}
-        model = _InMemoryModel(
-            self.weights,
-            items["aid"].to_numpy(),
-            vectors["embedding"],
-            vectors[self._output_column],
-        )
-        return self.items.sparkSession.sparkContext.broadcast(model)
+        inputs, outputs = vectors["embedding"], vectors[self._output_column]
+        # Plain data only: unlike a task, a broadcast cannot carry this library's classes with it.
+        parts = self.weights, items["aid"].to_numpy(), inputs, outputs
+        return self.items.sparkSession.sparkContext.broadcast(parts)
 
     def encode(self, histories: DataFrame) -> DataFrame:
         """Replace ``aids`` with the history's ``vector``; drop histories with no known item."""

@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import chdir
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,20 +25,24 @@ QUICK_JOBS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its zones are odd on purpose, since no result may depend on them."""
+    """A local session.
+
+    Its time zones are odd on purpose, since no result may depend on them. It starts outside the
+    repository so that, as on a cluster, its Python workers cannot import the library.
+    """
     folder = tmp_path_factory.mktemp("spark")
-    java_options = f"-Duser.timezone=America/New_York -Dderby.system.home={folder}"
-    session = (
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", java_options)
+        .config("spark.driver.extraJavaOptions", "-Duser.timezone=America/New_York")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config(map=QUICK_JOBS)
-        .getOrCreate()
     )
+    with chdir(folder):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
