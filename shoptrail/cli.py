@@ -4,9 +4,10 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.jobs import evaluation, exports, history, incremental, logs, recommend
+from shoptrail.sources.database import Database
 from shoptrail.sources.topics import as_requests, open_topic
 from shoptrail.streaming import alerts, ingest, serving, sessions, windows
 from shoptrail.streaming.evaluation import start_click_evaluation, start_list_evaluation
@@ -85,19 +86,23 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--home", required=True, help="shared folder for results and state")
         command.add_argument("--interval", help="such as '1 minute'; by default, catch up and end")
         command.add_argument("--kafka-servers", help="publish to Kafka rather than into the home")
+        command.add_argument("--url", help="JDBC database that also gets the funnel and alerts")
         if start is serving.start_serving:
             for folder in _RECOMMENDER_FOLDERS:
                 command.add_argument(f"--{folder}", required=True)
     return parser
 
 
+def _subscribe(spark: SparkSession, topic: str, address: str) -> DataFrame:
+    messages = open_topic(address).stream(spark)
+    return as_requests(messages) if topic == "requests" else messages
+
+
 def _run_stream(spark: SparkSession, command: str, options: dict) -> None:
     start, topics = STREAMING_JOBS[command]
-    streams = {topic: open_topic(options[topic]).stream(spark) for topic in topics}
-    arguments = [
-        as_requests(rows) if topic == "requests" else rows for topic, rows in streams.items()
-    ]
-    arguments.append(StreamHome(options["home"], options["interval"], options["kafka_servers"]))
+    database = Database(options["url"]) if options["url"] else None
+    home = StreamHome(options["home"], options["interval"], options["kafka_servers"], database)
+    arguments = [*(_subscribe(spark, topic, options[topic]) for topic in topics), home]
     if start is serving.start_serving:
         folders = (options[folder] for folder in _RECOMMENDER_FOLDERS)
         arguments.append(recommend.load_recommender(spark, *folders))

@@ -12,6 +12,9 @@ import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Item embeddings are broadcast only after a check that they take no more than this.
+BROADCAST_BYTES = 128 * 2**20
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process."""

@@ -6,6 +6,7 @@ sessions against exact ranking rather than fixed in advance.
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -59,26 +60,56 @@ def fit_centroids(model: SequenceModel, iterations: int = 4) -> np.ndarray:
     return centroids
 
 
-def _probes_needed(
-    vectors: DataFrame,
-    items: DataFrame,
-    model: SequenceModel,
-    centroids: np.ndarray,
-    k: int,
-    target_recall: float,
-) -> int:
-    """The fewest cells per session that hold ``target_recall`` of a sample's exact best items."""
-    sample = vectors.orderBy(F.xxhash64("session")).limit(CALIBRATION_SESSIONS)
-    answers = (
-        model.rank(sample.withColumnRenamed("seen", "aids"), k)
-        .withColumn("aid", F.explode("ranked"))
-        .join(items.select("aid", "cell"), "aid")
-        .groupBy("session")
-        .agg(F.first("vector").alias("vector"), F.collect_list("cell").alias("cells"))
-        .collect()
-    )
-    places = [np.argsort(np.argsort(-centroids @ row.vector))[row.cells] for row in answers]
-    return int(np.quantile(np.concatenate([[0], *places]), target_recall, method="higher")) + 1
+@dataclass(frozen=True)
+class CellIndex:
+    """A model's items by ``cell``. Cells are dealt into shards of about one tile of items."""
+
+    model: SequenceModel
+    centroids: np.ndarray
+    items: DataFrame
+
+    @classmethod
+    def build(cls, model: SequenceModel) -> "CellIndex":
+        """Cluster the catalogue and store every item with its cell."""
+        centroids = fit_centroids(model)
+        items = model.outputs.withColumn("cell", nearest_cells("embedding", centroids, 1)[0])
+        return cls(model, centroids, materialize(items, "item-cells"))
+
+    def probes_needed(self, encoded: DataFrame, k: int, target_recall: float) -> int:
+        """The fewest cells per session that hold ``target_recall`` of a sample's best items."""
+        sample = encoded.orderBy(F.xxhash64("session")).limit(CALIBRATION_SESSIONS)
+        answers = (
+            self.model.rank(sample.withColumnRenamed("seen", "aids"), k)
+            .withColumn("aid", F.explode("ranked"))
+            .join(self.items.select("aid", "cell"), "aid")
+            .groupBy("session")
+            .agg(F.first("vector").alias("vector"), F.collect_list("cell").alias("cells"))
+            .collect()
+        )
+        places = (
+            np.argsort(np.argsort(-self.centroids @ row.vector))[row.cells] for row in answers
+        )
+        return int(np.quantile(np.concatenate([[0], *places]), target_recall, method="higher")) + 1
+
+    def search(self, encoded: DataFrame, k: int, probes: int) -> DataFrame:
+        """The best ``k`` in each session's nearest cells. A session goes once to each shard."""
+        shards = math.ceil(self.model.n_items / self.model.tile_items)
+        visited = F.array_distinct(F.transform("cells", lambda cell: cell % shards))
+        probing = encoded.withColumn("cells", nearest_cells("vector", self.centroids, probes))
+        return search_shards(
+            probing.withColumn("shard", F.explode(visited)),
+            self.items.withColumn("shard", F.col("cell") % shards),
+            encoded.count(),
+            k,
+            self.model.output_width,
+            self.model.tile_items,
+        )
+
+
+def encode_for_search(histories: DataFrame, model: SequenceModel) -> DataFrame:
+    """``session, seen, vector``, stored: each history with its vector."""
+    encoded = model.encode(histories.select("session", "aids", F.col("aids").alias("seen")))
+    return materialize(encoded, "session-vectors")
 
 
 def approximate_best_items(
@@ -88,33 +119,16 @@ def approximate_best_items(
 
     A session whose cells hold fewer than ``k`` unseen items is ranked against the whole catalogue.
     """
-    spark = histories.sparkSession
-    queries = model.encode(
-        histories.select("session", "aids", F.array_distinct("aids").alias("seen"))
+    encoded, index = run_together(
+        histories.sparkSession,
+        lambda: encode_for_search(histories, model),
+        lambda: CellIndex.build(model),
     )
-    vectors, centroids = run_together(
-        spark, lambda: materialize(queries, "session-vectors"), lambda: fit_centroids(model)
-    )
-    shards = math.ceil(model.n_items / model.tile_items)
-    items = model.outputs.withColumn("cell", nearest_cells("embedding", centroids, 1)[0])
-    items = materialize(items.withColumn("shard", F.col("cell") % shards), "item-cells")
-    probes = _probes_needed(vectors, items, model, centroids, k, target_recall)
-
-    def search(sessions: DataFrame, candidates: DataFrame, n_sessions: int) -> DataFrame:
-        return search_shards(
-            sessions, candidates, n_sessions, k, model.output_width, model.tile_items
-        )
-
-    probing = vectors.withColumn("cells", nearest_cells("vector", centroids, probes)).withColumn(
-        "shard", F.explode(F.array_distinct(F.transform("cells", lambda cell: cell % shards)))
-    )
-    found = materialize(search(probing, items, vectors.count()), "probed-items")
+    probes = index.probes_needed(encoded, k, target_recall)
+    found = materialize(index.search(encoded, k, probes), "probed-items")
     served = found.where(F.col("rank") == k).select("session")
-    short = vectors.join(served, "session", "left_anti")
+    short = encoded.join(served, "session", "left_anti")
     n_short = short.count()
     if n_short == 0:
         return found
-    exact = search(
-        *(rows.withColumn("shard", F.lit(0)) for rows in (short, model.outputs)), n_short
-    )
-    return found.join(served, "session", "left_semi").unionByName(exact)
+    return found.join(served, "session", "left_semi").unionByName(model.search(short, n_short, k))

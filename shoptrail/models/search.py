@@ -1,7 +1,8 @@
 """Finding the items whose embeddings have the greatest dot product with each session's vector."""
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -43,7 +44,7 @@ class Exclusions:
 
 
 def _contenders(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The few cells that can be among their row's best ``k``, ties included, without a sort.
+    """The few scores that can be among their row's best ``k``, ties included, without a sort.
 
     If a row is dealt into groups, the k-th greatest group maximum is a floor for its k-th best.
     """
@@ -56,7 +57,7 @@ def _contenders(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.flatnonzero(scores >= floor[:, None]), max(columns, 1))
 
 
-def _best_k(found: Iterator[Matches], k: int) -> Matches:
+def _best_k(found: Iterable[Matches], k: int) -> Matches:
     """Each session's best ``k`` matches, in order; the lower item index wins a tie."""
     nothing = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
     sessions, items, scores = map(np.concatenate, zip(nothing, *found))
@@ -67,19 +68,28 @@ def _best_k(found: Iterator[Matches], k: int) -> Matches:
     return sessions[kept], items[kept], scores[kept]
 
 
+def _runs(n_sessions: int, n_items: int) -> Iterator[slice]:
+    """Runs of sessions few enough for their scores to stay in the processor's cache."""
+    step = max(32, _SCORES_AT_ONCE // max(n_items, 1))
+    return (slice(first, first + step) for first in range(0, n_sessions, step))
+
+
 def best_items(vectors: np.ndarray, embeddings: np.ndarray, seen: Exclusions, k: int) -> Matches:
     """(session, item, score) arrays of each vector's best ``k`` among all the embeddings."""
+    found = [_best_k([], k)]
+    for run in _runs(len(vectors), len(embeddings)):
+        scores = vectors[run] @ embeddings.T
+        scores[seen.pairs(run)] = -np.inf
+        rows, items = _contenders(scores, k)
+        found.append(_best_k([(rows + run.start, items, scores[rows, items])], k))
+    return tuple(map(np.concatenate, zip(*found)))
 
-    def found() -> Iterator[Matches]:
-        step = max(32, _SCORES_AT_ONCE // max(len(embeddings), 1))
-        for first in range(0, len(vectors), step):
-            run = slice(first, first + step)
-            scores = vectors[run] @ embeddings.T
-            scores[seen.pairs(run)] = -np.inf
-            rows, items = _contenders(scores, k)
-            yield rows + first, items, scores[rows, items]
 
-    return _best_k(found(), k)
+def _by_cell(cells: np.ndarray) -> defaultdict[int, np.ndarray]:
+    """For each cell, the ascending indices at which it occurs."""
+    order = np.argsort(cells, kind="stable")
+    names, starts = np.unique(cells[order], return_index=True)
+    return defaultdict(lambda: order[:0], zip(names, np.split(order, starts[1:])))
 
 
 def best_items_in_cells(
@@ -92,36 +102,24 @@ def best_items_in_cells(
 ) -> Matches:
     """Like :func:`best_items`, but a vector meets only the items of the cells that it probes.
 
-    A session's best ``k`` so far are kept as it goes, and each cell is merged into them.
+    Each session's best ``k`` scores so far are tracked, and only matches that reach them are kept.
     """
     probed, offsets = probes
     probing = spans(offsets[:-1], offsets[1:])[0]
     seen_by, seen_items = seen.pairs(slice(None))
-    best = np.full((len(vectors), k), -np.inf)
-
-    def members(cells: np.ndarray) -> dict[int, np.ndarray]:
-        order = np.argsort(cells, kind="stable")
-        names, starts = np.unique(cells[order], return_index=True)
-        return dict(zip(names, np.split(order, starts[1:])))
-
-    def found() -> Iterator[Matches]:
-        probes_of, seen_in = members(probed), members(item_cells[seen_items])
-        for cell, items in members(item_cells).items():
-            if cell not in probes_of:
-                continue
-            sessions = probing[probes_of[cell]]
+    probes_of, seen_in = _by_cell(probed), _by_cell(item_cells[seen_items])
+    best, found = np.full((len(vectors), k), -np.inf), []
+    for cell, items in _by_cell(item_cells).items():
+        for run in _runs(len(probes_of[cell]), len(items)):
+            sessions = probing[probes_of[cell][run]]
             scores = vectors[sessions] @ embeddings[items].T
-            if cell in seen_in:
-                barred = seen_in[cell][np.isin(seen_by[seen_in[cell]], sessions)]
-                cells = sessions.searchsorted(seen_by[barred]), items.searchsorted(
-                    seen_items[barred]
-                )
-                scores[cells] = -np.inf
+            barred = seen_in[cell][np.isin(seen_by[seen_in[cell]], sessions)]
+            barred_rows = sessions.searchsorted(seen_by[barred])
+            scores[barred_rows, items.searchsorted(seen_items[barred])] = -np.inf
             best[sessions] = np.partition(np.hstack([best[sessions], scores]), -k, axis=1)[:, -k:]
             rows, columns = np.nonzero((scores >= best[sessions, :1]) & np.isfinite(scores))
-            yield sessions[rows], items[columns], scores[rows, columns]
-
-    return _best_k(found(), k)
+            found.append(_best_k([(sessions[rows], items[columns], scores[rows, columns])], k))
+    return _best_k(found, k)
 
 
 def _search_tile(queries: pa.Table, items: pa.Table, k: int, width: int) -> pa.Table:
@@ -129,22 +127,15 @@ def _search_tile(queries: pa.Table, items: pa.Table, k: int, width: int) -> pa.T
     aids = items["aid"].to_numpy()
     history, offsets = ragged(queries["seen"])
     places, before = locate(aids, history)
-    arguments = (
-        matrix(queries["vector"], width),
-        matrix(items["embedding"], width),
-        Exclusions(places, before[offsets[:-1]], before[offsets[1:]]),
-        k,
-    )
+    seen = Exclusions(places, before[offsets[:-1]], before[offsets[1:]])
+    search = best_items
     if "cell" in items.column_names:
-        matches = best_items_in_cells(
-            *arguments, items["cell"].to_numpy(), ragged(queries["cells"])
-        )
-    else:
-        matches = best_items(*arguments)
-    rows, columns, scores = matches
-    return pa.table(
-        {"session": queries["session"].take(rows), "aid": aids[columns], "score": scores}
-    )
+        item_cells, probes = items["cell"].to_numpy(), ragged(queries["cells"])
+        search = partial(best_items_in_cells, item_cells=item_cells, probes=probes)
+    vectors, embeddings = matrix(queries["vector"], width), matrix(items["embedding"], width)
+    rows, columns, scores = search(vectors, embeddings, seen, k)
+    sessions = queries["session"].take(rows)
+    return pa.table({"session": sessions, "aid": aids[columns], "score": scores})
 
 
 def search_shards(

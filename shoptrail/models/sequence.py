@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructType
 
-from shoptrail.execution import materialize, ship_by_value, task_count
+from shoptrail.execution import BROADCAST_BYTES, materialize, ship_by_value, task_count
 from shoptrail.functions.lists import collect_in_order, or_empty
 from shoptrail.models.arrays import (
     Batches,
@@ -33,7 +33,6 @@ from shoptrail.operators.ordering import top_k
 from shoptrail.sources.parquet import read_table, table_path
 
 MAX_LENGTH = 50
-BROADCAST_BYTES = 128 * 2**20
 
 _SEQUENCES_AT_ONCE = 64
 _PREFIXES_AT_ONCE = 10_000
@@ -230,6 +229,11 @@ class SequenceModel:
             _without(contexts, "context").add(*vector),
         )
 
+    def search(self, encoded: DataFrame, n_sessions: int, k: int) -> DataFrame:
+        """The best ``k`` of the whole catalogue for rows of ``session, vector, seen``, in tiles."""
+        sides = (rows.withColumn("shard", F.lit(0)) for rows in (encoded, self.outputs))
+        return search_shards(*sides, n_sessions, k, self.output_width, self.tile_items)
+
     def rank(self, histories: DataFrame, k: int) -> DataFrame:
         """Replace ``aids`` with ``ranked``: the catalogue's best ``k`` items outside the history.
 
@@ -251,9 +255,8 @@ class SequenceModel:
         prefixes = materialize(prefixes.drop("lengths"), "prefixes")
         seen = F.array_distinct("aids").alias("seen")
         queries = self.encode(prefixes.select(F.col("prefix").alias("session"), "aids", seen))
-        sides = (rows.withColumn("shard", F.lit(0)) for rows in (queries, self.outputs))
         lists = (
-            search_shards(*sides, prefixes.count(), k, self.output_width, self.tile_items)
+            self.search(queries, prefixes.count(), k)
             .groupBy(F.col("session").alias("prefix"))
             .agg(collect_in_order("aid", "rank").alias("ranked"))
         )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.execution import materialize
+from shoptrail.execution import BROADCAST_BYTES, materialize
 from shoptrail.functions.arithmetic import percent, percent_of_total
 from shoptrail.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, period_start, shifted
 from shoptrail.functions.lists import or_empty
@@ -191,22 +191,28 @@ def coverage_and_popularity_bias(prediction_log: DataFrame, event_log: DataFrame
     )
 
 
-def list_diversity(prediction_log: DataFrame, item_vectors: DataFrame) -> DataFrame:
+def list_diversity(
+    prediction_log: DataFrame, item_vectors: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Per model and objective: the mean cosine distance between the items of a list.
 
     The cosines of all ordered pairs of n unit vectors add up to the squared length of their sum,
     less n. So each list needs one vector sum and no pairs.
     """
-    width = item_vectors.agg(F.max(F.size("embedding"))).first()[0] or 0
+    n_items, width = item_vectors.agg(
+        F.count("*"), F.zeroifnull(F.max(F.size("embedding")))
+    ).first()
     scale = F.try_divide(F.lit(1.0), F.sqrt(squared_length(F.col("embedding"))))
-    directions = materialize(item_vectors.withColumn("scale", scale), "item-scales")
+    directions = item_vectors.withColumn("scale", scale).dropna(subset="scale")
+    if n_items * (width + 1) * 8 <= broadcast_bytes:
+        directions = F.broadcast(directions)
 
     size = F.count("*")
     cosines = squared_length(vector_sum("embedding", width, "scale")) - size
     return (
         _predicted_lists(prediction_log)
         .withColumn("aid", F.explode(F.array_distinct("aids")))
-        .join(directions.dropna(subset="scale"), "aid")
+        .join(directions, "aid")
         .groupBy("id", "model_used", "objective")
         .agg((1 - F.try_divide(cosines, size * (size - 1))).alias("diversity"))
         .groupBy("model_used", "objective")

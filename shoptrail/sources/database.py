@@ -46,6 +46,13 @@ class Database:
         stored = rows.select(*(_to_stored(column).alias(column.name) for column in rows.schema))
         stored.write.jdbc(self.url, table, mode=mode, properties=options)
 
+    def append_batch(self, rows: DataFrame, table: str, batch_id: int) -> None:
+        """Append a micro-batch's rows with its ``batch_id``, less any that a failed try left."""
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        self.write(rows.limit(0), table, mode="ignore")
+        stored = self.read(rows.sparkSession, table, rows.schema)
+        self.write(rows.exceptAll(stored.where(F.col("batch_id") == batch_id)), table, "append")
+
     def read(
         self, spark: SparkSession, table: str, schema: StructType, split_on: str | None = None
     ) -> DataFrame:

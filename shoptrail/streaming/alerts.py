@@ -112,7 +112,8 @@ def _log(home: StreamHome, anomaly_type: str, alerts: DataFrame, batch_id: int)
     }
     partition = BatchTable(f"{home.table(ANOMALY_LOGS).path}/anomaly_type={anomaly_type}")
     rows = alerts.withColumns(blanks).select("session_id", "detected_at", *_OPTIONAL_COLUMNS)
-    partition.write(rows, batch_id)
+    stored = partition.write(rows, batch_id).withColumn("anomaly_type", F.lit(anomaly_type))
+    home.mirror(stored, ANOMALY_LOGS, batch_id)
 
 
 def start_bot_alerts(

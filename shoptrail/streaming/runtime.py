@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.clock import MINUTE_MS
+from shoptrail.sources.database import Database
 from shoptrail.sources.topics import FolderTopic, KafkaTopic, Topic
 from shoptrail.sources.versioned import BatchTable, Snapshots
 
@@ -23,12 +24,14 @@ class StreamHome:
 
     With an ``interval`` such as ``"1 minute"`` jobs run until they are stopped; without one they
     catch up with their input and end. They publish to Kafka if ``kafka_servers`` is given, and else
-    to folders inside the home.
+    to folders inside the home. With a ``database``, the minute funnel and the alerts are also
+    written there for dashboards, where the row with the greatest ``batch_id`` is the current one.
     """
 
     folder: str
     interval: str | None = None
     kafka_servers: str | None = None
+    database: Database | None = None
 
     def table(self, name: str) -> BatchTable:
         """A result table."""
@@ -44,6 +47,11 @@ class StreamHome:
             return KafkaTopic(self.kafka_servers, name)
         return FolderTopic(f"{self.folder}/topics/{name}")
 
+    def mirror(self, stored: DataFrame, table: str, batch_id: int) -> None:
+        """Copy a micro-batch's stored rows to the database, if there is one."""
+        if self.database is not None:
+            self.database.append_batch(stored, table, batch_id)
+
     def start(
         self,
         name: str,

@@ -75,8 +75,11 @@ def start_live_funnel(
     messages: DataFrame, home: StreamHome, title: str | None = None
 ) -> StreamingQuery:
     """Keep the per-minute funnel table current, revising minutes as their messages arrive."""
-    revisions = window_funnel(valid_events(messages))
-    return home.start("live-funnel", revisions, home.table(MINUTE_STATS).write, "update", title)
+
+    def handle(revised: DataFrame, batch_id: int) -> None:
+        home.mirror(home.table(MINUTE_STATS).write(revised, batch_id), MINUTE_STATS, batch_id)
+
+    return home.start("live-funnel", window_funnel(valid_events(messages)), handle, "update", title)
 
 
 def read_live_funnel(spark: SparkSession, home: StreamHome) -> DataFrame:

@@ -13,6 +13,7 @@ from shoptrail.jobs.incremental import BuyingMatrices, ItemStats
 from shoptrail.operators.covisitation import stack_matrices
 from shoptrail.plans import exports_sql, item_graph_sql, live_sql, logs_sql, validation_sql
 from shoptrail.plans.inputs import line_files, log_loads
+from shoptrail.sources.database import Database
 from shoptrail.sources.parquet import read_table, table_path
 from shoptrail.sources.versioned import LoadLedger
 from tests.brute_force import BruteForce, histories
@@ -267,8 +268,18 @@ def test_the_command_line_refreshes_matrices_where_they_are_loaded_from(
 def test_the_command_line_runs_a_stream(spark, awkward_shop, tmp_path, output, stored):
     topic = str(tmp_path / "topic")
     read_table(spark, awkward_shop, "event_messages").write.parquet(topic)
-    cli.main(["bot-alerts", "--events", topic, "--home", output])
-    assert stored("anomaly_logs").count() == run_sql(live_sql.BOT_ALERTS, awkward_shop).num_rows
+    url = Database.resolve(spark).url
+    cli.main(["bot-alerts", "--events", topic, "--home", output, "--url", url])
+    cli.main(
+        ["publish-table", "--source", f"{output}/anomaly_logs", "--table", "copy", "--url", url]
+    )
+    tables = [
+        stored("anomaly_logs"),
+        *(spark.read.jdbc(url, name) for name in ("anomaly_logs", "copy")),
+    ]
+    assert {rows.count() for rows in tables} == {
+        run_sql(live_sql.BOT_ALERTS, awkward_shop).num_rows
+    }
 
 
 @pytest.mark.parametrize("command", [*cli.BATCH_JOBS, *cli.STREAMING_JOBS])

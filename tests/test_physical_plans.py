@@ -122,6 +122,7 @@ def test_a_hot_item_is_split_when_the_item_side_cannot_be_broadcast(spark, sampl
         {"model_used": F.lit("model"), **dict.fromkeys(PREDICTED_LISTS, with_item_zero)}
     )
     item_vectors = read_table(spark, sample_shop, "item_vectors")
-    for rows in (recommend_covisitation(histories, matrices), list_diversity(log, item_vectors)):
+    diversity = list_diversity(log, item_vectors, broadcast_bytes=0)
+    for rows in (recommend_covisitation(histories, matrices), diversity):
         rows.collect()
         assert "skew=true" in plan_of(rows)

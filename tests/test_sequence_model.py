@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shoptrail import schemas
-from shoptrail.models.retrieval import approximate_best_items
+from shoptrail.models.retrieval import CellIndex, approximate_best_items, encode_for_search
 from shoptrail.models.search import Exclusions, best_items, best_items_in_cells
 from shoptrail.models.sequence import SequenceModel
 from shoptrail.operators.events import item_histories
@@ -96,6 +96,14 @@ def test_approximate_retrieval_finds_nine_in_ten_of_the_best_items(spark, shop):
     assert check_retrieval(recommendations.approximate_sequence_retrieval(spark, shop), shop) >= 0.9
 
 
+def test_approximate_retrieval_probes_a_small_part_of_the_catalogue(spark, sample_shop):
+    model = SequenceModel.load(spark, sample_shop)
+    recent = item_histories(read_table(spark, sample_shop, "recent_sessions"))
+    index = CellIndex.build(model)
+    probes = index.probes_needed(encode_for_search(recent, model), k=20, target_recall=0.98)
+    assert probes <= len(index.centroids) / 20
+
+
 def test_approximate_retrieval_over_several_shards(spark, sample_shop):
     model = SequenceModel.load(spark, sample_shop, broadcast_bytes=0, tile_items=3000)
     recent = item_histories(read_table(spark, sample_shop, "recent_sessions"))

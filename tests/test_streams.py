@@ -2,6 +2,7 @@
 
 import json
 from collections import defaultdict
+from dataclasses import replace
 from datetime import timedelta
 from functools import cache, partial
 
@@ -15,6 +16,7 @@ from shoptrail.functions.clock import MINUTE_MS
 from shoptrail.operators.visits import SESSION_TTL_MS
 from shoptrail.plans import live, live_sql
 from shoptrail.plans.recommendations import hybrid_recommender
+from shoptrail.sources.database import Database
 from shoptrail.sources.messages import accepted_events, validate_requests
 from shoptrail.sources.parquet import read_table
 from shoptrail.sources.replay import BATCH_ROWS_SETTING
@@ -28,6 +30,7 @@ from tests.support import (
     assert_same_rows,
     at,
     event_message,
+    frame,
     rows_of,
     run_sql,
 )
@@ -313,6 +316,35 @@ def test_monitoring_counts_every_message_once(spark, awkward_shop, configured, b
     assert all(batches >= 1 and duration >= 0 for *_, batches, duration in summary)
 
 
+def test_monitoring_also_keeps_a_database_current(spark, feed):
+    job, database = feed(monitoring.LiveMonitoring), Database.resolve(spark)
+    job.home = replace(job.home, database=database)
+    job.send([event_message(number, number, 7) for number in range(60)])
+    results = {
+        windows.MINUTE_STATS: windows.read_live_funnel(spark, job.home),
+        alerts.ANOMALY_LOGS: alerts.read_alerts(spark, job.home),
+    }
+    for table, rows in results.items():
+        assert rows.count() == 1
+        assert rows_of(database.read(spark, table, rows.schema)) == rows_of(rows)
+
+
+def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    messages = frame(spark, [event_message(1, 0, 7)[1:3]], "key STRING, value STRING")
+    home = StreamHome(str(tmp_path / "home"), interval="100 milliseconds")
+    topic.publish(messages, 0)
+    query = sessions.start_session_state(topic.stream(spark), home)
+    try:
+        query.processAllAvailable()
+        topic.publish(messages, 1)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert rows_of(sessions.read_session_state(spark, home).select("session_length")) == [(2,)]
+
+
 def test_monitoring_an_empty_topic(spark, empty_shop):
     assert (
         [row[1:3] for row in rows_of(live.live_monitoring_job(spark, empty_shop))] == [(0, 0)] * 2
