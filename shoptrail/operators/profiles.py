@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.arithmetic import floor_div, percent, percent_of_total, rate
+from shoptrail.functions.arithmetic import floor_div, percent, rate
 from shoptrail.functions.clock import day_of_week, hour_of_day, seconds_between_ts
 from shoptrail.functions.lists import complete_events, count_of_type, length
 from shoptrail.operators.ordering import union_all
@@ -42,7 +42,7 @@ def dataset_stats(sessions: DataFrame) -> DataFrame:
 def event_type_counts(events: DataFrame) -> DataFrame:
     """Count and percentage of every type text, odd spellings and null included."""
     counts = events.groupBy(F.col("type").alias("event_type")).count()
-    return counts.withColumn("pct", percent_of_total("count"))
+    return counts.withColumn("pct", percent(F.col("count"), counts.agg(F.sum("count")).scalar()))
 
 
 def _cumulative_lengths(sessions: DataFrame) -> DataFrame:

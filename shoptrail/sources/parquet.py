@@ -19,14 +19,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def _read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Spark reads a missing column as nulls, so a wrong path would quietly give empty results."""
+    rows = spark.read.schema(schema).parquet(path)
+    missing = set(rows.columns) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return rows
+
+
 def read_sessions(spark: SparkSession, path: str) -> DataFrame:
     """A dataset of nested sessions."""
-    return spark.read.schema(schemas.SESSIONS).parquet(path)
+    return _read_checked(spark, path, schemas.SESSIONS)
 
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     """The server's log of accepted events, or a load of it."""
-    return spark.read.schema(schemas.EVENT_LOG).parquet(path)
+    return _read_checked(spark, path, schemas.EVENT_LOG)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -70,6 +70,14 @@ def test_a_missing_export_is_an_error(spark, tmp_path, output, job):
         job(spark, str(tmp_path / "nowhere"), output)
 
 
+def test_a_dataset_of_another_kind_is_refused_before_anything_is_replaced(
+    spark, awkward_shop, output
+):
+    with pytest.raises(ValueError, match="lacks the columns"):
+        history.build_matrices(spark, table_path(awkward_shop, "collected_events"), output)
+    assert not Path(output).exists()
+
+
 def test_conversion_quarantines_bad_lines_and_replaces_earlier_output(
     spark, tmp_path, output, stored
 ):
