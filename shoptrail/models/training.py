@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.execution import map_tiles, materialize, run_together, ship_by_value, task_count
+from shoptrail.execution import map_tiles, materialize, run_together, ship_by_value
 from shoptrail.functions.lists import chunks
 from shoptrail.functions.vectors import vector_sum
 from shoptrail.models.arrays import matrix, ragged, right_aligned, vector_column
@@ -26,6 +26,7 @@ from shoptrail.models.item_vectors import WIDTH, learn_item_vectors
 from shoptrail.models.sequence import MAX_LENGTH, SequenceModel
 from shoptrail.sources.parquet import replace_table, table_path
 
+_MIN_BATCHES = 100
 _DAMPING = 1e-3
 _REMEMBERED_STEPS = 100
 
@@ -191,6 +192,13 @@ def _average_tensors(updates: DataFrame) -> dict[str, np.ndarray]:
     return {name: values[names == name] for name in set(names)}
 
 
+def _shard_count(n_targets: int, cores: int, settings: TrainingSettings) -> int:
+    """Equally many shards for every core, unless that leaves a shard too little to learn from."""
+    per_core = math.ceil(n_targets / (cores * settings.shard_targets))
+    most = math.ceil(n_targets / min(_MIN_BATCHES * settings.batch_targets, settings.shard_targets))
+    return min(cores * per_core, most)
+
+
 def train_sequence_model(
     histories: DataFrame, settings: TrainingSettings = TrainingSettings()
 ) -> tuple[SequenceModel, list[float]]:
@@ -199,7 +207,7 @@ def train_sequence_model(
     Embeddings start from co-visit vectors. That gives all shards a common frame to average in, and
     saves the many epochs that rare items would otherwise need to find their place.
     """
-    spark, tasks = histories.sparkSession, task_count(histories.sparkSession)
+    spark = histories.sparkSession
     windows = materialize(training_windows(histories, settings.max_length), "training-windows")
     n_targets = windows.agg(F.sum(F.size("aids") - 1)).first()[0] or 0
     items = learn_item_vectors(windows, settings.width, min_events=1, steps=2, seed=settings.seed)
@@ -208,9 +216,7 @@ def train_sequence_model(
     if n_targets == 0:
         return SequenceModel(items, weights), losses
 
-    # Small data still uses every core, as long as a shard keeps enough batches to learn from.
-    busy_shards = min(tasks, math.ceil(n_targets / (100 * settings.batch_targets)))
-    shards = max(busy_shards, math.ceil(n_targets / settings.shard_targets))
+    shards = _shard_count(n_targets, spark.sparkContext.defaultParallelism, settings)
     shard = F.pmod(F.xxhash64("session", "window_no"), F.lit(shards))
     windows = windows.withColumn("tile", shard.cast("int"))
     wanted = windows.select("tile", F.explode("aids").alias("aid")).distinct()

@@ -10,8 +10,9 @@ from shoptrail.functions.arithmetic import percent, percent_of_total
 from shoptrail.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, period_start, shifted
 from shoptrail.functions.lists import or_empty
 from shoptrail.functions.vectors import squared_length, vector_sum
-from shoptrail.operators.ordering import as_of_join, first_rows, union_all
+from shoptrail.operators.ordering import first_rows, union_all
 from shoptrail.operators.popularity import counts_by_type
+from shoptrail.operators.time_slices import as_of_join
 from shoptrail.operators.visits import SESSION_TTL_MS, active_sessions
 from shoptrail.schemas import BUY_TYPES, EVENT_TYPES, PREDICTED_LISTS
 

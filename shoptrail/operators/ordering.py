@@ -7,17 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.execution import materialize, task_count
-from shoptrail.functions.clock import HOUR_MS, period_start
-
-# The number of one key's rows that a time slice is meant to hold.
-SLICE_ROWS = 2_000
-
-# A key's slice summaries meet in one task, so their number must not grow with its rows for ever.
-MAX_SLICES_PER_PERIOD = 1_000
-
-# Only the most crowded periods are cut finer, which bounds the table that describes the cuts. Any
-# other period then holds less than one part in this many of all rows.
-MAX_CROWDED_PERIODS = 20_000
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
@@ -80,80 +69,3 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], value: str) -
         )
         .drop("range_no")
     )
-
-
-def with_time_slices(
-    rows: DataFrame, key: str, time: str, period_ms: int, slice_rows: int = SLICE_ROWS
-) -> DataFrame:
-    """Add ``slice``, which cuts each key's rows into consecutive stretches of time.
-
-    A slice is a fixed period or, where one key crowds a period, an equal part of the time that its
-    rows span there. ``slice`` is the stretch's start in microseconds, so slices sort by time. Work
-    in time order can then run within slices, with one summary per slice handed from each to the
-    next.
-    """
-    micros = F.unix_micros(time)
-    rows = rows.withColumn("slice", F.unix_micros(period_start(F.col(time), period_ms)))
-    span = F.max(micros) - F.min(micros) + 1
-    slices = F.least(F.ceil(F.count("*") / slice_rows), F.lit(MAX_SLICES_PER_PERIOD))
-    crowded = (
-        rows.groupBy(key, "slice")
-        .agg(
-            F.count("*").alias("size"),
-            F.min(micros).alias("crowd_start"),
-            F.ceil(span / slices).alias("crowd_step"),
-        )
-        .where(F.col("size") > slice_rows)
-        .orderBy(F.desc("size"), key, "slice")
-        .limit(MAX_CROWDED_PERIODS)
-        .drop("size")
-        .toArrow()
-    )
-    if crowded.num_rows == 0:
-        return rows
-    finer = micros - (micros - F.col("crowd_start")) % F.col("crowd_step")
-    return (
-        rows.join(F.broadcast(rows.sparkSession.createDataFrame(crowded)), [key, "slice"], "left")
-        .withColumn("slice", F.coalesce(finer, "slice"))
-        .drop("crowd_start", "crowd_step")
-    )
-
-
-def as_of_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    time: str,
-    tie_break: str,
-    slice_rows: int = SLICE_ROWS,
-) -> DataFrame:
-    """Give each left row the last right row of its key that is strictly earlier, as ``match``.
-
-    Among right rows of equal time the greatest ``tie_break`` wins. Left rows without a match are
-    dropped. No pairs are formed: the sides are merged within time slices, and each slice starts
-    from the last right row of the slices before it.
-    """
-    details = [name for name in right.columns if name not in (key, time, tie_break)]
-    offers = right.select(key, time, F.struct(time, tie_break, *details).alias("match"))
-    rows = with_time_slices(union_all([left, offers]), key, time, HOUR_MS, slice_rows)
-    rows = rows.withColumn("is_left", F.col("match").isNull())
-
-    earlier = Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    handed_on = (
-        rows.groupBy(key, "slice")
-        .agg(F.max("match").alias("match"), F.max("is_left").alias("needed"))
-        .withColumn("match", F.last("match", ignorenulls=True).over(earlier))
-        .where(F.col("needed") & F.col("match").isNotNull())
-        .select(key, "slice", "match", F.lit(False).alias("is_left"))
-    )
-    so_far = (
-        Window.partitionBy(key, "slice")
-        .orderBy(F.asc_nulls_first(time), F.asc_nulls_first(F.col("match")[tie_break]))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return (
-        union_all([rows, handed_on])
-        .withColumn("match", F.last("match", ignorenulls=True).over(so_far))
-        .where(F.col("is_left") & F.col("match").isNotNull())
-        .select(*left.columns, "match")
-    )

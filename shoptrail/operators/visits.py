@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions.arithmetic import floor_div
 from shoptrail.functions.clock import DAY_MS, MICROS_PER_MS, MINUTE_MS, period_no, shifted
 from shoptrail.functions.lists import collect_in_order, length, no_events
-from shoptrail.operators.ordering import SLICE_ROWS, union_all, with_time_slices
+from shoptrail.operators.ordering import union_all
+from shoptrail.operators.time_slices import SLICE_ROWS, with_time_slices
 
 SESSION_TTL_MS = 30 * MINUTE_MS
 
@@ -138,7 +139,9 @@ def number_events(
     conditions = {"position": F.lit(True), **(counters or {})}
     blanks = {name: F.lit(None).cast("long") for name in conditions}
     blanks["started_at"] = F.lit(None).cast("timestamp")
-    sliced = with_time_slices(events, "session_id", "arrived_at", ttl_ms, slice_rows)
+    sliced = with_time_slices(
+        events, "session_id", "arrived_at", F.col("msg_id"), ttl_ms, slice_rows
+    )
     rows = sliced.withColumns(blanks)
     if carried is not None:
         rows = rows.union(carried.withColumn("slice", F.lit(_CARRIED_SLICE)).select(rows.columns))

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.execution import materialize
 from shoptrail.functions.arithmetic import floor_div
 from shoptrail.functions.clock import MINUTE_MS
-from shoptrail.operators.ordering import SLICE_ROWS, top_k, union_all
+from shoptrail.operators.ordering import top_k, union_all
+from shoptrail.operators.time_slices import SLICE_ROWS
 from shoptrail.operators.traffic import BOT_EVENTS_PER_MINUTE
 from shoptrail.operators.visits import VISIT, number_events
 from shoptrail.schemas import CARTS, CLICKS

@@ -21,7 +21,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoptrail.execution import cached, ship_by_value
 from shoptrail.functions.clock import event_time, seconds_between_ts
-from shoptrail.operators.ordering import as_of_join, union_all
+from shoptrail.operators.ordering import union_all
+from shoptrail.operators.time_slices import as_of_join
 from shoptrail.schemas import CLICKS
 from shoptrail.sources.messages import decode_predictions, encode_messages, valid_events
 from shoptrail.streaming.runtime import StreamHome

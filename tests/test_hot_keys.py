@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import HOUR_MS
 from shoptrail.operators import affinity, baskets, ordering
 from shoptrail.operators.ground_truth import event_ground_truth
+from shoptrail.operators.time_slices import as_of_join, with_time_slices
 from shoptrail.operators.visits import number_events
 from shoptrail.plans import item_graph_sql, live_sql, validation_sql
 from shoptrail.sources.messages import valid_events
@@ -27,14 +28,14 @@ def carts(spark, contents):
     )
 
 
-def test_a_burst_is_cut_into_small_slices_in_time_order(spark):
-    rows = [(1, at(ms), ms) for ms in range(3000)] + [(2, at(ms), ms) for ms in range(0, 3000, 50)]
-    sliced = rows_of(
-        ordering.with_time_slices(frame(spark, rows, TIMED), "key", "time", HOUR_MS, 100).select(
-            "key", "id", "slice"
-        )
-    )
-    sizes = Counter((key, start) for key, _, start in sliced)
+@pytest.mark.parametrize("copies", [0, 5000])
+def test_a_burst_is_cut_into_small_slices_in_order_even_at_one_instant(spark, copies):
+    burst = sorted([*range(3000), *[1234] * copies])
+    rows = [(1, at(ms), number) for number, ms in enumerate(burst)]
+    rows += [(2, at(ms), ms) for ms in range(0, 3000, 50)]
+    sliced = with_time_slices(frame(spark, rows, TIMED), "key", "time", F.col("id"), HOUR_MS, 100)
+    sliced = rows_of(sliced.select("key", "id", "slice"))
+    sizes = Counter((key, number) for key, _, number in sliced)
     assert max(sizes.values()) <= 100
     assert [size for (key, _), size in sizes.items() if key == 2] == [60]
     assert sliced == sorted(sliced, key=lambda row: (row[0], row[2]))
@@ -54,7 +55,7 @@ def test_as_of_join_equals_trying_every_pair(spark, slice_rows):
     for key, time, number in left:
         earlier = [row[1:] for row in right if row[0] == key and row[1] < time]
         expected += [(key, time, number, max(earlier))] if earlier else []
-    joined = ordering.as_of_join(
+    joined = as_of_join(
         frame(spark, left, TIMED), frame(spark, right, TIMED), "key", "time", "id", slice_rows
     )
     assert_same_rows(joined, expected)
