@@ -2,7 +2,8 @@
 
 A wide number is a pair of BIGINT columns worth ``high * 2**22 + low``. Sums of up to two trillion
 terms and up to 2**85 fit, and a summed pair sorts as its value does. DECIMAL(38) would do as well,
-but Spark aggregates and sorts it through heap objects, which slows a matrix build by half.
+but Spark aggregates and sorts it through heap objects, which makes a matrix take half as long
+again.
 """
 
 from pyspark.sql import Column

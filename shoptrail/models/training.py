@@ -53,7 +53,7 @@ class TrainingSettings:
 
 
 def initial_weights(settings: TrainingSettings) -> Weights:
-    """Small random weights, under which the encoder about repeats the last item's embedding."""
+    """Small random weights, under which the encoder nearly repeats the last item's embedding."""
     random, width = np.random.default_rng(settings.seed), settings.width
     layers = [f"layer{number}" for number in range(settings.layers)]
     weights = {"position": random.normal(0, 0.02, (settings.max_length, width))}

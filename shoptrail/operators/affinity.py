@@ -58,7 +58,7 @@ def connected_components(links: DataFrame, finish_links: int = FINISH_LINKS) ->
     """``node, label`` for links ``a, b``. Two nodes share a label exactly if they are connected.
 
     In each pass every node takes the name of the node with the least hash around it, and links
-    within a name disappear. The graph shrinks by a constant factor per pass whatever its shape, so
+    within a name disappear. The nodes shrink by a constant factor per pass on any graph, so
     long chains take logarithmic time (Bögeholz, Brand and Todor, "In-database Connected Component
     Analysis", 2020). Every pass is stored, which also cuts its lineage.
     """

@@ -117,6 +117,31 @@ def active_sessions_over_time(event_log: DataFrame, ttl_ms: int = SESSION_TTL_MS
     )
 
 
+def _slice_offsets(rows: DataFrame, conditions: Mapping[str, Column], ttl_ms: int) -> DataFrame:
+    """Per slice: its visit, and each count over the visit's earlier slices and over all of them.
+
+    A session's carried rows are one slice, whose summary comes from their old numbers.
+    """
+    slices = rows.groupBy("session_id", "slice").agg(
+        F.min(F.coalesce("started_at", "arrived_at")).alias("first_at"),
+        F.max("arrived_at").alias("last_at"),
+        *(F.coalesce(F.max(name), F.count_if(met)).alias(name) for name, met in conditions.items()),
+    )
+    visit = Window.partitionBy(*VISIT).orderBy("slice")
+    earlier = visit.rowsBetween(Window.unboundedPreceding, -1)
+    whole = visit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    latest_start = F.max("started_at").over(Window.partitionBy("session_id"))
+    return _with_visit_start(slices, ttl_ms).select(
+        *VISIT,
+        "slice",
+        "previous_at",
+        shifted(F.max("last_at").over(whole), ttl_ms).alias("expires_at"),
+        (F.col("started_at") == latest_start).alias("is_latest_visit"),
+        *(F.sum(name).over(earlier).alias(f"earlier_{name}") for name in conditions),
+        *(F.sum(name).over(whole).alias(f"last_{name}") for name in conditions),
+    )
+
+
 def number_events(
     events: DataFrame,
     carried: DataFrame | None = None,
@@ -146,26 +171,6 @@ def number_events(
     if carried is not None:
         rows = rows.union(carried.withColumn("slice", F.lit(_CARRIED_SLICE)).select(rows.columns))
 
-    # A session's carried rows are one slice, whose summary comes from their old numbers.
-    slices = rows.groupBy("session_id", "slice").agg(
-        F.min(F.coalesce("started_at", "arrived_at")).alias("first_at"),
-        F.max("arrived_at").alias("last_at"),
-        *(F.coalesce(F.max(name), F.count_if(met)).alias(name) for name, met in conditions.items()),
-    )
-    visit = Window.partitionBy(*VISIT).orderBy("slice")
-    earlier = visit.rowsBetween(Window.unboundedPreceding, -1)
-    whole = visit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    latest_start = F.max("started_at").over(Window.partitionBy("session_id"))
-    slices = _with_visit_start(slices, ttl_ms).select(
-        *VISIT,
-        "slice",
-        "previous_at",
-        shifted(F.max("last_at").over(whole), ttl_ms).alias("expires_at"),
-        (F.col("started_at") == latest_start).alias("is_latest_visit"),
-        *(F.sum(name).over(earlier).alias(f"earlier_{name}") for name in conditions),
-        *(F.sum(name).over(whole).alias(f"last_{name}") for name in conditions),
-    )
-
     in_slice = Window.partitionBy("session_id", "slice").orderBy("arrived_at", "msg_id")
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
     running = {
@@ -176,7 +181,7 @@ def number_events(
     previous_at = F.when(is_new, F.coalesce(F.lag("arrived_at").over(in_slice), "previous_at"))
     return (
         rows.drop("started_at")
-        .join(slices, ["session_id", "slice"])
+        .join(_slice_offsets(rows, conditions, ttl_ms), ["session_id", "slice"])
         .withColumns({**running, "previous_at": previous_at, "is_new": is_new})
         .drop("slice", *(f"earlier_{name}" for name in conditions))
     )

@@ -97,7 +97,8 @@ FROM (SELECT *, ({_object("body")})::JSON AS doc FROM event_requests)
 """
 
 
-def _prediction_messages(shape: str, items: str) -> str:
+def _prediction_messages(shape: str, items: str, all_lists: str) -> str:
+    list_fits = _list_or_absent("listed", _integer_or_absent("entry"))
     return f"""
     SELECT msg_id, arrived_at, {_integer("doc.session")} AS session_id,
            coalesce({_integer("doc.ts")}, epoch_us(arrived_at) // 1000) AS ts,
@@ -105,12 +106,14 @@ def _prediction_messages(shape: str, items: str) -> str:
     FROM (SELECT *, ({_object("value")})::JSON AS doc FROM prediction_messages)
     WHERE session_id IS NOT NULL AND {_integer_or_absent("doc.ts")}
       AND coalesce(json_type(doc.predictions), 'NULL') IN ('NULL', '{shape}')
-      AND {_list_or_absent(items, _integer_or_absent("entry"))}
+      AND coalesce(list_bool_and([{list_fits} FOR listed IN {all_lists}]), true)
     """
 
 
-LIST_PREDICTIONS = _prediction_messages("ARRAY", "doc.predictions")
-CLICK_PREDICTIONS = _prediction_messages("OBJECT", "doc.predictions.clicks")
+LIST_PREDICTIONS = _prediction_messages("ARRAY", "doc.predictions", "[doc.predictions]")
+CLICK_PREDICTIONS = _prediction_messages(
+    "OBJECT", "doc.predictions.clicks", "json_extract(doc.predictions, '$.*')"
+)
 
 
 def with_visit_no(rows: str, time: str, tie_break: str) -> str:

@@ -76,7 +76,7 @@ class AwkwardShop:
             ts = min(START_MS, ts + self._pick(0, 0, 0, 1, 1000, 1000, -1000, long_pause))
             fields = self._item(), ts, self._pick(*TYPES)
             events.append(self._or_null(tuple(map(self._or_null, fields))))
-        return self._or_null(events + events[:self._pick(0, 0, 0, 1)])
+        return self._or_null(events + events[: self._pick(0, 0, 0, 1)])
 
     def _sessions(self, n: int) -> list[tuple]:
         return [(number * 2**54 - 7, self._events()) for number in range(n)]
@@ -164,7 +164,7 @@ class AwkwardShop:
             fields = {
                 "session": session,
                 "ts": self._client_ts(ms),
-                "predictions": self._pick(self._list(), by_objective),
+                "predictions": self._pick(self._list(), self._spoiled(by_objective, 0.05)),
             }
             return None, self._or_null(self._text(fields)), at(ms + self._pick(0, 0, 1000))
 

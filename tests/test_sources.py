@@ -121,9 +121,8 @@ def test_a_database_returns_every_value_unchanged_even_when_clocks_are_set_back(
 
 
 def test_a_repeated_micro_batch_adds_only_its_missing_rows_to_a_database(spark):
-    database, rows = Database.resolve(spark), frame(
-        spark, [(1, None), (2, "b")], "id INT, note STRING"
-    )
+    database = Database.resolve(spark)
+    rows = frame(spark, [(1, None), (2, "b")], "id INT, note STRING")
     for batch_id, part in ((0, rows), (1, rows.where("id = 1")), (1, rows)):
         database.append_batch(part, "alerts", batch_id)
     assert rows_of(database.read(spark, "alerts", rows.schema)) == rows_of(rows.union(rows))
