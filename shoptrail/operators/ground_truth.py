@@ -10,6 +10,10 @@ from shoptrail.schemas import BUY_TYPES, CARTS, CLICKS, ORDERS
 # Longer sessions are labelled in pieces of this many events, spread over the cluster.
 PIECE_EVENTS = 2_000
 
+# Spark buffers all rows that it explodes from one list, here each with a copy of the session's
+# buys. So a piece is unpacked this many events at a time.
+_EVENTS_AT_ONCE = 20
+
 
 def _next_clicks(clicks: Column) -> Column:
     """The next clicked item for every position up to the last click, as runs between clicks."""
@@ -22,10 +26,11 @@ def _next_clicks(clicks: Column) -> Column:
 
 
 def _last_occurrences(by_item: Column) -> Column:
-    """From events sorted by item and then by number, the last one of each item."""
-    return F.filter(
+    """From events sorted by item and number: the distinct ``aids`` and their ``last_nos``."""
+    last = F.filter(
         by_item, lambda event, index: ~event["aid"].eqNullSafe(F.get(by_item, index + 1)["aid"])
     )
+    return F.struct(last["aid"].alias("aids"), last["event_no"].alias("last_nos"))
 
 
 def _outlook(sessions: DataFrame) -> DataFrame:
@@ -63,13 +68,15 @@ def event_ground_truth(sessions: DataFrame, piece_events: int = PIECE_EVENTS) ->
     """
 
     def later(kind: str) -> Column:
-        return F.filter(kind, lambda last: last["event_no"] > F.col("event.event_no"))["aid"]
+        aids, last_nos = F.col(kind)["aids"], F.col(kind)["last_nos"]
+        return F.filter(aids, lambda _, index: F.get(last_nos, index) > F.col("event.event_no"))
 
     is_long = F.size("events") > piece_events
     pieces = (
         _outlook(sessions.where(is_long))
         .withColumn("steps", F.explode(chunks(F.col("steps"), piece_events)))
         .repartition(task_count(sessions.sparkSession))
+        .withColumn("steps", F.explode(chunks(F.col("steps"), _EVENTS_AT_ONCE)))
     )
     return (
         pieces.unionByName(_outlook(sessions.where(~is_long)))
