@@ -16,11 +16,17 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def slices(
-    batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 2**21
+    batches: Iterable[pa.RecordBatch],
+    column: str = "text",
+    max_bytes: int = 2**21,
+    row_bytes: int = 0,
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each holds ``max_bytes`` of a column plus one row at most."""
+    """Cut batches between rows, so that each holds at most ``max_bytes`` of a column and one row.
+
+    ``row_bytes`` is counted on top for every row.
+    """
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + row_bytes
         _, firsts = np.unique(bounds_of(sizes)[:-1] // max_bytes, return_index=True)
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
@@ -65,6 +71,12 @@ def byte_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     )
 
 
+def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """Each row of a matrix of 64-bit integers as one ARRAY<BIGINT> value."""
+    bounds = np.arange(len(matrix) + 1) * matrix.shape[1]
+    return pa.ListArray.from_arrays(bounds, matrix.ravel().view(np.int64))
+
+
 def is_one_of(data: np.ndarray, members: bytes) -> np.ndarray:
     """Which bytes are among ``members``."""
     table = bytes(byte in members for byte in range(256))

@@ -1,37 +1,39 @@
 """Binary files written and read by Spark itself, so on any file system that it can reach."""
 
-from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_records(
-    records: DataFrame, folder: str, last_byte: str, file_name: Callable[[int], str]
-) -> None:
-    """Write rows of ``file, position, record`` into a new folder: one file per ``file`` number.
+def write_records(records: DataFrame, folder: str, last_byte: str) -> None:
+    """Write rows of ``file, position, record`` into a new folder, as the files that they name.
 
-    Records follow each other in order of ``position`` with nothing between them, and each must end
-    in ``last_byte``. Spark's text writer passes bytes through and supplies that one as its line end.
-    Its commit protocol makes sure that a failed or repeated task leaves no trace.
+    All rows of a file must be in one partition. Its records follow each other in order of
+    ``position`` with nothing between them, and each must end in ``last_byte``: Spark's text writer
+    passes bytes through and supplies that one as its line end. Its commit protocol makes sure that a
+    failed or repeated task leaves no trace.
     """
     body = F.expr("substring(record, 1, length(record) - 1)").cast("string")
-    ordered = records.repartition("file").sortWithinPartitions("file", "position")
-    writer = ordered.select("file", body.alias("value")).write.partitionBy("file")
-    writer.option("maxRecordsPerFile", 0).text(folder, compression="none", lineSep=last_byte)
+    ordered = records.sortWithinPartitions("file", "position").select("file", body.alias("value"))
+    writer = ordered.write.partitionBy("file").option("maxRecordsPerFile", 0)
+    writer.text(folder, compression="none", lineSep=last_byte)
 
     spark = records.sparkSession
     path = spark._jvm.org.apache.hadoop.fs.Path
     store = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
     for written in store.globStatus(path(folder, "file=*/part-*")):
         subfolder = written.getPath().getParent()
-        target = path(folder, file_name(int(subfolder.getName().removeprefix("file="))))
-        if not store.rename(written.getPath(), target):
+        target = path(f"{folder}/{unquote(subfolder.getName().removeprefix('file='))}")
+        if store.exists(target) or not store.rename(written.getPath(), target):
             raise OSError(f"Could not move {written.getPath()} to {target}")
         store.delete(subfolder, False)
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``path, content`` of the files under a folder whose names match a glob pattern."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(folder).select("path", "content")
+    """``file, content`` of the files in a folder whose names match a glob pattern.
+
+    A task holds one whole file, so each must be well under 2 GB.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    return files.select(F.substring_index("path", "/", -1).alias("file"), "content")

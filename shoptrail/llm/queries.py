@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.execution import scratch_dir, spread
+from shoptrail.llm.cross_entropy import cross_entropy_difference
 from shoptrail.llm.decontamination import find_benchmark_passages
 from shoptrail.llm.language import LanguageIdentifier, learn_languages
+from shoptrail.llm.minhash import MinHash
+from shoptrail.llm.near_duplicates import find_near_duplicates
+from shoptrail.llm.neighbours import nearest_neighbours
 from shoptrail.llm.packing import cut_documents, pack_pieces
+from shoptrail.llm.site_templates import extract_main_text
 from shoptrail.llm.token_files import read_token_files, write_token_files
 from shoptrail.llm.tokens import tokenize, tokenizer_file
 from shoptrail.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
@@ -28,6 +33,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where similar ones share 80% of their four-word shingles."""
+    return find_near_duplicates(spread(read(spark, data_dir, "documents")), MinHash(shingle_words=4))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that never saw the ``held_out`` quarter of them."""
     documents = read(spark, data_dir, "documents")
@@ -39,6 +49,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others of largest inner product."""
+    embeddings = read(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20).neighbours
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document reads like those labelled as good and not toxic; lower is more."""
+    wanted = read(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
+    return cross_entropy_difference(spread(read(spark, data_dir, "documents")), wanted)
+
+
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     tokens = tokenize(documents, tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=2)
@@ -53,6 +75,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(spread(read(spark, data_dir, "documents")))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(spread(read(spark, data_dir, "pages")))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ``URL_RULES`` allow or block each page."""
     return judge_urls(read(spark, data_dir, "pages"), rule_table(spark, URL_RULES))

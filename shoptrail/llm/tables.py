@@ -67,17 +67,16 @@ def with_total_before(rows: DataFrame, order: Sequence, amount: Column | int, na
     return ranged.join(F.broadcast(bases), "_range").select(*rows.columns, before.alias(name))
 
 
-def into_tiles(rows: DataFrame, key: str, by: str, own: str, other: str) -> DataFrame:
-    """Replace a join key by a ``tile`` key that spreads a hot key over a grid of tasks.
+def salt_key(rows: DataFrame, key: str, by: str, own: str, other: str) -> DataFrame:
+    """Salt one side's join key, so that a hot key is spread over a grid of tasks.
 
     The columns ``own`` and ``other`` say into how many parts this side and the other side of the key
     are cut. A row lies in one part of its own side, by a hash of ``by``, and is repeated for each
-    part of the other. With the two names swapped for the other side, any two rows of a key meet in
-    exactly one tile.
+    part of the other. With the two names swapped for the other side, any two rows of a key meet
+    under exactly one salted key.
     """
     parts = {
         own: F.pmod(F.xxhash64(by), F.col(own).cast("long")),
         other: F.explode(F.sequence(F.lit(0).cast("long"), F.col(other).cast("long") - 1)),
     }
-    tile = F.xxhash64(key, *sorted(parts))
-    return rows.withColumns(parts).withColumn("tile", tile).drop(key, own, other)
+    return rows.withColumns(parts).withColumn(key, F.xxhash64(key, *sorted(parts))).drop(own, other)

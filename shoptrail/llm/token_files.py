@@ -3,7 +3,7 @@
 Stream VByte (Lemire, Kurz and Rupp, 2018) stores a number in one to four bytes and keeps the lengths
 apart, four to a control byte. Ranking by frequency gives most tokens a single byte.
 
-A folder holds the Parquet table ``ranks`` (``rank, id, count``) and the files ``tokens-NNNNNN.svb``,
+A folder holds the Parquet table ``ranks`` (``rank, id, count``) and the files ``tokens-<n>.svb``,
 whose documents are in ascending ``doc_id`` order throughout. All numbers are little-endian::
 
     file      header, document ...
@@ -127,11 +127,13 @@ def write_token_files(tokens: DataFrame, folder: str, file_tokens: int = 2**23)
     }
     records = tokens.mapInArrow(encode, _RECORDS)
     records = records.union(spark.createDataFrame(pa.table(before_documents)))
-    write_records(records, folder, "\n", "tokens-{:06d}.svb".format)
+    records = records.repartitionById(max(len(files), 1), F.col("file").cast("int"))
+    named = records.withColumn("file", F.format_string("tokens-%08d.svb", "file"))
+    write_records(named, folder, last_byte="\n")
     spark.createDataFrame(ranks).coalesce(1).write.parquet(f"{folder}/ranks")
 
 
-def _documents_in(path: str, content: pa.Buffer, id_of: np.ndarray) -> Iterator[tuple]:
+def _documents_in(name: str, content: pa.Buffer, id_of: np.ndarray) -> Iterator[tuple]:
     try:
         magic, start, size, _ = struct.unpack_from(_FILE_HEADER, content)
         position, end = struct.calcsize(_FILE_HEADER), start + size
@@ -143,7 +145,7 @@ def _documents_in(path: str, content: pa.Buffer, id_of: np.ndarray) -> Iterator[
         if magic != _MAGIC or start != end:
             raise ValueError("The header does not fit the content")
     except (ValueError, IndexError, struct.error) as error:
-        raise ValueError(f"{path} is not a whole token file") from error
+        raise ValueError(f"{name} is not a whole token file") from error
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,8 +161,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                yield from rows_in_batches(_documents_in(path, content.as_buffer(), id_of), schema)
+            for name, content in zip(batch["file"].to_pylist(), batch["content"]):
+                yield from rows_in_batches(_documents_in(name, content.as_buffer(), id_of), schema)
 
     files = read_files(spark, folder, "tokens-*.svb")
     return files.mapInArrow(decode, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY")

@@ -24,6 +24,23 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
+def _url_part(url: Column | str, group: int) -> Column:
+    return F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, group), F.lit(""))
+
+
+def url_host(url: Column | str) -> Column:
+    """All between the first ``://`` and the next ``/``, ``?`` or ``#``, with A-Z in lower case.
+
+    A port is part of it. It is empty for a null URL or one without ``://``.
+    """
+    return ascii_lower(_url_part(url, 1))
+
+
+def url_path(url: Column | str) -> Column:
+    """All between the host and the next ``?`` or ``#``; empty for a URL without ``://``."""
+    return _url_part(url, 2)
+
+
 def _labels(host: Column | str) -> Column:
     return F.split(host, r"\.")
 
@@ -81,18 +98,12 @@ def judge_urls(
     starts with the rule's. The longest fitting rule wins, and among equals the one with the longer
     host. Without one, ``rule`` is null and the verdict is ``default``.
 
-    The host is all between the first ``://`` and the next ``/``, ``?`` or ``#``, port included, with
-    A-Z in lower case. The path runs from there to ``?`` or ``#``. Both are empty for a null URL or one
-    without ``://``. Rows equal in id, host and path give one row. A rule with a null path fits every
-    path, and one without a host or with another verdict than allow or block is ignored.
+    A null URL or one without ``://`` has an empty host and path, and no rule. Rows equal in id, host
+    and path give one row. A rule with a null path fits every path. One without a host, or with
+    another verdict than allow or block, is ignored.
     """
     rules = _compile(rules, prefix_bytes)
-    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
-    urls = pages.select(
-        "page_id",
-        ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
-        F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
-    )
+    urls = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     lookups = (
         urls.withColumn("shapes", _shapes(rules))
         .withColumn("expression", F.explode_outer(_lookup_expressions(F.col("shapes"))))
