@@ -18,7 +18,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.execution import materialize
 from shoptrail.llm.batches import (
     bounds_of,
     expand_ranges,
@@ -29,7 +28,7 @@ from shoptrail.llm.batches import (
     split_words,
     window_hashes,
 )
-from shoptrail.llm.tables import first_rows
+from shoptrail.llm.tables import first_rows, lookup_table
 
 UNDETERMINED = "und"
 
@@ -58,13 +57,12 @@ def _code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """At most so many documents of each language, chosen by a hash of their text."""
+    """At most so many distinct texts of each language: those with the smallest hashes."""
+    key = ["lang", "draw"]
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    sizes = labelled.groupBy(F.col("lang").cast("string").alias("lang")).count()
-    drawn = rows.join(materialize(sizes, "language-sizes"), "lang").withColumn(
-        "draw", F.pmod(F.xxhash64("text"), F.col("count"))
-    )
-    sample = first_rows(drawn.where(F.col("draw") < per_language), ["lang"], ["draw", "text"], per_language)
+    rows = rows.withColumn("draw", F.xxhash64("text"))
+    drawn = first_rows(rows.select(key).distinct(), ["lang"], ["draw"], per_language)
+    sample = first_rows(rows.join(lookup_table(drawn, "language-sample", 32), key, "semi"), key, key)
     return sample.select("lang", F.make_valid_utf8("text").alias("text"))
 
 
@@ -84,8 +82,8 @@ def learn_languages(
 ) -> DataFrame:
     """The model ``lang, size, feature, log_frequency`` from the ``lang, text`` of documents.
 
-    ``size`` is the length of an n-gram, or 0 for a word. It learns from the whole texts of at most
-    ``documents_per_language`` documents of each language, and keeps each language's
+    ``size`` is the length of an n-gram, or 0 for a word. It learns from at most
+    ``documents_per_language`` distinct whole texts of each language, and keeps each language's
     ``features_per_table`` most frequent features of each size. Rows with a null text or language
     teach nothing.
     """
