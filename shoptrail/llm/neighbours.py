@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.execution import map_tiles, materialize, run_together
 from shoptrail.llm.batches import rows_as_lists
-from shoptrail.llm.tables import first_rows, lookup_table, salt_key
+from shoptrail.llm.tables import first_rows, lookup_table, salt_key, store_and_sum
 
 _SCORES = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
@@ -240,7 +240,8 @@ def nearest_neighbours(
     Both tables have ``vec_id, embedding``. Scores are exact doubles, and ties go to the smaller id.
     The slot width is fitted: at most ``sample_queries`` queries, chosen by a hash of their id, are
     answered by brute force against all rows, and slots are widened until probing finds
-    ``target_recall`` of those answers.
+    ``target_recall`` of those answers. A query whose buckets hold fewer than ``k`` rows is compared
+    with all rows, in blocks.
 
     Rows with a null id, and vectors that are null, zero or have a null or non-finite component, take
     no part. Shorter vectors count as filled up with zeros. Rows that share an id count once, with the
@@ -260,4 +261,11 @@ def nearest_neighbours(
     sample = queries.orderBy(F.xxhash64("query_id")).limit(sample_queries).toArrow().sort_by("query_id")
     truth = _true_neighbours(sample, vectors, index.dimensions, k)
     index, recall = _fit_width(index, sample, truth, target_recall)
-    return Search(_merge(_probe(index, vectors, queries, k), k), recall)
+    found = materialize(_merge(_probe(index, vectors, queries, k), k), "neighbours")
+
+    served = found.where(F.col("rank") == k)
+    short, count = store_and_sum(queries.join(served, "query_id", "anti"), "short-queries")
+    if count:
+        one_bucket = replace(index, slot_width=np.inf, tables=1, probes=1)
+        found = _merge(found.drop("rank").union(_probe(one_bucket, vectors, short, k)), k)
+    return Search(found, recall)
