@@ -28,6 +28,7 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -52,7 +53,8 @@ class Outline(HTMLParser):
     """The visible text ``runs`` of a page, in order, and the ``subtrees`` that hold any text.
 
     A subtree's digest covers its tag, its words and its children's digests, but no attributes, which
-    often differ between the pages of one template. Missing and stray end tags are tolerated.
+    often differ between the pages of one template. Missing and stray end tags are tolerated, and
+    markup that is cut off at the end is no text.
     """
 
     def __init__(self, html: str):
@@ -63,7 +65,8 @@ class Outline(HTMLParser):
         self._open_blocks = [""]
         self._open_tags: Counter[str] = Counter()
         self.feed(html)
-        self.close()
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         while len(self._open) > 1:
             self._close_innermost()
 
