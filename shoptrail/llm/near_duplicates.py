@@ -4,7 +4,7 @@ Documents with equal shingle sets are handled as one. A candidate pair shares a
 pass the sketch test, and is then confirmed on its full sets. A bucket's pairs are never listed:
 
 1. Each member is compared with the bucket's most central one. That joins a group of near copies,
-   however large, with one comparison per member.
+   however large, with a few comparisons per member.
 2. Of the pairs that are left, only those between different groups can change the result. In a crowded
    bucket, such as one that a shared passage fills, a member also drops out if too many of its shingles
    occur in no other crowded document. The rest meet in a salted join that applies the sketch test.
