@@ -5,6 +5,7 @@ string field. Here a text must be exactly one standard JSON object, and text fie
 VARIANT so that their true type can be checked.
 """
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
+# A member name that no text can know in advance.
+_MARK = f"mark_{secrets.token_hex(8)}"
+
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that each is computed once per row.
@@ -30,13 +34,15 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
 def with_document(rows: DataFrame, text: str, fields: str) -> DataFrame:
     """Add ``doc``: the text as a struct of ``fields``, or null unless it is an object that fits.
 
-    The text is wrapped in an outer object whose last member is reached only if nothing trails it.
+    The text is put into a list ahead of an end mark. The mark is read as the second entry only if
+    the text is exactly one value.
     """
-    wrapped = F.concat(F.lit('{"doc":'), F.col(text), F.lit(',"closed":true}'))
-    schema = f"doc STRUCT<{fields}>, closed BOOLEAN, malformed STRING"
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), F.col(text), F.lit(f',{{"{_MARK}":true}}]}}'))
+    schema = f"{_MARK} ARRAY<STRUCT<{fields}, {_MARK}: BOOLEAN>>, malformed STRING"
     parsed = with_columns_once(rows, {"doc": F.from_json(wrapped, schema, _OPTIONS)})
-    is_sound = F.col("doc.closed") & F.col("doc.malformed").isNull()
-    return parsed.withColumn("doc", F.when(is_sound, F.col("doc.doc")))
+    entries = F.col("doc")[_MARK]
+    is_sound = F.get(entries, 1)[_MARK] & F.col("doc.malformed").isNull()
+    return parsed.withColumn("doc", F.when(is_sound, F.get(entries, 0)))
 
 
 def is_absent(value: Column) -> Column:
