@@ -16,23 +16,14 @@ from shoptrail.operators.funnels import session_summary
 FEATURES = ("n_clicks", "n_carts", "n_orders", "n_items", "duration_s")
 SEGMENTS = ("quick_buyer", "heavy_browser", "window_shopper")
 
-# Beyond this many sessions, k-means runs on the cells of a grid this many deviations wide.
-GRID_FROM_SESSIONS = 10_000
-GRID_STEP = 0.05
 
-
-def _weighted_points(points: DataFrame, on_grid: bool) -> DataFrame:
-    """Sessions merged into weighted points: equal ones, or those of one grid cell at their mean.
-
-    Every session counts, yet on the grid an iteration costs about the same for any number of them.
-    """
-    point = F.col("point")
-    cell = F.transform(point, lambda value: F.floor(value / GRID_STEP)) if on_grid else point
-    mean = F.array(*(F.avg(point[axis]) for axis in range(len(FEATURES))))
+def _weighted_points(points: DataFrame) -> DataFrame:
+    """Each distinct point once, weighted by its number of sessions."""
     return (
-        points.groupBy(cell.alias("cell"))
-        .agg(array_to_vector(mean).alias("features"), F.count("*").alias("sessions"))
-        .sortWithinPartitions("cell")
+        points.groupBy("point")
+        .agg(F.count("*").alias("sessions"))
+        .sortWithinPartitions("point")
+        .select(array_to_vector("point").alias("features"), "sessions")
     )
 
 
@@ -91,7 +82,7 @@ def cluster_sessions(sessions: DataFrame, restarts: int = 6, seed: int = 0) -> D
 
     scaled = ((log - mean) / (scale or 1.0) for log, mean, scale in zip(logs, means, deviations))
     points = figures.withColumn("point", F.array(*scaled))
-    weighted = materialize(_weighted_points(points, n_sessions > GRID_FROM_SESSIONS), "behaviours")
+    weighted = materialize(_weighted_points(points), "behaviours")
     assigned = points.withColumn("cluster", _nearest(_centres(weighted, restarts, seed)))
     return assigned.select("session", *FEATURES, _segment_name(assigned).alias("segment"))
 

@@ -26,7 +26,6 @@ from shoptrail.models.item_vectors import WIDTH, learn_item_vectors
 from shoptrail.models.sequence import MAX_LENGTH, SequenceModel
 from shoptrail.sources.parquet import replace_table, table_path
 
-_MIN_BATCHES = 100
 _DAMPING = 1e-3
 _REMEMBERED_STEPS = 100
 
@@ -38,12 +37,17 @@ ship_by_value(__name__)
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The model's shape and how it is trained."""
+    """The model's shape and how it is trained. With the data, they alone decide the result.
+
+    There are ``min_shards`` shards, or as many more as keep each to about ``shard_targets``
+    targets.
+    """
 
     width: int = WIDTH
     max_length: int = MAX_LENGTH
     layers: int = 2
     epochs: int = 3
+    min_shards: int = 8
     shard_targets: int = 200_000
     batch_targets: int = 256
     negatives: int = 256
@@ -192,13 +196,6 @@ def _average_tensors(updates: DataFrame) -> dict[str, np.ndarray]:
     return {name: values[names == name] for name in set(names)}
 
 
-def _shard_count(n_targets: int, cores: int, settings: TrainingSettings) -> int:
-    """Equally many shards for every core, unless that leaves a shard too little to learn from."""
-    per_core = math.ceil(n_targets / (cores * settings.shard_targets))
-    most = math.ceil(n_targets / min(_MIN_BATCHES * settings.batch_targets, settings.shard_targets))
-    return min(cores * per_core, most)
-
-
 def train_sequence_model(
     histories: DataFrame, settings: TrainingSettings = TrainingSettings()
 ) -> tuple[SequenceModel, list[float]]:
@@ -216,7 +213,7 @@ def train_sequence_model(
     if n_targets == 0:
         return SequenceModel(items, weights), losses
 
-    shards = _shard_count(n_targets, spark.sparkContext.defaultParallelism, settings)
+    shards = max(settings.min_shards, math.ceil(n_targets / settings.shard_targets))
     shard = F.pmod(F.xxhash64("session", "window_no"), F.lit(shards))
     windows = windows.withColumn("tile", shard.cast("int"))
     wanted = windows.select("tile", F.explode("aids").alias("aid")).distinct()

@@ -37,9 +37,7 @@ def converged_k_means(points: np.ndarray, seed: int) -> np.ndarray:
 
 
 @pytest.mark.parametrize("shop", ["sample_shop", "awkward_shop"], indirect=True)
-@pytest.mark.parametrize("grid_from", [0, clusters.GRID_FROM_SESSIONS])
-def test_clusters_are_tight_and_named_by_behaviour(spark, shop, grid_from, monkeypatch):
-    monkeypatch.setattr(clusters, "GRID_FROM_SESSIONS", grid_from)
+def test_clusters_are_tight_and_named_by_behaviour(spark, shop):
     assigned = learning.session_clusters(spark, shop)
     assert_same_rows(assigned.drop("segment"), run_sql(learning_sql.SESSION_FIGURES, shop))
 
@@ -140,6 +138,18 @@ def test_sharded_training_learns_a_direction_that_covisits_cannot_show(spark, tm
     assert ranked == [(aid, [(aid + 1) % 40]) for aid in range(40)]
 
 
+def test_training_gives_the_same_model_on_any_number_of_cores(spark, monkeypatch):
+    walks = [(session, [session * step % 30 for step in range(5)]) for session in range(300)]
+    settings, models = training.TrainingSettings(epochs=1, shard_targets=100, batch_targets=8), []
+    for cores in (2, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        models.append(training.train_sequence_model(frame(spark, walks, HISTORIES), settings)[0])
+    few, many = models
+    assert all(
+        np.allclose(tensor, many.weights[name], atol=1e-4) for name, tensor in few.weights.items()
+    )
+
+
 def test_the_trained_model_beats_popularity_on_held_out_clicks(spark, sample_shop):
     data = Split.from_sessions(read_table(spark, sample_shop, "history_sessions"))
     popular = popular_lists(popular_items(flatten_events(data.train_sessions)), 20)
