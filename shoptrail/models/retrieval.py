@@ -1,8 +1,9 @@
 """Approximate ranking for the sequence model, through an inverted-file index over the catalogue.
 
-Items are clustered by direction into cells, and a session scores only the cells that point most
-nearly its way. How many cells that takes depends on the embeddings, so it is measured on a few
-sessions against exact ranking rather than fixed in advance.
+Items are clustered by direction into cells. From a cell's size, mean and spread, a session can tell
+how many of its best items to expect there. Each session scores the most promising cells until they
+cover nearly all that it expects, so it probes few where embeddings cluster and many where they
+don't.
 """
 
 import math
@@ -13,51 +14,93 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.execution import materialize, run_together, ship_by_value
-from shoptrail.functions.vectors import vector_sum
-from shoptrail.models.arrays import matrix, vector_column
-from shoptrail.models.search import search_shards
-from shoptrail.models.sequence import SequenceModel
-
-# Bounds the centroids, which go to every task: 4 MB at a width of 32.
-MAX_CELLS = 16_384
-CALIBRATION_SESSIONS = 1_000
+from shoptrail.execution import materialize, run_together, ship_by_value, task_count
+from shoptrail.functions.vectors import squared_length, vector_sum
+from shoptrail.models.arrays import list_column, matrix
+from shoptrail.models.search import Tiling, search_shards
+from shoptrail.models.sequence import SequenceModel, with_whole_length
 
 _VECTORS_AT_ONCE = 256
+_BISECTIONS = 10
 
 ship_by_value(__name__)
 
 
-def nearest_cells(vector: str, centroids: np.ndarray, n: int) -> Column:
-    """The ``n`` cells whose centroids have the greatest dot product with a vector column."""
+def _runs(vectors: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(vectors, len(vectors) // _VECTORS_AT_ONCE + 1)
 
-    @F.arrow_udf("array<bigint>")
-    def nearest(column: pa.Array) -> pa.Array:
-        vectors = matrix(column, centroids.shape[1])
-        runs = np.array_split(vectors, len(vectors) // _VECTORS_AT_ONCE + 1)
-        cells = [np.argpartition(run @ centroids.T, -n, axis=1)[:, -n:].copy() for run in runs]
-        return vector_column(np.concatenate(cells))
 
-    return nearest(vector)
+def _normal_share_below(z: np.ndarray) -> np.ndarray:
+    """The standard normal distribution function, by Page's approximation (1977)."""
+    return (1 + np.tanh(math.sqrt(2 / math.pi) * z * (1 + 0.044715 * z * z))) / 2
 
 
-def fit_centroids(model: SequenceModel, iterations: int = 4) -> np.ndarray:
-    """Unit vectors that divide the catalogue into about twice the root of its size in cells.
+def _nearest_cell(vector: str, directions: np.ndarray) -> Column:
+    """The direction that is closest in angle to a vector column."""
+    units = directions / np.maximum(np.linalg.norm(directions, axis=1, keepdims=True), 1e-12)
 
-    This is spherical k-means from random items. Only one vector per cell is ever collected.
-    """
+    @F.arrow_udf("bigint")
+    def nearest(column: pa.Array) -> pa.Array:
+        runs = _runs(matrix(column, units.shape[1]))
+        return pa.array(np.concatenate([(run @ units.T).argmax(axis=1) for run in runs]))
+
+    return nearest(vector)
 
-    def directions(rows: DataFrame) -> np.ndarray:
-        vectors = matrix(rows.toArrow()["embedding"], model.output_width)
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
-    cells = min(MAX_CELLS, 2 * math.isqrt(model.n_items))
-    centroids = directions(model.outputs.orderBy(F.xxhash64("aid")).limit(cells))
-    total = vector_sum("embedding", model.output_width).alias("embedding")
-    for _ in range(iterations):
-        members = model.outputs.withColumn("cell", nearest_cells("embedding", centroids, 1)[0])
-        centroids = directions(members.groupBy("cell").agg(total))
-    return centroids
+@dataclass(frozen=True)
+class Cells:
+    """Each cell's number, size, mean embedding and standard deviation per axis."""
+
+    numbers: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+    spreads: np.ndarray
+
+    def _expected_hits(self, vectors: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Per vector and cell, the items expected above the score that ``wanted`` items reach."""
+        centres = vectors @ self.means.T
+        scales = np.outer(np.linalg.norm(vectors, axis=1), self.spreads) + 1e-9
+
+        def above(score: np.ndarray) -> np.ndarray:
+            return self.sizes * _normal_share_below((centres - score[:, None]) / scales)
+
+        low, high = (centres - 5 * scales).min(axis=1), (centres + 5 * scales).max(axis=1)
+        for _ in range(_BISECTIONS):
+            middle = (low + high) / 2
+            enough = above(middle).sum(axis=1) >= wanted
+            low, high = np.where(enough, middle, low), np.where(enough, high, middle)
+        return above(low)
+
+    def worth_probing(self, vector: str, wanted: Column, coverage: float) -> Column:
+        """The fewest cells expected to hold ``coverage`` of a vector's best ``wanted`` items."""
+
+        def choose(vectors: np.ndarray, counts: np.ndarray) -> pa.Array:
+            hits = self._expected_hits(vectors, counts)
+            order = np.argsort(-hits, axis=1)
+            hits = np.take_along_axis(hits, order, axis=1)
+            needed = hits.cumsum(axis=1) - hits <= coverage * hits.sum(axis=1, keepdims=True)
+            return list_column(self.numbers[order[needed]], needed.sum(axis=1))
+
+        @F.arrow_udf("array<bigint>")
+        def cells(vectors: pa.Array, counts: pa.Array) -> pa.Array:
+            vectors = matrix(vectors, self.means.shape[1])
+            return pa.concat_arrays(list(map(choose, _runs(vectors), _runs(counts.to_numpy()))))
+
+        return cells(vector, wanted)
+
+
+def _summarize(items: DataFrame, width: int) -> Cells:
+    """Summarize items by ``cell``. Only one row per cell is collected."""
+    sums = items.groupBy("cell").agg(
+        F.count("*").alias("size"),
+        vector_sum("embedding", width).alias("total"),
+        F.avg(squared_length(F.col("embedding"))).alias("square"),
+    )
+    sums = sums.toArrow().sort_by("cell")
+    sizes = sums["size"].to_numpy()
+    means = matrix(sums["total"], width) / sizes[:, None]
+    variances = (sums["square"].to_numpy() - (means**2).sum(axis=1)) / width
+    return Cells(sums["cell"].to_numpy(), sizes, means, np.sqrt(np.maximum(variances, 0)))
 
 
 @dataclass(frozen=True)
@@ -65,55 +108,58 @@ class CellIndex:
     """A model's items by ``cell``. Cells are dealt into shards of about one tile of items."""
 
     model: SequenceModel
-    centroids: np.ndarray
+    cells: Cells
     items: DataFrame
 
     @classmethod
-    def build(cls, model: SequenceModel) -> "CellIndex":
-        """Cluster the catalogue and store every item with its cell."""
-        centroids = fit_centroids(model)
-        items = model.outputs.withColumn("cell", nearest_cells("embedding", centroids, 1)[0])
-        return cls(model, centroids, materialize(items, "item-cells"))
-
-    def probes_needed(self, encoded: DataFrame, k: int, target_recall: float) -> int:
-        """The fewest cells per session that hold ``target_recall`` of a sample's best items."""
-        sample = encoded.orderBy(F.xxhash64("session")).limit(CALIBRATION_SESSIONS)
-        answers = (
-            self.model.rank(sample.withColumnRenamed("seen", "aids"), k)
-            .withColumn("aid", F.explode("ranked"))
-            .join(self.items.select("aid", "cell"), "aid")
-            .groupBy("session")
-            .agg(F.first("vector").alias("vector"), F.collect_list("cell").alias("cells"))
-            .collect()
+    def build(
+        cls, model: SequenceModel, n_cells: int | None = None, iterations: int = 4
+    ) -> "CellIndex":
+        """Cluster the catalogue by spherical k-means, and store every item with its cell.
+
+        By default there are twice as many cells as the root of the catalogue's size. Their
+        summaries go to every task: 18 MB for a billion items of width 32.
+        """
+        seeds = model.outputs.orderBy(F.xxhash64("aid")).limit(
+            n_cells or 2 * math.isqrt(model.n_items)
         )
-        places = (
-            np.argsort(np.argsort(-self.centroids @ row.vector))[row.cells] for row in answers
-        )
-        return int(np.quantile(np.concatenate([[0], *places]), target_recall, method="higher")) + 1
-
-    def search(self, encoded: DataFrame, k: int, probes: int) -> DataFrame:
-        """The best ``k`` in each session's nearest cells. A session goes once to each shard."""
-        shards = math.ceil(self.model.n_items / self.model.tile_items)
+        directions = matrix(seeds.toArrow()["embedding"], model.output_width)
+        for _ in range(iterations - 1):
+            items = model.outputs.withColumn("cell", _nearest_cell("embedding", directions))
+            directions = _summarize(items, model.output_width).means
+        items = model.outputs.withColumn("cell", _nearest_cell("embedding", directions))
+        items = materialize(items, "item-cells")
+        return cls(model, _summarize(items, model.output_width), items)
+
+    def with_probes(self, encoded: DataFrame, k: int, coverage: float) -> DataFrame:
+        """Add the ``cells`` that each session probes, allowing for the items it has seen."""
+        wanted = k + F.size(F.array_distinct("seen"))
+        return encoded.withColumn("cells", self.cells.worth_probing("vector", wanted, coverage))
+
+    def search(self, encoded: DataFrame, k: int, coverage: float) -> DataFrame:
+        """The best ``k`` in each session's probed cells. A session goes once to each shard."""
+        model = self.model
+        shards = math.ceil(model.n_items / model.tile_items) or 1
+        largest = np.bincount(self.cells.numbers % shards, self.cells.sizes, minlength=1).max()
+        tasks = task_count(encoded.sparkSession)
         visited = F.array_distinct(F.transform("cells", lambda cell: cell % shards))
-        probing = encoded.withColumn("cells", nearest_cells("vector", self.centroids, probes))
         return search_shards(
-            probing.withColumn("shard", F.explode(visited)),
+            self.with_probes(encoded, k, coverage).withColumn("shard", F.explode(visited)),
             self.items.withColumn("shard", F.col("cell") % shards),
-            encoded.count(),
+            Tiling.fitting(encoded.count(), largest, model.tile_items, tasks),
             k,
-            self.model.output_width,
-            self.model.tile_items,
+            model.output_width,
         )
 
 
 def encode_for_search(histories: DataFrame, model: SequenceModel) -> DataFrame:
-    """``session, seen, vector``, stored: each history with its vector."""
-    encoded = model.encode(histories.select("session", "aids", F.col("aids").alias("seen")))
-    return materialize(encoded, "session-vectors")
+    """``session, seen, lengths, vector``, stored: each history with its vector."""
+    histories = histories.select("session", "aids", F.col("aids").alias("seen"))
+    return materialize(model.encode(with_whole_length(histories)), "session-vectors")
 
 
 def approximate_best_items(
-    histories: DataFrame, model: SequenceModel, k: int = 20, target_recall: float = 0.98
+    histories: DataFrame, model: SequenceModel, k: int = 20, target_recall: float = 0.97
 ) -> DataFrame:
     """``session, rank, aid, score``: nearly the best ``k`` unseen items, with their true scores.
 
@@ -124,11 +170,11 @@ def approximate_best_items(
         lambda: encode_for_search(histories, model),
         lambda: CellIndex.build(model),
     )
-    probes = index.probes_needed(encoded, k, target_recall)
-    found = materialize(index.search(encoded, k, probes), "probed-items")
+    found = materialize(index.search(encoded, k, target_recall), "probed-items")
     served = found.where(F.col("rank") == k).select("session")
     short = encoded.join(served, "session", "left_anti")
-    n_short = short.count()
-    if n_short == 0:
-        return found
-    return found.join(served, "session", "left_semi").unionByName(model.search(short, n_short, k))
+    if n_short := short.count():
+        found = found.join(served, "session", "left_semi").unionByName(
+            model.search(short, n_short, k)
+        )
+    return found.drop("length")

@@ -8,10 +8,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.execution import map_tiles, ship_by_value, task_count
+from shoptrail.execution import map_tiles, ship_by_value
 from shoptrail.models.arrays import locate, matrix, ragged, spans
 from shoptrail.operators.ordering import top_k
 
@@ -19,6 +19,9 @@ from shoptrail.operators.ordering import top_k
 TILE_SESSIONS = 50_000
 TILE_ITEMS = 100_000
 
+# Fewer sessions than this are not worth another copy of the items.
+_SESSIONS_PER_COPY = 500
+
 # Scores are rounded before ranking, so that equal embeddings tie however a product was blocked.
 SCORE_DECIMALS = 11
 
@@ -122,51 +125,96 @@ def best_items_in_cells(
     return _best_k(found, k)
 
 
+def prefix_ranges(places: np.ndarray, offsets: np.ndarray, lengths: pa.Array) -> Matches:
+    """For each length of each history: the history, and the range of its entries before it.
+
+    History ``i`` has the entries ``offsets[i]:offsets[i + 1]``, which stand at ascending
+    ``places``.
+    """
+    lengths, bounds = ragged(lengths)
+    histories, holders = spans(bounds[:-1], bounds[1:])[0], spans(offsets[:-1], offsets[1:])[0]
+    ends = np.searchsorted((holders << 32) + places, (histories << 32) + lengths)
+    return histories, offsets[histories], ends
+
+
 def _search_tile(queries: pa.Table, items: pa.Table, k: int, width: int) -> pa.Table:
     items = items.sort_by("aid")
     aids = items["aid"].to_numpy()
     history, offsets = ragged(queries["seen"])
+    owners, starts, ends = prefix_ranges(ragged(queries["seen_at"])[0], offsets, queries["lengths"])
     places, before = locate(aids, history)
-    seen = Exclusions(places, before[offsets[:-1]], before[offsets[1:]])
+    seen = Exclusions(places, before[starts], before[ends])
     search = best_items
     if "cell" in items.column_names:
         item_cells, probes = items["cell"].to_numpy(), ragged(queries["cells"])
         search = partial(best_items_in_cells, item_cells=item_cells, probes=probes)
     vectors, embeddings = matrix(queries["vector"], width), matrix(items["embedding"], width)
     rows, columns, scores = search(vectors, embeddings, seen, k)
-    sessions = queries["session"].take(rows)
-    return pa.table({"session": sessions, "aid": aids[columns], "score": scores})
+    return pa.table(
+        {
+            "session": queries["session"].take(owners[rows]),
+            "length": ragged(queries["lengths"])[0][rows],
+            "aid": aids[columns],
+            "score": scores,
+        }
+    )
+
+
+@dataclass(frozen=True)
+class Tiling:
+    """Into how many ``blocks`` the sessions and how many ``parts`` the items of a shard are cut."""
+
+    blocks: int
+    parts: int
+
+    @classmethod
+    def fitting(cls, n_vectors: int, n_items: int, tile_items: int, tasks: int) -> "Tiling":
+        """Tiles of bounded size, and one for each task if there is enough to do."""
+        parts = math.ceil(n_items / tile_items) or 1
+        worthwhile = min(math.ceil(tasks / parts), math.ceil(n_vectors / _SESSIONS_PER_COPY))
+        return cls(max(worthwhile, math.ceil(n_vectors / TILE_SESSIONS), 1), parts)
+
+    def of_items(self, items: DataFrame) -> DataFrame:
+        """Each item in its own part of every block."""
+        copies = items.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1))))
+        return copies.withColumn("tile", self._number(F.col("block"), self._part(F.col("aid"))))
+
+    def of_queries(self, queries: DataFrame) -> DataFrame:
+        """Each query in every part of its own block, with only the ``seen`` items of that part."""
+        entries = F.transform("seen", lambda aid, at: F.struct(aid.alias("aid"), at.alias("at")))
+        block = F.pmod(F.xxhash64("session"), F.lit(self.blocks))
+        return (
+            queries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(self.parts - 1))))
+            .withColumn(
+                "seen", F.filter(entries, lambda seen: self._part(seen.aid) == F.col("part"))
+            )
+            .withColumns({"seen": F.col("seen.aid"), "seen_at": F.col("seen.at")})
+            .withColumn("tile", self._number(block, F.col("part")))
+        )
+
+    def _part(self, aid: Column) -> Column:
+        return F.pmod(F.xxhash64(aid), F.lit(self.parts))
+
+    def _number(self, block: Column, part: Column) -> Column:
+        return ((F.col("shard") * self.parts + part) * self.blocks + block).cast("int")
 
 
 def search_shards(
-    queries: DataFrame, items: DataFrame, n_sessions: int, k: int, width: int, tile_items: int
+    queries: DataFrame, items: DataFrame, tiling: Tiling, k: int, width: int
 ) -> DataFrame:
-    """``session, rank, aid, score``: the best ``k`` items in the shards that each session visits.
+    """``session, length, rank, aid, score``: the best ``k`` in the shards a session visits.
 
-    ``queries`` has ``shard, session, vector, seen`` and ``items`` has ``shard, aid, embedding``. If
-    items also have a ``cell``, a query names the ``cells`` that it probes. Nothing is broadcast:
-    both sides of a shard are salted into tiles of bounded size, a tile is one matrix product, and
-    only its best ``k`` rows per session leave it.
+    ``items`` has ``shard, aid, embedding``. ``queries`` has ``shard, session, seen, lengths,
+    vector``, where ``vector`` holds one vector for each of the ``lengths`` at which the history
+    ``seen`` is cut. If items also have a ``cell``, a query has one length and names the ``cells``
+    that it probes. Nothing is broadcast: a tile is one matrix product, and only the best ``k`` per
+    vector leave it.
     """
-    tasks = task_count(queries.sparkSession)
-    largest = items.groupBy("shard").count().agg(F.max("count")).first()[0] or 1
-    parts = math.ceil(largest / tile_items)
-    blocks = max(math.ceil(tasks / parts), math.ceil(n_sessions / TILE_SESSIONS))
-
-    def tiled(rows: DataFrame, key: str, salted: str, copied: str) -> DataFrame:
-        counts = {"block": blocks, "part": parts}
-        number = (F.col("shard") * parts + F.col("part")) * blocks + F.col("block")
-        return (
-            rows.withColumn(salted, F.pmod(F.xxhash64(key), F.lit(counts[salted])))
-            .withColumn(copied, F.explode(F.sequence(F.lit(0), F.lit(counts[copied] - 1))))
-            .withColumn("tile", number.cast("int"))
-        )
-
     matches = map_tiles(
-        tiled(queries, "session", salted="block", copied="part"),
-        tiled(items, "aid", salted="part", copied="block"),
+        tiling.of_queries(queries),
+        tiling.of_items(items),
         partial(_search_tile, k=k, width=width),
-        "session BIGINT, aid BIGINT, score DOUBLE",
+        "session BIGINT, length INT, aid BIGINT, score DOUBLE",
     )
-    best = top_k(matches, ["session"], [F.desc("score"), F.asc("aid")], k)
-    return best.select("session", "rank", "aid", "score")
+    best = top_k(matches, ["session", "length"], [F.desc("score"), F.asc("aid")], k)
+    return best.select("session", "length", "rank", "aid", "score")

@@ -5,7 +5,7 @@ map step with no shuffle. A larger one stays a table: embeddings reach the sessi
 and ranking runs in tiles. Both ways give the same results.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -28,7 +28,14 @@ from shoptrail.models.arrays import (
     vector_column,
 )
 from shoptrail.models.encoder import Encoder, Weights
-from shoptrail.models.search import TILE_ITEMS, Exclusions, best_items, search_shards
+from shoptrail.models.search import (
+    TILE_ITEMS,
+    Exclusions,
+    Tiling,
+    best_items,
+    prefix_ranges,
+    search_shards,
+)
 from shoptrail.operators.ordering import top_k
 from shoptrail.sources.parquet import read_table, table_path
 
@@ -40,18 +47,27 @@ _PREFIXES_AT_ONCE = 10_000
 ship_by_value(__name__)
 
 
-def _last_known(histories: DataFrame, items: DataFrame, value: str, n: int) -> DataFrame:
-    """``session, context``: an item column for each history's last ``n`` known items, in order."""
-    events = histories.select("session", F.posexplode_outer("aids").alias("seq", "aid"))
-    last = top_k(events.join(items, "aid"), ["session"], [F.desc("seq")], n)
-    return last.groupBy("session").agg(collect_in_order(value, "seq").alias("context"))
+def _known_entries(histories: DataFrame, items: DataFrame) -> DataFrame:
+    """The entries of ``aids`` that are among the items, each with its place ``seq``."""
+    entries = histories.select("*", F.posexplode_outer("aids").alias("seq", "aid")).drop("aids")
+    return entries.join(items, "aid")
+
+
+def _latest(entries: DataFrame, n: int) -> DataFrame:
+    return top_k(entries, ["session"], [F.desc("seq")], n).drop("rank")
+
+
+def with_whole_length(histories: DataFrame) -> DataFrame:
+    """Add the ``lengths`` that stand for each whole history alone."""
+    return histories.withColumn("lengths", F.array(F.size("aids")))
 
 
 def prepare_sequences(histories: DataFrame, items: DataFrame, n: int = MAX_LENGTH) -> DataFrame:
     """The model's input tensors: the last ``n`` known ids plus 1, left-padded, and their mask."""
     context = or_empty("context")
     padding = F.array_repeat(F.lit(0), n - F.size(context))
-    contexts = _last_known(histories, items.select("aid"), "aid", n)
+    entries = _latest(_known_entries(histories, items.select("aid")), n)
+    contexts = entries.groupBy("session").agg(collect_in_order("aid", "seq").alias("context"))
     return (
         histories.select("session")
         .join(contexts, "session", "left")
@@ -116,11 +132,20 @@ def _encode_ids(shared: Broadcast, batches: Batches) -> Batches:
 
 def _encode_contexts(weights: Weights, output_width: int, batches: Batches) -> Batches:
     for batch in batches:
-        embeddings = matrix(batch["context"], weights["position"].shape[1])
-        offsets = ragged(batch["context"])[1]
-        rows = np.arange(len(embeddings))
-        vectors = _encode_ranges(weights, output_width, embeddings, rows, offsets[:-1], offsets[1:])
-        yield batch.drop_columns("context").append_column("vector", vector_column(vectors))
+        embeddings = matrix(batch["embeddings"], weights["position"].shape[1])
+        owners, starts, ends = prefix_ranges(*ragged(batch["places"]), batch["lengths"])
+        known, rows = ends > starts, np.arange(len(embeddings))
+        vectors = _encode_ranges(
+            weights, output_width, embeddings, rows, starts[known], ends[known]
+        )
+        counts = np.bincount(owners[known], minlength=len(batch))
+        yield pa.record_batch(
+            {
+                "session": batch["session"],
+                "lengths": list_column(ragged(batch["lengths"])[0][known], counts),
+                "vector": list_column(vectors.ravel(), counts * output_width),
+            }
+        )
 
 
 def _rank_prefixes(shared: Broadcast, k: int, batches: Batches) -> Batches:
@@ -171,6 +196,10 @@ class SequenceModel:
         }
         return cls(spark.read.parquet(table_path(folder, "item_vectors")), weights, **limits)
 
+    def detached(self) -> "SequenceModel":
+        """The model with its own copy of the items, for a stream that outlasts retraining."""
+        return replace(self, items=materialize(self.items, "item-vectors"))
+
     @property
     def max_length(self) -> int:
         """How many of a history's latest known items the encoder sees."""
@@ -222,25 +251,46 @@ class SequenceModel:
         if self._broadcast is not None:
             encode = partial(_encode_ids, self._broadcast)
             return histories.mapInArrow(encode, _without(histories, "aids").add(*vector))
-        contexts = _last_known(histories, self.items, "embedding", self.max_length)
-        contexts = histories.drop("aids").join(contexts, "session")
-        return contexts.repartition(task_count(histories.sparkSession), "session").mapInArrow(
+        encoded = self._encode_prefixes(with_whole_length(histories))
+        return histories.drop("aids").join(encoded.drop("lengths"), "session")
+
+    def _encode_prefixes(self, histories: DataFrame) -> DataFrame:
+        """``session, lengths, vector``: the lengths that cover a known item, and their vectors.
+
+        A history fetches each embedding once, from the context of its shortest prefix on.
+        """
+        cut = histories.select("session", "aids", F.array_min("lengths").alias("shortest"))
+        entries = _known_entries(cut, self.items.select("aid"))
+        is_early = F.col("seq") < F.col("shortest")
+        needed = _latest(entries.where(is_early), self.max_length).union(entries.where(~is_early))
+        contexts = (
+            needed.join(self.items.select("aid", "embedding"), "aid")
+            .repartition(task_count(histories.sparkSession), "session")
+            .groupBy("session")
+            .agg(collect_in_order(F.struct("seq", "embedding"), "seq").alias("context"))
+            .join(histories.select("session", "lengths"), "session")
+            .selectExpr(
+                "session", "lengths", "context.seq AS places", "context.embedding AS embeddings"
+            )
+        )
+        return contexts.mapInArrow(
             partial(_encode_contexts, self.weights, self.output_width),
-            _without(contexts, "context").add(*vector),
+            "session BIGINT, lengths ARRAY<INT>, vector ARRAY<DOUBLE>",
         )
 
-    def search(self, encoded: DataFrame, n_sessions: int, k: int) -> DataFrame:
-        """The best ``k`` of the whole catalogue for rows of ``session, vector, seen``, in tiles."""
+    def search(self, encoded: DataFrame, n_vectors: int, k: int) -> DataFrame:
+        """The catalogue's best ``k`` for ``session, seen, lengths, vector``, in tiles."""
+        tasks = task_count(encoded.sparkSession)
+        tiling = Tiling.fitting(n_vectors, self.n_items, self.tile_items, tasks)
         sides = (rows.withColumn("shard", F.lit(0)) for rows in (encoded, self.outputs))
-        return search_shards(*sides, n_sessions, k, self.output_width, self.tile_items)
+        return search_shards(*sides, tiling, k, self.output_width)
 
     def rank(self, histories: DataFrame, k: int) -> DataFrame:
         """Replace ``aids`` with ``ranked``: the catalogue's best ``k`` items outside the history.
 
         A history without any known item gets an empty list.
         """
-        whole = histories.withColumn("lengths", F.array(F.size("aids")))
-        return self.rank_prefixes(whole, k).drop("length")
+        return self.rank_prefixes(with_whole_length(histories), k).drop("length")
 
     def rank_prefixes(self, histories: DataFrame, k: int) -> DataFrame:
         """Like :meth:`rank`, with one row for each ``length`` in ``lengths`` that cuts ``aids``."""
@@ -249,16 +299,19 @@ class SequenceModel:
             rank = partial(_rank_prefixes, self._broadcast, k)
             return histories.mapInArrow(rank, schema.add("ranked", ArrayType(LongType())))
 
-        prefixes = histories.withColumn("length", F.explode("lengths")).withColumns(
-            {"aids": F.slice("aids", 1, F.col("length")), "prefix": F.monotonically_increasing_id()}
+        histories = histories.withColumn("history", F.monotonically_increasing_id())
+        histories = materialize(histories, "histories")
+        n_vectors = histories.agg(F.sum(F.size("lengths"))).first()[0] or 0
+        keyed = histories.selectExpr("history AS session", "aids", "lengths")
+        queries = self._encode_prefixes(keyed).join(
+            keyed.selectExpr("session", "aids AS seen"), "session"
         )
-        prefixes = materialize(prefixes.drop("lengths"), "prefixes")
-        seen = F.array_distinct("aids").alias("seen")
-        queries = self.encode(prefixes.select(F.col("prefix").alias("session"), "aids", seen))
         lists = (
-            self.search(queries, prefixes.count(), k)
-            .groupBy(F.col("session").alias("prefix"))
+            self.search(queries, n_vectors, k)
+            .groupBy(F.col("session").alias("history"), "length")
             .agg(collect_in_order("aid", "rank").alias("ranked"))
         )
-        ranked = prefixes.join(lists, "prefix", "left")
-        return ranked.withColumn("ranked", or_empty("ranked")).drop("prefix", "aids")
+        prefixes = histories.drop("aids").withColumn("length", F.explode("lengths"))
+        ranked = prefixes.drop("lengths").join(lists, ["history", "length"], "left")
+        kept = _without(histories, "aids", "lengths", "history").names
+        return ranked.select(*kept, "length", or_empty("ranked").alias("ranked"))

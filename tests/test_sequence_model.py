@@ -100,8 +100,9 @@ def test_approximate_retrieval_probes_a_small_part_of_the_catalogue(spark, sampl
     model = SequenceModel.load(spark, sample_shop)
     recent = item_histories(read_table(spark, sample_shop, "recent_sessions"))
     index = CellIndex.build(model)
-    probes = index.probes_needed(encode_for_search(recent, model), k=20, target_recall=0.98)
-    assert probes <= len(index.centroids) / 20
+    probing = index.with_probes(encode_for_search(recent, model), k=20, coverage=0.98)
+    probes = [len(cells) for (cells,) in rows_of(probing.select("cells"))]
+    assert np.mean(probes) <= len(index.cells.numbers) / 20
 
 
 def test_approximate_retrieval_over_several_shards(spark, sample_shop):
