@@ -10,7 +10,7 @@ of Chiba and Nishizeki, "Arboricity and Subgraph Listing Algorithms" (1985).
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.execution import materialize, task_count
@@ -55,6 +55,25 @@ def _pairs_within(commoner: DataFrame, rarer: DataFrame, *group: str) -> DataFra
     return highs.join(lows, list(group)).where(F.col("low") < F.col("high"))
 
 
+def _salted_pairs_within(commoner: DataFrame, rarer: DataFrame, *group: str) -> DataFrame:
+    """:func:`_pairs_within`, with each group's pairs dealt to as many tasks as it has ``salts``."""
+    sides = (
+        commoner.withColumn("salt", F.pmod(F.xxhash64("item"), "salts") + 1),
+        rarer.withColumn("salt", F.explode(F.sequence(F.lit(1), "salts"))),
+    )
+    tiles = (side.repartition(task_count(side.sparkSession), *group, "salt") for side in sides)
+    return _pairs_within(*tiles, *group, "salt").drop("salt")
+
+
+def _direct_pairs(members: DataFrame, is_direct: Column) -> DataFrame:
+    """The pairs whose commoner item is direct. A basket with many such items is salted."""
+    is_large = F.col("size") > SMALL_BASKET
+    salts = F.ceil(F.count_if(is_direct).over(Window.partitionBy("basket")) / SMALL_BASKET)
+    large = members.where(is_large).withColumn("salts", salts).where(F.col("salts") > 0)
+    salted = members.where(~is_large).withColumn("salts", F.lit(1)).union(large)
+    return _salted_pairs_within(salted.where(is_direct), salted, "basket", "copies")
+
+
 def _pairs_in_overlaps(deferred: DataFrame, min_baskets: int) -> DataFrame:
     """``high, low``, covering the pairs that are frequent among the deferring baskets alone.
 
@@ -83,22 +102,15 @@ def _pairs_in_overlaps(deferred: DataFrame, min_baskets: int) -> DataFrame:
         )
     )
     pooled = shared.join(pools, ["basket", "other"]).select("basket", "pool", "salts", "item")
-    pooled, tile = materialize(pooled.distinct(), "basket-overlaps"), ["basket", "pool", "salt"]
-    sides = (
-        pooled.withColumn("salt", salt).repartition(task_count(pooled.sparkSession), *tile)
-        for salt in (
-            F.pmod(F.xxhash64("item"), "salts") + 1,
-            F.explode(F.sequence(F.lit(1), "salts")),
-        )
-    )
-    return _pairs_within(*sides, *tile).select("high", "low")
+    pooled = materialize(pooled.distinct(), "basket-overlaps")
+    return _salted_pairs_within(pooled, pooled, "basket", "pool").select("high", "low")
 
 
 def _pair_occurrences(baskets: DataFrame, min_baskets: int, small_basket: int) -> DataFrame:
     """``basket, copies, high, low``, complete for every pair that is frequent."""
-    members = _frequent_members(baskets, min_baskets)
+    members = materialize(_frequent_members(baskets, min_baskets), "basket-members")
     is_direct = F.col("size") <= F.greatest("item.holders", F.lit(small_basket))
-    direct = _pairs_within(members.where(is_direct), members, "basket", "copies")
+    direct = _direct_pairs(members, is_direct)
     deferred = members.where(~is_direct)
     if deferred.isEmpty():
         return direct

@@ -7,48 +7,45 @@ summary per slice is handed on to the next.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import HOUR_MS, period_no
-from shoptrail.operators.ordering import top_k, union_all
+from shoptrail.execution import cached, materialize
+from shoptrail.functions.clock import HOUR_MS, period_start
+from shoptrail.operators.ordering import union_all
 
 # The number of one key's rows that a slice is meant to hold.
 SLICE_ROWS = 2_000
 
-# A key's slice summaries meet in one task, so a crowd is never cut into more parts than this.
-MAX_PARTS = 1_000
+_SALTS = 2**20
 
-# Only the largest crowds are cut, which bounds the table that describes the cuts. Any other crowd
-# holds less than one part in this many of all rows.
-MAX_CROWDS = 20_000
 
-_PART_BITS = 10
-_SALTS = 2**20
+def slice_from(start: Column | int, part: Column | int = 0) -> Column:
+    """A slice: the microsecond at which it starts, and its part of a pile at that instant."""
+    return F.struct(
+        F.lit(start).cast("long").alias("start"), F.lit(part).cast("long").alias("part")
+    )
 
 
 def _crowds(rows: DataFrame, group: list[str], along: Column, slice_rows: int) -> DataFrame:
-    """The groups that are too large for one slice, and the range that they span ``along``."""
+    """The groups that are too large for one slice, and how to ``cut`` them ``along`` a number.
+
+    A key's slice summaries meet in one task, so there are never more parts than rows in a part.
+    """
     size = F.count("*")
-    parts = F.least(F.ceil(size / slice_rows), F.lit(MAX_PARTS))
+    parts = F.ceil(F.least(size / slice_rows, F.sqrt(size)))
     cut = F.struct(F.min(along).alias("low"), F.max(along).alias("high"), parts.alias("parts"))
     sizes = rows.groupBy(*group).agg(size.alias("size"), cut.alias("cut"))
-    return sizes.where(F.col("size") > slice_rows)
-
-
-def _with_cuts(rows: DataFrame, crowds: DataFrame, key: str) -> DataFrame | None:
-    """The rows joined with the largest crowds by key and slice; ``None`` if there are no crowds."""
-    largest = crowds.orderBy(F.desc("size")).limit(MAX_CROWDS).drop("size").toArrow()
-    if largest.num_rows == 0:
-        return None
-    return rows.join(
-        F.broadcast(rows.sparkSession.createDataFrame(largest)), [key, "slice"], "left"
-    )
+    return sizes.where(F.col("size") > slice_rows).drop("size")
 
 
-def _part(along: Column) -> Column:
-    return F.zeroifnull(F.width_bucket(along, "cut.low", "cut.high", F.col("cut.parts")))
+def _with_cuts(rows: DataFrame, cuts: DataFrame, key: str) -> DataFrame | None:
+    """The rows joined with the cuts of their key and slice; ``None`` if there are none."""
+    with cached(cuts):
+        if cuts.count() == 0:
+            return None
+        return rows.join(materialize(cuts, "cuts"), [key, "slice_start"], "left")
 
 
-def _refined(part: Column) -> Column:
-    return F.shiftleft("slice", _PART_BITS) + part
+def _part(along: Column, cut: Column) -> Column:
+    return F.zeroifnull(F.width_bucket(along, cut["low"], cut["high"], cut["parts"]))
 
 
 def with_time_slices(
@@ -59,28 +56,39 @@ def with_time_slices(
     period_ms: int,
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
-    """Add ``slice``, a number that never falls along a key's rows in ``time, tie_break`` order.
+    """Add ``slice``, which never falls along a key's rows in ``time, tie_break`` order.
 
-    A slice lies within one fixed period. Where a key crowds a period, its rows are cut further by
-    time, and where they pile up at a single instant, as bulk copies do, by ``tie_break``.
+    A slice lies within one fixed period. Wherever a key crowds a period, its rows are cut further
+    by time, and wherever they pile up at a single instant, as bulk copies do, by ``tie_break``.
     """
-    micros = F.unix_micros(time)
-    rows = rows.withColumn("slice", period_no(F.col(time), period_ms))
-    crowded = _with_cuts(rows, _crowds(rows, [key, "slice"], micros, slice_rows), key)
+    columns, micros, start, cut = (
+        rows.columns, F.unix_micros(time), F.col("slice_start"), F.col("cut")
+    )
+    rows = rows.withColumn("slice_start", F.unix_micros(period_start(F.col(time), period_ms)))
+    crowded = _with_cuts(rows, _crowds(rows, [key, "slice_start"], micros, slice_rows), key)
     if crowded is None:
-        return rows
+        return rows.select(*columns, slice_from(start).alias("slice"))
 
-    crowded = crowded.withColumn("slice", _refined(_part(micros)))
-    instants = crowded.dropna(subset="cut").withColumn("instant", micros)
-    piles = _crowds(instants, [key, "slice", "instant"], tie_break, slice_rows)
-    piles = top_k(piles, [key, "slice"], [F.desc("size")], 1).drop("rank")
-    piled = _with_cuts(crowded.drop("cut"), piles, key)
+    width = F.ceil((cut["high"] - cut["low"] + 1) / cut["parts"])
+    rows = crowded.withColumn(
+        "slice_start", F.coalesce(micros - (micros - cut["low"]) % width, start)
+    )
+    instants = rows.dropna(subset="cut").withColumn("instant", micros)
+    piles = _crowds(instants, [key, "slice_start", "instant"], tie_break, slice_rows)
+    piles = piles.groupBy(key, "slice_start").agg(
+        F.collect_list(F.struct("instant", "cut")).alias("piles")
+    )
+    piled = _with_cuts(rows, piles, key)
     if piled is None:
-        return crowded.drop("cut")
+        return rows.select(*columns, slice_from(start).alias("slice"))
 
-    instant = F.col("instant")
-    part = F.when(micros == instant, _part(tie_break) + 1).when(micros > instant, MAX_PARTS + 3)
-    return piled.withColumn("slice", _refined(part.otherwise(0))).drop("cut", "instant")
+    pile = F.array_max(F.filter("piles", lambda other: other["instant"] <= micros))
+    around_piles = (
+        F.when(micros == pile["instant"], slice_from(micros, _part(tie_break, pile["cut"])))
+        .when(micros > pile["instant"], slice_from(pile["instant"] + 1))
+        .otherwise(slice_from(start))
+    )
+    return piled.select(*columns, around_piles.alias("slice"))
 
 
 def as_of_join(

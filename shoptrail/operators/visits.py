@@ -14,13 +14,13 @@ from shoptrail.functions.arithmetic import floor_div
 from shoptrail.functions.clock import DAY_MS, MICROS_PER_MS, MINUTE_MS, period_no, shifted
 from shoptrail.functions.lists import collect_in_order, length, no_events
 from shoptrail.operators.ordering import union_all
-from shoptrail.operators.time_slices import SLICE_ROWS, with_time_slices
+from shoptrail.operators.time_slices import SLICE_ROWS, slice_from, with_time_slices
 
 SESSION_TTL_MS = 30 * MINUTE_MS
 
 VISIT = ("session_id", "started_at")
 
-_CARRIED_SLICE = -(2**63)
+_BEFORE_ALL_TIME = -(2**63)
 _MINUTES_PER_DAY = DAY_MS // MINUTE_MS
 
 
@@ -169,7 +169,8 @@ def number_events(
     )
     rows = sliced.withColumns(blanks)
     if carried is not None:
-        rows = rows.union(carried.withColumn("slice", F.lit(_CARRIED_SLICE)).select(rows.columns))
+        carried = carried.withColumn("slice", slice_from(_BEFORE_ALL_TIME))
+        rows = rows.union(carried.select(rows.columns))
 
     in_slice = Window.partitionBy("session_id", "slice").orderBy("arrived_at", "msg_id")
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
@@ -177,7 +178,7 @@ def number_events(
         name: F.coalesce(name, F.zeroifnull(f"earlier_{name}") + F.count_if(met).over(so_far))
         for name, met in conditions.items()
     }
-    is_new = F.col("slice") != _CARRIED_SLICE
+    is_new = F.col("slice.start") != _BEFORE_ALL_TIME
     previous_at = F.when(is_new, F.coalesce(F.lag("arrived_at").over(in_slice), "previous_at"))
     return (
         rows.drop("started_at")

@@ -41,6 +41,14 @@ def test_a_burst_is_cut_into_small_slices_in_order_even_at_one_instant(spark, co
     assert sliced == sorted(sliced, key=lambda row: (row[0], row[2]))
 
 
+def test_every_crowd_and_every_pile_is_cut_however_many_there_are(spark):
+    rows = spark.range(25_000 * 12).selectExpr(
+        "id div 12 AS key", "timestamp_micros(if(id % 12 = 11, 1000000, id % 2)) AS time", "id"
+    )
+    sliced = with_time_slices(rows, "key", "time", F.col("id"), HOUR_MS, 3)
+    assert sliced.groupBy("key", "slice").count().agg(F.max("count")).first()[0] <= 3
+
+
 @pytest.mark.parametrize("slice_rows", [1, 7, 10**6])
 def test_as_of_join_equals_trying_every_pair(spark, slice_rows):
     dice = random.Random(slice_rows)
@@ -108,6 +116,15 @@ def test_huge_baskets_are_counted_in_full_without_listing_their_pairs(spark):
     assert {row[:2]: row[2] for row in rows_of(rules.where("aid1 < aid2"))} == expected
 
 
+def test_the_pairs_of_a_huge_basket_of_popular_items_are_spread_over_tasks(spark):
+    n = 1500
+    stored = [(list(range(n)), -1, 1), *(([aid], aid, n) for aid in range(n))]
+    stored = frame(spark, stored, "aids ARRAY<BIGINT>, basket BIGINT, copies BIGINT")
+    pairs = baskets._pair_occurrences(stored, baskets.MIN_BASKETS, baskets.SMALL_BASKET)
+    per_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == n * (n - 1) // 2 and max(per_task) < sum(per_task) / 2
+
+
 def test_copies_and_near_copies_of_a_large_basket_stay_cheap(spark):
     # Pairing the baskets first and then the items of each overlap would take 500 million rows.
     near_copies = [[aid for aid in range(300) if aid != missing] for missing in range(150)]
