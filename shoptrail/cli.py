@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.jobs import evaluation, exports, history, incremental, logs, recommend
 from shoptrail.sources.database import Database
 from shoptrail.sources.topics import as_requests, open_topic
-from shoptrail.streaming import alerts, ingest, serving, sessions, windows
+from shoptrail.streaming import alerts, carts, endpoint, ingest, serving, sessions, windows
 from shoptrail.streaming.evaluation import start_click_evaluation, start_list_evaluation
 from shoptrail.streaming.monitoring import LiveMonitoring
 from shoptrail.streaming.runtime import StreamHome
@@ -19,6 +19,7 @@ BATCH_JOBS = {
     "convert-sessions": exports.convert_sessions,
     "batch-analysis": exports.batch_analysis,
     "funnel-analysis": exports.funnel_analysis,
+    "latest-reports": exports.latest_reports,
     "seed-popular-items": exports.seed_popular_items,
     "profile": history.profile_datasets,
     "build-matrices": history.build_matrices,
@@ -28,18 +29,22 @@ BATCH_JOBS = {
     "learn-item-vectors": history.learn_vectors,
     "train-model": history.train_model,
     "recommend": recommend.recommend_sessions,
+    "store-histories": recommend.store_session_histories,
+    "recommend-live": recommend.recommend_live_sessions,
     "evaluate": evaluation.evaluate_predictions,
     "track-metrics": evaluation.track_metrics,
     "nest-log": logs.nest_event_log,
     "archive-log": logs.archive_log,
     "publish-hourly-stats": logs.publish_hourly_stats,
     "publish-table": logs.publish_table,
+    "import-server-tables": logs.import_server_tables,
     "update-item-stats": incremental.update_item_stats,
     "refresh-matrices": incremental.refresh_matrices,
 }
 
 # A streaming job takes a stream for each of the topics named here, and then its home.
 STREAMING_JOBS = {
+    "endpoint": (endpoint.start_endpoint, ["requests"]),
     "ingest": (ingest.start_ingest, ["requests"]),
     "serve": (serving.start_serving, ["requests"]),
     "decode": (ingest.start_decoding, ["events"]),
@@ -50,11 +55,13 @@ STREAMING_JOBS = {
     "large-cart-alerts": (alerts.start_large_cart_alerts, ["events"]),
     "click-fraud-alerts": (alerts.start_click_fraud_alerts, ["events"]),
     "session-state": (sessions.start_session_state, ["events"]),
+    "abandoned-carts": (carts.start_abandoned_carts, ["events"]),
     "enrich": (sessions.start_enrichment, ["events"]),
     "evaluate-online": (start_list_evaluation, ["events", "predictions"]),
     "evaluate-clicks-online": (start_click_evaluation, ["events", "predictions"]),
 }
 
+_RECOMMENDING_JOBS = (endpoint.start_endpoint, serving.start_serving)
 _RECOMMENDER_FOLDERS = ("matrices", "popular", "model")
 
 
@@ -87,7 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--interval", help="such as '1 minute'; by default, catch up and end")
         command.add_argument("--kafka-servers", help="publish to Kafka rather than into the home")
         command.add_argument("--url", help="JDBC database that also gets the funnel and alerts")
-        if start is serving.start_serving:
+        if start in _RECOMMENDING_JOBS:
             for folder in _RECOMMENDER_FOLDERS:
                 command.add_argument(f"--{folder}", required=True)
     return parser
@@ -103,7 +110,7 @@ def _run_stream(spark: SparkSession, command: str, options: dict) -> None:
     database = Database(options["url"]) if options["url"] else None
     home = StreamHome(options["home"], options["interval"], options["kafka_servers"], database)
     arguments = [*(_subscribe(spark, topic, options[topic]) for topic in topics), home]
-    if start is serving.start_serving:
+    if start in _RECOMMENDING_JOBS:
         folders = (options[folder] for folder in _RECOMMENDER_FOLDERS)
         arguments.append(recommend.load_recommender(spark, *folders))
     start(*arguments).awaitTermination()

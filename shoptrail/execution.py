@@ -67,16 +67,10 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a scan has fewer splits than the cluster has cores."""
-    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before costly per-row work; leave a large one be."""
-    if leaves_cores_idle(scan):
-        return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
-    return scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def map_tiles(

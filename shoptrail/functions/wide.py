@@ -28,6 +28,11 @@ def split(value: Column) -> tuple[Column, Column]:
     return F.shiftright(value, _LOW_BITS), value.bitwiseAND(_LOW_MASK)
 
 
+def constant(value: int) -> tuple[int, int]:
+    """A Python integer as a wide number."""
+    return value >> _LOW_BITS, value & _LOW_MASK
+
+
 def total(high: Column, low: Column) -> tuple[Column, Column]:
     """The aggregate sum of wide numbers, with the low parts' overflow carried up."""
     carry, rest = split(F.sum(low))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.evaluation import mean_metrics, session_truth
+from shoptrail.operators.ordering import top_k
 from shoptrail.sources.json_lines import (
     last_line_per_session,
     parse_predictions,
     parse_sessions,
     read_lines,
 )
-from shoptrail.sources.parquet import append_missing
+from shoptrail.sources.parquet import read_if_present
 
 
 def evaluation_cases(session_lines: DataFrame, prediction_lines: DataFrame) -> DataFrame:
@@ -37,10 +38,25 @@ def evaluate_predictions(
 
 
 def record_daily_metrics(cases: DataFrame, output: str, newest: int = 100) -> DataFrame:
-    """Add the days that the table ``metric_history`` lacks, and return its newest entries."""
+    """Append what is new to the table ``metric_history``, and return its newest entries.
+
+    An entry whose value has changed, as it does when a day was first seen in part, is appended
+    under the next ``revision``. The greatest revision of an entry counts.
+    """
+    spark, path, key = cases.sparkSession, f"{output}/metric_history", ["eval_day", "metric_name"]
     daily = mean_metrics(cases.dropna(subset="eval_day"), by=["eval_day"])
-    history = append_missing(daily, f"{output}/metric_history", ["eval_day", "metric_name"])
-    return history.orderBy(F.desc("eval_day"), "metric_name").limit(newest)
+    schema = daily.withColumn("revision", F.lit(0)).schema
+
+    def current() -> DataFrame:
+        return top_k(read_if_present(spark, path, schema), key, [F.desc("revision")], 1)
+
+    compared = daily.join(current().select(*key, F.struct("*").alias("old")), key, "left")
+    changed = compared.where(
+        "old IS NULL OR sessions != old.sessions OR abs(metric_value - old.metric_value) > 1e-12"
+    )
+    revision = (F.zeroifnull("old.revision") + 1).alias("revision")
+    changed.select(*daily.columns, revision).write.parquet(path, mode="append")
+    return current().select(daily.columns).orderBy(F.desc("eval_day"), "metric_name").limit(newest)
 
 
 def track_metrics(spark: SparkSession, sessions: str, predictions: str, output: str) -> DataFrame:

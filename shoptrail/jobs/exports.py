@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.execution import cached, materialize, run_together
@@ -10,10 +10,18 @@ from shoptrail.functions.arithmetic import WIDE_INTEGER
 from shoptrail.operators import funnels
 from shoptrail.operators.events import flatten_events, with_event_time
 from shoptrail.operators.monitoring import side_by_side
+from shoptrail.operators.ordering import first_rows
 from shoptrail.operators.popularity import popular_items
 from shoptrail.operators.traffic import hourly_stats
 from shoptrail.sources.json_lines import check_session_lines, read_lines, read_session_export
-from shoptrail.sources.parquet import append_missing, replace_table, replace_tables
+from shoptrail.sources.parquet import append_missing, read_if_present, replace_table, replace_tables
+
+_FUNNEL_FIGURES = (
+    "total_sessions BIGINT, sessions_with_clicks BIGINT, sessions_with_carts BIGINT, "
+    "sessions_with_orders BIGINT, click_to_cart_rate DOUBLE, cart_to_order_rate DOUBLE, "
+    "click_to_order_rate DOUBLE"
+)
+_SEGMENT_FIGURES = "count BIGINT, avg_length DOUBLE, avg_duration_sec DOUBLE, pct_of_total DOUBLE"
 
 
 def _stamped(rows: DataFrame) -> DataFrame:
@@ -28,9 +36,10 @@ def _fingerprint(sessions: DataFrame) -> str:
 
 def convert_sessions(spark: SparkSession, export: str, output: str) -> DataFrame:
     """Write good lines to ``sessions`` as nested Parquet, and non-blank others to ``bad_lines``."""
-    with cached(check_session_lines(read_lines(spark, export).drop("line_no"))) as lines:
+    checked = check_session_lines(read_lines(spark, export).drop("line_no"))
+    with cached(checked.withColumn("line", F.when(~F.col("is_good"), F.col("line")))) as lines:
         good = lines.where("is_good").select("session", "events")
-        bad = lines.where(~F.col("is_good") & F.col("line").rlike(r"\S")).select("line")
+        bad = lines.where(F.col("line").rlike(r"\S")).select("line")
         return replace_tables({"sessions": good, "bad_lines": bad}, output)["sessions"]
 
 
@@ -97,3 +106,32 @@ def funnel_analysis(spark: SparkSession, export: str, output: str) -> DataFrame:
     }
     stored = replace_tables({name: _stamped(rows) for name, rows in tables.items()}, output)
     return side_by_side(stored["funnel_stats"], stored["advanced_funnel_stats"]).drop("computed_at")
+
+
+def _panel(name: str, rows: DataFrame) -> DataFrame:
+    """Rows of ``rank, session_type`` and figures, as one row per figure."""
+    labels = ["rank", "session_type"]
+    figures = [F.col(figure).cast("double") for figure in rows.columns if figure not in labels]
+    unpivoted = rows.select(*labels, *figures).unpivot(labels, None, "figure", "value")
+    return unpivoted.select(F.lit(name).alias("panel"), "*")
+
+
+def latest_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's newest funnel and its segments, from the tables that the reports stored.
+
+    A table that is absent leaves its panel empty.
+    """
+    funnel = read_if_present(
+        spark, f"{folder}/funnel_stats", f"{_FUNNEL_FIGURES}, computed_at TIMESTAMP"
+    )
+    funnel = funnel.withColumn("written_at", F.col("_metadata.file_modification_time"))
+    newest = first_rows(funnel, [F.desc("computed_at"), F.desc("written_at")], 1)
+    newest = newest.drop("computed_at", "written_at").withColumn(
+        "session_type", F.lit(None).cast("string")
+    )
+
+    segments = read_if_present(
+        spark, f"{folder}/stats_sessions", f"session_type STRING, {_SEGMENT_FIGURES}"
+    )
+    by_size = F.row_number().over(Window.orderBy(F.desc("count"), "session_type"))
+    return _panel("funnel", newest).union(_panel("segments", segments.withColumn("rank", by_size)))

@@ -7,7 +7,7 @@ from shoptrail.execution import spread
 from shoptrail.models import clusters, item_vectors, training
 from shoptrail.operators import covisitation, profiles, split
 from shoptrail.operators.evaluation import evaluate_objectives
-from shoptrail.operators.events import flatten_events, item_histories, time_bounds
+from shoptrail.operators.events import flatten_events, item_histories, watch_time_bounds
 from shoptrail.operators.popularity import item_long_tail
 from shoptrail.operators.recommend import LIST_SIZE, recommend_sequence
 from shoptrail.sources.parquet import read_sessions, replace_table, replace_tables
@@ -35,13 +35,14 @@ def profile_datasets(spark: SparkSession, history: str, recent: str, output: str
 def build_matrices(spark: SparkSession, history: str, output: str) -> DataFrame:
     """Store both kinds of item pairs and the three matrices built from them."""
     sessions = read_sessions(spark, history)
+    watched, time_bounds = watch_time_bounds(sessions)
     pairs = {
         "covisit_pairs": covisitation.covisit_pairs(spread(sessions)),
-        "buy_pairs": covisitation.buy_pairs(sessions),
+        "buy_pairs": covisitation.buy_pairs(watched),
     }
     visited, bought = replace_tables(pairs, output).values()
-    matrices = covisitation.Matrices.from_pairs(visited, bought, time_bounds(sessions))
-    return covisitation.stack_matrices(vars(matrices.store(output)))
+    matrices = covisitation.Matrices.from_pairs(visited, bought, time_bounds())
+    return covisitation.stack_matrices(matrices.store(output))
 
 
 def split_history(

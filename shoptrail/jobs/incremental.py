@@ -26,7 +26,7 @@ from shoptrail.operators.ordering import union_all
 from shoptrail.operators.popularity import item_totals
 from shoptrail.schemas import BUY_TYPES, EVENT_TYPES
 from shoptrail.sources.parquet import read_event_log, read_sessions, replace_tables
-from shoptrail.sources.versioned import BatchTable, LoadLedger, Snapshots
+from shoptrail.sources.versioned import LoadLedger, MergedTable, Snapshots
 
 HISTORY_LOAD = "history"
 
@@ -96,7 +96,7 @@ def _edge_sums(edges: DataFrame) -> DataFrame:
 class _RefreshedMatrix:
     """One matrix, with the two logs that refreshing it takes.
 
-    An edge outside the best 15 can climb into them later, so every change of any edge's weight is
+    An edge outside the best 15 can climb into them later, so the weights of all edges are
     kept. A new event can push an old one out of its session's tail, so the tails are kept too.
     """
 
@@ -109,12 +109,12 @@ class _RefreshedMatrix:
         return Snapshots(f"{self.folder}/matrix")
 
     @property
-    def changes(self) -> BatchTable:
-        return BatchTable(f"{self.folder}/weight_changes")
+    def changes(self) -> MergedTable:
+        return MergedTable(f"{self.folder}/weight_changes", _edge_sums)
 
     @property
-    def tails(self) -> BatchTable:
-        return BatchTable(f"{self.folder}/session_tails")
+    def tails(self) -> MergedTable:
+        return MergedTable.upserted(f"{self.folder}/session_tails", "session")
 
     def build(self, sessions: DataFrame) -> None:
         weights = self.changes.write(_edge_sums(self.weighted_pairs(sessions)), 0)
@@ -122,24 +122,31 @@ class _RefreshedMatrix:
 
     def refresh(self, events: DataFrame, version: int) -> None:
         """Swap the pairs of the load's sessions for new ones, and rank the affected items again."""
-        spark = events.sparkSession
         events = filter_types(events, self.types) if self.types else events
-        old_tails = events.limit(0)
-        if version > 1:
-            old_tails = self.tails.latest(spark, ["session"], up_to=version - 1, among=events)
+        old_tails, earlier_loads = events.limit(0), version - 1
+        if earlier_loads:
+            old_tails = self._tails_of(events.select("session").distinct(), earlier_loads - 1)
         new_tails = session_tail(events.unionByName(old_tails)).drop("recency")
-        new_tails = self.tails.write(new_tails, version)
+        new_tails = self.tails.write(new_tails, earlier_loads)
 
         signed = union_all([_signed(new_tails, 1), _signed(old_tails, -1)])
         pairs = self.weighted_pairs(signed).withColumn("weight", F.col("weight") * F.col("sign"))
         self._rank_again(self.changes.write(_edge_sums(pairs), version), version)
 
+    def _tails_of(self, sessions: DataFrame, step: int) -> DataFrame:
+        """Where ids are handed out in order, their range lets the scan skip the older sessions."""
+        in_range = F.col("session").between(
+            *sessions.agg(F.min("session"), F.max("session")).first()
+        )
+        stored = self.tails.unmerged(sessions.sparkSession, step).where(in_range)
+        return self.tails.merge(stored.join(sessions, "session", "left_semi"))
+
     def _rank_again(self, changed: DataFrame, version: int) -> None:
         """A best-seller has edges to much of the catalogue, so the join on items is salted."""
         spark, affected = changed.sparkSession, changed.select("aid1").distinct()
         wanted = affected.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         edges = (
-            self.changes.read(spark, up_to=version)
+            self.changes.unmerged(spark, version)
             .withColumn("salt", F.pmod(F.hash("aid2"), F.lit(_SALTS)))
             .join(wanted, ["aid1", "salt"], "left_semi")
         )

@@ -1,14 +1,19 @@
 """Batch recommendation from stored matrices, popular items and a stored sequence model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoptrail.execution import run_together, spread
+from shoptrail import schemas
+from shoptrail.execution import materialize, run_together, spread
+from shoptrail.functions.lists import or_empty
 from shoptrail.jobs.exports import read_popular_items
 from shoptrail.models.sequence import SequenceModel
 from shoptrail.operators.covisitation import Matrices
 from shoptrail.operators.events import item_histories
 from shoptrail.operators.popularity import popular_lists
 from shoptrail.operators.recommend import LIST_SIZE, POPULAR_POOL_FACTOR, HybridRecommender
+from shoptrail.operators.visits import session_histories
+from shoptrail.sources.messages import accepted_events, validate_requests
 from shoptrail.sources.parquet import read_sessions, replace_table
 
 
@@ -38,3 +43,32 @@ def recommend_sessions(
     histories = item_histories(spread(read_sessions(spark, sessions)))
     lists = load_recommender(spark, matrices, popular, model, k).recommend(histories)
     return replace_table(lists, f"{output}/recommendations")
+
+
+def store_session_histories(spark: SparkSession, requests: str, output: str) -> DataFrame:
+    """Replace the table ``session_histories`` with the latest visit of each session that called."""
+    checked = validate_requests(spread(spark.read.schema(schemas.REQUESTS).parquet(requests)))
+    checked = materialize(checked.drop("body"), "requests")
+    histories = session_histories(accepted_events(checked), checked)
+    return replace_table(histories, f"{output}/session_histories")
+
+
+def recommend_live_sessions(
+    spark: SparkSession,
+    session_ids: str,
+    store: str,
+    matrices: str,
+    popular: str,
+    model: str,
+    k: int = LIST_SIZE,
+) -> DataFrame:
+    """Three lists for each ``session_id`` of a table, from its stored history and no new event.
+
+    A session that ``store`` does not know gets the most popular items. Nothing is changed or
+    logged.
+    """
+    wanted = spark.read.parquet(session_ids).select("session_id").dropna().distinct()
+    known = wanted.join(spark.read.parquet(f"{store}/session_histories"), "session_id", "left")
+    histories = known.select(F.col("session_id").alias("session"), or_empty("aids").alias("aids"))
+    lists = load_recommender(spark, matrices, popular, model, k).recommend(histories)
+    return lists.withColumnRenamed("session", "session_id")

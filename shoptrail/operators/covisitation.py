@@ -4,19 +4,24 @@ Pairs are formed only within a session's latest 30 events, inside the session's
 session gives at most 870 pairs however long it is, and the first shuffle carries partial edge sums.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, fields
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.execution import materialize
+from shoptrail.execution import materialize, run_together
 from shoptrail.functions import wide
 from shoptrail.functions.clock import DAY_MS
 from shoptrail.functions.lists import complete_events, in_time_order, of_types
 from shoptrail.operators.events import TAIL_EVENTS, time_bounds
 from shoptrail.operators.ordering import top_k, union_all
 from shoptrail.schemas import BUY_TYPES, CARTS, CLICKS, ORDERS
+from shoptrail.sources.folders import matching
 from shoptrail.sources.parquet import replace_tables
 
 VISIT_WINDOW_MS = DAY_MS
@@ -33,6 +38,11 @@ BUY_NEIGHBOURS = 15
 
 EDGE_COLUMNS = ("aid1", "aid2", "weight")
 
+# The dataset beside the clicks matrix that holds the same edges with unrounded weights.
+EXACT_CLICKS = "clicks_exact"
+
+logger = logging.getLogger(__name__)
+
 
 def latest_events(
     sessions: DataFrame, n: int = TAIL_EVENTS, types: Sequence[str] | None = None
@@ -42,18 +52,22 @@ def latest_events(
     return sessions.withColumn("events", F.slice(in_time_order(events, newest_first=True), 1, n))
 
 
+def _go_together(x: Column, y: Column, window_ms: int) -> Column:
+    gap = F.try_subtract(x["ts"], y["ts"])
+    return (x["aid"] != y["aid"]) & (gap > -window_ms) & (gap < window_ms)
+
+
 def event_pairs(tails: DataFrame, window_ms: int) -> DataFrame:
     """Ordered pairs of a tail's events on different items less than ``window_ms`` apart.
 
     ``aid1, aid2, ts1, type2`` take the place of ``events``; other columns are kept.
     """
     kept = [name for name in tails.columns if name != "events"]
-    gap = F.try_subtract("x.ts", "y.ts")
     # The outer form keeps Spark from computing the tail a second time to test it for emptiness.
     firsts = tails.withColumn("x", F.explode_outer("events"))
     return (
         firsts.select(*kept, "x", F.explode_outer("events").alias("y"))
-        .where((F.col("x.aid") != F.col("y.aid")) & (gap > -window_ms) & (gap < window_ms))
+        .where(_go_together(F.col("x"), F.col("y"), window_ms))
         .select(
             *kept,
             F.col("x.aid").alias("aid1"),
@@ -75,8 +89,16 @@ def buy_pairs(
     sessions: DataFrame, tail: int = TAIL_EVENTS, window_ms: int = BUY_WINDOW_MS
 ) -> DataFrame:
     """Each session's distinct pairs of carted or ordered items. Clicks never push a buy out."""
-    pairs = event_pairs(latest_events(sessions, tail, BUY_TYPES), window_ms)
-    return pairs.drop("ts1", "type2").distinct()
+
+    def pairs_from(x: Column) -> Column:
+        partners = F.filter("events", lambda y: _go_together(x, y, window_ms))
+        return F.transform(
+            partners, lambda y: F.struct(x["aid"].alias("aid1"), y["aid"].alias("aid2"))
+        )
+
+    pairs = F.inline_outer(F.array_distinct(F.flatten(F.transform("events", pairs_from))))
+    tails = latest_events(sessions, tail, BUY_TYPES)
+    return tails.select("*", pairs).dropna(subset="aid1").drop("events")
 
 
 def top_neighbours(edges: DataFrame, k: int, by: Sequence[str] = ("weight",)) -> DataFrame:
@@ -102,7 +124,7 @@ def buy2buy_matrix(pairs: DataFrame, k: int = BUY_NEIGHBOURS) -> DataFrame:
 
 
 def _exact(high: Column, low: Column, divisor: int) -> Column:
-    over = F.lit(divisor).cast("long").alias("divisor")
+    over = F.lit(float(divisor)).alias("divisor")
     return F.struct(high.alias("high"), low.alias("low"), over)
 
 
@@ -122,12 +144,13 @@ class _Recency:
         return max(self.last_ts - self.first_ts, 1)
 
     def sums(self) -> list[Column]:
-        units = (F.col("ts1") - self.first_ts) * RECENCY_BONUS + self.span
-        high, low = wide.total(*wide.split(units))
+        times = wide.split(F.col("ts1"))
+        offsets = wide.constant(self.span - RECENCY_BONUS * self.first_ts)
+        high, low = wide.total(*(ts * RECENCY_BONUS + offset for ts, offset in zip(times, offsets)))
         return [high.alias("high"), low.alias("low")]
 
     def matrix(self, edges: DataFrame) -> DataFrame:
-        weight = wide.to_double(F.col("high"), F.col("low")) / self.span
+        weight = wide.to_double(F.col("high"), F.col("low")) / float(self.span)
         exact = _exact(F.col("high"), F.col("low"), self.span)
         return edges.select("aid1", "aid2", weight.alias("weight"), exact.alias("exact"))
 
@@ -160,13 +183,25 @@ def stack_matrices(matrices: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def _read_matrix(spark: SparkSession, path: str) -> tuple[DataFrame | None, int | None]:
+    """A stored matrix and a checksum of its edges; nothing if it is absent or cannot be read."""
+    if not matching(spark, path):
+        return None, None
+    try:
+        edges = spark.read.parquet(path)
+        return edges, edges.agg(F.bit_xor(F.xxhash64(*EDGE_COLUMNS))).first()[0] or 0
+    except (PySparkException, Py4JJavaError):
+        logger.warning("Could not read the matrix %s; going on without it", path, exc_info=True)
+        return None, None
+
+
 @dataclass(frozen=True)
 class Matrices:
-    """The three matrices that the recommenders use."""
+    """The three matrices that the recommenders use. One that is ``None`` adds nothing."""
 
-    clicks: DataFrame
-    carts_orders: DataFrame
-    buy2buy: DataFrame
+    clicks: DataFrame | None = None
+    carts_orders: DataFrame | None = None
+    buy2buy: DataFrame | None = None
 
     @classmethod
     def from_pairs(
@@ -207,10 +242,30 @@ class Matrices:
         return cls.from_pairs(covisit_pairs(sessions), buy_pairs(sessions), time_bounds(sessions))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Matrices":
-        """The matrices that :meth:`store` wrote."""
-        return cls(*(spark.read.parquet(f"{folder}/{field.name}") for field in fields(cls)))
+    def load(cls, spark: SparkSession, folder: str, without: Collection[str] = ()) -> "Matrices":
+        """Whichever matrices a folder holds in readable form, but for those named in ``without``.
+
+        Unrounded click weights are used only if they belong to the clicks matrix that is there.
+        """
+        names = [field.name for field in fields(cls) if field.name not in without]
+        reads = (
+            partial(_read_matrix, spark, f"{folder}/{name}") for name in (*names, EXACT_CLICKS)
+        )
+        *found, (exact, exact_checksum) = run_together(spark, *reads)
+        return cls(
+            **{
+                name: exact if name == "clicks" and checksum == exact_checksum else edges
+                for name, (edges, checksum) in zip(names, found)
+            }
+        )
+
+    def present(self) -> dict[str, DataFrame]:
+        """The matrices that there are, by name."""
+        return {name: edges for name, edges in vars(self).items() if edges is not None}
 
-    def store(self, folder: str) -> "Matrices":
-        """Write each matrix as its own dataset in place of an earlier one, and read them back."""
-        return Matrices(**replace_tables(vars(self), folder))
+    def store(self, folder: str) -> dict[str, DataFrame]:
+        """Write each matrix as its own dataset of ``aid1, aid2, weight``, and read these back."""
+        tables = {name: edges.select(*EDGE_COLUMNS) for name, edges in self.present().items()}
+        exact = {} if self.clicks is None else {EXACT_CLICKS: with_exact_weights(self.clicks)}
+        stored = replace_tables(tables | exact, folder)
+        return {name: stored[name] for name in tables}

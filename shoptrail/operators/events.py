@@ -4,9 +4,9 @@ Flat events have the columns ``session, seq, aid, ts, type``. ``seq`` is the lis
 and decides the order of events with equal ``ts``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import client_ts_or, event_time
@@ -76,3 +76,11 @@ def time_bounds(sessions: DataFrame) -> tuple[int, int]:
     times = sessions.select(F.inline("events")).dropna()
     first, last = times.agg(F.min("ts"), F.max("ts")).first()
     return (0, 0) if first is None else (first, last)
+
+
+def watch_time_bounds(sessions: DataFrame) -> tuple[DataFrame, Callable[[], tuple[int, int]]]:
+    """The sessions, and a function that gives :func:`time_bounds` once they were all read."""
+    seen, times = Observation(), complete_events("events")["ts"]
+    first, last = F.min(F.array_min(times)), F.max(F.array_max(times))
+    watched = sessions.observe(seen, first.alias("first"), last.alias("last"))
+    return watched, lambda: (seen.get["first"] or 0, seen.get["last"] or 0)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.execution import BROADCAST_BYTES, materialize
+from shoptrail.execution import BROADCAST_BYTES, materialize, run_together
 from shoptrail.functions.arithmetic import percent, percent_of_total
 from shoptrail.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, period_start, shifted
 from shoptrail.functions.lists import or_empty
@@ -47,21 +47,28 @@ def offered_items() -> Column:
 def online_hits(
     event_log: DataFrame, prediction_log: DataFrame, ttl_ms: int = SESSION_TTL_MS
 ) -> DataFrame:
-    """Whether each cart and order was on the lists of its session's latest unexpired prediction."""
-    actions = event_log.where(F.col("event_type").isin(*BUY_TYPES)).drop("ts")
-    predictions = prediction_log.select(
-        "session_id", "created_at", "id", "model_used", offered_items().alias("offered")
+    """Whether each cart and order was on the lists of its session's latest unexpired prediction.
+
+    Each log is scanned once for the little that matching needs. Lists are fetched for matches only.
+    """
+    actions, made = run_together(
+        event_log.sparkSession,
+        lambda: materialize(
+            event_log.where(F.col("event_type").isin(*BUY_TYPES)).drop("ts"), "buys"
+        ),
+        lambda: materialize(prediction_log.select("session_id", "created_at", "id"), "predictions"),
     )
-    return (
-        as_of_join(actions, predictions, "session_id", "created_at", "id")
+    lists = prediction_log.select(
+        F.col("id").alias("prediction_id"), "model_used", *PREDICTED_LISTS
+    )
+    is_hit = (F.array_position(offered_items(), F.col("aid")) > 0).alias("is_hit")
+    matches = (
+        as_of_join(actions, made, "session_id", "created_at", "id")
         .where(F.col("created_at") <= shifted(F.col("match.created_at"), ttl_ms))
-        .select(
-            *actions.columns,
-            F.col("match.id").alias("prediction_id"),
-            "match.model_used",
-            (F.array_position("match.offered", F.col("aid")) > 0).alias("is_hit"),
-        )
+        .select(*actions.columns, F.col("match.id").alias("prediction_id"))
     )
+    checked = materialize(matches, "matches").join(lists, "prediction_id")
+    return checked.select(*matches.columns, "model_used", is_hit)
 
 
 def hit_rate_stats(hits: DataFrame, *by: Column | str) -> DataFrame:
@@ -92,11 +99,16 @@ def prediction_stats(prediction_log: DataFrame) -> DataFrame:
 
 def dashboard_overview(event_log: DataFrame, prediction_log: DataFrame) -> DataFrame:
     """One row with the dashboard's headline figures."""
+    (n_events, last_micros), hits = run_together(
+        event_log.sparkSession,
+        event_log.agg(F.count("*"), F.zeroifnull(F.unix_micros(F.max("created_at")))).first,
+        lambda: online_hits(event_log, prediction_log),
+    )
+    active = active_sessions(event_log, as_of=F.timestamp_micros(F.lit(last_micros)))
     return side_by_side(
-        active_sessions(event_log),
-        event_log.agg(F.count("*").alias("total_events")),
+        active.withColumn("total_events", F.lit(n_events).cast("long")),
         prediction_stats(prediction_log),
-        hit_rate_stats(online_hits(event_log, prediction_log)),
+        hit_rate_stats(hits),
     )
 
 

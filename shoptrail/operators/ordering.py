@@ -69,3 +69,12 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], value: str) -
         )
         .drop("range_no")
     )
+
+
+def number_within(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``rank`` from 1 within its key. A hot key is spread over many tasks."""
+    ranked = running_totals(rows.withColumn("one", F.lit(1)), [key, *order], "one")
+    ranked = materialize(ranked.select(*rows.columns, "rank"), "ranked")
+    firsts = materialize(ranked.groupBy(key).agg(F.min("rank").alias("first_rank")), "first-ranks")
+    within = (F.col("rank") - F.col("first_rank") + 1).alias("rank")
+    return ranked.join(firsts, key).select(*rows.columns, within)

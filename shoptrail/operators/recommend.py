@@ -6,17 +6,17 @@ null and never hold made-up ids, so they can be short or empty.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.execution import materialize, task_count
 from shoptrail.functions import wide
 from shoptrail.functions.lists import id_list, or_empty
 from shoptrail.models.sequence import SequenceModel
-from shoptrail.operators.covisitation import Matrices, with_exact_weights
+from shoptrail.operators.covisitation import EDGE_COLUMNS, Matrices, with_exact_weights
 from shoptrail.operators.ordering import union_all
 from shoptrail.schemas import CARTS, CLICKS, EVENT_TYPES, ORDERS, PREDICTED_LISTS
 
@@ -69,9 +69,10 @@ def _weights(edges: DataFrame) -> list[str]:
     return [name for name in edges.columns if name not in ("aid1", "aid2")]
 
 
-def _all_edges(matrices: Matrices) -> DataFrame:
-    buys = _buy_edges(matrices.carts_orders, matrices.buy2buy)
-    return _merged(_click_edges(matrices.clicks), buys)
+def _all_edges(spark: SparkSession, matrices: Matrices) -> DataFrame:
+    nothing = spark.range(0).select(*(F.col("id").alias(name) for name in EDGE_COLUMNS)).limit(0)
+    clicks, *buying = (nothing if edges is None else edges for edges in vars(matrices).values())
+    return _merged(_click_edges(clicks), _buy_edges(*buying))
 
 
 def _votes(histories: DataFrame, edges: DataFrame) -> DataFrame:
@@ -176,7 +177,8 @@ def recommend_covisitation(
     histories: DataFrame, matrices: Matrices, k: int = LIST_SIZE
 ) -> DataFrame:
     """Lists from the matrices alone. Carts and orders share one ranking."""
-    return _covisitation_lists(histories, _all_edges(matrices), k).drop("aids")
+    edges = _all_edges(histories.sparkSession, matrices)
+    return _covisitation_lists(histories, edges, k).drop("aids")
 
 
 def recommend_popular(histories: DataFrame, popular: PopularLists, k: int = LIST_SIZE) -> DataFrame:
@@ -189,7 +191,7 @@ def recommend_cold_start(
     histories: DataFrame, matrices: Matrices, popular: PopularLists, k: int = LIST_SIZE
 ) -> DataFrame:
     """Lists from the matrices, filled up with popular items."""
-    lists = _covisitation_lists(histories, _all_edges(matrices), k)
+    lists = _covisitation_lists(histories, _all_edges(histories.sparkSession, matrices), k)
     return lists.withColumns(_filled_lists(popular, k)).drop("aids")
 
 
@@ -229,11 +231,17 @@ class HybridRecommender:
 
     @cached_property
     def _edges(self) -> DataFrame:
-        """A copy of the matrices, merged once, that a rebuild cannot pull from under a stream."""
-        return materialize(_all_edges(self.matrices), "edges")
+        return materialize(_all_edges(self.model.items.sparkSession, self.matrices), "edges")
+
+    def detached(self) -> "HybridRecommender":
+        """The recommender with copies of its tables, for a stream that outlasts rebuilds."""
+        copy = replace(self, model=self.model.detached())
+        vars(copy)["_edges"] = self._edges
+        return copy
 
     def recommend(self, histories: DataFrame) -> DataFrame:
         """Lists for every history, with the ``model_used``."""
+        histories = materialize(histories.select("session", "aids"), "histories")
         is_long = F.size("aids") >= SEQUENCE_FROM
         short = self.recommend_short(histories.where(~is_long))
         long = recommend_sequence(histories.where(is_long), self.model, self.k)
@@ -242,8 +250,11 @@ class HybridRecommender:
         return lists.select("session", "session_length", model_used, *PREDICTED_LISTS)
 
     def recommend_short(self, histories: DataFrame) -> DataFrame:
-        """Lists for histories too short for the sequence model. Only cold starts are filled up."""
-        is_cold = F.col("session_length") < COVISITATION_FROM
+        """Lists for histories too short for the sequence model.
+
+        Only cold starts are filled up with popular items, unless there is no matrix at all.
+        """
+        is_cold = (F.col("session_length") < COVISITATION_FROM) | (not self.matrices.present())
         lists = {
             name: F.when(is_cold, filled).otherwise(F.col(name))
             for name, filled in _filled_lists(self.popular, self.k).items()

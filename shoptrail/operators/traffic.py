@@ -43,6 +43,14 @@ def hourly_log_stats(event_log: DataFrame) -> DataFrame:
     )
 
 
+def newest_hours(event_log: DataFrame, hours: int) -> DataFrame:
+    """The log's rows of the last so many hours that had any, by a filter that reaches the scan."""
+    start = F.unix_micros(period_start(F.col("created_at"), HOUR_MS)).alias("start")
+    newest = event_log.select(start).distinct().orderBy(F.desc("start")).limit(hours)
+    first = min((row.start for row in newest.collect()), default=0)
+    return event_log.where(F.col("created_at") >= F.timestamp_micros(F.lit(first)))
+
+
 def approximate_reach_rollup(event_log: DataFrame) -> DataFrame:
     """Estimated distinct sessions and items per hour, per day and overall.
 

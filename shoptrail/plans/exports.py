@@ -32,6 +32,14 @@ def funnel_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.funnel_analysis(spark, export, scratch_dir(spark, "funnel-report"))
 
 
+def latest_stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the dashboard reads after the funnel report and then the batch report."""
+    export, folder = line_files(spark, data_dir, "session_lines"), scratch_dir(spark, "reports")
+    exports.funnel_analysis(spark, export, folder)
+    exports.batch_analysis(spark, export, folder)
+    return exports.latest_reports(spark, folder)
+
+
 def seed_popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most popular items of each event type, as stored for cold starts."""
     export = line_files(spark, data_dir, "session_lines")

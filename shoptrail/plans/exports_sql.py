@@ -67,3 +67,15 @@ SELECT (SELECT count(*) FROM ({GOOD_SESSION_LINES})) AS total_sessions,
        count(DISTINCT session) FILTER (type = 'orders') AS sessions_with_orders, {_RATES}
 FROM ({_ENTRIES})
 """
+
+DASHBOARD_PANELS = f"""
+SELECT 'funnel' AS panel, 1 AS rank, NULL::VARCHAR AS session_type, figure, value
+FROM (SELECT COLUMNS(*)::DOUBLE FROM ({VISIT_FUNNEL}))
+UNPIVOT INCLUDE NULLS (value FOR figure IN (COLUMNS(*)))
+UNION ALL
+SELECT 'segments', rank, session_type, figure, value
+FROM (SELECT * REPLACE (count::DOUBLE AS count),
+             row_number() OVER (ORDER BY count DESC, session_type)::INT AS rank
+      FROM ({SESSION_SEGMENTS}))
+UNPIVOT INCLUDE NULLS (value FOR figure IN (count, avg_length, avg_duration_sec, pct_of_total))
+"""

@@ -22,9 +22,13 @@ def line_files(spark: SparkSession, data_dir: str, name: str, keep_order: bool =
 
 
 def stored_log(data_dir: str, name: str) -> StoredLog:
-    """A table of messages or requests as a log that can be replayed."""
+    """A table of messages or requests as a log that can be replayed.
+
+    Events wait for the prediction topic, so that log is closed: the table is all there is of it.
+    """
     time_column = "received_at" if schemas.TABLES[name] == schemas.REQUESTS else "arrived_at"
-    return StoredLog(table_path(data_dir, name), schemas.TABLES[name], time_column)
+    closed = name == "prediction_messages"
+    return StoredLog(table_path(data_dir, name), schemas.TABLES[name], time_column, closed)
 
 
 def log_loads(spark: SparkSession, data_dir: str, loads: int = 2) -> dict[str, DataFrame]:

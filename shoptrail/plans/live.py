@@ -6,14 +6,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.execution import materialize, run_together, scratch_dir
-from shoptrail.operators import funnels, monitoring, visits
+from shoptrail.jobs.recommend import store_session_histories
+from shoptrail.operators import funnels, monitoring
 from shoptrail.plans.exports import export_activity
 from shoptrail.plans.inputs import spread_table, stored_log
 from shoptrail.plans.recommendations import hybrid_recommender
 from shoptrail.sources import messages
+from shoptrail.sources.parquet import table_path
 from shoptrail.sources.replay import Running, replay
-from shoptrail.streaming import alerts, evaluation, ingest, serving, sessions, windows
-from shoptrail.streaming.monitoring import LiveMonitoring, monitoring_summary
+from shoptrail.streaming import (
+    alerts,
+    carts,
+    endpoint,
+    evaluation,
+    ingest,
+    serving,
+    sessions,
+    windows,
+)
+from shoptrail.streaming.monitoring import LiveMonitoring, monitoring_summary, recent_progress
 from shoptrail.streaming.runtime import StreamHome
 
 _EVENTS = "event_messages"
@@ -86,6 +97,16 @@ def live_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring_summary(spark, _run(spark, data_dir, LiveMonitoring, _EVENTS))
 
 
+def recent_stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest 50 micro-batches of the monitoring job, with their rows, rates and durations."""
+    return recent_progress(spark, _run(spark, data_dir, LiveMonitoring, _EVENTS))
+
+
+def event_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, how late event messages arrive and how many the minute windows lose."""
+    return windows.topic_health(spread_table(spark, data_dir, _EVENTS))
+
+
 def live_session_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's latest visit: its length, start, expiry and last 50 items."""
     home = _run(spark, data_dir, sessions.start_session_state, _EVENTS)
@@ -101,7 +122,19 @@ def enrich_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hybrid recommender's answer to every accepted request, with hit checks."""
     start = partial(serving.start_serving, recommender=hybrid_recommender(spark, data_dir))
-    return serving.read_served(spark, _run(spark, data_dir, start, _REQUESTS))
+    return serving.read_served(spark, _run(spark, data_dir, start, _REQUESTS)).drop("latency_ms")
+
+
+def event_endpoint_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What validating, logging, publishing and answering in one job leaves of every request."""
+    start = partial(endpoint.start_endpoint, recommender=hybrid_recommender(spark, data_dir))
+    return endpoint.trace_requests(spark, _run(spark, data_dir, start, _REQUESTS))
+
+
+def abandoned_carts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that each expired visit put into its cart and did not order."""
+    home = _run(spark, data_dir, carts.start_abandoned_carts, _EVENTS)
+    return carts.read_abandoned_carts(spark, home)
 
 
 def online_evaluation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,12 +182,11 @@ def backtest_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's funnel chart, from the session export and the newest live minute."""
     batch = funnels.session_funnel(export_activity(spark, data_dir))
-    live = windows.window_funnel(_stored_events(spark, data_dir), exact=True)
+    live = windows.newest_minute_funnel(spread_table(spark, data_dir, _EVENTS))
     return monitoring.funnel_stages(batch, live)
 
 
 def session_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current history of every session that called the event endpoint."""
-    requests = messages.validate_requests(spread_table(spark, data_dir, _REQUESTS))
-    requests = materialize(requests.drop("body"), "requests")
-    return visits.session_histories(messages.accepted_events(requests), requests)
+    requests = table_path(data_dir, _REQUESTS)
+    return store_session_histories(spark, requests, scratch_dir(spark, "session-store"))

@@ -161,3 +161,29 @@ LEFT JOIN (
           QUALIFY visit_no = max(visit_no) OVER (PARTITION BY session_id))
     GROUP BY session_id) USING (session_id)
 """
+
+ABANDONED_CARTS = f"""
+SELECT session_id, min(arrived_at) AS started_at,
+       max(arrived_at) + INTERVAL 30 MINUTE AS expired_at,
+       list(aid ORDER BY aid) FILTER (type = 'carts' AND age = 1) AS cart_aids,
+       bool_or(type = 'orders') AS has_orders
+FROM (SELECT *, row_number() OVER (
+                    PARTITION BY session_id, visit_no, aid, type IN ('carts', 'orders')
+                    ORDER BY arrived_at DESC, msg_id DESC) AS age
+      FROM ({_IN_VISITS}))
+GROUP BY session_id, visit_no
+HAVING cart_aids IS NOT NULL AND expired_at < (SELECT max(arrived_at) FROM ({VALID_MESSAGES}))
+"""
+
+TOPIC_HEALTH = f"""
+SELECT date_trunc('hour', arrived_at) AS hour_start, count(*) AS messages,
+       count(*) - count(lag) AS n_invalid, count(*) FILTER (into_minute < 0) AS n_early,
+       count(*) FILTER (into_minute >= 180000) AS n_late,
+       count(*) FILTER (into_minute BETWEEN 0 AND 179999) AS n_kept,
+       list(lag ORDER BY lag)[(count(lag) + 1) // 2] AS p50_lag_s,
+       list(lag ORDER BY lag)[(99 * count(lag) + 99) // 100] AS p99_lag_s
+FROM (SELECT arrived_at, (epoch_us(arrived_at) - ts::HUGEINT * 1000) / 1e6 AS lag,
+             epoch_us(arrived_at) // 1000 - ts::HUGEINT // 60000 * 60000 AS into_minute
+      FROM event_messages LEFT JOIN ({VALID_MESSAGES}) USING (msg_id, arrived_at))
+GROUP BY hour_start
+"""

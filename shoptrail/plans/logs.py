@@ -57,7 +57,7 @@ def hourly_stats_to_database(
 
 def recent_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 24 hours that had traffic, for the dashboard's traffic chart."""
-    hourly = traffic.hourly_log_stats(_event_log(spark, data_dir))
+    hourly = traffic.hourly_log_stats(traffic.newest_hours(_event_log(spark, data_dir), 24))
     return monitoring.latest_rows(hourly, ["window_start"], 24)
 
 

@@ -1,19 +1,32 @@
 """Recommendations for the recent sessions, from the history and the supplied sequence model."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.execution import materialize, run_together, scratch_dir
+from shoptrail.jobs import recommend as jobs
 from shoptrail.jobs.exports import store_popular_items
-from shoptrail.jobs.recommend import load_recommender
 from shoptrail.models import retrieval, sequence
 from shoptrail.models.sequence import SequenceModel
 from shoptrail.operators import covisitation, recommend
 from shoptrail.operators.events import flatten_events, item_histories, time_bounds
+from shoptrail.operators.ordering import union_all
 from shoptrail.operators.popularity import popular_items, popular_lists
 from shoptrail.plans import item_graph
 from shoptrail.plans.inputs import spread_table
-from shoptrail.sources.parquet import read_table
+from shoptrail.schemas import PREDICTED_LISTS
+from shoptrail.sources.parquet import read_table, table_path
+
+# What can be absent, and the matrices that are missing then.
+OUTAGES = {
+    "clicks": ["clicks"],
+    "carts_orders": ["carts_orders"],
+    "buy2buy": ["buy2buy"],
+    "recommender": ["clicks", "carts_orders", "buy2buy"],
+}
 
 
 def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +41,8 @@ def _matrices(spark: SparkSession, data_dir: str) -> covisitation.Matrices:
     return covisitation.Matrices.from_sessions(spread_table(spark, data_dir, "history_sessions"))
 
 
-def hybrid_recommender(spark: SparkSession, data_dir: str) -> recommend.HybridRecommender:
-    """Store the history's matrices and popular items, and load them with the supplied model."""
+def _stored_recommender(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Store the history's matrices and popular items, and name the folders of a recommender."""
     folder = scratch_dir(spark, "recommender")
     events = _history_events(spark, data_dir)
     run_together(
@@ -37,7 +50,12 @@ def hybrid_recommender(spark: SparkSession, data_dir: str) -> recommend.HybridRe
         lambda: _matrices(spark, data_dir).store(folder),
         lambda: store_popular_items(events, folder),
     )
-    return load_recommender(spark, matrices=folder, popular=folder, model=data_dir)
+    return {"matrices": folder, "popular": folder, "model": data_dir}
+
+
+def hybrid_recommender(spark: SparkSession, data_dir: str) -> recommend.HybridRecommender:
+    """The recommender that the history and the supplied model give, as loaded from storage."""
+    return jobs.load_recommender(spark, **_stored_recommender(spark, data_dir))
 
 
 def recommend_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +93,34 @@ def recommend_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     return hybrid_recommender(spark, data_dir).recommend(_histories(spark, data_dir))
 
 
+def recommend_live_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists for every session that called the event endpoint, from its stored history."""
+    store, requests = scratch_dir(spark, "session-store"), table_path(data_dir, "event_requests")
+    folders, _ = run_together(
+        spark,
+        lambda: _stored_recommender(spark, data_dir),
+        lambda: jobs.store_session_histories(spark, requests, store),
+    )
+    return jobs.recommend_live_sessions(spark, f"{store}/session_histories", store, **folders)
+
+
+def recommend_with_absent_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each recent session served from matrices would get in each of the ``OUTAGES``."""
+    folders = _stored_recommender(spark, data_dir)
+    intact = jobs.load_recommender(spark, **folders)
+    histories = materialize(_histories(spark, data_dir), "histories")
+    short = histories.where(F.size("aids") < recommend.SEQUENCE_FROM)
+    model_used = recommend.model_for(F.col("session_length")).alias("model_used")
+
+    def lists_without(absent: str) -> DataFrame:
+        matrices = covisitation.Matrices.load(spark, folders["matrices"], OUTAGES[absent])
+        lists = replace(intact, matrices=matrices).recommend_short(short)
+        name = F.lit(absent).alias("absent")
+        return lists.select(name, "session", "session_length", model_used, *PREDICTED_LISTS)
+
+    return union_all(run_together(spark, *(partial(lists_without, name) for name in OUTAGES)))
+
+
 def ab_route_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent sessions assigned stably to co-visitation or the sequence model, with their lists."""
     matrices = _matrices(spark, data_dir)

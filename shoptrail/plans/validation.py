@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.execution import run_together, scratch_dir, spread
+from shoptrail.execution import materialize, run_together, scratch_dir, spread
 from shoptrail.jobs.evaluation import evaluate_predictions, evaluation_cases, record_daily_metrics
 from shoptrail.jobs.history import audit_stored_split, split_history
 from shoptrail.models.sequence import SequenceModel
@@ -89,9 +89,8 @@ def metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_covisitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores, per objective and cut-off, of matrices built from the training sessions alone."""
     data = _split(spark, data_dir)
-    lists = recommend.recommend_covisitation(
-        item_histories(data.valid_inputs), Matrices.from_sessions(spread(data.train_sessions))
-    )
+    matrices = Matrices.from_sessions(spread(materialize(data.train_sessions, "train-sessions")))
+    lists = recommend.recommend_covisitation(item_histories(data.valid_inputs), matrices)
     return evaluation.evaluate_objectives(lists, data.valid_labels)
 
 
@@ -99,12 +98,11 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popularity, co-visitation and the sequence model on the same validation sessions."""
     data = _split(spark, data_dir)
     histories = item_histories(spread(data.valid_inputs))
+    train = materialize(data.train_sessions, "train-sessions")
     popular, matrices, model = run_together(
         spark,
-        lambda: popular_lists(
-            popular_items(flatten_events(data.train_sessions)), recommend.LIST_SIZE
-        ),
-        lambda: Matrices.from_sessions(spread(data.train_sessions)),
+        lambda: popular_lists(popular_items(flatten_events(train)), recommend.LIST_SIZE),
+        lambda: Matrices.from_sessions(spread(train)),
         lambda: SequenceModel.load(spark, data_dir),
     )
     lists = {

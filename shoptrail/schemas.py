@@ -30,6 +30,10 @@ PREDICTION_LOG = (
     "predicted_clicks ARRAY<BIGINT>, predicted_carts ARRAY<BIGINT>, "
     "predicted_orders ARRAY<BIGINT>, latency_ms DOUBLE, created_at TIMESTAMP"
 )
+HIT_LOG = (
+    "id BIGINT, session_id BIGINT, aid BIGINT, event_type STRING, is_hit BOOLEAN, "
+    "created_at TIMESTAMP"
+)
 ITEM_VECTORS = "aid BIGINT, embedding ARRAY<FLOAT>"
 ENCODER_WEIGHTS = "tensor STRING, n_rows INT, n_cols INT, weights ARRAY<FLOAT>"
 

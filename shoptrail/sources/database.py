@@ -6,7 +6,16 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    MapType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from shoptrail.execution import is_local
 
@@ -19,17 +28,21 @@ _NESTED_TYPES = (ArrayType, MapType, StructType)
 class Database:
     """A JDBC connection. ``options`` holds credentials and any other Spark JDBC options.
 
-    JDBC moves timestamps as local wall-clock times, which merges two hours when daylight saving
-    ends and shifts values between machines. They are therefore stored as epoch microseconds.
-    Lists and structs, which few databases take, are stored as JSON text.
+    A timestamp column without a zone holds wall-clock times of ``zone``, whatever the zone of the
+    session or the machine. Such times cannot tell apart the two hours at the end of daylight
+    saving, so timestamps are written as epoch microseconds unless ``native_timestamps`` is set.
+    Lists and structs, which few databases take, are written as JSON text. Reading goes by each
+    column's own type.
     """
 
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
+    zone: str = "UTC"
+    native_timestamps: bool = False
 
     @classmethod
-    def resolve(cls, spark: SparkSession, url: str | None = None) -> "Database":
+    def resolve(cls, spark: SparkSession, url: str | None = None, **settings) -> "Database":
         """The database at ``url``, or else the one that ``spark.shoptrail.jdbc.url`` names.
 
         A local session may name none and gets a new in-memory Derby database, which only its own
@@ -38,12 +51,12 @@ class Database:
         url = url or spark.conf.get(URL_SETTING, None)
         if url is None and not is_local(spark):
             raise ValueError(f"Set {URL_SETTING} to a database that all executors can reach")
-        return cls(url or f"jdbc:derby:memory:shoptrail_{uuid.uuid4().hex};create=true")
+        return cls(url or f"jdbc:derby:memory:shoptrail_{uuid.uuid4().hex};create=true", **settings)
 
     def write(self, rows: DataFrame, table: str, mode: str = "overwrite") -> None:
         """Replace a table's rows, keeping its indexes and grants, or ``append`` to them."""
         options = {"truncate": "true", "numPartitions": str(self.max_connections), **self.options}
-        stored = rows.select(*(_to_stored(column).alias(column.name) for column in rows.schema))
+        stored = rows.withColumns({column.name: self._to_stored(column) for column in rows.schema})
         stored.write.jdbc(self.url, table, mode=mode, properties=options)
 
     def append_batch(self, rows: DataFrame, table: str, batch_id: int) -> None:
@@ -56,33 +69,50 @@ class Database:
     def read(
         self, spark: SparkSession, table: str, schema: StructType, split_on: str | None = None
     ) -> DataFrame:
-        """The columns of ``schema`` from a table that :meth:`write` stored.
+        """The columns of ``schema`` from a table, whichever program wrote it.
 
-        For a large table, name a numeric or timestamp column as ``split_on`` to read ranges of it
+        For a large table, name an integer column as ``split_on`` to read ranges of it
         over several connections.
         """
-        options = dict(self.options)
-        stored = spark.read.jdbc(self.url, table, properties=options)
+        reader = spark.read.format("jdbc").options(
+            url=self.url, preferTimestampNTZ=True, **self.options
+        )
+        found = {column.name.lower(): column for column in reader.load(dbtable=table).schema}
+        found = [found[name.lower()] for name in schema.names]
+
+        quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        selected = ", ".join(_selection(column).format(quoted(column.name)) for column in found)
+        stored = reader.load(dbtable=f"(SELECT {selected} FROM {table}) selected")
         if split_on is not None:
             low, high = stored.agg(F.min(split_on), F.max(split_on)).first()
             if low is not None:
-                stored = spark.read.jdbc(
-                    self.url, table, split_on, low, high, self.max_connections, properties=options
-                )
-        return stored.select(*(_from_stored(column).alias(column.name) for column in schema))
-
-
-def _to_stored(column: StructField) -> Column:
-    if isinstance(column.dataType, TimestampType):
-        return F.unix_micros(column.name)
-    if isinstance(column.dataType, _NESTED_TYPES):
-        return F.to_json(column.name)
-    return F.col(column.name)
-
-
-def _from_stored(column: StructField) -> Column:
-    if isinstance(column.dataType, TimestampType):
-        return F.timestamp_micros(column.name)
-    if isinstance(column.dataType, _NESTED_TYPES):
-        return F.from_json(column.name, column.dataType)
-    return F.col(column.name).cast(column.dataType)
+                ranges = {"partitionColumn": split_on, "lowerBound": low, "upperBound": high}
+                stored = reader.load(numPartitions=self.max_connections, **ranges)
+        return stored.select(*map(self._from_stored, found, schema)).toDF(*schema.names)
+
+    def _to_stored(self, column: StructField) -> Column:
+        if isinstance(column.dataType, _NESTED_TYPES):
+            return F.to_json(column.name)
+        if not isinstance(column.dataType, TimestampType):
+            return F.col(column.name)
+        if not self.native_timestamps:
+            return F.unix_micros(column.name)
+        machine_zone = F.reflect(F.lit("java.time.ZoneId"), F.lit("systemDefault"))
+        return F.to_utc_timestamp(F.from_utc_timestamp(column.name, self.zone), machine_zone)
+
+    def _from_stored(self, stored: StructField, column: StructField) -> Column:
+        value, found, wanted = F.col(stored.name), stored.dataType, column.dataType
+        if isinstance(wanted, TimestampType) and isinstance(found, NumericType):
+            return F.timestamp_micros(value.cast("long"))
+        if isinstance(wanted, TimestampType) and isinstance(found, TimestampNTZType):
+            return F.concat(F.trim(value), F.lit(f" {self.zone}")).cast(wanted)
+        if isinstance(wanted, _NESTED_TYPES) and isinstance(found, StringType):
+            return F.from_json(value, wanted)
+        return value.cast(wanted)
+
+
+def _selection(column: StructField) -> str:
+    """A timestamp without a zone is fetched as text, or JDBC would give it the machine's."""
+    return (
+        "CAST({0} AS CHAR(40)) AS {0}" if isinstance(column.dataType, TimestampNTZType) else "{0}"
+    )

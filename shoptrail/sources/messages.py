@@ -1,5 +1,7 @@
 """The JSON messages that the shop's services exchange. All of this works on tables and streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,8 +104,21 @@ def decode_predictions(messages: DataFrame, objective: str | None = None) -> Dat
     )
 
 
-def encode_messages(rows: DataFrame, key: str, *fields: Column | str) -> DataFrame:
-    """Rows as ``key, value``: the key as text and the fields, by default all, as a JSON object."""
-    payload = F.struct(*(fields or rows.columns))
-    value = F.to_json(payload, {"ignoreNullFields": "false", "timeZone": "UTC"})
-    return rows.select(F.col(key).cast("string").alias("key"), value.alias("value"))
+def encode_messages(
+    rows: DataFrame,
+    key: str,
+    *fields: Column | str,
+    origin: Sequence[str] = ("arrived_at", "msg_id"),
+) -> DataFrame:
+    """Rows as ``key, value, origin``: the key as text and the fields as a JSON object.
+
+    ``origin`` names the time and the id of what caused a message, which decide its place in a
+    topic.
+    """
+    time, source = map(F.col, origin)
+    return rows.select(
+        F.col(key).cast("string").alias("key"),
+        F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timeZone": "UTC"})
+        .alias("value"),
+        F.struct(time.alias("time"), source.alias("id")).alias("origin"),
+    )

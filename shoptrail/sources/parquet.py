@@ -4,9 +4,11 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shoptrail import schemas
 from shoptrail.execution import run_together
+from shoptrail.sources.folders import is_folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,10 +40,9 @@ def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     return _read_checked(spark, path, schemas.EVENT_LOG)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A stored table, or an empty one if nothing has been stored yet."""
+    return spark.read.schema(schema).parquet(*([path] if is_folder(spark, path) else []))
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -71,7 +72,7 @@ def append_missing(
     """
     spark = rows.sparkSession
     reader = spark.read.schema(rows.schema)
-    if exists(spark, path):
+    if is_folder(spark, path):
         stored = reader.parquet(path) if among is None else reader.parquet(path).where(among)
         rows = rows.join(stored, list(keys), "left_anti").select(rows.columns)
     if partition_by:

@@ -1,20 +1,24 @@
 """Backfills: run a stored log through a streaming or incremental job, oldest rows first."""
 
 import math
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from itertools import pairwise
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.execution import leaves_cores_idle, scratch_dir
+from shoptrail.execution import run_together, scratch_dir
+from shoptrail.sources.folders import matching, set_modified
 
 BATCH_ROWS_SETTING = "spark.shoptrail.replay.batchRows"
 DEFAULT_BATCH_ROWS_PER_CORE = 250_000
 
+END_OF_TIME = "9999-01-01T00:00:00Z"
+
 
 class Running(Protocol):
     """A streaming query, or a job of several, that ends once it has caught up."""
@@ -25,50 +29,49 @@ class Running(Protocol):
 
 @dataclass(frozen=True)
 class StoredLog:
-    """A Parquet table of messages or requests, and the column that says when each one arrived."""
+    """A Parquet table of messages or requests, and the column that says when each one arrived.
+
+    The first column is the id that orders rows of equal time. A log that is ``closed`` is replayed
+    with one more, blank message at ``END_OF_TIME``, which tells a job to wait for no others.
+    """
 
     path: str
     schema: str
     time_column: str
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The log as a table."""
-        return spark.read.schema(self.schema).parquet(self.path)
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The log's files as a stream. The path is given as a pattern, so it may be one file."""
-        folder, _, name = self.path.rpartition("/")
-        rows = spark.readStream.schema(self.schema).parquet(f"{folder or '.'}/{{{name}}}")
-        if leaves_cores_idle(self.read(spark)):
-            return rows.repartition(spark.sparkContext.defaultParallelism)
-        return rows
+    closed: bool = False
+
+    def stream(self, spark: SparkSession, batch_rows: int) -> DataFrame:
+        """The log as a stream in order of arrival, in micro-batches of about ``batch_rows``.
+
+        A stored log's files are in no order. So it is sorted once, into one file per core and
+        micro-batch, and the files are dated in that order, which is how Spark picks them up.
+        """
+        rows = spark.read.schema(self.schema).parquet(self.path)
+        batches, cores = (
+            math.ceil(rows.count() / batch_rows) or 1, spark.sparkContext.defaultParallelism
+        )
+        if self.closed:
+            end = spark.range(1, numPartitions=1).select(F.to_timestamp(F.lit(END_OF_TIME)))
+            rows = rows.unionByName(end.toDF(self.time_column), allowMissingColumns=True)
+        folder = scratch_dir(spark, "replay")
+        in_order = rows.repartitionByRange(batches * cores, self.time_column, rows.columns[0])
+        in_order.write.option("maxRecordsPerFile", 0).parquet(folder)
+        for file in matching(spark, f"{folder}/part-*"):
+            set_modified(spark, file, 1000 * (1 + int(re.findall(r"/part-(\d+)", file)[-1])))
+        return (
+            spark.readStream.schema(self.schema).option("maxFilesPerTrigger", cores).parquet(folder)
+        )
 
 
 def replay(spark: SparkSession, logs: Sequence[StoredLog], start: Callable[..., Running]) -> None:
-    """Feed whole logs to a streaming job. ``start`` gets one stream per log.
+    """Feed whole logs to one run of a streaming job. ``start`` gets one stream per log.
 
-    Files of a stored log are in no time order. Logs too large for one micro-batch are therefore cut
-    at common points in time and handed over one piece at a time, the job resuming from its
-    checkpoint for each. ``spark.shoptrail.replay.batchRows`` sets the size of a piece.
+    ``spark.shoptrail.replay.batchRows`` sets how many rows of each log a micro-batch takes.
     """
     default_rows = DEFAULT_BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
     batch_rows = int(spark.conf.get(BATCH_ROWS_SETTING, str(default_rows)))
-    times = reduce(
-        DataFrame.union,
-        (log.read(spark).select(F.col(log.time_column).alias("at")) for log in logs),
-    )
-    pieces = math.ceil(times.count() / batch_rows)
-    if pieces <= 1:
-        start(*(log.stream(spark) for log in logs)).awaitTermination()
-        return
-
-    cuts = _time_cuts(times, "at", pieces)
-    staged = [_stage(spark, log, cuts) for log in logs]
-    feeds = [StoredLog(scratch_dir(spark, "feed"), log.schema, log.time_column) for log in logs]
-    for piece in range(len(cuts) + 1):
-        for rows, feed in zip(staged, feeds):
-            rows.where(F.col("piece") == piece).drop("piece").write.parquet(feed.path, "append")
-        start(*(feed.stream(spark) for feed in feeds)).awaitTermination()
+    streams = run_together(spark, *(partial(log.stream, spark, batch_rows) for log in logs))
+    start(*streams).awaitTermination()
 
 
 def split_into_loads(log: DataFrame, time_column: str, loads: int) -> list[DataFrame]:
@@ -85,21 +88,3 @@ def _time_cuts(rows: DataFrame, time_column: str, pieces: int) -> list[int]:
     micros = rows.select(F.unix_micros(time_column).alias("micros"))
     shares = [piece / pieces for piece in range(1, pieces)]
     return sorted({int(cut) for cut in micros.approxQuantile("micros", shares, 0.1 / pieces)})
-
-
-def _piece_of(micros: Column, cuts: Sequence[int], first: int = 0) -> Column:
-    """How many of the sorted cuts are at or before a time, by bisection."""
-    if not cuts:
-        return F.lit(first)
-    middle = len(cuts) // 2
-    return F.when(micros < cuts[middle], _piece_of(micros, cuts[:middle], first)).otherwise(
-        _piece_of(micros, cuts[middle + 1 :], first + middle + 1)
-    )
-
-
-def _stage(spark: SparkSession, log: StoredLog, cuts: Sequence[int]) -> DataFrame:
-    """Lay a log out by piece in one pass, so that feeding a piece reads only that piece."""
-    path = scratch_dir(spark, "pieces")
-    rows = log.read(spark).withColumn("piece", _piece_of(F.unix_micros(log.time_column), cuts))
-    rows.hint("rebalance", "piece").write.parquet(path, partitionBy="piece")
-    return spark.read.schema(rows.schema).parquet(path)

@@ -1,7 +1,7 @@
 """Message topics, kept in Kafka or in a folder of Parquet files.
 
 Either kind is read as a stream of ``msg_id, msg_key, value, arrived_at`` and takes micro-batches of
-``key, value`` rows.
+``key, value, origin`` rows. The messages of a key are published in the order of their ``origin``.
 """
 
 from collections.abc import Mapping
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
+from shoptrail.sources.folders import is_folder, move
+from shoptrail.sources.parquet import replace_table
 from shoptrail.sources.versioned import BatchTable
 
 _KAFKA_PARTITION_BITS = 16
@@ -23,7 +25,8 @@ _FOLDER_TASK_SHIFT = 26
 class KafkaTopic:
     """A Kafka topic. It needs Spark's Kafka connector and broker-side (log append) timestamps.
 
-    Publishing is at least once: a micro-batch that is run again sends its messages again.
+    Publishing is at least once: a micro-batch that is run again sends its messages again. Each has
+    the header ``origin_id``, by which a consumer can drop repeats.
     """
 
     servers: str
@@ -37,13 +40,21 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Send one micro-batch."""
-        writer = messages.write.format("kafka").options(**self._connection())
+        writer = kafka_records(messages).write.format("kafka").options(**self._connection())
         writer.option("topic", self.name).save()
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
+def kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages as Kafka records. Kafka keeps order per producer, so one task sends all of a key."""
+    origin_id = F.col("origin.id").cast("string").cast("binary")
+    headers = F.array(F.struct(F.lit("origin_id").alias("key"), origin_id.alias("value")))
+    in_order = messages.repartition("key").sortWithinPartitions("origin")
+    return in_order.select("key", "value", headers.alias("headers"))
+
+
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Kafka records as messages, with an id that is unique and rises within each partition."""
     return records.select(
@@ -56,7 +67,7 @@ def kafka_messages(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. A micro-batch that is run again replaces its own messages."""
+    """A topic kept as Parquet files. A micro-batch appears all at once, and only once."""
 
     path: str
 
@@ -70,16 +81,22 @@ class FolderTopic:
         return BatchTable(self.path).read(spark)
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch, numbering its messages by batch, task and row."""
+        """Store one micro-batch with ids that rise in its order, unless it is there already."""
+        spark, target = messages.sparkSession, BatchTable(self.path).folder(batch_id)
+        if is_folder(spark, target):
+            return
         task = F.shiftleft(F.spark_partition_id().cast("long"), _FOLDER_TASK_SHIFT)
         row = F.monotonically_increasing_id() % (1 << _FOLDER_TASK_SHIFT)
-        stored = messages.select(
+        stored = messages.orderBy("origin.time", "origin.id").select(
             (task + row + (batch_id << _FOLDER_BATCH_SHIFT)).alias("msg_id"),
             F.col("key").alias("msg_key"),
             "value",
             F.current_timestamp().alias("arrived_at"),
+            F.col("origin.id").alias("origin_id"),
         )
-        BatchTable(self.path).write(stored, batch_id)
+        hidden = f"{self.path}/_unpublished"
+        replace_table(stored, hidden)
+        move(spark, hidden, target)
 
 
 Topic = KafkaTopic | FolderTopic

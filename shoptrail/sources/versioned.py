@@ -4,13 +4,25 @@ A step writes only to folders named after its own number. Running it again after
 its half-written output and never touches what the step before it left.
 """
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.sources.parquet import exists, replace_table
+from shoptrail.sources.folders import matching
+from shoptrail.sources.parquet import read_if_present, replace_table
+
+# A merged table folds its changes into its base after this many steps.
+FOLD_EVERY = 16
+
+
+def latest_revisions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, the rows of the greatest ``batch_id`` that has it."""
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("batch_id")))
+    return rows.withColumn("age", age).where(F.col("age") == 1).drop("age", "batch_id")
 
 
 @dataclass(frozen=True)
@@ -19,34 +31,34 @@ class BatchTable:
 
     path: str
 
+    def folder(self, batch_id: int) -> str:
+        """Where one step's rows lie."""
+        return f"{self.path}/batch_id={batch_id}"
+
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one step's rows and read them back."""
-        return replace_table(rows, f"{self.path}/batch_id={batch_id}")
+        return replace_table(rows, self.folder(batch_id))
 
-    def read(self, spark: SparkSession, up_to: int | None = None) -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
         """The table as a log: every row of every step."""
-        return self._revisions(spark, up_to).drop("batch_id")
-
-    def latest(
-        self,
-        spark: SparkSession,
-        keys: Sequence[str],
-        up_to: int | None = None,
-        among: DataFrame | None = None,
-    ) -> DataFrame:
-        """The table as upserted: for each key, the rows of the last step that wrote it.
-
-        With ``among``, only the keys that occur in those rows are looked up.
-        """
-        rows = self._revisions(spark, up_to)
-        if among is not None:
-            rows = rows.join(among.select(*keys).distinct(), list(keys), "left_semi")
-        age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("batch_id")))
-        return rows.withColumn("age", age).where(F.col("age") == 1).drop("age", "batch_id")
-
-    def _revisions(self, spark: SparkSession, up_to: int | None) -> DataFrame:
-        rows = spark.read.parquet(self.path)
-        return rows if up_to is None else rows.where(F.col("batch_id") <= up_to)
+        return spark.read.parquet(self.path).drop("batch_id")
+
+    def latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
+        """The table as upserted: for each key, the rows of the last step that wrote it."""
+        return latest_revisions(spark.read.parquet(self.path), keys)
+
+    def last_step(self, spark: SparkSession) -> int:
+        """The last of the steps 0, 1, 2 ... that is stored in full; -1 if none."""
+
+        def is_stored(step: int) -> bool:
+            return bool(matching(spark, f"{self.folder(step)}/_SUCCESS"))
+
+        stored, missing = -1, 0
+        while is_stored(missing):
+            stored, missing = missing, 2 * missing + 1
+        return stored + bisect_left(
+            range(stored + 1, missing), True, key=lambda n: not is_stored(n)
+        )
 
 
 @dataclass(frozen=True)
@@ -71,6 +83,48 @@ class Snapshots:
         return f"{self.path}/{'odd' if version % 2 else 'even'}"
 
 
+@dataclass(frozen=True)
+class MergedTable:
+    """A table that every step changes, kept as a base and the changes since.
+
+    ``merge`` turns rows of several steps, each with its ``batch_id``, into the table. A read opens
+    the base and at most ``FOLD_EVERY`` folders of changes, however many steps there have been.
+    """
+
+    path: str
+    merge: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def upserted(cls, path: str, *keys: str) -> "MergedTable":
+        """A table in which a step's rows replace all earlier ones of the same key."""
+        return cls(path, partial(latest_revisions, keys=keys))
+
+    def write(self, changes: DataFrame, step: int) -> DataFrame:
+        """Store one step's changes and read them back."""
+        if step > 0 and step % FOLD_EVERY == 0:
+            self._bases.write(self.read(changes.sparkSession, step - 1), step // FOLD_EVERY)
+        return BatchTable(self.path).write(changes, step)
+
+    def unmerged(self, spark: SparkSession, up_to: int) -> DataFrame:
+        """The rows that make up the table after a step, for a caller that wants only some keys."""
+        first = up_to - up_to % FOLD_EVERY
+        folders = map(BatchTable(self.path).folder, range(first, up_to + 1))
+        changes = spark.read.option("basePath", self.path).parquet(*folders)
+        if first == 0:
+            return changes
+        base = self._bases.read(spark, first // FOLD_EVERY)
+        return changes.unionByName(base.withColumn("batch_id", F.lit(first - 1)))
+
+    def read(self, spark: SparkSession, up_to: int | None = None) -> DataFrame:
+        """The table after a step, by default the last."""
+        up_to = BatchTable(self.path).last_step(spark) if up_to is None else up_to
+        return self.merge(self.unmerged(spark, up_to))
+
+    @property
+    def _bases(self) -> Snapshots:
+        return Snapshots(f"{self.path}_base")
+
+
 @dataclass(frozen=True)
 class LoadLedger:
     """The loads that an incremental job has finished. Recording a load is what commits it."""
@@ -80,8 +134,6 @@ class LoadLedger:
 
     def next_version(self, load_id: str) -> int | None:
         """The version that a load is to write; ``None`` if it has been applied already."""
-        if not exists(self.spark, self.path):
-            return 0
         loads, applied = (
             self._entries().agg(F.count("*"), F.count_if(F.col("load_id") == load_id)).first()
         )
@@ -104,4 +156,4 @@ class LoadLedger:
         entry.write.parquet(self.path, mode="append")
 
     def _entries(self) -> DataFrame:
-        return self.spark.read.schema("load_id STRING, version BIGINT").parquet(self.path)
+        return read_if_present(self.spark, self.path, "load_id STRING, version BIGINT")

@@ -5,27 +5,28 @@ only for the sessions that it holds. The state function is merely a lookup: it g
 session and answers with what was predicted before. The events themselves bypass it and meet the
 predictions in an as-of join that splits hot sessions.
 
-Both topics must be read up to about the same arrival time in each micro-batch, as they are when no
-rate limit is set. The results are those of :func:`match_predictions` on the whole tables.
+The topics may be read at different speeds. An event waits until the prediction topic has passed its
+arrival time, and a prediction is carried from one micro-batch to the next until the event topic has
+passed it. Any message, even a blank one, moves its topic's clock, so a quiet prediction topic
+should get heartbeats. The results are those of :func:`match_predictions` on the whole tables.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shoptrail.execution import cached, ship_by_value
-from shoptrail.functions.clock import event_time, seconds_between_ts
-from shoptrail.operators.ordering import union_all
+from shoptrail.execution import cached, run_together, ship_by_value
+from shoptrail.functions.clock import MICROS_PER_MS, event_time, seconds_between_ts
+from shoptrail.operators.ordering import top_k, union_all
 from shoptrail.operators.time_slices import as_of_join
 from shoptrail.schemas import CLICKS
 from shoptrail.sources.messages import decode_predictions, encode_messages, valid_events
-from shoptrail.streaming.runtime import StreamHome
+from shoptrail.streaming.runtime import LATENESS_MS, StreamHome
 
 REPORTED_ITEMS = 20
 
@@ -43,6 +44,12 @@ _LOOKUP_COLUMNS = [column.split()[0] for column in _LOOKUPS.split(",")]
 _REMEMBERED = f"predictions ARRAY<STRUCT<{_LOOKUPS}>>"
 _PREDICTION = "ts BIGINT, items ARRAY<BIGINT>"
 
+# The kinds of rows in a micro-batch. Every message of a topic is also a tick of that topic's clock.
+_EVENT, _MADE, _EVENT_TICK, _PREDICTION_TICK = (
+    "event", "prediction", "event tick", "prediction tick"
+)
+_BEFORE_ALL_TIME = -(2**62)
+
 ship_by_value(__name__)
 
 
@@ -50,6 +57,7 @@ def match_predictions(events: DataFrame, predictions: DataFrame) -> DataFrame:
     """Every event that has a strictly earlier prediction, with its list, hit and latency."""
     return as_of_join(events, predictions, "session_id", "arrived_at", "msg_id").select(
         "msg_id",
+        "arrived_at",
         F.col("session_id").alias("session"),
         event_time(F.col("ts")).alias("event_time"),
         F.col("aid").alias("actual_aid"),
@@ -72,48 +80,36 @@ def delay_stats(outcomes: DataFrame) -> DataFrame:
 
 
 def _thin_out(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Before the shuffle, cut each session down to one event and its last two predictions."""
+    """Before the shuffle, cut each session down to one event and its last prediction."""
     for chunk in chunks:
         is_event = chunk["prediction"].isna()
         made = chunk[~is_event].sort_values(["arrived", "msg_id"])
-        made = made.drop_duplicates(["session_id", "arrived"], keep="last")
-        yield made.groupby("session_id").tail(2)
+        yield made.drop_duplicates("session_id", keep="last")
         yield chunk[is_event].drop_duplicates("session_id")
 
 
 def _look_up(
     key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Answer with what is remembered for the asking sessions, and remember their new predictions.
-
-    Two arrival times are kept per session, because the next event may have arrived at the very same
-    instant as the last prediction and then needs the one before.
-    """
-    remembered = [tuple(entry) for entry in state.get[0]] if state.exists else []
-    newest, asking = remembered, set()
+    """Answer with what is remembered for the asking sessions, and remember what is newer."""
+    remembered = {entry[0]: tuple(entry) for entry in state.get[0]} if state.exists else {}
+    newest, asking = dict(remembered), set()
     for chunk in chunks:
-        rows = list(zip(*(chunk[name].tolist() for name in _LOOKUP_COLUMNS)))
-        asking.update(row[0] for row in rows)
-        made = sorted(newest + [row for row in rows if row[-1] is not None])
-        last_per_instant = {row[:2]: row for row in made}.values()
-        newest = [row for _, own in groupby(last_per_instant, itemgetter(0)) for row in [*own][-2:]]
+        for row in zip(*(chunk[name].tolist() for name in _LOOKUP_COLUMNS)):
+            asking.add(row[0])
+            if row[-1] is not None:
+                newest[row[0]] = max(row, newest.get(row[0], row))
     if newest != remembered:
-        state.update((newest,))
-    answers = [row for row in remembered if row[0] in asking]
-    if answers:
+        state.update((list(newest.values()),))
+    if answers := [remembered[session] for session in asking & remembered.keys()]:
         yield pd.DataFrame(answers, columns=_LOOKUP_COLUMNS)
 
 
-def _start_matching(
-    name: str,
-    events: DataFrame,
-    predictions: DataFrame,
-    home: StreamHome,
-    emit: Callable[[DataFrame, int], None],
-) -> StreamingQuery:
+def _earlier_predictions(events: DataFrame, predictions: DataFrame) -> DataFrame:
+    """For each session of a micro-batch, its last prediction from the micro-batches before."""
     keys = ("session_id", F.unix_micros("arrived_at").alias("arrived"), "msg_id")
     packed = F.to_json(F.struct("ts", "items")).alias("prediction")
-    earlier = (
+    return (
         union_all([predictions.select(*keys, packed), events.select(*keys)])
         .mapInPandas(_thin_out, _LOOKUPS)
         .withColumn("page", F.shiftright("session_id", PAGE_BITS))
@@ -130,58 +126,129 @@ def _start_matching(
         .select("msg_id", "arrived_at", "session_id", "prediction.*")
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            is_event = F.col("items").isNull()
-            sides = (
-                batch.where(is_event).select(events.columns),
-                batch.where(~is_event).select(predictions.columns),
+
+def _of_kind(rows: DataFrame, *kinds: str) -> DataFrame:
+    return rows.where(F.col("kind").isin(*kinds))
+
+
+def _outcomes(rows: DataFrame, is_due: Column) -> DataFrame:
+    events = _of_kind(rows, _EVENT).where(is_due).drop("kind", "items")
+    return match_predictions(events, _of_kind(rows, _MADE).drop("kind", "aid", "type"))
+
+
+def _clocks(rows: DataFrame) -> DataFrame:
+    ticks = _of_kind(rows, _EVENT_TICK, _PREDICTION_TICK)
+    return ticks.groupBy("kind").agg(F.max("arrived_at").alias("arrived_at"))
+
+
+def _still_needed(rows: DataFrame, is_due: Column, is_passed: Column) -> DataFrame:
+    """The clocks, the rows that a topic has yet to pass, and the prediction just before those."""
+    made = _of_kind(rows, _MADE)
+    ahead = _of_kind(rows, _EVENT).where(~is_due).union(made.where(~is_passed).distinct())
+    newest_first = [F.desc("arrived_at"), F.desc("msg_id")]
+    before = top_k(made.where(is_passed), ["session_id"], newest_first, 1).drop("rank")
+    before = before.join(ahead.select("session_id").distinct(), "session_id", "left_semi")
+    return union_all([ahead, before, _clocks(rows)])
+
+
+@dataclass(frozen=True)
+class _Evaluator:
+    """Which list of a prediction is checked, and where and in what form the outcomes go."""
+
+    name: str
+    objective: str | None
+    table: str
+    topic: str
+    report: Callable[[DataFrame], DataFrame]
+    published: Sequence[str] = ()
+
+    def start(
+        self, event_messages: DataFrame, prediction_messages: DataFrame, home: StreamHome
+    ) -> StreamingQuery:
+        events = valid_events(event_messages)
+        predictions = decode_predictions(prediction_messages, self.objective)
+        streams = {
+            _EVENT: events,
+            _MADE: predictions.union(_earlier_predictions(events, predictions)),
+            _EVENT_TICK: event_messages.select("arrived_at"),
+            _PREDICTION_TICK: prediction_messages.select("arrived_at"),
+        }
+        tagged = union_all([rows.withColumn("kind", F.lit(kind)) for kind, rows in streams.items()])
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            carried = home.state(self.name).before(batch.sparkSession, batch_id)
+            with cached(batch):
+                self._advance(
+                    home, batch if carried is None else batch.unionByName(carried), batch_id
+                )
+
+        return home.start(self.name, tagged, handle)
+
+    def _advance(self, home: StreamHome, rows: DataFrame, batch_id: int) -> None:
+        """A topic has passed a time once even its slowest partition must have."""
+        clocks = dict(_clocks(rows).select("kind", F.unix_micros("arrived_at")).collect())
+        events_passed, is_due = (
+            F.unix_micros("arrived_at") + LATENESS_MS * MICROS_PER_MS
+            <= clocks.get(tick, _BEFORE_ALL_TIME)
+            for tick in (_EVENT_TICK, _PREDICTION_TICK)
+        )
+        carried = _still_needed(rows, is_due, is_due & events_passed)
+        with cached(self.report(_outcomes(rows, is_due))) as results:
+            stored = results.drop("arrived_at")
+            messages = encode_messages(results, "session", *(self.published or stored.columns))
+            run_together(
+                rows.sparkSession,
+                lambda: home.state(self.name).write(carried, batch_id),
+                lambda: home.topic(self.topic).publish(messages, batch_id),
             )
-            emit(match_predictions(*sides), batch_id)
+            home.table(self.table).write(stored, batch_id)
+
+    def read(self, spark: SparkSession, home: StreamHome) -> DataFrame:
+        table = home.table(self.table)
+        carried = home.state(self.name).read(spark, table.last_step(spark))
+        if _of_kind(carried, _EVENT).isEmpty():
+            return table.read(spark)
+        waiting = self.report(_outcomes(carried, F.lit(True))).drop("arrived_at")
+        return table.read(spark).unionByName(waiting)
+
+
+def _list_report(outcomes: DataFrame) -> DataFrame:
+    shown = F.slice("predicted_items", 1, REPORTED_ITEMS).alias("predictions")
+    return outcomes.select(
+        "msg_id", "arrived_at", "session", "actual_aid", "event_type", shown, "hit", "latency_s"
+    )
 
-    return home.start(name, union_all([events, predictions, earlier]), handle)
+
+_LISTS = _Evaluator("list-evaluation", None, LIST_RESULTS, LIST_RESULTS_TOPIC, _list_report)
+_CLICKS = _Evaluator(
+    "click-evaluation",
+    CLICKS,
+    CLICK_RESULTS,
+    CLICK_RESULTS_TOPIC,
+    lambda outcomes: outcomes.drop("event_type"),
+    published=("session", "actual_aid", "hit", "latency_s"),
+)
 
 
 def start_list_evaluation(
     event_messages: DataFrame, prediction_messages: DataFrame, home: StreamHome
 ) -> StreamingQuery:
     """Check events against predictions that are one plain list; store and publish each outcome."""
-
-    def emit(outcomes: DataFrame, batch_id: int) -> None:
-        shown = F.slice("predicted_items", 1, REPORTED_ITEMS).alias("predictions")
-        results = outcomes.select(
-            "msg_id", "session", "actual_aid", "event_type", shown, "hit", "latency_s"
-        )
-        results = home.table(LIST_RESULTS).write(results, batch_id)
-        home.topic(LIST_RESULTS_TOPIC).publish(encode_messages(results, "session"), batch_id)
-
-    predictions = decode_predictions(prediction_messages)
-    return _start_matching(
-        "list-evaluation", valid_events(event_messages), predictions, home, emit
-    )
+    return _LISTS.start(event_messages, prediction_messages, home)
 
 
 def start_click_evaluation(
     event_messages: DataFrame, prediction_messages: DataFrame, home: StreamHome
 ) -> StreamingQuery:
     """Check events against the click list of per-objective predictions; store and publish each."""
-
-    def emit(outcomes: DataFrame, batch_id: int) -> None:
-        results = home.table(CLICK_RESULTS).write(outcomes.drop("event_type"), batch_id)
-        messages = encode_messages(results, "session", "session", "actual_aid", "hit", "latency_s")
-        home.topic(CLICK_RESULTS_TOPIC).publish(messages, batch_id)
-
-    predictions = decode_predictions(prediction_messages, CLICKS)
-    return _start_matching(
-        "click-evaluation", valid_events(event_messages), predictions, home, emit
-    )
+    return _CLICKS.start(event_messages, prediction_messages, home)
 
 
 def read_list_evaluation(spark: SparkSession, home: StreamHome) -> DataFrame:
-    """The outcomes of :func:`start_list_evaluation` so far."""
-    return home.table(LIST_RESULTS).read(spark)
+    """The outcomes of :func:`start_list_evaluation`; provisional for waiting events."""
+    return _LISTS.read(spark, home)
 
 
 def read_click_evaluation(spark: SparkSession, home: StreamHome) -> DataFrame:
-    """The outcomes of :func:`start_click_evaluation` so far."""
-    return home.table(CLICK_RESULTS).read(spark)
+    """The outcomes of :func:`start_click_evaluation`; provisional for waiting events."""
+    return _CLICKS.read(spark, home)

@@ -1,9 +1,14 @@
-"""Stateless streams that turn raw requests and messages into typed events."""
+"""Streams that turn raw requests and messages into typed events."""
 
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail import schemas
 from shoptrail.execution import cached, run_together
 from shoptrail.operators.ordering import union_all
 from shoptrail.sources.messages import decode_events, encode_messages, validate_requests
@@ -15,29 +20,62 @@ EVENT_TOPIC = "user-events"
 TYPED_EVENTS = "typed_events"
 BAD_MESSAGES = "bad_messages"
 
+logger = logging.getLogger(__name__)
+
+
+def _publish_log(spark: SparkSession, home: StreamHome, batch_id: int) -> None:
+    """Publish the logged micro-batches in order, up to this one, as far as the topic takes them."""
+    backlog, log = home.state("first-unpublished"), home.table(EVENT_LOG)
+    earlier = backlog.before(spark, batch_id)
+    unpublished = 0 if earlier is None else earlier.first()[0]
+    fields = ("session_id", "aid", F.col("event_type").alias("type"), "ts")
+    try:
+        while unpublished <= batch_id:
+            events = spark.read.schema(schemas.EVENT_LOG).parquet(log.folder(unpublished))
+            messages = encode_messages(events, "session_id", *fields, origin=("created_at", "id"))
+            home.topic(EVENT_TOPIC).publish(messages, unpublished)
+            unpublished += 1
+    except (PySparkException, Py4JJavaError, OSError):
+        logger.warning(
+            "Could not publish micro-batch %d of %s", unpublished, log.path, exc_info=True
+        )
+    backlog.write(spark.range(unpublished, unpublished + 1, numPartitions=1), batch_id)
+
+
+def log_requests(home: StreamHome, validated: DataFrame, batch_id: int) -> None:
+    """Log and publish a micro-batch's accepted requests, and keep the others aside with the reason.
+
+    If the topic is unavailable, the events wait in the log and go out with a later micro-batch.
+    """
+    accepted = validated.where(F.col("reason").isNull()).select(
+        F.col("request_id").alias("id"),
+        "session_id",
+        "aid",
+        "event_type",
+        "ts",
+        F.col("received_at").alias("created_at"),
+    )
+    rejected = validated.dropna(subset="reason").select(
+        "request_id", "body", "received_at", "reason"
+    )
+
+    def log_and_publish() -> None:
+        home.table(EVENT_LOG).write(accepted, batch_id)
+        _publish_log(validated.sparkSession, home, batch_id)
+
+    run_together(
+        validated.sparkSession,
+        log_and_publish,
+        lambda: home.table(REJECTED_REQUESTS).write(rejected, batch_id),
+    )
+
 
 def start_ingest(requests: DataFrame, home: StreamHome) -> StreamingQuery:
     """Log and publish every acceptable request, and keep the others aside with the reason."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            accepted = batch.where(F.col("reason").isNull()).select(
-                F.col("request_id").alias("id"),
-                "session_id",
-                "aid",
-                "event_type",
-                "ts",
-                F.col("received_at").alias("created_at"),
-            )
-            rejected = batch.dropna(subset="reason").select(*requests.columns, "reason")
-            fields = ("session_id", "aid", F.col("event_type").alias("type"), "ts")
-            messages = encode_messages(accepted, "session_id", *fields)
-            run_together(
-                batch.sparkSession,
-                lambda: home.table(EVENT_LOG).write(accepted, batch_id),
-                lambda: home.table(REJECTED_REQUESTS).write(rejected, batch_id),
-                lambda: home.topic(EVENT_TOPIC).publish(messages, batch_id),
-            )
+            log_requests(home, batch, batch_id)
 
     return home.start("ingest", validate_requests(requests), handle)
 

@@ -3,15 +3,20 @@
 import logging
 import threading
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
+from shoptrail.execution import cached
+from shoptrail.operators.monitoring import latest_rows
 from shoptrail.operators.ordering import top_k, union_all
+from shoptrail.sources.parquet import read_if_present
 from shoptrail.streaming.alerts import BOT_TRAFFIC, read_alerts, start_bot_alerts
-from shoptrail.streaming.runtime import StreamHome
+from shoptrail.streaming.runtime import BatchHandler, StreamHome
 from shoptrail.streaming.windows import read_live_funnel, start_live_funnel
 
 FUNNEL_QUERY = "Global-Stats-Query"
@@ -21,8 +26,12 @@ PROGRESS_TABLE = "spark_metrics"
 PROGRESS_SCHEMA = (
     "query_id STRING, query_name STRING, batch_id BIGINT, input_rows BIGINT, "
     "input_rows_per_second DOUBLE, processed_rows_per_second DOUBLE, batch_duration_ms BIGINT, "
-    "started_at STRING"
+    "started_at TIMESTAMP"
 )
+INPUT_COUNTS = "input_counts"
+
+# Each query scans the topic once for its result and once to count it, and Spark reports both.
+_SCANS = 2
 
 _POLL_SECONDS = 0.1
 _LAST_EVENT_SECONDS = 60
@@ -55,11 +64,11 @@ class ProgressLog(StreamingQueryListener):
                     "query_id": str(progress.id),
                     "query_name": progress.name,
                     "batch_id": progress.batchId,
-                    "input_rows": progress.numInputRows,
-                    "input_rows_per_second": progress.inputRowsPerSecond,
-                    "processed_rows_per_second": progress.processedRowsPerSecond,
+                    "input_rows": progress.numInputRows // _SCANS,
+                    "input_rows_per_second": progress.inputRowsPerSecond / _SCANS,
+                    "processed_rows_per_second": progress.processedRowsPerSecond / _SCANS,
                     "batch_duration_ms": progress.batchDuration,
-                    "started_at": progress.timestamp,
+                    "started_at": datetime.fromisoformat(progress.timestamp),
                 }
             )
             self._write()
@@ -84,13 +93,41 @@ class ProgressLog(StreamingQueryListener):
             rows = self._spark.createDataFrame(
                 pa.Table.from_pylist(self._unwritten), PROGRESS_SCHEMA
             )
-            rows = rows.withColumn("started_at", F.to_timestamp("started_at"))
             rows.coalesce(1).write.parquet(self._path, mode="append")
             self._unwritten.clear()
         except Exception:
             logger.warning("Could not log query progress to %s", self._path, exc_info=True)
 
 
+@dataclass(frozen=True, kw_only=True)
+class _CountingHome(StreamHome):
+    """A home whose queries store their number of input ``messages`` with each micro-batch.
+
+    Spark reports progress only after a commit, so a stop in between would lose that count.
+    """
+
+    messages: DataFrame
+
+    def start(
+        self,
+        name: str,
+        stream: DataFrame,
+        handle_batch: BatchHandler,
+        output_mode: str = "append",
+        title: str | None = None,
+    ) -> StreamingQuery:
+        counts = self.table(f"{INPUT_COUNTS}/query_name={title or name}")
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            now = F.current_timestamp().alias("counted_at")
+            with cached(batch):
+                counts.write(batch.agg(F.count("is_input").alias("messages"), now), batch_id)
+                handle_batch(batch.where(F.col("is_input").isNull()).drop("is_input"), batch_id)
+
+        marks = self.messages.select(F.lit(True).alias("is_input"))
+        return super().start(name, union_all([stream, marks]), handle, output_mode, title)
+
+
 class LiveMonitoring:
     """Starts both queries on a stream of event messages. Each has its own checkpoint."""
 
@@ -101,6 +138,7 @@ class LiveMonitoring:
         )
         self._streams.addListener(self._progress)
         self.queries: list[StreamingQuery] = []
+        home = _CountingHome(**vars(home), messages=messages)
         try:
             self.queries.append(start_live_funnel(messages, home, title=FUNNEL_QUERY))
             self.queries.append(start_bot_alerts(messages, home, title=BOT_QUERY))
@@ -125,9 +163,22 @@ class LiveMonitoring:
 
 
 def read_progress(spark: SparkSession, home: StreamHome) -> DataFrame:
-    """One row per query and micro-batch, even if a restart ran the micro-batch twice."""
-    logged = spark.read.parquet(home.table(PROGRESS_TABLE).path)
-    return top_k(logged, ["query_id", "batch_id"], [F.desc("started_at")], 1).drop("rank")
+    """One row per query and micro-batch. Where its report was lost, rates and duration are null."""
+    key = ["query_name", "batch_id"]
+    reports = read_if_present(spark, home.table(PROGRESS_TABLE).path, PROGRESS_SCHEMA)
+    counts = spark.read.parquet(home.table(INPUT_COUNTS).path)
+    certain = {
+        "batch_id": F.col("batch_id").cast("long"),
+        "input_rows": F.col("messages"),
+        "started_at": F.coalesce("started_at", "counted_at"),
+    }
+    last_reports = top_k(reports, key, [F.desc("started_at")], 1)
+    return counts.join(last_reports, key, "left").withColumns(certain).select(reports.columns)
+
+
+def recent_progress(spark: SparkSession, home: StreamHome, limit: int = 50) -> DataFrame:
+    """The newest rows of :func:`read_progress`, for the dashboard's performance charts."""
+    return latest_rows(read_progress(spark, home), ["started_at", "query_name", "batch_id"], limit)
 
 
 def monitoring_summary(spark: SparkSession, home: StreamHome) -> DataFrame:
@@ -147,6 +198,6 @@ def monitoring_summary(spark: SparkSession, home: StreamHome) -> DataFrame:
             F.sum("input_rows").alias("input_rows"),
             F.sum("result_rows").alias("result_rows"),
             F.count("batch_id").alias("batches"),
-            F.sum("batch_duration_ms").alias("total_duration_ms"),
+            F.zeroifnull(F.sum("batch_duration_ms")).alias("total_duration_ms"),
         )
     )

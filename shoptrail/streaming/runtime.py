@@ -9,11 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.functions.clock import MINUTE_MS
 from shoptrail.sources.database import Database
 from shoptrail.sources.topics import FolderTopic, KafkaTopic, Topic
-from shoptrail.sources.versioned import BatchTable, Snapshots
+from shoptrail.sources.versioned import BatchTable, MergedTable, Snapshots
 
 # How long state is kept for late messages after its window or visit has ended.
 LATENESS_MS = 2 * MINUTE_MS
 
+BatchHandler = Callable[[DataFrame, int], object]
+
 
 @dataclass(frozen=True)
 class StreamHome:
@@ -37,6 +39,10 @@ class StreamHome:
         """A result table."""
         return BatchTable(f"{self.folder}/{name}")
 
+    def upserts(self, name: str, *keys: str) -> MergedTable:
+        """A result table in which a micro-batch's rows replace the earlier ones of their keys."""
+        return MergedTable.upserted(f"{self.folder}/{name}", *keys)
+
     def state(self, name: str) -> Snapshots:
         """Rows that one micro-batch hands to the next."""
         return Snapshots(f"{self.folder}/state/{name}")
@@ -56,7 +62,7 @@ class StreamHome:
         self,
         name: str,
         stream: DataFrame,
-        handle_batch: Callable[[DataFrame, int], object],
+        handle_batch: BatchHandler,
         output_mode: str = "append",
         title: str | None = None,
     ) -> StreamingQuery:

@@ -1,14 +1,14 @@
 """The request path as a stream: recommend after every event, and check earlier lists for hits."""
 
+import time
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.execution import materialize, run_together, task_count
-from shoptrail.functions.arithmetic import floor_div
-from shoptrail.functions.clock import SECOND_MS, seconds_between
+from shoptrail.execution import cached, materialize, run_together, task_count
+from shoptrail.functions.clock import SECOND_MS, shifted
 from shoptrail.functions.lists import collect_in_order, or_empty
 from shoptrail.models.sequence import SequenceModel
 from shoptrail.operators.monitoring import offered_items
@@ -20,23 +20,32 @@ from shoptrail.operators.recommend import (
     objective_slices,
     sequence_pool_size,
 )
-from shoptrail.operators.visits import VISIT, number_events
+from shoptrail.operators.visits import SESSION_TTL_MS, VISIT, number_events
 from shoptrail.schemas import BUY_TYPES, PREDICTED_LISTS
 from shoptrail.sources.messages import accepted_events, validate_requests
-from shoptrail.streaming.runtime import StreamHome
+from shoptrail.streaming.runtime import LATENESS_MS, BatchHandler, StreamHome
 from shoptrail.streaming.sessions import VisitJob, among_last
 
 PREDICTION_LOG = "predictions_log"
 ONLINE_HITS = "online_hits"
 
-# A long visit is ranked in stretches of this many events, each of which can go to its own task.
+# A visit's new events are ranked in stretches, each of which can go to its own task. Every stretch
+# needs the items seen before it, so a long visit gets longer stretches rather than more of them, up
+# to as many events as a task should hold.
 STRETCH_EVENTS = 500
+STRETCHES_PER_VISIT = 8
+LONGEST_STRETCH = 20_000
 
 
 def number_steps(events: DataFrame, carried: DataFrame | None, model: SequenceModel) -> DataFrame:
-    """Number events in their visits, counting as ``step`` those whose item the model knows."""
+    """Number events in their visits, counting as ``step`` those whose item the model knows.
+
+    ``last_old_step`` is the step that a visit had reached before these events.
+    """
     marked = events.join(model.items.select("aid", F.lit(True).alias("is_known")), "aid", "left")
-    return number_events(marked.fillna({"is_known": False}), carried, {"step": F.col("is_known")})
+    carried = None if carried is None else carried.withColumn("old_step", F.col("step"))
+    counters = {"step": F.col("is_known"), "old_step": F.lit(False)}
+    return number_events(marked.fillna({"is_known": False}), carried, counters)
 
 
 def _short_histories(numbered: DataFrame) -> DataFrame:
@@ -57,7 +66,7 @@ def _known_steps(numbered: DataFrame) -> DataFrame:
     """
     return (
         numbered.where((F.col("last_position") >= SEQUENCE_FROM) & (F.col("step") > 0))
-        .groupBy(*VISIT, "last_step", "step")
+        .groupBy(*VISIT, "last_old_step", "last_step", "step")
         .agg(
             F.max(F.when(F.col("is_known"), F.col("aid"))).alias("aid"),
             F.bool_or(F.col("is_new") & (F.col("position") >= SEQUENCE_FROM)).alias("asked"),
@@ -74,11 +83,17 @@ def _stretches(steps: DataFrame, context: int, stretch_events: int) -> DataFrame
     ``n`` stands for the visit at step ``n + skipped``.
     """
     step = F.col("step")
-    own, last = floor_div(step, stretch_events), floor_div(F.col("last_step"), stretch_events)
-    last_in_context = F.least(floor_div(step + context, stretch_events), last)
+    even_share = F.ceil((F.col("last_step") - F.col("last_old_step")) / STRETCHES_PER_VISIT)
+    width = F.least(F.greatest(even_share, F.lit(stretch_events)), F.lit(LONGEST_STRETCH))
+
+    def stretch_of(some_step: Column) -> Column:
+        return F.greatest(F.ceil((some_step - F.col("last_old_step")) / width), F.lit(1))
+
+    own, last = stretch_of(step), stretch_of(F.col("last_step"))
+    last_in_context = F.least(stretch_of(step + context), last)
     in_context = steps.withColumn("stretch", F.explode(F.sequence(own, last_in_context)))
     seen_long_ago = (
-        steps.groupBy(*VISIT, "last_step", "aid")
+        steps.groupBy(*VISIT, "last_old_step", "last_step", "aid")
         .agg(F.min(step).alias("step"))
         .where(last_in_context < last)
         .withColumn("stretch", F.explode(F.sequence(last_in_context + 1, last)))
@@ -122,18 +137,15 @@ def recommend_per_event(
     """The hybrid's answer to every new event, from its visit up to and including that event.
 
     The events come from :func:`number_steps`, for one micro-batch or for a whole table. The answers
-    have the columns of a prediction log, and the ``started_at`` of their visit. Their latency is
-    the time that the event waited for this job.
+    have the columns of a prediction log but for the latency, and the ``started_at`` of their visit.
     """
     early = _early_answers(numbered, recommender)
-    waited = seconds_between(F.col("arrived_at"), F.current_timestamp()) * SECOND_MS
     return early.unionByName(_later_answers(numbered, recommender, stretch_events)).select(
         F.col("msg_id").alias("id"),
         *VISIT,
         F.col("position").alias("session_length"),
         model_for(F.col("position")).alias("model_used"),
         *PREDICTED_LISTS,
-        waited.alias("latency_ms"),
         F.col("arrived_at").alias("created_at"),
     )
 
@@ -141,7 +153,19 @@ def recommend_per_event(
 def offers(predictions: DataFrame) -> DataFrame:
     """What was ``offered`` to each visit ahead of the event at ``position``."""
     next_position = (F.col("session_length") + 1).alias("position")
-    return predictions.select(*VISIT, next_position, "model_used", offered_items().alias("offered"))
+    made = F.col("created_at").alias("offered_at")
+    return predictions.select(
+        *VISIT, next_position, "model_used", offered_items().alias("offered"), made
+    )
+
+
+def _still_standing(offered: DataFrame) -> DataFrame:
+    """The last offer to each session whose visit can still go on."""
+    last = (
+        top_k(offered, ["session_id"], [F.desc("started_at"), F.desc("position")], 1).drop("rank")
+    )
+    now = offered.agg(F.max("offered_at")).scalar()
+    return last.where(shifted(F.col("offered_at"), SESSION_TTL_MS + LATENESS_MS) >= now)
 
 
 def hit_checks(numbered: DataFrame, offered: DataFrame) -> DataFrame:
@@ -168,30 +192,32 @@ def backtest(events: DataFrame, recommender: HybridRecommender) -> DataFrame:
     return hit_checks(numbered, offers(recommend_per_event(numbered, recommender)))
 
 
-def start_serving(
-    requests: DataFrame, home: StreamHome, recommender: HybridRecommender
-) -> StreamingQuery:
-    """Answer every acceptable request, logging each prediction and each hit check.
+def request_handler(home: StreamHome, recommender: HybridRecommender) -> BatchHandler:
+    """What answers a cached micro-batch of validated requests, logging predictions and hit checks.
 
-    The last lists of open visits are carried as they were made, so hits stay true when the job is
-    restarted with a new model.
+    ``latency_ms`` in the log is the time that the micro-batch's answers took, and ``queue_ms`` how
+    long a request had waited before. The last lists of open visits are carried as they were made,
+    so hits stay true when the job is restarted with a new model.
     """
+    recommender = recommender.detached()
     standing_offers = home.state("standing-offers")
 
-    def emit(numbered: DataFrame, batch_id: int) -> None:
+    def emit(began_ms: float, numbered: DataFrame, batch_id: int) -> None:
         spark = numbered.sparkSession
-        predictions = recommend_per_event(numbered, recommender)
-        offered = offers(home.table(PREDICTION_LOG).write(predictions, batch_id))
+        with cached(recommend_per_event(numbered, recommender)) as answers:
+            answers.count()
+            times = {
+                "latency_ms": F.lit(max(time.time() * SECOND_MS - began_ms, 0.0)),
+                "queue_ms": began_ms - F.unix_millis("created_at"),
+            }
+            offered = offers(home.table(PREDICTION_LOG).write(answers.withColumns(times), batch_id))
         standing = standing_offers.before(spark, batch_id)
         if standing is not None:
             offered = offered.unionByName(standing)
-        last_events = numbered.where(F.col("is_open") & among_last(1))
-        awaited = last_events.select(*VISIT, (F.col("position") + 1).alias("position"))
-        still_standing = offered.join(awaited, awaited.columns, "left_semi")
         run_together(
             spark,
             lambda: home.table(ONLINE_HITS).write(hit_checks(numbered, offered), batch_id),
-            lambda: standing_offers.write(still_standing, batch_id),
+            lambda: standing_offers.write(_still_standing(offered), batch_id),
         )
 
     def remember(numbered: DataFrame) -> DataFrame:
@@ -201,12 +227,30 @@ def start_serving(
         firsts = top_k(numbered.where(is_known), [*VISIT, "aid"], ["position"], 1).drop("rank")
         return numbered.where(is_recent).unionByName(firsts.where(~is_recent))
 
-    job = VisitJob("serving", emit, remember, partial(number_steps, model=recommender.model))
-    return job.start(accepted_events(validate_requests(requests)).drop("ts"), home)
+    def answer(requests: DataFrame, batch_id: int) -> None:
+        number = partial(number_steps, model=recommender.model)
+        job = VisitJob("serving", partial(emit, time.time() * SECOND_MS), remember, number)
+        job.advance(home, accepted_events(requests).drop("ts"), batch_id)
+
+    return answer
+
+
+def start_serving(
+    requests: DataFrame, home: StreamHome, recommender: HybridRecommender
+) -> StreamingQuery:
+    """Answer every acceptable request, logging each prediction and each hit check."""
+    answer = request_handler(home, recommender)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            answer(batch, batch_id)
+
+    return home.start("serving", validate_requests(requests).drop("body"), handle)
 
 
 def read_served(spark: SparkSession, home: StreamHome) -> DataFrame:
     """Every prediction so far, with ``is_hit`` where its request was checked for a hit."""
     hits = home.table(ONLINE_HITS).read(spark).select("request_id", "is_hit")
     log = home.table(PREDICTION_LOG).read(spark).withColumnRenamed("id", "request_id")
-    return log.drop("started_at", "latency_ms", "created_at").join(hits, "request_id", "left")
+    answer = ("session_length", "model_used", *PREDICTED_LISTS, "is_hit", "latency_ms")
+    return log.join(hits, "request_id", "left").select("request_id", "session_id", *answer)

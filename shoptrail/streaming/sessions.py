@@ -22,10 +22,11 @@ from shoptrail.functions.arithmetic import rate
 from shoptrail.functions.clock import day_of_week, hour_of_day, seconds_between, shifted
 from shoptrail.functions.lists import collect_in_order
 from shoptrail.models.sequence import MAX_LENGTH
+from shoptrail.operators.ordering import union_all
 from shoptrail.operators.visits import number_events
 from shoptrail.schemas import CARTS, CLICKS
 from shoptrail.sources.messages import encode_messages, valid_events
-from shoptrail.streaming.runtime import LATENESS_MS, StreamHome
+from shoptrail.streaming.runtime import LATENESS_MS, BatchHandler, StreamHome
 
 LIVE_SESSIONS = "live_sessions"
 ENRICHED_EVENTS = "enriched_events"
@@ -41,32 +42,56 @@ def among_last(n: int) -> Column:
 class VisitJob:
     """A streaming job over numbered events.
 
-    ``number`` numbers a micro-batch on from the remembered events. ``emit`` gets both, each with a
-    flag ``is_open`` for whether its visit can still go on, and stores the results. ``remember``
-    picks from the events of open visits what to carry on, and must keep each visit's last one.
+    ``number`` numbers a micro-batch on from the remembered events of its sessions. ``emit`` gets
+    both, each with a flag ``is_open`` for whether its visit can still go on, and stores the
+    results. ``remember`` picks from the events of open visits what to carry on, and must keep each
+    visit's last one. A visit closes once an event has arrived more than ``lateness_ms`` after its
+    expiry.
+
+    Sessions without new events are carried on as they are. With ``sees_closing``, ``emit`` gets
+    their remembered events once more in the micro-batch that closes them.
     """
 
     name: str
-    emit: Callable[[DataFrame, int], object]
+    emit: BatchHandler
     remember: Callable[[DataFrame], DataFrame]
     number: Callable[[DataFrame, DataFrame | None], DataFrame] = number_events
+    lateness_ms: int = LATENESS_MS
+    sees_closing: bool = False
+
+    def advance(self, home: StreamHome, events: DataFrame, batch_id: int) -> None:
+        """Run one cached micro-batch of ``msg_id, arrived_at, session_id`` and other columns."""
+        spark, state = events.sparkSession, home.state(self.name)
+        carried = state.before(spark, batch_id)
+        times = union_all(
+            [rows.select("arrived_at") for rows in (events, carried) if rows is not None]
+        )
+        now = times.agg(F.unix_micros(F.max("arrived_at"))).first()[0] or 0
+        in_time = F.unix_micros(shifted(F.col("expires_at"), self.lateness_ms)) >= now
+
+        idle = []
+        if carried is not None:
+            active = events.select("session_id", F.lit(True).alias("is_active")).distinct()
+            carried = carried.join(active, "session_id", "left")
+            is_needed = F.col("is_active").isNotNull() | (~in_time & self.sees_closing)
+            idle = [carried.where(~is_needed & in_time).drop("is_active")]
+            carried = carried.where(is_needed)
+
+        with cached(self.number(events, carried)) as rows:
+            numbered = rows.withColumn("is_open", F.col("is_latest_visit") & in_time)
+            remembered = union_all([self.remember(numbered.where("is_open")), *idle])
+            run_together(
+                spark,
+                lambda: self.emit(numbered, batch_id),
+                lambda: state.write(remembered, batch_id),
+            )
 
     def start(self, events: DataFrame, home: StreamHome) -> StreamingQuery:
-        """Run the job on a stream of ``msg_id, arrived_at, session_id`` and any further columns."""
-        state = home.state(self.name)
-        kept_until = F.unix_micros(shifted(F.col("expires_at"), LATENESS_MS))
+        """Run the job on a stream of events."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            spark = batch.sparkSession
-            with cached(batch), cached(self.number(batch, state.before(spark, batch_id))) as rows:
-                now = rows.agg(F.unix_micros(F.max("arrived_at"))).first()[0] or 0
-                is_open = F.col("is_latest_visit") & (kept_until >= now)
-                numbered = rows.withColumn("is_open", is_open)
-                run_together(
-                    spark,
-                    lambda: self.emit(numbered, batch_id),
-                    lambda: state.write(self.remember(numbered.where("is_open")), batch_id),
-                )
+            with cached(batch):
+                self.advance(home, batch, batch_id)
 
         return home.start(self.name, events, handle)
 
@@ -94,7 +119,7 @@ def start_session_state(
     """Keep the table of live sessions current."""
 
     def emit(numbered: DataFrame, batch_id: int) -> None:
-        home.table(LIVE_SESSIONS).write(session_state(numbered, recent), batch_id)
+        home.upserts(LIVE_SESSIONS, "session_id").write(session_state(numbered, recent), batch_id)
 
     job = VisitJob("session-state", emit, lambda numbered: numbered.where(among_last(recent)))
     return job.start(valid_events(messages).drop("ts", "type"), home)
@@ -102,7 +127,7 @@ def start_session_state(
 
 def read_session_state(spark: SparkSession, home: StreamHome) -> DataFrame:
     """Every session's latest visit, expired or not."""
-    return home.table(LIVE_SESSIONS).latest(spark, ["session_id"])
+    return home.upserts(LIVE_SESSIONS, "session_id").read(spark)
 
 
 def count_live_sessions(session_table: DataFrame, as_of: Column) -> DataFrame:
@@ -116,8 +141,8 @@ def number_with_type_counts(events: DataFrame, carried: DataFrame | None = None)
     return number_events(events, carried, counters)
 
 
-def enriched_events(numbered: DataFrame) -> DataFrame:
-    """The new events with calendar fields and the features of their visit so far."""
+def enriched_events(numbered: DataFrame, *more: str) -> DataFrame:
+    """The new events with calendar fields, their visit's features so far and ``more`` columns."""
     arrived = F.col("arrived_at")
     return numbered.where("is_new").select(
         "msg_id",
@@ -129,6 +154,7 @@ def enriched_events(numbered: DataFrame) -> DataFrame:
         seconds_between(F.col("started_at"), arrived).alias("session_duration_s"),
         seconds_between(F.col("previous_at"), arrived).alias("since_previous_s"),
         rate("n_carts", "n_clicks").alias("click_to_cart_rate"),
+        *more,
     )
 
 
@@ -136,8 +162,9 @@ def start_enrichment(messages: DataFrame, home: StreamHome) -> StreamingQuery:
     """Store every enriched event and publish it, keyed by session."""
 
     def emit(numbered: DataFrame, batch_id: int) -> None:
-        enriched = home.table(ENRICHED_EVENTS).write(enriched_events(numbered), batch_id)
-        home.topic(ENRICHED_TOPIC).publish(encode_messages(enriched, "session_id"), batch_id)
+        fields = home.table(ENRICHED_EVENTS).write(enriched_events(numbered), batch_id).columns
+        messages = encode_messages(enriched_events(numbered, "arrived_at"), "session_id", *fields)
+        home.topic(ENRICHED_TOPIC).publish(messages, batch_id)
 
     job = VisitJob(
         "enrichment",

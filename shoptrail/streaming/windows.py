@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.execution import cached, run_together
-from shoptrail.functions.clock import MINUTE_MS, event_time, period_start, shifted
-from shoptrail.operators.ordering import top_k
+from shoptrail.execution import cached, materialize, run_together
+from shoptrail.functions.clock import HOUR_MS, MINUTE_MS, event_time, period_start, shifted
+from shoptrail.operators.ordering import number_within, top_k
 from shoptrail.operators.traffic import SKETCH_BITS
 from shoptrail.schemas import EVENT_TYPES
-from shoptrail.sources.messages import valid_events
+from shoptrail.sources.messages import decode_events, valid_events
 from shoptrail.streaming.runtime import LATENESS_MS, StreamHome
 
 TRENDING_WINDOW_MS = 5 * MINUTE_MS
@@ -19,6 +19,16 @@ MINUTE_STATS = "stats_minutely"
 TRENDING_ITEMS = "trending_items"
 
 
+def arrival(width_ms: int, lateness_ms: int = LATENESS_MS) -> Column:
+    """Whether an event came ``early`` or ``late`` for the window of its ``ts``, or is ``kept``."""
+    opens, arrived = period_start(event_time(F.col("ts")), width_ms), F.col("arrived_at")
+    return (
+        F.when(F.coalesce(arrived < opens, F.col("ts") > 0), "early")
+        .when(arrived < shifted(opens, width_ms + lateness_ms), "kept")
+        .otherwise("late")
+    )
+
+
 def by_window(
     events: DataFrame, width_ms: int, *keys: str, lateness_ms: int = LATENESS_MS
 ) -> GroupedData:
@@ -29,11 +39,9 @@ def by_window(
     a fast clock from closing everyone else's windows. The watermark follows a time that stays in
     the event's window but never runs ahead of arrival, so it frees state and drops nothing more.
     """
-    time, arrived = event_time(F.col("ts")), F.col("arrived_at")
-    opens = period_start(time, width_ms)
     return (
-        events.where((arrived >= opens) & (arrived < shifted(opens, width_ms + lateness_ms)))
-        .withColumn("event_time", F.least(time, arrived))
+        events.where(arrival(width_ms, lateness_ms) == "kept")
+        .withColumn("event_time", F.least(event_time(F.col("ts")), "arrived_at"))
         .withWatermark("event_time", f"{lateness_ms} milliseconds")
         .groupBy(F.window("event_time", f"{width_ms} milliseconds"), *keys)
     )
@@ -71,20 +79,57 @@ def window_funnel(events: DataFrame, width_ms: int = MINUTE_MS, exact: bool = Fa
     )
 
 
+def newest_minute_funnel(messages: DataFrame) -> DataFrame:
+    """The exact funnel of a stored topic's newest minute. Only its messages are counted."""
+    minute = period_start(event_time(F.col("ts")), MINUTE_MS)
+    kept = valid_events(messages).where(arrival(MINUTE_MS) == "kept")
+    newest = F.timestamp_micros(F.lit(kept.agg(F.max(F.unix_micros(minute))).first()[0] or 0))
+    recent = valid_events(messages.where(F.col("arrived_at") >= newest))
+    return window_funnel(recent.where(minute == newest), exact=True)
+
+
+def topic_health(messages: DataFrame) -> DataFrame:
+    """Per hour of a stored topic: what the minute windows lose, and exact quantiles of lag."""
+    lag = (F.unix_micros("arrived_at") - F.col("ts").cast("double") * 1e3) / 1e6
+    judged = decode_events(messages).select(
+        period_start(F.col("arrived_at"), HOUR_MS).alias("hour_start"),
+        F.when(F.col("is_valid"), arrival(MINUTE_MS)).otherwise("invalid").alias("fate"),
+        lag.alias("lag"),
+    )
+    judged = materialize(judged, "arrivals")
+    ranked = number_within(judged, "hour_start", [F.asc_nulls_last("lag")])
+    valid = judged.groupBy("hour_start").agg(F.count("lag").alias("valid"))
+
+    def quantile(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("rank") >= percent * F.col("valid"), F.col("lag")))
+
+    fates = ("invalid", "early", "late", "kept")
+    return (
+        ranked.join(materialize(valid, "valid-counts"), "hour_start")
+        .groupBy("hour_start")
+        .agg(
+            F.count("*").alias("messages"),
+            *(F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in fates),
+            *(quantile(percent).alias(f"p{percent}_lag_s") for percent in (50, 99)),
+        )
+    )
+
+
 def start_live_funnel(
     messages: DataFrame, home: StreamHome, title: str | None = None
 ) -> StreamingQuery:
     """Keep the per-minute funnel table current, revising minutes as their messages arrive."""
 
     def handle(revised: DataFrame, batch_id: int) -> None:
-        home.mirror(home.table(MINUTE_STATS).write(revised, batch_id), MINUTE_STATS, batch_id)
+        stored = home.upserts(MINUTE_STATS, "window_start").write(revised, batch_id)
+        home.mirror(stored, MINUTE_STATS, batch_id)
 
     return home.start("live-funnel", window_funnel(valid_events(messages)), handle, "update", title)
 
 
 def read_live_funnel(spark: SparkSession, home: StreamHome) -> DataFrame:
     """The latest revision of every minute."""
-    return home.table(MINUTE_STATS).latest(spark, ["window_start"])
+    return home.upserts(MINUTE_STATS, "window_start").read(spark)
 
 
 def start_trending_items(
@@ -111,7 +156,7 @@ def start_trending_items(
             still_open = ranked.where(shifted(window_start, width_ms + LATENESS_MS) > newest)
             run_together(
                 changed.sparkSession,
-                lambda: home.table(TRENDING_ITEMS).write(ranked, batch_id),
+                lambda: home.upserts(TRENDING_ITEMS, "window_start").write(ranked, batch_id),
                 lambda: leaders.write(still_open, batch_id),
             )
 
@@ -121,4 +166,4 @@ def start_trending_items(
 
 def read_trending_items(spark: SparkSession, home: StreamHome) -> DataFrame:
     """The latest ranking of every window."""
-    return home.table(TRENDING_ITEMS).latest(spark, ["window_start"])
+    return home.upserts(TRENDING_ITEMS, "window_start").read(spark)

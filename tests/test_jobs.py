@@ -11,13 +11,20 @@ from shoptrail import cli
 from shoptrail.jobs import evaluation, exports, history, logs
 from shoptrail.jobs.incremental import BuyingMatrices, ItemStats
 from shoptrail.operators.covisitation import stack_matrices
-from shoptrail.plans import exports_sql, item_graph_sql, live_sql, logs_sql, validation_sql
+from shoptrail.plans import (
+    exports_sql,
+    item_graph_sql,
+    live_sql,
+    logs_sql,
+    profiles_sql,
+    validation_sql,
+)
 from shoptrail.plans.inputs import line_files, log_loads
 from shoptrail.sources.database import Database
 from shoptrail.sources.parquet import read_table, table_path
 from shoptrail.sources.versioned import LoadLedger
 from tests.brute_force import BruteForce, histories
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, at, frame, rows_of, run_sql
 
 
 def write_export(path: Path, *lines) -> str:
@@ -131,6 +138,45 @@ def test_an_export_without_sessions_leaves_the_funnel_tables_alone(spark, tmp_pa
     assert rows_of(stored("stats_sessions")) == [("browse_only", 1, 2.0, 0.0, 100.0)]
 
 
+def test_the_dashboard_shows_the_newest_funnel_and_copes_with_an_absent_table(spark, output):
+    assert exports.latest_reports(spark, output).isEmpty()
+    for sessions, time in ((1, at(5)), (2, at(5)), (3, at(0))):
+        row = frame(spark, [(sessions, time)], "total_sessions BIGINT, computed_at TIMESTAMP")
+        row.write.parquet(f"{output}/funnel_stats", mode="append")
+    shown = rows_of(exports.latest_reports(spark, output))
+    assert len(shown) == 7 and ("funnel", 1, None, "total_sessions", 2.0) in shown
+
+
+def test_importing_the_servers_tables_twice_changes_and_doubles_nothing(
+    spark, awkward_shop, output, stored
+):
+    database = Database.resolve(spark, zone="Asia/Tokyo", native_timestamps=True)
+    tables = {
+        name: read_table(spark, awkward_shop, name)
+        for name in ("collected_events", "predictions_log")
+    }
+    tables["predictions_log"] = tables["predictions_log"].where("NOT isnan(latency_ms)")
+    tables["online_hits"] = frame(
+        spark, [(1, 2, 3, "carts", True, at(0.001))], logs.SERVER_TABLES["online_hits"]
+    )
+    for name, rows in tables.items():
+        database.write(rows, name)
+    for _ in range(2):
+        cli.main(
+            [
+                "import-server-tables",
+                "--url",
+                database.url,
+                "--output",
+                output,
+                "--zone",
+                "Asia/Tokyo",
+            ]
+        )
+    for name, rows in tables.items():
+        assert (stored(name).dtypes, rows_of(stored(name))) == (rows.dtypes, rows_of(rows))
+
+
 def test_seeding_leaves_no_earlier_rows(spark, tmp_path, output, stored):
     for aids in ((1, 2, 3), (4,)):
         exports.seed_popular_items(
@@ -144,19 +190,23 @@ def test_the_profile_job_stores_every_profile_for_both_datasets(
 ):
     paths = (table_path(awkward_shop, f"{name}_sessions") for name in ("history", "recent"))
     history.profile_datasets(spark, *paths, output)
-    for table in (
-        "session_length_stats",
-        "event_type_counts",
-        "item_long_tail",
-        "hour_of_day_counts",
-    ):
+    tables = {
+        "session_length_stats": profiles_sql.SESSION_LENGTH_STATS,
+        "event_type_counts": profiles_sql.EVENT_TYPE_COUNTS,
+        "item_long_tail": f"SELECT 'history', * FROM ({profiles_sql.ITEM_LONG_TAIL})",
+        "hour_of_day_counts": f"SELECT 'history', * FROM ({profiles_sql.HOUR_OF_DAY_COUNTS})",
+    }
+    for table, sql in tables.items():
         assert rows_of(stored(table).select("dataset").distinct()) == [("history",), ("recent",)]
+        expected = [row for row in rows_of(run_sql(sql, awkward_shop)) if row[0] == "history"]
+        assert_same_rows(stored(table).where("dataset = 'history'"), expected)
 
 
 def test_a_second_matrix_build_replaces_the_pairs_and_matrices(spark, awkward_shop, output, stored):
     for table in ("recent_sessions", "history_sessions"):
         matrices = history.build_matrices(spark, table_path(awkward_shop, table), output)
     assert_same_rows(matrices, run_sql(item_graph_sql.ALL_MATRICES, awkward_shop))
+    assert stored("clicks").columns == ["aid1", "aid2", "weight"]
     assert_same_rows(stored("covisit_pairs"), run_sql(item_graph_sql.COVISIT_PAIRS, awkward_shop))
     assert_same_rows(stored("buy_pairs"), run_sql(item_graph_sql.BUY_PAIRS, awkward_shop))
 
@@ -172,17 +222,18 @@ def test_the_split_follows_its_seed_and_replaces_an_earlier_one(
     assert len({file.parent for file in Path(output).glob("*/*.zstd.parquet")}) == 3
 
 
-def test_every_evaluation_run_is_kept_but_every_day_is_recorded_once(
+def test_every_evaluation_run_is_kept_and_a_day_is_revised_when_it_changes(
     spark, tmp_path, output, stored
 ):
     truth = write_export(tmp_path / "truth", session_line(1, 9), session_line(1, 5, 6))
-    for predicted, recall in (([5], 0.5), ([6, 5], 1.0)):
+    for predicted, recall in (([4, 5], 0.5), ([6, 5], 1.0), ([6, 5], 1.0)):
         lists = write_export(tmp_path / "lists", {"session": 1, "predictions": predicted})
         assert ("recall@5", recall, 1) in rows_of(
             evaluation.evaluate_predictions(spark, truth, lists, output)
         )
-        evaluation.track_metrics(spark, truth, lists, output)
-    assert (stored("evaluation_results").count(), stored("metric_history").count()) == (36, 18)
+        tracked = rows_of(evaluation.track_metrics(spark, truth, lists, output).drop("eval_day"))
+        assert len(tracked) == 18 and ("recall@5", recall, 1) in tracked
+    assert (stored("evaluation_results").count(), stored("metric_history").count()) == (54, 18 + 15)
 
 
 def test_overlapping_loads_give_the_same_archive_as_one(spark, awkward_shop, tmp_path, output):

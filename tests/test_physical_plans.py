@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shoptrail.operators.covisitation import Matrices
@@ -32,6 +33,7 @@ def keyed_shuffles(plan: str) -> list[list[str]]:
         profiles.flatten_events,
         profiles.session_summary,
         item_graph.covisit_pairs,
+        item_graph.buy_pairs,
         validation.train_sessions,
         validation.event_ground_truth,
         recommendations.encode_sessions,
@@ -79,10 +81,48 @@ def test_scans_read_only_the_fields_that_are_used(spark, sample_shop, query, col
     }
 
 
-def test_the_event_type_filter_reaches_the_scan(spark, sample_shop):
-    assert re.search(
-        r"PushedFilters: \[[^\]]*In\(event_type", plan_of(logs.online_hits(spark, sample_shop))
+@pytest.fixture
+def scans(spark, sample_shop, configured, monkeypatch):
+    """A query's scans of a table, in its final plan and in all that it stores or collects."""
+    configured("spark.sql.maxMetadataStringLength", 1000)
+    plans, frame_type = [], type(spark.range(0))
+
+    def recording(action, rows_of):
+        return lambda *given, **named: plans.append(plan_of(rows_of(given[0]))) or action(
+            *given, **named
+        )
+
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df)
     )
+    monkeypatch.setattr(frame_type, "collect", recording(frame_type.collect, lambda rows: rows))
+
+    def of(query, table: str) -> list[str]:
+        plans.append(plan_of(query(spark, sample_shop)))
+        return re.findall(rf"FileScan .*/{table}\.parquet.*", "\n".join(plans))
+
+    return of
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "filters"),
+    [
+        (logs.online_hits, "collected_events", ["In(event_type"]),
+        (
+            logs.dashboard_overview,
+            "collected_events",
+            ["", "In(event_type", "GreaterThanOrEqual(created_at"],
+        ),
+        (logs.recent_hourly_traffic, "collected_events", ["", "GreaterThanOrEqual(created_at"]),
+        (live.funnel_stages, "event_messages", ["", "GreaterThanOrEqual(arrived_at"]),
+        (recommendations.recommend_hybrid, "recent_sessions", [""]),
+        (item_graph.build_covisitation_matrices, "history_sessions", ["", ""]),
+    ],
+)
+def test_large_tables_are_scanned_seldom_and_filters_reach_the_scans(scans, query, table, filters):
+    found = scans(query, table)
+    assert len(found) == len(filters)
+    assert all(any(pushed in scan for scan in found) for pushed in filters)
 
 
 def test_a_message_is_parsed_once_however_many_filters_follow(spark, sample_shop):

@@ -100,6 +100,9 @@ STATED_RESULTS = {
     live.recent_alerts: live_sql.RECENT_ALERTS,
     live.funnel_stages: live_sql.FUNNEL_STAGES,
     live.session_histories: live_sql.SESSION_HISTORIES,
+    live.abandoned_carts_stream: live_sql.ABANDONED_CARTS,
+    live.event_topic_health: live_sql.TOPIC_HEALTH,
+    exports.latest_stored_reports: exports_sql.DASHBOARD_PANELS,
 }
 
 

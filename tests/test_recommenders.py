@@ -1,15 +1,17 @@
 """Co-visitation on a worked example, and the recommenders that mix several models."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
+from copy import copy
 
 import numpy as np
 import pytest
 
 from shoptrail.models.sequence import SequenceModel
 from shoptrail.operators import covisitation, recommend
-from shoptrail.plans import recommendations, validation
+from shoptrail.plans import live_sql, recommendations, validation
 from shoptrail.plans.inputs_sql import entries_of
+from shoptrail.plans.item_graph_sql import BUY2BUY_MATRIX, CARTS_ORDERS_MATRIX
 from shoptrail.plans.recommendations_sql import buy_candidates, click_candidates
 from shoptrail.plans.validation_sql import LABELLED_INPUTS, TRAIN_SESSIONS
 from tests.brute_force import OBJECTIVES, BruteForce, histories, history_of, records, scores_at_20
@@ -48,6 +50,33 @@ def test_every_pair_weighs_one_when_all_times_are_equal(spark):
     assert rows_of(clicks.select(*covisitation.EDGE_COLUMNS)) == [(1, 2, 2.0), (2, 1, 2.0)]
 
 
+def test_wild_client_clocks_do_not_overflow_the_click_weights(spark):
+    times = {1: -4 * 10**18, 3: 0, 5: 8 * 10**18}
+    sessions = sessions_frame(
+        spark, {aid: [(aid, ts, "clicks"), (aid + 1, ts, "clicks")] for aid, ts in times.items()}
+    )
+    clicks = covisitation.Matrices.from_sessions(sessions).clicks.where("aid1 < aid2")
+    assert_same_rows(clicks.select("aid1", "weight"), [(1, 1.0), (3, 2.0), (5, 4.0)])
+
+
+def test_absent_and_unreadable_matrices_are_left_out_and_stale_exact_weights_ignored(
+    spark, matrices, tmp_path, caplog
+):
+    covisitation.Matrices(clicks=matrices.clicks).store(str(tmp_path))
+    # A deliberately corrupted dataset.
+    (tmp_path / "buy2buy").mkdir()
+    (tmp_path / "buy2buy" / "part.parquet").write_text("not a Parquet file")
+    loaded = covisitation.Matrices.load(spark, str(tmp_path))
+    assert list(loaded.present()) == ["clicks"] and "exact" in loaded.clicks.columns
+    assert "buy2buy" in caplog.text
+
+    edges = frame(spark, [(1, 2, 0.5)], "aid1 BIGINT, aid2 BIGINT, weight DOUBLE")
+    edges.write.parquet(str(tmp_path / "clicks"), mode="overwrite")
+    loaded = covisitation.Matrices.load(spark, str(tmp_path))
+    lists = recommend.recommend_covisitation(frame(spark, [(7, [1])], HISTORIES), loaded)
+    assert rows_of(lists) == [(7, 1, [2], [], [])]
+
+
 def test_a_repeated_item_votes_again_and_buy2buy_counts_double(spark, matrices):
     recent = frame(spark, [(1, [11]), (2, [10, 10]), (3, []), (4, [99])], HISTORIES)
     scores = recommend.recommend_buys(recent, matrices.carts_orders, matrices.buy2buy)
@@ -75,6 +104,41 @@ def test_hybrid_matches_one_session_at_a_time(spark, shop):
     assert_same_rows(recommendations.recommend_hybrid(spark, shop), expected)
 
 
+def test_live_sessions_get_the_hybrids_answer_to_their_stored_history(spark, shop):
+    stored = records(f"SELECT session_id, aids FROM ({live_sql.SESSION_HISTORIES})", shop)
+    expected = [(session, *BruteForce(shop).hybrid(aids)) for session, aids in stored]
+    assert_same_rows(recommendations.recommend_live_sessions(spark, shop), expected)
+
+
+def test_each_outage_matches_one_session_at_a_time(spark, shop):
+    def degraded(name: str, sql: str | None = None):
+        brute, edges = copy(BruteForce(shop)), defaultdict(Counter)
+        for aid1, aid2, weight in records(sql, shop) if sql else []:
+            edges[aid1][aid2] = weight
+        setattr(brute, name, edges)
+        return brute.hybrid
+
+    def popular_only(aids: list[int]) -> tuple:
+        pools = (BruteForce(shop).popular[objective][:40] for objective in OBJECTIVES)
+        return *BruteForce(shop).hybrid(aids)[:2], *(
+            [aid for aid in pool if aid not in aids][:20] for pool in pools
+        )
+
+    answers = {
+        "clicks": degraded("click_edges"),
+        "carts_orders": degraded("buy_edges", BUY2BUY_MATRIX),
+        "buy2buy": degraded("buy_edges", CARTS_ORDERS_MATRIX),
+        "recommender": popular_only,
+    }
+    expected = [
+        (absent, session, *answer(aids))
+        for absent, answer in answers.items()
+        for session, aids in histories(shop).items()
+        if len(aids) < 10
+    ]
+    assert_same_rows(recommendations.recommend_with_absent_matrices(spark, shop), expected)
+
+
 def test_ab_arms_are_even_and_get_their_own_models_lists(spark, shop):
     brute, recent = BruteForce(shop), histories(shop)
     models = {"covisitation": brute.covisitation_lists, "sequence": brute.sequence_lists}

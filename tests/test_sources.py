@@ -5,13 +5,20 @@ from datetime import UTC, datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.types import StructType
 
 from shoptrail import schemas
 from shoptrail.execution import materialize, scratch_dir
-from shoptrail.sources import json_lines, messages
+from shoptrail.sources import json_lines, messages, versioned
 from shoptrail.sources.database import Database
-from shoptrail.sources.topics import FolderTopic, KafkaTopic, kafka_messages, open_topic
-from shoptrail.sources.versioned import BatchTable
+from shoptrail.sources.topics import (
+    FolderTopic,
+    KafkaTopic,
+    kafka_messages,
+    kafka_records,
+    open_topic,
+)
+from shoptrail.sources.versioned import BatchTable, MergedTable
 from tests.support import at, frame, rows_of
 
 FIELDS = '"aid": 2, "ts": 3, "type": "clicks"'
@@ -31,6 +38,12 @@ MESSAGES = {
     f'{{"session": 1, {FIELDS}': None,
     f'{{"session": 1, {FIELDS}}}}}': None,
     f'{{"session": 1, {FIELDS}}} {{}}': None,
+    f'{{"session": 1, {FIELDS}}},{{}}': None,
+    f'{{"session": 1, {FIELDS}}},"x":1': None,
+    f'{{"session": 1, {FIELDS}}},"closed":true}} junk': None,
+    f'{{"session": 1, {FIELDS}}}],"x":[1': None,
+    f'{{"session": 1, {FIELDS}}}]}} junk': None,
+    f'{{}}],"parts":[{{"session": 1, {FIELDS}}}': None,
     f'{{"session": 1, {FIELDS}, "extra": NaN}}': None,
     f'[{{"session": 1, {FIELDS}}}]': None,
     '{"session": 1, "aid": 2, "ts": 3, "type": 4}': None,
@@ -51,12 +64,13 @@ def test_only_standard_json_objects_with_the_right_types_are_valid(spark):
     assert rows_of(decoded.drop("msg_key", "value", "arrived_at")) == expected
 
 
-def test_events_survive_publishing_and_a_repeated_batch_replaces_itself(spark, tmp_path):
+def test_events_survive_publishing_and_a_repeated_batch_adds_nothing(spark, tmp_path):
     rows = [(2**62 + 1, 0, -1, 'a "b"\n\\ 点击 🛒'), (-4, 2**63 - 1, 0, "")]
     events = frame(spark, rows, "session_id BIGINT, aid BIGINT, ts BIGINT, type STRING")
     topic = FolderTopic(str(tmp_path))
+    encoded = messages.encode_messages(events, "session_id", *events.columns, origin=("ts", "aid"))
     for batch_id in (0, 1, 1):
-        topic.publish(messages.encode_messages(events, "session_id"), batch_id)
+        topic.publish(encoded, batch_id)
     received = rows_of(messages.valid_events(topic.read(spark)))
     assert sorted(row[2:] for row in received) == sorted(rows * 2)
     assert len({row[0] for row in received}) == 4
@@ -97,7 +111,54 @@ def test_a_batch_table_reads_as_a_log_or_as_upserts(spark, tmp_path):
         table.write(frame(spark, rows, "key INT, value STRING"), batch_id)
     assert table.read(spark).count() == 4
     assert rows_of(table.latest(spark, ["key"])) == [(1, "d"), (2, "c")]
-    assert rows_of(table.latest(spark, ["key"], up_to=9)) == [(1, "a"), (1, "b"), (2, "c")]
+
+
+def test_a_merged_table_reads_a_bounded_number_of_folders(spark, tmp_path):
+    table = MergedTable.upserted(str(tmp_path / "table"), "key")
+    for step in (*range(49), 48, 49):
+        table.write(
+            spark.sql(f"SELECT {step if step < 5 else step % 2} AS key, {step} AS value"), step
+        )
+    assert rows_of(table.read(spark)) == [(0, 48), (1, 49), (2, 2), (3, 3), (4, 4)]
+    assert rows_of(table.read(spark, up_to=47))[:2] == [(0, 46), (1, 47)]
+    for up_to, most in ((49, 3), (47, versioned.FOLD_EVERY + 1)):
+        assert (
+            len({file.rpartition("/")[0] for file in table.read(spark, up_to).inputFiles()}) == most
+        )
+
+
+def test_trailing_members_do_not_make_a_line_good(spark):
+    # A made-up line, deliberately corrupted.
+    lines = frame(spark, [(1, '{"session":1},"events":[]')], schemas.LINES)
+    assert json_lines.parse_sessions(lines).isEmpty()
+
+
+def test_kafka_gets_each_key_in_order_with_the_ids_that_reveal_repeats(spark):
+    rows = frame(
+        spark,
+        [(7, at(9 - n // 2), n) for n in range(6)],
+        "id INT, arrived_at TIMESTAMP, msg_id INT",
+    )
+    records = kafka_records(messages.encode_messages(rows.repartition(3), "id", "id")).collect()
+    assert [record.headers[0].value for record in records] == [b"4", b"5", b"2", b"3", b"0", b"1"]
+
+
+def test_a_table_that_another_program_wrote_is_read_by_its_own_types(spark):
+    database = Database.resolve(spark, zone="Asia/Tokyo", native_timestamps=True)
+    statement = spark._jvm.java.sql.DriverManager.getConnection(database.url).createStatement()
+    statement.execute(
+        "CREATE TABLE log (id INT, note VARCHAR(9), aids VARCHAR(20), seen TIMESTAMP)"
+    )
+    statement.execute(
+        "INSERT INTO log VALUES (1, '', '[2,null,2]', '2025-04-21 09:00:00.000001'), "
+        "(2, NULL, '[]', NULL)"
+    )
+    schema = StructType.fromDDL("id BIGINT, note STRING, aids ARRAY<BIGINT>, seen TIMESTAMP")
+    expected = [(1, "", [2, None, 2], at(0.001)), (2, None, [], None)]
+    assert rows_of(database.read(spark, "log", schema, split_on="id")) == expected
+    database.write(database.read(spark, "log", schema), "copy")
+    assert dict(spark.read.jdbc(database.url, "copy").dtypes)["seen"] == "timestamp"
+    assert rows_of(database.read(spark, "copy", schema)) == expected
 
 
 def test_a_database_returns_every_value_unchanged_even_when_clocks_are_set_back(spark):

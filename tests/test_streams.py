@@ -1,7 +1,7 @@
 """The streaming jobs give the same results however their input is batched or interrupted."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import timedelta
 from functools import cache, partial
@@ -13,15 +13,25 @@ from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.functions.clock import MINUTE_MS
+from shoptrail.models.training import store_model
 from shoptrail.operators.visits import SESSION_TTL_MS
 from shoptrail.plans import live, live_sql
 from shoptrail.plans.recommendations import hybrid_recommender
 from shoptrail.sources.database import Database
-from shoptrail.sources.messages import accepted_events, validate_requests
+from shoptrail.sources.messages import accepted_events, valid_events, validate_requests
 from shoptrail.sources.parquet import read_table
 from shoptrail.sources.replay import BATCH_ROWS_SETTING
 from shoptrail.sources.topics import FolderTopic, as_requests
-from shoptrail.streaming import alerts, evaluation, ingest, monitoring, serving, sessions, windows
+from shoptrail.streaming import (
+    alerts,
+    carts,
+    evaluation,
+    ingest,
+    monitoring,
+    serving,
+    sessions,
+    windows,
+)
 from shoptrail.streaming.runtime import StreamHome
 from tests.brute_force import BruteForce, records
 from tests.support import (
@@ -43,6 +53,7 @@ FINAL_RESULTS = {
     live.large_cart_alerts_stream: live_sql.LARGE_CART_ALERTS,
     live.click_fraud_stream: live_sql.CLICK_FRAUD_ALERTS,
     live.live_session_state_stream: live_sql.LATEST_VISITS,
+    live.abandoned_carts_stream: live_sql.ABANDONED_CARTS,
     live.enrich_events_stream: live_sql.ENRICHED_EVENTS,
     live.online_evaluation_stream: live_sql.LIST_OUTCOMES,
     live.online_click_evaluation_stream: live_sql.CLICK_OUTCOMES,
@@ -79,6 +90,16 @@ class Feed:
         return [row[0] for row in rows_of(state.select(column))]
 
 
+def prediction(msg_id, ms, items, session=7) -> tuple:
+    return msg_id, str(session), json.dumps(
+        {"session": session, "predictions": {"clicks": items}}
+    ), at(ms)
+
+
+def heartbeat(ms) -> tuple:
+    return None, None, None, at(ms)
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     return partial(Feed, spark, tmp_path)
@@ -156,7 +177,68 @@ def test_long_visits_get_the_same_answers_in_short_stretches(spark, awkward_shop
     numbered = serving.number_steps(events, None, recommender.model)
     answers = serving.recommend_per_event(numbered, recommender, stretch_events)
     expected = [answer[:-1] for answer in expected_answers(awkward_shop)]
-    assert_same_rows(answers.drop("started_at", "latency_ms", "created_at"), expected)
+    assert_same_rows(answers.drop("started_at", "created_at"), expected)
+
+
+def test_a_crawlers_stretches_grow_in_proportion_to_its_visit(spark):
+    def ids_shipped(length: int) -> int:
+        steps = spark.range(1, length + 1).selectExpr(
+            "7 session_id",
+            "0 started_at",
+            "0 last_old_step",
+            f"{length} last_step",
+            "id step",
+            "id aid",
+            "true asked",
+        )
+        stretches = serving._stretches(steps, 50, serving.STRETCH_EVENTS)
+        return stretches.agg(F.sum(F.size("aids"))).first()[0]
+
+    assert ids_shipped(32_000) <= 2 * ids_shipped(16_000) <= 4 * ids_shipped(8_000)
+
+
+def test_serving_without_a_broadcast_outlasts_retraining_and_logs_its_own_time(
+    spark, awkward_shop, tmp_path
+):
+    recommender, folder = hybrid_recommender(spark, awkward_shop), str(tmp_path / "model")
+    tiled = replace(store_model(spark, recommender.model, folder), broadcast_bytes=0, tile_items=50)
+    requests, topic = read_table(spark, awkward_shop, "event_requests"), tmp_path / "requests"
+    topic.mkdir()
+    home = StreamHome(str(tmp_path / "home"), interval="100 milliseconds")
+    stream = spark.readStream.schema(schemas.REQUESTS).parquet(str(topic))
+    query = serving.start_serving(stream, home, replace(recommender, model=tiled))
+    try:
+        is_early = (
+            F.col("received_at") <= requests.agg(F.percentile_approx("received_at", 0.5)).scalar()
+        )
+        for part in (requests.where(is_early), requests.where(~is_early)):
+            part.coalesce(1).write.parquet(str(topic), mode="append")
+            query.processAllAvailable()
+            store_model(spark, recommender.model, folder)
+    finally:
+        query.stop()
+    served = serving.read_served(spark, home)
+    assert_same_rows(served.drop("latency_ms"), expected_answers(awkward_shop))
+    assert all(0 < latency < 10 * MINUTE_MS for (latency,) in rows_of(served.select("latency_ms")))
+
+
+def check_endpoint(spark, shop):
+    events = {row[0]: row[1:5] for row in records(live_sql.ACCEPTED_REQUESTS, shop)}
+    expected = {row[0]: (False, *[None] * 11) for row in records("FROM event_requests", shop)}
+    published = Counter()
+    for request_id, session, *answer in expected_answers(shop):
+        published[session] += 1
+        expected[request_id] = (True, *events[request_id], published[session], *answer)
+    expected = [(request_id, *row) for request_id, row in expected.items()]
+    assert_same_rows(live.event_endpoint_job(spark, shop).drop("latency_ms"), expected)
+
+
+def test_the_endpoint_logs_publishes_and_answers_each_request(spark, shop):
+    check_endpoint(spark, shop)
+
+
+def test_the_endpoint_survives_batching_restarts_and_failures(spark, awkward_shop, rough_ride):
+    check_endpoint(spark, awkward_shop)
 
 
 def test_a_backtest_credits_each_hit_to_the_model_that_answered_before(spark, shop):
@@ -246,6 +328,30 @@ def test_sessions_live_for_exactly_the_time_to_live_and_then_leave_the_state(spa
     assert rows_of(sessions.count_live_sessions(state, F.lit(at(3 * SESSION_TTL_MS)))) == [(1,)]
 
 
+def test_sessions_without_new_events_are_not_numbered_again(feed):
+    numbered = []
+    job = sessions.VisitJob(
+        "probe", lambda rows, _: numbered.append(rows_of(rows.select("msg_id"))), lambda rows: rows
+    )
+    job = feed(lambda messages, home, start=job.start: start(valid_events(messages), home))
+    job.send([event_message(1, 0, 7), event_message(2, 0, 8)])
+    job.send([event_message(3, 1, 8)])
+    assert numbered[1] == [(2,), (3,)] and job.remembered("probe", "msg_id") == [1, 2, 3]
+
+
+def test_a_cart_is_recorded_when_another_sessions_event_shows_that_it_expired(spark, feed):
+    steps = [(5, "carts"), (4, "carts"), (5, "orders"), (9, "orders"), (3, "carts"), (3, "carts")]
+    job = feed(carts.start_abandoned_carts)
+    job.send([event_message(number, 0, 7, *step) for number, step in enumerate(steps)])
+    job.send([event_message(10, SESSION_TTL_MS, 8)])
+    assert carts.read_abandoned_carts(spark, job.home).isEmpty()
+    job.send([event_message(11, SESSION_TTL_MS + 1, 8)])
+    assert rows_of(carts.read_abandoned_carts(spark, job.home)) == [
+        (7, at(0), at(SESSION_TTL_MS), [3, 4], True)
+    ]
+    assert job.remembered("abandoned-carts") == [8]
+
+
 def test_enriched_events_are_published_by_session_across_a_batch_of_bad_messages(feed):
     job = feed(sessions.start_enrichment)
     job.send([event_message(1, 0, 7)])
@@ -286,14 +392,76 @@ def test_ingest_publishes_what_it_accepts_and_explains_what_it_rejects(spark, fe
     ]
 
 
-def test_an_event_never_takes_a_prediction_of_the_same_instant_from_an_earlier_batch(feed):
-    def prediction(msg_id, ms, items):
-        return msg_id, "7", json.dumps({"session": 7, "predictions": {"clicks": items}}), at(ms)
+def test_consumers_see_each_request_once_and_in_order_after_an_outage_and_a_retry(
+    spark, feed, monkeypatch
+):
+    def requests(numbers: range) -> list[tuple]:
+        return [
+            event_message(100 - number, number, 7, aid=number // 5) for number in reversed(numbers)
+        ]
+
+    def consume() -> None:
+        for start in (sessions.start_session_state, alerts.start_click_fraud_alerts):
+            start(job.home.topic(ingest.EVENT_TOPIC).stream(spark), job.home).awaitTermination()
+
+    def unavailable(*_):
+        raise OSError("the topic is down on purpose")
+
+    def stop_afterwards(*arguments, log=ingest.log_requests):
+        log(*arguments)
+        raise RuntimeError("stopped on purpose")
+
+    job = feed(lambda messages, home: ingest.start_ingest(as_requests(messages), home))
+    with monkeypatch.context() as patch:
+        patch.setattr(FolderTopic, "publish", unavailable)
+        job.send(requests(range(12)))
+    assert ingest.read_ingested(spark, job.home).count() == 12
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(ingest, "log_requests", stop_afterwards)
+        job.send(requests(range(12, 40)))
+    consume()
+    job.send([])
+    consume()
+
+    state = sessions.read_session_state(spark, job.home)
+    assert rows_of(state.select("recent_aids")) == [([number // 5 for number in range(40)],)]
+    assert alerts.read_alerts(spark, job.home).count() == 8
 
+
+@pytest.mark.parametrize("events_ahead_by", [-2, 2])
+def test_evaluation_does_not_depend_on_which_topic_is_read_ahead(spark, feed, events_ahead_by):
+    step = 10 * MINUTE_MS
+    made = [[prediction(n, n * step, [n]) for n in numbers] for numbers in ([0, 1, 2], [3, 4], [6])]
+    seen = [
+        [event_message(n, n * step + 1, 7, aid=n) for n in numbers]
+        for numbers in ([0], [1, 2, 3], [5, 6])
+    ]
+    delay = [[]] * abs(events_ahead_by)
+    batches = zip(seen + delay, delay + made) if events_ahead_by > 0 else zip(
+        delay + seen, made + delay
+    )
+    job = feed(evaluation.start_click_evaluation, topics=2)
+    for events, predictions in batches:
+        job.send(events, predictions)
+    expected = [(0, [0]), (1, [1]), (2, [2]), (3, [3]), (5, [4]), (6, [6])]
+    assert rows_of(
+        evaluation.read_click_evaluation(spark, job.home).select("msg_id", "predicted_items")
+    ) == expected
+
+    job.send([heartbeat(9 * step)], [heartbeat(9 * step)])
+    published = [
+        (result["actual_aid"], result["hit"])
+        for _, result in job.published(evaluation.CLICK_RESULTS_TOPIC)
+    ]
+    assert published == [(aid, aid in items) for aid, items in expected]
+    assert job.remembered("click-evaluation") == [None, None]
+
+
+def test_an_event_never_takes_a_prediction_of_the_same_instant_from_an_earlier_batch(feed):
     job = feed(evaluation.start_click_evaluation, topics=2)
     job.send([], [prediction(1, 0, [1]), prediction(2, 1000, [2]), prediction(3, 1000, [3])])
     job.send([event_message(1, 1000, 7, aid=1)], [prediction(3, 1000, [3])])
-    job.send([event_message(2, 10**9 + 1000, 7, aid=3)], [])
+    job.send([event_message(2, 10**9 + 1000, 7, aid=3)], [heartbeat(2 * 10**9)])
     assert [result for _, result in job.published(evaluation.CLICK_RESULTS_TOPIC)] == [
         {"session": 7, "actual_aid": 1, "hit": True, "latency_s": 1.0},
         {"session": 7, "actual_aid": 3, "hit": True, "latency_s": 10**6},
@@ -316,6 +484,26 @@ def test_monitoring_counts_every_message_once(spark, awkward_shop, configured, b
     assert all(batches >= 1 and duration >= 0 for *_, batches, duration in summary)
 
 
+def test_monitoring_counts_messages_whose_progress_report_was_lost(spark, feed, monkeypatch):
+    job = feed(monitoring.LiveMonitoring)
+    with monkeypatch.context() as patch:
+        patch.setattr(monitoring.ProgressLog, "_write", lambda _: None)
+        job.send([event_message(number, number, 7) for number in range(5)])
+    job.send([(5, None, None, at(5))])
+    assert [row[1] for row in rows_of(monitoring.monitoring_summary(spark, job.home))] == [6, 6]
+
+    recent = monitoring.recent_progress(spark, job.home).where("input_rows > 0").orderBy(
+        "recency"
+    ).collect()
+    assert (
+        [(row.input_rows, row.batch_duration_ms is None) for row in recent]
+        == [(1, False)] * 2 + [(5, True)] * 2
+    )
+    assert recent[0].processed_rows_per_second == pytest.approx(
+        1000 / recent[0].batch_duration_ms, rel=0.2
+    )
+
+
 def test_monitoring_also_keeps_a_database_current(spark, feed):
     job, database = feed(monitoring.LiveMonitoring), Database.resolve(spark)
     job.home = replace(job.home, database=database)
@@ -332,6 +520,7 @@ def test_monitoring_also_keeps_a_database_current(spark, feed):
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     messages = frame(spark, [event_message(1, 0, 7)[1:3]], "key STRING, value STRING")
+    messages = messages.withColumn("origin", F.expr("struct(0 AS time, 0 AS id)"))
     home = StreamHome(str(tmp_path / "home"), interval="100 milliseconds")
     topic.publish(messages, 0)
     query = sessions.start_session_state(topic.stream(spark), home)
