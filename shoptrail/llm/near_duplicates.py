@@ -5,9 +5,10 @@ pass the sketch test, and is then confirmed on its full sets. A bucket's pairs a
 
 1. Each member is compared with the bucket's most central one. That joins a group of near copies,
    however large, with a few comparisons per member.
-2. Of the pairs that are left, only those between different groups can change the result. In a crowded
-   bucket, such as one that a shared passage fills, a member also drops out if too many of its shingles
-   occur in no other crowded document. The rest meet in a salted join that applies the sketch test.
+2. Of the pairs that are left, only those between different groups can change the result. They
+   meet in a salted join that applies the sketch test. Members of crowded buckets, such as a shared
+   passage fills, meet there by their rarest shingles instead, one of which any similar pair must
+   share (the prefix and position filters of Xiao et al., 2008).
 
 Both shortcuts are exact: they skip only pairs that are already connected or cannot be similar.
 """
@@ -21,10 +22,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.execution import materialize, run_together
-from shoptrail.llm.batches import slices
+from shoptrail.llm.batches import bounds_of, owners, slices
 from shoptrail.llm.components import connected_components
 from shoptrail.llm.minhash import MinHash
 from shoptrail.llm.tables import first_rows, lookup_table, salt_key, store_and_sum, texts_by_id
+from shoptrail.operators.ordering import union_all
 
 
 def _with_both(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -48,7 +50,9 @@ def _confirmed(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataF
         @lru_cache(maxsize=8)
         def shingles(text: bytes) -> set[tuple]:
             words = text.lower().split()
-            return set(zip(*(words[shift:] for shift in range(min(minhash.shingle_words, len(words))))))
+            return set(
+                zip(*(words[shift:] for shift in range(min(minhash.shingle_words, len(words)))))
+            )
 
         def similar(first: pa.Scalar, second: pa.Scalar) -> bool:
             first, second = shingles(first.as_py()), shingles(second.as_py())
@@ -64,15 +68,19 @@ def _confirmed(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataF
     return pairs.mapInArrow(confirm, "first BIGINT, second BIGINT")
 
 
+def _in_shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries whose ``bucket`` holds several documents, with its ``size``."""
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return entries.join(materialize(sizes, "bucket-sizes"), "bucket")
+
+
 def _bucket_members(sets: DataFrame) -> DataFrame:
     """``bucket, doc_id, size, company`` for buckets of several documents.
 
     ``company`` sums the sizes of all of a document's buckets. It is greatest for the document that
     agrees with its group in most bands, which is usually the one that the others were copied from.
     """
-    entries = sets.select("doc_id", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = entries.join(materialize(sizes, "bucket-sizes"), "bucket")
+    members = _in_shared_buckets(sets.select("doc_id", F.explode("buckets").alias("bucket")))
     company = F.sum("size").over(Window.partitionBy("doc_id"))
     return materialize(members.withColumn("company", company), "bucket-members")
 
@@ -94,55 +102,83 @@ def _suspects(members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFram
     return materialize(found.select("doc_id", "n_shingles", "sketch", "text"), "suspects")
 
 
-def _unshared_shingles(documents: DataFrame, minhash: MinHash) -> DataFrame:
-    """``doc_id, unshared``: how many of a document's shingles none of the other documents has."""
+def _rare_shingle_buckets(documents: DataFrame, minhash: MinHash) -> DataFrame:
+    """``bucket, doc_id, shareable``, with each document's rarest shared shingles as its buckets.
 
-    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    If a shingle is the rarest that two documents have in common, they share at most that one and
+    the commoner ones. Their number is ``shareable``; where it is too small, the shingle is no
+    bucket.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = minhash.shingle_sets(batch["text"])
-            doc_ids = np.repeat(batch["doc_id"].to_numpy(), [len(own) for own in sets])
-            shingles, firsts, counts = np.unique(np.concatenate(sets), True, return_counts=True)
-            yield pa.record_batch(
-                {"shingle": shingles.view(np.int64), "doc_id": doc_ids[firsts], "count": counts}
-            )
+            rows = batch.drop_columns("text").take(owners(bounds_of([len(own) for own in sets])))
+            yield rows.append_column("bucket", pa.array(np.concatenate(sets).view(np.int64)))
 
-    partial = documents.select("doc_id", "text").mapInArrow(
-        holders, "shingle BIGINT, doc_id BIGINT, count BIGINT"
+    entries = documents.select("doc_id", "n_shingles", "text").mapInArrow(
+        list_shingles, "doc_id BIGINT, n_shingles BIGINT, bucket BIGINT"
+    )
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("size"), "bucket")
+    return (
+        _in_shared_buckets(entries)
+        .withColumn("shareable", F.row_number().over(commonest_first))
+        .where(100.0 * F.col("shareable") >= minhash.percent * F.col("n_shingles"))
+        .select("bucket", "doc_id", "shareable")
     )
-    counts = partial.groupBy("shingle").agg(F.sum("count").alias("count"), F.min("doc_id").alias("doc_id"))
-    return counts.where("count = 1").groupBy("doc_id").agg(F.count("*").alias("unshared"))
 
 
 def _undecided(others: DataFrame, groups: DataFrame) -> tuple[DataFrame, int]:
-    """``bucket, doc_id, size, group`` in the buckets that still hold several groups, and their count."""
+    """``bucket, doc_id, size, group`` in buckets that hold several groups, and their count."""
     labelled = others.where("size > 2").join(groups, "doc_id", "left")
-    labelled = labelled.select("bucket", "doc_id", "size", F.coalesce("component_id", "doc_id").alias("group"))
+    labelled = labelled.select(
+        "bucket", "doc_id", "size", F.coalesce("component_id", "doc_id").alias("group")
+    )
     mixed = labelled.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed"))
     mixed = materialize(mixed.where("mixed").select("bucket"), "mixed-buckets")
     return store_and_sum(labelled.join(mixed, "bucket"), "undecided")
 
 
-def _contenders(undecided: DataFrame, suspects: DataFrame, minhash: MinHash, crowd: int) -> DataFrame:
-    """The undecided members that could have a partner, with the most shingles they can share."""
-    crowded = F.col("size") > crowd
-    in_crowds = suspects.join(undecided.where(crowded), "doc_id", "semi")
-    rows = undecided.join(suspects.drop("text"), "doc_id")
-    rows = rows.join(_unshared_shingles(in_crowds, minhash), "doc_id", "left")
-    shareable = F.col("n_shingles") - F.coalesce(F.when(crowded, F.col("unshared")), F.lit(0))
-    rows = rows.select("bucket", "doc_id", "group", "n_shingles", "sketch", shareable.alias("shareable"))
-    return materialize(rows.where(f"100 * shareable >= {minhash.percent} * n_shingles"), "contenders")
+def _contenders(
+    undecided: DataFrame, suspects: DataFrame, minhash: MinHash, crowd: int
+) -> DataFrame:
+    """``bucket, doc_id, group, n_shingles, sketch, shareable``, with crowded buckets replaced."""
+    is_crowded = F.col("size") > crowd
+    documents = undecided.groupBy("doc_id", "group").agg(F.bool_or(is_crowded).alias("in_crowd"))
+    documents = materialize(documents.join(suspects, "doc_id"), "undecided-documents")
+    entries = undecided.where(~is_crowded).select("bucket", "doc_id")
+    entries = union_all([entries, _rare_shingle_buckets(documents.where("in_crowd"), minhash)])
+    entries = entries.join(documents.drop("text", "in_crowd"), "doc_id")
+    shareable = F.coalesce("shareable", "n_shingles")
+    return materialize(entries.withColumn("shareable", shareable), "contenders")
 
 
 def _pairs_across_groups(contenders: DataFrame, minhash: MinHash, part_rows: int) -> DataFrame:
-    """The plausible pairs that share a bucket but not a group."""
-    groups = contenders.groupBy("bucket", "group").count()
-    plans = groups.groupBy("bucket").agg(
+    """The plausible pairs that share a bucket but not a group.
+
+    One side of the join lacks the bucket's largest group. ``reach`` is the size of the largest set
+    that a member could be similar to; whoever is out of the other side's reach stays out of the
+    join.
+    """
+    reach = F.expr(f"shareable * {100 + minhash.percent} div {minhash.percent} - n_shingles")
+    groups = contenders.groupBy("bucket", "group").agg(
+        F.count("*").alias("count"), F.min("n_shingles").alias("smallest")
+    )
+    buckets = groups.groupBy("bucket").agg(
         F.max(F.struct("count", "group"))["group"].alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / part_rows).alias("outsider_parts"),
+        F.min("smallest").alias("smallest"),
         F.ceil(F.sum("count") / part_rows).alias("member_parts"),
     )
-    members = contenders.join(materialize(plans.where("outsider_parts > 0"), "bucket-plans"), "bucket")
-    outsiders = members.where("group != largest")
+    members = materialize(
+        contenders.join(materialize(buckets, "bucket-groups"), "bucket"), "members"
+    )
+    outsiders = members.where((F.col("group") != F.col("largest")) & (reach >= F.col("smallest")))
+    plans = outsiders.groupBy("bucket").agg(
+        F.ceil(F.count("*") / part_rows).alias("outsider_parts"), F.max(reach).alias("widest_reach")
+    )
+    plans = materialize(plans, "bucket-plans")
+    outsiders = outsiders.join(plans, "bucket")
+    members = members.join(plans, "bucket").where("n_shingles <= widest_reach")
     a = salt_key(outsiders, "bucket", "doc_id", "outsider_parts", "member_parts").alias("a")
     b = salt_key(members, "bucket", "doc_id", "member_parts", "outsider_parts").alias("b")
     once = F.expr("b.group = b.largest OR a.group < b.group")
@@ -151,7 +187,9 @@ def _pairs_across_groups(contenders: DataFrame, minhash: MinHash, part_rows: int
     return pairs.select(F.greatest(*ids).alias("first"), F.least(*ids).alias("second")).distinct()
 
 
-def _group_sets(sets: DataFrame, texts: DataFrame, minhash: MinHash, crowd: int, part_rows: int) -> DataFrame:
+def _group_sets(
+    sets: DataFrame, texts: DataFrame, minhash: MinHash, crowd: int, part_rows: int
+) -> DataFrame:
     """``doc_id, component_id`` of the distinct sets that are linked to a smaller id."""
     members = _bucket_members(sets)
     others, suspects = run_together(
@@ -165,7 +203,9 @@ def _group_sets(sets: DataFrame, texts: DataFrame, minhash: MinHash, crowd: int,
     undecided, count = _undecided(others, groups)
     if not count:
         return groups
-    pairs = _pairs_across_groups(_contenders(undecided, suspects, minhash, crowd), minhash, part_rows)
+    pairs = _pairs_across_groups(
+        _contenders(undecided, suspects, minhash, crowd), minhash, part_rows
+    )
     links, count = store_and_sum(_confirmed(pairs, suspects, minhash), "links")
     return connected_components(groups.union(links)) if count else groups
 
@@ -180,8 +220,9 @@ def find_near_duplicates(
     beyond which a bucket is crowded and ``part_rows`` the size of its salted parts; neither changes
     the result.
 
-    A null text or one without words has no shingles and is linked with nothing. Rows without an id are
-    left out. Rows that share an id are one document, with the text of the smallest ``xxhash64``.
+    A null text or one without words has no shingles and is linked with nothing. Rows without an id
+    are left out. Rows that share an id are one document, with the text of the smallest
+    ``xxhash64``.
     """
     texts = texts_by_id(documents).withColumn("text_hash", F.xxhash64("text"))
     sketched = materialize(first_rows(minhash.sketch(texts), ["doc_id"], ["text_hash"]), "sketches")
@@ -191,7 +232,10 @@ def find_near_duplicates(
     component = F.coalesce("component_id", "doc_id")
     of_set = sets.join(groups, "doc_id", "left").select("digest", component.alias("component_id"))
     return sketched.join(of_set, "digest", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
+        "doc_id",
+        "n_shingles",
+        component.alias("component_id"),
+        (component == F.col("doc_id")).alias("kept"),
     )
 
 

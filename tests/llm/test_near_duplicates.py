@@ -78,6 +78,22 @@ def test_large_groups_and_shared_passages_take_few_comparisons(spark, compared):
     assert compared[0] < 2 * len(found) and not any(compared[1:])
 
 
+def test_documents_just_outside_a_large_group_are_not_compared_with_all_its_members(
+    spark, compared
+):
+    def with_edits(number: int, places: range) -> str:
+        return " ".join(
+            f"e{number}" if place in places else word for place, word in enumerate(base)
+        )
+
+    base = prose(150, 0)
+    inside = [with_edits(number, range(10 + number % 100, 140, 200)) for number in range(600)]
+    outside = [with_edits(number, range(10 + number % 20, 130, 30)) for number in range(600, 900)]
+    found = rows_of(find_near_duplicates(documents(spark, inside + outside)))
+    assert [row[2] for row in found] == [0] * 600 + list(range(600, 900))
+    assert sum(compared[1:]) < len(inside) * len(outside) / 50
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert find_near_duplicates(documents(spark, [])).isEmpty()
 
@@ -85,10 +101,16 @@ def test_an_empty_table_has_no_groups(spark):
 def test_odd_sketches_estimate_high_similarities_closely(spark):
     minhash, lengths = MinHash(shingle_words=1), [1000, 990, 950, 900, 800, 600]
     texts = [" ".join(prose(1000, seed)[:length]) for seed in range(30) for length in lengths]
-    sketches = minhash.sketch(documents(spark, texts)).selectExpr("doc_id", "doc_id div 6 AS family", "sketch")
-    pairs = sketches.join(sketches.where("doc_id % 6 = 0").selectExpr("family", "sketch AS whole"), "family")
+    sketches = minhash.sketch(documents(spark, texts)).selectExpr(
+        "doc_id", "doc_id div 6 AS family", "sketch"
+    )
+    pairs = sketches.join(
+        sketches.where("doc_id % 6 = 0").selectExpr("family", "sketch AS whole"), "family"
+    )
     both = F.col("sketch"), F.col("whole")
-    measured = pairs.select("doc_id", minhash.similarity(*both).alias("j"), minhash.distance(*both).alias("d"))
+    measured = pairs.select(
+        "doc_id", minhash.similarity(*both).alias("j"), minhash.distance(*both).alias("d")
+    )
     _, estimates, distances = np.array(rows_of(measured)).T.reshape(3, 30, 6)
     errors = np.sqrt(((estimates - np.array(lengths) / 1000) ** 2).mean(axis=0))
     assert (errors[:5] <= [0, 0.005, 0.011, 0.016, 0.027]).all()
