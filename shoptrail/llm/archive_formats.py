@@ -45,7 +45,9 @@ def sha1_base32(content: bytes) -> str:
 def gzip_members(content: bytes, level: int = 6) -> bytes:
     """Content as gzip members that can be concatenated with others, ending in ``MEMBER_END``."""
     starts = range(0, len(content), _MEMBER_BYTES)
-    return b"".join(zlib.compress(content[at : at + _MEMBER_BYTES], level, wbits=31) for at in starts)
+    return b"".join(
+        zlib.compress(content[at : at + _MEMBER_BYTES], level, wbits=31) for at in starts
+    )
 
 
 def _open(content: bytes) -> BinaryIO:
@@ -70,7 +72,7 @@ def _split_http(block: bytes) -> tuple[bytes, bytes]:
 
 
 def _equivalent_record(header: re.Match, block: bytes, place: str) -> Record:
-    """The WARC record for an ARC record. The same record at the same place always gets the same id."""
+    """The WARC record for an ARC record. Its id depends on the record and its place alone."""
     date = header["date"].decode()
     block_digest = sha1_base32(block)
     fields = {

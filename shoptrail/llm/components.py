@@ -23,7 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     moved = True
     while moved:
         parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")), "parents")
-        with_parents = edges.join(parents, "high").join(parents.toDF("low", "low_parent"), "low", "left")
+        with_parents = edges.join(parents, "high").join(
+            parents.toDF("low", "low_parent"), "low", "left"
+        )
         first = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent"))
         second = F.coalesce("low_parent", "low")
         rewired = with_parents.where(first != second).groupBy(

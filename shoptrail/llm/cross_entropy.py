@@ -1,19 +1,20 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
 A target and a background bigram model are counted, the first over chosen documents and the second
-over all. They share one vocabulary, the words that the target has at least twice, and one smoothing::
+over all. They share one vocabulary, the words that the target has at least twice, and one
+smoothing::
 
     P(w | v) = (count(v w) + prior * P(w)) / (count(v) + prior)
     P(w)     = (count(w) + 1) / (tokens + vocabulary size)
 
 The background's counts are scaled down to the target's size, so that both lean on their counts
-equally. A token's own occurrence is left out of the counts that score it; otherwise each model would
-only reward the documents that it has memorised.
+equally. A token's own occurrence is left out of the counts that score it; otherwise each model
+would only reward the documents that it has memorised.
 
-A token's loss is the sum of a term for its word and a term for its bigram, and the latter is zero for
-a bigram that occurs once. So both models are one table of features with their losses, and scoring is a
-join with it. The most frequent features travel with the tasks, which also keeps hot keys out of that
-join.
+A token's loss is the sum of a term for its word and a term for its bigram, and the latter is zero
+for a bigram that occurs once. So both models are one table of features with their losses, and
+scoring is a join with it. The most frequent features travel with the tasks, which also keeps hot
+keys out of that join.
 """
 
 from collections.abc import Iterator
@@ -50,7 +51,7 @@ _LOSSES = ("background", "inside_target", "outside_target")
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct words, each occurrence as an index into them, and each text's bounds."""
+    """The distinct words' hashes, occurrences as indices into them, and each text's bounds."""
     words, bounds = split_words(texts, _SEPARATORS)
     return fingerprints(words.dictionary).view(np.int64), words.indices.to_numpy(), bounds
 
@@ -64,9 +65,13 @@ def _vocabulary(target: DataFrame, min_count: int) -> tuple[DataFrame, int]:
             yield pa.record_batch({"word": words, "count": np.bincount(occurrences)})
 
     counts = target.select("text").mapInArrow(count, "word BIGINT, count BIGINT")
-    counts = counts.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    counts = counts.groupBy("word").agg(F.sum("count").alias("count")).where(
+        F.col("count") >= min_count
+    )
     ranked = with_total_before(counts, [F.desc("count"), "word"], 1, "rank")
-    return store_and_sum(ranked.select("word", (F.col("rank") + _FIRST_WORD).alias("id")), "vocabulary")
+    return store_and_sum(
+        ranked.select("word", (F.col("rank") + _FIRST_WORD).alias("id")), "vocabulary"
+    )
 
 
 def _as_ids(texts: DataFrame, vocabulary: DataFrame, size: int, shipped: int) -> DataFrame:
@@ -88,7 +93,9 @@ def _as_ids(texts: DataFrame, vocabulary: DataFrame, size: int, shipped: int) ->
             words, occurrences, bounds = _word_hashes(batch["text"])
             ranks = common.get_indexer(words)
             rare = dict(zip(*(field.to_pylist() for field in batch["rare"].flatten().flatten())))
-            ids = np.where(ranks < 0, pd.Series(words).map(rare).fillna(_UNKNOWN), ranks + _FIRST_WORD)
+            ids = np.where(
+                ranks < 0, pd.Series(words).map(rare).fillna(_UNKNOWN), ranks + _FIRST_WORD
+            )
             ids = np.insert(ids.astype(np.int32)[occurrences], bounds[1:], _BOUNDARY)
             ids = byte_runs(ids, bounds + np.arange(len(bounds)))
             yield batch.select(["doc_id", "in_target"]).append_column("ids", ids)
@@ -96,14 +103,18 @@ def _as_ids(texts: DataFrame, vocabulary: DataFrame, size: int, shipped: int) ->
     if size > shipped:
         wanted = texts.mapInArrow(uncommon_words, "doc_id BIGINT, word BIGINT")
         rare = wanted.join(vocabulary.where(~is_common), "word").groupBy("doc_id")
-        texts = texts.join(rare.agg(F.collect_set(F.struct("word", "id")).alias("rare")), "doc_id", "left")
+        texts = texts.join(
+            rare.agg(F.collect_set(F.struct("word", "id")).alias("rare")), "doc_id", "left"
+        )
     else:
         texts = texts.withColumn("rare", F.lit(None).cast("ARRAY<STRUCT<word BIGINT, id BIGINT>>"))
-    return materialize(texts.mapInArrow(translate, "doc_id BIGINT, in_target BOOLEAN, ids BINARY"), "word-ids")
+    return materialize(
+        texts.mapInArrow(translate, "doc_id BIGINT, in_target BOOLEAN, ids BINARY"), "word-ids"
+    )
 
 
 def _features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The word feature and the bigram feature of every token, and each document's bounds in them."""
+    """The word and the bigram feature of every token, and each document's bounds in them."""
     data, bounds = raw_bytes(batch["ids"])
     ids = data.view(np.int32).astype(np.int64)
     bigrams = (np.roll(ids, 1) + 1) * _WORD_FEATURES + ids
@@ -115,7 +126,9 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         features, bounds = _features(batch)
         distinct, background = np.unique(features, return_counts=True)
         chosen = np.repeat(batch["in_target"].to_numpy(zero_copy_only=False), np.diff(bounds))
-        target = np.bincount(np.searchsorted(distinct, np.sort(features[chosen])), minlength=len(distinct))
+        target = np.bincount(
+            np.searchsorted(distinct, np.sort(features[chosen])), minlength=len(distinct)
+        )
         yield pa.record_batch({"feature": distinct, "target": target, "count": background})
 
 
@@ -124,7 +137,9 @@ def _loss(count: str, tokens: int, own: int, scale: float, prior: float, size: i
 
     Every token is predicted once and is a context once, so a word's feature pays for both.
     """
-    feature, word = (F.greatest(F.col(name) - own, F.lit(0)) * scale for name in (count, f"word_{count}"))
+    feature, word = (
+        F.greatest(F.col(name) - own, F.lit(0)) * scale for name in (count, f"word_{count}")
+    )
     expected = prior * (word + 1) / (max(tokens - own, 0) * scale + size)
     bits = F.when(F.col("feature") < _WORD_FEATURES, F.log2((word + prior) / expected))
     return F.rint(bits.otherwise(-F.log2(1 + feature / expected)) / _LOSS_UNIT).cast("int")
@@ -133,12 +148,16 @@ def _loss(count: str, tokens: int, own: int, scale: float, prior: float, size: i
 def _fit(sequences: DataFrame, size: int, prior: float) -> DataFrame:
     """``feature, count`` and the three losses of every feature that has any."""
     counts = sequences.mapInArrow(_count_features, "feature BIGINT, target BIGINT, count BIGINT")
-    counts = counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("target", "count")))
+    counts = counts.groupBy("feature").agg(
+        *(F.sum(name).alias(name) for name in ("target", "count"))
+    )
     is_word = F.col("feature") < _WORD_FEATURES
     counts = materialize(counts.where(is_word | (F.col("count") > 1)), "ngram-counts")
 
     words = counts.where(is_word).toDF("word", "word_target", "word_count")
-    target, everything = (total or 0 for total in words.groupBy().sum("word_target", "word_count").first())
+    target, everything = (
+        total or 0 for total in words.groupBy().sum("word_target", "word_count").first()
+    )
     losses = (
         _loss("count", everything, 1, target / everything if target else 1.0, prior, size),
         _loss("target", target, 1, 1.0, prior, size),
@@ -170,9 +189,13 @@ def _document_losses(sequences: DataFrame, model: DataFrame, shipped: int) -> Da
         for batch in slices(batches, "ids"):
             features, bounds = _features(batch)
             rows = common.get_indexer(features)
-            batch = batch.drop_columns("ids").append_column("n_tokens", pa.array(np.diff(bounds) // 2))
+            batch = batch.drop_columns("ids").append_column(
+                "n_tokens", pa.array(np.diff(bounds) // 2)
+            )
             for name, loss in losses.items():
-                batch = batch.append_column(name, pa.array(np.add.reduceat(loss[rows], bounds[:-1], dtype="i8")))
+                batch = batch.append_column(
+                    name, pa.array(np.add.reduceat(loss[rows], bounds[:-1], dtype="i8"))
+                )
             yield batch
 
     def rare_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +214,9 @@ def _document_losses(sequences: DataFrame, model: DataFrame, shipped: int) -> Da
     )
     target = F.when(F.col("in_target"), F.col("inside_target")).otherwise(F.col("outside_target"))
     return terms.groupBy("doc_id", "in_target").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum(target).alias("target"), F.sum("background").alias("background")
+        F.sum("n_tokens").alias("n_tokens"),
+        F.sum(target).alias("target"),
+        F.sum("background").alias("background"),
     )
 
 
@@ -204,14 +229,15 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """``doc_id, in_target, n_tokens, target_entropy, background_entropy, score`` for all documents.
 
-    ``target`` lists the ``doc_id`` of the documents that stand for the wanted kind of text. Entropies
-    are bits per token, and ``score`` is the first less the second: the lower, the more like the
-    target. Words end at ASCII white space and sentence punctuation, and A-Z count as a-z. At most
-    ``shipped_features`` words or features pass through this process; that does not change the result.
+    ``target`` lists the ``doc_id`` of the documents that stand for the wanted kind of text.
+    Entropies are bits per token, and ``score`` is the first less the second: the lower, the more
+    like the target. Words end at ASCII white space and sentence punctuation, and A-Z count as a-z.
+    At most ``shipped_features`` words or features pass through this process; that does not change
+    the result.
 
-    The end of a document is a token, so a null or empty text has one. Rows without an id are left out.
-    Rows that share an id are all counted, and scored together as one document. With an empty target
-    every word is unknown.
+    The end of a document is a token, so a null or empty text has one. Rows without an id are left
+    out. Rows that share an id are all counted, and scored together as one document. With an empty
+    target every word is unknown.
     """
     chosen = target.select("doc_id").distinct().withColumn("in_target", F.lit(True))
     texts = texts_by_id(documents).join(lookup_table(chosen, "target-ids", 16), "doc_id", "left")
@@ -220,7 +246,9 @@ def cross_entropy_difference(
     if size + _FIRST_WORD >= 2**31:
         raise ValueError(f"{size} words are too many for 32-bit ids; raise min_count")
     sequences = _as_ids(texts, vocabulary, size, shipped_features)
-    losses = _document_losses(sequences, _fit(sequences, size + _FIRST_WORD, prior), shipped_features)
+    losses = _document_losses(
+        sequences, _fit(sequences, size + _FIRST_WORD, prior), shipped_features
+    )
 
     per_token = _LOSS_UNIT / F.col("n_tokens")
     return losses.select(

@@ -82,7 +82,7 @@ def _bucket(rows: np.ndarray, table_size: int) -> np.ndarray:
 
 
 def _keys(rows: np.ndarray, table_size: int) -> np.ndarray:
-    """Each row's bucket in the high half, and a hash of the words before its last block in the low."""
+    """Each row's bucket in the high half, and a hash of its earlier words in the low."""
     prefixes = chain_hashes(rows[:, :-_BLOCK_WORDS].T) >> np.uint64(32)
     return _bucket(rows, table_size) << np.uint64(32) | prefixes
 
@@ -110,7 +110,9 @@ def _covered_spans(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) ->
     opens = starts >= np.concatenate([[0], reach])[:-1]
     starts, ends = starts[opens], reach[np.roll(opens, -1)]
     rows = np.searchsorted(bounds, starts, side="right") - 1
-    spans = pa.StructArray.from_arrays([starts - bounds[rows], ends - bounds[rows]], ["start", "end"])
+    spans = pa.StructArray.from_arrays(
+        [starts - bounds[rows], ends - bounds[rows]], ["start", "end"]
+    )
     return _lists(rows, spans, len(bounds) - 1)
 
 
@@ -118,11 +120,14 @@ def _search(texts: DataFrame, windows: pa.Table) -> DataFrame:
     """``doc_id, n_words, spans, item_ids`` of each row, for one group of windows."""
     words, items = (windows[name].combine_chunks() for name in ("words", "item_ids"))
     coded = words.flatten().dictionary_encode()
-    vocabulary, numbers = coded.dictionary.cast(pa.binary()), coded.indices.to_numpy().astype(np.uint32)
+    vocabulary, numbers = (
+        coded.dictionary.cast(pa.binary()), coded.indices.to_numpy().astype(np.uint32)
+    )
     widths = pc.list_value_length(words).to_numpy()
     tables = [
         _Patterns.of(
-            numbers[np.repeat(widths, widths) == width].reshape(-1, width), np.flatnonzero(widths == width)
+            numbers[np.repeat(widths, widths) == width].reshape(-1, width),
+            np.flatnonzero(widths == width),
         )
         for width in np.unique(widths)
     ]
@@ -146,7 +151,9 @@ def _search(texts: DataFrame, windows: pa.Table) -> DataFrame:
                     "doc_id": batch["doc_id"],
                     "n_words": np.diff(bounds),
                     "spans": _covered_spans(starts[within], ends[within], bounds),
-                    "item_ids": _lists(hits["row"].to_numpy(), hits["item"].combine_chunks(), len(batch)),
+                    "item_ids": _lists(
+                        hits["row"].to_numpy(), hits["item"].combine_chunks(), len(batch)
+                    ),
                 }
             )
 
@@ -161,7 +168,9 @@ def _merged(spans: Column) -> Column:
     """Spans in order, with those that overlap or touch joined into one."""
     starts, ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
     gaps = F.zip_with(
-        F.array_prepend(ends, -1), starts, lambda end, start: F.struct(end.alias("end"), start.alias("start"))
+        F.array_prepend(ends, -1),
+        starts,
+        lambda end, start: F.struct(end.alias("end"), start.alias("start")),
     )
     gaps = F.filter(gaps, lambda gap: gap.start.isNull() | (gap.end < gap.start))
     return F.zip_with(
@@ -176,16 +185,17 @@ def find_benchmark_passages(
 ) -> DataFrame:
     """``doc_id, n_words, n_hit, spans, item_ids`` for the ``doc_id, text`` of documents.
 
-    A window is ``window_words`` consecutive words of an item of ``benchmark`` (``item_id, text``), or
-    all the words of a shorter item; A-Z count as a-z. ``spans`` are the half-open ranges of word
+    A window is ``window_words`` consecutive words of an item of ``benchmark`` (``item_id, text``),
+    or all the words of a shorter item; A-Z count as a-z. ``spans`` are the half-open ranges of word
     positions that occurrences of windows cover, and ``n_hit`` is their total length. ``item_ids``
     lists the items with an occurring window, as sorted strings.
 
-    Windows travel to the tasks in groups of about ``group_bytes``. A larger benchmark takes one scan
-    of the corpus per group, with the same result.
+    Windows travel to the tasks in groups of about ``group_bytes``. A larger benchmark takes one
+    scan of the corpus per group, with the same result.
 
     A null text has no words, and an item without words matches nothing. An item without an id makes
-    hits but is not listed. Documents without an id are left out, and rows that share one are merged.
+    hits but is not listed. Documents without an id are left out, and rows that share one are
+    merged.
     """
     size = F.octet_length(F.concat_ws(" ", "words", "item_ids")) + 8 * F.size("words")
     windows, total = store_and_sum(_windows(benchmark, window_words), "benchmark-windows", size)

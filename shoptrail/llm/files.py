@@ -11,8 +11,8 @@ def write_records(records: DataFrame, folder: str, last_byte: str) -> None:
 
     All rows of a file must be in one partition. Its records follow each other in order of
     ``position`` with nothing between them, and each must end in ``last_byte``: Spark's text writer
-    passes bytes through and supplies that one as its line end. Its commit protocol makes sure that a
-    failed or repeated task leaves no trace.
+    passes bytes through and supplies that one as its line end. Its commit protocol makes sure that
+    a failed or repeated task leaves no trace.
     """
     body = F.expr("substring(record, 1, length(record) - 1)").cast("string")
     ordered = records.sortWithinPartitions("file", "position").select("file", body.alias("value"))

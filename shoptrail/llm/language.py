@@ -1,8 +1,9 @@
 """Language identification by words first, backing off to ever shorter character n-grams.
 
-The method is HeLI (Jauhiainen, Lindén and Jauhiainen, 2016). A word that any language knows is scored
-by its log frequency in each. Any other word is scored by the mean over its known n-grams of the
-greatest length at which it has some. A language that lacks a feature pays a fixed penalty for it.
+The method is HeLI (Jauhiainen, Lindén and Jauhiainen, 2016). A word that any language knows is
+scored by its log frequency in each. Any other word is scored by the mean over its known n-grams of
+the greatest length at which it has some. A language that lacks a feature pays a fixed penalty for
+it.
 
 A word is a run of Unicode letters and their marks, in lower case.
 """
@@ -62,14 +63,18 @@ def _training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     rows = rows.withColumn("draw", F.xxhash64("text"))
     drawn = first_rows(rows.select(key).distinct(), ["lang"], ["draw"], per_language)
-    sample = first_rows(rows.join(lookup_table(drawn, "language-sample", 32), key, "semi"), key, key)
+    sample = first_rows(
+        rows.join(lookup_table(drawn, "language-sample", 32), key, "semi"), key, key
+    )
     return sample.select("lang", F.make_valid_utf8("text").alias("text"))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words, occurrences, bounds = _words(batch["text"])
-        found = pa.table({"lang": batch["lang"].take(owners(bounds)), "word": words.take(occurrences)})
+        found = pa.table(
+            {"lang": batch["lang"].take(owners(bounds)), "word": words.take(occurrences)}
+        )
         counts = found.group_by(["lang", "word"], use_threads=False).aggregate([([], "count_all")])
         yield from counts.rename_columns({"count_all": "count"}).to_batches()
 
@@ -102,16 +107,24 @@ def learn_languages(
         .select("lang", size, F.left("stretch", size).alias("feature"), "count")
         .where(F.col("feature") != " ")
     )
-    whole = words.select("lang", F.lit(_WORD).alias("size"), F.col("word").alias("feature"), "count")
-    counts = ngrams.union(whole).groupBy("lang", "size", "feature").agg(F.sum("count").alias("count"))
+    whole = words.select(
+        "lang", F.lit(_WORD).alias("size"), F.col("word").alias("feature"), "count"
+    )
+    counts = ngrams.union(whole).groupBy("lang", "size", "feature").agg(
+        F.sum("count").alias("count")
+    )
     total = F.sum("count").over(Window.partitionBy("lang", "size"))
-    shares = counts.select("lang", "size", "feature", F.log10(F.col("count") / total).alias("log_frequency"))
-    return first_rows(shares, ["lang", "size"], [F.desc("log_frequency"), "feature"], features_per_table)
+    shares = counts.select(
+        "lang", "size", "feature", F.log10(F.col("count") / total).alias("log_frequency")
+    )
+    return first_rows(
+        shares, ["lang", "size"], [F.desc("log_frequency"), "feature"], features_per_table
+    )
 
 
 @dataclass(frozen=True)
 class _Table:
-    """The features of one size, with what each gains over the penalty in the languages that have it."""
+    """The features of one size, with what each gains over the penalty in its languages."""
 
     keys: pd.Index
     bounds: np.ndarray
@@ -125,7 +138,7 @@ class _Table:
         return cls(pd.Index(distinct), bounds_of(sizes), languages[order], gains[order])
 
     def score(self, keys: np.ndarray, words: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """Add each word's mean over its known features to ``scores``, and tell which words had any."""
+        """Add each word's mean over its known features to ``scores``, and tell which had any."""
         rows = self.keys.get_indexer(keys)
         words, rows = words[rows >= 0], rows[rows >= 0]
         known = np.bincount(words, minlength=scores.shape[1])
@@ -144,7 +157,7 @@ class LanguageIdentifier:
 
     @classmethod
     def load(cls, model: DataFrame, penalty: float = 7.0, max_features: int = 5_000_000) -> Self:
-        """Fetch a model of at most ``max_features`` rows. ``penalty`` is a negative log10 frequency."""
+        """Fetch a model of at most ``max_features`` rows. ``penalty`` is in powers of ten."""
         rows = model.limit(max_features + 1).toArrow().combine_chunks()
         if len(rows) > max_features:
             raise ValueError(f"The model has over {max_features} features; keep fewer per table")
@@ -182,20 +195,25 @@ class LanguageIdentifier:
             words, occurrences, bounds = _words(texts)
             worded = np.flatnonzero(np.diff(bounds))
             totals = np.array(
-                [np.add.reduceat(row[occurrences], bounds[worded]) for row in self._score_words(words)]
+                [
+                    np.add.reduceat(row[occurrences], bounds[worded])
+                    for row in self._score_words(words)
+                ]
             )
             behind = (totals - totals.max(axis=0)) / np.sqrt(np.diff(bounds)[worded])
             labels[worded] = np.array(self.languages, object)[totals.argmax(axis=0)]
             confidence[worded] = 1 / (10**behind).sum(axis=0)
-        return pa.StructArray.from_arrays([pa.array(labels, pa.string()), confidence], ["lang", "score"])
+        return pa.StructArray.from_arrays(
+            [pa.array(labels, pa.string()), confidence], ["lang", "score"]
+        )
 
     def predict(self, text: Column | str) -> Column:
         """A struct ``lang, score`` for a whole text.
 
-        ``score`` is the winner's share of the likelihood, with n words weighing as much as the square
-        root of n independent ones. Ties go to the language that sorts first, so a text in an unknown
-        script gets that one, with one over the number of languages. A null text or one without a
-        letter is ``und`` with 0, and so is every text if the model is empty.
+        ``score`` is the winner's share of the likelihood, with n words weighing as much as the
+        square root of n independent ones. Ties go to the language that sorts first, so a text in an
+        unknown script gets that one, with one over the number of languages. A null text or one
+        without a letter is ``und`` with 0, and so is every text if the model is empty.
         """
 
         @F.arrow_udf("lang STRING, score DOUBLE")

@@ -1,9 +1,9 @@
 """MinHash samples of word shingles, as band keys and as an odd sketch.
 
 An odd sketch (Mitzenmacher, Pagh and Pham, 2014) is a bitmap in which every sample flips one bit.
-Samples that two documents share cancel in the XOR of their sketches, so its population count depends
-only on the few samples in which similar documents differ. One bit per sample thus estimates a high
-similarity about as well as hundreds of whole samples would.
+Samples that two documents share cancel in the XOR of their sketches, so its population count
+depends only on the few samples in which similar documents differ. One bit per sample thus estimates
+a high similarity about as well as hundreds of whole samples would.
 """
 
 from collections.abc import Iterator
@@ -67,14 +67,18 @@ class MinHash:
 
     def _sample(self, sets: list[np.ndarray]) -> np.ndarray:
         """Per set, its least value under each of some random permutations of 32-bit numbers."""
-        multipliers = np.random.default_rng(self.seed).integers(2**32, size=self.samples, dtype="u4") | 1
+        multipliers = (
+            np.random.default_rng(self.seed).integers(2**32, size=self.samples, dtype="u4") | 1
+        )
         shingles = np.concatenate(sets).astype(np.uint32)
         bounds = bounds_of([len(own) for own in sets])
         filled = np.flatnonzero(np.diff(bounds))
         starts = bounds[filled]
         minima = np.zeros((self.samples, len(sets)), np.uint32)
         minima[:, filled] = [np.minimum.reduceat(shingles * odd, starts) for odd in multipliers]
-        return chain_hashes([np.arange(self.samples, dtype=np.uint32), np.ascontiguousarray(minima.T)])
+        return chain_hashes(
+            [np.arange(self.samples, dtype=np.uint32), np.ascontiguousarray(minima.T)]
+        )
 
     def _fold(self, samples: np.ndarray) -> np.ndarray:
         bits = (samples % np.uint64(self.sketch_bits)).astype(np.int64)
@@ -87,7 +91,7 @@ class MinHash:
         return chain_hashes(np.split(banded, self.band_samples, axis=1))
 
     def sketch(self, texts: DataFrame) -> DataFrame:
-        """Replace ``text`` by ``n_shingles``, a ``digest`` of its set, its ``sketch`` and ``buckets``."""
+        """Replace ``text`` by ``n_shingles``, its set's ``digest``, ``sketch`` and ``buckets``."""
 
         def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, max_bytes=2**20, row_bytes=self.samples):
@@ -127,4 +131,6 @@ class MinHash:
     def similarity(self, first: Column, second: Column) -> Column:
         """The Jaccard similarity that two sketches suggest; 0 where it is too low to tell."""
         undisturbed = 1 - 2 * self.distance(first, second) / self.sketch_bits
-        return F.greatest(1 + self.sketch_bits / (4 * self.samples) * F.log(undisturbed), F.lit(0.0))
+        return F.greatest(
+            1 + self.sketch_bits / (4 * self.samples) * F.log(undisturbed), F.lit(0.0)
+        )

@@ -2,9 +2,9 @@
 
 Vectors are scaled into the unit ball and lifted onto the unit sphere by one more coordinate, which
 makes the largest inner product the smallest Euclidean distance. A hash cuts a Gaussian projection
-into slots, and a table's bucket is a tuple of slots. A query visits its own buckets and those one slot
-away in some hashes, in the order of how close it lies to the slot borders that it crosses. What all
-tables find is merged and ranked by exact inner product.
+into slots, and a table's bucket is a tuple of slots. A query visits its own buckets and those one
+slot away in some hashes, in the order of how close it lies to the slot borders that it crosses.
+What all tables find is merged and ranked by exact inner product.
 """
 
 from collections.abc import Iterable, Iterator
@@ -41,7 +41,7 @@ class HashTables:
     seed: int
 
     def _project(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each point's buckets, its place within each slot, and what one slot adds to a bucket key."""
+        """Each point's buckets, its place within each slot, and what one slot adds to a key."""
         random, shape = np.random.default_rng(self.seed), (self.tables, self.hashes)
         directions = random.standard_normal((self.dimensions + 1, *shape))
         positions = np.tensordot(points, directions, 1) / self.slot_width + random.random(shape)
@@ -58,8 +58,8 @@ class HashTables:
     def probe_sequence(self, queries: np.ndarray) -> np.ndarray:
         """For each query, the ``probes`` likeliest buckets of all tables, likeliest first.
 
-        A perturbation costs the sum of the squared distances to the borders that it crosses. Costs add
-        up over hashes, so keeping the cheapest after each hash finds the cheapest overall.
+        A perturbation costs the sum of the squared distances to the borders that it crosses. Costs
+        add up over hashes, so keeping the cheapest after each hash finds the cheapest overall.
         """
         unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
         keys, inside, steps = self._project(np.pad(unit, ((0, 0), (0, 1))))
@@ -76,7 +76,7 @@ class HashTables:
 
 
 class Search(NamedTuple):
-    """The ``query_id, rank, vec_id, score`` found, and the recall on the sample that was fitted to."""
+    """The ``query_id, rank, vec_id, score`` found, and the recall on the fitting sample."""
 
     neighbours: DataFrame
     sample_recall: float
@@ -107,7 +107,9 @@ def _nearest(
     component by component, which gives a pair the same score in every task.
     """
     asking, indexed = _matrix(queries["vector"], dimensions), _matrix(rows["vector"], dimensions)
-    rounding = 1e-12 * np.linalg.norm(asking, axis=1) * np.linalg.norm(indexed, axis=1).max(initial=0)
+    rounding = (
+        1e-12 * np.linalg.norm(asking, axis=1) * np.linalg.norm(indexed, axis=1).max(initial=0)
+    )
     floors = np.full(len(asking), -np.inf)
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     for askers, members in blocks:
@@ -125,14 +127,18 @@ def _nearest(
         scores += left[query] * right[row]
     pairs = {"query_id": queries["query_id"].take(query), "vec_id": rows["vec_id"].take(row)}
     pairs = pa.table(pairs | {"score": scores}).to_pandas().drop_duplicates()
-    ranked = pairs[pairs.query_id != pairs.vec_id].sort_values(["score", "vec_id"], ascending=[False, True])
+    ranked = pairs[pairs.query_id != pairs.vec_id].sort_values(
+        ["score", "vec_id"], ascending=[False, True]
+    )
     return pa.Table.from_pandas(ranked.groupby("query_id").head(k), preserve_index=False)
 
 
 def _merge(candidates: DataFrame, k: int) -> DataFrame:
     """The best ``k`` distinct candidates of each query, which several tasks may each have found."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = candidates.select("query_id", F.dense_rank().over(order).alias("rank"), "vec_id", "score")
+    ranked = candidates.select(
+        "query_id", F.dense_rank().over(order).alias("rank"), "vec_id", "score"
+    )
     return ranked.where(F.col("rank") <= k).distinct()
 
 
@@ -156,7 +162,7 @@ def _true_neighbours(sample: pa.Table, vectors: DataFrame, dimensions: int, k: i
 def _fit_width(
     index: HashTables, sample: pa.Table, truth: pa.Table, target: float
 ) -> tuple[HashTables, float]:
-    """The narrowest slots found with which the sample's probes reach enough of its true neighbours."""
+    """The narrowest slots found with which the sample reaches enough of its true neighbours."""
     if not len(truth):
         return index, 1.0
     queries, neighbours = (_matrix(rows["vector"], index.dimensions) for rows in (sample, truth))
@@ -165,7 +171,9 @@ def _fit_width(
     def recall(width: float) -> float:
         trial = replace(index, slot_width=width)
         visited = trial.probe_sequence(queries)[asker]
-        return float((visited[:, :, None] == trial.buckets(neighbours)[:, None]).any(axis=(1, 2)).mean())
+        return float(
+            (visited[:, :, None] == trial.buckets(neighbours)[:, None]).any(axis=(1, 2)).mean()
+        )
 
     narrow, wide = 2.0**-6, 2.0**3
     while (reached := recall(wide)) < target:
@@ -189,7 +197,9 @@ def _probe(index: HashTables, vectors: DataFrame, queries: DataFrame, k: int) ->
                 yield batch.append_column("buckets", rows_as_lists(keys))
 
         keyed = rows.mapInArrow(add_keys, f"{rows.schema.toDDL()}, buckets ARRAY<BIGINT>")
-        return materialize(keyed, "hashed").select(*rows.columns, F.explode("buckets").alias("bucket"))
+        return materialize(keyed, "hashed").select(
+            *rows.columns, F.explode("buckets").alias("bucket")
+        )
 
     entries, probes = run_together(
         vectors.sparkSession,
@@ -208,15 +218,20 @@ def _probe(index: HashTables, vectors: DataFrame, queries: DataFrame, k: int) ->
     tile = F.pmod("bucket", F.lit(tiles)).cast("int").alias("tile")
 
     plans = plans.select("bucket", *parts)
-    entries = salt_key(entries.join(plans, "bucket"), "bucket", "vec_id", "row_parts", "query_parts")
-    probes = salt_key(probes.join(plans, "bucket"), "bucket", "query_id", "query_parts", "row_parts")
+    entries = salt_key(
+        entries.join(plans, "bucket"), "bucket", "vec_id", "row_parts", "query_parts"
+    )
+    probes = salt_key(
+        probes.join(plans, "bucket"), "bucket", "query_id", "query_parts", "row_parts"
+    )
     visits = probes.groupBy("query_id", tile).agg(F.collect_list("bucket").alias("buckets"))
 
     def search(rows: pa.Table, visitors: pa.Table) -> pa.Table:
         wanted = visitors["buckets"].combine_chunks()
         askers = wanted.value_parent_indices().to_numpy()
         members, probed = (
-            keys.to_pandas().groupby(keys.to_numpy()).indices for keys in (rows["bucket"], wanted.flatten())
+            keys.to_pandas().groupby(keys.to_numpy()).indices
+            for keys in (rows["bucket"], wanted.flatten())
         )
         blocks = ((askers[probed[key]], members[key]) for key in probed.keys() & members.keys())
         return _nearest(visitors, rows, blocks, index.dimensions, k)
@@ -235,7 +250,7 @@ def nearest_neighbours(
     sample_queries: int = 200,
     seed: int = 0,
 ) -> Search:
-    """For each query, the ``k`` rows of largest inner product that the index finds, other than itself.
+    """For each query, the ``k`` other rows of largest inner product that the index finds.
 
     Both tables have ``vec_id, embedding``. Scores are exact doubles, and ties go to the smaller id.
     The slot width is fitted: at most ``sample_queries`` queries, chosen by a hash of their id, are
@@ -243,13 +258,15 @@ def nearest_neighbours(
     ``target_recall`` of those answers. A query whose buckets hold fewer than ``k`` rows is compared
     with all rows, in blocks.
 
-    Rows with a null id, and vectors that are null, zero or have a null or non-finite component, take
-    no part. Shorter vectors count as filled up with zeros. Rows that share an id count once, with the
-    vector that sorts first. Equal vectors are indexed under their ``k + 1`` smallest ids, since ties
-    can return no others.
+    Rows with a null id, and vectors that are null, zero or have a null or non-finite component,
+    take no part. Shorter vectors count as filled up with zeros. Rows that share an id count once,
+    with the vector that sorts first. Equal vectors are indexed under their ``k + 1`` smallest ids,
+    since ties can return no others.
     """
     vectors, queries = run_together(
-        embeddings.sparkSession, lambda: _usable(embeddings, "vec_id"), lambda: _usable(queries, "query_id")
+        embeddings.sparkSession,
+        lambda: _usable(embeddings, "vec_id"),
+        lambda: _usable(queries, "query_id"),
     )
     squares = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
     extents = vectors.select(F.size("vector").alias("size"), F.sqrt(squares).alias("norm"))
@@ -258,7 +275,9 @@ def nearest_neighbours(
     index = HashTables(dimensions or 1, max_norm or 1.0, 1.0, tables, hashes, probes, seed)
 
     vectors = materialize(first_rows(vectors, ["vector"], ["vec_id"], k + 1), "indexed-vectors")
-    sample = queries.orderBy(F.xxhash64("query_id")).limit(sample_queries).toArrow().sort_by("query_id")
+    sample = (
+        queries.orderBy(F.xxhash64("query_id")).limit(sample_queries).toArrow().sort_by("query_id")
+    )
     truth = _true_neighbours(sample, vectors, index.dimensions, k)
     index, recall = _fit_width(index, sample, truth, target_recall)
     found = materialize(_merge(_probe(index, vectors, queries, k), k), "neighbours")

@@ -10,14 +10,15 @@ import xxhash
 # Elements that start a new block of text.
 _BLOCKS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav ol p pre
-    section summary table tbody td tfoot th thead tr ul""".split()
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav ol
+    p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 # Elements without content or end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not prose that a reader sees.
 _UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    """audio button canvas iframe noscript object script select style svg template textarea title
+    video""".split()
 )
 # By start tag, the open elements that it ends. Any block also ends a paragraph.
 _ENDS = {
@@ -52,9 +53,9 @@ class Subtree:
 class Outline(HTMLParser):
     """The visible text ``runs`` of a page, in order, and the ``subtrees`` that hold any text.
 
-    A subtree's digest covers its tag, its words and its children's digests, but no attributes, which
-    often differ between the pages of one template. Missing and stray end tags are tolerated, and
-    markup that is cut off at the end is no text.
+    A subtree's digest covers its tag, its words and its children's digests, but no attributes,
+    which often differ between the pages of one template. Missing and stray end tags are tolerated,
+    and markup that is cut off at the end is no text.
     """
 
     def __init__(self, html: str):

@@ -60,11 +60,13 @@ def plan_packs(histogram: Mapping[int, int], capacity: int) -> Iterator[Slots]:
 
 
 def cut_documents(tokens: DataFrame, capacity: int) -> DataFrame:
-    """``doc_id, start, length, doc_tokens, ids``: whole sequences from a document's start, then the rest.
+    """``doc_id, start, length, doc_tokens, ids``: whole sequences, then a document's rest.
 
     A document that fits into a sequence is never cut. One with null or empty ``ids`` has no piece.
     """
-    sized = tokens.select("doc_id", "ids", F.expr(f"length(ids) div {_ID_BYTES}").alias("doc_tokens"))
+    sized = tokens.select(
+        "doc_id", "ids", F.expr(f"length(ids) div {_ID_BYTES}").alias("doc_tokens")
+    )
     starts = F.sequence(F.lit(0).cast("long"), F.col("doc_tokens") - 1, F.lit(capacity))
     pieces = sized.where(F.col("doc_tokens") > 0).withColumn("start", F.explode(starts))
     first_byte = (F.col("start") * _ID_BYTES + 1).cast("int")
@@ -118,7 +120,12 @@ def build_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
-    padded = F.rpad(ids, (size * _ID_BYTES).cast("int"), F.lit(pad_id.to_bytes(_ID_BYTES, "little")))
+    padded = F.rpad(
+        ids, (size * _ID_BYTES).cast("int"), F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
+    )
     return sequences.select(
-        "sequence_id", "n_tokens", F.col("pieces.length").alias("piece_lengths"), padded.alias("ids")
+        "sequence_id",
+        "n_tokens",
+        F.col("pieces.length").alias("piece_lengths"),
+        padded.alias("ids"),
     )

@@ -35,18 +35,22 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document, where similar ones share 80% of their four-word shingles."""
-    return find_near_duplicates(spread(read(spark, data_dir, "documents")), MinHash(shingle_words=4))
+    return find_near_duplicates(
+        spread(read(spark, data_dir, "documents")), MinHash(shingle_words=4)
+    )
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, by a model that never saw the ``held_out`` quarter of them."""
+    """The language of every document, by a model that never saw the ``held_out`` quarter."""
     documents = read(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     identifier = LanguageIdentifier.load(learn_languages(documents.where(~held_out)))
     guessed = spread(documents).select(
         "doc_id", held_out.alias("held_out"), identifier.predict("text").alias("guess")
     )
-    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+    return guessed.select(
+        "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score"
+    )
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +66,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     tokens = tokenize(documents, tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=2)
     pieces = cut_documents(tokens, SEQUENCE_TOKENS).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
@@ -98,7 +102,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def stored_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and list what these hold when they are read back."""
     documents = spread(read(spark, data_dir, "documents"))
     tokens = tokenize(documents, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=0)

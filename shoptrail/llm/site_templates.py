@@ -2,8 +2,8 @@
 
 Every block's subtree is hashed, Spark counts on how many pages of a host each hash occurs, and the
 subtrees that recur widely are deleted as the site's template. Counting cannot see what differs from
-page to page, such as reader comments, nor anything on a host with a page or two. So what a page itself
-marks as lying outside its article is removed as well.
+page to page, such as reader comments, nor anything on a host with a page or two. So what a page
+itself marks as lying outside its article is removed as well.
 """
 
 import re
@@ -27,9 +27,9 @@ from shoptrail.llm.url_filter import url_host
 _SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _SURROUNDING_WORDS = frozenset(
     """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies search share sidebar social
-    sponsor sponsored subscribe widget""".split()
+    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal
+    nav navbar navigation newsletter notice pagination popup promo related replies search share
+    sidebar social sponsor sponsored subscribe widget""".split()
 )
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -40,9 +40,10 @@ _SUBTREE_COUNTS = pa.schema({"host": pa.string(), "digest": pa.int64(), "pages":
 class TemplateRule:
     """On how many of a host's pages a subtree must occur to be part of its template.
 
-    One on ``fixed_share`` of them is. One on ``rotating_share`` of them, like one of several adverts,
-    is too, unless it is a paragraph or a heading: those may be quoted. Either needs ``min_pages``.
-    Inside a marked article only the fixed share counts, and needs ``min_pages_in_article``.
+    One on ``fixed_share`` of them is. One on ``rotating_share`` of them, like one of several
+    adverts, is too, unless it is a paragraph or a heading: those may be quoted. Either needs
+    ``min_pages``. Inside a marked article only the fixed share counts, and needs
+    ``min_pages_in_article``.
     """
 
     min_pages: int = 3
@@ -72,7 +73,11 @@ def _by_markup(page: Outline, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     def surrounds(part: Subtree) -> bool:
         words = {word.lower() for word in _LABEL_WORD.findall(part.labels)} & _SURROUNDING_WORDS
         words |= {part.tag} & _SURROUNDING_TAGS
-        if not words or part.tag in ("html", "body") or words == {"header"} and in_article[part.first]:
+        if (
+            not words
+            or part.tag in ("html", "body")
+            or words == {"header"} and in_article[part.first]
+        ):
             return False
         holds_most = 2 * (before[part.end] - before[part.first]) > before[-1]
         return not (holds_most and any(part.first <= lead.first < part.end for lead in leads))
@@ -85,11 +90,13 @@ def _by_markup(page: Outline, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return allowed, np.zeros(len(sizes), bool)
 
 
-def _main_text(html: str, counts: Mapping[int, int], host_pages: int, rule: TemplateRule) -> tuple[str, int]:
+def _main_text(
+    html: str, counts: Mapping[int, int], host_pages: int, rule: TemplateRule
+) -> tuple[str, int]:
     """A page's text, and how many characters went as template.
 
-    Copies of one article recur too. Deletions that would take the article itself are not made: rotating
-    subtrees must leave half of the text, and fixed ones some of it.
+    Copies of one article recur too. Deletions that would take the article itself are not made:
+    rotating subtrees must leave half of the text, and fixed ones some of it.
     """
     page = Outline(html)
     sizes = np.array([len(run.strip()) for run in page.runs], int)
@@ -111,7 +118,9 @@ def _main_text(html: str, counts: Mapping[int, int], host_pages: int, rule: Temp
         wider = template | _covered(parts, len(sizes))
         if sizes[allowed & ~wider].sum() > least_share * sizes[allowed & ~template].sum():
             template = wider
-    kept = (run if keep else " " * run.isspace() for run, keep in zip(page.runs, allowed & ~template))
+    kept = (
+        run if keep else " " * run.isspace() for run, keep in zip(page.runs, allowed & ~template)
+    )
     return " ".join("".join(kept).split()), int(sizes[template].sum())
 
 
@@ -120,13 +129,16 @@ def _count_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         counts = Counter()
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             counts.update({(host, part.digest) for part in Outline(html).subtrees if part.is_block})
-        yield from rows_in_batches(((*key, pages) for key, pages in counts.items()), _SUBTREE_COUNTS)
+        yield from rows_in_batches(
+            ((*key, pages) for key, pages in counts.items()), _SUBTREE_COUNTS
+        )
 
 
 def _host_templates(pages: DataFrame, rule: TemplateRule) -> DataFrame:
     """``host, host_pages, digests, counts``: each host's recurring subtrees and their page counts.
 
-    However many pages a host has, its list is at most its mean page's subtrees over ``rotating_share``.
+    However many pages a host has, its list is at most its mean page's subtrees over
+    ``rotating_share``.
     """
     pages = pages.where(F.col("host") != "").select("host", "html")
     totals = materialize(pages.groupBy("host").agg(F.count("*").alias("host_pages")), "host-sizes")
@@ -137,7 +149,9 @@ def _host_templates(pages: DataFrame, rule: TemplateRule) -> DataFrame:
     lists = recurring.groupBy("host", "host_pages").agg(
         F.collect_list(F.struct("digest", "pages")).alias("subtrees")
     )
-    return lists.selectExpr("host", "host_pages", "subtrees.digest AS digests", "subtrees.pages AS counts")
+    return lists.selectExpr(
+        "host", "host_pages", "subtrees.digest AS digests", "subtrees.pages AS counts"
+    )
 
 
 def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
@@ -147,8 +161,8 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     ``template_chars`` is how much text was deleted as recurring. Pages are parsed twice rather than
     stored, and are shuffled only if the templates of all hosts are too large to broadcast.
 
-    Null or empty html gives an empty text. A page without a host has no template. Repeated rows count
-    as so many pages and each gets its row.
+    Null or empty html gives an empty text. A page without a host has no template. Repeated rows
+    count as so many pages and each gets its row.
     """
     html = F.make_valid_utf8(F.coalesce(F.col("html").cast("string"), F.lit("")))
     pages = pages.select("page_id", "url", url_host("url").alias("host"), html.alias("html"))

@@ -48,12 +48,14 @@ def lookup_table(rows: DataFrame, label: str, row_bytes: Column | int) -> DataFr
     return F.broadcast(stored) if size <= LOOKUP_BYTES else stored
 
 
-def with_total_before(rows: DataFrame, order: Sequence, amount: Column | int, name: str) -> DataFrame:
+def with_total_before(
+    rows: DataFrame, order: Sequence, amount: Column | int, name: str
+) -> DataFrame:
     """Add, as column ``name``, the sum of an amount over all earlier rows in a global order.
 
-    Rows are dealt into ranges of the order and stored, which fixes the ranges whatever tasks are run
-    again. Each range is summed by itself, and only one total per range meets in one place. The input
-    is read twice.
+    Rows are dealt into ranges of the order and stored, which fixes the ranges whatever tasks are
+    run again. Each range is summed by itself, and only one total per range meets in one place. The
+    input is read twice.
     """
     ranged = rows.repartitionByRange(*order).withColumns(
         {"_range": F.spark_partition_id(), "_amount": F.lit(amount).cast("long")}
@@ -70,10 +72,10 @@ def with_total_before(rows: DataFrame, order: Sequence, amount: Column | int, na
 def salt_key(rows: DataFrame, key: str, by: str, own: str, other: str) -> DataFrame:
     """Salt one side's join key, so that a hot key is spread over a grid of tasks.
 
-    The columns ``own`` and ``other`` say into how many parts this side and the other side of the key
-    are cut. A row lies in one part of its own side, by a hash of ``by``, and is repeated for each
-    part of the other. With the two names swapped for the other side, any two rows of a key meet
-    under exactly one salted key.
+    The columns ``own`` and ``other`` say into how many parts this side and the other side of the
+    key are cut. A row lies in one part of its own side, by a hash of ``by``, and is repeated for
+    each part of the other. With the two names swapped for the other side, any two rows of a key
+    meet under exactly one salted key.
     """
     parts = {
         own: F.pmod(F.xxhash64(by), F.col(own).cast("long")),

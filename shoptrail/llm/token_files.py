@@ -1,7 +1,7 @@
 """Token files: ids replaced by their frequency rank, in Stream VByte coding.
 
-Stream VByte (Lemire, Kurz and Rupp, 2018) stores a number in one to four bytes and keeps the lengths
-apart, four to a control byte. Ranking by frequency gives most tokens a single byte.
+Stream VByte (Lemire, Kurz and Rupp, 2018) stores a number in one to four bytes and keeps the
+lengths apart, four to a control byte. Ranking by frequency gives most tokens a single byte.
 
 A folder holds the Parquet table ``ranks`` (``rank, id, count``) and the files ``tokens-<n>.svb``,
 whose documents are in ascending ``doc_id`` order throughout. All numbers are little-endian::
@@ -80,7 +80,9 @@ def _plan_files(tokens: DataFrame, file_tokens: int) -> pa.Table:
     sizes = tokens.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"))
     placed = with_total_before(sizes, ["doc_id"], F.col("n_tokens"), "start")
     files = placed.groupBy(F.expr(f"start div {file_tokens}")).agg(
-        F.min("doc_id").alias("doc_id"), F.min("start").alias("start"), F.sum("n_tokens").alias("size")
+        F.min("doc_id").alias("doc_id"),
+        F.min("start").alias("start"),
+        F.sum("n_tokens").alias("size"),
     )
     return files.toArrow().sort_by("doc_id")
 
@@ -88,14 +90,16 @@ def _plan_files(tokens: DataFrame, file_tokens: int) -> pa.Table:
 def write_token_files(tokens: DataFrame, folder: str, file_tokens: int = 2**23) -> None:
     """Store ``doc_id, ids``, as :func:`~shoptrail.llm.tokens.tokenize` gives them, in a new folder.
 
-    A file holds whole documents and about ``file_tokens`` ids. Null ``ids`` are stored as none, rows
-    without ``doc_id`` are left out, and rows that share one are stored next to each other. An empty
-    table gives an empty ``ranks`` and no files.
+    A file holds whole documents and about ``file_tokens`` ids. Null ``ids`` are stored as none,
+    rows without ``doc_id`` are left out, and rows that share one are stored next to each other. An
+    empty table gives an empty ``ranks`` and no files.
     """
     spark = tokens.sparkSession
     ids = F.coalesce("ids", F.lit(b""))
     tokens = tokens.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long"), (F.length(ids) / 4).cast("long").alias("n_tokens"), ids.alias("ids")
+        F.col("doc_id").cast("long"),
+        (F.length(ids) / 4).cast("long").alias("n_tokens"),
+        ids.alias("ids"),
     )
     tokens = materialize(tokens, "tokens")
     ranks, files = run_together(
@@ -111,14 +115,17 @@ def write_token_files(tokens: DataFrame, folder: str, file_tokens: int = 2**23)
             doc_ids = batch["doc_id"].to_numpy()
             documents = np.split(rank_of.take(data.view(ID_TYPE)), bounds[1:-1] // 4)
             records = [
-                struct.pack(_DOCUMENT_HEADER, doc_id, len(numbers)) + encode_numbers(numbers) + b"\n"
+                struct.pack(_DOCUMENT_HEADER, doc_id, len(numbers))
+                + encode_numbers(numbers)
+                + b"\n"
                 for doc_id, numbers in zip(doc_ids, documents)
             ]
             file = np.searchsorted(first_documents, doc_ids, side="right") - 1
             yield pa.record_batch({"file": file, "position": doc_ids, "record": records})
 
     headers = [
-        struct.pack(_FILE_HEADER, _MAGIC, file["start"], file["size"], b"\n") for file in files.to_pylist()
+        struct.pack(_FILE_HEADER, _MAGIC, file["start"], file["size"], b"\n")
+        for file in files.to_pylist()
     ]
     before_documents = {
         "file": np.arange(len(files)),
@@ -139,7 +146,9 @@ def _documents_in(name: str, content: pa.Buffer, id_of: np.ndarray) -> Iterator[
         position, end = struct.calcsize(_FILE_HEADER), start + size
         while magic == _MAGIC and position < len(content):
             doc_id, count = struct.unpack_from(_DOCUMENT_HEADER, content, position)
-            ranks, position = decode_numbers(content, position + struct.calcsize(_DOCUMENT_HEADER), count)
+            ranks, position = decode_numbers(
+                content, position + struct.calcsize(_DOCUMENT_HEADER), count
+            )
             yield doc_id, start, count, id_of.take(ranks).tobytes()
             start, position = start + count, position + 1
         if magic != _MAGIC or start != end:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from shoptrail.llm.batches import bounds_of, byte_runs, is_one_of, raw_bytes, slices
+from shoptrail.llm.batches import byte_runs, is_one_of, raw_bytes, slices
 from shoptrail.llm.tables import texts_by_id
 
 ID_TYPE = np.dtype("<u4")
@@ -55,7 +55,10 @@ def _encodes_words_apart(definition: dict) -> bool:
     """Whether cutting a text as :func:`_word_bounds` does is sure to leave its ids unchanged."""
     first, *later = _steps(definition["pre_tokenizer"], "pretokenizers") or [{}]
     return (
-        all(step in _WORDWISE_NORMALIZERS for step in _steps(definition["normalizer"], "normalizers"))
+        all(
+            step in _WORDWISE_NORMALIZERS
+            for step in _steps(definition["normalizer"], "normalizers")
+        )
         and (first == _WORDWISE_SPLIT or first.get("use_regex", False))
         and all(step["type"] == "ByteLevel" for step in later)
         and not any(step.get("add_prefix_space") for step in (first, *later))
@@ -77,7 +80,9 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     visible[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
     letter = (data >= ord("a")) & (data <= ord("z"))
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = visible[:-1] & is_one_of(data[1:], b" \n") | letter[:-1] & is_one_of(data[1:], b",.")
+    cuts[1:-1] = (
+        visible[:-1] & is_one_of(data[1:], b" \n") | letter[:-1] & is_one_of(data[1:], b",.")
+    )
     cuts[text_bounds] = True
     return np.flatnonzero(cuts)
 
@@ -142,11 +147,11 @@ class _Encoder:
 
 
 def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """``doc_id, n_tokens, ids`` for each row: its whole text without special tokens, then ``end_id``.
+    """``doc_id, n_tokens, ids`` for each row: the ids of its whole text, then only ``end_id``.
 
     ``ids`` is BINARY and holds little-endian unsigned 32-bit integers. A null or empty text is
-    ``end_id`` alone. Rows without ``doc_id`` are left out and repeated rows stay repeated. Only this
-    process reads the vocabulary file; executors get its content with their tasks.
+    ``end_id`` alone. Rows without ``doc_id`` are left out and repeated rows stay repeated. Only
+    this process reads the vocabulary file; executors get its content with their tasks.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     by_word = _encodes_words_apart(json.loads(definition))

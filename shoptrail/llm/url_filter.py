@@ -1,8 +1,8 @@
 """Allow and block rules for URLs, matched by hashed lookup expressions in plain DataFrame code.
 
 A URL is expanded into every expression that a rule could equal: a suffix of its host followed by a
-prefix of its path. Expressions meet rules in an equi-join on the first bytes of their SHA-256, and a
-match counts only if the full digests agree.
+prefix of its path. Expressions meet rules in an equi-join on the first bytes of their SHA-256, and
+a match counts only if the full digests agree.
 """
 
 from collections.abc import Iterable
@@ -98,8 +98,8 @@ def judge_urls(
     starts with the rule's. The longest fitting rule wins, and among equals the one with the longer
     host. Without one, ``rule`` is null and the verdict is ``default``.
 
-    A null URL or one without ``://`` has an empty host and path, and no rule. Rows equal in id, host
-    and path give one row. A rule with a null path fits every path. One without a host, or with
+    A null URL or one without ``://`` has an empty host and path, and no rule. Rows equal in id,
+    host and path give one row. A rule with a null path fits every path. One without a host, or with
     another verdict than allow or block, is ignored.
     """
     rules = _compile(rules, prefix_bytes)

@@ -1,8 +1,8 @@
 """Converting legacy ARC crawls to WARC, with repeated payloads stored once, and reading WARC.
 
-The archives are read twice. The first pass lists their records, and Spark finds equal payloads across
-all files from the digests alone. The second pass rewrites each file, given the list of its records
-that are to become revisits.
+The archives are read twice. The first pass lists their records, and Spark finds equal payloads
+across all files from the digests alone. The second pass rewrites each file, given the list of its
+records that are to become revisits.
 """
 
 from collections.abc import Iterator
@@ -39,9 +39,16 @@ _FIELDS = {
 _COMMON = {"file": pa.string(), **dict.fromkeys(_FIELDS, pa.string()), "http_headers": pa.string()}
 _LISTED = pa.schema(
     _COMMON
-    | {"payload_bytes": pa.int64(), "payload_hash": pa.binary(), "offset": pa.int64(), "problem": pa.string()}
+    | {
+        "payload_bytes": pa.int64(),
+        "payload_hash": pa.binary(),
+        "offset": pa.int64(),
+        "problem": pa.string(),
+    }
+)
+_READ = pa.schema(
+    _COMMON | {"refers_to": pa.string(), "payload": pa.binary(), "intact": pa.bool_()}
 )
-_READ = pa.schema(_COMMON | {"refers_to": pa.string(), "payload": pa.binary(), "intact": pa.bool_()})
 _WRITTEN = pa.schema({"file": pa.string(), "position": pa.int64(), "record": pa.binary()})
 
 
@@ -95,11 +102,11 @@ def convert_arc_to_warc(
     precedence: Column | str = "date",
     min_revisit_bytes: int = 0,
 ) -> DataFrame:
-    """Write one ``.warc.gz``, gzipped record by record, for each ``.arc`` or ``.arc.gz`` of a folder.
+    """Write one ``.warc.gz``, gzipped record by record, per ``.arc`` or ``.arc.gz`` of a folder.
 
     A version block becomes ``warcinfo``, an HTTP or DNS answer ``response``, and anything else
-    ``resource``. Of HTTP responses with equal payloads of at least ``min_revisit_bytes``, the first by
-    ``precedence``, file and offset keeps its payload, and the others become ``revisit`` records.
+    ``resource``. Of HTTP responses with equal payloads of at least ``min_revisit_bytes``, the first
+    by ``precedence``, file and offset keeps its payload, and the others become ``revisit`` records.
 
     Returns the list of the ARC records, to whose columns ``precedence`` refers: ``file, offset,
     record_id, record_type, uri, date, http_headers, payload_digest, payload_bytes, problem``. A
@@ -119,15 +126,20 @@ def convert_arc_to_warc(
 def _read_file(file: str, content: bytes) -> Iterator[tuple]:
     for fields, http_headers, payload in warc_records(file, content):
         stated = fields.get("warc-block-digest", "")
-        intact = stated == sha1_base32(http_headers + payload) if stated.startswith("sha1:") else None
+        intact = (
+            stated == sha1_base32(http_headers + payload) if stated.startswith("sha1:") else None
+        )
         named = (fields.get(name.lower()) for name in _FIELDS.values())
-        yield file, *named, http_headers.decode("latin-1"), fields.get("warc-refers-to"), payload, intact
+        yield file, *named, http_headers.decode("latin-1"), fields.get(
+            "warc-refers-to"
+        ), payload, intact
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The records of a folder's ``.warc`` and ``.warc.gz`` files. A malformed file fails the job.
 
-    The columns are ``file, record_id, record_type, uri, date, payload_digest, http_headers, refers_to,
-    payload, intact``. The last tells whether the block has its stated SHA-1, and is null without one.
+    The columns are ``file, record_id, record_type, uri, date, payload_digest, http_headers,
+    refers_to, payload, intact``. The last tells whether the block has its stated SHA-1, and is null
+    without one.
     """
     return _map_files(read_files(spark, folder, "*.{warc,warc.gz}"), _read_file, _READ)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from shoptrail.sources.parquet import table_path
 from tests.support import frame
 
-# Texts that break careless code: nothing, no words, odd white space, other scripts and great lengths.
+# Texts that break careless code: nothing, no words, odd white space, other scripts and great
+# lengths.
 ODD_TEXTS = [
     None,
     "",
@@ -70,7 +71,12 @@ def groups_by_all_pairs(texts: dict[int, str | None], width: int = 5) -> list[tu
     sets = {doc_id: shingles(text, width) for doc_id, text in texts.items()}
     group = {doc_id: doc_id for doc_id in sets}
     for a, b in combinations(sets, 2):
-        if group[a] != group[b] and sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
+        if group[a] != group[b] and sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(
+            sets[a] | sets[b]
+        ):
             low, high = sorted((group[a], group[b]))
             group = {doc_id: low if old == high else old for doc_id, old in group.items()}
-    return [(doc_id, len(sets[doc_id]), group[doc_id], group[doc_id] == doc_id) for doc_id in sorted(sets)]
+    return [
+        (doc_id, len(sets[doc_id]), group[doc_id], group[doc_id] == doc_id)
+        for doc_id in sorted(sets)
+    ]

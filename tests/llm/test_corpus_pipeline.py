@@ -12,7 +12,11 @@ from tests.support import arrow_table, frame, rows_of
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
 # Made-up documents and a made-up benchmark question.
-STORY = " ".join(f"the {animal} walks by the {place}" for animal in ("cat", "dog", "hen") for place in ("barn", "mill", "pond", "yard"))
+STORY = " ".join(
+    f"the {animal} walks by the {place}"
+    for animal in ("cat", "dog", "hen")
+    for place in ("barn", "mill", "pond", "yard")
+)
 QUESTION = "which of the following rivers is the longest one in the world"
 TEXTS = {
     1: (STORY, "en"),
@@ -34,7 +38,9 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     docs = frame(spark, [*rows, rows[3], (None, "the cat", "en", "a", 7)], DOCUMENTS)
     docs = with_clashes(docs, "kept component_id n_hit row place count score length")
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (name, stage), kept in zip(filters, ([1, 2, 3, 4, 4, 5, 6, 10], [1, 4, 5, 6, 10], [1, 4, 6, 10]), strict=True):
+    for (name, stage), kept in zip(
+        filters, ([1, 2, 3, 4, 4, 5, 6, 10], [1, 4, 5, 6, 10], [1, 4, 6, 10]), strict=True
+    ):
         before, docs = docs, materialize(stage(spark, docs, str(tmp_path)), name)
         assert docs.dtypes == before.dtypes and set(rows_of(docs)) <= set(rows_of(before))
         assert [row[0] for row in rows_of(docs)] == kept
@@ -48,7 +54,9 @@ def test_the_sample_corpus_loses_only_its_copies_and_contaminated_documents(spar
     distinct = [doc_id for doc_id, *_, kept in groups_by_all_pairs(texts) if kept]
     clean = [(doc_id,) for doc_id in distinct if not by_trying_all(texts[doc_id], items, 10)[1]]
     assert len(clean) < len(distinct) < len(rows)
-    assert rows_of(corpus_pipeline.run(spark, sample_folder("sf0.001")).select("doc_id").distinct()) == clean
+    assert rows_of(
+        corpus_pipeline.run(spark, sample_folder("sf0.001")).select("doc_id").distinct()
+    ) == clean
 
 
 def test_empty_tables_pass_through(spark, tmp_path):

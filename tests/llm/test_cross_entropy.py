@@ -21,7 +21,10 @@ def by_hand(texts: list[str | None], target: set[int]) -> list[tuple]:
     words = [re.findall(rb'[^\s.,;:!?"()]+', (text or "").encode().lower()) for text in texts]
     seen = Counter(word for doc_id in target for word in words[doc_id])
     size = sum(count >= 2 for count in seen.values()) + 2
-    steps = [list(pairwise(["|", *(word if seen[word] >= 2 else "?" for word in own), "|"])) for own in words]
+    steps = [
+        list(pairwise(["|", *(word if seen[word] >= 2 else "?" for word in own), "|"]))
+        for own in words
+    ]
 
     def entropies(members) -> list[float]:
         bigrams = Counter(step for doc_id in members for step in steps[doc_id])
@@ -31,9 +34,14 @@ def by_hand(texts: list[str | None], target: set[int]) -> list[tuple]:
 
         def chance(before, word, own: bool) -> float:
             alone = (scale * (unigrams[word] - own) + 1) / (scale * (tokens - own) + size)
-            return (scale * (bigrams[before, word] - own) + PRIOR * alone) / (scale * (unigrams[before] - own) + PRIOR)
+            return (scale * (bigrams[before, word] - own) + PRIOR * alone) / (
+                scale * (unigrams[before] - own) + PRIOR
+            )
 
-        return [-np.mean([math.log2(chance(*step, doc_id in members)) for step in own]) for doc_id, own in enumerate(steps)]
+        return [
+            -np.mean([math.log2(chance(*step, doc_id in members)) for step in own])
+            for doc_id, own in enumerate(steps)
+        ]
 
     both = zip(entropies(target), entropies(range(len(texts))))
     return [
@@ -55,14 +63,26 @@ def test_scores_equal_those_of_plain_counting_whatever_is_shipped(spark, target,
 
 def test_rows_that_share_an_id_are_one_document_and_an_empty_table_has_none(spark):
     rows = documents(spark, [(1, "a b"), (1, "a b"), (None, "a")])
-    assert rows_of(cross_entropy_difference(rows, rows).select("doc_id", "n_tokens", "score")) == [(1, 6, 0)]
+    assert rows_of(cross_entropy_difference(rows, rows).select("doc_id", "n_tokens", "score")) == [
+        (1, 6, 0)
+    ]
     assert cross_entropy_difference(rows.limit(0), rows).isEmpty()
 
 
 def test_poor_documents_score_worse_than_good_ones_outside_the_target(spark):
-    scores = {row[0]: row[-1] for row in rows_of(queries.quality_scores(spark, sample_folder())) if not row[1]}
+    scores = {
+        row[0]: row[-1]
+        for row in rows_of(queries.quality_scores(spark, sample_folder()))
+        if not row[1]
+    }
     good, poor = (
-        np.array([scores[row["doc_id"]] for row in sample_rows("labels") if row["doc_id"] in scores and row["quality"] == quality])
+        np.array(
+            [
+                scores[row["doc_id"]]
+                for row in sample_rows("labels")
+                if row["doc_id"] in scores and row["quality"] == quality
+            ]
+        )
         for quality in (1, 0)
     )
     assert (good[:, None] < poor).mean() >= 0.85

@@ -34,7 +34,10 @@ def by_trying_all(text: str | None, items: list[tuple], width: int) -> tuple:
 
 def check(spark, texts: list, items: list[tuple], width: int, **options) -> None:
     rows = documents(spark, [*enumerate(texts), *enumerate(texts[:6]), (None, "no id")])
-    tables = (with_clashes(table, "words spans n_hit item_ids") for table in (rows, frame(spark, items, ITEMS)))
+    tables = (
+        with_clashes(table, "words spans n_hit item_ids")
+        for table in (rows, frame(spark, items, ITEMS))
+    )
     expected = [(doc_id, *by_trying_all(text, items, width)) for doc_id, text in enumerate(texts)]
     assert rows_of(find_benchmark_passages(*tables, width, **options)) == expected
 
@@ -52,8 +55,13 @@ def test_dense_overlapping_matches_of_all_lengths_in_one_group_or_several(spark,
     def text(words: int) -> str:
         return "".join(dice.choice("abCD") + dice.choice([" ", "-", ".\n"]) for _ in range(words))
 
-    items = [(number % 25, text(dice.randint(3, 12))) for number in range(40)] + [(77, "rare"), (78, "rare a")]
-    texts = [text(dice.randrange(700)) + dice.choice(["", "RARE ", "rarely "]) + text(2) for _ in range(40)]
+    items = [(number % 25, text(dice.randint(3, 12))) for number in range(40)] + [
+        (77, "rare"), (78, "rare a")
+    ]
+    texts = [
+        text(dice.randrange(700)) + dice.choice(["", "RARE ", "rarely "]) + text(2)
+        for _ in range(40)
+    ]
     check(spark, texts, items, 6, group_bytes=group_bytes)
 
 

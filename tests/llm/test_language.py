@@ -36,13 +36,22 @@ def by_hand(text: str | None) -> tuple[str, float]:
     counts = defaultdict(Counter)
     for lang, sentence in SENTENCES:
         for size in range(6):
-            counts[lang, size].update(part for word in words_of(sentence) for part in features(word, size))
+            counts[lang, size].update(
+                part for word in words_of(sentence) for part in features(word, size)
+            )
     totals = dict.fromkeys(sorted(lang for lang, _ in SENTENCES), 0.0)
     for word, times in Counter(words_of(text)).items():
         for size in (0, 5, 4, 3, 2, 1):
-            if known := [part for part in features(word, size) if any(counts[lang, size][part] for lang in totals)]:
+            if known := [
+                part
+                for part in features(word, size)
+                if any(counts[lang, size][part] for lang in totals)
+            ]:
                 for lang in totals:
-                    shares = (counts[lang, size][part] / counts[lang, size].total() or 1e-7 for part in known)
+                    shares = (
+                        counts[lang, size][part] / counts[lang, size].total() or 1e-7
+                        for part in known
+                    )
                     totals[lang] += times * sum(map(math.log10, shares)) / len(known)
                 break
     if not words_of(text):
@@ -59,7 +68,9 @@ def predictions(spark, labelled, texts) -> list[tuple]:
 
 
 def test_held_out_documents_get_their_language(spark):
-    truth = {row["doc_id"]: row["lang"] for row in sample_rows("documents") if words_of(row["text"])}
+    truth = {
+        row["doc_id"]: row["lang"] for row in sample_rows("documents") if words_of(row["text"])
+    }
     rows = rows_of(queries.document_languages(spark, sample_folder()))
     right = [truth.get(doc_id, "und") == lang for doc_id, held_out, lang, _ in rows if held_out]
     assert len(rows) == 1000 and 200 < len(right) < 300
@@ -81,7 +92,9 @@ def test_without_training_rows_every_text_is_undetermined(spark):
 
 def test_the_training_sample_and_the_model_are_bounded(spark):
     rows = [("en", "a" * size) for size in range(1, 300)] + [("de", "ja")] * 300
-    model = learn_languages(frame(spark, rows, LABELLED), documents_per_language=20, longest_ngram=1)
+    model = learn_languages(
+        frame(spark, rows, LABELLED), documents_per_language=20, longest_ngram=1
+    )
     assert rows_of(model.where("size = 0").groupBy("lang").count()) == [("de", 1), ("en", 20)]
     with pytest.raises(ValueError, match="features"):
         LanguageIdentifier.load(model, max_features=5)

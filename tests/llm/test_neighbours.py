@@ -36,7 +36,9 @@ def test_unequal_norms_and_a_hot_vector_in_split_buckets(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_PART_ROWS", 50)
     monkeypatch.setattr(neighbours, "_PART_QUERIES", 40)
     random = np.random.default_rng(0)
-    vectors = random.normal(size=(30, 12))[random.integers(30, size=3000)] + random.normal(0, 0.2, (3000, 12))
+    vectors = random.normal(size=(30, 12))[random.integers(30, size=3000)] + random.normal(
+        0, 0.2, (3000, 12)
+    )
     vectors *= random.uniform(0.5, 1.5, (3000, 1))
     vectors[::3] = 2 * vectors[0]
     rows = frame(spark, enumerate(vectors.tolist()), EMBEDDINGS)
@@ -50,7 +52,9 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0]), (3, [2.0, 5.0]), (4, [-9.0, 0.0])]
     rows = frame(spark, [*usable, *enumerate(unusable, start=10), (None, [1.0])], EMBEDDINGS)
     rows = with_clashes(rows, "vector query_id bucket score rank")
-    found = nearest_neighbours(rows, rows.where("vec_id NOT IN (2, 3, 4)"), target_recall=0).neighbours
+    found = (
+        nearest_neighbours(rows, rows.where("vec_id NOT IN (2, 3, 4)"), target_recall=0).neighbours
+    )
     assert rows_of(found) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -9.0)]
 
 
@@ -61,7 +65,9 @@ def test_no_rows_or_no_queries_give_no_neighbours(spark):
 
 
 def test_probes_are_the_cheapest_perturbations_in_order():
-    index = HashTables(dimensions=5, max_norm=1, slot_width=1, tables=3, hashes=4, probes=25, seed=1)
+    index = HashTables(
+        dimensions=5, max_norm=1, slot_width=1, tables=3, hashes=4, probes=25, seed=1
+    )
     query = np.array([[0.6, 0, 0.8, 0, 0]])
     [homes], [inside], steps = index._project(np.pad(query, ((0, 0), (0, 1))))
     costs = {}

@@ -20,12 +20,14 @@ LONE_PAGES = {
     "": "",
     "just  text\n&amp; &lt;more&gt; &#233;&nbsp;&bogus;": "just text & <more> é &bogus;",
     "<p>un<b>bro</b>ken<br>line<p>next</i></p>last<li>a<li>b<td>c": "unbroken line next last a b c",
-    "<title>T</title><script>'</p>'</script><style>p{}</style><!-- c -->a<![x]><p hidden>no<p>b": "a b",
+    "<title>T</title><script>'</p>'</script><style>p{}</style>"
+    "<!-- c -->a<![x]><p hidden>no<p>b": "a b",
     "a<nav>menu</nav>b<form>find</form>c<aside>side</aside><footer>end": "a b c",
     "<header><h1>Site</h1></header>out<article><header><h1>Title</h1></header><p>Body text</p>"
     "<div class='ad-slot'>Buy</div><section id=userComments><article>First!</article></section>"
     "<p class=loaded>More</p></article><div role=complementary>Links</div>": "Title Body text More",
-    "<form><div class='with-sidebar'><h1>Title</h1>A long text<div class=sidebar>x</div></div>": "Title A long text",
+    "<form><div class='with-sidebar'><h1>Title</h1>A long text"
+    "<div class=sidebar>x</div></div>": "Title A long text",
     "<b>" * 30_000 + "deep" + "</i>" * 30_000: "deep",
     "<p>word " * 30_000: " ".join(["word"] * 30_000),
     "cut <a href='": "cut",
@@ -60,7 +62,9 @@ def test_pages_without_a_template_rely_on_their_markup(spark):
 
 
 @pytest.mark.parametrize("lookup_bytes", [0, tables.LOOKUP_BYTES])
-def test_unmarked_templates_go_on_their_own_host_only_and_copied_articles_stay(spark, monkeypatch, lookup_bytes):
+def test_unmarked_templates_go_on_their_own_host_only_and_copied_articles_stay(
+    spark, monkeypatch, lookup_bytes
+):
     monkeypatch.setattr(tables, "LOOKUP_BYTES", lookup_bytes)
 
     def page(number: int, body: str) -> str:
@@ -71,20 +75,30 @@ def test_unmarked_templates_go_on_their_own_host_only_and_copied_articles_stay(s
 
     quotes = ["<p>A much quoted line</p>", "", ""]
     cases = [
-        ("a.test", page(n, f"<p><b>So</b> {story(n)}</p>{quotes[n % 3]}"), f"So {story(n)} {quotes[n % 3][3:-4]}".strip())
+        (
+            "a.test",
+            page(n, f"<p><b>So</b> {story(n)}</p>{quotes[n % 3]}"),
+            f"So {story(n)} {quotes[n % 3][3:-4]}".strip(),
+        )
         for n in range(24)
     ]
     cases += [("a.test", page(0, f"<div>{story(50)}</div>"), f"{story(50)} Offer 0")] * 3
     cases += [("b.test", page(0, "Alone"), "Home About Alone Offer 0 All rights reserved")]
-    cases += [("c.test", f"<article><p>{story(n)}<p>Follow us</article>", story(n)) for n in range(9)]
+    cases += [
+        ("c.test", f"<article><p>{story(n)}<p>Follow us</article>", story(n)) for n in range(9)
+    ]
     cases += [("d.test", f"<article><p>{story(0)}</article>", story(0))] * 9
-    assert texts_of(spark, [(f"http://{host}/", page) for host, page, _ in cases]) == [text for *_, text in cases]
+    assert texts_of(spark, [(f"http://{host}/", page) for host, page, _ in cases]) == [
+        text for *_, text in cases
+    ]
 
 
 def test_the_sample_urls_match_their_sql_without_python(spark):
     verdicts = queries.url_verdicts(spark, sample_folder())
     assert_same_rows(verdicts, run_sql(queries_sql.URL_VERDICTS, sample_folder()))
-    assert not re.search("Python|Arrow|Pandas|NestedLoop", verdicts._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Pandas|NestedLoop", verdicts._jdf.queryExecution().executedPlan().toString()
+    )
 
 
 def test_odd_urls_and_the_longest_rule(spark):
@@ -92,7 +106,9 @@ def test_odd_urls_and_the_longest_rule(spark):
         None: ("", "", None, "allow"),
         "example.org/es/": ("", "", None, "allow"),
         "http://example.org": ("example.org", "", None, "allow"),
-        "HTTP://É.WWW.Example.ORG/en/12?a=/es/": ("É.www.example.org", "/en/12", "example.org/en/1", "block"),
+        "HTTP://É.WWW.Example.ORG/en/12?a=/es/": (
+            "É.www.example.org", "/en/12", "example.org/en/1", "block"
+        ),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
         "http://example.org/ES/#x": ("example.org", "/ES/", "org/", "allow"),
         "http://a.com?to=http://b.com/de/": ("a.com", "", None, "allow"),
@@ -103,11 +119,15 @@ def test_odd_urls_and_the_longest_rule(spark):
     found = judge_urls(with_clashes(rows, "host path rule verdict prefix"), rules)
     assert [row[1:] for row in rows_of(found)] == list(cases.values())
     assert judge_urls(rows.limit(0), rules).isEmpty()
-    assert {row[3:] for row in rows_of(judge_urls(rows, rule_table(spark, []), "block"))} == {(None, "block")}
+    assert {row[3:] for row in rows_of(judge_urls(rows, rule_table(spark, []), "block"))} == {
+        (None, "block")
+    }
 
 
 @pytest.mark.parametrize("lookup_bytes", [0, tables.LOOKUP_BYTES])
-def test_colliding_prefixes_and_tied_rules_equal_trying_every_rule(spark, monkeypatch, lookup_bytes):
+def test_colliding_prefixes_and_tied_rules_equal_trying_every_rule(
+    spark, monkeypatch, lookup_bytes
+):
     monkeypatch.setattr(tables, "LOOKUP_BYTES", lookup_bytes)
     dice = random.Random(0)
 
@@ -124,6 +144,14 @@ def test_colliding_prefixes_and_tied_rules_equal_trying_every_rule(spark, monkey
             if f".{host}".endswith(f".{name}") and path.startswith(start)
         ]
         expected.append(max(fitting)[2:] if fitting else (None, "allow"))
-    rules = frame(spark, [*rules, (None, "a", "/"), ("block", None, "/")], "verdict STRING, host STRING, path STRING")
-    rows = frame(spark, enumerate(f"http://{host}{path}" for host, path in urls), "page_id BIGINT, url STRING")
+    rules = frame(
+        spark,
+        [*rules, (None, "a", "/"), ("block", None, "/")],
+        "verdict STRING, host STRING, path STRING",
+    )
+    rows = frame(
+        spark,
+        enumerate(f"http://{host}{path}" for host, path in urls),
+        "page_id BIGINT, url STRING",
+    )
     assert [row[3:] for row in rows_of(judge_urls(rows, rules, prefix_bytes=1))] == expected

@@ -49,14 +49,22 @@ def as_bytes(ids) -> bytes:
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(JOINTS) | st.text(max_size=3)).map("".join), min_size=1, max_size=3))
+@given(
+    st.lists(
+        st.lists(st.sampled_from(JOINTS) | st.text(max_size=3)).map("".join), min_size=1, max_size=3
+    )
+)
 def test_encoding_word_by_word_equals_encoding_whole_texts(name, texts):
     ids, bounds = word_encoder(name).encode(pa.array(texts))
-    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [ids_of(text, name) for text in texts]
+    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [
+        ids_of(text, name) for text in texts
+    ]
 
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])
-def test_every_letter_of_the_common_alphabets_keeps_its_ids_when_words_are_forgotten(name, monkeypatch):
+def test_every_letter_of_the_common_alphabets_keeps_its_ids_when_words_are_forgotten(
+    name, monkeypatch
+):
     monkeypatch.setattr(tokens, "_MEMO_BYTES", 0)
     text = " ".join(f"{chr(code)}e{chr(code)} {chr(code)}" for code in range(0x600))
     assert word_encoder(name).encode(pa.array([text]))[0].tolist() == ids_of(text, name)
@@ -88,11 +96,15 @@ def test_odd_documents_come_back_in_order_from_many_files(spark, tmp_path):
     rows = [*zip(range(2**62, -(2**62), -(2**60)), ODD_TEXTS), (5, "twice"), (5, "twice")]
     table = with_clashes(documents(spark, [*rows, (None, "no id")]), "ids n_tokens start file")
     folder = tmp_path / "tokens"
-    token_files.write_token_files(tokens.tokenize(table, tokens.tokenizer_file(BYTES), 0), str(folder), 8)
+    token_files.write_token_files(
+        tokens.tokenize(table, tokens.tokenizer_file(BYTES), 0), str(folder), 8
+    )
 
     ids = [(doc_id, [*ids_of(text, BYTES), 0]) for doc_id, text in sorted(rows)]
     starts = accumulate((len(own) for _, own in ids), initial=0)
-    expected = [(doc_id, start, len(own), as_bytes(own)) for (doc_id, own), start in zip(ids, starts)]
+    expected = [
+        (doc_id, start, len(own), as_bytes(own)) for (doc_id, own), start in zip(ids, starts)
+    ]
     assert rows_of(token_files.read_token_files(spark, str(folder))) == expected
 
     counts = Counter(token for _, own in ids for token in own)
@@ -118,7 +130,9 @@ def test_the_sample_corpus_survives_its_token_files(spark):
     texts = sorted((row["doc_id"], row["text"]) for row in sample_rows("documents", "sf0.001"))
     ids = {doc_id: [*ids_of(text, BYTES), 0] for doc_id, text in texts}
     starts = accumulate(map(len, ids.values()), initial=0)
-    expected = [(doc_id, next(starts), len(own), zlib.crc32(as_bytes(own))) for doc_id, own in ids.items()]
+    expected = [
+        (doc_id, next(starts), len(own), zlib.crc32(as_bytes(own))) for doc_id, own in ids.items()
+    ]
     assert rows_of(queries.stored_tokens(spark, sample_folder("sf0.001"))) == expected
 
 
@@ -145,25 +159,38 @@ def test_planning_does_not_grow_with_the_number_of_pieces():
 def test_sequences_hold_every_id_once_and_are_padded_unless_a_power_of_two(spark):
     dice = random.Random(0)
     lengths = [*(dice.randrange(1, 40) for _ in range(60)), *[5] * 100, 12, 24]
-    rows = [(doc_id, as_bytes(range(100 * doc_id + 1, 100 * doc_id + 1 + n))) for doc_id, n in enumerate(lengths)]
-    pieces = packing.cut_documents(frame(spark, [*rows, rows[0], (-1, None), (-2, b"")], TOKENS), 12)
+    rows = [
+        (doc_id, as_bytes(range(100 * doc_id + 1, 100 * doc_id + 1 + n)))
+        for doc_id, n in enumerate(lengths)
+    ]
+    pieces = packing.cut_documents(
+        frame(spark, [*rows, rows[0], (-1, None), (-2, b"")], TOKENS), 12
+    )
     packed = packing.pack_pieces(with_clashes(pieces, "rank offset sequence_id copies piece"), 12)
     assert rows_of(packed.select("rank", "copies", "piece").distinct()) == [("clash",) * 3]
 
     found = Counter()
-    for number, (sequence, size, parts, ids) in enumerate(rows_of(packing.build_sequences(packed, 12, pad_id=0))):
+    for number, (sequence, size, parts, ids) in enumerate(
+        rows_of(packing.build_sequences(packed, 12, pad_id=0))
+    ):
         ids = np.frombuffer(ids, "<u4")
-        assert (sequence, sum(parts), len(ids)) == (number, size, size if size in (1, 2, 4, 8) else 12)
+        assert (sequence, sum(parts), len(ids)) == (
+            number, size, size if size in (1, 2, 4, 8) else 12
+        )
         assert not ids[size:].any()
         found.update(ids[:size].tolist())
-    assert found == Counter(np.frombuffer(b"".join(ids for _, ids in [*rows, rows[0]]), "<u4").tolist())
+    assert found == Counter(
+        np.frombuffer(b"".join(ids for _, ids in [*rows, rows[0]]), "<u4").tolist()
+    )
 
 
 def test_the_sample_corpus_and_odd_texts_are_packed_without_gaps_and_with_little_padding(spark):
     texts = [*ODD_TEXTS, *(row["text"] for row in sample_rows("documents"))]
     ids = [[*ids_of(text, WORDS), 2] for text in texts]
     covered, sequences = Counter(), defaultdict(list)
-    for doc_id, start, length, checksum, total, sequence, offset in rows_of(queries.pack_documents(documents(spark, texts))):
+    for doc_id, start, length, checksum, total, sequence, offset in rows_of(
+        queries.pack_documents(documents(spark, texts))
+    ):
         assert (start, total) == (covered[doc_id], len(ids[doc_id]))
         assert checksum == zlib.crc32(as_bytes(ids[doc_id][start : start + length]))
         covered[doc_id] += length
@@ -171,5 +198,8 @@ def test_the_sample_corpus_and_odd_texts_are_packed_without_gaps_and_with_little
     assert list(covered.values()) == list(map(len, ids))
     for pieces in sequences.values():
         offsets, lengths = zip(*sorted(pieces))
-        assert [*offsets, sum(lengths)] == list(accumulate(lengths, initial=0)) and sum(lengths) <= 4096
+        assert (
+            [*offsets, sum(lengths)] == list(accumulate(lengths, initial=0))
+            and sum(lengths) <= 4096
+        )
     assert covered.total() > 0.99 * 4096 * len(sequences)

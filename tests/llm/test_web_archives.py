@@ -10,16 +10,22 @@ from tests.support import rows_of
 
 # All hosts, addresses and captures here are made up.
 OK = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
-TRICKY = bytes(range(256)) + b"\n\nhttp://x.test/ 192.0.2.1 19990101000000 text/html 3\nWARC/1.1\r\n\r\n"
+TRICKY = (
+    bytes(range(256)) + b"\n\nhttp://x.test/ 192.0.2.1 19990101000000 text/html 3\nWARC/1.1\r\n\r\n"
+)
 
 
-def record(version: int, url: str, block: bytes, date: str = "19990102030405", kind: str = "text/html") -> bytes:
+def record(
+    version: int, url: str, block: bytes, date: str = "19990102030405", kind: str = "text/html"
+) -> bytes:
     more = " 200 - - 0 some.arc" if version == 2 else ""
     return f"{url} 192.0.2.1 {date} {kind}{more} {len(block)}\n".encode() + block + b"\n"
 
 
 def version_block(version: int) -> bytes:
-    return record(version, "filedesc://some.arc", b"%d 0 Test\nURL IP-address\n" % version, kind="text/plain")
+    return record(
+        version, "filedesc://some.arc", b"%d 0 Test\nURL IP-address\n" % version, kind="text/plain"
+    )
 
 
 @pytest.fixture
@@ -28,7 +34,9 @@ def convert(spark, tmp_path):
         (tmp_path / "arc").mkdir(exist_ok=True)
         for name, content in files.items():
             (tmp_path / "arc" / name).write_bytes(content)
-        listed = convert_arc_to_warc(spark, str(tmp_path / "arc"), str(tmp_path / output), **options)
+        listed = convert_arc_to_warc(
+            spark, str(tmp_path / "arc"), str(tmp_path / output), **options
+        )
         return listed, read_warc(spark, str(tmp_path / output))
 
     return run
@@ -38,12 +46,19 @@ def test_both_versions_keep_their_payloads_and_get_the_right_types(convert, tmp_
     def crawl(version: int) -> list[bytes]:
         return [
             version_block(version),
-            record(version, f"http://{version}.test/a b/é", OK + TRICKY * version, kind="text/html; charset=x"),
+            record(
+                version,
+                f"http://{version}.test/a b/é",
+                OK + TRICKY * version,
+                kind="text/html; charset=x",
+            ),
             record(version, f"dns:{version}.test", b"answer", kind="text/dns"),
             record(version, f"ftp://{version}.test/", b"x" * 9_000_000 * version, kind="no-type"),
         ]
 
-    files = {"one 100%.arc": b"".join(crawl(1)), "two.arc.gz": b"".join(map(gzip.compress, crawl(2)))}
+    files = {
+        "one 100%.arc": b"".join(crawl(1)), "two.arc.gz": b"".join(map(gzip.compress, crawl(2)))
+    }
     _, records = convert(files)
     expected = [
         row
@@ -54,10 +69,15 @@ def test_both_versions_keep_their_payloads_and_get_the_right_types(convert, tmp_
             (f"ftp://{version}.test/", "resource", b"x" * 9_000_000 * version),
         )
     ]
-    assert rows_of(records.where("uri IS NOT NULL").select("uri", "record_type", "payload")) == sorted(expected)
+    assert (
+        rows_of(records.where("uri IS NOT NULL").select("uri", "record_type", "payload"))
+        == sorted(expected)
+    )
     assert rows_of(records.select("date", "intact").distinct()) == [("1999-01-02T03:04:05Z", True)]
 
-    assert sorted(file.name for file in (tmp_path / "warc").glob("[!._]*")) == [f"{name}.warc.gz" for name in files]
+    assert sorted(file.name for file in (tmp_path / "warc").glob("[!._]*")) == [
+        f"{name}.warc.gz" for name in files
+    ]
     written = gzip.decompress((tmp_path / "warc" / "two.arc.gz.warc.gz").read_bytes())
     assert written.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:")
     ids = rows_of(records.select("record_id"))
@@ -65,27 +85,41 @@ def test_both_versions_keep_their_payloads_and_get_the_right_types(convert, tmp_
 
 
 @pytest.mark.parametrize(("lookup_bytes", "min_bytes"), [(0, 0), (tables.LOOKUP_BYTES, 1)])
-def test_later_copies_of_a_payload_revisit_the_earliest_across_files(convert, monkeypatch, lookup_bytes, min_bytes):
+def test_later_copies_of_a_payload_revisit_the_earliest_across_files(
+    convert, monkeypatch, lookup_bytes, min_bytes
+):
     monkeypatch.setattr(tables, "LOOKUP_BYTES", lookup_bytes)
     files = {
-        f"{name}.arc": record(1, f"http://{name}.test/", OK + b"abc", date) + record(1, f"http://{name}.test/0", OK, date)
-        for name, date in (("a", "20020101000000"), ("b", "20010101000000"), ("c", "20010101000000"))
+        f"{name}.arc": record(1, f"http://{name}.test/", OK + b"abc", date)
+        + record(1, f"http://{name}.test/0", OK, date)
+        for name, date in (
+            ("a", "20020101000000"), ("b", "20010101000000"), ("c", "20010101000000")
+        )
     }
     records = {row.uri: row for row in convert(files, min_revisit_bytes=min_bytes)[1].collect()}
     original = records["http://b.test/"]
-    assert (original.record_type, original.payload_digest) == ("response", "sha1:VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5")
+    assert (original.record_type, original.payload_digest) == (
+        "response", "sha1:VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5"
+    )
     for name in "ac":
         copy = records[f"http://{name}.test/"]
-        assert (copy.record_type, copy.refers_to, copy.payload, copy.intact) == ("revisit", original.record_id, b"", True)
+        assert (copy.record_type, copy.refers_to, copy.payload, copy.intact) == (
+            "revisit", original.record_id, b"", True
+        )
         assert (copy.payload_digest, copy.http_headers) == (original.payload_digest, OK.decode())
-        assert records[f"http://{name}.test/0"].record_type == ("response" if min_bytes else "revisit")
+        assert records[f"http://{name}.test/0"].record_type == (
+            "response" if min_bytes else "revisit"
+        )
 
 
 def test_damage_is_reported_and_the_rest_is_converted(convert):
     # Deliberately corrupted archives.
     good = [record(1, f"http://{name}.test/", OK + name.encode()) for name in "abc"]
     files = {
-        "a.arc": good[0] + b"junk\nmore junk\n" + record(1, "http://x.test/", OK, "19991399000000") + good[1],
+        "a.arc": good[0]
+        + b"junk\nmore junk\n"
+        + record(1, "http://x.test/", OK, "19991399000000")
+        + good[1],
         "b.arc": good[2] + good[0].replace(b"text/html ", b"text/html 99999999999"),
         "c.arc.gz": gzip.compress(good[0])[:20],
         "d.arc": b"",
@@ -93,7 +127,12 @@ def test_damage_is_reported_and_the_rest_is_converted(convert):
     listed, records = convert(files)
     assert rows_of(records.select("payload")) == [(b"a",), (b"b",), (b"c",)]
     problems = rows_of(listed.dropna(subset="problem").select("file", "offset"))
-    assert problems == [("a.arc", len(good[0])), ("a.arc", len(good[0]) + 15), ("b.arc", len(good[2])), ("c.arc.gz", 0)]
+    assert problems == [
+        ("a.arc", len(good[0])),
+        ("a.arc", len(good[0]) + 15),
+        ("b.arc", len(good[2])),
+        ("c.arc.gz", 0),
+    ]
 
 
 def test_an_empty_folder_gives_no_records(convert):
