@@ -29,7 +29,7 @@ from shoptrail.llm.batches import (
     split_words,
     window_hashes,
 )
-from shoptrail.llm.tables import first_rows, lookup_table
+from shoptrail.llm.tables import first_per_key, lookup_table
 
 UNDETERMINED = "und"
 
@@ -62,8 +62,8 @@ def _training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
     key = ["lang", "draw"]
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     rows = rows.withColumn("draw", F.xxhash64("text"))
-    drawn = first_rows(rows.select(key).distinct(), ["lang"], ["draw"], per_language)
-    sample = first_rows(
+    drawn = first_per_key(rows.select(key).distinct(), ["lang"], ["draw"], per_language)
+    sample = first_per_key(
         rows.join(lookup_table(drawn, "language-sample", 32), key, "semi"), key, key
     )
     return sample.select("lang", F.make_valid_utf8("text").alias("text"))
@@ -117,7 +117,7 @@ def learn_languages(
     shares = counts.select(
         "lang", "size", "feature", F.log10(F.col("count") / total).alias("log_frequency")
     )
-    return first_rows(
+    return first_per_key(
         shares, ["lang", "size"], [F.desc("log_frequency"), "feature"], features_per_table
     )
 

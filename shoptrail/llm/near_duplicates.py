@@ -25,7 +25,7 @@ from shoptrail.execution import materialize, run_together
 from shoptrail.llm.batches import bounds_of, owners, slices
 from shoptrail.llm.components import connected_components
 from shoptrail.llm.minhash import MinHash
-from shoptrail.llm.tables import first_rows, lookup_table, salt_key, store_and_sum, texts_by_id
+from shoptrail.llm.tables import first_per_key, lookup_table, salt_key, store_and_sum, texts_by_id
 from shoptrail.operators.ordering import union_all
 
 
@@ -50,9 +50,8 @@ def _confirmed(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataF
         @lru_cache(maxsize=8)
         def shingles(text: bytes) -> set[tuple]:
             words = text.lower().split()
-            return set(
-                zip(*(words[shift:] for shift in range(min(minhash.shingle_words, len(words)))))
-            )
+            width = min(minhash.shingle_words, len(words))
+            return set(zip(*(words[shift:] for shift in range(width))))
 
         def similar(first: pa.Scalar, second: pa.Scalar) -> bool:
             first, second = shingles(first.as_py()), shingles(second.as_py())
@@ -97,7 +96,7 @@ def _suspects(members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFram
     """``doc_id, n_shingles, sketch, text`` of the documents that share a bucket."""
     ids = lookup_table(members.select("doc_id").distinct(), "suspect-ids", 16)
     key = ["doc_id", "text_hash"]
-    found = first_rows(texts.join(ids, "doc_id", "semi"), key, key)
+    found = first_per_key(texts.join(ids, "doc_id", "semi"), key, key)
     found = found.join(sets.join(ids, "doc_id", "semi"), key)
     return materialize(found.select("doc_id", "n_shingles", "sketch", "text"), "suspects")
 
@@ -225,8 +224,12 @@ def find_near_duplicates(
     ``xxhash64``.
     """
     texts = texts_by_id(documents).withColumn("text_hash", F.xxhash64("text"))
-    sketched = materialize(first_rows(minhash.sketch(texts), ["doc_id"], ["text_hash"]), "sketches")
-    sets = materialize(first_rows(sketched.where("n_shingles > 0"), ["digest"], ["doc_id"]), "sets")
+    sketched = materialize(
+        first_per_key(minhash.sketch(texts), ["doc_id"], ["text_hash"]), "sketches"
+    )
+    sets = materialize(
+        first_per_key(sketched.where("n_shingles > 0"), ["digest"], ["doc_id"]), "sets"
+    )
     groups = _group_sets(sets, texts, minhash, crowd, part_rows)
 
     component = F.coalesce("component_id", "doc_id")
@@ -242,4 +245,4 @@ def find_near_duplicates(
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One row, with all its columns, for each group of :func:`find_near_duplicates`."""
     kept = find_near_duplicates(documents, minhash).where("kept").select("doc_id")
-    return first_rows(documents, ["doc_id"], [F.xxhash64("text")]).join(kept, "doc_id", "semi")
+    return first_per_key(documents, ["doc_id"], [F.xxhash64("text")]).join(kept, "doc_id", "semi")

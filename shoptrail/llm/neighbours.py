@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.execution import map_tiles, materialize, run_together
 from shoptrail.llm.batches import rows_as_lists
-from shoptrail.llm.tables import first_rows, lookup_table, salt_key, store_and_sum
+from shoptrail.llm.tables import first_per_key, lookup_table, salt_key, store_and_sum
 
 _SCORES = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
@@ -87,7 +87,7 @@ def _usable(rows: DataFrame, key: str) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     rows = rows.where(finite & F.exists("embedding", lambda value: value != 0))
     rows = rows.select(F.col("vec_id").cast("long").alias(key), F.col("embedding").alias("vector"))
-    return materialize(first_rows(rows.dropna(), [key], ["vector"]), "vectors")
+    return materialize(first_per_key(rows.dropna(), [key], ["vector"]), "vectors")
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -176,7 +176,7 @@ def _fit_width(
         )
 
     narrow, wide = 2.0**-6, 2.0**3
-    while (reached := recall(wide)) < target:
+    while (reached := recall(wide)) < min(target, 1):
         narrow, wide = wide, 4 * wide
     while wide > 1.1 * narrow:
         middle = (narrow * wide) ** 0.5
@@ -274,7 +274,7 @@ def nearest_neighbours(
     dimensions, max_norm = extents.agg(F.max("size"), F.max("norm")).first()
     index = HashTables(dimensions or 1, max_norm or 1.0, 1.0, tables, hashes, probes, seed)
 
-    vectors = materialize(first_rows(vectors, ["vector"], ["vec_id"], k + 1), "indexed-vectors")
+    vectors = materialize(first_per_key(vectors, ["vector"], ["vec_id"], k + 1), "indexed-vectors")
     sample = (
         queries.orderBy(F.xxhash64("query_id")).limit(sample_queries).toArrow().sort_by("query_id")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shoptrail.execution import materialize
+from shoptrail.operators.ordering import running_totals
 
 # The most that a lookup table may take, by its measured size, to be broadcast.
 LOOKUP_BYTES = 16 * 2**20
@@ -24,7 +25,9 @@ def texts_by_id(documents: DataFrame) -> DataFrame:
     )
 
 
-def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence, count: int = 1) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence, count: int = 1
+) -> DataFrame:
     """The first rows of each key. Up to a count of 1,000, Spark prunes them before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     whole = rows.select(F.struct("*").alias("row"), place.alias("place"))
@@ -51,22 +54,9 @@ def lookup_table(rows: DataFrame, label: str, row_bytes: Column | int) -> DataFr
 def with_total_before(
     rows: DataFrame, order: Sequence, amount: Column | int, name: str
 ) -> DataFrame:
-    """Add, as column ``name``, the sum of an amount over all earlier rows in a global order.
-
-    Rows are dealt into ranges of the order and stored, which fixes the ranges whatever tasks are
-    run again. Each range is summed by itself, and only one total per range meets in one place. The
-    input is read twice.
-    """
-    ranged = rows.repartitionByRange(*order).withColumns(
-        {"_range": F.spark_partition_id(), "_amount": F.lit(amount).cast("long")}
-    )
-    ranged = materialize(ranged, "ranges")
-    totals = ranged.groupBy("_range").agg(F.sum("_amount").alias("_total"))
-    earlier_ranges = F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")
-    bases = totals.select("_range", earlier_ranges.alias("_base"))
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col("_base") + F.sum("_amount").over(so_far) - F.col("_amount")
-    return ranged.join(F.broadcast(bases), "_range").select(*rows.columns, before.alias(name))
+    """Add, as column ``name``, the sum of an amount over all earlier rows in a global order."""
+    totals = running_totals(rows.withColumn("amount", F.lit(amount)), order, "amount")
+    return totals.select(*rows.columns, (F.col("running_total") - F.col("amount")).alias(name))
 
 
 def salt_key(rows: DataFrame, key: str, by: str, own: str, other: str) -> DataFrame:
