@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.execution import materialize, run_together
+from shoptrail.execution import run_together
 from shoptrail.llm.batches import raw_bytes, rows_in_batches, slices
 from shoptrail.llm.files import read_files, write_records
-from shoptrail.llm.tables import with_total_before
+from shoptrail.llm.tables import store_and_sum, with_total_before
 from shoptrail.llm.tokens import ID_TYPE
 
 _MAGIC = b"SVB1"
@@ -31,6 +31,9 @@ _DOCUMENT_HEADER = "<qI"
 _RANKS = "rank BIGINT, id BIGINT, count BIGINT"
 _RECORDS = "file BIGINT, position BIGINT, record BINARY"
 
+# The list of files travels with the tasks, so a larger corpus gets larger files instead of more.
+_MOST_FILES = 2**18
+
 # By control byte: the lengths of its four numbers, their bit masks, and which of 16 bytes they use.
 _LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1
 _MASKS = ((1 << 8 * _LENGTHS) - 1).astype(ID_TYPE)
@@ -90,9 +93,10 @@ def _plan_files(tokens: DataFrame, file_tokens: int) -> pa.Table:
 def write_token_files(tokens: DataFrame, folder: str, file_tokens: int = 2**23) -> None:
     """Store ``doc_id, ids``, as :func:`~shoptrail.llm.tokens.tokenize` gives them, in a new folder.
 
-    A file holds whole documents and about ``file_tokens`` ids. Null ``ids`` are stored as none,
-    rows without ``doc_id`` are left out, and rows that share one are stored next to each other. An
-    empty table gives an empty ``ranks`` and no files.
+    A file holds whole documents and about ``file_tokens`` ids, or more if that would make over
+    262,144 files. Null ``ids`` are stored as none, rows without ``doc_id`` are left out, and rows
+    that share one are stored next to each other. An empty table gives an empty ``ranks`` and no
+    files.
     """
     spark = tokens.sparkSession
     ids = F.coalesce("ids", F.lit(b""))
@@ -101,7 +105,8 @@ def write_token_files(tokens: DataFrame, folder: str, file_tokens: int = 2**23)
         (F.length(ids) / 4).cast("long").alias("n_tokens"),
         ids.alias("ids"),
     )
-    tokens = materialize(tokens, "tokens")
+    tokens, total = store_and_sum(tokens, "tokens", F.col("n_tokens"))
+    file_tokens = max(file_tokens, total // _MOST_FILES + 1)
     ranks, files = run_together(
         spark, lambda: _rank_ids(tokens), lambda: _plan_files(tokens, file_tokens)
     )
