@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in four stages.
 
-A stage is a function of a session, the documents that the stage before it kept, and the data folder.
-All but the last return some of their input's rows with its columns unchanged. Rows without a
-``doc_id`` go at the first stage that meets them, and an empty table passes through every stage.
+A stage is a function of a session, the documents that the stage before it kept, and the data
+folder. All but the last return some of their input's rows with its columns unchanged. Rows without
+a ``doc_id`` go at the first stage that meets them, and an empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.execution import materialize, spread
 from shoptrail.llm.decontamination import find_benchmark_passages
-from shoptrail.llm.language import UNDETERMINED, LanguageIdentifier, learn_languages
+from shoptrail.llm.language import LanguageIdentifier, learn_languages
 from shoptrail.llm.near_duplicates import drop_near_duplicates
 from shoptrail.llm.queries import pack_documents, read
 from shoptrail.llm.tables import lookup_table
@@ -19,14 +19,13 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents for which one language is at least as likely as all others together.
+    """Keep the documents for which one language is likelier than all others together.
 
     The languages are learned from the ``lang`` labels of these documents; a document needs no label
     itself. Null texts, texts without letters and texts in an unknown script go.
     """
     guess = LanguageIdentifier.load(learn_languages(docs)).predict("text")
-    known = (guess["lang"] != UNDETERMINED) & (guess["score"] >= MIN_LANGUAGE_SCORE)
-    return spread(docs).where(F.col("doc_id").isNotNull() & known)
+    return spread(docs).where(F.col("doc_id").isNotNull() & (guess["score"] > MIN_LANGUAGE_SCORE))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +37,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one.
 
     Null texts stay. Rows that share an id stay or go together.
     """
@@ -62,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, storing each result as Parquet for the next."""
+    """Apply the stages to a data folder's documents, storing each result for the next."""
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
