@@ -23,13 +23,15 @@ def slices(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds at most ``max_bytes`` of a column and one row.
 
-    ``row_bytes`` is counted on top for every row.
+    ``row_bytes`` is counted on top for every row. At the end, Arrow gives back the memory that it
+    has pooled, since the worker process lives on.
     """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + row_bytes
         _, firsts = np.unique(bounds_of(sizes)[:-1] // max_bytes, return_index=True)
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+    pa.default_memory_pool().release_unused()
 
 
 def rows_in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -29,7 +29,7 @@ from shoptrail.llm.batches import (
     split_words,
     window_hashes,
 )
-from shoptrail.llm.tables import first_per_key, lookup_table
+from shoptrail.llm.tables import first_per_key, lookup_table, use_small_batches
 
 UNDETERMINED = "und"
 
@@ -92,6 +92,7 @@ def learn_languages(
     ``features_per_table`` most frequent features of each size. Rows with a null text or language
     teach nothing.
     """
+    use_small_batches(labelled.sparkSession)
     sample = _training_sample(labelled, documents_per_language)
     sample = sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
     words = sample.mapInArrow(_count_words, "lang STRING, word STRING, count BIGINT")
@@ -218,7 +219,7 @@ class LanguageIdentifier:
 
         @F.arrow_udf("lang STRING, score DOUBLE")
         def identify(texts: pa.Array) -> pa.Array:
-            slice_bytes = min(2**22, 2**25 // max(len(self.languages), 1))
+            slice_bytes = min(2**20, 2**25 // max(len(self.languages), 1))
             parts = slices([pa.record_batch({"text": texts})], max_bytes=slice_bytes)
             return pa.concat_arrays([self._predict(part["text"]) for part in parts])
 

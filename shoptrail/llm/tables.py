@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.execution import materialize
@@ -12,6 +12,19 @@ from shoptrail.operators.ordering import running_totals
 # The most that a lookup table may take, by its measured size, to be broadcast.
 LOOKUP_BYTES = 16 * 2**20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have a session hand rows to Python in batches of ``BATCH_BYTES``, unless it names a size.
+
+    By default a batch of texts takes tens of megabytes, and an executor holds several copies of it
+    outside its heap for every running task.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def ascii_lower(text: Column) -> Column:
     """A text with A-Z in lower case and every other character as it is."""
@@ -20,6 +33,7 @@ def ascii_lower(text: Column) -> Column:
 
 def texts_by_id(documents: DataFrame) -> DataFrame:
     """Just ``doc_id, text``, so that no other column can clash. Rows without an id are left out."""
+    use_small_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
         F.col("doc_id").isNotNull()
     )
