@@ -7,8 +7,9 @@ slot away in some hashes, in the order of how close it lies to the slot borders
 What all tables find is merged and ranked by exact inner product.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,8 @@ _SCORES = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 _PART_ROWS, _PART_QUERIES = 2048, 1024
 # Buckets are dealt into tiles whose vectors have about so many components in all.
 _TILE_VALUES = 2**22
+_LEAST_TILES = 8
+_HASHED_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -142,10 +145,6 @@ def _merge(candidates: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).distinct()
 
 
-def _small_batches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(first, rows) for batch in batches for first in range(0, len(batch), rows))
-
-
 def _true_neighbours(sample: pa.Table, vectors: DataFrame, dimensions: int, k: int) -> pa.Table:
     """``query_id, vector`` of a few queries' nearest rows, by brute force over all rows."""
 
@@ -187,24 +186,38 @@ def _fit_width(
     return replace(index, slot_width=wide), reached
 
 
-def _probe(index: HashTables, vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Bring rows and probes together by bucket, and keep each query's best ``k`` of every tile."""
+def _in_buckets(rows: DataFrame, keys_of: Callable, dimensions: int) -> DataFrame:
+    """Each row once for every ``bucket`` that a function of a matrix of vectors gives it."""
 
-    def hashed(rows: DataFrame, keys_of) -> DataFrame:
-        def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _small_batches(batches, 256):
-                keys = keys_of(_matrix(batch["vector"], index.dimensions))
-                yield batch.append_column("buckets", rows_as_lists(keys))
+    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _HASHED_AT_ONCE):
+                some = batch.slice(first, _HASHED_AT_ONCE)
+                keys = keys_of(_matrix(some["vector"], dimensions))
+                yield some.append_column("buckets", rows_as_lists(keys))
+
+    keyed = rows.mapInArrow(add_keys, f"{rows.schema.toDDL()}, buckets ARRAY<BIGINT>")
+    return materialize(keyed, "hashed").select(*rows.columns, F.explode("buckets").alias("bucket"))
+
+
+def _search_tile(rows: pa.Table, visitors: pa.Table, dimensions: int, k: int) -> pa.Table:
+    """Each visiting query's best ``k`` among the rows of the ``buckets`` that it names."""
+    wanted = visitors["buckets"].combine_chunks()
+    askers = wanted.value_parent_indices().to_numpy()
+    members, probed = (
+        keys.to_pandas().groupby(keys.to_numpy()).indices
+        for keys in (rows["bucket"], wanted.flatten())
+    )
+    blocks = ((askers[probed[key]], members[key]) for key in probed.keys() & members.keys())
+    return _nearest(visitors, rows, blocks, dimensions, k)
 
-        keyed = rows.mapInArrow(add_keys, f"{rows.schema.toDDL()}, buckets ARRAY<BIGINT>")
-        return materialize(keyed, "hashed").select(
-            *rows.columns, F.explode("buckets").alias("bucket")
-        )
 
+def _probe(index: HashTables, vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Bring rows and probes together by bucket, and keep each query's best ``k`` of every tile."""
     entries, probes = run_together(
         vectors.sparkSession,
-        lambda: hashed(vectors, index.buckets),
-        lambda: hashed(queries, index.probe_sequence).drop("vector"),
+        lambda: _in_buckets(vectors, index.buckets, index.dimensions),
+        lambda: _in_buckets(queries, index.probe_sequence, index.dimensions).drop("vector"),
     )
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("rows"))
     sizes = sizes.join(probes.groupBy("bucket").agg(F.count("*").alias("visits")), "bucket")
@@ -214,7 +227,7 @@ def _probe(index: HashTables, vectors: DataFrame, queries: DataFrame, k: int) ->
     }
     plans = lookup_table(sizes.withColumns(parts), "bucket-plans", 48)
     shipped = plans.selectExpr("sum(rows * query_parts + visits * row_parts)").first()[0] or 0
-    tiles = max(shipped * index.dimensions // _TILE_VALUES + 1, 8)
+    tiles = max(shipped * index.dimensions // _TILE_VALUES + 1, _LEAST_TILES)
     tile = F.pmod("bucket", F.lit(tiles)).cast("int").alias("tile")
 
     plans = plans.select("bucket", *parts)
@@ -225,17 +238,7 @@ def _probe(index: HashTables, vectors: DataFrame, queries: DataFrame, k: int) ->
         probes.join(plans, "bucket"), "bucket", "query_id", "query_parts", "row_parts"
     )
     visits = probes.groupBy("query_id", tile).agg(F.collect_list("bucket").alias("buckets"))
-
-    def search(rows: pa.Table, visitors: pa.Table) -> pa.Table:
-        wanted = visitors["buckets"].combine_chunks()
-        askers = wanted.value_parent_indices().to_numpy()
-        members, probed = (
-            keys.to_pandas().groupby(keys.to_numpy()).indices
-            for keys in (rows["bucket"], wanted.flatten())
-        )
-        blocks = ((askers[probed[key]], members[key]) for key in probed.keys() & members.keys())
-        return _nearest(visitors, rows, blocks, index.dimensions, k)
-
+    search = partial(_search_tile, dimensions=index.dimensions, k=k)
     return map_tiles(entries.select("*", tile), visits.join(queries, "query_id"), search, _SCORES)
 
 

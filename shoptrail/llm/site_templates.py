@@ -73,11 +73,8 @@ def _by_markup(page: Outline, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     def surrounds(part: Subtree) -> bool:
         words = {word.lower() for word in _LABEL_WORD.findall(part.labels)} & _SURROUNDING_WORDS
         words |= {part.tag} & _SURROUNDING_TAGS
-        if (
-            not words
-            or part.tag in ("html", "body")
-            or words == {"header"} and in_article[part.first]
-        ):
+        is_article_header = words == {"header"} and in_article[part.first]
+        if not words or is_article_header or part.tag in ("html", "body"):
             return False
         holds_most = 2 * (before[part.end] - before[part.first]) > before[-1]
         return not (holds_most and any(part.first <= lead.first < part.end for lead in leads))
