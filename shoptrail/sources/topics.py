@@ -4,6 +4,7 @@ Either kind is read as a stream of ``msg_id, msg_key, value, arrived_at`` and ta
 ``key, value, origin`` rows. The messages of a key are published in the order of their ``origin``.
 """
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.sources.folders import is_folder, move
-from shoptrail.sources.parquet import replace_table
 from shoptrail.sources.versioned import BatchTable
 
 _KAFKA_PARTITION_BITS = 16
@@ -94,8 +94,8 @@ class FolderTopic:
             F.current_timestamp().alias("arrived_at"),
             F.col("origin.id").alias("origin_id"),
         )
-        hidden = f"{self.path}/_unpublished"
-        replace_table(stored, hidden)
+        hidden = f"{self.path}/_unpublished-{uuid.uuid4().hex}"
+        stored.write.parquet(hidden, compression="zstd")
         move(spark, hidden, target)
 
 
