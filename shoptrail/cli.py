@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,8 @@ BATCH_JOBS = {
     "batch-analysis": exports.batch_analysis,
     "funnel-analysis": exports.funnel_analysis,
     "latest-reports": exports.latest_reports,
+    "latest-hours": exports.latest_hours,
+    "latest-alerts": alerts.latest_alerts,
     "seed-popular-items": exports.seed_popular_items,
     "profile": history.profile_datasets,
     "build-matrices": history.build_matrices,
@@ -51,6 +53,7 @@ STREAMING_JOBS = {
     "monitor": (LiveMonitoring, ["events"]),
     "live-funnel": (windows.start_live_funnel, ["events"]),
     "trending-items": (windows.start_trending_items, ["events"]),
+    "all-alerts": (alerts.start_all_alerts, ["events"]),
     "bot-alerts": (alerts.start_bot_alerts, ["events"]),
     "large-cart-alerts": (alerts.start_large_cart_alerts, ["events"]),
     "click-fraud-alerts": (alerts.start_click_fraud_alerts, ["events"]),
@@ -69,12 +72,9 @@ def _summary(job: Callable) -> str:
     return inspect.getdoc(job).partition("\n")[0].replace("``", "")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all subcommands."""
-    parser = argparse.ArgumentParser(prog="shoptrail", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="job")
-
-    for name, job in BATCH_JOBS.items():
+def add_batch_commands(commands, jobs: Mapping[str, Callable]) -> None:
+    """Give a parser's subcommands one for each job, with the job's parameters as its options."""
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(
@@ -84,6 +84,13 @@ def build_parser() -> argparse.ArgumentParser:
                 default=parameter.default,
             )
 
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all subcommands."""
+    parser = argparse.ArgumentParser(prog="shoptrail", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="job")
+    add_batch_commands(commands, BATCH_JOBS)
+
     for name, (start, topics) in STREAMING_JOBS.items():
         command = commands.add_parser(name, help=_summary(start), description=inspect.getdoc(start))
         for topic in topics:

@@ -9,7 +9,7 @@ from shoptrail.execution import cached, materialize, run_together
 from shoptrail.functions.arithmetic import WIDE_INTEGER
 from shoptrail.operators import funnels
 from shoptrail.operators.events import flatten_events, with_event_time
-from shoptrail.operators.monitoring import side_by_side
+from shoptrail.operators.monitoring import latest_rows, side_by_side
 from shoptrail.operators.ordering import first_rows
 from shoptrail.operators.popularity import popular_items
 from shoptrail.operators.traffic import hourly_stats
@@ -22,6 +22,7 @@ _FUNNEL_FIGURES = (
     "click_to_order_rate DOUBLE"
 )
 _SEGMENT_FIGURES = "count BIGINT, avg_length DOUBLE, avg_duration_sec DOUBLE, pct_of_total DOUBLE"
+_HOURLY_FIGURES = ("total_events", "total_clicks", "total_carts", "total_orders")
 
 
 def _stamped(rows: DataFrame) -> DataFrame:
@@ -135,3 +136,18 @@ def latest_reports(spark: SparkSession, folder: str) -> DataFrame:
     )
     by_size = F.row_number().over(Window.orderBy(F.desc("count"), "session_type"))
     return _panel("funnel", newest).union(_panel("segments", segments.withColumn("rank", by_size)))
+
+
+def latest_hours(spark: SparkSession, folder: str, hours: int = 24) -> DataFrame:
+    """The dashboard's traffic chart: the newest hours of the stored table ``stats_hourly``.
+
+    An hour that several exports touch is their sum. An absent table gives no rows.
+    """
+    figures = ", ".join(f"{name} BIGINT" for name in _HOURLY_FIGURES)
+    stored = read_if_present(
+        spark, f"{folder}/stats_hourly", f"window_start TIMESTAMP, window_end TIMESTAMP, {figures}"
+    )
+    totals = stored.groupBy("window_start", "window_end").agg(
+        *(F.sum(name).alias(name) for name in _HOURLY_FIGURES)
+    )
+    return latest_rows(totals, ["window_start"], hours)

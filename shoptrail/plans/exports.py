@@ -40,6 +40,13 @@ def latest_stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.latest_reports(spark, folder)
 
 
+def latest_stored_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest 24 hours of traffic that the dashboard reads after the batch report."""
+    folder = scratch_dir(spark, "reports")
+    exports.batch_analysis(spark, line_files(spark, data_dir, "session_lines"), folder)
+    return exports.latest_hours(spark, folder)
+
+
 def seed_popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most popular items of each event type, as stored for cold starts."""
     export = line_files(spark, data_dir, "session_lines")

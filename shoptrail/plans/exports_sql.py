@@ -22,6 +22,11 @@ SELECT date_trunc('hour', epoch_ms(ts)) AS window_start,
 FROM ({_ENTRIES}) WHERE ts IS NOT NULL GROUP BY window_start
 """
 
+NEWEST_STORED_HOURS = f"""
+SELECT row_number() OVER (ORDER BY window_start DESC)::INT AS recency, *
+FROM ({HOURLY_TRAFFIC}) QUALIFY recency <= 24
+"""
+
 SESSION_AND_ITEM_FUNNEL = f"""
 WITH entries AS ({_ENTRIES}),
 by_session AS (

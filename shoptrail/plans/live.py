@@ -167,9 +167,13 @@ def anomaly_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 50 alerts of the three detectors, for the dashboard's alert feed."""
-    newest_by = ["detected_at", "anomaly_type", "session_id", "msg_id"]
-    raised = alerts.detect_anomalies(_stored_events(spark, data_dir))
-    return monitoring.latest_rows(raised.select(*newest_by, "details"), newest_by, 50)
+    return alerts.alert_feed(alerts.detect_anomalies(_stored_events(spark, data_dir)))
+
+
+def latest_stored_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert feed as the dashboard reads it after the three live detectors ran together."""
+    home = _run(spark, data_dir, alerts.start_all_alerts, _EVENTS)
+    return alerts.latest_alerts(spark, home.folder)
 
 
 def backtest_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,10 +43,6 @@ class BatchTable:
         """The table as a log: every row of every step."""
         return spark.read.parquet(self.path).drop("batch_id")
 
-    def latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
-        """The table as upserted: for each key, the rows of the last step that wrote it."""
-        return latest_revisions(spark.read.parquet(self.path), keys)
-
     def last_step(self, spark: SparkSession) -> int:
         """The last of the steps 0, 1, 2 ... that is stored in full; -1 if none."""
 
@@ -117,12 +113,16 @@ class MergedTable:
 
     def read(self, spark: SparkSession, up_to: int | None = None) -> DataFrame:
         """The table after a step, by default the last."""
-        up_to = BatchTable(self.path).last_step(spark) if up_to is None else up_to
-        return self.merge(self.unmerged(spark, up_to))
+        return self.merge(self.unmerged(spark, self.last_step(spark) if up_to is None else up_to))
+
+    def last_step(self, spark: SparkSession) -> int:
+        """The last step whose changes are stored in full; -1 if none."""
+        return BatchTable(self.path).last_step(spark)
 
     @property
     def _bases(self) -> Snapshots:
-        return Snapshots(f"{self.path}_base")
+        """Spark skips a folder named with an underscore, so the table still reads as a log."""
+        return Snapshots(f"{self.path}/_base")
 
 
 @dataclass(frozen=True)

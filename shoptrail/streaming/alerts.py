@@ -9,20 +9,22 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.execution import materialize
 from shoptrail.functions.arithmetic import floor_div
 from shoptrail.functions.clock import MINUTE_MS
+from shoptrail.operators.monitoring import latest_rows
 from shoptrail.operators.ordering import top_k, union_all
 from shoptrail.operators.time_slices import SLICE_ROWS
 from shoptrail.operators.traffic import BOT_EVENTS_PER_MINUTE
 from shoptrail.operators.visits import VISIT, number_events
 from shoptrail.schemas import CARTS, CLICKS
 from shoptrail.sources.messages import valid_events
-from shoptrail.sources.versioned import BatchTable
-from shoptrail.streaming.runtime import StreamHome
+from shoptrail.sources.versioned import MergedTable
+from shoptrail.streaming.runtime import QueryGroup, StreamHome
 from shoptrail.streaming.sessions import VisitJob, among_last
 from shoptrail.streaming.windows import by_window
 
 BOT_TRAFFIC = "BOT_TRAFFIC"
 LARGE_CART = "LARGE_CART"
 CLICK_FRAUD = "CLICK_FRAUD"
+ANOMALY_TYPES = (BOT_TRAFFIC, LARGE_CART, CLICK_FRAUD)
 
 MAX_CART_ITEMS = 50
 FRAUD_CLICKS = 5
@@ -30,7 +32,10 @@ FRAUD_CLICKS = 5
 ANOMALY_LOGS = "anomaly_logs"
 
 _OPTIONAL_COLUMNS = {"msg_id": "long", "aid": "long", "details": "string"}
-_ALERT_KEY = ("anomaly_type", "session_id", "detected_at", "msg_id")
+_ALERT_SCHEMA = (
+    "session_id BIGINT, detected_at TIMESTAMP, msg_id BIGINT, aid BIGINT, details STRING, "
+    "anomaly_type STRING"
+)
 
 
 def bot_alerts(events: DataFrame, limit: int = BOT_EVENTS_PER_MINUTE) -> DataFrame:
@@ -104,17 +109,27 @@ def detect_anomalies(events: DataFrame) -> DataFrame:
     )
 
 
+def alert_feed(alerts: DataFrame, limit: int = 50) -> DataFrame:
+    """The newest alerts with their ``recency`` from 1, for the dashboard."""
+    newest_by = ["detected_at", "anomaly_type", "session_id", "msg_id"]
+    return latest_rows(alerts.select(*newest_by, "details"), newest_by, limit)
+
+
+def _partition(home: StreamHome, anomaly_type: str) -> MergedTable:
+    """Each detector has its own partition, so detectors never write the same folder."""
+    name = f"{ANOMALY_LOGS}/anomaly_type={anomaly_type}"
+    return home.upserts(name, "session_id", "detected_at", "msg_id")
+
+
 def _log(home: StreamHome, anomaly_type: str, alerts: DataFrame, batch_id: int) -> None:
-    """Store alerts in their detector's own partition, so detectors never write the same folder."""
     blanks = {
         name: F.lit(None).cast(kind)
         for name, kind in _OPTIONAL_COLUMNS.items()
         if name not in alerts.columns
     }
-    partition = BatchTable(f"{home.table(ANOMALY_LOGS).path}/anomaly_type={anomaly_type}")
     rows = alerts.withColumns(blanks).select("session_id", "detected_at", *_OPTIONAL_COLUMNS)
-    stored = partition.write(rows, batch_id).withColumn("anomaly_type", F.lit(anomaly_type))
-    home.mirror(stored, ANOMALY_LOGS, batch_id)
+    stored = _partition(home, anomaly_type).write(rows, batch_id)
+    home.mirror(stored.withColumn("anomaly_type", F.lit(anomaly_type)), ANOMALY_LOGS, batch_id)
 
 
 def start_bot_alerts(
@@ -156,9 +171,27 @@ def start_click_fraud_alerts(
     return job.start(valid_events(messages).drop("ts"), home)
 
 
+def start_all_alerts(messages: DataFrame, home: StreamHome) -> QueryGroup:
+    """Raise bot, large-cart and click-fraud alerts together."""
+    detectors = (start_bot_alerts, start_large_cart_alerts, start_click_fraud_alerts)
+    return QueryGroup([start(messages, home) for start in detectors])
+
+
 def read_alerts(
     spark: SparkSession, home: StreamHome, anomaly_type: str | None = None
 ) -> DataFrame:
-    """The latest revision of every alert, or of every alert of one type."""
-    alerts = home.table(ANOMALY_LOGS).latest(spark, _ALERT_KEY)
-    return alerts if anomaly_type is None else alerts.where(F.col("anomaly_type") == anomaly_type)
+    """The latest revision of every alert, or of every alert of one type.
+
+    A detector that has not finished a micro-batch yet adds nothing.
+    """
+    stored = [spark.read.schema(_ALERT_SCHEMA).parquet()]
+    for kind in ANOMALY_TYPES if anomaly_type is None else [anomaly_type]:
+        partition = _partition(home, kind)
+        if (step := partition.last_step(spark)) >= 0:
+            stored.append(partition.read(spark, step).withColumn("anomaly_type", F.lit(kind)))
+    return union_all(stored)
+
+
+def latest_alerts(spark: SparkSession, home: str, limit: int = 50) -> DataFrame:
+    """The dashboard's alert feed, from what the detectors stored in their home."""
+    return alert_feed(read_alerts(spark, StreamHome(home)), limit)

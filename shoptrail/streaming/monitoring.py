@@ -16,7 +16,7 @@ from shoptrail.operators.monitoring import latest_rows
 from shoptrail.operators.ordering import top_k, union_all
 from shoptrail.sources.parquet import read_if_present
 from shoptrail.streaming.alerts import BOT_TRAFFIC, read_alerts, start_bot_alerts
-from shoptrail.streaming.runtime import BatchHandler, StreamHome
+from shoptrail.streaming.runtime import BatchHandler, QueryGroup, StreamHome
 from shoptrail.streaming.windows import read_live_funnel, start_live_funnel
 
 FUNNEL_QUERY = "Global-Stats-Query"
@@ -33,7 +33,6 @@ INPUT_COUNTS = "input_counts"
 # Each query scans the topic once for its result and once to count it, and Spark reports both.
 _SCANS = 2
 
-_POLL_SECONDS = 0.1
 _LAST_EVENT_SECONDS = 60
 
 logger = logging.getLogger(__name__)
@@ -128,7 +127,7 @@ class _CountingHome(StreamHome):
         return super().start(name, union_all([stream, marks]), handle, output_mode, title)
 
 
-class LiveMonitoring:
+class LiveMonitoring(QueryGroup):
     """Starts both queries on a stream of event messages. Each has its own checkpoint."""
 
     def __init__(self, messages: DataFrame, home: StreamHome):
@@ -146,18 +145,9 @@ class LiveMonitoring:
             self.stop()
             raise
 
-    def awaitTermination(self) -> None:
-        """Wait until both queries have ended. If one fails, stop the other and raise."""
-        try:
-            while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
-                continue
-        finally:
-            self.stop()
-
     def stop(self) -> None:
         """Stop both queries and finish the progress log."""
-        for query in self.queries:
-            query.stop()
+        super().stop()
         self._progress.wait_for(self.queries)
         self._streams.removeListener(self._progress)
 

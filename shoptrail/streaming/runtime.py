@@ -16,6 +16,28 @@ LATENESS_MS = 2 * MINUTE_MS
 
 BatchHandler = Callable[[DataFrame, int], object]
 
+_POLL_SECONDS = 0.1
+
+
+class QueryGroup:
+    """Streaming queries that run as one job."""
+
+    def __init__(self, queries: list[StreamingQuery]):
+        self.queries = queries
+
+    def awaitTermination(self) -> None:
+        """Wait until all queries have ended. If one fails, stop the others and raise."""
+        try:
+            while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
+                continue
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop all queries."""
+        for query in self.queries:
+            query.stop()
+
 
 @dataclass(frozen=True)
 class StreamHome:

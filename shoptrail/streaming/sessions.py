@@ -3,7 +3,7 @@
 A state function keyed by session would send all of a crawler's events through one Python call in
 one task. Instead every micro-batch is numbered by :func:`shoptrail.operators.visits.number_events`,
 which splits hot sessions, and the state is a table: the few numbered events of each open visit that
-the job will need again.
+the job will need again. A micro-batch writes those of its own sessions only.
 
 Order within a micro-batch is free. From one to the next, a session's events must come in
 ``arrived_at, msg_id`` order, as they do from a topic keyed by session, and no partition of the
@@ -22,10 +22,10 @@ from shoptrail.functions.arithmetic import rate
 from shoptrail.functions.clock import day_of_week, hour_of_day, seconds_between, shifted
 from shoptrail.functions.lists import collect_in_order
 from shoptrail.models.sequence import MAX_LENGTH
-from shoptrail.operators.ordering import union_all
 from shoptrail.operators.visits import number_events
 from shoptrail.schemas import CARTS, CLICKS
 from shoptrail.sources.messages import encode_messages, valid_events
+from shoptrail.sources.versioned import MergedTable
 from shoptrail.streaming.runtime import LATENESS_MS, BatchHandler, StreamHome
 
 LIVE_SESSIONS = "live_sessions"
@@ -38,6 +38,42 @@ def among_last(n: int) -> Column:
     return F.col("position") > F.col("last_position") - n
 
 
+def _open_at(now_micros: Column | int, lateness_ms: int) -> Column:
+    return F.unix_micros(shifted(F.col("expires_at"), lateness_ms)) >= now_micros
+
+
+def _newest_arrivals(revisions: DataFrame | None, events: DataFrame) -> tuple[int, int]:
+    """The time of the newest event before a micro-batch and after it, in epoch microseconds."""
+    arrived = F.unix_micros("arrived_at")
+    times = events.select(F.lit(None).cast("long").alias("before"), arrived.alias("now"))
+    if revisions is not None:
+        times = times.union(revisions.select(arrived, arrived))
+    before, now = times.agg(F.max("before"), F.max("now")).first()
+    return before or 0, now or 0
+
+
+def _newest_revisions(revisions: DataFrame) -> DataFrame:
+    """Per session, the last micro-batch that stored its visit, and when that visit expires."""
+    return revisions.groupBy("session_id").agg(
+        *(F.max(name).alias(name) for name in ("batch_id", "expires_at"))
+    )
+
+
+def _events_of(chosen: DataFrame, revisions: DataFrame) -> DataFrame:
+    """A join rather than a window, so that a crawler's events need not meet in one task."""
+    return revisions.join(chosen, ["session_id", "batch_id"], "semi").drop("batch_id")
+
+
+def open_visits(home: StreamHome, job: str, lateness_ms: int = LATENESS_MS) -> MergedTable:
+    """The events that a job remembers. Closed visits go for good when the table is folded."""
+
+    def merge(revisions: DataFrame) -> DataFrame:
+        now = revisions.agg(F.unix_micros(F.max("arrived_at"))).scalar()
+        return _events_of(_newest_revisions(revisions).where(_open_at(now, lateness_ms)), revisions)
+
+    return MergedTable(home.state(job).path, merge)
+
+
 @dataclass(frozen=True)
 class VisitJob:
     """A streaming job over numbered events.
@@ -48,8 +84,8 @@ class VisitJob:
     visit's last one. A visit closes once an event has arrived more than ``lateness_ms`` after its
     expiry.
 
-    Sessions without new events are carried on as they are. With ``sees_closing``, ``emit`` gets
-    their remembered events once more in the micro-batch that closes them.
+    Sessions without new events are neither numbered nor stored again. With ``sees_closing``,
+    ``emit`` gets their remembered events once more in the micro-batch that closes them.
     """
 
     name: str
@@ -61,31 +97,28 @@ class VisitJob:
 
     def advance(self, home: StreamHome, events: DataFrame, batch_id: int) -> None:
         """Run one cached micro-batch of ``msg_id, arrived_at, session_id`` and other columns."""
-        spark, state = events.sparkSession, home.state(self.name)
-        carried = state.before(spark, batch_id)
-        times = union_all(
-            [rows.select("arrived_at") for rows in (events, carried) if rows is not None]
-        )
-        now = times.agg(F.unix_micros(F.max("arrived_at"))).first()[0] or 0
-        in_time = F.unix_micros(shifted(F.col("expires_at"), self.lateness_ms)) >= now
-
-        idle = []
-        if carried is not None:
-            active = events.select("session_id", F.lit(True).alias("is_active")).distinct()
-            carried = carried.join(active, "session_id", "left")
-            is_needed = F.col("is_active").isNotNull() | (~in_time & self.sees_closing)
-            idle = [carried.where(~is_needed & in_time).drop("is_active")]
-            carried = carried.where(is_needed)
+        spark, state = events.sparkSession, open_visits(home, self.name, self.lateness_ms)
+        revisions = state.unmerged(spark, batch_id - 1) if batch_id else None
+        before, now = _newest_arrivals(revisions, events)
+        carried = self._needed(revisions, events, before, now) if batch_id else None
 
         with cached(self.number(events, carried)) as rows:
-            numbered = rows.withColumn("is_open", F.col("is_latest_visit") & in_time)
-            remembered = union_all([self.remember(numbered.where("is_open")), *idle])
+            is_open = F.col("is_latest_visit") & _open_at(now, self.lateness_ms)
+            numbered = rows.withColumn("is_open", is_open)
             run_together(
                 spark,
                 lambda: self.emit(numbered, batch_id),
-                lambda: state.write(remembered, batch_id),
+                lambda: state.write(self.remember(numbered.where("is_open")), batch_id),
             )
 
+    def _needed(self, revisions: DataFrame, events: DataFrame, before: int, now: int) -> DataFrame:
+        """The remembered events of the open visits that a micro-batch continues or must close."""
+        active = events.select("session_id", F.lit(True).alias("is_active")).distinct()
+        visits = _newest_revisions(revisions.where(_open_at(before, self.lateness_ms)))
+        is_closing = ~_open_at(now, self.lateness_ms) & self.sees_closing
+        visits = visits.join(active, "session_id", "left")
+        return _events_of(visits.where(F.col("is_active") | is_closing), revisions)
+
     def start(self, events: DataFrame, home: StreamHome) -> StreamingQuery:
         """Run the job on a stream of events."""
 

@@ -177,6 +177,15 @@ def test_importing_the_servers_tables_twice_changes_and_doubles_nothing(
         assert (stored(name).dtypes, rows_of(stored(name))) == (rows.dtypes, rows_of(rows))
 
 
+def test_the_traffic_chart_sums_exports_and_counts_each_once(spark, tmp_path, output):
+    assert exports.latest_hours(spark, output).isEmpty()
+    for session, aids in ((1, (1, 2, 3)), (2, (4,)), (2, (4,))):
+        export = write_export(tmp_path / "export", session_line(session, *aids))
+        exports.batch_analysis(spark, export, output)
+    chart = exports.latest_hours(spark, output).drop("window_start", "window_end")
+    assert rows_of(chart) == [(1, 4, 4, 0, 0)]
+
+
 def test_seeding_leaves_no_earlier_rows(spark, tmp_path, output, stored):
     for aids in ((1, 2, 3), (4,)):
         exports.seed_popular_items(

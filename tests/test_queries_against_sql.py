@@ -103,6 +103,8 @@ STATED_RESULTS = {
     live.abandoned_carts_stream: live_sql.ABANDONED_CARTS,
     live.event_topic_health: live_sql.TOPIC_HEALTH,
     exports.latest_stored_reports: exports_sql.DASHBOARD_PANELS,
+    exports.latest_stored_hours: exports_sql.NEWEST_STORED_HOURS,
+    live.latest_stored_alerts: live_sql.RECENT_ALERTS,
 }
 
 

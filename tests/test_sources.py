@@ -110,7 +110,8 @@ def test_a_batch_table_reads_as_a_log_or_as_upserts(spark, tmp_path):
     for batch_id, rows in {2: [(1, "a"), (1, "b"), (2, "c")], 9: [], 10: [(1, "d")]}.items():
         table.write(frame(spark, rows, "key INT, value STRING"), batch_id)
     assert table.read(spark).count() == 4
-    assert rows_of(table.latest(spark, ["key"])) == [(1, "d"), (2, "c")]
+    latest = versioned.latest_revisions(spark.read.parquet(table.path), ["key"])
+    assert rows_of(latest) == [(1, "d"), (2, "c")]
 
 
 def test_a_merged_table_reads_a_bounded_number_of_folders(spark, tmp_path):

@@ -17,6 +17,7 @@ from shoptrail.models.training import store_model
 from shoptrail.operators.visits import SESSION_TTL_MS
 from shoptrail.plans import live, live_sql
 from shoptrail.plans.recommendations import hybrid_recommender
+from shoptrail.sources import versioned
 from shoptrail.sources.database import Database
 from shoptrail.sources.messages import accepted_events, valid_events, validate_requests
 from shoptrail.sources.parquet import read_table
@@ -85,8 +86,8 @@ class Feed:
         messages = self.home.topic(topic).read(self.spark).select("msg_key", "value")
         return [(key, json.loads(value)) for key, value in rows_of(messages)]
 
-    def remembered(self, name: str, column: str = "session_id") -> list:
-        state = self.home.state(name).read(self.spark, self.batches - 1)
+    def remembered(self, name: str, column: str = "session_id", **lateness: int) -> list:
+        state = sessions.open_visits(self.home, name, **lateness).read(self.spark)
         return [row[0] for row in rows_of(state.select(column))]
 
 
@@ -107,8 +108,12 @@ def feed(spark, tmp_path):
 
 @pytest.fixture
 def rough_ride(configured, monkeypatch):
-    """Replays in small pieces, and fails two micro-batches just before Spark would commit them."""
+    """Replays in small pieces, and fails two micro-batches just before Spark would commit them.
+
+    Tables are folded so often that one of those two folds them.
+    """
     configured(BATCH_ROWS_SETTING, 350)
+    monkeypatch.setattr(versioned, "FOLD_EVERY", 2)
     plain_start, failures_due = StreamHome.start, {1, 2}
 
     class Restarting:
@@ -339,6 +344,23 @@ def test_sessions_without_new_events_are_not_numbered_again(feed):
     assert numbered[1] == [(2,), (3,)] and job.remembered("probe", "msg_id") == [1, 2, 3]
 
 
+def test_idle_visits_are_stored_once_and_closed_ones_go_at_the_next_fold(spark, feed, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD_EVERY", 3)
+    job = feed(carts.start_abandoned_carts)
+    state = sessions.open_visits(job.home, "abandoned-carts")
+    steps = [(0, 7), (10, 8), (SESSION_TTL_MS + 1, 9), (SESSION_TTL_MS + 2, 8)]
+    for number, (ms, session) in enumerate([*steps, (3 * SESSION_TTL_MS, 7)]):
+        job.send([event_message(number, ms, session, aid=number, kind="carts")])
+    assert rows_of(state.unmerged(spark, 2).select("batch_id", "aid")) == [(0, 0), (1, 1), (2, 2)]
+    assert state.unmerged(spark, 3).where("session_id = 7").isEmpty()
+    abandoned = carts.read_abandoned_carts(spark, job.home).select("session_id", "cart_aids")
+    assert rows_of(abandoned) == [(7, [0]), (8, [1, 3]), (9, [2])]
+
+
+def test_the_alert_feed_is_empty_before_any_detector_has_run(spark, tmp_path):
+    assert alerts.latest_alerts(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_cart_is_recorded_when_another_sessions_event_shows_that_it_expired(spark, feed):
     steps = [(5, "carts"), (4, "carts"), (5, "orders"), (9, "orders"), (3, "carts"), (3, "carts")]
     job = feed(carts.start_abandoned_carts)
@@ -349,7 +371,7 @@ def test_a_cart_is_recorded_when_another_sessions_event_shows_that_it_expired(sp
     assert rows_of(carts.read_abandoned_carts(spark, job.home)) == [
         (7, at(0), at(SESSION_TTL_MS), [3, 4], True)
     ]
-    assert job.remembered("abandoned-carts") == [8]
+    assert job.remembered("abandoned-carts", lateness_ms=0) == [8]
 
 
 def test_enriched_events_are_published_by_session_across_a_batch_of_bad_messages(feed):
@@ -454,7 +476,8 @@ def test_evaluation_does_not_depend_on_which_topic_is_read_ahead(spark, feed, ev
         for _, result in job.published(evaluation.CLICK_RESULTS_TOPIC)
     ]
     assert published == [(aid, aid in items) for aid, items in expected]
-    assert job.remembered("click-evaluation") == [None, None]
+    waiting = job.home.state("click-evaluation").read(job.spark, job.batches - 1)
+    assert rows_of(waiting.select("session_id")) == [(None,), (None,)]
 
 
 def test_an_event_never_takes_a_prediction_of_the_same_instant_from_an_earlier_batch(feed):
