@@ -22,10 +22,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the documents for which one language is likelier than all others together.
 
     The languages are learned from the ``lang`` labels of these documents; a document needs no label
-    itself. Null texts, texts without letters and texts in an unknown script go.
+    itself. Null texts, texts without letters and texts in an unknown script go. If the labels teach
+    no language at all, none can be rejected, and every text with a letter stays.
     """
-    guess = LanguageIdentifier.load(learn_languages(docs)).predict("text")
-    return spread(docs).where(F.col("doc_id").isNotNull() & (guess["score"] > MIN_LANGUAGE_SCORE))
+    identifier = LanguageIdentifier.load(learn_languages(docs))
+    is_known = F.col("text").rlike(r"\p{L}")
+    if identifier.languages:
+        is_known = identifier.predict("text")["score"] > MIN_LANGUAGE_SCORE
+    return spread(docs).where(F.col("doc_id").isNotNull() & is_known)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

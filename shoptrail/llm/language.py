@@ -203,7 +203,7 @@ class LanguageIdentifier:
             )
             behind = (totals - totals.max(axis=0)) / np.sqrt(np.diff(bounds)[worded])
             labels[worded] = np.array(self.languages, object)[totals.argmax(axis=0)]
-            confidence[worded] = 1 / (10**behind).sum(axis=0)
+            confidence[worded] = totals.any(axis=0) / (10**behind).sum(axis=0)
         return pa.StructArray.from_arrays(
             [pa.array(labels, pa.string()), confidence], ["lang", "score"]
         )
@@ -213,7 +213,7 @@ class LanguageIdentifier:
 
         ``score`` is the winner's share of the likelihood, with n words weighing as much as the
         square root of n independent ones. Ties go to the language that sorts first, so a text in an
-        unknown script gets that one, with one over the number of languages. A null text or one
+        unknown script gets that one, but with 0, as nothing speaks for it. A null text or one
         without a letter is ``und`` with 0, and so is every text if the model is empty.
         """
 

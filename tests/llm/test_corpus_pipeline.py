@@ -1,6 +1,7 @@
 """Each stage of the pipeline removes what it should and nothing else."""
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from shoptrail.execution import materialize
@@ -59,6 +60,13 @@ def test_the_sample_corpus_loses_only_its_copies_and_contaminated_documents(spar
     ) == clean
 
 
+@pytest.mark.parametrize(("label", "kept"), [("en", [(1,)]), (None, [(1,), (2,)])])
+def test_a_corpus_with_one_language_or_no_labels_keeps_its_prose(spark, label, kept):
+    texts = [(1, STORY, label), (2, "点击", None), (3, "1 2 3", None), (4, None, None)]
+    docs = frame(spark, [(*row, None, None) for row in texts], DOCUMENTS)
+    assert rows_of(corpus_pipeline.keep_known_languages(spark, docs, "").select("doc_id")) == kept
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     for name, schema in {"documents": DOCUMENTS, "benchmark": ITEMS}.items():
         pq.write_table(arrow_table([], schema), table_path(tmp_path, name))

@@ -57,6 +57,8 @@ def by_hand(text: str | None) -> tuple[str, float]:
     if not words_of(text):
         return "und", 0.0
     best, weight = max(totals, key=totals.get), math.sqrt(len(words_of(text)))
+    if not any(totals.values()):
+        return best, 0.0
     return best, 1 / sum(10 ** ((total - totals[best]) / weight) for total in totals.values())
 
 
@@ -85,6 +87,10 @@ def test_known_words_come_first_and_unknown_ones_back_off(spark):
     assert_same_rows(list(enumerate(found)), list(enumerate(map(by_hand, texts))))
 
 
+def test_an_unknown_script_scores_nothing_even_if_only_one_language_is_known(spark):
+    assert predictions(spark, SENTENCES[:1], ["the cat", "点击"]) == [("en", 1.0), ("en", 0.0)]
+
+
 def test_without_training_rows_every_text_is_undetermined(spark):
     assert predictions(spark, [], ["word", None]) == [("und", 0.0)] * 2
     assert predictions(spark, SENTENCES, []) == []
