@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.execution import materialize
 from shoptrail.llm.batches import (
     bounds_of,
     expand_ranges,
@@ -57,16 +58,29 @@ def _code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points, owners(bounds_of(pc.utf8_length(strings).to_numpy()))
 
 
+def _lowest_levels(draws: DataFrame, count: int) -> DataFrame:
+    """A few more than the ``count`` smallest of each language's distinct ``lang, draw``.
+
+    Draws are uniform hashes. Their histogram on a log scale has about 250 levels, and the level
+    that reaches the count overshoots it by about a fifth at most, however large the language is.
+    """
+    key = ["lang", "level"]
+    level = F.floor(4 * F.log1p(F.col("draw") + 2.0**63))
+    draws = materialize(draws.withColumn("level", level), "language-draws")
+    below = F.sum("count").over(Window.partitionBy("lang").orderBy("level")) - F.col("count")
+    levels = draws.groupBy(key).count().withColumn("below", below).where(F.col("below") < count)
+    return draws.join(lookup_table(levels, "language-levels", 48), key, "semi").drop("level")
+
+
 def _training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
     """At most so many distinct texts of each language: those with the smallest hashes."""
     key = ["lang", "draw"]
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     rows = rows.withColumn("draw", F.xxhash64("text"))
-    drawn = first_per_key(rows.select(key).distinct(), ["lang"], ["draw"], per_language)
-    sample = first_per_key(
-        rows.join(lookup_table(drawn, "language-sample", 32), key, "semi"), key, key
-    )
-    return sample.select("lang", F.make_valid_utf8("text").alias("text"))
+    lowest = _lowest_levels(rows.select(key).distinct(), per_language)
+    drawn = first_per_key(lowest, ["lang"], ["draw"], per_language)
+    copies = rows.join(lookup_table(drawn, "language-sample", 32), key, "semi")
+    return first_per_key(copies, key, key).select("lang", F.make_valid_utf8("text").alias("text"))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,9 +2,11 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from shoptrail.llm import queries
 from shoptrail.llm.language import LanguageIdentifier, learn_languages
@@ -104,3 +106,12 @@ def test_the_training_sample_and_the_model_are_bounded(spark):
     assert rows_of(model.where("size = 0").groupBy("lang").count()) == [("de", 1), ("en", 20)]
     with pytest.raises(ValueError, match="features"):
         LanguageIdentifier.load(model, max_features=5)
+
+
+def test_a_large_language_is_sampled_by_its_smallest_hashes(spark):
+    words = ["".join(letters) for letters in product("abcdefgh", repeat=4)]
+    labelled = frame(spark, [("en", word) for word in words * 2] + [("de", "ja")], LABELLED)
+    smallest = labelled.where("lang = 'en'").distinct().orderBy(F.xxhash64("text")).limit(100)
+    model = learn_languages(labelled, documents_per_language=100, longest_ngram=1)
+    learned = rows_of(model.where("size = 0").select("lang", "feature"))
+    assert learned == [("de", "ja"), *rows_of(smallest)]
