@@ -73,18 +73,20 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def deal_tiles(rows: DataFrame, tasks: int) -> DataFrame:
+    """Tiles are few and costly, so they are dealt to the tasks in turn rather than by hash."""
+    return rows.repartitionById(tasks, "tile")
+
+
 def map_tiles(
     left: DataFrame,
     right: DataFrame,
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Call a function on both tables' rows of each ``tile``, an INT column that counts from 0.
-
-    Tiles are few and costly, so they are dealt to the tasks in turn rather than by hash.
-    """
+    """Call a function on both tables' rows of each ``tile``, an INT column that counts from 0."""
     tasks = task_count(left.sparkSession)
-    left, right = (rows.repartitionById(tasks, "tile").groupBy("tile") for rows in (left, right))
+    left, right = (deal_tiles(rows, tasks).groupBy("tile") for rows in (left, right))
     return left.cogroup(right).applyInArrow(lambda first, second: function(first, second), schema)
 
 

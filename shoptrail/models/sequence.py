@@ -28,6 +28,7 @@ from shoptrail.models.arrays import (
     vector_column,
 )
 from shoptrail.models.encoder import Encoder, Weights
+from shoptrail.models.resident import ResidentCatalogue
 from shoptrail.models.search import (
     TILE_ITEMS,
     Exclusions,
@@ -183,6 +184,7 @@ class SequenceModel:
     weights: Weights
     broadcast_bytes: int = BROADCAST_BYTES
     tile_items: int = TILE_ITEMS
+    resident: ResidentCatalogue | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, **limits: int) -> "SequenceModel":
@@ -197,8 +199,12 @@ class SequenceModel:
         return cls(spark.read.parquet(table_path(folder, "item_vectors")), weights, **limits)
 
     def detached(self) -> "SequenceModel":
-        """The model with its own copy of the items, for a stream that outlasts retraining."""
-        return replace(self, items=materialize(self.items, "item-vectors"))
+        """The model with its own copy of the items, for a stream that outlasts retraining.
+
+        If they are too many to broadcast, they are laid out once rather than for every search.
+        """
+        items = materialize(self.items, "item-vectors")
+        return replace(self, items=items, resident=ResidentCatalogue(items))
 
     @property
     def max_length(self) -> int:
@@ -254,17 +260,24 @@ class SequenceModel:
         encoded = self._encode_prefixes(with_whole_length(histories))
         return histories.drop("aids").join(encoded.drop("lengths"), "session")
 
+    def embeddings_in(self, histories: DataFrame) -> DataFrame:
+        """``aid, embedding`` of the known items that occur in any ``aids``."""
+        catalogue = self.resident.by_aid if self.resident else self.items.select("aid", "embedding")
+        used = histories.select(F.explode("aids").alias("aid")).distinct()
+        return catalogue.join(used, "aid", "left_semi")
+
     def _encode_prefixes(self, histories: DataFrame) -> DataFrame:
         """``session, lengths, vector``: the lengths that cover a known item, and their vectors.
 
         A history fetches each embedding once, from the context of its shortest prefix on.
         """
         cut = histories.select("session", "aids", F.array_min("lengths").alias("shortest"))
-        entries = _known_entries(cut, self.items.select("aid"))
+        items = materialize(self.embeddings_in(histories), "used-items")
+        entries = _known_entries(cut, items.select("aid"))
         is_early = F.col("seq") < F.col("shortest")
         needed = _latest(entries.where(is_early), self.max_length).union(entries.where(~is_early))
         contexts = (
-            needed.join(self.items.select("aid", "embedding"), "aid")
+            needed.join(items, "aid")
             .repartition(task_count(histories.sparkSession), "session")
             .groupBy("session")
             .agg(collect_in_order(F.struct("seq", "embedding"), "seq").alias("context"))
@@ -282,8 +295,10 @@ class SequenceModel:
         """The catalogue's best ``k`` for ``session, seen, lengths, vector``, in tiles."""
         tasks = task_count(encoded.sparkSession)
         tiling = Tiling.fitting(n_vectors, self.n_items, self.tile_items, tasks)
-        sides = (rows.withColumn("shard", F.lit(0)) for rows in (encoded, self.outputs))
-        return search_shards(*sides, tiling, k, self.output_width)
+        queries, items = (rows.withColumn("shard", F.lit(0)) for rows in (encoded, self.outputs))
+        if self.resident:
+            tiling = self.resident.tiling(items, tiling, tasks)
+        return search_shards(queries, items, tiling, k, self.output_width)
 
     def rank(self, histories: DataFrame, k: int) -> DataFrame:
         """Replace ``aids`` with ``ranked``: the catalogue's best ``k`` items outside the history.

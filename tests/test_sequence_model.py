@@ -1,6 +1,7 @@
 """Inference with the sequence model, on both the broadcast path and the sharded one."""
 
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -75,6 +76,33 @@ def test_a_model_may_score_with_its_own_output_embeddings_and_biases(spark, awkw
     assert [row[2] for row in rows_of(approximate_best_items(recent, model))] == best
 
 
+def shuffled_columns(rows) -> set[str]:
+    """The columns that a query shuffles. What filled a cache that it reads does not count."""
+    pending, columns = [rows._jdf.queryExecution().executedPlan().executedPlan()], set()
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            columns.update(node.schema().fieldNames())
+        pending += [node.children().apply(child) for child in range(node.children().size())]
+    return columns
+
+
+def test_a_stream_does_not_shuffle_a_large_catalogue_again(spark, awkward_shop, configured):
+    configured("spark.sql.autoBroadcastJoinThreshold", -1)
+    small = SequenceModel.load(spark, awkward_shop)
+    large = replace(small, broadcast_bytes=0, tile_items=small.n_items // 3)
+    serving = large.detached()
+    recent = item_histories(read_table(spark, awkward_shop, "recent_sessions"))
+    encoded = encode_for_search(recent, small)
+    for model, moves_items in ((large, True), (serving, False)):
+        assert ("embedding" in shuffled_columns(model.embeddings_in(recent))) == moves_items
+        for n_vectors in (10, 1500, 1000, 10):
+            columns = shuffled_columns(model.search(encoded, n_vectors, 20))
+            assert ("embedding" in columns) == moves_items
+    assert_same_rows(serving.search(encoded, 1500, 20), large.search(encoded, 10, 20))
+    assert_same_rows(serving.rank(recent, 20), small.rank(recent, 20))
+
+
 def check_retrieval(rows, shop) -> float:
     """Check everything about retrieved items that is exact, and return their mean recall."""
     brute, found, recalls = BruteForce(shop), defaultdict(list), []
