@@ -15,6 +15,7 @@ from shoptrail.execution import cached
 from shoptrail.operators.monitoring import latest_rows
 from shoptrail.operators.ordering import top_k, union_all
 from shoptrail.sources.parquet import read_if_present
+from shoptrail.sources.versioned import BatchTable
 from shoptrail.streaming.alerts import BOT_TRAFFIC, read_alerts, start_bot_alerts
 from shoptrail.streaming.runtime import BatchHandler, QueryGroup, StreamHome
 from shoptrail.streaming.windows import read_live_funnel, start_live_funnel
@@ -30,6 +31,9 @@ PROGRESS_SCHEMA = (
 )
 INPUT_COUNTS = "input_counts"
 
+# The progress table has one partition, a ``page``, for every so many micro-batches.
+PAGE_BATCHES = 64
+
 # Each query scans the topic once for its result and once to count it, and Spark reports both.
 _SCANS = 2
 
@@ -92,12 +96,17 @@ class ProgressLog(StreamingQueryListener):
             rows = self._spark.createDataFrame(
                 pa.Table.from_pylist(self._unwritten), PROGRESS_SCHEMA
             )
-            rows.coalesce(1).write.parquet(self._path, mode="append")
+            paged = rows.withColumn("page", F.expr(f"batch_id div {PAGE_BATCHES}"))
+            paged.coalesce(1).write.parquet(self._path, mode="append", partitionBy="page")
             self._unwritten.clear()
         except Exception:
             logger.warning("Could not log query progress to %s", self._path, exc_info=True)
 
 
+def _input_counts(home: StreamHome, query_name: str) -> BatchTable:
+    return home.table(f"{INPUT_COUNTS}/query_name={query_name}")
+
+
 @dataclass(frozen=True, kw_only=True)
 class _CountingHome(StreamHome):
     """A home whose queries store their number of input ``messages`` with each micro-batch.
@@ -115,7 +124,7 @@ class _CountingHome(StreamHome):
         output_mode: str = "append",
         title: str | None = None,
     ) -> StreamingQuery:
-        counts = self.table(f"{INPUT_COUNTS}/query_name={title or name}")
+        counts = _input_counts(self, title or name)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             now = F.current_timestamp().alias("counted_at")
@@ -152,11 +161,8 @@ class LiveMonitoring(QueryGroup):
         self._streams.removeListener(self._progress)
 
 
-def read_progress(spark: SparkSession, home: StreamHome) -> DataFrame:
-    """One row per query and micro-batch. Where its report was lost, rates and duration are null."""
+def _with_reports(counts: DataFrame, reports: DataFrame) -> DataFrame:
     key = ["query_name", "batch_id"]
-    reports = read_if_present(spark, home.table(PROGRESS_TABLE).path, PROGRESS_SCHEMA)
-    counts = spark.read.parquet(home.table(INPUT_COUNTS).path)
     certain = {
         "batch_id": F.col("batch_id").cast("long"),
         "input_rows": F.col("messages"),
@@ -166,9 +172,27 @@ def read_progress(spark: SparkSession, home: StreamHome) -> DataFrame:
     return counts.join(last_reports, key, "left").withColumns(certain).select(reports.columns)
 
 
+def read_progress(spark: SparkSession, home: StreamHome) -> DataFrame:
+    """One row per query and micro-batch. Where its report was lost, rates and duration are null."""
+    reports = read_if_present(spark, home.table(PROGRESS_TABLE).path, PROGRESS_SCHEMA)
+    return _with_reports(spark.read.parquet(home.table(INPUT_COUNTS).path), reports.drop("page"))
+
+
 def recent_progress(spark: SparkSession, home: StreamHome, limit: int = 50) -> DataFrame:
-    """The newest rows of :func:`read_progress`, for the dashboard's performance charts."""
-    return latest_rows(read_progress(spark, home), ["started_at", "query_name", "batch_id"], limit)
+    """The newest rows of :func:`read_progress`, for the dashboard's performance charts.
+
+    It opens only each query's last ``limit`` counts and their pages, however long the job has run.
+    """
+    folders, pages = [], set()
+    for name in (FUNNEL_QUERY, BOT_QUERY):
+        table = _input_counts(home, name)
+        for step in range(table.last_step(spark) + 1)[-limit:]:
+            folders.append(table.folder(step))
+            pages.add(f"{home.table(PROGRESS_TABLE).path}/page={step // PAGE_BATCHES}")
+    counts = spark.read.option("basePath", home.table(INPUT_COUNTS).path).parquet(*folders)
+    reports = union_all([read_if_present(spark, page, PROGRESS_SCHEMA) for page in sorted(pages)])
+    newest_by = ["started_at", "query_name", "batch_id"]
+    return latest_rows(_with_reports(counts, reports), newest_by, limit)
 
 
 def monitoring_summary(spark: SparkSession, home: StreamHome) -> DataFrame:

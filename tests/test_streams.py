@@ -527,6 +527,18 @@ def test_monitoring_counts_messages_whose_progress_report_was_lost(spark, feed,
     )
 
 
+def test_recent_progress_opens_only_the_newest_batches(spark, feed, monkeypatch):
+    monkeypatch.setattr(monitoring, "PAGE_BATCHES", 1)
+    job = feed(monitoring.LiveMonitoring)
+    for number in range(3):
+        job.send([event_message(number, 0, 7)])
+    recent = monitoring.recent_progress(spark, job.home, limit=2)
+    whole = monitoring.read_progress(spark, job.home)
+    newest = whole.orderBy("started_at", "query_name", "batch_id", ascending=False).limit(2)
+    assert_same_rows(recent.select(whole.columns), newest)
+    assert not [path for path in recent.inputFiles() if "/page=0/" in path or "_id=0/" in path]
+
+
 def test_monitoring_also_keeps_a_database_current(spark, feed):
     job, database = feed(monitoring.LiveMonitoring), Database.resolve(spark)
     job.home = replace(job.home, database=database)
