@@ -1,8 +1,8 @@
 """Token ids of whole documents, by a vocabulary file of the ``tokenizers`` library.
 
-Most words of a corpus are repeats. Where a tokenizer never merges across the end of a word, a task
-encodes each distinct word once and puts documents together from the results. The ids are exactly
-those of encoding the whole text.
+Most words of a corpus are repeats. Where a tokenizer never merges across the end of a word, a
+worker encodes each distinct word once and puts documents together from the results. The ids are
+exactly those of encoding the whole text.
 """
 
 import json
@@ -22,7 +22,7 @@ from shoptrail.llm.tables import texts_by_id
 
 ID_TYPE = np.dtype("<u4")
 
-# A task forgets the words it has encoded when they take more than this.
+# When a worker's encoded words take more than this, it forgets the later, mostly rarer, half.
 _MEMO_BYTES = 48 * 2**20
 
 # The code points of the Latin, Greek and Cyrillic alphabets.
@@ -127,10 +127,12 @@ class _Encoder:
         return pa.record_batch({"word": words, "ids": lists})
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words."""
+        """The ids of distinct words. Being fewer than the memo's, they are the hashed side."""
         if self._memo.nbytes > _MEMO_BYTES:
-            self._memo = self._memo.slice(0, 0)
-        rows = pc.index_in(words, self._memo["word"]).fill_null(-1).to_numpy().copy()
+            self._memo = self._memo.slice(0, len(self._memo) // 2)
+        places = pc.index_in(self._memo["word"], words)
+        rows = np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         unseen = np.flatnonzero(rows < 0)
         rows[unseen] = len(self._memo) + np.arange(len(unseen))
         self._memo = pa.concat_batches([self._memo, self._learn(words.take(unseen))])
@@ -151,16 +153,23 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
 
     ``ids`` is BINARY and holds little-endian unsigned 32-bit integers. A null or empty text is
     ``end_id`` alone. Rows without ``doc_id`` are left out and repeated rows stay repeated. Only
-    this process reads the vocabulary file; executors get its content with their tasks.
+    this process reads the vocabulary file; its content, whose size the corpus has no bearing on, is
+    broadcast.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     by_word = _encodes_words_apart(json.loads(definition))
+    vocabulary = documents.sparkSession.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> _Encoder:
+        """A worker keeps a broadcast's value from task to task, and with it the words it knows."""
+        kept = vocabulary.value
+        if "encoder" not in kept:
+            kept["encoder"] = _Encoder(kept["definition"], by_word)
+        return kept["encoder"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in slices(batches, max_bytes=2**22):
-            encoder = encoder or _Encoder(definition, by_word)
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encoder().encode(batch["text"])
             ids = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE, copy=False)
             bounds = bounds + np.arange(len(bounds))
             yield pa.record_batch(
