@@ -131,6 +131,17 @@ def _of_kind(rows: DataFrame, *kinds: str) -> DataFrame:
     return rows.where(F.col("kind").isin(*kinds))
 
 
+def _gathered(batch: DataFrame, carried: DataFrame | None) -> DataFrame:
+    """A micro-batch and the rows carried into it, in one partition per core.
+
+    As it arrives, it has a partition for each partition of the state store, and every task that
+    reads one, even from a cache, reports the store's metrics to the application. Behind a shuffle,
+    the many later steps pay for neither.
+    """
+    rows = batch if carried is None else batch.unionByName(carried)
+    return rows.repartition(batch.sparkSession.sparkContext.defaultParallelism)
+
+
 def _outcomes(rows: DataFrame, is_due: Column) -> DataFrame:
     events = _of_kind(rows, _EVENT).where(is_due).drop("kind", "items")
     return match_predictions(events, _of_kind(rows, _MADE).drop("kind", "aid", "type"))
@@ -177,10 +188,8 @@ class _Evaluator:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             carried = home.state(self.name).before(batch.sparkSession, batch_id)
-            with cached(batch):
-                self._advance(
-                    home, batch if carried is None else batch.unionByName(carried), batch_id
-                )
+            with cached(_gathered(batch, carried)) as rows:
+                self._advance(home, rows, batch_id)
 
         return home.start(self.name, tagged, handle)
 

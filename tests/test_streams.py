@@ -491,6 +491,20 @@ def test_an_event_never_takes_a_prediction_of_the_same_instant_from_an_earlier_b
     ]
 
 
+def test_matching_takes_a_task_per_core_not_per_state_partition(spark, feed, monkeypatch):
+    plain_match, tasks = evaluation.match_predictions, []
+
+    def match(events, predictions):
+        tasks.append(events.rdd.getNumPartitions())
+        return plain_match(events, predictions)
+
+    monkeypatch.setattr(evaluation, "match_predictions", match)
+    job = feed(evaluation.start_click_evaluation, topics=2)
+    job.send([event_message(1, 5, 7, aid=1)], [prediction(1, 0, [1]), heartbeat(10**6)])
+    assert tasks == [spark.sparkContext.defaultParallelism]
+    assert [result["hit"] for _, result in job.published(evaluation.CLICK_RESULTS_TOPIC)] == [True]
+
+
 @pytest.mark.parametrize("batch_rows", [10**6, 500])
 def test_monitoring_counts_every_message_once(spark, awkward_shop, configured, batch_rows):
     configured(BATCH_ROWS_SETTING, batch_rows)
