@@ -153,12 +153,16 @@ def _clocks(rows: DataFrame) -> DataFrame:
 
 
 def _still_needed(rows: DataFrame, is_due: Column, is_passed: Column) -> DataFrame:
-    """The clocks, the rows that a topic has yet to pass, and the prediction just before those."""
+    """The clocks, the rows that a topic has yet to pass, and the prediction just before those.
+
+    The waiting sessions grow with a topic's lead, so they are never broadcast.
+    """
     made = _of_kind(rows, _MADE)
     ahead = _of_kind(rows, _EVENT).where(~is_due).union(made.where(~is_passed).distinct())
     newest_first = [F.desc("arrived_at"), F.desc("msg_id")]
     before = top_k(made.where(is_passed), ["session_id"], newest_first, 1).drop("rank")
-    before = before.join(ahead.select("session_id").distinct(), "session_id", "left_semi")
+    waiting = ahead.select("session_id").distinct().hint("merge")
+    before = before.join(waiting, "session_id", "left_semi")
     return union_all([ahead, before, _clocks(rows)])
 
 

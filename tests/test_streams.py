@@ -21,7 +21,7 @@ from shoptrail.sources import versioned
 from shoptrail.sources.database import Database
 from shoptrail.sources.messages import accepted_events, valid_events, validate_requests
 from shoptrail.sources.parquet import read_table
-from shoptrail.sources.replay import BATCH_ROWS_SETTING
+from shoptrail.sources.replay import BATCH_ROWS_SETTING, StoredLog, replay
 from shoptrail.sources.topics import FolderTopic, as_requests
 from shoptrail.streaming import (
     alerts,
@@ -505,6 +505,23 @@ def test_matching_takes_a_task_per_core_not_per_state_partition(spark, feed, mon
     assert [result["hit"] for _, result in job.published(evaluation.CLICK_RESULTS_TOPIC)] == [True]
 
 
+def test_a_short_log_is_replayed_in_step_with_a_long_one(spark, configured, tmp_path):
+    logs, newest = [], []
+    for name, gap_ms in (("long", 1), ("short", 10)):
+        rows = [event_message(ms, ms, name) for ms in range(0, 3000, gap_ms)]
+        pq.write_table(arrow_table(rows, schemas.MESSAGES), tmp_path / name)
+        logs.append(StoredLog(str(tmp_path / name), schemas.MESSAGES, "arrived_at"))
+
+    def handle(batch, batch_id):
+        newest.append(dict(batch.groupBy("msg_key").max("msg_id").collect()))
+
+    home = StreamHome(str(tmp_path / "home"))
+    configured(BATCH_ROWS_SETTING, 1000)
+    replay(spark, logs, lambda long, short: home.start("both", long.union(short), handle))
+    assert len(newest) == 3 and newest[-1] == {"long": 2999, "short": 2990}
+    assert all(abs(batch["long"] - batch["short"]) < 300 for batch in newest)
+
+
 @pytest.mark.parametrize("batch_rows", [10**6, 500])
 def test_monitoring_counts_every_message_once(spark, awkward_shop, configured, batch_rows):
     configured(BATCH_ROWS_SETTING, batch_rows)
