@@ -2,6 +2,7 @@
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 # Item embeddings are broadcast only after a check that they take no more than this.
 BROADCAST_BYTES = 128 * 2**20
 
+ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_NO_BYTE_LIMIT = str(2**31 - 1)
+
+# Per session: how many ``narrow_rows`` blocks are open, and the setting that they replaced.
+_lifted: dict[SparkSession, tuple[int, str | None]] = {}
+_lifting = threading.Lock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process."""
@@ -61,6 +69,30 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def narrow_rows(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, limit the batches that go to Python by their number of rows alone.
+
+    Under a byte limit Spark measures a batch again after every row, which costs several times as
+    much as sending a row of a few numbers. The session's setting returns when the last block ends.
+    """
+    with _lifting:
+        users, before = _lifted.get(spark) or (0, spark.conf.get(ARROW_BYTES_SETTING, None))
+        spark.conf.set(ARROW_BYTES_SETTING, _NO_BYTE_LIMIT)
+        _lifted[spark] = users + 1, before
+    try:
+        yield
+    finally:
+        with _lifting:
+            users, before = _lifted.pop(spark)
+            if users > 1:
+                _lifted[spark] = users - 1, before
+            elif before is None:
+                spark.conf.unset(ARROW_BYTES_SETTING)
+            else:
+                spark.conf.set(ARROW_BYTES_SETTING, before)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a step should have whose cost lies in computing rather than in its bytes."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

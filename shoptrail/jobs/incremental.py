@@ -12,8 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.execution import run_together, spread, task_count
+from shoptrail.execution import narrow_rows, run_together, spread, task_count
 from shoptrail.operators import covisitation
+from shoptrail.operators.edge_blocks import edge_lists, heavy_edges, merge_lists
 from shoptrail.operators.events import (
     filter_types,
     flatten_events,
@@ -30,7 +31,6 @@ from shoptrail.sources.versioned import LoadLedger, MergedTable, Snapshots
 
 HISTORY_LOAD = "history"
 
-_SALTS = 8
 _TOTALS = [f"total_{kind}" for kind in EVENT_TYPES]
 
 
@@ -87,9 +87,19 @@ def _signed(tails: DataFrame, sign: int) -> DataFrame:
     return nest_sessions(by_session).withColumn("sign", F.lit(sign))
 
 
-def _edge_sums(edges: DataFrame) -> DataFrame:
-    sums = edges.groupBy("aid1", "aid2").agg(F.sum("weight").alias("weight"))
-    return sums.where(F.col("weight") != 0)
+def _edge_sums(pairs: DataFrame) -> DataFrame:
+    return edge_lists(pairs.select(*covisitation.EDGE_COLUMNS))
+
+
+def _merged_sums(changes: DataFrame) -> DataFrame:
+    return merge_lists(changes.drop("batch_id"))
+
+
+def _ranked(changes: DataFrame) -> DataFrame:
+    """Each item's best neighbours, by the sum of all changes to their weights."""
+    k = covisitation.BUY_NEIGHBOURS
+    heavy = heavy_edges(changes.drop("batch_id"), k)
+    return covisitation.top_neighbours(heavy.where(F.col("weight") != 0), k)
 
 
 @dataclass(frozen=True)
@@ -97,7 +107,8 @@ class _RefreshedMatrix:
     """One matrix, with the two logs that refreshing it takes.
 
     An edge outside the best 15 can climb into them later, so the weights of all edges are
-    kept. A new event can push an old one out of its session's tail, so the tails are kept too.
+    kept, as a few lists per item. A new event can push an old one out of its session's tail, so the
+    tails are kept too.
     """
 
     folder: str
@@ -110,7 +121,7 @@ class _RefreshedMatrix:
 
     @property
     def changes(self) -> MergedTable:
-        return MergedTable(f"{self.folder}/weight_changes", _edge_sums)
+        return MergedTable(f"{self.folder}/weight_lists", _merged_sums)
 
     @property
     def tails(self) -> MergedTable:
@@ -118,7 +129,7 @@ class _RefreshedMatrix:
 
     def build(self, sessions: DataFrame) -> None:
         weights = self.changes.write(_edge_sums(self.weighted_pairs(sessions)), 0)
-        self.matrix.write(covisitation.top_neighbours(weights, covisitation.BUY_NEIGHBOURS), 0)
+        self.matrix.write(_ranked(weights), 0)
 
     def refresh(self, events: DataFrame, version: int) -> None:
         """Swap the pairs of the load's sessions for new ones, and rank the affected items again."""
@@ -142,15 +153,8 @@ class _RefreshedMatrix:
         return self.tails.merge(stored.join(sessions, "session", "left_semi"))
 
     def _rank_again(self, changed: DataFrame, version: int) -> None:
-        """A best-seller has edges to much of the catalogue, so the join on items is salted."""
         spark, affected = changed.sparkSession, changed.select("aid1").distinct()
-        wanted = affected.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        edges = (
-            self.changes.unmerged(spark, version)
-            .withColumn("salt", F.pmod(F.hash("aid2"), F.lit(_SALTS)))
-            .join(wanted, ["aid1", "salt"], "left_semi")
-        )
-        ranked = covisitation.top_neighbours(_edge_sums(edges), covisitation.BUY_NEIGHBOURS)
+        ranked = _ranked(self.changes.unmerged(spark, version).join(affected, "aid1", "left_semi"))
         unaffected = self.matrix.read(spark, version - 1).join(affected, "aid1", "left_anti")
         self.matrix.write(unaffected.unionByName(ranked), version)
 
@@ -174,7 +178,8 @@ class BuyingMatrices:
         """Store the matrices of the nested history. This comes before any load."""
         if self._ledger.next_version(HISTORY_LOAD) is not None:
             builds = (partial(matrix.build, sessions) for matrix in self._matrices.values())
-            run_together(self._spark, *builds)
+            with narrow_rows(self._spark):
+                run_together(self._spark, *builds)
             self._ledger.record(HISTORY_LOAD, 0)
 
     def add_load(self, event_log: DataFrame, load_id: str) -> None:
@@ -185,7 +190,8 @@ class BuyingMatrices:
         if version is not None:
             events = logged_events(event_log)
             steps = (partial(matrix.refresh, events, version) for matrix in self._matrices.values())
-            run_together(self._spark, *steps)
+            with narrow_rows(self._spark):
+                run_together(self._spark, *steps)
             self._ledger.record(load_id, version)
 
     def read(self) -> dict[str, DataFrame]:

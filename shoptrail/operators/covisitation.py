@@ -88,17 +88,27 @@ def covisit_pairs(
 def buy_pairs(
     sessions: DataFrame, tail: int = TAIL_EVENTS, window_ms: int = BUY_WINDOW_MS
 ) -> DataFrame:
-    """Each session's distinct pairs of carted or ordered items. Clicks never push a buy out."""
+    """Each session's distinct pairs of carted or ordered items. Clicks never push a buy out.
 
-    def pairs_from(x: Column) -> Column:
-        partners = F.filter("events", lambda y: _go_together(x, y, window_ms))
-        return F.transform(
-            partners, lambda y: F.struct(x["aid"].alias("aid1"), y["aid"].alias("aid2"))
-        )
-
-    pairs = F.inline_outer(F.array_distinct(F.flatten(F.transform("events", pairs_from))))
+    Repeats are dropped item by item, among plain ids: in a list of structs, Spark would find them
+    by comparing every pair with every other.
+    """
     tails = latest_events(sessions, tail, BUY_TYPES)
-    return tails.select("*", pairs).dropna(subset="aid1").drop("events")
+    kept = [name for name in tails.columns if name != "events"]
+
+    def events_on(aid: Column) -> Column:
+        return F.filter("events", lambda x: x["aid"] == aid)
+
+    def is_partner(y: Column) -> Column:
+        return F.exists("own", lambda x: _go_together(x, y, window_ms))
+
+    own = F.explode_outer(F.transform(F.array_distinct("events.aid"), events_on))
+    partners = F.explode_outer(F.array_distinct(F.filter("events", is_partner)["aid"]))
+    return (
+        tails.withColumn("own", own)
+        .select(*kept, F.get("own", 0)["aid"].alias("aid1"), partners.alias("aid2"))
+        .dropna(subset="aid2")
+    )
 
 
 def top_neighbours(edges: DataFrame, k: int, by: Sequence[str] = ("weight",)) -> DataFrame:
