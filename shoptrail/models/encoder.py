@@ -69,7 +69,8 @@ class Encoder:
 
     def _map(self, x: np.ndarray, name: str) -> np.ndarray:
         rows = self._saved[name] = x.reshape(-1, x.shape[-1])
-        mapped = rows @ self.weights[f"{name}.weight"].T + self.weights[f"{name}.bias"]
+        mapped = rows @ self.weights[f"{name}.weight"].T
+        mapped += self.weights[f"{name}.bias"]
         return mapped.reshape(*x.shape[:-1], -1)
 
     def _map_back(self, dy: np.ndarray, name: str, grads: Weights) -> np.ndarray:
@@ -79,8 +80,8 @@ class Encoder:
         return (rows @ self.weights[f"{name}.weight"]).reshape(*dy.shape[:-1], -1)
 
     def _norm(self, x: np.ndarray, name: str) -> np.ndarray:
-        centred = x - x.mean(axis=-1, keepdims=True)
-        deviation = np.sqrt((centred * centred).mean(axis=-1, keepdims=True) + NORM_EPSILON)
+        centred = x - _mean(x)
+        deviation = np.sqrt(_mean(centred * centred) + NORM_EPSILON)
         standard = centred / deviation
         self._saved[name] = standard, deviation
         return standard * self.weights[f"{name}.gain"] + self.weights[f"{name}.bias"]
@@ -90,11 +91,18 @@ class Encoder:
         grads[f"{name}.gain"] = (dy * standard).sum(axis=(0, 1))[None]
         grads[f"{name}.bias"] = dy.sum(axis=(0, 1))[None]
         dz = dy * self.weights[f"{name}.gain"]
-        along = standard * (dz * standard).mean(axis=-1, keepdims=True)
-        return (dz - dz.mean(axis=-1, keepdims=True) - along) / deviation
+        along = standard * _mean(dz * standard)
+        return (dz - _mean(dz) - along) / deviation
+
+
+def _mean(values: np.ndarray) -> np.ndarray:
+    """The mean over the last axis. On arrays this small, NumPy's own spends its time on checks."""
+    return np.add.reduce(values, axis=-1, keepdims=True) / values.shape[-1]
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
     """Softmax over the last axis."""
-    powers = np.exp(scores - scores.max(axis=-1, keepdims=True))
-    return powers / powers.sum(axis=-1, keepdims=True)
+    powers = scores - scores.max(axis=-1, keepdims=True)
+    np.exp(powers, out=powers)
+    powers /= powers.sum(axis=-1, keepdims=True)
+    return powers

@@ -27,6 +27,11 @@ SCORE_DECIMALS = 11
 
 _SCORES_AT_ONCE = 1_000_000
 
+# The whole catalogue is screened in blocks whose scores stay in the processor's cache.
+_SCREENED_SESSIONS = 64
+_SCREENED_ITEMS = 4_000
+
+Pairs = tuple[np.ndarray, np.ndarray]
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 ship_by_value(__name__)
@@ -46,20 +51,6 @@ class Exclusions:
         return owners, self.items[index]
 
 
-def _contenders(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The few scores that can be among their row's best ``k``, ties included, without a sort.
-
-    If a row is dealt into groups, the k-th greatest group maximum is a floor for its k-th best.
-    """
-    rows, columns = scores.shape
-    groups = min(columns, 8 * k)
-    floor = np.full(rows, np.finfo(np.float64).min)
-    if groups >= k:
-        maxima = scores[:, : columns - columns % groups].reshape(rows, -1, groups).max(axis=1)
-        floor = np.maximum(floor, np.partition(maxima, -k, axis=1)[:, -k] - 10.0**-SCORE_DECIMALS)
-    return np.divmod(np.flatnonzero(scores >= floor[:, None]), max(columns, 1))
-
-
 def _best_k(found: Iterable[Matches], k: int) -> Matches:
     """Each session's best ``k`` matches, in order; the lower item index wins a tie."""
     nothing = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
@@ -77,14 +68,60 @@ def _runs(n_sessions: int, n_items: int) -> Iterator[slice]:
     return (slice(first, first + step) for first in range(0, n_sessions, step))
 
 
+def _scaled(values: np.ndarray, lengths: np.ndarray | float) -> np.ndarray:
+    return (values / np.where(lengths > 0, lengths, 1)).astype(np.float32)
+
+
+def _contenders(
+    vectors: np.ndarray, embeddings: np.ndarray, seen: Pairs, slack: np.ndarray, k: int
+) -> Iterator[Pairs]:
+    """The few pairs that score within ``slack`` of their session's best ``k``, without a sort.
+
+    If the items are dealt into groups, the k-th greatest group maximum is a floor for a session's
+    k-th best. The floor rises from block to block.
+    """
+    groups, n = 8 * k, len(vectors)
+    step = groups * math.ceil(_SCREENED_ITEMS / groups)
+    maxima = np.full((groups, n), -2, np.float32)
+    block, (seen_by, seen_items), held = np.empty((step, n), np.float32), seen, []
+    for number, first in enumerate(range(0, len(embeddings), step)):
+        part = embeddings[first : first + step]
+        scores = block[: groups * math.ceil(len(part) / groups)]
+        np.matmul(part, vectors.T, out=scores[: len(part)])
+        scores[len(part) :] = -np.inf
+        here = (seen_items >= first) & (seen_items < first + step)
+        scores[seen_items[here] - first, seen_by[here]] = -np.inf
+        np.fmax(maxima, scores.reshape(-1, groups, n).max(axis=0), out=maxima)
+        is_last = first + step >= len(embeddings)
+        if is_last or number.bit_count() <= 1:
+            floor = np.partition(maxima, -k, axis=0)[-k] - slack
+        items, sessions = np.divmod(np.flatnonzero(scores >= floor), n)
+        held.append((sessions, items + first, scores[items, sessions]))
+        if is_last or sum(len(found[0]) for found in held) > block.size:
+            sessions, items, rough = map(np.concatenate, zip(*held))
+            kept, held = rough >= floor[sessions], []
+            yield sessions[kept], items[kept]
+
+
 def best_items(vectors: np.ndarray, embeddings: np.ndarray, seen: Exclusions, k: int) -> Matches:
-    """(session, item, score) arrays of each vector's best ``k`` among all the embeddings."""
+    """(session, item, score) arrays of each vector's best ``k`` among all the embeddings.
+
+    Every item is scored in single precision, scaled to lie within 1. The best ``k``, and all that a
+    rounding error could have kept from them, are scored again in double precision, which decides.
+    """
+    lengths, item_lengths = np.linalg.norm(vectors, axis=1), np.linalg.norm(embeddings, axis=1)
+    longest = item_lengths.max(initial=0, where=np.isfinite(item_lengths))
+    rough_vectors, rough_items = _scaled(vectors, lengths[:, None]), _scaled(embeddings, longest)
+    tie, error = 10.0**-SCORE_DECIMALS, (vectors.shape[1] + 4) * np.finfo(np.float32).eps
+    slack = (2 * error + 2 * tie / np.maximum(lengths * longest, tie)).astype(np.float32)
     found = [_best_k([], k)]
-    for run in _runs(len(vectors), len(embeddings)):
-        scores = vectors[run] @ embeddings.T
-        scores[seen.pairs(run)] = -np.inf
-        rows, items = _contenders(scores, k)
-        found.append(_best_k([(rows + run.start, items, scores[rows, items])], k))
+    for first in range(0, len(vectors), _SCREENED_SESSIONS):
+        run, best = slice(first, first + _SCREENED_SESSIONS), found[0]
+        screened = _contenders(rough_vectors[run], rough_items, seen.pairs(run), slack[run], k)
+        for rows, items in screened:
+            scores = np.einsum("ij,ij->i", vectors[run][rows], embeddings[items])
+            best = _best_k([best, (rows + first, items, scores)], k)
+        found.append(best)
     return tuple(map(np.concatenate, zip(*found)))
 
 

@@ -90,8 +90,10 @@ def next_item_loss(
     targets = items[:, 1:][asked]
     outputs = encoder.forward(embeddings[inputs], asked, last_only=False)
     vectors, right, wrong = outputs[asked], embeddings[targets], embeddings[negatives]
-    rivals = np.where(targets[:, None] == negatives, -np.inf, vectors @ wrong.T)
-    chances = softmax(np.column_stack([(vectors * right).sum(axis=1), rivals]))
+    scores = np.column_stack([(vectors * right).sum(axis=1), vectors @ wrong.T])
+    clashes = np.flatnonzero(targets.astype(np.int32)[:, None] == negatives.astype(np.int32))
+    scores[:, 1:][np.divmod(clashes, len(negatives))] = -np.inf
+    chances = softmax(scores)
     loss = -np.log(np.maximum(chances[:, 0], 1e-30)).sum()
 
     d_right, d_wrong = chances[:, :1] - 1, chances[:, 1:]
@@ -105,20 +107,29 @@ def next_item_loss(
 
 
 class _Optimiser:
-    """Updates a model in place: RMSProp for the encoder, row-wise Adagrad for the embeddings."""
+    """Updates a model in place: RMSProp for the encoder, row-wise Adagrad for the embeddings.
+
+    The encoder's many small tensors become views of one array, which a step updates all at once.
+    """
 
     def __init__(self, weights: Weights, embeddings: np.ndarray, settings: TrainingSettings):
         self.weights, self.embeddings, self.settings = weights, embeddings, settings
-        self.mean_squares = {name: np.zeros_like(tensor) for name, tensor in weights.items()}
+        self.values = self._joined(weights)
+        ends = np.cumsum([tensor.size for tensor in weights.values()])
+        for name, values in zip(list(weights), np.split(self.values, ends[:-1])):
+            weights[name] = values.reshape(weights[name].shape)
+        self.mean_squares = np.zeros_like(self.values)
         self.row_squares = np.full((len(embeddings), 1), _DAMPING**2, embeddings.dtype)
         self.steps = 0
 
+    def _joined(self, tensors: Weights) -> np.ndarray:
+        return np.concatenate([tensors[name].ravel() for name in self.weights])
+
     def step(self, grads: Weights, rows: np.ndarray, row_grads: np.ndarray) -> None:
         self.steps += 1
-        for name, grad in grads.items():
-            squares = self.mean_squares[name]
-            squares += (grad * grad - squares) / min(self.steps, _REMEMBERED_STEPS)
-            self.weights[name] -= self.settings.encoder_rate * grad / (np.sqrt(squares) + _DAMPING)
+        grad, squares = self._joined(grads), self.mean_squares
+        squares += (grad * grad - squares) / min(self.steps, _REMEMBERED_STEPS)
+        self.values -= self.settings.encoder_rate * grad / (np.sqrt(squares) + _DAMPING)
 
         order = np.argsort(rows)
         rows, starts = np.unique(rows[order], return_index=True)

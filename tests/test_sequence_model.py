@@ -1,5 +1,6 @@
 """Inference with the sequence model, on both the broadcast path and the sharded one."""
 
+import tracemalloc
 from collections import defaultdict
 from dataclasses import replace
 
@@ -157,6 +158,28 @@ def test_approximate_retrieval_adapts_to_embeddings_without_clusters(spark, awkw
     assert len(found & exact) >= 0.9 * len(exact)
 
 
+@pytest.mark.parametrize("scale", [1e-30, 1.0, 1e30])
+def test_search_tells_apart_scores_that_single_precision_cannot(scale):
+    random = np.random.default_rng(0)
+    vectors = np.vstack([random.normal(size=(69, 8)), np.zeros(8)]) / scale
+    embeddings = (random.normal(size=8) + 1e-8 * random.normal(size=(13_001, 8))) * scale
+    order = np.argsort(-(vectors @ embeddings.T).round(11), kind="stable")
+    seen = Exclusions(order[:, 0], np.arange(70), np.arange(1, 71))
+    assert best_items(vectors, embeddings, seen, 5)[1].tolist() == order[:, 1:6].ravel().tolist()
+
+
+def test_search_holds_only_a_block_of_a_large_catalogues_scores():
+    random = np.random.default_rng(0)
+    vectors, embeddings = random.normal(size=(32, 4)), random.normal(size=(400_000, 4))
+    nothing_seen = Exclusions(np.zeros(0, int), np.zeros(32, int), np.zeros(32, int))
+    tracemalloc.start()
+    items = best_items(vectors, embeddings, nothing_seen, 1)[1]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert items.tolist() == [(embeddings @ vector).argmax() for vector in vectors]
+    assert peak < 3 * embeddings.nbytes
+
+
 @settings(deadline=None)
 @given(st.integers(0, 10**6), st.integers(0, 300), st.integers(1, 12))
 def test_search_equals_sorting_even_when_most_scores_tie(seed, n_items, k):
