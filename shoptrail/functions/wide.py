@@ -6,12 +6,18 @@ but Spark aggregates and sorts it through heap objects, which makes a matrix tak
 again.
 """
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shoptrail.execution import ship_by_value
+
 _LOW_BITS = 22
 _LOW_MASK = 2**_LOW_BITS - 1
 
+ship_by_value(__name__)
+
 
 def named(name: str, high: Column, low: Column) -> tuple[Column, Column]:
     """A wide number as the columns ``<name>_high`` and ``<name>_low``."""
@@ -39,6 +45,13 @@ def total(high: Column, low: Column) -> tuple[Column, Column]:
     return F.sum(high) + carry, rest
 
 
+def carried(sums: pa.Table) -> pa.Table:
+    """Inside a task: plain sums of ``high`` and ``low``, with the overflow carried up."""
+    high = pc.add_checked(sums["high"], pc.shift_right(sums["low"], _LOW_BITS))
+    low = pc.bit_wise_and(sums["low"], _LOW_MASK)
+    return pa.table(dict(zip(sums.column_names, sums.columns), high=high, low=low))
+
+
 def to_long(high: Column, low: Column) -> Column:
     """A wide number that is known to fit 64 bits."""
     return high * 2**_LOW_BITS + low

@@ -14,10 +14,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.execution import materialize, run_together
+from shoptrail.execution import materialize, narrow_rows, run_together
 from shoptrail.functions import wide
 from shoptrail.functions.clock import DAY_MS
 from shoptrail.functions.lists import complete_events, in_time_order, of_types
+from shoptrail.operators.edge_blocks import ranked_edges
 from shoptrail.operators.events import TAIL_EVENTS, time_bounds
 from shoptrail.operators.ordering import top_k, union_all
 from shoptrail.schemas import BUY_TYPES, CARTS, CLICKS, ORDERS
@@ -153,10 +154,13 @@ class _Recency:
     def span(self) -> int:
         return max(self.last_ts - self.first_ts, 1)
 
-    def sums(self) -> list[Column]:
+    def of_pair(self) -> list[Column]:
         times = wide.split(F.col("ts1"))
         offsets = wide.constant(self.span - RECENCY_BONUS * self.first_ts)
-        high, low = wide.total(*(ts * RECENCY_BONUS + offset for ts, offset in zip(times, offsets)))
+        return [ts * RECENCY_BONUS + offset for ts, offset in zip(times, offsets)]
+
+    def sums(self) -> list[Column]:
+        high, low = wide.total(*self.of_pair())
         return [high.alias("high"), low.alias("low")]
 
     def matrix(self, edges: DataFrame) -> DataFrame:
@@ -220,31 +224,25 @@ class Matrices:
         """Build from both kinds of pairs and the time bounds of all events.
 
         The visited pairs, by far the largest input, are read and shuffled once for both of their
-        matrices, and all three matrices are ranked together. The buying weights fit 64 bits and
-        travel in ``low`` alone.
+        matrices. They are summed and ranked in blocks, so only the kept edges become rows again.
         """
-        recency = _Recency(*bounds)
-        sums = visited.groupBy("aid1", "aid2").agg(*recency.sums(), F.sum(type_weight()).alias("n"))
-        both = "stack(2, 'clicks', high, low, 'carts_orders', 0L, n) AS (matrix, high, low)"
-        baskets = bought.groupBy("aid1", "aid2").agg(F.count("*").alias("low"))
-        edges = union_all(
-            [
-                sums.selectExpr("aid1", "aid2", both).dropna(),
-                baskets.withColumn("matrix", F.lit("buy2buy")),
-            ]
-        )
-        heaviest = [F.desc(name) for name in ("high", "low", "aid2")]
-        k = max(CLICK_NEIGHBOURS, BUY_NEIGHBOURS)
-        ranked = materialize(top_k(edges, ["aid1", "matrix"], heaviest, k), "matrices")
-
-        def part(name: str, neighbours: int) -> DataFrame:
-            return ranked.where((F.col("matrix") == name) & (F.col("rank") <= neighbours))
-
-        buying = (
-            part(name, BUY_NEIGHBOURS).select("aid1", "aid2", F.col("low").alias("weight"))
-            for name in ("carts_orders", "buy2buy")
+        spark, recency = visited.sparkSession, _Recency(*bounds)
+        weighted = visited.select("aid1", "aid2", *recency.of_pair(), type_weight())
+        ranked = ranked_edges(
+            weighted.toDF("aid1", "aid2", "high", "low", "weight"),
+            {"click_rank": ["high", "low"], "buy_rank": ["weight"]},
+            max(CLICK_NEIGHBOURS, BUY_NEIGHBOURS),
+            settle=wide.carried,
         )
-        return cls(recency.matrix(part("clicks", CLICK_NEIGHBOURS)), *buying)
+        with narrow_rows(spark):
+            ranked, buy2buy = run_together(
+                spark,
+                partial(materialize, ranked, "matrices"),
+                partial(materialize, buy2buy_matrix(bought), "buy2buy"),
+            )
+        clicks = ranked.where(F.col("click_rank") <= CLICK_NEIGHBOURS)
+        carts_orders = ranked.where(F.col("buy_rank") <= BUY_NEIGHBOURS).dropna(subset="weight")
+        return cls(recency.matrix(clicks), carts_orders.select(*EDGE_COLUMNS), buy2buy)
 
     @classmethod
     def from_sessions(cls, sessions: DataFrame) -> "Matrices":

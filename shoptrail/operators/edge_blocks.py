@@ -6,7 +6,7 @@ Here a task packs a bounded run of edges into one row of lists per block, and Sp
 block. A block is one of a few parts, by target, of a band of sources, so a hot source is split too.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import numpy as np
@@ -167,3 +167,42 @@ def heavy_edges(lists: DataFrame, k: int) -> DataFrame:
         return sums.take(first_of_each_source(sums, order, k))
 
     return _in_blocks(lists).applyInArrow(heaviest, _schema(names))
+
+
+def ranked_edges(
+    edges: DataFrame,
+    rankings: Mapping[str, Sequence[str]],
+    k: int,
+    settle: Callable[[pa.Table], pa.Table] = lambda sums: sums,
+) -> DataFrame:
+    """The sums of the edges that are among their source's ``k`` heaviest by any of the rankings.
+
+    A ranking lists the weights that it compares; the greater target wins a tie. Under its name
+    stands each edge's rank from 1, or null beyond ``k``. ``settle`` can rework the sums before they
+    are compared. Only the best of each part meet. Compute this within ``narrow_rows``.
+    """
+    _, target, *_ = names = edges.columns
+
+    def best(sums: pa.Table) -> pa.Table:
+        wanted = np.zeros(len(sums), dtype=bool)
+        for ranking, weights in rankings.items():
+            order = [(name, "descending") for name in (*weights, target)]
+            rows, ranks = first_of_each_source(sums, order, k), np.zeros(len(sums), np.int64)
+            starts = _run_starts(sums[0].to_numpy()[rows])
+            ranks[rows] = np.arange(1, len(rows) + 1) - np.repeat(starts[:-1], np.diff(starts))
+            sums = sums.append_column(ranking, pa.array(ranks, mask=ranks == 0))
+            wanted[rows] = True
+        return sums.filter(wanted)
+
+    def best_of_part(rows: pa.Table) -> pa.Table:
+        found = best(settle(summed(_unpacked(rows)))).select(names)
+        block = {name: rows[name][:1] for name in _BLOCK}
+        return pa.table(block | _as_lists(found, np.int32([0, len(found)])))
+
+    packed = _packed(edges)
+    return (
+        packed.groupBy(*_BLOCK)
+        .applyInArrow(best_of_part, packed.schema)
+        .groupBy("band")
+        .applyInArrow(lambda rows: best(_unpacked(rows)), _schema([*names, *rankings]))
+    )

@@ -18,6 +18,7 @@ from shoptrail.functions.lists import id_list, or_empty
 from shoptrail.models.sequence import SequenceModel
 from shoptrail.operators.covisitation import EDGE_COLUMNS, Matrices, with_exact_weights
 from shoptrail.operators.ordering import union_all
+from shoptrail.operators.votes import best_unseen, neighbour_lists
 from shoptrail.schemas import CARTS, CLICKS, EVENT_TYPES, ORDERS, PREDICTED_LISTS
 
 LIST_SIZE = 20
@@ -153,23 +154,31 @@ def recommend_buys(
     return _ranked_rows(best, _BUYS, wide.to_long(*wide.columns("score")))
 
 
-def _covisitation_lists(histories: DataFrame, edges: DataFrame, k: int) -> DataFrame:
-    """Both rankings from one join and one aggregation, added as lists to the histories."""
-    lists = (or_empty(F.col(name)["aid"]) for name in (CLICKS, _BUYS, _BUYS))
+def _with_lists(histories: DataFrame, best: DataFrame) -> DataFrame:
+    """The histories with each session's ``best`` items for clicks and buys as its three lists."""
+    lists = (or_empty(name) for name in (CLICKS, _BUYS, _BUYS))
     return (
         _with_length(histories)
-        .join(_best_candidates(histories, edges, [CLICKS, _BUYS], k), "session", "left")
+        .join(best, "session", "left")
         .withColumns(dict(zip(PREDICTED_LISTS, lists)))
         .drop(CLICKS, _BUYS)
     )
 
 
+def _covisitation_lists(histories: DataFrame, edges: DataFrame, k: int) -> DataFrame:
+    """Both rankings from one join and one aggregation, added as lists to the histories."""
+    best = _best_candidates(histories, edges, [CLICKS, _BUYS], k)
+    aids = {name: F.col(name)["aid"] for name in (CLICKS, _BUYS)}
+    return _with_lists(histories, best.withColumns(aids))
+
+
 def _filled_lists(popular: PopularLists, k: int) -> dict[str, Column]:
     """Each list topped up with popular items that neither it nor the history holds."""
     filled = {}
     for objective, name in zip(EVENT_TYPES, PREDICTED_LISTS):
         pool = id_list(popular[objective][: POPULAR_POOL_FACTOR * k])
-        filled[name] = F.slice(F.array_union(name, F.array_except(pool, "aids")), 1, k)
+        topped_up = F.slice(F.concat(name, F.array_except(pool, F.concat(name, "aids"))), 1, k)
+        filled[name] = F.when(F.size(name) < k, topped_up).otherwise(F.col(name))
     return filled
 
 
@@ -231,7 +240,8 @@ class HybridRecommender:
 
     @cached_property
     def _edges(self) -> DataFrame:
-        return materialize(_all_edges(self.model.items.sparkSession, self.matrices), "edges")
+        edges = _all_edges(self.model.items.sparkSession, self.matrices)
+        return materialize(neighbour_lists(edges), "edges")
 
     def detached(self) -> "HybridRecommender":
         """The recommender with copies of its tables, for a stream that outlasts rebuilds."""
@@ -259,7 +269,8 @@ class HybridRecommender:
             name: F.when(is_cold, filled).otherwise(F.col(name))
             for name, filled in _filled_lists(self.popular, self.k).items()
         }
-        return _covisitation_lists(histories, self._edges, self.k).withColumns(lists).drop("aids")
+        best = best_unseen(histories, self._edges, [CLICKS, _BUYS], self.k)
+        return _with_lists(histories, best).withColumns(lists).drop("aids")
 
 
 def ab_route(

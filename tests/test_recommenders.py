@@ -97,6 +97,15 @@ def test_cold_start_fills_only_from_twice_as_many_popular_items(spark, matrices)
     assert rows_of(lists) == [(1, 0, [13, 98], [], [12, 7]), (2, 3, [5], [], [12, 7])]
 
 
+def test_short_histories_get_the_same_lists_without_a_row_per_vote(spark, awkward_shop, matrices):
+    rows = [(1, [11]), (2, [10, 10]), (3, []), (4, [99]), (5, [12, 99]), (6, [None, 11])]
+    recent, popular = frame(spark, rows, HISTORIES), dict.fromkeys(OBJECTIVES, [99, 10, 5, 6])
+    hybrid = recommend.HybridRecommender(matrices, popular, SequenceModel.load(spark, awkward_shop))
+    lists = hybrid.recommend_short(recent)
+    assert rows_of(lists) == rows_of(recommend.recommend_cold_start(recent, matrices, popular))
+    assert "sum(" not in lists._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hybrid_matches_one_session_at_a_time(spark, shop):
     expected = [
         (session, *BruteForce(shop).hybrid(aids)) for session, aids in histories(shop).items()
