@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.execution import cached, materialize, run_together
+from shoptrail.execution import cached, materialize
 from shoptrail.functions.clock import HOUR_MS, MINUTE_MS, event_time, period_start, shifted
 from shoptrail.operators.ordering import number_within, top_k
 from shoptrail.operators.traffic import SKETCH_BITS
@@ -17,6 +17,7 @@ TRENDING_WINDOW_MS = 5 * MINUTE_MS
 
 MINUTE_STATS = "stats_minutely"
 TRENDING_ITEMS = "trending_items"
+OPEN_ITEM_COUNTS = "open_item_counts"
 
 
 def arrival(width_ms: int, lateness_ms: int = LATENESS_MS) -> Column:
@@ -137,31 +138,38 @@ def start_trending_items(
 ) -> StreamingQuery:
     """Keep each window's ``k`` most frequent items current.
 
-    Spark's state holds the counts and hands over those that changed. Counts only grow, so a
-    window's new leaders are among its old leaders and the changed items; only the leaders of open
-    windows are carried from one micro-batch to the next.
+    Only the counts of open windows are carried from one micro-batch to the next. A window that
+    opens and closes within a micro-batch, as most do while the job catches up, is ranked without
+    ever becoming state. Should a message for a closed window be read after all, it is dropped.
     """
-    leaders = home.state(TRENDING_ITEMS)
-    window_start = F.col("window_start")
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        counts = changed.select(F.col("window.start").alias("window_start"), "aid", "count")
-        earlier = leaders.before(changed.sparkSession, batch_id)
+    open_counts = home.state(OPEN_ITEM_COUNTS)
+    closes = F.unix_micros(shifted(F.col("window_start"), width_ms + LATENESS_MS))
+
+    def is_open_after(counts: DataFrame) -> Column:
+        clock = counts.agg(F.max("latest")).first()[0]
+        return F.lit(True) if clock is None else closes > clock
+
+    def handle(events: DataFrame, batch_id: int) -> None:
+        counts = (
+            by_window(events, width_ms, "aid")
+            .agg(F.count("*").alias("count"), F.max(F.unix_micros("event_time")).alias("latest"))
+            .select(F.col("window.start").alias("window_start"), "aid", "count", "latest")
+        )
+        earlier = open_counts.before(events.sparkSession, batch_id)
         if earlier is not None:
-            counts = counts.unionByName(earlier.drop("rank"))
-            counts = counts.groupBy("window_start", "aid").agg(F.max("count").alias("count"))
-        ranked = top_k(counts, ["window_start"], [F.desc("count"), F.asc("aid")], k)
-        with cached(ranked.select("window_start", "rank", "aid", "count")) as ranked:
-            newest = ranked.agg(F.max(window_start)).scalar()
-            still_open = ranked.where(shifted(window_start, width_ms + LATENESS_MS) > newest)
-            run_together(
-                changed.sparkSession,
-                lambda: home.upserts(TRENDING_ITEMS, "window_start").write(ranked, batch_id),
-                lambda: leaders.write(still_open, batch_id),
+            counts = (
+                counts.where(is_open_after(earlier))
+                .unionByName(earlier)
+                .groupBy("window_start", "aid")
+                .agg(F.sum("count").alias("count"), F.max("latest").alias("latest"))
             )
+        with cached(counts):
+            open_counts.write(counts.where(is_open_after(counts)).hint("rebalance"), batch_id)
+            ranked = top_k(counts, ["window_start"], [F.desc("count"), F.asc("aid")], k)
+            ranked = ranked.select("window_start", "rank", "aid", "count")
+            home.upserts(TRENDING_ITEMS, "window_start").write(ranked, batch_id)
 
-    counts = by_window(valid_events(messages), width_ms, "aid").count()
-    return home.start("trending-items", counts, handle, "update")
+    return home.start("trending-items", valid_events(messages), handle)
 
 
 def read_trending_items(spark: SparkSession, home: StreamHome) -> DataFrame:

@@ -291,6 +291,21 @@ def test_an_item_outside_the_ranking_can_take_the_lead_later(spark, feed):
     assert rows_of(windows.read_trending_items(spark, job.home)) == [(at(0), 1, 2, 4)]
 
 
+def test_only_open_windows_become_state_and_a_closed_ranking_stays(spark, feed):
+    job = feed(windows.start_trending_items)
+    query = job.send([event_message(n, n * MINUTE_MS, 7, aid=n) for n in (0, 5, 10, 16)])
+    assert not any(progress.stateOperators for progress in query.recentProgress)
+    carried = job.home.state(windows.OPEN_ITEM_COUNTS).read(spark, 0)
+    assert rows_of(carried.select("aid", "count")) == [(10, 1), (16, 1)]
+
+    in_time = event_message(21, 17 * MINUTE_MS - 1, 7, aid=10, ts_ms=10 * MINUTE_MS)
+    job.send([event_message(20, 1, 7, aid=99), in_time])
+    assert rows_of(windows.read_trending_items(spark, job.home)) == [
+        (at(minute * MINUTE_MS), 1, aid, count)
+        for minute, aid, count in [(0, 0, 1), (5, 5, 1), (10, 10, 2), (15, 16, 1)]
+    ]
+
+
 def test_bots_need_more_than_fifty_events_within_one_clock_minute(spark, feed):
     def burst(session, start, n):
         return [event_message(session * 10**6 + ms, ms, session) for ms in range(start, start + n)]
