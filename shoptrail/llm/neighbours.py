@@ -63,6 +63,7 @@ class HashTables:
 
         A perturbation costs the sum of the squared distances to the borders that it crosses. Costs
         add up over hashes, so keeping the cheapest after each hash finds the cheapest overall.
+        A query's own buckets all cost nothing, and come in the order of their tables.
         """
         unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
         keys, inside, steps = self._project(np.pad(unit, ((0, 0), (0, 1))))
@@ -74,7 +75,7 @@ class HashTables:
             if costs.shape[2] > self.probes:
                 cheapest = np.argpartition(costs, self.probes, axis=2)[:, :, : self.probes]
                 keys, costs = (np.take_along_axis(part, cheapest, axis=2) for part in (keys, costs))
-        order = np.argsort(costs.reshape(len(queries), -1), axis=1)[:, : self.probes]
+        order = np.argsort(costs.reshape(len(queries), -1), axis=1, kind="stable")[:, : self.probes]
         return np.take_along_axis(keys.reshape(len(queries), -1), order, axis=1)
 
 
