@@ -37,15 +37,22 @@ STRETCHES_PER_VISIT = 8
 LONGEST_STRETCH = 20_000
 
 
+def _with_known_flag(events: DataFrame, model: SequenceModel) -> DataFrame:
+    """Add ``is_known``, whether the model knows an event's item, unless the events have it."""
+    if "is_known" in events.columns:
+        return events
+    known = model.items.select("aid", F.lit(True).alias("is_known"))
+    return events.join(known, "aid", "left").fillna({"is_known": False})
+
+
 def number_steps(events: DataFrame, carried: DataFrame | None, model: SequenceModel) -> DataFrame:
     """Number events in their visits, counting as ``step`` those whose item the model knows.
 
     ``last_old_step`` is the step that a visit had reached before these events.
     """
-    marked = events.join(model.items.select("aid", F.lit(True).alias("is_known")), "aid", "left")
     carried = None if carried is None else carried.withColumn("old_step", F.col("step"))
     counters = {"step": F.col("is_known"), "old_step": F.lit(False)}
-    return number_events(marked.fillna({"is_known": False}), carried, counters)
+    return number_events(_with_known_flag(events, model), carried, counters)
 
 
 def _short_histories(numbered: DataFrame) -> DataFrame:
@@ -93,9 +100,9 @@ def _stretches(steps: DataFrame, context: int, stretch_events: int) -> DataFrame
     last_in_context = F.least(stretch_of(step + context), last)
     in_context = steps.withColumn("stretch", F.explode(F.sequence(own, last_in_context)))
     seen_long_ago = (
-        steps.groupBy(*VISIT, "last_old_step", "last_step", "aid")
+        steps.where(last_in_context < last)
+        .groupBy(*VISIT, "last_old_step", "last_step", "aid")
         .agg(F.min(step).alias("step"))
-        .where(last_in_context < last)
         .withColumn("stretch", F.explode(F.sequence(last_in_context + 1, last)))
     )
     lengths = F.transform("asked", lambda asked: (asked - F.col("skipped")).cast("int"))
@@ -159,13 +166,11 @@ def offers(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _still_standing(offered: DataFrame) -> DataFrame:
+def _still_standing(offered: DataFrame, now_micros: int) -> DataFrame:
     """The last offer to each session whose visit can still go on."""
-    last = (
-        top_k(offered, ["session_id"], [F.desc("started_at"), F.desc("position")], 1).drop("rank")
-    )
-    now = offered.agg(F.max("offered_at")).scalar()
-    return last.where(shifted(F.col("offered_at"), SESSION_TTL_MS + LATENESS_MS) >= now)
+    lapses_at = shifted(F.col("offered_at"), SESSION_TTL_MS + LATENESS_MS)
+    recent = offered.where(F.unix_micros(lapses_at) >= now_micros)
+    return top_k(recent, ["session_id"], [F.desc("started_at"), F.desc("position")], 1).drop("rank")
 
 
 def hit_checks(numbered: DataFrame, offered: DataFrame) -> DataFrame:
@@ -193,7 +198,7 @@ def backtest(events: DataFrame, recommender: HybridRecommender) -> DataFrame:
 
 
 def request_handler(home: StreamHome, recommender: HybridRecommender) -> BatchHandler:
-    """What answers a cached micro-batch of validated requests, logging predictions and hit checks.
+    """What answers a micro-batch of validated requests, logging predictions and hit checks.
 
     ``latency_ms`` in the log is the time that the micro-batch's answers took, and ``queue_ms`` how
     long a request had waited before. The last lists of open visits are carried as they were made,
@@ -204,21 +209,25 @@ def request_handler(home: StreamHome, recommender: HybridRecommender) -> BatchHa
 
     def emit(began_ms: float, numbered: DataFrame, batch_id: int) -> None:
         spark = numbered.sparkSession
+        # Spark starts a stage to fill a cache for every scan of it, unless it is filled already.
+        numbered.count()
+        standing = standing_offers.before(spark, batch_id)
         with cached(recommend_per_event(numbered, recommender)) as answers:
-            answers.count()
+            offered = offers(answers)
+            if standing is not None:
+                offered = offered.unionByName(standing)
+            # This also computes the answers, so it comes before their time is taken.
+            now = offered.agg(F.unix_micros(F.max("offered_at"))).first()[0] or 0
             times = {
                 "latency_ms": F.lit(max(time.time() * SECOND_MS - began_ms, 0.0)),
                 "queue_ms": began_ms - F.unix_millis("created_at"),
             }
-            offered = offers(home.table(PREDICTION_LOG).write(answers.withColumns(times), batch_id))
-        standing = standing_offers.before(spark, batch_id)
-        if standing is not None:
-            offered = offered.unionByName(standing)
-        run_together(
-            spark,
-            lambda: home.table(ONLINE_HITS).write(hit_checks(numbered, offered), batch_id),
-            lambda: standing_offers.write(_still_standing(offered), batch_id),
-        )
+            home.table(PREDICTION_LOG).write(answers.withColumns(times), batch_id)
+            run_together(
+                spark,
+                lambda: home.table(ONLINE_HITS).write(hit_checks(numbered, offered), batch_id),
+                lambda: standing_offers.write(_still_standing(offered, now), batch_id),
+            )
 
     def remember(numbered: DataFrame) -> DataFrame:
         is_known = F.col("is_known")
@@ -230,7 +239,9 @@ def request_handler(home: StreamHome, recommender: HybridRecommender) -> BatchHa
     def answer(requests: DataFrame, batch_id: int) -> None:
         number = partial(number_steps, model=recommender.model)
         job = VisitJob("serving", partial(emit, time.time() * SECOND_MS), remember, number)
-        job.advance(home, accepted_events(requests).drop("ts"), batch_id)
+        events = accepted_events(requests).drop("ts")
+        with cached(_with_known_flag(events, recommender.model)) as flagged:
+            job.advance(home, flagged, batch_id)
 
     return answer
 
@@ -240,12 +251,7 @@ def start_serving(
 ) -> StreamingQuery:
     """Answer every acceptable request, logging each prediction and each hit check."""
     answer = request_handler(home, recommender)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            answer(batch, batch_id)
-
-    return home.start("serving", validate_requests(requests).drop("body"), handle)
+    return home.start("serving", validate_requests(requests).drop("body"), answer)
 
 
 def read_served(spark: SparkSession, home: StreamHome) -> DataFrame:

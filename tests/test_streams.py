@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.functions.clock import MINUTE_MS
+from shoptrail.models.sequence import SequenceModel
 from shoptrail.models.training import store_model
+from shoptrail.operators.covisitation import Matrices
+from shoptrail.operators.recommend import HybridRecommender
 from shoptrail.operators.visits import SESSION_TTL_MS
 from shoptrail.plans import live, live_sql
 from shoptrail.plans.recommendations import hybrid_recommender
@@ -106,6 +109,13 @@ def feed(spark, tmp_path):
     return partial(Feed, spark, tmp_path)
 
 
+@pytest.fixture
+def popular_only(spark, awkward_shop) -> HybridRecommender:
+    """A recommender without matrices, which offers the items 1 to 3 to every short visit."""
+    popular = dict.fromkeys(schemas.EVENT_TYPES, [1, 2, 3])
+    return HybridRecommender(Matrices(), popular, SequenceModel.load(spark, awkward_shop))
+
+
 @pytest.fixture
 def rough_ride(configured, monkeypatch):
     """Replays in small pieces, and fails two micro-batches just before Spark would commit them.
@@ -227,6 +237,47 @@ def test_serving_without_a_broadcast_outlasts_retraining_and_logs_its_own_time(
     assert all(0 < latency < 10 * MINUTE_MS for (latency,) in rows_of(served.select("latency_ms")))
 
 
+def test_serving_looks_items_up_once_and_never_reads_its_log_back(feed, popular_only, monkeypatch):
+    plain_number, plain_store = serving.number_events, versioned.replace_table
+    numbered_from_cache, files_read = [], []
+
+    def number(events, *more):
+        numbered_from_cache.append(events.storageLevel.useMemory)
+        return plain_number(events, *more)
+
+    def store(rows, path):
+        files_read.extend(rows.inputFiles())
+        return plain_store(rows, path)
+
+    monkeypatch.setattr(serving, "number_events", number)
+    monkeypatch.setattr(versioned, "replace_table", store)
+    job = feed(lambda topic, home: serving.start_serving(as_requests(topic), home, popular_only))
+    job.send([event_message(1, 0, 7), event_message(2, 1, 7, aid=2, kind="carts")])
+    assert numbered_from_cache == [True]
+    assert not [path for path in files_read if serving.PREDICTION_LOG in path]
+
+
+def test_offers_outlast_blank_and_repeated_requests_until_they_lapse(spark, feed, popular_only):
+    def standing() -> list[tuple]:
+        offers = job.home.state("standing-offers").read(spark, job.batches - 1)
+        return rows_of(offers.select("session_id", "position"))
+
+    job = feed(lambda topic, home: serving.start_serving(as_requests(topic), home, popular_only))
+    job.send([event_message(1, 0, 7), *[event_message(2, 0, 8)] * 2, event_message(3, 0, None)])
+    job.send([(4, None, None, at(1))])
+    assert standing() == [(7, 2), (8, 3)]
+    job.send(
+        [
+            event_message(5, SESSION_TTL_MS, 7, aid=2, kind="carts"),
+            event_message(6, 3 * SESSION_TTL_MS, 8, aid=2, kind="carts"),
+        ]
+    )
+    assert standing() == [(8, 2)]
+    served = serving.read_served(spark, job.home).select("request_id", "session_length", "is_hit")
+    repeated = [(2, 1, None)] * 2 + [(2, 2, None)] * 2
+    assert rows_of(served) == [(1, 1, None), *repeated, (5, 2, True), (6, 1, None)]
+
+
 def check_endpoint(spark, shop):
     events = {row[0]: row[1:5] for row in records(live_sql.ACCEPTED_REQUESTS, shop)}
     expected = {row[0]: (False, *[None] * 11) for row in records("FROM event_requests", shop)}
