online_click_evaluation_stream: read and decode each topic once

Symptom: Each micro-batch scanned both topics three times and parsed their JSON twice: for the matching, the state lookup and the topic clocks.
Evidence: On 1,101,000 messages: 6,821,703 rows read (3,303,003 by the stream), 15 file scans, 42 stages, 173 MB of shuffle written and 173 MB read, 231 CPU seconds, 38 MB peak in a task.
Fix: Decode once, ahead of the shuffle that already gathered a micro-batch, and feed the matching and the lookup from it. Clocks come from the same rows, with skipped messages kept as ticks. The list evaluator shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1983 -> 1478 s, shuffle 1.90 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 14.83 -> 7.05 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 9608 -> 7009 s, shuffle 11.86 -> 9.74 GB, spill 0.00 -> 0.00 GB, read 94.97 -> 47.06 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1874 -> 1618 s, shuffle 1.91 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 14.89 -> 7.08 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -39,9 +39,12 @@ def decode_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def valid_events(messages: DataFrame) -> DataFrame:
-    """The valid event messages as ``msg_id, arrived_at, session_id, aid, ts, type``."""
-    decoded = decode_events(messages).where("is_valid")
+def valid_events(messages: DataFrame, keep_skipped: bool = False) -> DataFrame:
+    """The valid event messages as ``msg_id, arrived_at, session_id, aid, ts, type``.
+
+    With ``keep_skipped``, every other message stays as a row whose ``session_id`` is null.
+    """
+    decoded = decode_events(messages).where(F.col("is_valid") | keep_skipped)
     return decoded.select("msg_id", "arrived_at", "session_id", "aid", "ts", "type")
 
 
@@ -81,19 +84,22 @@ def accepted_events(validated: DataFrame) -> DataFrame:
     )
 
 
-def decode_predictions(messages: DataFrame, objective: str | None = None) -> DataFrame:
+def decode_predictions(
+    messages: DataFrame, objective: str | None = None, keep_skipped: bool = False
+) -> DataFrame:
     """Prediction messages as ``msg_id, arrived_at, session_id, ts, items``.
 
     A message holds either one ranked list or an object with a list per objective. Without an
     ``objective`` the first kind is read, and with one the second; the other kind is skipped.
     A missing list is empty and a missing ``ts`` is the time of arrival.
+    With ``keep_skipped``, every other message stays as a row whose ``session_id`` is null.
     """
     shape, items = "ARRAY<BIGINT>", F.col("doc.predictions")
     if objective is not None:
         shape, items = "MAP<STRING, ARRAY<BIGINT>>", F.try_element_at(items, F.lit(objective))
     return (
         with_document(messages, "value", f"session: BIGINT, ts: BIGINT, predictions: {shape}")
-        .where(F.col("doc.session").isNotNull())
+        .where(F.col("doc.session").isNotNull() | keep_skipped)
         .select(
             "msg_id",
             "arrived_at",

@@ -39,12 +39,16 @@ CLICK_RESULTS_TOPIC = "click-evaluation-results"
 # and where ids are handed out in order it saves most of the calls into Python.
 PAGE_BITS = 8
 
+# A session's messages whose ids differ only in this many low bits share a task. That spreads a hot
+# session, and still lets tasks combine a session's rows ahead of later shuffles.
+RUN_BITS = 11
+
 _LOOKUPS = "session_id BIGINT, arrived BIGINT, msg_id BIGINT, prediction STRING"
 _LOOKUP_COLUMNS = [column.split()[0] for column in _LOOKUPS.split(",")]
 _REMEMBERED = f"predictions ARRAY<STRUCT<{_LOOKUPS}>>"
 _PREDICTION = "ts BIGINT, items ARRAY<BIGINT>"
 
-# The kinds of rows in a micro-batch. Every message of a topic is also a tick of that topic's clock.
+# The kinds of rows in a micro-batch. Every row moves its topic's clock; a tick does nothing else.
 _EVENT, _MADE, _EVENT_TICK, _PREDICTION_TICK = (
     "event", "prediction", "event tick", "prediction tick"
 )
@@ -105,12 +109,21 @@ def _look_up(
         yield pd.DataFrame(answers, columns=_LOOKUP_COLUMNS)
 
 
-def _earlier_predictions(events: DataFrame, predictions: DataFrame) -> DataFrame:
-    """For each session of a micro-batch, its last prediction from the micro-batches before."""
-    keys = ("session_id", F.unix_micros("arrived_at").alias("arrived"), "msg_id")
-    packed = F.to_json(F.struct("ts", "items")).alias("prediction")
+def _earlier_predictions(messages: DataFrame) -> DataFrame:
+    """For each session of a micro-batch, its last prediction from the micro-batches before.
+
+    This takes every row and column of the messages, as the matching does, so that Spark decodes
+    them once for both. Ticks ask for session 0, since pandas would round ids beside a null.
+    """
+    is_made = F.col("kind") == _MADE
+    content = F.to_json(F.struct("ts", "items", "aid", "type"), {"ignoreNullFields": "true"})
     return (
-        union_all([predictions.select(*keys, packed), events.select(*keys)])
+        messages.select(
+            F.zeroifnull("session_id").alias("session_id"),
+            F.when(is_made, F.unix_micros("arrived_at")).otherwise(0).alias("arrived"),
+            F.when(is_made, F.col("msg_id")).otherwise(0).alias("msg_id"),
+            F.when(is_made, content).alias("prediction"),
+        )
         .mapInPandas(_thin_out, _LOOKUPS)
         .withColumn("page", F.shiftright("session_id", PAGE_BITS))
         .groupBy("page")
@@ -131,15 +144,19 @@ def _of_kind(rows: DataFrame, *kinds: str) -> DataFrame:
     return rows.where(F.col("kind").isin(*kinds))
 
 
-def _gathered(batch: DataFrame, carried: DataFrame | None) -> DataFrame:
-    """A micro-batch and the rows carried into it, in one partition per core.
+def _tagged(decoded: DataFrame, kind: str, tick: str) -> DataFrame:
+    return decoded.withColumn("kind", F.when(F.col("session_id").isNull(), tick).otherwise(kind))
 
-    As it arrives, it has a partition for each partition of the state store, and every task that
-    reads one, even from a cache, reports the store's metrics to the application. Behind a shuffle,
-    the many later steps pay for neither.
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Rows in one partition per core. A union of such rows has these same partitions.
+
+    Lookups have a partition for each partition of the state store, and every task that reads one,
+    even from a cache, reports the store's metrics to the application. Behind a shuffle, the many
+    later steps pay for neither.
     """
-    rows = batch if carried is None else batch.unionByName(carried)
-    return rows.repartition(batch.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, "session_id", F.shiftright("msg_id", RUN_BITS))
 
 
 def _outcomes(rows: DataFrame, is_due: Column) -> DataFrame:
@@ -148,22 +165,27 @@ def _outcomes(rows: DataFrame, is_due: Column) -> DataFrame:
 
 
 def _clocks(rows: DataFrame) -> DataFrame:
-    ticks = _of_kind(rows, _EVENT_TICK, _PREDICTION_TICK)
-    return ticks.groupBy("kind").agg(F.max("arrived_at").alias("arrived_at"))
+    """One tick for each topic, at the time of its newest message."""
+    newest = (
+        F.max(F.when(F.col("kind").isin(kind, tick), F.col("arrived_at"))).alias(tick)
+        for kind, tick in ((_EVENT, _EVENT_TICK), (_MADE, _PREDICTION_TICK))
+    )
+    return rows.agg(*newest).unpivot([], None, "kind", "arrived_at").dropna()
 
 
 def _still_needed(rows: DataFrame, is_due: Column, is_passed: Column) -> DataFrame:
-    """The clocks, the rows that a topic has yet to pass, and the prediction just before those.
+    """The rows that a topic has yet to pass, and the prediction just before those.
 
     The waiting sessions grow with a topic's lead, so they are never broadcast.
     """
     made = _of_kind(rows, _MADE)
-    ahead = _of_kind(rows, _EVENT).where(~is_due).union(made.where(~is_passed).distinct())
+    is_event = F.col("kind") == _EVENT
+    ahead = _of_kind(rows, _EVENT, _MADE).where(F.when(is_event, ~is_due).otherwise(~is_passed))
     newest_first = [F.desc("arrived_at"), F.desc("msg_id")]
     before = top_k(made.where(is_passed), ["session_id"], newest_first, 1).drop("rank")
     waiting = ahead.select("session_id").distinct().hint("merge")
     before = before.join(waiting, "session_id", "left_semi")
-    return union_all([ahead, before, _clocks(rows)])
+    return union_all([ahead.where(is_event), ahead.where(~is_event).distinct(), before])
 
 
 @dataclass(frozen=True)
@@ -180,32 +202,32 @@ class _Evaluator:
     def start(
         self, event_messages: DataFrame, prediction_messages: DataFrame, home: StreamHome
     ) -> StreamingQuery:
-        events = valid_events(event_messages)
-        predictions = decode_predictions(prediction_messages, self.objective)
-        streams = {
-            _EVENT: events,
-            _MADE: predictions.union(_earlier_predictions(events, predictions)),
-            _EVENT_TICK: event_messages.select("arrived_at"),
-            _PREDICTION_TICK: prediction_messages.select("arrived_at"),
-        }
-        tagged = union_all([rows.withColumn("kind", F.lit(kind)) for kind, rows in streams.items()])
+        events = valid_events(event_messages, keep_skipped=True)
+        made = decode_predictions(prediction_messages, self.objective, keep_skipped=True)
+        topics = [_tagged(events, _EVENT, _EVENT_TICK), _tagged(made, _MADE, _PREDICTION_TICK)]
+        messages = _gathered(union_all(topics))
+        earlier = _gathered(_earlier_predictions(messages)).withColumn("kind", F.lit(_MADE))
+        # Spark finds a cached micro-batch again only if it does not claim the union's hash keys.
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        tagged = union_all([messages, earlier]).coalesce(cores)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             carried = home.state(self.name).before(batch.sparkSession, batch_id)
-            with cached(_gathered(batch, carried)) as rows:
-                self._advance(home, rows, batch_id)
+            rows = batch if carried is None else batch.unionByName(carried)
+            with cached(rows), cached(_clocks(rows)) as ticks:
+                self._advance(home, rows, ticks, batch_id)
 
         return home.start(self.name, tagged, handle)
 
-    def _advance(self, home: StreamHome, rows: DataFrame, batch_id: int) -> None:
+    def _advance(self, home: StreamHome, rows: DataFrame, ticks: DataFrame, batch_id: int) -> None:
         """A topic has passed a time once even its slowest partition must have."""
-        clocks = dict(_clocks(rows).select("kind", F.unix_micros("arrived_at")).collect())
+        clocks = dict(ticks.select("kind", F.unix_micros("arrived_at")).collect())
         events_passed, is_due = (
             F.unix_micros("arrived_at") + LATENESS_MS * MICROS_PER_MS
             <= clocks.get(tick, _BEFORE_ALL_TIME)
             for tick in (_EVENT_TICK, _PREDICTION_TICK)
         )
-        carried = _still_needed(rows, is_due, is_due & events_passed)
+        carried = union_all([_still_needed(rows, is_due, is_due & events_passed), ticks])
         with cached(self.report(_outcomes(rows, is_due))) as results:
             stored = results.drop("arrived_at")
             messages = encode_messages(results, "session", *(self.published or stored.columns))

@@ -571,6 +571,40 @@ def test_matching_takes_a_task_per_core_not_per_state_partition(spark, feed, mon
     assert [result["hit"] for _, result in job.published(evaluation.CLICK_RESULTS_TOPIC)] == [True]
 
 
+def test_evaluation_reads_each_message_once(feed, monkeypatch):
+    plain_store, read_from = versioned.replace_table, set()
+
+    def store(rows, path):
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        read_from.update(leaves.apply(number).nodeName() for number in range(leaves.size()))
+        return plain_store(rows, path)
+
+    monkeypatch.setattr(versioned, "replace_table", store)
+    job = feed(evaluation.start_click_evaluation, topics=2)
+    events = [event_message(number, number, 7) for number in range(3)]
+    query = job.send(events, [prediction(1, 0, [1]), heartbeat(10**6)])
+    assert sorted(source.numInputRows for source in query.lastProgress.sources) == [2, 3]
+    assert read_from == {"InMemoryRelation"}
+
+
+def test_skipped_messages_only_move_clocks_and_repeated_events_all_count(spark, feed):
+    def unusable(ms) -> list[tuple]:
+        return [heartbeat(ms), *(prediction(n, ms, [9], session=None) for n in range(100, 150))]
+
+    large = 2**60 + 1
+    made = [prediction(1, 0, [1], session=0), *[prediction(2, 0, [2, None], session=large)] * 2]
+    job = feed(evaluation.start_click_evaluation, topics=2)
+    job.send(unusable(10**6), made + unusable(10**6))
+    seen = [event_message(n, 10**6, session) for n, session in enumerate([0, large, large + 1])]
+    job.send(seen * 2 + unusable(10**7), unusable(10**7))
+
+    stored = job.home.table(evaluation.CLICK_RESULTS).read(spark)
+    expected = [(0, 0, [1], True), (1, large, [2, None], False)] * 2
+    assert_same_rows(stored.select("msg_id", "session", "predicted_items", "hit"), expected)
+    carried = job.home.state("click-evaluation").read(spark, 1)
+    assert rows_of(carried.select("session_id", "arrived_at")) == [(None, at(10**7))] * 2
+
+
 def test_a_short_log_is_replayed_in_step_with_a_long_one(spark, configured, tmp_path):
     logs, newest = [], []
     for name, gap_ms in (("long", 1), ("short", 10)):
