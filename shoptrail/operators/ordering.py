@@ -34,37 +34,57 @@ def first_rows(
     return rows.orderBy(*order).limit(limit).select(position.alias(rank), "*")
 
 
-def running_totals(rows: DataFrame, order: Sequence[Column | str], value: str) -> DataFrame:
+def _table_offsets(subtotals: DataFrame) -> DataFrame:
+    """Per range, the totals of the ranges before it and of all ranges."""
+    earlier = Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    every = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return subtotals.select(
+        "range_no",
+        F.sum("size").over(earlier).alias("rank"),
+        F.sum("subtotal").over(earlier).alias("running_total"),
+        F.sum("size").over(every).alias("n_rows"),
+        F.sum("subtotal").over(every).alias("grand_total"),
+    )
+
+
+def _key_offsets(subtotals: DataFrame, key: str) -> DataFrame:
+    """Per range, the totals so far of the only key that can reach into it: the last one before."""
+    lasts = top_k(subtotals, ["range_no"], [F.desc(key)], 1)
+    so_far = Window.partitionBy(key).orderBy("range_no")
+    return lasts.withColumn("next", F.lead("range_no").over(Window.orderBy("range_no"))).select(
+        F.col("next").alias("range_no"),
+        key,
+        F.sum("size").over(so_far).alias("rank"),
+        F.sum("subtotal").over(so_far).alias("running_total"),
+    )
+
+
+def running_totals(
+    rows: DataFrame, order: Sequence[Column | str], value: str, key: str | None = None
+) -> DataFrame:
     """Add ``rank`` and ``running_total`` over a whole table, with ``n_rows`` and ``grand_total``.
 
+    With a ``key``, only the first two are added. They start anew for each of its values, and rows
+    in which it is null are dropped.
+
     Each task gets one range of the order. Only the ranges' subtotals meet in one place, and being
     one row per task they are safe to broadcast back.
     """
-    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *order)
+    keys = [key] if key else []
+    rows = rows.dropna(subset=key) if key else rows
+    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
     ranged = materialize(ranged.withColumn("range_no", F.spark_partition_id()), "ranges")
 
-    earlier = Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
-    every = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranged.groupBy("range_no")
-        .agg(F.count("*").alias("size"), F.sum(value).alias("subtotal"))
-        .select(
-            "range_no",
-            F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("rank"),
-            F.coalesce(F.sum("subtotal").over(earlier), F.lit(0)).alias("running_total"),
-            F.sum("size").over(every).alias("n_rows"),
-            F.sum("subtotal").over(every).alias("grand_total"),
-        )
-    )
-    so_far = (
-        Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
+    part = ["range_no", *keys]
+    subtotals = ranged.groupBy(part).agg(F.count("*").alias("size"), F.sum(value).alias("subtotal"))
+    offsets = _key_offsets(subtotals, key) if key else _table_offsets(subtotals)
+    so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.join(F.broadcast(offsets), "range_no")
+        ranged.join(F.broadcast(offsets), part, "left")
         .withColumns(
             {
-                "rank": F.col("rank") + F.count("*").over(so_far),
-                "running_total": F.col("running_total") + F.sum(value).over(so_far),
+                "rank": F.zeroifnull("rank") + F.count("*").over(so_far),
+                "running_total": F.zeroifnull("running_total") + F.sum(value).over(so_far),
             }
         )
         .drop("range_no")
@@ -73,8 +93,5 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], value: str) -
 
 def number_within(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``rank`` from 1 within its key. A hot key is spread over many tasks."""
-    ranked = running_totals(rows.withColumn("one", F.lit(1)), [key, *order], "one")
-    ranked = materialize(ranked.select(*rows.columns, "rank"), "ranked")
-    firsts = materialize(ranked.groupBy(key).agg(F.min("rank").alias("first_rank")), "first-ranks")
-    within = (F.col("rank") - F.col("first_rank") + 1).alias("rank")
-    return ranked.join(firsts, key).select(*rows.columns, within)
+    ranked = running_totals(rows.withColumn("one", F.lit(1)), order, "one", key)
+    return ranked.select(*rows.columns, "rank")

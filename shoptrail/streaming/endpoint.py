@@ -20,6 +20,8 @@ def start_endpoint(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
+            # Fill the cache first, or steps on different executors would each parse the requests.
+            batch.count()
             run_together(
                 batch.sparkSession,
                 lambda: ingest.log_requests(home, batch, batch_id),

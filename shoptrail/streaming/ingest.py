@@ -23,15 +23,21 @@ BAD_MESSAGES = "bad_messages"
 logger = logging.getLogger(__name__)
 
 
-def _publish_log(spark: SparkSession, home: StreamHome, batch_id: int) -> None:
-    """Publish the logged micro-batches in order, up to this one, as far as the topic takes them."""
+def _publish_log(home: StreamHome, accepted: DataFrame, batch_id: int) -> None:
+    """Publish the logged micro-batches in order, up to this one, as far as the topic takes them.
+
+    This one's ``accepted`` events are at hand; only earlier ones are read back from the log.
+    """
+    spark = accepted.sparkSession
     backlog, log = home.state("first-unpublished"), home.table(EVENT_LOG)
     earlier = backlog.before(spark, batch_id)
     unpublished = 0 if earlier is None else earlier.first()[0]
     fields = ("session_id", "aid", F.col("event_type").alias("type"), "ts")
     try:
         while unpublished <= batch_id:
-            events = spark.read.schema(schemas.EVENT_LOG).parquet(log.folder(unpublished))
+            events = accepted
+            if unpublished < batch_id:
+                events = spark.read.schema(schemas.EVENT_LOG).parquet(log.folder(unpublished))
             messages = encode_messages(events, "session_id", *fields, origin=("created_at", "id"))
             home.topic(EVENT_TOPIC).publish(messages, unpublished)
             unpublished += 1
@@ -61,7 +67,7 @@ def log_requests(home: StreamHome, validated: DataFrame, batch_id: int) -> None:
 
     def log_and_publish() -> None:
         home.table(EVENT_LOG).write(accepted, batch_id)
-        _publish_log(validated.sparkSession, home, batch_id)
+        _publish_log(home, accepted, batch_id)
 
     run_together(
         validated.sparkSession,

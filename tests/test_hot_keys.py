@@ -96,6 +96,38 @@ def test_running_totals_split_a_tie_that_holds_most_rows(spark):
     assert rows_of(totals.select("rank", "running_total", "n_rows", "grand_total")) == expected
 
 
+@pytest.mark.parametrize("size", [0, 3, 2000])
+def test_numbering_within_keys_counts_copies_and_drops_null_keys(spark, size):
+    dice = random.Random(size)
+    keys = [None, "", *["hot"] * 30, *"abcdefghijklmnopqrst"]
+    rows = [(dice.choice(keys), dice.choice([None, *range(200)])) for _ in range(size)] * 2
+    expected = []
+    for key in set(keys) - {None}:
+        in_order = rows_of([row for row in rows if row[0] == key])
+        expected += [(*row, rank) for rank, row in enumerate(in_order, 1)]
+    numbered = ordering.number_within(frame(spark, rows, "key STRING, id BIGINT"), "key", ["id"])
+    assert numbered.dtypes == [("key", "string"), ("id", "bigint"), ("rank", "bigint")]
+    assert_same_rows(numbered, expected)
+
+
+def test_numbering_within_keys_stores_its_rows_once_and_splits_a_hot_key(
+    spark, configured, monkeypatch
+):
+    plain_store, stored = ordering.materialize, []
+
+    def store(rows, label):
+        stored.append(label)
+        return plain_store(rows, label)
+
+    monkeypatch.setattr(ordering, "materialize", store)
+    configured("spark.sql.adaptive.coalescePartitions.enabled", False)
+    numbered = ordering.number_within(spark.range(8000).withColumn("key", F.lit(7)), "key", ["id"])
+    assert len(stored) == 1
+    rows = rows_of(numbered.select("id", "rank", F.spark_partition_id()))
+    assert [row[:2] for row in rows] == [(number, number + 1) for number in range(8000)]
+    assert max(Counter(row[2] for row in rows).values()) < 8000 * 0.6
+
+
 @pytest.mark.parametrize("small_basket", [0, 4])
 def test_basket_results_do_not_depend_on_which_baskets_count_as_small(
     spark, awkward_shop, small_basket

@@ -29,6 +29,7 @@ from shoptrail.sources.topics import FolderTopic, as_requests
 from shoptrail.streaming import (
     alerts,
     carts,
+    endpoint,
     evaluation,
     ingest,
     monitoring,
@@ -297,6 +298,20 @@ def test_the_endpoint_survives_batching_restarts_and_failures(spark, awkward_sho
     check_endpoint(spark, awkward_shop)
 
 
+def test_the_endpoint_parses_requests_before_its_steps_share_them(feed, monkeypatch):
+    is_filled = []
+
+    def step(*arguments):
+        plan = arguments[-2].select("*")._jdf.queryExecution().optimizedPlan()
+        is_filled.append(plan.collectLeaves().head().cacheBuilder().isCachedColumnBuffersLoaded())
+
+    monkeypatch.setattr(ingest, "log_requests", step)
+    monkeypatch.setattr(serving, "request_handler", lambda *_: step)
+    job = feed(lambda topic, home: endpoint.start_endpoint(as_requests(topic), home, None))
+    job.send([event_message(1, 0, 7)])
+    assert is_filled == [True, True]
+
+
 def test_a_backtest_credits_each_hit_to_the_model_that_answered_before(spark, shop):
     kinds = dict(
         records(f"SELECT request_id, event_type FROM ({live_sql.ACCEPTED_REQUESTS})", shop)
@@ -480,6 +495,21 @@ def test_ingest_publishes_what_it_accepts_and_explains_what_it_rejects(spark, fe
     ]
 
 
+def test_a_micro_batch_is_published_without_reading_the_log_back(feed, monkeypatch):
+    plain_publish, files_read = FolderTopic.publish, []
+
+    def publish(topic, messages, batch_id):
+        files_read.extend(messages.inputFiles())
+        plain_publish(topic, messages, batch_id)
+
+    monkeypatch.setattr(FolderTopic, "publish", publish)
+    job = feed(lambda messages, home: ingest.start_ingest(as_requests(messages), home))
+    job.send([*[event_message(1, 0, 7)] * 2, (2, None, None, at(1))])
+    message = ("7", {"session_id": 7, "aid": 1, "type": "clicks", "ts": START_MS})
+    assert job.published(ingest.EVENT_TOPIC) == [message] * 2
+    assert not files_read
+
+
 def test_consumers_see_each_request_once_and_in_order_after_an_outage_and_a_retry(
     spark, feed, monkeypatch
 ):
